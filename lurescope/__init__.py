@@ -1 +1,39 @@
 """Explainable manipulation-risk scoring of social-media posts on Spark."""
+
+from lurescope.operators.batch import BatchOptions, Sheet, score_sheet
+from lurescope.operators.context import ScoringContext, build_context
+from lurescope.operators.history import ScoredHistory, score_history
+from lurescope.operators.live import score_messages
+from lurescope.plans.batch_run import score_csv_file, score_upload_table
+from lurescope.plans.publishing import publish_by_day
+from lurescope.plans.refresh import merge_into_context
+from lurescope.plans.scoring_run import run_full_scoring, run_sampled_scoring
+from lurescope.rulebook import RuleBook
+from lurescope.session import build_session
+from lurescope.sources.context_store import load_context, save_context
+from lurescope.sources.rules import read_rules, standard_rules
+from lurescope.sources.tables import read_posts
+
+__all__ = [
+    "BatchOptions",
+    "RuleBook",
+    "ScoredHistory",
+    "ScoringContext",
+    "Sheet",
+    "build_context",
+    "build_session",
+    "load_context",
+    "merge_into_context",
+    "publish_by_day",
+    "read_posts",
+    "read_rules",
+    "run_full_scoring",
+    "run_sampled_scoring",
+    "save_context",
+    "score_csv_file",
+    "score_history",
+    "score_messages",
+    "score_sheet",
+    "score_upload_table",
+    "standard_rules",
+]

@@ -32,9 +32,13 @@ class Floor(NamedTuple):
 
 
 def derive(rows: DataFrame, *steps: Mapping[str, str]) -> DataFrame:
-    """Add columns from formulas; a step may use the columns of the steps before it."""
+    """Add or replace columns by formulas; a step may use the columns of the steps before it."""
+    present = set(rows.columns)
     for step in steps:
-        rows = rows.withColumns({name: F.expr(formula) for name, formula in step.items()})
+        replaced = ", ".join(name for name in step if name in present)
+        others = f"* EXCEPT ({replaced})" if replaced else "*"
+        rows = rows.selectExpr(others, *(f"{formula} AS {name}" for name, formula in step.items()))
+        present.update(step)
     return rows
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,10 @@ MIN_AUTHORS = 3
 MIN_TERMS = 2
 WINDOW_HOURS = 72
 
+# What is counted per narrative, and the post column whose distinct values it counts.
+VARIETIES = {"authors": "known_author", "platforms": "platform_domain", "languages": "language", "themes": "primary_theme"}
+SCORED_VARIETIES = ("authors", "platforms")
+
 IS_CREDIBLE = at_least("cluster_confidence_score", 0.80)
 IS_CONFIDENT = f"{IS_CREDIBLE} AND {at_least('coordination_risk', 0.65)}"
 
@@ -59,15 +65,10 @@ def narrative_sizes(posts: DataFrame) -> DataFrame:
     return combine_sizes(_as_sizes(posts))
 
 
-def narrative_profiles(posts: DataFrame) -> DataFrame:
-    """``narrative_sizes`` with the exact numbers of known authors, platforms, languages and themes."""
-    return combine_sizes(
-        _as_sizes(posts).withColumn("known_author", known_author()),
-        authors="count(DISTINCT known_author)",
-        platforms="count(DISTINCT platform_domain)",
-        languages="count(DISTINCT language)",
-        themes="count(DISTINCT primary_theme)",
-    )
+def narrative_profiles(posts: DataFrame, varieties: Sequence[str] = tuple(VARIETIES)) -> DataFrame:
+    """``narrative_sizes`` with the exact distinct counts named in ``varieties``."""
+    counts = {name: f"count(DISTINCT {VARIETIES[name]})" for name in varieties}
+    return combine_sizes(_as_sizes(posts).withColumn("known_author", known_author()), **counts)
 
 
 def combine_sizes(sizes: DataFrame, **measures: str) -> DataFrame:
@@ -85,28 +86,36 @@ def combine_sizes(sizes: DataFrame, **measures: str) -> DataFrame:
     return combined.withColumn("window_hours", F.coalesce(elapsed("first_seen", "last_seen", HOUR), F.lit(0.0)))
 
 
-def find_clusters(posts: DataFrame) -> DataFrame:
+def find_clusters(posts: DataFrame, varieties: Sequence[str] = SCORED_VARIETIES) -> DataFrame:
     """The coordinated narratives of stored, prepared posts, with their risk, confidence and reasons."""
-    sizes = stage(narrative_sizes(posts).select("narrative_signature", "cluster_size", "signature_term_count", "window_hours"))
-    found = run_together(posts.sparkSession, lambda: coordinated_narratives(posts, sizes), lambda: large_narrative_size(sizes))
-    return score_clusters(*found)
+    census = size_census(narrative_sizes(posts))
+    clusters, large_size = run_together(
+        posts.sparkSession, lambda: coordinated_narratives(posts, census, varieties), lambda: large_narrative_size(census)
+    )
+    return score_clusters(clusters, large_size)
 
 
-def coordinated_narratives(posts: DataFrame, sizes: DataFrame) -> DataFrame:
-    """The profiles of those narratives in ``sizes`` that are coordinated.
+def size_census(sizes: DataFrame) -> DataFrame:
+    """Store how many ``narratives`` there are of each size, naming only those that may be coordinated.
 
-    Nearly all narratives are too small or too slow to qualify. Their sizes rule them out, and
-    authors are counted only for the few that remain.
+    Nearly all narratives are too small or too slow to qualify, so this is a small table.
     """
     plausible = f"cluster_size >= {MIN_POSTS} AND signature_term_count >= {MIN_TERMS} AND window_hours <= {WINDOW_HOURS}"
-    members = matching(posts, ["post_id"], narrative_signature=stage(sizes.where(plausible).select("narrative_signature")))
-    return stage(narrative_profiles(members).where(f"authors >= {MIN_AUTHORS}"))
+    anonymous = derive(sizes, {"narrative_signature": f"if({plausible}, narrative_signature, NULL)"})
+    return stage(summarize(anonymous, ["narrative_signature", "cluster_size"], narratives="count(*)"))
+
+
+def coordinated_narratives(posts: DataFrame, census: DataFrame, varieties: Sequence[str]) -> DataFrame:
+    """Profile the narratives that the census names, and keep those with enough authors."""
+    candidates = census.select("narrative_signature").where("narrative_signature IS NOT NULL")
+    members = matching(posts, ["post_id"], narrative_signature=candidates)
+    return stage(narrative_profiles(members, varieties).where(f"authors >= {MIN_AUTHORS}"))
 
 
-def large_narrative_size(sizes: DataFrame) -> float:
+def large_narrative_size(census: DataFrame) -> float:
     """The exact 95th percentile of all narratives' sizes."""
     # Spark keeps one counter per distinct size: under sqrt(2 * posts) of them.
-    return sizes.selectExpr("coalesce(percentile(cluster_size, 0.95), 0)").collect()[0][0]
+    return census.selectExpr("zeroifnull(percentile(cluster_size, 0.95, narratives))").collect()[0][0]
 
 
 def score_clusters(clusters: DataFrame, large_size: float) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 
 from lurescope.functions.formula import Floor, Signal, any_of, at_least, clip01, derive, raised, ratio, weighted_sum
 from lurescope.functions.reasons import codes_where
-from lurescope.operators.features import with_text_features
-from lurescope.operators.prepare import prepare_posts
+from lurescope.operators.features import measure_posts
 from lurescope.rulebook import LURE_KINDS, RuleBook
 
 # Each signal is limited to 0..1 and stored as <name>_signal. The weights add up to more than 1 on
@@ -93,7 +92,7 @@ def assess_content(posts: DataFrame, rules: RuleBook) -> DataFrame:
 
     Nothing is shuffled, and Spark computes only the columns that are selected afterwards.
     """
-    return with_content_risk(with_text_features(prepare_posts(posts, rules.lexicon), rules), rules)
+    return with_content_risk(measure_posts(posts, rules), rules)
 
 
 def with_content_risk(features: DataFrame, rules: RuleBook) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from lurescope.operators.authors import author_activity, author_profiles, score_authors
-from lurescope.operators.clusters import find_clusters, with_example_text
+from lurescope.operators.clusters import VARIETIES, find_clusters, with_example_text
 from lurescope.operators.prepare import prepare_posts
 from lurescope.operators.text_model import TextModel
 from lurescope.rulebook import Lexicon
@@ -50,9 +50,18 @@ def build_context(posts: DataFrame, lexicon: Lexicon, *, for_analysts: bool = Tr
 
     ``for_analysts=False`` leaves out what no score depends on, such as median gaps and example texts.
     """
-    facts = post_facts(posts, lexicon)
-    activity = author_profiles if for_analysts else author_activity
-    authors, clusters = run_together(
-        posts.sparkSession, lambda: score_authors(activity(facts)), lambda: find_clusters(facts)
-    )
-    return ScoringContext(authors, with_example_text(clusters, posts) if for_analysts else clusters)
+    return context_from_facts(post_facts(posts, lexicon), posts, for_analysts=for_analysts)
+
+
+def context_from_facts(
+    facts: DataFrame, posts: DataFrame, *, for_analysts: bool, full_author_counts: DataFrame | None = None
+) -> ScoringContext:
+    """``build_context`` for raw ``posts`` whose ``FACT_COLUMNS`` are already stored."""
+
+    def author_scores() -> DataFrame:
+        return score_authors(author_profiles(facts) if for_analysts else author_activity(facts), full_author_counts)
+
+    def clusters() -> DataFrame:
+        return stage(with_example_text(find_clusters(facts, tuple(VARIETIES)), posts)) if for_analysts else find_clusters(facts)
+
+    return ScoringContext(*run_together(facts.sparkSession, author_scores, clusters))

@@ -10,8 +10,9 @@ from lurescope.functions.characters import ALPHANUMERIC, is_ascii, occurrences
 from lurescope.functions.formula import number_or, ratio
 from lurescope.functions.links import link_count, tag_count
 from lurescope.functions.lures import matching_patterns
+from lurescope.operators.prepare import clean_attributes, signature_steps, with_text_forms
 from lurescope.rulebook import LURE_KINDS, Lexicon, LurePattern, RuleBook
-from lurescope.toolkit.frames import Steps, with_steps
+from lurescope.toolkit.frames import Steps, alongside, with_steps
 
 
 def with_lure_counts(posts: DataFrame, rules: RuleBook) -> DataFrame:
@@ -34,10 +35,19 @@ def with_link_signals(posts: DataFrame) -> DataFrame:
     return with_steps(posts, _link_steps)
 
 
-def with_text_features(posts: DataFrame, rules: RuleBook) -> DataFrame:
-    """Add every measurement that content scoring reads."""
-    counted = with_token_statistics(with_lure_counts(posts, rules), rules.lexicon)
-    return with_link_signals(with_text_shape(counted))
+def measure_posts(posts: DataFrame, rules: RuleBook) -> DataFrame:
+    """Prepare raw posts, and add every measurement that content scoring reads."""
+    return with_steps(with_text_forms(clean_attributes(posts)), _all_steps, rules)
+
+
+def _all_steps(rules: RuleBook) -> Steps:
+    return alongside(
+        signature_steps(rules.lexicon),
+        _lure_steps(rules.patterns),
+        _token_steps(rules.lexicon.call_to_action),
+        _shape_steps(),
+        _link_steps(),
+    )
 
 
 def _lure_steps(patterns: tuple[LurePattern, ...]) -> Steps:

@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame
 from lurescope.functions.formula import at_least, derive
 from lurescope.functions.reasons import has_any_reason, leading_reasons
 from lurescope.operators import authors
-from lurescope.operators.clusters import find_clusters
 from lurescope.operators.content import assess_content
-from lurescope.operators.context import FACT_COLUMNS
+from lurescope.operators.context import FACT_COLUMNS, ScoringContext, context_from_facts
 from lurescope.operators.verdict import with_verdict
 from lurescope.rulebook import RuleBook
 from lurescope.toolkit.lookup import lookup
-from lurescope.toolkit.parallel import run_together, spread
+from lurescope.toolkit.parallel import spread
 from lurescope.toolkit.scratch import stage
 
 # An author with few posts in a sample still counts if the whole table has this many of theirs.
@@ -30,8 +29,7 @@ class ScoredHistory:
 
     source: DataFrame
     posts: DataFrame
-    authors: DataFrame
-    clusters: DataFrame
+    context: ScoringContext
     rules: RuleBook
 
     def stored(self) -> ScoredHistory:
@@ -45,34 +43,29 @@ def score_history(
     *,
     keep: Sequence[str] = (),
     full_author_counts: DataFrame | None = None,
-    profile_authors: bool = False,
+    for_analysts: bool = False,
 ) -> ScoredHistory:
     """Give every post an explained 0..1 risk from its content, its author and its narrative.
 
     ``posts`` needs a unique ``post_id``. Texts are analysed once, into a narrow stored table that
     the author and narrative statistics and the final join all read; ``keep`` names further per-post
     columns to carry through it. ``full_author_counts`` is for scoring a sample, and
-    ``profile_authors`` adds the author columns that a stored context shows to analysts.
+    ``for_analysts`` adds to the context what no score depends on, as in ``build_context``.
     """
     columns = dict.fromkeys([*FACT_COLUMNS, "stripped_char_len", "content_risk", "content_reasons", *keep])
     facts = stage(assess_content(spread(posts, "post_id"), rules).select(*columns))
-    activity = authors.author_profiles if profile_authors else authors.author_activity
-    author_scores, clusters = run_together(
-        posts.sparkSession,
-        lambda: authors.score_authors(activity(facts), full_author_counts),
-        lambda: find_clusters(facts),
-    )
-    return ScoredHistory(posts, _judge(facts, author_scores, clusters, rules), author_scores, clusters, rules)
+    context = context_from_facts(facts, posts, for_analysts=for_analysts, full_author_counts=full_author_counts)
+    return ScoredHistory(posts, _judge(facts, context, rules), context, rules)
 
 
-def _judge(facts: DataFrame, author_scores: DataFrame, clusters: DataFrame, rules: RuleBook) -> DataFrame:
+def _judge(facts: DataFrame, context: ScoringContext, rules: RuleBook) -> DataFrame:
     evidence = lookup(
         derive(facts, {"has_text_signature": "text_signature != ''"}).drop("text_signature", "keyword_signature"),
         ["post_id"],
-        author_hash=author_scores.selectExpr(
+        author_hash=context.authors.selectExpr(
             "author_hash", "post_count AS author_post_count", "author_post_count_full", "author_risk", "author_reasons"
         ),
-        narrative_signature=clusters.selectExpr(
+        narrative_signature=context.clusters.selectExpr(
             "narrative_signature",
             "coordination_risk",
             "coordination_reasons",

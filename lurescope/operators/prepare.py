@@ -62,7 +62,7 @@ def with_text_forms(posts: DataFrame) -> DataFrame:
 
 def prepare_posts(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Clean the attributes and add the text forms and the three signatures. No row is dropped."""
-    return with_steps(with_text_forms(clean_attributes(posts)), _signature_steps, lexicon)
+    return with_steps(with_text_forms(clean_attributes(posts)), signature_steps, lexicon)
 
 
 def _attribute_steps() -> Steps:
@@ -88,7 +88,8 @@ def _text_form_steps() -> Steps:
     ]
 
 
-def _signature_steps(lexicon: Lexicon) -> Steps:
+def signature_steps(lexicon: Lexicon) -> Steps:
+    """The steps that lead from the text forms to the signatures."""
     return [
         {
             "keyword_signature": signatures.keyword_signature("english_keywords", lexicon.stopword),

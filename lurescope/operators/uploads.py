@@ -63,7 +63,7 @@ def score_uploads(files: DataFrame, rules: RuleBook, context: ScoringContext) ->
     )
     id_use = labelled.groupBy("file_id").agg(F.expr("count(test_id) > 0 AS has_ids"))
     with_ids = derive(lookup(labelled, TEXT_IDS, file_id=id_use), {"test_id": "if(has_ids, test_id, string(source_row))"})
-    return with_ids.drop("has_ids")
+    return with_ids.select(*labelled.columns)
 
 
 def rejections(files: DataFrame) -> DataFrame:

@@ -96,3 +96,8 @@ def score_upload_table(uploads: DataFrame, output_folder: str, context_folder: s
                 lambda: write_table(rejections(files), output_folder, "rejections"),
             )
         )
+
+
+def _counts_of(dimension: str) -> str:
+    """An aggregate over the breakdowns: one dimension's few items as a map to their counts."""
+    return f"map_from_entries(sort_array(collect_list(struct(item, texts)) FILTER (WHERE dimension = '{dimension}')))"

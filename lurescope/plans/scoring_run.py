@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from lurescope.functions.formula import quoted, summarize
 from lurescope.operators.authors import raw_author_counts
-from lurescope.operators.clusters import with_example_text
-from lurescope.operators.context import ScoringContext
 from lurescope.operators.history import ScoredHistory, score_history
 from lurescope.operators.text_model import pseudo_labels, train_model
 from lurescope.operators.verdict import HIGH_THRESHOLD, REVIEW_THRESHOLD
@@ -58,7 +56,7 @@ def run_full_scoring(
             lambda: train_and_store_model(history, output_folder),
             lambda: _write_reports(history, cases, output_folder),
             lambda: write_table(examples.analyst_export(history.posts), output_folder, SCORED_POSTS),
-            lambda: save_context(_context_of(history), output_folder),
+            lambda: save_context(history.context, output_folder),
         )
         return write_json(_summary(history, reports, model_metadata, posts_path, sample_size), output_folder, RUN_SUMMARY)
 
@@ -84,7 +82,7 @@ def run_sampled_scoring(
         stored, _ = run_together(
             spark,
             lambda: write_table(export, output_folder, SCORED_POSTS),
-            lambda: save_context(_context_of(history), output_folder),
+            lambda: save_context(history.context, output_folder),
         )
         return stored
 
@@ -103,14 +101,10 @@ def _score(
     seed: int = DEFAULT_SEED,
 ) -> ScoredHistory:
     if sample_size is None:
-        return score_history(posts, rules, keep=keep, profile_authors=True)
+        return score_history(posts, rules, keep=keep, for_analysts=True)
     full_counts = raw_author_counts(posts) if use_full_author_counts else None
     sample = draw(posts, "post_id", sample_size, seed)
-    return score_history(sample, rules, keep=keep, full_author_counts=full_counts, profile_authors=True)
-
-
-def _context_of(history: ScoredHistory) -> ScoringContext:
-    return ScoringContext(history.authors, with_example_text(history.clusters, history.source))
+    return score_history(sample, rules, keep=keep, full_author_counts=full_counts, for_analysts=True)
 
 
 def _write_reports(history: ScoredHistory, scenarios: DataFrame, folder: str) -> dict[str, DataFrame]:
@@ -121,10 +115,10 @@ def _write_reports(history: ScoredHistory, scenarios: DataFrame, folder: str) ->
         folder,
         case_studies=lambda: examples.case_studies(history),
         top_risk_authors=lambda: examples.top_risk_authors(history),
-        readiness_check=lambda: evidence.readiness_check(scenarios, rules, ScoringContext(history.authors, history.clusters)),
+        readiness_check=lambda: evidence.readiness_check(scenarios, rules, history.context),
         risk_segments=lambda: segments.risk_segments(scored),
         presentation_examples=lambda: examples.presentation_examples(history),
-        top_clusters=lambda: examples.top_clusters(history.clusters, history.source),
+        top_clusters=lambda: examples.top_clusters(history.context.clusters, history.source),
         content_contributions=lambda: contributions.content_contributions(scored),
         component_contributions=lambda: contributions.component_contributions(scored),
         components_by_band=lambda: contributions.components_by_band(scored),
@@ -183,8 +177,8 @@ def _summary(
     }
     return side_by_side(
         totals,
-        summarize(history.authors, [], authors="count(*)"),
-        summarize(history.clusters, [], clusters="count(*)"),
+        summarize(history.context.authors, [], authors="count(*)"),
+        summarize(history.context.clusters, [], clusters="count(*)"),
         summarize(bursts, [], burst_hours="count(*)"),
         model_metadata.selectExpr("trained AS model_trained", "struct(*) AS text_model"),
         *(_first_rows(reports[name], order, name) for name, order in rankings.items()),

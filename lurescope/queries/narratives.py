@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lurescope.operators import families
-from lurescope.operators.clusters import find_clusters, narrative_profiles, with_example_text
+from lurescope.operators.clusters import VARIETIES, find_clusters, narrative_profiles, with_example_text
 from lurescope.operators.context import FACT_COLUMNS
 from lurescope.operators.flare_ups import flare_ups
 from lurescope.operators.networks import author_networks
@@ -32,7 +32,7 @@ def coordinated_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred coordinated narratives with the strongest evidence."""
-    clusters = find_clusters(inputs.facts(spark, data_dir, _NARRATIVE_FACTS))
+    clusters = find_clusters(inputs.facts(spark, data_dir, _NARRATIVE_FACTS), tuple(VARIETIES))
     return examples.top_clusters(clusters, inputs.table(spark, data_dir, "posts"))
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lurescope.operators.context import ScoringContext
 from lurescope.operators.prepare import clean_attributes
 from lurescope.queries import inputs
 from lurescope.reports import contributions, evidence, examples, segments, timeline
@@ -58,7 +57,7 @@ def risk_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leader boards of languages, segments, platforms and authors."""
     history = inputs.history(spark, data_dir)
-    return segments.dashboard_leaders(stage(segments.segment_tallies(history.posts)), history.authors)
+    return segments.dashboard_leaders(stage(segments.segment_tallies(history.posts)), history.context.authors)
 
 
 def empty_text_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,11 +121,10 @@ def live_replay_band_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 def evidence_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """A run's headline figures in one row."""
     history = inputs.history(spark, data_dir)
-    context = ScoringContext(history.authors, history.clusters)
     tallies, readiness = run_together(
         spark,
         lambda: stage(segments.segment_tallies(history.posts)),
-        lambda: evidence.readiness_check(inputs.table(spark, data_dir, "readiness_cases"), history.rules, context),
+        lambda: evidence.readiness_check(inputs.table(spark, data_dir, "readiness_cases"), history.rules, history.context),
     )
     return evidence.evidence_scorecard(history, tallies, readiness)
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lurescope.functions.formula import quoted, summarize
 from lurescope.operators import features, prepare
 from lurescope.operators.content import assess_content
 from lurescope.queries import inputs
+from lurescope.reports.profile import dataset_profile
 from lurescope.rulebook import LURE_KINDS
 from lurescope.sources.rules import read_lexicon, read_rules
 from lurescope.toolkit.parallel import spread
@@ -15,17 +15,7 @@ from lurescope.toolkit.parallel import spread
 
 def profile_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the posts before a run: how many there are, their stored columns, and the time they cover."""
-    stored = spark.read.parquet(inputs.table_path(data_dir, "posts"))
-    return summarize(
-        prepare.clean_attributes(stored),
-        [],
-        row_count="count(*)",
-        column_names=quoted(";".join(stored.columns)),
-        column_types=quoted(";".join(kind for _, kind in stored.dtypes)),
-        min_date="min(date_ts)",
-        max_date="max(date_ts)",
-        undated_rows="count(*) - count(date_ts)",
-    )
+    return dataset_profile(spark.read.parquet(inputs.table_path(data_dir, "posts")))
 
 
 def prepare_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -169,6 +169,6 @@ def evidence_scorecard(history: ScoredHistory, tallies: DataFrame, readiness: Da
         top_segment="coalesce(max(concat_ws(' / ', language, platform_domain, primary_theme)), 'none')",
         top_segment_posts="zeroifnull(max(suspicious_posts))",
     )
-    clusters = summarize(history.clusters, [], confident_clusters=f"count_if({IS_CONFIDENT})")
+    clusters = summarize(history.context.clusters, [], confident_clusters=f"count_if({IS_CONFIDENT})")
     scenarios = summarize(readiness, [], readiness_passed="count_if(passed)", readiness_total="count(*)")
     return side_by_side(selectivity, platform, segment, clusters, scenarios)

@@ -82,7 +82,7 @@ def top_risk_authors(history: ScoredHistory, limit: int = 100) -> DataFrame:
         post_id="min(post_id)",
     )
     order = [by_score("author_risk"), F.desc("high_posts"), F.desc("review_high_posts"), by_score("avg_risk"), "author_hash"]
-    behaviour = history.authors.select("author_hash", "post_count", "author_risk", *authors.PARTS)
+    behaviour = history.context.authors.select("author_hash", "post_count", "author_risk", *authors.PARTS)
     best = stage(top(outcomes.join(behaviour, "author_hash"), order, limit))
     # Distinct values are counted only for the authors who made the list.
     varieties = summarize(
@@ -120,7 +120,7 @@ def case_studies(history: ScoredHistory) -> DataFrame:
     """The best post for each of three stories: a financial scam, a coordinated push, and pressure."""
     pressures = (f"if({has_any_reason('reason_codes', [code])}, {rank}, 0)" for rank, code in enumerate(_PRESSURE_REASONS, 1))
     usable = f"{_READABLE} AND stripped_char_len <= 500"
-    leading_narrative = _best_clusters(history.clusters, 1).where(IS_CREDIBLE).select("narrative_signature").scalar()
+    leading_narrative = _best_clusters(history.context.clusters, 1).where(IS_CREDIBLE).select("narrative_signature").scalar()
     roles = derive(
         history.posts.withColumn("is_coordinated", F.col("narrative_signature") == leading_narrative),
         {

@@ -67,3 +67,11 @@ def load_model(spark: SparkSession, folder: str) -> TextModel | None:
         raise ValueError(f"The model in {folder} has {metadata.hash_dim} feature slots, not {HASH_DIM}; train it again")
     weights = read_table(spark, folder, MODEL_WEIGHTS)
     return None if weights is None else TextModel(weights, metadata.scale)
+
+
+def load_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    """The usual level of risk per hour, as a full scoring run stores it for the burst alerts."""
+    baseline = read_table(spark, folder, BASELINE)
+    if baseline is None:
+        raise FileNotFoundError(f"{folder} has no {BASELINE}; a full scoring run writes one")
+    return baseline

@@ -24,13 +24,17 @@ UPLOADS_SCHEMA = (
 SCENARIOS_SCHEMA = "case_no bigint, category string, expected_behavior string, text string"
 
 
-def read_posts(spark: SparkSession, path: str) -> DataFrame:
+def read_posts(spark: SparkSession, path: str, *, assign_ids: bool = True) -> DataFrame:
     """Read Parquet posts in the shape of ``POSTS_SCHEMA``.
 
     Absent columns become null. Posts without a ``post_id`` get their position in the files as one.
+    Positions repeat from one delivery to the next, so jobs that merge deliveries refuse them with
+    ``assign_ids=False``.
     """
     stored = spark.read.parquet(path)
     if "post_id" not in stored.columns:
+        if not assign_ids:
+            raise ValueError(f"The posts in {path} need a post_id that is unique across deliveries")
         located = stored.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _position")
         stored = number_across_files(located, "post_id")
     return complete_columns(stored).select("post_id", *POST_COLUMNS)

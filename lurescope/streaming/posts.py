@@ -15,6 +15,7 @@ from lurescope.operators.context import post_facts
 from lurescope.operators.flare_ups import dated_stories
 from lurescope.operators.prepare import clean_attributes
 from lurescope.rulebook import Lexicon
+from lurescope.sources.tables import POSTS_SCHEMA
 from lurescope.streaming.base import Journal, RevisedTable, StreamJob
 from lurescope.toolkit.lookup import matching
 from lurescope.toolkit.parallel import run_together
@@ -33,6 +34,8 @@ class AuthorBursts(StreamJob):
     under the day it ends on, so new posts can only affect the days from their own onwards.
     """
 
+    FEED_SCHEMA = POSTS_SCHEMA
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         schema = "author_hash string, session_start timestamp, session_end timestamp, posts bigint"
@@ -71,6 +74,8 @@ class NarrativeWindows(StreamJob):
     qualifying ones are kept current in ``windows``.
     """
 
+    FEED_SCHEMA = POSTS_SCHEMA
+
     def __init__(self, spark: SparkSession, folder: str, lexicon: Lexicon) -> None:
         super().__init__(spark, folder)
         self.lexicon = lexicon

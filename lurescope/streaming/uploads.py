@@ -8,6 +8,7 @@ from lurescope.operators.context import ScoringContext
 from lurescope.operators.uploads import TEXT_IDS, parse_uploads, rejections, score_uploads, upload_ledger
 from lurescope.rulebook import RuleBook
 from lurescope.sources.sinks import write_table
+from lurescope.sources.tables import UPLOADS_SCHEMA
 from lurescope.streaming.base import StreamJob
 from lurescope.toolkit.files import exists
 from lurescope.toolkit.frames import empty_table
@@ -26,6 +27,8 @@ class UploadDesk(StreamJob):
     The ledger is written last: an upload that it lists is done.
     """
 
+    FEED_SCHEMA = UPLOADS_SCHEMA
+
     def __init__(self, spark: SparkSession, folder: str, rules: RuleBook, context: ScoringContext) -> None:
         super().__init__(spark, folder)
         self.rules = rules

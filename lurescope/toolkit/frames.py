@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import operator
 from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from functools import lru_cache, reduce
+from itertools import zip_longest
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +39,11 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
     return stacked.selectExpr(*(f"any_value({name}, true) AS {name}" for name in stacked.columns))
 
 
+def alongside(*sequences: Steps) -> Steps:
+    """Merge independent sequences of steps, so that they share projections instead of piling them up."""
+    return [reduce(operator.or_, level) for level in zip_longest(*sequences, fillvalue={})]
+
+
 def with_steps(rows: DataFrame, build: Callable[..., Steps], *arguments: Hashable) -> DataFrame:
     """Add the columns of ``build(*arguments)``, one projection per step.
 
