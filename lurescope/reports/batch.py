@@ -91,7 +91,7 @@ def batch_breakdowns(details: DataFrame, rules: RuleBook) -> DataFrame:
     zeros = [(dimension, str(item), 0) for dimension, listed in always_listed.items() for item in listed]
 
     pairs = ", ".join(f"'{dimension}', {values}" for dimension, values in items.items())
-    occurrences = details.selectExpr(f"stack({len(items)}, {pairs}) AS (dimension, items)").selectExpr(
+    occurrences = details.selectExpr(f"explode(map({pairs})) AS (dimension, items)").selectExpr(
         "dimension", "explode(items) AS item", "1L AS texts"
     )
     padded = occurrences.unionByName(literal_table(details.sparkSession, zeros, "dimension string, item string, texts bigint"))

@@ -107,6 +107,9 @@ class SqlEngine:
             files = f"{path}/*.parquet" if path.is_dir() else path
             self.connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}' WHERE {filters.get(path.stem, 'true')}")
 
+    def add_table(self, name: str, rows: Iterable[Iterable], columns: Sequence[str]) -> None:
+        self.connection.register(name, pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows]))
+
     def select(self, select: str) -> list[Record]:
         """Run a SELECT that may read any relation of ``lurescope.queries.sql``."""
         return records(self.connection.sql(completed(select)).to_arrow_table())

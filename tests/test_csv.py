@@ -88,7 +88,7 @@ def test_headers(spark, tmp_path):
 
 def test_choosing_the_texts_of_a_sheet(spark):
     rows = [(20, " 007 ", " ", "second", " tr "), (10, None, " first ", None, "")]
-    table = frame(spark, rows, "line int, `Case ID` string, `note.a` string, reply string, DİL string")
+    table = frame(spark, rows, "line int, `Case ID` string, `note.a` string, reply string, `DİL` string")
     sheet = Sheet.from_table(table, order_by="line")
 
     def texts(**options):

@@ -43,7 +43,8 @@ def test_families_miss_no_link(tangle):
 def test_networks_follow_chains(tangle):
     facts, engine = tangle
     expected = engine.rows("coordinated_author_networks")
-    assert {1, 2} < {row["network_clusters"] for row in expected}
+    sizes = {row["network_clusters"] for row in expected}
+    assert min(sizes) == 1 and max(sizes) > 2
     assert_same(author_networks(facts, find_clusters(facts)), expected)
 
 

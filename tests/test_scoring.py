@@ -135,7 +135,7 @@ def test_burst_pairs_include_exactly_five_minutes_and_cross_slots(spark, rules):
 
 
 def test_a_sample_is_judged_by_whole_table_volume(spark, rules):
-    sample = posts_frame(spark, [{"author_hash": name, "original_text": NOTICE} for name in ("busy", "b", "c", "d", "unlisted")])
+    sample = posts_frame(spark, [{"author_hash": name, "original_text": name} for name in ("busy", "b", "c", "d", "unlisted")])
     counts = frame(spark, [("busy", 500), ("b", 1), ("c", 1), ("d", 4)], "author_hash string, author_post_count_full bigint")
     posts = keyed(score_history(sample, rules, full_author_counts=counts).posts, "author_hash")
     assert posts["busy"]["author_risk"] == pytest.approx(0.35 * 0.6)
