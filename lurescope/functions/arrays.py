@@ -13,6 +13,15 @@ def let(value: Column | str, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def udf_argument(column: str, length: Callable[[str], Column]) -> Column:
+    """A string or array column, referred to in a way that keeps its definition out of a Python UDF call.
+
+    Spark inlines a column that is used once, and fails to run a UDF whose arguments then hold
+    nested lambdas. A column that is used twice stays in a projection of its own.
+    """
+    return F.when(length(column) >= 0, F.col(column))
+
+
 def highest_frequency(items: Column | str) -> Column:
     """How often the commonest item occurs; null for an empty array."""
     return let(F.sort_array(items), lambda ordered: F.array_max(_frequencies(ordered)))

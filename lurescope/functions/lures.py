@@ -11,18 +11,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
+from lurescope.functions.arrays import udf_argument
 from lurescope.rulebook import LurePattern
 
 # Patterns are screened in bundles of this size, then tried one by one on the texts that passed.
 _BUNDLE_SIZE = 8
 
 
-def matching_patterns(folded: Column | str, patterns: Sequence[LurePattern]) -> Column:
+def matching_patterns(folded: str, patterns: Sequence[LurePattern]) -> Column:
     """The ids of the patterns found in a folded text, ignoring case.
 
-    This is the library's only Python UDF. Arrow's RE2 engine tests a union of patterns in one
-    linear pass, which rules out most texts at once; the JVM's backtracking engine must scan each
-    text once per pattern and takes over ten times as long.
+    This is an Arrow UDF for the sake of its RE2 engine, which tests a union of patterns in one linear
+    pass and so rules out most texts at once. The JVM's backtracking engine must scan each text once
+    per pattern, and takes over ten times as long.
     """
     pattern_ids = np.array([pattern.pattern_id for pattern in patterns], dtype=np.int64)
     regexes = [f"(?:{pattern.pattern_regex})" for pattern in patterns]
@@ -46,4 +47,4 @@ def matching_patterns(folded: Column | str, patterns: Sequence[LurePattern]) ->
         offsets = np.concatenate(([0], hits.sum(axis=1).cumsum())).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, pattern_ids[hits.nonzero()[1]])
 
-    return find_lures(folded)
+    return find_lures(udf_argument(folded, F.octet_length))

@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import zlib
+from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
-from lurescope.functions.arrays import let
-from lurescope.functions.signatures import content_words
+from lurescope.functions.arrays import let, udf_argument
 
 # These define the feature space; a stored model is only valid with the values it was trained with.
 HASH_DIM = 2**17
+MIN_WORD_LENGTH = 2
 _WORD_SPAN = 120
 _CHARACTER_SPAN = 600
 _CHARACTER_GRAM_SIZES = (3, 4, 5)
-_MIN_WORD_LENGTH = 2
+
+# Few enough for a row number and a feature id to share 32 bits, and for the arrays to stay small.
+_ROWS_PER_SLICE = 512
 
 
 def feature_id(feature: Column | str) -> Column:
@@ -23,31 +30,68 @@ def feature_id(feature: Column | str) -> Column:
     return (F.crc32(feature) % HASH_DIM).cast("int")
 
 
-def ngram_ids(text_words: Column | str, stopwords: Sequence[str]) -> Column:
-    """The distinct ids of a text's words, word pairs and character n-grams, unordered."""
+def word_gram_ids(words: Column | str) -> Column:
+    """The ids of the leading words and of their neighbouring pairs."""
+
+    def ids_of(leading: Column) -> Column:
+        singles = F.transform(leading, lambda word: feature_id(F.concat(F.lit("w:"), word)))
+        pairs = F.transform(
+            F.slice(leading, 2, _WORD_SPAN),
+            lambda word, before: feature_id(F.concat(F.lit("wb:"), F.get(leading, before), F.lit("_"), word)),
+        )
+        return F.concat(singles, pairs)
+
+    return let(F.slice(words, 1, _WORD_SPAN), ids_of)
+
+
+def character_line(words: Column | str) -> Column:
+    """The stretch of text that character n-grams are taken from."""
+    return F.substring(F.array_join(words, " "), 1, _CHARACTER_SPAN)
+
+
+def all_feature_ids(word_ids: str, line: str) -> Column:
+    """The word ids and those of the ASCII line's character n-grams, distinct and ascending."""
+    return _character_gram_hasher()(udf_argument(word_ids, F.size), udf_argument(line, F.octet_length))
+
+
+def _character_gram_hasher() -> Callable[[Column, Column], Column]:
+    """An Arrow UDF that merges a row's word ids with the ``feature_id`` of each n-gram of its line.
+
+    A post has hundreds of n-grams. Spark interprets array lambdas element by element, which takes
+    four times as long as hashing all positions of many posts at once.
+    """
+    effects = {size: _byte_effects(size) for size in _CHARACTER_GRAM_SIZES}
+
+    def hash_slice(word_ids: pa.ListArray, lines: pa.Array) -> pa.ListArray:
+        characters = np.frombuffer("".join(lines.to_pylist()).encode(), dtype=np.uint8)
+        row_bases = np.arange(len(lines) + 1, dtype=np.int32) * HASH_DIM
+        bases = np.repeat(row_bases[:-1], pc.binary_length(lines).to_numpy())
+        found = [np.repeat(row_bases[:-1], word_ids.value_lengths().to_numpy()) + word_ids.flatten().to_numpy()]
+        for size, by_position in effects.items():
+            starts = np.flatnonzero(bases[: 1 - size] == bases[size - 1 :])
+            parts = [effect[characters[starts + position]] for position, effect in enumerate(by_position)]
+            found.append(bases[starts] + np.bitwise_xor.reduce(parts))
+        ordered = np.sort(np.concatenate(found))
+        distinct = ordered[np.diff(ordered, prepend=-1) != 0]
+        return pa.ListArray.from_arrays(np.searchsorted(distinct, row_bases).astype(np.int32), distinct % HASH_DIM)
 
-    def all_ids(words: Column) -> Column:
-        # The text is ASCII, and slicing bytes takes constant time where slicing a string does not.
-        characters = F.substring(F.array_join(words, " ").cast("binary"), 1, _CHARACTER_SPAN)
-        return F.concat(let(F.slice(words, 1, _WORD_SPAN), _word_ids), let(characters, _character_ids))
+    @F.arrow_udf(ArrayType(IntegerType()))
+    def add_character_grams(word_ids: pa.Array, lines: pa.Array) -> pa.Array:
+        slices = (slice(start, start + _ROWS_PER_SLICE) for start in range(0, max(len(lines), 1), _ROWS_PER_SLICE))
+        return pa.concat_arrays([hash_slice(word_ids[rows], lines[rows]) for rows in slices])
 
-    return F.array_distinct(let(content_words(text_words, stopwords, _MIN_WORD_LENGTH), all_ids))
+    return add_character_grams
 
 
-def _word_ids(words: Column) -> Column:
-    singles = F.transform(words, lambda word: feature_id(F.concat(F.lit("w:"), word)))
-    pairs = F.transform(
-        F.slice(words, 2, _WORD_SPAN),
-        lambda word, before: feature_id(F.concat(F.lit("wb:"), F.get(words, before), F.lit("_"), word)),
-    )
-    return F.concat(singles, pairs)
+def _byte_effects(size: int) -> np.ndarray:
+    """Per position and byte, a value such that an n-gram's id is the XOR of its bytes' values.
 
+    That works because CRC-32 is affine over messages of one length.
+    """
 
-def _character_ids(characters: Column) -> Column:
-    def grams(size: int) -> Column:
-        prefix = F.lit(f"c{size}:".encode())
-        last_start = F.octet_length(characters) - (size - 1)
-        starts = F.when(last_start >= 1, F.sequence(F.lit(1), last_start)).otherwise(F.array())
-        return F.transform(starts, lambda start: feature_id(F.concat(prefix, F.substring(characters, start, size))))
+    def gram_id(position: int, byte: int) -> int:
+        return zlib.crc32(f"c{size}:".encode() + (byte << 8 * position).to_bytes(size, "little")) % HASH_DIM
 
-    return F.concat(*map(grams, _CHARACTER_GRAM_SIZES))
+    effects = np.array([[gram_id(position, byte) for byte in range(128)] for position in range(size)], dtype=np.int32)
+    effects[1:] ^= gram_id(0, 0)
+    return effects

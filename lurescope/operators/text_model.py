@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lurescope.functions.formula import at_least, at_most, derive, sigmoid
-from lurescope.functions.ngrams import HASH_DIM, ngram_ids
+from lurescope.functions.ngrams import HASH_DIM, MIN_WORD_LENGTH, all_feature_ids, character_line, word_gram_ids
 from lurescope.functions.reasons import has_any_reason
+from lurescope.functions.signatures import content_words
 from lurescope.operators.prepare import complete_columns, with_text_forms
 from lurescope.operators.verdict import HIGH_THRESHOLD
 from lurescope.rulebook import Lexicon
@@ -140,4 +141,9 @@ def _log_odds(documents: DataFrame, lexicon: Lexicon, docs_per_class: int) -> Da
 
 
 def _feature_steps(stopwords: tuple[str, ...]) -> Steps:
-    return [{"feature_ids": ngram_ids("words", stopwords)}, {"feature_count": F.size("feature_ids")}]
+    return [
+        {"model_words": content_words("words", stopwords, MIN_WORD_LENGTH)},
+        {"word_ids": word_gram_ids("model_words"), "character_line": character_line("model_words")},
+        {"feature_ids": all_feature_ids("word_ids", "character_line")},
+        {"feature_count": F.size("feature_ids")},
+    ]

@@ -24,7 +24,7 @@ def hashed_ngram_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids of each post's word and character n-grams, in ascending order."""
     texts = with_text_forms(spread(inputs.table(spark, data_dir, "posts"), "post_id"))
     featured = text_model.with_feature_ids(texts, read_lexicon(spark, data_dir))
-    return featured.selectExpr("post_id", "sort_array(feature_ids) AS feature_ids", "feature_count")
+    return featured.select("post_id", "feature_ids", "feature_count")
 
 
 def train_text_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,7 +83,7 @@ def test_ngram_ids(measured, rules):
     assert max(len(row["words"]) for row in measured) > 120
     for row in measured:
         expected = brute_force.feature_ids(row["original_text"], rules.lexicon.stopword)
-        assert (sorted(row["feature_ids"]), row["feature_count"]) == (sorted(expected), len(expected))
+        assert (row["feature_ids"], row["feature_count"]) == (sorted(expected), len(expected))
 
 
 def test_lure_hits_are_those_of_a_plain_search(spark, rules):
