@@ -21,7 +21,7 @@ from lurescope.rulebook import RuleBook
 from lurescope.session import build_session
 from lurescope.sources import tables
 from lurescope.sources.context_store import load_baseline, load_context
-from lurescope.sources.rules import read_rules, rules_from_toml, standard_rules
+from lurescope.sources.rules import read_rules, rules_from_toml, standard_rules, standard_scenarios
 from lurescope.streaming.messages import BurstAlerts, HourlyRisk, MessageVerdicts
 from lurescope.streaming.posts import AuthorBursts, NarrativeWindows
 from lurescope.streaming.uploads import UploadDesk
@@ -37,7 +37,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run the command that ``arguments`` name."""
     options = _parser().parse_args(arguments)
     spark = spark or build_session()
-    summary = options.command(spark, _rules(spark, options.rules), options)
+    summary = options.command(spark, _load_rules(spark, options.rules), options)
     if summary is not None:
         print(summary.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false', 'pretty', 'true'))").first()[0])
 
@@ -49,14 +49,19 @@ def _profile(spark: SparkSession, _rules: RuleBook, options: argparse.Namespace)
 
 def _run(spark: SparkSession, rules: RuleBook, options: argparse.Namespace) -> DataFrame:
     """Score a history, train the text model, and write the context and all reports."""
+    if options.scenarios:
+        scenarios = spark.read.parquet(options.scenarios)
+    else:
+        scenarios = standard_scenarios(spark) if options.rules is None else None
     return run_full_scoring(
         spark,
         options.posts,
         options.output,
         rules,
-        scenarios=spark.read.parquet(options.scenarios) if options.scenarios else None,
+        scenarios=scenarios,
         sample_size=options.sample_size,
         use_full_author_counts=not options.skip_full_author_counts,
+        csv_reports=options.csv_reports,
     )
 
 
@@ -109,14 +114,15 @@ def _stream(spark: SparkSession, rules: RuleBook, options: argparse.Namespace) -
     elif options.context is None:
         raise SystemExit(f"The {options.job} stream needs --context")
     elif options.job == "burst-alerts":
-        job = BurstAlerts(spark, options.output, rules, load_context(spark, options.context), load_baseline(spark, options.context))
+        baseline = load_baseline(spark, options.context)
+        job = BurstAlerts(spark, options.output, rules, load_context(spark, options.context), baseline)
     else:
         job = _CONTEXT_STREAMS[options.job](spark, options.output, rules, load_context(spark, options.context))
     feed = tables.read_feed(spark, options.feed, job.FEED_SCHEMA, files_per_batch=options.files_per_batch)
     job.start(feed, interval=options.interval).awaitTermination()
 
 
-def _rules(spark: SparkSession, location: str | None) -> RuleBook:
+def _load_rules(spark: SparkSession, location: str | None) -> RuleBook:
     if location is None:
         return standard_rules()
     if location.endswith(".toml"):
@@ -144,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--scenarios", help="a Parquet table of cases for the readiness check")
     run.add_argument("--sample-size", type=int, help="score only this many randomly drawn posts")
     run.add_argument("--skip-full-author-counts", action="store_true", help="judge author volume by the sample alone")
+    run.add_argument("--csv-reports", action="store_true", help="also write the reports as CSV")
 
     publish = command("publish", _publish, "posts", "output")
     publish.add_argument("--days", nargs="+", help="publish only these days (YYYY-MM-DD or 'undated')")

@@ -1,8 +1,8 @@
 """Helpers for scoring rules written as Spark SQL text.
 
 Rules are kept as SQL because they read like the rule book, and because a parsed formula costs one
-call into the JVM where a chain of ``Column`` operators costs several per operator. Everything here
-takes and returns SQL text; ``derive`` and ``summarize`` apply finished formulas to a DataFrame.
+call into the JVM where a chain of ``Column`` operators costs several per operator. ``derive``,
+``summarize`` and ``by_score`` put finished formulas to use; everything else takes and returns SQL text.
 """
 
 from __future__ import annotations
@@ -47,6 +47,11 @@ def summarize(rows: DataFrame, keys: Sequence[Column | str], **measures: str) ->
     return rows.groupBy(*keys).agg(*(F.expr(f"{formula} AS {name}") for name, formula in measures.items()))
 
 
+def by_score(score: str) -> Column:
+    """A sort key: greatest first, with scores that agree to nine decimals tied."""
+    return F.expr(billionths(score)).desc()
+
+
 def quoted(text: str) -> str:
     """``text`` as a SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lurescope.functions.formula import Signal, at_least, clip01, derive, ratio, weighted_sum
+from lurescope.functions.formula import Signal, at_least, clip01, derive, ratio, summarize, weighted_sum
 from lurescope.functions.reasons import codes_where
 from lurescope.functions.sketches import estimated_distinct
 from lurescope.functions.times import SECOND, elapsed, floor_instant
@@ -31,6 +31,7 @@ VARIETIES = {
     "keyword_signatures": "keyword_signature",
 }
 SCORED_VARIETIES = ("themes", "text_signatures", "keyword_signatures")
+AUTHOR_FACTS = ("post_id", "author_hash", "date_ts", *VARIETIES.values())
 
 PARTS = {
     "author_volume_risk": Signal(0.35, "(author_post_count_full - usual_posts) / (extreme_posts - usual_posts)"),
@@ -72,13 +73,15 @@ def posting_spans(posts: DataFrame) -> DataFrame:
     Posts in the same slot are always within the burst gap of each other, so their number and their
     first and last time say all that matters. An author then has at most 288 rows a day.
     """
-    return (
-        authored(posts)
-        .groupBy("author_hash", floor_instant("date_ts", BURST_SECONDS * SECOND).alias("slot"))
-        .agg(F.expr("min(date_ts) AS session_start"), F.expr("max(date_ts) AS session_end"), F.expr("count(*) AS posts"))
-        .where("session_start IS NOT NULL")
-        .drop("slot")
+    slot = floor_instant("date_ts", BURST_SECONDS * SECOND).alias("slot")
+    spans = summarize(
+        authored(posts),
+        ["author_hash", slot],
+        session_start="min(date_ts)",
+        session_end="max(date_ts)",
+        posts="count(*)",
     )
+    return spans.where("session_start IS NOT NULL").drop("slot")
 
 
 def merge_sessions(spans: DataFrame) -> DataFrame:
@@ -172,4 +175,5 @@ def score_authors(activity: DataFrame, full_counts: DataFrame | None = None, *,
 def _continues_session() -> Column:
     """Whether a span starts within the burst gap of the end of an earlier span of its author."""
     earlier = Window.partitionBy("author_hash").orderBy("session_start").rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(elapsed(F.max("session_end").over(earlier), "session_start", SECOND) <= BURST_SECONDS, F.lit(False))
+    pause = elapsed(F.max("session_end").over(earlier), "session_start", SECOND)
+    return F.coalesce(pause <= BURST_SECONDS, F.lit(False))

@@ -71,10 +71,14 @@ def sheet_texts(sheet: Sheet, options: BatchOptions = BatchOptions()) -> DataFra
         | {"read_mode": quoted(layout.read_mode), "default_meta": f"struct({defaults})"},
     )
     source_column = F.element_at(F.lit(list(sheet.column_names)).cast("array<string>"), F.col("column_no"))
-    return texts_to_score(described).select(*CELL_IDS, source_column.alias("source_column"), "test_id", "text", *METADATA)
+    return texts_to_score(described).select(
+        *CELL_IDS, source_column.alias("source_column"), "test_id", "text", *METADATA
+    )
 
 
-def score_sheet(sheet: Sheet, rules: RuleBook, context: ScoringContext, options: BatchOptions = BatchOptions()) -> DataFrame:
+def score_sheet(
+    sheet: Sheet, rules: RuleBook, context: ScoringContext, options: BatchOptions = BatchOptions()
+) -> DataFrame:
     """Score a sheet's texts as live messages; the result feeds the tables of ``reports.batch``."""
     keep = ("source_column", "test_id", "text", *SHOWN_FEATURES)
     return score_messages(sheet_texts(sheet, options), rules, context, ids=CELL_IDS, keep=keep)

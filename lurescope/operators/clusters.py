@@ -23,12 +23,15 @@ MIN_TERMS = 2
 WINDOW_HOURS = 72
 
 # What is counted per narrative, and the post column whose distinct values it counts.
-VARIETIES = {"authors": "known_author", "platforms": "platform_domain", "languages": "language", "themes": "primary_theme"}
+VARIETIES = {
+    "authors": "known_author", "platforms": "platform_domain", "languages": "language", "themes": "primary_theme"
+}
 SCORED_VARIETIES = ("authors", "platforms")
 
 IS_CREDIBLE = at_least("cluster_confidence_score", 0.80)
 IS_CONFIDENT = f"{IS_CREDIBLE} AND {at_least('coordination_risk', 0.65)}"
 
+_PLAUSIBLE = f"cluster_size >= {MIN_POSTS} AND signature_term_count >= {MIN_TERMS} AND window_hours <= {WINDOW_HOURS}"
 _EXAMPLE_LENGTH = 220
 
 _SIGNALS = {
@@ -90,7 +93,9 @@ def find_clusters(posts: DataFrame, varieties: Sequence[str] = SCORED_VARIETIES)
     """The coordinated narratives of stored, prepared posts, with their risk, confidence and reasons."""
     census = size_census(narrative_sizes(posts))
     clusters, large_size = run_together(
-        posts.sparkSession, lambda: coordinated_narratives(posts, census, varieties), lambda: large_narrative_size(census)
+        posts.sparkSession,
+        lambda: coordinated_narratives(posts, census, varieties),
+        lambda: large_narrative_size(census),
     )
     return score_clusters(clusters, large_size)
 
@@ -100,8 +105,7 @@ def size_census(sizes: DataFrame) -> DataFrame:
 
     Nearly all narratives are too small or too slow to qualify, so this is a small table.
     """
-    plausible = f"cluster_size >= {MIN_POSTS} AND signature_term_count >= {MIN_TERMS} AND window_hours <= {WINDOW_HOURS}"
-    anonymous = derive(sizes, {"narrative_signature": f"if({plausible}, narrative_signature, NULL)"})
+    anonymous = derive(sizes, {"narrative_signature": f"if({_PLAUSIBLE}, narrative_signature, NULL)"})
     return stage(summarize(anonymous, ["narrative_signature", "cluster_size"], narratives="count(*)"))
 
 
@@ -143,7 +147,8 @@ def with_example_text(groups: DataFrame, posts: DataFrame) -> DataFrame:
     Fetching it afterwards keeps the texts out of the aggregation and its shuffles.
     """
     example = "example_text" if "example_text" in posts.columns else example_text()
-    return groups.join(complete_columns(posts).select(F.col("post_id").alias("first_post_id"), example), "first_post_id")
+    examples = complete_columns(posts).select(F.col("post_id").alias("first_post_id"), example)
+    return groups.join(examples, "first_post_id")
 
 
 def _as_sizes(posts: DataFrame) -> DataFrame:

@@ -62,6 +62,8 @@ def context_from_facts(
         return score_authors(author_profiles(facts) if for_analysts else author_activity(facts), full_author_counts)
 
     def clusters() -> DataFrame:
-        return stage(with_example_text(find_clusters(facts, tuple(VARIETIES)), posts)) if for_analysts else find_clusters(facts)
+        if for_analysts:
+            return stage(with_example_text(find_clusters(facts, tuple(VARIETIES)), posts))
+        return find_clusters(facts)
 
     return ScoringContext(*run_together(facts.sparkSession, author_scores, clusters))

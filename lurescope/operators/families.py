@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lurescope.functions.formula import derive
 from lurescope.functions.signatures import KEYWORD_TERMS, TEXT_TERMS, signature_terms
 from lurescope.operators.clusters import known_author
 from lurescope.toolkit.components import connected_components
@@ -70,24 +71,28 @@ def _cores(narratives: DataFrame) -> DataFrame:
     A core is identified by a 128-bit fingerprint, the XOR of its terms' hashes, so leaving a term
     out is a single operation.
     """
+    halves = ("first_half", "second_half")
+    hashed = derive(
+        narratives.withColumn("terms", signature_terms("narrative_signature")),
+        {half: f"transform(terms, term -> xxhash64('{half}', term))" for half in halves} | {"size": "size(terms)"},
+        {f"whole_{half}": f"aggregate({half}, 0L, (xor, hash) -> xor ^ hash)" for half in halves},
+    )
+
+    def fingerprint(half: str) -> str:
+        left_out = (f"coalesce(get({half}, get(left_out, {slot})), 0)" for slot in range(_MAX_EXTRAS))
+        return " ^ ".join([f"whole_{half}", *left_out])
+
+    return hashed.join(F.broadcast(_omissions(narratives.sparkSession)), "size").selectExpr(
+        "narrative_signature", "extras", "core_terms", f"struct({', '.join(map(fingerprint, halves))}) AS core"
+    )
+
+
+def _omissions(spark: SparkSession) -> DataFrame:
+    """For each possible number of terms, the positions that may be left out: under 200 rows in all."""
     omissions = [
-        (size, len(left_out), size - len(left_out), left_out)
+        (size, extras, size - extras, left_out)
         for size in range(1, _MAX_TERMS + 1)
         for extras in range(size // (_CORE_TERMS_PER_EXTRA + 1) + 1)
         for left_out in combinations(range(size), extras)
     ]
-    choices = literal_table(narratives.sparkSession, omissions, "size int, extras int, core_terms int, left_out array<int>")
-    halves = ("first_half", "second_half")
-    hashed = (
-        narratives.withColumn("terms", signature_terms("narrative_signature"))
-        .withColumns({half: F.expr(f"transform(terms, term -> xxhash64('{half}', term))") for half in halves})
-        .withColumns({f"whole_{half}": F.expr(f"aggregate({half}, 0L, (xor, hash) -> xor ^ hash)") for half in halves})
-        .withColumn("size", F.size("terms"))
-    )
-    fingerprint = (
-        " ^ ".join([f"whole_{half}", *(f"coalesce(get({half}, get(left_out, {slot})), 0)" for slot in range(_MAX_EXTRAS))])
-        for half in halves
-    )
-    return hashed.join(F.broadcast(choices), "size").selectExpr(
-        "narrative_signature", "extras", "core_terms", f"struct({', '.join(fingerprint)}) AS core"
-    )
+    return literal_table(spark, omissions, "size int, extras int, core_terms int, left_out array<int>")

@@ -49,12 +49,14 @@ def _busiest_windows(stories: DataFrame) -> DataFrame:
     it, so one running sum counts all windows. A sliding frame would recount each of them.
     """
     frequent = stories.groupBy("narrative_signature").count().where(f"count >= {MIN_POSTS}").drop("count")
-    instants = matching(stories, ["post_id"], narrative_signature=stage(frequent)).groupBy("narrative_signature", "date_ts").count()
-    events = instants.select("*", F.explode(F.array(F.lit(False), F.lit(True))).alias("leaves")).select(
-        "narrative_signature",
-        shift_instant("date_ts", F.expr(f"if(leaves, 0, -{WINDOW})")).alias("window_start"),
-        "leaves",
-        F.expr("if(leaves, -count, count) AS change"),
+    instants = (
+        matching(stories, ["post_id"], narrative_signature=stage(frequent))
+        .groupBy("narrative_signature", "date_ts")
+        .count()
+        .withColumn("entry", shift_instant("date_ts", -WINDOW))
+    )
+    events = instants.selectExpr(
+        "narrative_signature", "stack(2, entry, false, count, date_ts, true, -count) AS (window_start, leaves, change)"
     )
     swept = running(events, ["narrative_signature"], ["window_start", "leaves"], sums={"inside": F.col("change")})
     return (

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from lurescope.functions.formula import at_least, derive
-from lurescope.functions.reasons import has_any_reason, leading_reasons
+from lurescope.functions.reasons import codes_where, has_any_reason, leading_reasons
 from lurescope.operators import authors
 from lurescope.operators.content import assess_content
 from lurescope.operators.context import FACT_COLUMNS, ScoringContext, context_from_facts
@@ -90,8 +90,8 @@ def _judge(facts: DataFrame, context: ScoringContext, rules: RuleBook) -> DataFr
         derive(evidence, {name: f"coalesce({name}, {default})" for name, default in without_match.items()}),
         author_counts=f"author_post_count >= {authors.MIN_POSTS} OR author_post_count_full >= {_MIN_FULL_POSTS}",
     )
-    needs_no_reassurance = f"{at_least('risk_score', _LOW_OVERALL_RISK)} OR content_reasons = 'LOW_CONTENT_RISK'"
-    overall = f"if({needs_no_reassurance}, '', 'LOW_OVERALL_RISK')"
+    low_despite_reasons = f"NOT {at_least('risk_score', _LOW_OVERALL_RISK)} AND content_reasons != 'LOW_CONTENT_RISK'"
+    overall = codes_where({"LOW_OVERALL_RISK": low_despite_reasons})
     return derive(
         scored,
         {"reason_codes": leading_reasons("content_reasons", "author_reasons", "coordination_reasons", overall)},

@@ -100,8 +100,8 @@ def _assess_texts(
         "nlp_support_allowed": _MODEL_MAY_SUPPORT,
         "has_keywords": "english_keywords != ''",
     }
-    explanations = ["content_reasons", "psychological_triggers", "trigger_matches"]
-    columns = dict.fromkeys([*ids, "author_hash", "narrative_signature", "has_metadata", *explanations, *findings, *keep])
+    explanations = ["has_metadata", "content_reasons", "psychological_triggers", "trigger_matches"]
+    columns = dict.fromkeys([*ids, "author_hash", "narrative_signature", *explanations, *findings, *keep])
     assessed = derive(assess_content(as_posts, rules), findings)
     if context.model is None:
         return derive(stage(assessed.select(*columns)), {"nlp_raw_text_risk": "double(NULL)"})

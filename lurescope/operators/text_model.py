@@ -78,18 +78,21 @@ def train_model(
 ) -> Training:
     """Learn in which class each feature is commoner, from an equal number of posts of both.
 
-    Only ids are drawn; the texts of the drawn posts are then fetched from ``posts``.
+    Only ids are drawn. There are never more than ``MAX_DOCS_PER_CLASS`` of each class, so they are
+    broadcast to fetch their texts from ``posts``.
     """
     spark = labels.sparkSession
     labels = stage(labels.select("post_id", "pseudo_label"))
     candidates = dict.fromkeys(_CLASSES, 0) | dict(labels.groupBy("pseudo_label").count().collect())
-    docs_per_class = min(*candidates.values(), max_docs_per_class)
+    docs_per_class = min(*candidates.values(), max_docs_per_class, MAX_DOCS_PER_CLASS)
     trained = docs_per_class >= MIN_DOCS_PER_CLASS
 
     if trained:
-        draws = (partial(draw, labels.where(F.col("pseudo_label") == name), "post_id", docs_per_class, seed) for name in _CLASSES)
+        classes = [labels.where(F.col("pseudo_label") == name) for name in _CLASSES]
+        draws = [partial(draw, members, "post_id", docs_per_class, seed) for members in classes]
         drawn = union_all(run_together(spark, *draws))
-        documents = stage(complete_columns(posts).select("post_id", "original_text").join(drawn, "post_id"))
+        texts = complete_columns(posts).select("post_id", "original_text")
+        documents = stage(texts.join(F.broadcast(drawn), "post_id"))
         weights = stage(_log_odds(spread(documents, "post_id"), lexicon, docs_per_class))
     else:
         weights = empty_table(spark, WEIGHTS_SCHEMA)
@@ -112,7 +115,9 @@ def model_scores(texts: DataFrame, ids: Sequence[str], model: TextModel | None,
     """
     featured = with_feature_ids(texts, lexicon)
     if model is None:
-        return featured.selectExpr(*ids, "feature_count", "double(NULL) AS mean_weight", "double(NULL) AS nlp_raw_text_risk")
+        return featured.selectExpr(
+            *ids, "feature_count", "double(NULL) AS mean_weight", "double(NULL) AS nlp_raw_text_risk"
+        )
     totals = (
         featured.select(*ids, F.explode_outer("feature_ids").alias("feature_id"))
         .join(F.broadcast(model.weights.select("feature_id", "weight")), "feature_id", "left")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lurescope.functions.delimited import AUTO, BYTE_ORDER_MARK, guess_separator, split_fields, split_records
-from lurescope.functions.formula import derive, four_decimals
+from lurescope.functions.formula import derive, four_decimals, summarize
 from lurescope.functions.text import trim
 from lurescope.operators.context import ScoringContext
 from lurescope.operators.layout import MISSING_COLUMN, ROLE_NAMES, reads_like_data, texts_to_score, with_roles
@@ -40,9 +40,9 @@ def accepted(files: DataFrame) -> DataFrame:
 
 def upload_cells(files: DataFrame) -> DataFrame:
     """One row per data record and column, with the value exactly as the sender wrote it."""
-    return _records(files).select("file_id", "source_row", "cells", F.posexplode("column_names")).selectExpr(
-        "file_id", "source_row", "pos + 1 AS column_no", "col AS column_name", "coalesce(get(cells, pos), '') AS cell"
-    )
+    columns = _records(files).selectExpr("*", "posexplode(column_names) AS (offset, column_name)")
+    cell = "coalesce(get(cells, offset), '') AS cell"
+    return columns.selectExpr("file_id", "source_row", "offset + 1 AS column_no", "column_name", cell)
 
 
 def upload_texts(files: DataFrame) -> DataFrame:
@@ -58,32 +58,33 @@ def score_uploads(files: DataFrame, rules: RuleBook, context: ScoringContext) ->
     # One file may hold most of the texts, so they are dealt out anew before the costly part.
     texts = upload_texts(files).repartition(*TEXT_IDS)
     scored = score_messages(texts, rules, context, ids=TEXT_IDS, keep=("test_id", "text"))
-    labelled = stage(
-        scored.selectExpr(*TEXT_IDS, "test_id", "text", f"{four_decimals('risk_score')} AS label", "risk_band", "evidence_level")
-    )
-    id_use = labelled.groupBy("file_id").agg(F.expr("count(test_id) > 0 AS has_ids"))
-    with_ids = derive(lookup(labelled, TEXT_IDS, file_id=id_use), {"test_id": "if(has_ids, test_id, string(source_row))"})
-    return with_ids.select(*labelled.columns)
+    label = f"{four_decimals('risk_score')} AS label"
+    labelled = stage(scored.selectExpr(*TEXT_IDS, "test_id", "text", label, "risk_band", "evidence_level"))
+    id_use = summarize(labelled, ["file_id"], has_ids="count(test_id) > 0")
+    test_id = F.expr("if(has_ids, test_id, string(source_row))")
+    return lookup(labelled, TEXT_IDS, file_id=id_use).withColumn("test_id", test_id).select(*labelled.columns)
 
 
 def rejections(files: DataFrame) -> DataFrame:
     """The uploads that give no scores, each with a ``reason`` that its sender can act on."""
-    reason = f"""CASE status
+    reason = """CASE status
         WHEN 'bad_quoting' THEN 'A quoted field is not closed, or text follows its closing quote'
         WHEN 'empty' THEN 'The file has no records'
         WHEN 'too_many_fields' THEN 'A record has more fields than the first one'
-        WHEN '{MISSING_COLUMN}' THEN format_string('No column "%s"; the file has: %s', text_column, array_join(column_names, ', '))
-    END"""
-    return _with_outcome(files).where("status != 'ok'").selectExpr("file_id", "file_name", "status", f"{reason} AS reason")
+        ELSE format_string('No column "%s"; the file has: %s', text_column, array_join(column_names, ', '))
+    END AS reason"""
+    return _with_outcome(files).where("status != 'ok'").selectExpr("file_id", "file_name", "status", reason)
 
 
 def upload_ledger(files: DataFrame, scored: DataFrame) -> DataFrame:
     """One row per upload, rejected ones included: its status, and how its texts scored."""
-    totals = scored.groupBy("file_id").agg(
-        F.expr("count(*) AS texts_scored"),
-        F.expr(f"count_if({IS_REVIEW}) AS review_count"),
-        F.expr(f"count_if({IS_HIGH}) AS high_count"),
-        F.expr("avg(label) AS risk_score_mean"),
+    totals = summarize(
+        scored,
+        ["file_id"],
+        texts_scored="count(*)",
+        review_count=f"count_if({IS_REVIEW})",
+        high_count=f"count_if({IS_HIGH})",
+        risk_score_mean="avg(label)",
     )
     outcomes = _with_outcome(files).select("file_id", "status", "rows_read")
     return outcomes.join(totals, "file_id", "left").fillna(0, totals.columns[1:])

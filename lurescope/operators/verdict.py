@@ -9,7 +9,9 @@ from lurescope.functions.formula import Floor, any_of, at_least, clip01, derive,
 HIGH_THRESHOLD = 0.65
 REVIEW_THRESHOLD = 0.45
 BANDS = ("Low", "Review", "High")
-SCORE_COLUMNS = ("content_risk", "author_risk", "coordination_risk", "risk_score", "organic_score", "risk_band", "label")
+SCORE_COLUMNS = (
+    "content_risk", "author_risk", "coordination_risk", "risk_score", "organic_score", "risk_band", "label"
+)
 
 IS_HIGH = "risk_band = 'High'"
 IS_REVIEW = "risk_band = 'Review'"

@@ -69,10 +69,10 @@ def score_csv_file(
             lambda: write_csv(batch.submission(details), output_folder, "submission"),
             lambda: write_csv(batch.batch_top_examples(details), output_folder, "top_examples"),
         )
-        nested = side_by_side(
-            figures.selectExpr(f"{quoted(csv_path)} AS csv_path", "*"),
-            summarize(breakdowns, [], top_reason_codes=_counts_of("reason"), psychological_triggers=_counts_of("trigger")),
+        counts = summarize(
+            breakdowns, [], top_reason_codes=_counts_of("reason"), psychological_triggers=_counts_of("trigger")
         )
+        nested = side_by_side(figures.selectExpr(f"{quoted(csv_path)} AS csv_path", "*"), counts)
         summary, _ = run_together(
             spark,
             lambda: write_json(nested, output_folder, "summary"),
@@ -88,14 +88,14 @@ def score_upload_table(uploads: DataFrame, output_folder: str, context_folder: s
     """
     spark = uploads.sparkSession
     with scratch_scope(spark):
-        files, context = run_together(spark, lambda: parse_uploads(uploads), lambda: load_context(spark, context_folder))
-        return UploadResult(
-            *run_together(
-                spark,
-                lambda: write_table(score_uploads(files, rules, context).orderBy(*TEXT_IDS), output_folder, "submissions"),
-                lambda: write_table(rejections(files), output_folder, "rejections"),
-            )
+        files = parse_uploads(uploads)
+        scored = score_uploads(files, rules, load_context(spark, context_folder))
+        submissions, rejected = run_together(
+            spark,
+            lambda: write_table(scored.orderBy(*TEXT_IDS), output_folder, "submissions"),
+            lambda: write_table(rejections(files), output_folder, "rejections"),
         )
+        return UploadResult(submissions, rejected)
 
 
 def _counts_of(dimension: str) -> str:

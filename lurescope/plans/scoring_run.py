@@ -8,27 +8,33 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lurescope.functions.formula import quoted, summarize
+from lurescope.functions.formula import by_score, quoted, summarize
 from lurescope.operators.authors import raw_author_counts
 from lurescope.operators.history import ScoredHistory, score_history
 from lurescope.operators.text_model import pseudo_labels, train_model
 from lurescope.operators.verdict import HIGH_THRESHOLD, REVIEW_THRESHOLD
 from lurescope.reports import contributions, evidence, examples, segments, timeline
-from lurescope.reports.segments import by_score
 from lurescope.rulebook import RuleBook
 from lurescope.sources.context_store import BASELINE, save_context, save_training
-from lurescope.sources.sinks import finite, write_json, write_table
+from lurescope.sources.sinks import finite, write_csv, write_json, write_table
 from lurescope.sources.tables import SCENARIOS_SCHEMA, read_posts
 from lurescope.toolkit.frames import empty_table, side_by_side
-from lurescope.toolkit.ordering import Order
 from lurescope.toolkit.parallel import run_together
 from lurescope.toolkit.sampling import DEFAULT_SEED, draw
-from lurescope.toolkit.scratch import scratch_scope, stage
+from lurescope.toolkit.scratch import scratch_scope
 
 SCORED_POSTS = "scored_posts"
 RUN_SUMMARY = "run_summary"
 
 _SUMMARY_ROWS = 10
+_SUMMARIZED_REPORTS = (
+    "risk_map",
+    "language_risk_share",
+    "platform_risk_index",
+    "risk_segments",
+    "top_clusters",
+    "top_risk_authors",
+)
 
 
 def run_full_scoring(
@@ -40,17 +46,19 @@ def run_full_scoring(
     scenarios: DataFrame | None = None,
     sample_size: int | None = None,
     use_full_author_counts: bool = True,
+    csv_reports: bool = False,
 ) -> DataFrame:
     """Score the posts, train the text model, and write the context, all reports and a JSON summary.
 
     Every post is scored unless ``sample_size`` is given. ``scenarios`` are the cases of the readiness
-    check. The folder can afterwards serve as the context of batch and stream jobs, and a rerun
-    replaces its outputs. Returns the summary as read back from the folder.
+    check. Reports are Parquet tables, with copies under ``csv/`` if asked for. The folder can
+    afterwards serve as the context of batch and stream jobs, and a rerun replaces its outputs.
+    Returns the summary as read back from the folder.
     """
+    keep = (*examples.EXPORT_COLUMNS, *contributions.CONTENT_COLUMNS, "psychological_triggers")
+    cases = empty_table(spark, SCENARIOS_SCHEMA) if scenarios is None else scenarios
     with scratch_scope(spark):
-        keep = (*examples.EXPORT_COLUMNS, *contributions.CONTENT_COLUMNS, "psychological_triggers")
         history = _score(read_posts(spark, posts_path), rules, keep, sample_size, use_full_author_counts).stored()
-        cases = empty_table(spark, SCENARIOS_SCHEMA) if scenarios is None else scenarios
         model_metadata, reports, *_ = run_together(
             spark,
             lambda: train_and_store_model(history, output_folder),
@@ -58,7 +66,10 @@ def run_full_scoring(
             lambda: write_table(examples.analyst_export(history.posts), output_folder, SCORED_POSTS),
             lambda: save_context(history.context, output_folder),
         )
-        return write_json(_summary(history, reports, model_metadata, posts_path, sample_size), output_folder, RUN_SUMMARY)
+        if csv_reports:
+            _copy_as_csv(spark, reports, f"{output_folder}/csv")
+        summary = _summary(history, reports, model_metadata, posts_path, sample_size)
+        return write_json(summary, output_folder, RUN_SUMMARY)
 
 
 def run_sampled_scoring(
@@ -76,9 +87,11 @@ def run_sampled_scoring(
     A sample hides how much an account really posts, so volume is taken from the whole table, which
     costs a scan of one column. ``use_full_author_counts=False`` skips even that.
     """
+    posts = read_posts(spark, posts_path)
+    volumes = ("author_post_count AS author_post_count_sample", "author_post_count_full")
     with scratch_scope(spark):
-        history = _score(read_posts(spark, posts_path), rules, examples.EXPORT_COLUMNS, sample_size, use_full_author_counts, seed)
-        export = examples.analyst_export(history.posts, "author_post_count AS author_post_count_sample", "author_post_count_full")
+        history = _score(posts, rules, examples.EXPORT_COLUMNS, sample_size, use_full_author_counts, seed)
+        export = examples.analyst_export(history.posts, *volumes)
         stored, _ = run_together(
             spark,
             lambda: write_table(export, output_folder, SCORED_POSTS),
@@ -150,6 +163,11 @@ def _write_all(spark: SparkSession, folder: str, **reports: Callable[[], DataFra
     return dict(zip(reports, run_together(spark, *(partial(write, name) for name in reports)), strict=True))
 
 
+def _copy_as_csv(spark: SparkSession, reports: Mapping[str, DataFrame], folder: str) -> None:
+    copies = (partial(write_csv, _in_reading_order(name, report), folder, name) for name, report in reports.items())
+    run_together(spark, *copies)
+
+
 def _summary(
     history: ScoredHistory,
     reports: Mapping[str, DataFrame],
@@ -167,25 +185,31 @@ def _summary(
         "suspicious_posts - high_posts AS review_posts",
     )
     bursts = reports["campaign_burst_hours"].where(F.col("burst_label") == timeline.BURST_LABEL)
-    rankings: dict[str, Order] = {
-        "risk_map": [F.desc("suspicious_posts"), by_score("avg_risk"), "language", "platform_domain"],
-        "language_risk_share": [F.desc("manipulative_posts"), F.desc("manipulative_rate"), "language"],
-        "platform_risk_index": [F.desc("sufficient_sample"), by_score("risk_index"), F.desc("posts"), "platform_domain"],
-        "risk_segments": ["place"],
-        "top_clusters": ["place"],
-        "top_risk_authors": ["place"],
-    }
     return side_by_side(
         totals,
         summarize(history.context.authors, [], authors="count(*)"),
         summarize(history.context.clusters, [], clusters="count(*)"),
         summarize(bursts, [], burst_hours="count(*)"),
         model_metadata.selectExpr("trained AS model_trained", "struct(*) AS text_model"),
-        *(_first_rows(reports[name], order, name) for name, order in rankings.items()),
-        _first_rows(bursts, [by_score("burst_score"), "hour_start"], "campaign_burst_hours"),
+        *(_first_rows(_in_reading_order(name, reports[name]), name) for name in _SUMMARIZED_REPORTS),
+        _first_rows(bursts.orderBy(by_score("burst_score"), "hour_start"), "campaign_burst_hours"),
     )
 
 
-def _first_rows(report: DataFrame, order: Order, name: str) -> DataFrame:
-    """The head of a ranked report as one array. A limit leaves one sorted partition, which keeps the order."""
-    return finite(report).orderBy(*order).limit(_SUMMARY_ROWS).agg(F.collect_list(F.struct("*")).alias(name))
+def _first_rows(ordered: DataFrame, name: str) -> DataFrame:
+    """The head of a sorted report as one array. A limit leaves one sorted partition, which keeps the order."""
+    return finite(ordered.limit(_SUMMARY_ROWS)).agg(F.collect_list(F.struct("*")).alias(name))
+
+
+def _in_reading_order(name: str, report: DataFrame) -> DataFrame:
+    """Sort a report by its places, by what ranks its rows, or else by its leading column."""
+    if "place" in report.columns:
+        return report.orderBy("place")
+    ranking = {
+        "risk_map": ("suspicious_posts", "avg_risk"),
+        "language_risk_share": ("manipulative_posts", "manipulative_rate"),
+        "platform_risk_index": ("sufficient_sample", "risk_index", "posts"),
+        "content_contributions": ("mean_high", "mean_suspicious", "total_contribution"),
+        "component_contributions": ("mean_high", "mean_suspicious", "total_contribution"),
+    }
+    return report.orderBy(*map(F.desc, ranking.get(name, ())), *report.columns[:2])

@@ -8,8 +8,6 @@ from lurescope.operators import authors
 from lurescope.operators.prepare import clean_attributes
 from lurescope.queries import inputs
 
-_AUTHOR_FACTS = ("post_id", "author_hash", "date_ts", *authors.VARIETIES.values())
-
 
 def author_post_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's posts in order of time, with the gap to the one before."""
@@ -18,7 +16,7 @@ def author_post_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def author_activity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's volume, variety and posting rhythm."""
-    return authors.author_profiles(inputs.facts(spark, data_dir, _AUTHOR_FACTS))
+    return authors.author_profiles(inputs.facts(spark, data_dir, authors.AUTHOR_FACTS))
 
 
 def author_full_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,12 +26,14 @@ def author_full_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def author_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How bot-like each author is, and the four parts of that score."""
-    scored = authors.score_authors(authors.author_activity(inputs.facts(spark, data_dir, _AUTHOR_FACTS)))
+    scored = authors.score_authors(authors.author_activity(inputs.facts(spark, data_dir, authors.AUTHOR_FACTS)))
     return scored.select("author_hash", "post_count", *authors.PARTS, "author_risk")
 
 
 def approx_author_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Author risk from sketched distinct counts and percentiles, with the estimates it used."""
-    activity = authors.author_activity(inputs.facts(spark, data_dir, _AUTHOR_FACTS), exact=False)
+    activity = authors.author_activity(inputs.facts(spark, data_dir, authors.AUTHOR_FACTS), exact=False)
     scored = authors.score_authors(activity, exact=False)
-    return scored.select("author_hash", "post_count", "burst_pairs", *authors.SCORED_VARIETIES, "q75", "q95", "author_risk")
+    return scored.select(
+        "author_hash", "post_count", "burst_pairs", *authors.SCORED_VARIETIES, "q75", "q95", "author_risk"
+    )

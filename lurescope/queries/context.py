@@ -28,7 +28,8 @@ def build_scoring_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readiness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a context from all posts, and test it with the hand-written scenarios."""
-    return evidence.readiness_check(inputs.table(spark, data_dir, "readiness_cases"), *inputs.rules_and_context(spark, data_dir))
+    rules, context = inputs.rules_and_context(spark, data_dir)
+    return evidence.readiness_check(inputs.table(spark, data_dir, "readiness_cases"), rules, context)
 
 
 def refresh_author_context(spark: SparkSession, data_dir: str, cut_off: str = DEFAULT_CUT_OFF) -> DataFrame:
@@ -36,14 +37,21 @@ def refresh_author_context(spark: SparkSession, data_dir: str, cut_off: str = DE
     before, after = _before_and_after(spark, data_dir, AUTHORS, cut_off)
     previous = before.selectExpr("author_hash", "post_count AS previous_posts", "author_risk AS previous_risk")
     return after.join(previous, "author_hash", "left").selectExpr(
-        "author_hash", "post_count", "post_count - zeroifnull(previous_posts) AS new_posts", "burst_pairs", "previous_risk", "author_risk"
+        "author_hash",
+        "post_count",
+        "post_count - zeroifnull(previous_posts) AS new_posts",
+        "burst_pairs",
+        "previous_risk",
+        "author_risk",
     )
 
 
 def refresh_cluster_context(spark: SparkSession, data_dir: str, cut_off: str = DEFAULT_CUT_OFF) -> DataFrame:
     """Which clusters appear, grow or lapse when the posts from ``cut_off`` on are merged into the context."""
     before, after = _before_and_after(spark, data_dir, CLUSTERS, cut_off)
-    previous = before.selectExpr("narrative_signature", "cluster_size AS previous_size", "coordination_risk AS previous_risk")
+    previous = before.selectExpr(
+        "narrative_signature", "cluster_size AS previous_size", "coordination_risk AS previous_risk"
+    )
     change_type = """CASE
         WHEN previous_size IS NULL THEN 'inserted'
         WHEN cluster_size IS NULL THEN 'deleted'

@@ -22,9 +22,15 @@ def live_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_prediction_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new message's verdict with all measurements behind it, as a JSON document to pass on."""
-    records = prediction_records(inputs.table(spark, data_dir, "live_posts").distinct(), *inputs.rules_and_context(spark, data_dir))
-    return records.selectExpr("message_id", "to_json(struct(* EXCEPT (message_id)), map('ignoreNullFields', 'false')) AS prediction")
+    rules, context = inputs.rules_and_context(spark, data_dir)
+    document = "to_json(struct(* EXCEPT (message_id)), map('ignoreNullFields', 'false')) AS prediction"
+    return prediction_records(_messages(spark, data_dir), rules, context).selectExpr("message_id", document)
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return score_messages(inputs.table(spark, data_dir, "live_posts").distinct(), *inputs.rules_and_context(spark, data_dir))
+    rules, context = inputs.rules_and_context(spark, data_dir)
+    return score_messages(_messages(spark, data_dir), rules, context)
+
+
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.table(spark, data_dir, "live_posts").distinct()

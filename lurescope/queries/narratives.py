@@ -20,14 +20,23 @@ def narrative_cluster_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far and how fast each narrative spread, with an example of it."""
     profiles = narrative_profiles(inputs.facts(spark, data_dir, _NARRATIVE_FACTS))
     return with_example_text(profiles, inputs.table(spark, data_dir, "posts")).select(
-        *_SPREAD, "languages", "themes", "first_seen", "last_seen", "window_hours", "signature_term_count", "example_text"
+        *_SPREAD,
+        "languages",
+        "themes",
+        "first_seen",
+        "last_seen",
+        "window_hours",
+        "signature_term_count",
+        "example_text",
     )
 
 
 def coordinated_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The narratives that several authors pushed within 72 hours, with risk and confidence."""
     clusters = find_clusters(inputs.facts(spark, data_dir, _NARRATIVE_FACTS))
-    return clusters.select(*_SPREAD, "window_hours", "signature_term_count", "coordination_risk", "cluster_confidence_score")
+    return clusters.select(
+        *_SPREAD, "window_hours", "signature_term_count", "coordination_risk", "cluster_confidence_score"
+    )
 
 
 def top_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,4 +64,5 @@ def coordinated_author_networks(spark: SparkSession, data_dir: str) -> DataFrame
 
 def narrative_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Narratives that differ by a term or two, joined into families."""
-    return families.narrative_families(inputs.facts(spark, data_dir, ("post_id", "author_hash", "narrative_signature", "is_weak")))
+    posts = inputs.facts(spark, data_dir, ("post_id", "author_hash", "narrative_signature", "is_weak"))
+    return families.narrative_families(posts)

@@ -121,10 +121,11 @@ def live_replay_band_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 def evidence_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """A run's headline figures in one row."""
     history = inputs.history(spark, data_dir)
+    scenarios = inputs.table(spark, data_dir, "readiness_cases")
     tallies, readiness = run_together(
         spark,
         lambda: stage(segments.segment_tallies(history.posts)),
-        lambda: evidence.readiness_check(inputs.table(spark, data_dir, "readiness_cases"), history.rules, history.context),
+        lambda: evidence.readiness_check(scenarios, history.rules, history.context),
     )
     return evidence.evidence_scorecard(history, tallies, readiness)
 

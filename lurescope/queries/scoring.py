@@ -32,10 +32,13 @@ def post_reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_long_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score whole documents as posts that have a text and a language, and nothing else."""
-    posts = inputs.table(spark, data_dir, "documents").selectExpr("doc_id AS post_id", "text AS original_text", "lang AS language")
+    documents = inputs.table(spark, data_dir, "documents")
+    posts = documents.selectExpr("doc_id AS post_id", "text AS original_text", "lang AS language")
     measures = ("word_count", "repetition_ratio")
     scored = score_history(posts, read_rules(spark, data_dir), keep=measures).posts
-    return scored.selectExpr("post_id AS doc_id", *measures, "narrative_signature", "risk_score", "risk_band", "reason_codes")
+    return scored.selectExpr(
+        "post_id AS doc_id", *measures, "narrative_signature", "risk_score", "risk_band", "reason_codes"
+    )
 
 
 def export_scored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,9 +74,13 @@ def sample_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quick run: score the posts of ``sample_posts``, judging author volume by the whole table."""
     size = _sample_size(inputs.table(spark, data_dir, "posts"))
-    scored = run_sampled_scoring(spark, inputs.table_path(data_dir, "posts"), scratch_path(spark), read_rules(spark, data_dir), size)
+    scored = run_sampled_scoring(
+        spark, inputs.table_path(data_dir, "posts"), scratch_path(spark), read_rules(spark, data_dir), size
+    )
     evidence = ["content_risk", "author_risk", "coordination_risk"]
-    return scored.select("post_id", "author_post_count_sample", "author_post_count_full", *evidence, "risk_score", "risk_band")
+    return scored.select(
+        "post_id", "author_post_count_sample", "author_post_count_full", *evidence, "risk_score", "risk_band"
+    )
 
 
 def _sample_size(posts: DataFrame) -> int:

@@ -33,37 +33,48 @@ def normalize_post_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def narrative_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signatures by which posts are grouped into stories, and whether a story is too generic."""
     prepared = prepare.prepare_posts(_posts(spark, data_dir), read_lexicon(spark, data_dir))
-    return prepared.select("post_id", "keyword_signature", "text_signature", "narrative_signature", "signature_term_count", "is_weak")
+    return prepared.select(
+        "post_id", "keyword_signature", "text_signature", "narrative_signature", "signature_term_count", "is_weak"
+    )
 
 
 def token_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word count, word repetition and calls to action."""
     counted = features.with_token_statistics(_text_forms(spark, data_dir), read_lexicon(spark, data_dir))
-    return counted.select("post_id", "word_count", "unique_word_count", "repetition_ratio", "max_token_share", "call_to_action_count")
+    return counted.select(
+        "post_id", "word_count", "unique_word_count", "repetition_ratio", "max_token_share", "call_to_action_count"
+    )
 
 
 def text_shape_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length, shouting, punctuation, character runs and strength of sentiment."""
     lengths = ["char_len", "stripped_char_len", "empty_text", "short_text"]
     characters = ["punctuation_count", "punctuation_density", "uppercase_ratio", "digit_ratio", "repeated_char_run"]
-    return features.with_text_shape(_text_forms(spark, data_dir)).select("post_id", *lengths, *characters, "sentiment_abs")
+    measured = features.with_text_shape(_text_forms(spark, data_dir))
+    return measured.select("post_id", *lengths, *characters, "sentiment_abs")
 
 
 def link_signal_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links, hashtags and mentions, and whether a post consists of nothing else."""
     counted = features.with_link_signals(_text_forms(spark, data_dir))
-    return counted.select("post_id", "url_count", "hashtag_count", "mention_count", "link_signal_density", "url_only_or_link_only")
+    return counted.select(
+        "post_id", "url_count", "hashtag_count", "mention_count", "link_signal_density", "url_only_or_link_only"
+    )
 
 
 def lure_pattern_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many patterns of each kind of lure match."""
     matched = features.with_lure_counts(_text_forms(spark, data_dir), read_rules(spark, data_dir))
-    return matched.select("post_id", *(f"{kind}_count" for kind in LURE_KINDS), "scam_signal_count", "scam_signal_groups")
+    return matched.select(
+        "post_id", *(f"{kind}_count" for kind in LURE_KINDS), "scam_signal_count", "scam_signal_groups"
+    )
 
 
 def lure_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which combinations of lures and calls to action force a minimum content risk."""
-    return _content(spark, data_dir).selectExpr("post_id", "cta_signal AS cta", "high_lure", "political_high", "review_lure")
+    return _content(spark, data_dir).selectExpr(
+        "post_id", "cta_signal AS cta", "high_lure", "political_high", "review_lure"
+    )
 
 
 def content_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +84,9 @@ def content_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def content_reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All the codes that explain a post's content evidence."""
-    return _content(spark, data_dir).selectExpr("post_id", "content_reasons", "size(split(content_reasons, ';')) AS reason_count")
+    return _content(spark, data_dir).selectExpr(
+        "post_id", "content_reasons", "size(split(content_reasons, ';')) AS reason_count"
+    )
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:

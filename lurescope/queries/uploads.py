@@ -36,7 +36,8 @@ def score_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all uploads against the context of all posts, and return the written submissions."""
     rules = read_rules(spark, data_dir)
     context_folder = inputs.store_context(spark, data_dir, rules.lexicon)
-    return score_upload_table(inputs.table(spark, data_dir, "upload_files"), scratch_path(spark), context_folder, rules).submissions
+    files = inputs.table(spark, data_dir, "upload_files")
+    return score_upload_table(files, scratch_path(spark), context_folder, rules).submissions
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:

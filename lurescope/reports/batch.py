@@ -59,7 +59,8 @@ def prediction_details(scored: DataFrame) -> DataFrame:
 def submission(details: DataFrame) -> DataFrame:
     """``test_id``, ``text`` and the risk as ``label``, in input order; row numbers serve if no row has an id."""
     identifier = "string(source_row)" if details.where("test_id IS NOT NULL").isEmpty() else "test_id"
-    return details.orderBy(*CELL_IDS).selectExpr(f"{identifier} AS test_id", "original_text AS text", "risk_score AS label")
+    ordered = details.orderBy(*CELL_IDS)
+    return ordered.selectExpr(f"{identifier} AS test_id", "original_text AS text", "risk_score AS label")
 
 
 def batch_summary(details: DataFrame) -> DataFrame:
@@ -70,7 +71,8 @@ def batch_summary(details: DataFrame) -> DataFrame:
 def evidence_summary(details: DataFrame) -> DataFrame:
     """One row: how many texts were labelled manipulative, and what evidence the scores rest on."""
     levels = {f"evidence_{level}": f"evidence_level = '{level}'" for level in EVIDENCE_LEVELS}
-    return summarize(details, [], **_counts_and_shares({"manipulative": IS_HIGH} | levels), nlp_text_risk_mean="avg(nlp_text_risk)")
+    measures = _counts_and_shares({"manipulative": IS_HIGH} | levels)
+    return summarize(details, [], **measures, nlp_text_risk_mean="avg(nlp_text_risk)")
 
 
 def metric_table(summary: DataFrame) -> DataFrame:
@@ -87,16 +89,17 @@ def batch_breakdowns(details: DataFrame, rules: RuleBook) -> DataFrame:
         "trigger": split_reasons("psychological_triggers"),
         "score_bin": f"array(string({score_bin('risk_score', _SCORE_BINS)}))",
     }
-    always_listed = {"band": BANDS, "trigger": [group.group_name for group in rules.triggers], "score_bin": range(_SCORE_BINS)}
+    triggers = [group.group_name for group in rules.triggers]
+    always_listed = {"band": BANDS, "trigger": triggers, "score_bin": range(_SCORE_BINS)}
     zeros = [(dimension, str(item), 0) for dimension, listed in always_listed.items() for item in listed]
 
     pairs = ", ".join(f"'{dimension}', {values}" for dimension, values in items.items())
     occurrences = details.selectExpr(f"explode(map({pairs})) AS (dimension, items)").selectExpr(
         "dimension", "explode(items) AS item", "1L AS texts"
     )
-    padded = occurrences.unionByName(literal_table(details.sparkSession, zeros, "dimension string, item string, texts bigint"))
+    padding = literal_table(details.sparkSession, zeros, "dimension string, item string, texts bigint")
     # What is left has one row per band, code, trigger or bin, so these windows are tiny.
-    counts = summarize(padded, ["dimension", "item"], texts="sum(texts)").withColumns(
+    counts = summarize(occurrences.union(padding), ["dimension", "item"], texts="sum(texts)").withColumns(
         {
             "place": F.row_number().over(Window.partitionBy("dimension").orderBy(F.desc("texts"), "item")),
             "all_texts": F.expr("sum(if(dimension = 'band', texts, 0)) OVER ()"),
@@ -108,11 +111,20 @@ def batch_breakdowns(details: DataFrame, rules: RuleBook) -> DataFrame:
 
 def batch_top_examples(details: DataFrame, limit: int = 20) -> DataFrame:
     """The riskiest texts, for a quick look."""
-    shown = ["test_id", "source_row", "source_column", "risk_score", "risk_band", "label", "top_reasons", "psychological_triggers"]
+    shown = [
+        "test_id",
+        "source_row",
+        "source_column",
+        "risk_score",
+        "risk_band",
+        "label",
+        "top_reasons",
+        "psychological_triggers",
+    ]
     best = top(details, [F.desc("risk_score"), *CELL_IDS], limit)
     return best.selectExpr("place", *shown, f"left(original_text, {_PREVIEW_LENGTH}) AS text_preview")
 
 
 def _counts_and_shares(conditions: dict[str, str]) -> dict[str, str]:
     counts = {f"{name}_count": f"count_if({condition})" for name, condition in conditions.items()}
-    return counts | {f"{name}_share": ratio(f"count_if({condition})", "count(*)") for name, condition in conditions.items()}
+    return counts | {f"{name}_share": ratio(counts[f"{name}_count"], "count(*)") for name in conditions}

@@ -46,12 +46,13 @@ def _contributions(scored: DataFrame, weighted: Mapping[str, str], floors: Mappi
         **{f"{name}_active": f"count_if({name}_amount > {_NOTICEABLE})" for name in kinds},
     )
     features = ", ".join(f"'{name}', '{kind}', {name}_total, {name}_active" for name, kind in kinds.items())
+    long_form = f"stack({len(kinds)}, {features}) AS (feature, contribution_type, total, active)"
 
     def mean(condition: str) -> str:
         return ratio(f"sum(if({condition}, total, 0))", f"sum(if({condition}, posts, 0))")
 
     return summarize(
-        bands.selectExpr("risk_band", "posts", f"stack({len(kinds)}, {features}) AS (feature, contribution_type, total, active)"),
+        bands.selectExpr("risk_band", "posts", long_form),
         ["feature", "contribution_type"],
         active_rows="sum(active)",
         active_share="sum(active) / sum(posts)",

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lurescope.functions.formula import at_least, derive, ratio, score_bin, summarize
+from lurescope.functions.formula import at_least, by_score, derive, ratio, score_bin, summarize
 from lurescope.functions.reasons import has_any_reason, split_reasons
 from lurescope.operators.clusters import IS_CONFIDENT
 from lurescope.operators.context import ScoringContext
 from lurescope.operators.history import ScoredHistory
 from lurescope.operators.live import score_messages
 from lurescope.operators.verdict import BANDS, HIGH_THRESHOLD, IS_HIGH, IS_SUSPICIOUS, PART_WEIGHTS, with_verdict
-from lurescope.reports.segments import by_score, leading_segment, platform_risk_index
+from lurescope.reports.segments import leading_segment, platform_risk_index
 from lurescope.rulebook import RuleBook
 from lurescope.toolkit.frames import literal_table, side_by_side
 from lurescope.toolkit.ordering import top
@@ -129,7 +129,8 @@ def live_replay_band_shift(scored: DataFrame) -> DataFrame:
 def readiness_check(scenarios: DataFrame, rules: RuleBook, context: ScoringContext) -> DataFrame:
     """Score hand-written scenarios as bare texts, and report which land in the band expected of them."""
     described = ["case_no", "category", "expected_behavior"]
-    scored = score_messages(scenarios.select(*described, "text"), rules, context, ids=["case_no"], keep=[*described, "text"])
+    bare = scenarios.select(*described, "text")
+    scored = score_messages(bare, rules, context, ids=["case_no"], keep=bare.columns)
     return scored.selectExpr(
         *described,
         f"expected_behavior = if({IS_SUSPICIOUS}, 'Review/High', 'Low') AS passed",

@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lurescope.functions.formula import at_least, billionths, derive, summarize
+from lurescope.functions.formula import at_least, billionths, by_score, derive, summarize
 from lurescope.functions.reasons import has_any_reason
-from lurescope.functions.text import preview, trim
+from lurescope.functions.text import preview
 from lurescope.functions.times import SECOND, elapsed
 from lurescope.operators import authors
-from lurescope.operators.clusters import IS_CONFIDENT, IS_CREDIBLE, example_text
+from lurescope.operators.clusters import IS_CONFIDENT, IS_CREDIBLE, example_text, known_author
 from lurescope.operators.history import ScoredHistory
 from lurescope.operators.prepare import clean_attributes
 from lurescope.operators.verdict import IS_HIGH, IS_REVIEW, IS_SUSPICIOUS
-from lurescope.reports.segments import by_score
 from lurescope.toolkit.frames import literal_table, union_all
 from lurescope.toolkit.ordering import numbered, top
 from lurescope.toolkit.scratch import stage
@@ -70,28 +69,26 @@ def top_clusters(clusters: DataFrame, posts: DataFrame, limit: int = 100) -> Dat
 
 def top_risk_authors(history: ScoredHistory, limit: int = 100) -> DataFrame:
     """The riskiest accounts, with their behaviour signals and how their posts scored."""
-    outcomes = summarize(
-        history.posts.where(trim("author_hash") != ""),
-        ["author_hash"],
-        high_posts=f"count_if({IS_HIGH})",
-        review_posts=f"count_if({IS_REVIEW})",
-        review_high_posts=f"count_if({IS_SUSPICIOUS})",
-        review_high_share=f"count_if({IS_SUSPICIOUS}) / count(*)",
-        avg_risk="avg(risk_score)",
-        max_risk="max(risk_score)",
-        post_id="min(post_id)",
-    )
-    order = [by_score("author_risk"), F.desc("high_posts"), F.desc("review_high_posts"), by_score("avg_risk"), "author_hash"]
+    results = {
+        "high_posts": f"count_if({IS_HIGH})",
+        "review_posts": f"count_if({IS_REVIEW})",
+        "review_high_posts": f"count_if({IS_SUSPICIOUS})",
+        "review_high_share": f"count_if({IS_SUSPICIOUS}) / count(*)",
+        "avg_risk": "avg(risk_score)",
+        "max_risk": "max(risk_score)",
+    }
+    known = history.posts.where(known_author().isNotNull())
+    outcomes = summarize(known, ["author_hash"], **results, post_id="min(post_id)")
     behaviour = history.context.authors.select("author_hash", "post_count", "author_risk", *authors.PARTS)
-    best = stage(top(outcomes.join(behaviour, "author_hash"), order, limit))
+    order = [by_score("author_risk"), F.desc("high_posts"), F.desc("review_high_posts"), by_score("avg_risk")]
+    best = stage(top(outcomes.join(behaviour, "author_hash"), [*order, "author_hash"], limit))
+
     # Distinct values are counted only for the authors who made the list.
-    varieties = summarize(
-        history.posts.join(F.broadcast(best), "author_hash", "left_semi"),
-        ["author_hash"],
-        **{name: f"count(DISTINCT {authors.VARIETIES[name]})" for name in ("platforms", "themes", "languages")},
-    )
-    return _with_text(best.join(varieties, "author_hash"), history.source).select(
-        "place", "author_hash", "post_count", *outcomes.columns[1:-1], "author_risk", *authors.PARTS, *varieties.columns[1:], example_text()
+    varieties = {name: f"count(DISTINCT {authors.VARIETIES[name]})" for name in ("platforms", "themes", "languages")}
+    their_posts = history.posts.join(F.broadcast(best), "author_hash", "left_semi")
+    described = best.join(summarize(their_posts, ["author_hash"], **varieties), "author_hash")
+    return _with_text(described, history.source).select(
+        "place", "author_hash", "post_count", *results, "author_risk", *authors.PARTS, *varieties, example_text()
     )
 
 
@@ -111,53 +108,61 @@ def presentation_examples(history: ScoredHistory, limit: int = 10) -> DataFrame:
     candidates = derive(history.posts, {"presentation_priority": "greatest(risk_score, coordination_risk)"}).where(
         f"{_READABLE} AND NOT is_weak AND {at_least('presentation_priority', 0.55)} AND has_strong_reason"
     )
-    winners = summarize(candidates, variety, best=f"min(struct(-{billionths('presentation_priority')}, {', '.join(facts)}))")
-    best = top(winners.select(*(f"best.{name}" for name in facts), *variety), [by_score("risk_score"), "post_id"], limit)
+    winner = f"min(struct(-{billionths('presentation_priority')}, {', '.join(facts)}))"
+    winners = summarize(candidates, variety, winner=winner).select(*(f"winner.{name}" for name in facts), *variety)
+    best = top(winners, [by_score("risk_score"), "post_id"], limit)
     return _with_text(best, history.source).select("place", *facts, *variety, "original_text_preview")
 
 
 def case_studies(history: ScoredHistory) -> DataFrame:
     """The best post for each of three stories: a financial scam, a coordinated push, and pressure."""
-    pressures = (f"if({has_any_reason('reason_codes', [code])}, {rank}, 0)" for rank, code in enumerate(_PRESSURE_REASONS, 1))
-    usable = f"{_READABLE} AND stripped_char_len <= 500"
-    leading_narrative = _best_clusters(history.context.clusters, 1).where(IS_CREDIBLE).select("narrative_signature").scalar()
-    roles = derive(
-        history.posts.withColumn("is_coordinated", F.col("narrative_signature") == leading_narrative),
-        {
-            "is_financial": f"{usable} AND {has_any_reason('reason_codes', _FINANCIAL_REASONS)}",
-            "pressure": f"if({usable}, greatest({', '.join(pressures)}), 0)",
-        },
-    )
     shown = ["post_id", "risk_score", "reason_codes", "narrative_signature"]
-    candidates = stage(
-        roles.where("is_coordinated OR is_financial OR pressure > 0").select(
-            *shown, "content_risk", "coordination_risk", "is_coordinated", "is_financial", "pressure"
-        )
-    )
+    criteria = ["content_risk", "coordination_risk", "is_coordinated", "is_financial", "pressure"]
+    candidates = stage(_case_candidates(history).select(*shown, *criteria))
+
     by_risk = [by_score("risk_score"), by_score("content_risk"), "post_id"]
+    by_priority = [by_score("greatest(risk_score, coordination_risk)"), "post_id"]
     financial = top(candidates.where("is_financial"), by_risk, 1)
     other_stories = candidates.where("pressure > 0").join(F.broadcast(financial), "narrative_signature", "left_anti")
     cases = {
         "financial": financial,
-        "coordination": top(candidates.where("is_coordinated"), [by_score("greatest(risk_score, coordination_risk)"), "post_id"], 1),
+        "coordination": top(candidates.where("is_coordinated"), by_priority, 1),
         "psychological": top(other_stories, [F.desc("pressure"), *by_risk], 1),
     }
     picks = union_all(pick.selectExpr(f"'{kind}' AS case_kind", *shown) for kind, pick in cases.items())
-    return _with_text(picks, history.source).select(*picks.columns, preview("original_text", _CASE_PREVIEW_LENGTH).alias("text_preview"))
+    text_preview = preview("original_text", _CASE_PREVIEW_LENGTH).alias("text_preview")
+    return _with_text(picks, history.source).select(*picks.columns, text_preview)
 
 
 def confident_cluster_posts(scored: DataFrame) -> DataFrame:
     """Every post of each high-confidence cluster, numbered in the order in which it spread."""
     shown = ["author_hash", "platform_domain", "seconds_after_first", "risk_score", "risk_band"]
-    members = scored.where(IS_CONFIDENT).withColumn("seconds_after_first", elapsed("cluster_first_seen", "date_ts", SECOND))
+    delay = elapsed("cluster_first_seen", "date_ts", SECOND)
+    members = scored.where(IS_CONFIDENT).withColumn("seconds_after_first", delay)
     stored = stage(members.select("post_id", "narrative_signature", "date_ts", *shown))
     ordered = numbered(stored, ["narrative_signature"], [F.asc_nulls_last("date_ts"), "post_id"], "member_no")
     return ordered.select("post_id", "narrative_signature", "member_no", *shown)
 
 
+def _case_candidates(history: ScoredHistory) -> DataFrame:
+    """The posts that fit one of the stories; ``pressure`` ranks a post's most telling trigger."""
+    usable = f"{_READABLE} AND stripped_char_len <= 500"
+    ranked = enumerate(_PRESSURE_REASONS, start=1)
+    pressures = ", ".join(f"if({has_any_reason('reason_codes', [code])}, {rank}, 0)" for rank, code in ranked)
+    leading = _best_clusters(history.context.clusters, 1).where(IS_CREDIBLE).select("narrative_signature")
+    roles = derive(
+        history.posts.withColumn("is_coordinated", F.col("narrative_signature") == leading.scalar()),
+        {
+            "is_financial": f"{usable} AND {has_any_reason('reason_codes', _FINANCIAL_REASONS)}",
+            "pressure": f"if({usable}, greatest({pressures}), 0)",
+        },
+    )
+    return roles.where("is_coordinated OR is_financial OR pressure > 0")
+
+
 def _best_clusters(clusters: DataFrame, limit: int) -> DataFrame:
-    order = [by_score("cluster_confidence_score"), by_score("coordination_risk"), F.desc("cluster_size"), "narrative_signature"]
-    return top(clusters, order, limit)
+    strength = [by_score("cluster_confidence_score"), by_score("coordination_risk"), F.desc("cluster_size")]
+    return top(clusters, [*strength, "narrative_signature"], limit)
 
 
 def _with_text(shortlist: DataFrame, posts: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ def prediction_records(
 ) -> DataFrame:
     """Score messages, and return each verdict with the measurements behind it in ``used_features``."""
     triggers = [group.group_name for group in rules.triggers]
-    scored = score_messages(messages, rules, context, ids=ids, keep=[*_TEXT_FEATURES, *(f"{name}_count" for name in triggers)])
+    measurements = [*_TEXT_FEATURES, *(f"{name}_count" for name in triggers)]
+    scored = score_messages(messages, rules, context, ids=ids, keep=measurements)
     features = ", ".join(f"'{name}', double({name})" for name in _TEXT_FEATURES)
     trigger_counts = ", ".join(f"'{name}', {name}_count" for name in triggers)
     used = [*_PARTS, "nlp_support_allowed", "narrative_signature", "text_features", "psychological_triggers"]

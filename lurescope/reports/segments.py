@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lurescope.functions.formula import billionths, derive, summarize
+from lurescope.functions.formula import by_score, derive, summarize
 from lurescope.functions.sketches import estimated_distinct
 from lurescope.functions.text import trim
 from lurescope.operators.verdict import IS_HIGH, IS_REVIEW, IS_SUSPICIOUS
@@ -31,16 +31,14 @@ _TOTALS = {
     "avg_risk": "sum(risk_sum) / sum(tally)",
     "max_risk": "max(risk_max)",
 }
-
-
-def by_score(score: str) -> Column:
-    """A sort key: greatest first, with scores that agree to nine decimals tied."""
-    return F.expr(billionths(score)).desc()
+_RATES = {"review_high_rate": "(high_posts + review_posts) / posts", "high_rate": "high_posts / posts"}
 
 
 def segment_tallies(scored: DataFrame) -> DataFrame:
     """Count and sum the scores per language, platform, theme and band."""
-    return summarize(scored, [*SEGMENT, "risk_band"], tally="count(*)", risk_sum="sum(risk_score)", risk_max="max(risk_score)")
+    return summarize(
+        scored, [*SEGMENT, "risk_band"], tally="count(*)", risk_sum="sum(risk_score)", risk_max="max(risk_score)"
+    )
 
 
 def risk_map(tallies: DataFrame) -> DataFrame:
@@ -51,15 +49,15 @@ def risk_map(tallies: DataFrame) -> DataFrame:
 
 def language_risk_share(tallies: DataFrame) -> DataFrame:
     """How many of each language's posts are manipulative or suspicious, and what share."""
-    return summarize(tallies, ["language"], **_TOTALS).selectExpr(
+    return derive(summarize(tallies, ["language"], **_TOTALS), _RATES).selectExpr(
         "language",
         "posts AS total_posts",
         "high_posts AS manipulative_posts",
         "review_posts",
         "high_posts + review_posts AS review_high_posts",
         "avg_risk",
-        "high_posts / posts AS manipulative_rate",
-        "(high_posts + review_posts) / posts AS review_high_rate",
+        "high_rate AS manipulative_rate",
+        "review_high_rate",
     )
 
 
@@ -70,10 +68,10 @@ def platform_risk_index(tallies: DataFrame) -> DataFrame:
     """
     rated = derive(
         summarize(tallies, ["platform_domain"], **_TOTALS).withColumn("overall", _overall(tallies)),
-        {"review_high_rate": "(high_posts + review_posts) / posts", "high_rate": "high_posts / posts"},
+        _RATES,
         {
-            "risk_index": "zeroifnull(try_divide(review_high_rate, (overall.high_posts + overall.review_posts) / overall.posts))",
-            "high_risk_index": "zeroifnull(try_divide(high_rate, overall.high_posts / overall.posts))",
+            "risk_index": "zeroifnull(try_divide(review_high_rate, overall.review_high_rate))",
+            "high_risk_index": "zeroifnull(try_divide(high_rate, overall.high_rate))",
             "sufficient_sample": _large_enough("posts", _MIN_PLATFORM_POSTS),
         },
     )
@@ -83,29 +81,28 @@ def platform_risk_index(tallies: DataFrame) -> DataFrame:
 def segment_rollup(tallies: DataFrame) -> DataFrame:
     """The drill-down from all posts (depth 0) through language and platform to theme (depth 3)."""
     levels = _drill_down(tallies, *(F.expr(formula).alias(name) for name, formula in _TOTALS.items()))
-    shared = derive(levels, {"suspicious_share": "(high_posts + review_posts) / posts"})
-    return shared.select("depth", *SEGMENT, "posts", "high_posts", "review_posts", "suspicious_share", "avg_risk", "max_risk")
+    share = f"{_RATES['review_high_rate']} AS suspicious_share"
+    return levels.selectExpr("depth", *SEGMENT, "posts", "high_posts", "review_posts", share, "avg_risk", "max_risk")
 
 
 def risk_segments(scored: DataFrame) -> DataFrame:
     """All segments with suspicious posts, ranked, with the exact numbers of authors and narratives."""
-    segments = summarize(
-        scored.where(IS_SUSPICIOUS),
-        SEGMENT,
-        suspicious_posts="count(*)",
-        high_posts=f"count_if({IS_HIGH})",
-        review_posts=f"count_if({IS_REVIEW})",
-        avg_risk="avg(risk_score)",
-        unique_authors="count(DISTINCT author_hash)",
-        narratives="count(DISTINCT narrative_signature)",
-    )
-    return numbered(stage(segments), [], _segment_order(), "place").select(*SEGMENT, "place", *segments.columns[len(SEGMENT) :])
+    measures = {
+        "suspicious_posts": "count(*)",
+        "high_posts": f"count_if({IS_HIGH})",
+        "review_posts": f"count_if({IS_REVIEW})",
+        "avg_risk": "avg(risk_score)",
+        "unique_authors": "count(DISTINCT author_hash)",
+        "narratives": "count(DISTINCT narrative_signature)",
+    }
+    segments = stage(summarize(scored.where(IS_SUSPICIOUS), SEGMENT, **measures))
+    return numbered(segments, [], _segment_order(), "place").select(*SEGMENT, "place", *measures)
 
 
 def leading_segment(tallies: DataFrame) -> DataFrame:
     """The first row of ``risk_segments``, without its costly distinct counts."""
-    segments = summarize(tallies.where(IS_SUSPICIOUS), SEGMENT, **_TOTALS).withColumnRenamed("posts", "suspicious_posts")
-    return top(segments, _segment_order(), 1)
+    segments = summarize(tallies.where(IS_SUSPICIOUS), SEGMENT, **_TOTALS)
+    return top(segments.withColumnRenamed("posts", "suspicious_posts"), _segment_order(), 1)
 
 
 def estimated_segment_reach(scored: DataFrame) -> DataFrame:
@@ -136,7 +133,7 @@ def risk_heatmap(tallies: DataFrame) -> DataFrame:
     cells = stage(risk_map(tallies).select("language", "platform_domain", "suspicious_posts"))
     kept = cells
     for axis in ("language", "platform_domain"):
-        leaders = summarize(cells, [axis], total="sum(suspicious_posts)").orderBy(F.desc("total"), axis).limit(HEATMAP_SIZE)
+        leaders = top(summarize(cells, [axis], total="sum(suspicious_posts)"), [F.desc("total"), axis], HEATMAP_SIZE)
         kept = kept.join(F.broadcast(leaders), axis, "left_semi")
     # At most HEATMAP_SIZE squared cells are left, so one row can hold the whole matrix.
     matrix = summarize(
@@ -147,7 +144,9 @@ def risk_heatmap(tallies: DataFrame) -> DataFrame:
         counts="map_from_entries(collect_list(struct(array(language, platform_domain), suspicious_posts)))",
     )
     grid = derive(matrix, {"language": "explode(languages)"}, {"platform_domain": "explode(platforms)"})
-    return grid.selectExpr("language", "platform_domain", "zeroifnull(counts[array(language, platform_domain)]) AS suspicious_posts")
+    return grid.selectExpr(
+        "language", "platform_domain", "zeroifnull(counts[array(language, platform_domain)]) AS suspicious_posts"
+    )
 
 
 def heatmap_matrix(heatmap: DataFrame) -> DataFrame:
@@ -161,27 +160,30 @@ def heatmap_matrix(heatmap: DataFrame) -> DataFrame:
 
 def dashboard_leaders(tallies: DataFrame, authors: DataFrame) -> DataFrame:
     """The four leader boards, without groups too small to judge. ``tallies`` should be stored."""
-
-    def board(name: str, rows: DataFrame, size: int, entry: str, metric: str, second: str = "0") -> DataFrame:
-        entries = rows.selectExpr(f"{entry} AS entry", f"double({metric}) AS metric_value", f"double({second}) AS second")
-        order = [F.round("metric_value", 9).desc(), F.desc("second"), "entry"]
-        return top(entries, order, size).selectExpr(f"'{name}' AS board", "place", "entry", "metric_value")
-
     languages = language_risk_share(tallies).withColumn("overall", _overall(tallies))
-    languages = languages.where(_large_enough("total_posts", _MIN_LANGUAGE_POSTS))
-    return union_all(
-        [
-            board("language", languages, 15, "language", "manipulative_posts", "manipulative_rate"),
-            board("segment", risk_map(tallies), 12, "concat(language, ' | ', platform_domain)", "suspicious_posts"),
-            board("platform", platform_risk_index(tallies).where("sufficient_sample"), 12, "platform_domain", "risk_index"),
-            board("author", authors.where(trim("author_hash") != ""), 12, "author_hash", "author_risk", "post_count"),
-        ]
-    )
+    large_languages = languages.where(_large_enough("total_posts", _MIN_LANGUAGE_POSTS))
+    large_platforms = platform_risk_index(tallies).where("sufficient_sample")
+    known_authors = authors.where(trim("author_hash") != "")
+    boards = [
+        _board("language", large_languages, 15, "language", "manipulative_posts", tie_break="manipulative_rate"),
+        _board("segment", risk_map(tallies), 12, "concat(language, ' | ', platform_domain)", "suspicious_posts"),
+        _board("platform", large_platforms, 12, "platform_domain", "risk_index"),
+        _board("author", known_authors, 12, "author_hash", "author_risk", tie_break="post_count"),
+    ]
+    return union_all(boards)
 
 
 def empty_text_summary(posts: DataFrame) -> DataFrame:
     """Where posts without any text come from: a collection fault more often than manipulation."""
-    return summarize(posts.where(trim("original_text") == ""), ["platform_domain", "language"], empty_text_posts="count(*)")
+    return summarize(
+        posts.where(trim("original_text") == ""), ["platform_domain", "language"], empty_text_posts="count(*)"
+    )
+
+
+def _board(name: str, rows: DataFrame, size: int, entry: str, metric: str, tie_break: str = "0") -> DataFrame:
+    entries = rows.selectExpr(f"{entry} AS entry", f"double({metric}) AS metric_value", f"{tie_break} AS tie_break")
+    order = [F.round("metric_value", 9).desc(), F.desc("tie_break"), "entry"]
+    return top(entries, order, size).selectExpr(f"'{name}' AS board", "place", "entry", "metric_value")
 
 
 def _segment_order() -> list[Column | str]:
@@ -189,7 +191,7 @@ def _segment_order() -> list[Column | str]:
 
 
 def _overall(tallies: DataFrame) -> Column:
-    return summarize(tallies, [], **_TOTALS).select(F.struct("*")).scalar()
+    return derive(summarize(tallies, [], **_TOTALS), _RATES).select(F.struct("*")).scalar()
 
 
 def _large_enough(posts: str, minimum: int) -> str:

@@ -44,10 +44,12 @@ def burst_baseline(hours: DataFrame) -> DataFrame:
 
 def with_burst_score(hours: DataFrame, baseline: DataFrame) -> DataFrame:
     """Add both shares, their z-scores against the baseline, and the greater of those as ``burst_score``."""
-    z_scores = {
-        f"{name}_zscore": f"if(usual.{name}_deviation > {_NO_DEVIATION}, ({name} - usual.{name}_mean) / usual.{name}_deviation, 0)"
-        for name in _SHARES
-    }
+
+    def z_score(share: str) -> str:
+        deviation = f"usual.{share}_deviation"
+        return f"if({deviation} > {_NO_DEVIATION}, ({share} - usual.{share}_mean) / {deviation}, 0)"
+
+    z_scores = {f"{share}_zscore": z_score(share) for share in _SHARES}
     compared = hours.withColumn("usual", baseline.select(F.struct("*")).scalar())
     return derive(compared, _SHARES, z_scores, {"burst_score": f"greatest({', '.join(z_scores)})"}).drop("usual")
 

@@ -41,7 +41,9 @@ def load_context(spark: SparkSession, folder: str) -> ScoringContext:
         stored = read_table(spark, folder, name)
         return empty_table(spark, _ESSENTIALS[name]) if stored is None else stored
 
-    return ScoringContext(*run_together(spark, lambda: table(AUTHORS), lambda: table(CLUSTERS), lambda: load_model(spark, folder)))
+    return ScoringContext(
+        *run_together(spark, lambda: table(AUTHORS), lambda: table(CLUSTERS), lambda: load_model(spark, folder))
+    )
 
 
 def save_training(training: Training, folder: str) -> DataFrame:

@@ -2,24 +2,35 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from lurescope.functions.delimited import AUTO, SEPARATORS, guess_separator, split_fields
+from lurescope.functions.delimited import AUTO, SEPARATORS, guess_separator, split_fields, split_records
 from lurescope.functions.text import trim
 from lurescope.operators.batch import Sheet
 from lurescope.operators.layout import reads_like_data
 from lurescope.sources.csv_splitting import read_records_in_parallel
 from lurescope.sources.sinks import CSV_DIALECT
-from lurescope.sources.tables import number_across_files
 from lurescope.toolkit.frames import empty_table
-from lurescope.toolkit.ordering import numbered
+from lurescope.toolkit.ordering import numbered, numbered_across_files
 from lurescope.toolkit.parallel import run_together
 from lurescope.toolkit.scratch import stage
 
 WHOLE_FILE_BYTES = 128 * 2**20
 
 
+class _Format(NamedTuple):
+    separator: str
+    line_end: str
+
+
+class _Header(NamedTuple):
+    names: list[str]
+    is_in_file: bool
+
+
 def read_sheet(
     spark: SparkSession,
     path: str,
@@ -28,7 +39,7 @@ def read_sheet(
     no_header: bool = False,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> Sheet:
-    """Read UTF-8 CSV with LF or CRLF line ends; parts are taken in name order, each with the header.
+    """Read UTF-8 CSV. The parts of a folder are taken in name order, and each has the header.
 
     ``separator`` is a comma, semicolon, tab or pipe, or ``auto``. A first line that is a lone
     sentence is read as data even without ``no_header``. Blank lines are skipped and short records
@@ -39,47 +50,76 @@ def read_sheet(
     """
     if separator not in (*SEPARATORS, AUTO):
         raise ValueError(f"The separator must be one of {(*SEPARATORS, AUTO)}, not {separator!r}")
-    first_lines, largest_file = run_together(
+    csv_format, largest_file = run_together(
         spark,
-        lambda: spark.read.text(path, lineSep="\n").select("value", guess_separator("value").alias("guess")).take(1),
+        lambda: _find_format(spark, path, separator),
         lambda: spark.read.format("binaryFile").load(path).agg(F.max("length")).collect()[0][0],
     )
-    if not first_lines:
+    header = None if csv_format is None else _find_header(spark, path, csv_format, no_header)
+    if header is None:
         return Sheet([], empty_table(spark, "source_row bigint, cells array<string>"))
-    separator = first_lines[0].guess if separator == AUTO else separator
+    read = _read_whole_files if largest_file <= whole_file_bytes else _read_split_files
+    return Sheet(header.names, read(spark, path, csv_format, header))
+
+
+def _find_format(spark: SparkSession, path: str, separator: str) -> _Format | None:
+    """Look at the first line; None if there is none."""
+    first_record = F.get(split_records(F.concat("value", F.lit("\n")), F.col("separator")), 0)
+    first_line = (
+        spark.read.text(path, lineSep="\n")
+        .withColumn("separator", guess_separator("value") if separator == AUTO else F.lit(separator))
+        .select("separator", F.regexp_extract(first_record, r"(\r\n|\r|\n)\z", 1).alias("line_end"))
+        .first()
+    )
+    return None if first_line is None else _Format(first_line.separator, first_line.line_end or "\n")
 
-    def reader() -> DataFrameReader:
-        # Naming the line end stops the parser from rewriting line breaks inside quotes.
-        line_end = "\r\n" if first_lines[0].value.endswith("\r") else "\n"
-        return spark.read.options(sep=separator, lineSep=line_end, multiLine=True, **CSV_DIALECT)
 
-    head = reader().csv(path).select(F.array("*").alias("cells")).select("cells", reads_like_data(F.col("cells")).alias("is_data")).take(2)
+def _find_header(spark: SparkSession, path: str, csv_format: _Format, no_header: bool) -> _Header | None:
+    """Look at the first two records; None if there is none. Without a header, columns are numbered."""
+    records = _reader(spark, csv_format).csv(path).select(F.array("*").alias("cells"))
+    head = records.withColumn("is_sentence", reads_like_data(F.col("cells"))).take(2)
     if not head:
-        return Sheet([], empty_table(spark, "source_row bigint, cells array<string>"))
-    has_header = not no_header and not (len(head) > 1 and head[0].is_data)
-    names = [(name or "") if has_header else str(position) for position, name in enumerate(head[0].cells)]
-
-    if largest_file <= whole_file_bytes:
-        records = _checked(_read_whole_files(reader().option("header", has_header), path, separator, len(names)), len(names))
-        return Sheet(names, number_across_files(stage(records.withColumn("_position", F.monotonically_increasing_id())), "source_row"))
-
-    records = stage(_checked(read_records_in_parallel(spark, path, separator), len(names)))
-    if has_header:
-        headers = records.groupBy("_file").agg(F.min("_position").alias("_position"))
-        records = records.join(headers, ["_file", "_position"], "left_anti")
-    return Sheet(names, numbered(records, [], ["_file", "_position"], "source_row").drop("_file", "_position"))
+        return None
+    if no_header or (len(head) > 1 and head[0].is_sentence):
+        return _Header([str(position) for position in range(len(head[0].cells))], is_in_file=False)
+    return _Header([name or "" for name in head[0].cells], is_in_file=True)
+
+
+def _reader(spark: SparkSession, csv_format: _Format) -> DataFrameReader:
+    # Naming the line end stops the parser from rewriting line breaks inside quotes.
+    return spark.read.options(
+        sep=csv_format.separator,
+        lineSep=csv_format.line_end,
+        multiLine=True,
+        unescapedQuoteHandling="RAISE_ERROR",
+        **CSV_DIALECT,
+    )
 
 
-def _read_whole_files(reader: DataFrameReader, path: str, separator: str, width: int) -> DataFrame:
-    """Spark hands over a record of the wrong width as text, which is split again to learn its width."""
-    columns = [f"cell_{position}" for position in range(width)]
+def _read_whole_files(spark: SparkSession, path: str, csv_format: _Format, header: _Header) -> DataFrame:
+    """One task reads each file from start to end, so its rows can be numbered without a shuffle."""
+    columns = [f"cell_{position}" for position in range(len(header.names))]
     schema = ", ".join(f"{column} string" for column in [*columns, "misfit"])
-    parsed = reader.csv(path, schema=schema, columnNameOfCorruptRecord="misfit")
-    refitted = split_fields(F.btrim("misfit", F.lit("\r\n")), F.lit(separator))
-    return parsed.select(F.col("_metadata.file_path").alias("_file"), F.coalesce(refitted, F.array(*columns)).alias("cells"))
-
-
-def _checked(records: DataFrame, width: int) -> DataFrame:
+    parsed = _reader(spark, csv_format).csv(path, schema, header=header.is_in_file, columnNameOfCorruptRecord="misfit")
+    # Spark hands over a record of another width as text, which is split again to see if it is short or long.
+    misfit_cells = split_fields(F.btrim("misfit", F.lit("\r\n")), F.lit(csv_format.separator))
+    cells = F.coalesce(misfit_cells, F.array(*columns))
+    records = _checked(parsed.select(F.col("_metadata.file_path").alias("_file"), cells.alias("cells")), header)
+    return numbered_across_files(stage(records.withColumn("_position", F.monotonically_increasing_id())), "source_row")
+
+
+def _read_split_files(spark: SparkSession, path: str, csv_format: _Format, header: _Header) -> DataFrame:
+    parsed = read_records_in_parallel(spark, path, csv_format.separator, line_break=csv_format.line_end[-1])
+    records = stage(_checked(parsed, header))
+    place = ["_file", "_position"]
+    if header.is_in_file:
+        records = records.join(records.groupBy("_file").agg(F.min("_position").alias("_position")), place, "left_anti")
+    return numbered(records, [], place, "source_row").drop(*place)
+
+
+def _checked(records: DataFrame, header: _Header) -> DataFrame:
+    """Skip blank records, and fail on those that are wider than the header."""
+    width = len(header.names)
     too_wide = F.raise_error(F.format_string(f"A record of %s has more than {width} fields", "_file"))
     filled = records.where((F.size("cells") > 1) | (trim(F.get("cells", 0)) != ""))
     return filled.withColumn("cells", F.when(F.size("cells") > width, too_wide).otherwise(F.col("cells")))

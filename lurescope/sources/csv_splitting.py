@@ -19,38 +19,37 @@ _BLOCK = ["_file", "block"]
 _STARTS = {"from_outside": False, "from_inside": True}
 
 
-def read_records_in_parallel(spark: SparkSession, path: str, separator: str) -> DataFrame:
+def read_records_in_parallel(spark: SparkSession, path: str, separator: str, line_break: str) -> DataFrame:
     """The ``cells`` of each record, with its ``_file`` and its ``_position`` in that file."""
     in_block = Window.partitionBy(*_BLOCK).orderBy("line_id")
-    lines = _chained(_read_lines(spark, path, separator), in_block)
     earlier_lines = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    lines = stage(lines.withColumns({f"records_{start}": F.count_if(~F.col(start)).over(earlier_lines) for start in _STARTS}))
+    records_ended = {f"records_{start}": F.count_if(~F.col(start)).over(earlier_lines) for start in _STARTS}
+    lines = stage(_chained(_read_lines(spark, path, separator, line_break), in_block).withColumns(records_ended))
 
-    placed = lines.join(_block_starts(lines), _BLOCK).withColumn(
-        "_position", F.expr("records_before + if(starts_inside, records_from_inside, records_from_outside)")
-    )
+    position = F.expr("records_before + if(starts_inside, records_from_inside, records_from_outside) AS _position")
     records = summarize(
-        placed, ["_file", "_position"], record=r"array_join(sort_array(collect_list(struct(block, line_id, line))).line, '\n')"
+        lines.join(_block_starts(lines), _BLOCK),
+        ["_file", position],
+        record="array_join(sort_array(collect_list(struct(block, line_id, line))).line, '')",
     )
-    terminated = F.concat("record", F.lit("\n"))
-    is_well_formed = split_records(terminated, F.lit(separator)) == F.array(terminated)
+    is_well_formed = split_records("record", F.lit(separator)) == F.array("record")
     broken = F.raise_error(F.format_string("Broken quoting in record %s of %s", F.col("_position") + 1, "_file"))
     cells = F.when(is_well_formed, split_fields(F.col("record"), F.lit(separator))).otherwise(broken)
     return records.select("_file", "_position", cells.alias("cells"))
 
 
-def _read_lines(spark: SparkSession, path: str, separator: str) -> DataFrame:
+def _read_lines(spark: SparkSession, path: str, separator: str, line_break: str) -> DataFrame:
     """Each line, and whether it ends inside quotes when entered ``from_outside`` or ``from_inside``."""
     closed_field = f'(?:"{QUOTED_CONTENT}"|(?!"))[^{separator}]*+[{separator}]'
     ends_inside = rf'^(?:{closed_field})*+"{QUOTED_CONTENT}\z'
-    lines = spark.read.text(path, lineSep="\n").select(
+    return spark.read.text(path, lineSep=line_break).select(
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line_id"),
-        F.col("value").alias("line"),
+        F.concat("value", F.lit(line_break)).alias("line"),
+        F.col("value").rlike(ends_inside).alias("from_outside"),
+        F.concat(F.lit('"'), "value").rlike(ends_inside).alias("from_inside"),
     )
-    reopened = F.concat(F.lit('"'), "line")
-    return lines.withColumns({"from_outside": F.col("line").rlike(ends_inside), "from_inside": reopened.rlike(ends_inside)})
 
 
 def _chained(pieces: DataFrame, order: WindowSpec) -> DataFrame:
@@ -61,9 +60,14 @@ def _chained(pieces: DataFrame, order: WindowSpec) -> DataFrame:
     """
     so_far = order.rowsBetween(Window.unboundedPreceding, 0)
     flipped = F.count_if(F.expr("from_outside AND NOT from_inside")).over(so_far) % 2 == 1
-    forced = F.last(F.expr("if(from_outside = from_inside, from_outside != flipped, NULL)"), ignorenulls=True).over(so_far)
+    forces = F.expr("if(from_outside = from_inside, from_outside != flipped, NULL)")
     states = {start: F.coalesce("forced", F.lit(initial)) != F.col("flipped") for start, initial in _STARTS.items()}
-    return pieces.withColumn("flipped", flipped).withColumn("forced", forced).withColumns(states).drop("flipped", "forced")
+    return (
+        pieces.withColumn("flipped", flipped)
+        .withColumn("forced", F.last(forces, ignorenulls=True).over(so_far))
+        .withColumns(states)
+        .drop("flipped", "forced")
+    )
 
 
 def _block_starts(lines: DataFrame) -> DataFrame:
@@ -76,8 +80,13 @@ def _block_starts(lines: DataFrame) -> DataFrame:
         **{f"ended_{start}": f"count_if(NOT {start})" for start in _STARTS},
     )
     ended = F.expr("if(starts_inside, ended_from_inside, ended_from_outside)")
+    # An unclosed quote would make one record of the rest of the file; fail before that is gathered.
+    is_unclosed = F.col("from_outside") & F.lead("block").over(in_file).isNull()
+    unclosed = F.raise_error(F.format_string("Broken quoting in record %s of %s", F.col("records") + 1, "_file"))
     return (
         _chained(blocks, in_file)
         .withColumn("starts_inside", F.lag("from_outside", default=False).over(in_file))
-        .select(*_BLOCK, "starts_inside", (F.sum(ended).over(in_file) - ended).alias("records_before"))
+        .withColumn("records", F.sum(ended).over(in_file))
+        .withColumn("records_before", F.when(is_unclosed, unclosed).otherwise(F.col("records") - ended))
+        .select(*_BLOCK, "starts_inside", "records_before")
     )

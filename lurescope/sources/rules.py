@@ -9,6 +9,8 @@ from importlib import resources
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from lurescope.rulebook import Lexicon, LureGroup, LurePattern, RuleBook
+from lurescope.sources.tables import SCENARIOS_SCHEMA
+from lurescope.toolkit.frames import literal_table, union_all
 
 # Rules become part of the query plan, so a table of runaway size is refused.
 MAX_RULES = 50_000
@@ -37,7 +39,14 @@ def read_rules(spark: SparkSession, folder: str) -> RuleBook:
 
 def standard_rules() -> RuleBook:
     """The built-in rule book for English and Turkish posts."""
-    return rules_from_toml(resources.files(__package__).joinpath("standard_rules.toml").read_text(encoding="utf-8"))
+    return rules_from_toml(_standard_document())
+
+
+def standard_scenarios(spark: SparkSession) -> DataFrame:
+    """Cases for the readiness check that go with ``standard_rules``."""
+    by_band = tomllib.loads(_standard_document())["scenarios"]
+    cases = ((category, band, text) for band, texts in by_band.items() for category, text in texts.items())
+    return literal_table(spark, [(number, *case) for number, case in enumerate(cases, start=1)], SCENARIOS_SCHEMA)
 
 
 def rules_from_toml(document: str) -> RuleBook:
@@ -56,6 +65,10 @@ def rules_from_toml(document: str) -> RuleBook:
     )
 
 
+def _standard_document() -> str:
+    return resources.files(__package__).joinpath("standard_rules.toml").read_text(encoding="utf-8")
+
+
 def _lexicon(rows: Iterable[Row]) -> Lexicon:
     entries = sorted(set(rows))
     return Lexicon(*(tuple(term for term, list_name in entries if list_name == name) for name in Lexicon._fields))
@@ -63,10 +76,8 @@ def _lexicon(rows: Iterable[Row]) -> Lexicon:
 
 def _collect(spark: SparkSession, folder: str, names: list[str]) -> dict[str, list[Row]]:
     """Fetch several small tables with one job, each as a struct column of their union."""
-    union: DataFrame | None = None
-    for name in names:
-        table = spark.read.schema(_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet").selectExpr(f"struct(*) AS {name}")
-        union = table if union is None else union.unionByName(table, allowMissingColumns=True)
+    tables = {name: spark.read.schema(_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet") for name in names}
+    union = union_all(table.selectExpr(f"struct(*) AS {name}") for name, table in tables.items())
     rows = union.coalesce(1).take(MAX_RULES + 1)
     if len(rows) > MAX_RULES:
         raise ValueError(f"The rule tables in {folder} have more than {MAX_RULES} rows")

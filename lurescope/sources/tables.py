@@ -4,14 +4,11 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from lurescope.functions.formula import summarize
 from lurescope.operators.live import METADATA
 from lurescope.operators.prepare import POST_COLUMNS, complete_columns
-from lurescope.toolkit.lookup import lookup
-from lurescope.toolkit.scratch import stage
+from lurescope.toolkit.ordering import numbered_across_files
 
 _METADATA_FIELDS = ", ".join(f"{field} string" for field in METADATA)
 
@@ -36,22 +33,10 @@ def read_posts(spark: SparkSession, path: str, *, assign_ids: bool = True) -> Da
         if not assign_ids:
             raise ValueError(f"The posts in {path} need a post_id that is unique across deliveries")
         located = stored.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _position")
-        stored = number_across_files(located, "post_id")
+        stored = numbered_across_files(located, "post_id")
     return complete_columns(stored).select("post_id", *POST_COLUMNS)
 
 
-def number_across_files(rows: DataFrame, name: str) -> DataFrame:
-    """Number rows from 1, by ``_file`` and then by ``_position``, which has no gaps within a file.
-
-    Only one count per file is sorted, and that list is no longer than Spark's own file listing.
-    """
-    files = summarize(rows, ["_file"], length="count(*)", first_position="min(_position)")
-    rows_before = F.sum("length").over(Window.orderBy("_file")) - F.col("length")
-    shifts = stage(files.select("_file", (rows_before - F.col("first_position") + 1).alias("_shift")))
-    shifted = lookup(rows, ["_position"], _file=shifts)
-    return shifted.withColumn(name, F.expr("_position + _shift")).drop("_file", "_position", "_shift")
-
-
 def read_feed(spark: SparkSession, path: str, schema: str, *, files_per_batch: int | None = None) -> DataFrame:
     """Read a folder into which Parquet files keep arriving, or a single file, as a stream."""
     reader = spark.readStream.schema(schema)

@@ -17,6 +17,7 @@ from lurescope.operators.prepare import clean_attributes
 from lurescope.rulebook import Lexicon
 from lurescope.sources.tables import POSTS_SCHEMA
 from lurescope.streaming.base import Journal, RevisedTable, StreamJob
+from lurescope.toolkit.frames import union_all
 from lurescope.toolkit.lookup import matching
 from lurescope.toolkit.parallel import run_together
 from lurescope.toolkit.scratch import stage
@@ -25,6 +26,14 @@ SLIDE_HOURS = 6
 
 _STORY_COLUMNS = ("author_hash", "date_ts", "platform_domain", "narrative_signature", "signature_term_count", "is_weak")
 _CELL = ("narrative_signature", "slot", "author", "platform_domain")
+_CELLS_SCHEMA = (
+    "narrative_signature string, slot timestamp, author string, platform_domain string, posts bigint, "
+    "first_seen timestamp, last_seen timestamp"
+)
+_WINDOWS_SCHEMA = (
+    "window_start timestamp, narrative_signature string, posts bigint, authors bigint, platforms bigint, "
+    "first_seen timestamp, last_seen timestamp"
+)
 
 
 class AuthorBursts(StreamJob):
@@ -79,13 +88,8 @@ class NarrativeWindows(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, lexicon: Lexicon) -> None:
         super().__init__(spark, folder)
         self.lexicon = lexicon
-        span = "first_seen timestamp, last_seen timestamp"
-        self._cells = Journal(
-            self, "cells", f"narrative_signature string, slot timestamp, author string, platform_domain string, posts bigint, {span}"
-        )
-        self._windows = RevisedTable(
-            self, "windows", f"window_start timestamp, narrative_signature string, posts bigint, authors bigint, platforms bigint, {span}"
-        )
+        self._cells = Journal(self, "cells", _CELLS_SCHEMA)
+        self._windows = RevisedTable(self, "windows", _WINDOWS_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         stories = dated_stories(post_facts(batch, self.lexicon, _STORY_COLUMNS))
@@ -102,28 +106,37 @@ class NarrativeWindows(StreamJob):
 
     def _recounted(self, new_cells: DataFrame, batch_id: int) -> tuple[Collection[str], DataFrame]:
         """Count again the touched narratives' windows that start on a day within reach of a new post."""
-        reach = WINDOW_HOURS // 24
-        offsets = F.explode(F.sequence(F.lit(-reach), F.lit(reach))).alias("offset")
-        shifted = new_cells.select("slot").distinct().select("slot", offsets)
-        nearby = shifted.select(utc_day(shift_instant("slot", F.col("offset") * DAY)), F.expr("offset <= 0")).distinct().collect()
-        cell_days = {day for day, _ in nearby}
-        window_days = {day for day, starts_window in nearby if starts_window}
-
+        window_days, cell_days = _days_in_reach(new_cells)
         earlier_cells = self._cells.read(cell_days, apart_from=batch_id)
-        cells = new_cells.withColumn("is_new", F.lit(True)).unionByName(earlier_cells, allowMissingColumns=True)
-        worthwhile = summarize(cells, ["narrative_signature"], recount=f"any(is_new) AND sum(posts) >= {MIN_POSTS}")
-        narratives = stage(worthwhile.where("recount").drop("recount"))
-
-        sliding = F.window("slot", f"{WINDOW_HOURS} hours", f"{SLIDE_HOURS} hours")
-        windows = summarize(
-            matching(cells, _CELL, narrative_signature=narratives).withColumn("window_start", sliding.start),
-            ["window_start", "narrative_signature"],
-            posts="sum(posts)",
-            authors="count(DISTINCT author)",
-            platforms="count(DISTINCT platform_domain)",
-            first_seen="min(first_seen)",
-            last_seen="max(last_seen)",
-        ).withColumn("day", utc_day("window_start"))
-        qualifying = windows.where(f"posts >= {MIN_POSTS} AND authors >= {MIN_AUTHORS}").where(F.col("day").isin(window_days))
+        cells = union_all([new_cells.withColumn("is_new", F.lit(True)), earlier_cells])
+        # Two different authors are a cheap sign that there may be enough of them.
+        may_qualify = f"any(is_new) AND sum(posts) >= {MIN_POSTS} AND min(author) < max(author)"
+        narratives = stage(summarize(cells, ["narrative_signature"], recount=may_qualify).where("recount"))
+
+        recounted = _qualifying_windows(matching(cells, _CELL, narrative_signature=narratives))
+        in_reach = recounted.withColumn("day", utc_day("window_start")).where(F.col("day").isin(window_days))
         untouched = self._windows.table.read(window_days).join(narratives, "narrative_signature", "left_anti")
-        return window_days, untouched.unionByName(qualifying)
+        return window_days, untouched.unionByName(in_reach)
+
+
+def _days_in_reach(cells: DataFrame) -> tuple[set[str], set[str]]:
+    """The days on which a window over these cells can start, and the days that such windows cover."""
+    reach = WINDOW_HOURS // 24
+    offsets = cells.select("slot").distinct().selectExpr("slot", f"explode(sequence(-{reach}, {reach})) AS offset")
+    day = utc_day(shift_instant("slot", F.col("offset") * DAY))
+    nearby = offsets.select(day, F.col("offset") <= 0).distinct().collect()
+    return {day for day, starts_window in nearby if starts_window}, {day for day, _ in nearby}
+
+
+def _qualifying_windows(cells: DataFrame) -> DataFrame:
+    sliding = F.window("slot", f"{WINDOW_HOURS} hours", f"{SLIDE_HOURS} hours")
+    windows = summarize(
+        cells.withColumn("window_start", sliding.start),
+        ["window_start", "narrative_signature"],
+        posts="sum(posts)",
+        authors="count(DISTINCT author)",
+        platforms="count(DISTINCT platform_domain)",
+        first_seen="min(first_seen)",
+        last_seen="max(last_seen)",
+    )
+    return windows.where(f"posts >= {MIN_POSTS} AND authors >= {MIN_AUTHORS}")

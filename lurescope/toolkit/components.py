@@ -47,5 +47,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other neighbour."""
-    ends = edges.selectExpr("inline(array(struct(high AS node, true AS is_leaf), struct(low AS node, false AS is_leaf)))")
-    return ends.groupBy("node").agg(F.expr("any(is_leaf) AND count(*) > 1 AS open")).where("open").isEmpty()
+    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_larger_end)")
+    nodes = ends.groupBy("node").agg(F.expr("any(is_larger_end) AND count(*) > 1 AS is_unsettled"))
+    return nodes.where("is_unsettled").isEmpty()

@@ -29,13 +29,13 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all tables, matched by column name."""
-    return reduce(lambda left, right: left.unionByName(right), tables)
+    """The rows of all tables, matched by column name; a column that a table lacks is null in its rows."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
 def side_by_side(*summaries: DataFrame) -> DataFrame:
     """The columns of several one-row tables in a single row."""
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), summaries)
+    stacked = union_all(summaries)
     return stacked.selectExpr(*(f"any_value({name}, true) AS {name}" for name in stacked.columns))
 
 

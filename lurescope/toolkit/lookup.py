@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +45,7 @@ def matching(rows: DataFrame, ids: Sequence[str], **tables: DataFrame) -> DataFr
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = _sql_settings(table).autoBroadcastJoinThreshold()
     return estimated_bytes(table) <= max(limit, 0)
 
 
@@ -54,7 +55,7 @@ def _hot_key_slices(rows: DataFrame, key: str) -> DataFrame | None:
     At most ``partitions / _SLICE_SHARE`` keys can be that frequent, which bounds what is collected
     and broadcast. Keys are listed by hash; a collision merely salts one key too many.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = _sql_settings(rows).numShufflePartitions()
     slice_rows = max(rows.count() * _SLICE_SHARE / partitions, 1)
     hot = rows.groupBy(F.xxhash64(key)).count().where(F.col("count") > slice_rows).collect()
     slices = [(key_hash, math.ceil(count / slice_rows)) for key_hash, count in hot]
@@ -64,3 +65,8 @@ def _hot_key_slices(rows: DataFrame, key: str) -> DataFrame | None:
 def _with_slices(rows: DataFrame, key: str, slices: DataFrame) -> DataFrame:
     hashed = rows.withColumn("_key_hash", F.xxhash64(key))
     return hashed.join(F.broadcast(slices), "_key_hash", "left").drop("_key_hash").fillna({"_slices": 1})
+
+
+def _sql_settings(rows: DataFrame) -> JavaObject:
+    """The session's settings as Spark has parsed them, with units and fallbacks resolved."""
+    return rows.sparkSession._jsparkSession.sessionState().conf()

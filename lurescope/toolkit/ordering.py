@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lurescope.toolkit.lookup import lookup
 from lurescope.toolkit.scratch import stage
 
 Order = Sequence[Column | str]
@@ -64,3 +65,15 @@ def running(
 def numbered(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number the rows of each group from 1; without keys, number the whole table."""
     return running(rows, keys, order, sums={name: F.lit(1)})
+
+
+def numbered_across_files(rows: DataFrame, name: str) -> DataFrame:
+    """Number stored rows from 1, by ``_file`` and then by ``_position``, which has no gaps within a file.
+
+    Only one count per file is sorted, and that list is no longer than Spark's own file listing.
+    """
+    files = rows.groupBy("_file").agg(F.count("*").alias("length"), F.min("_position").alias("first_position"))
+    rows_before = F.sum("length").over(Window.orderBy("_file")) - F.col("length")
+    shifts = stage(files.select("_file", (rows_before - F.col("first_position") + 1).alias("_shift")))
+    shifted = lookup(rows, ["_position"], _file=shifts)
+    return shifted.withColumn(name, F.expr("_position + _shift")).drop("_file", "_position", "_shift")

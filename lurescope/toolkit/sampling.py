@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 DEFAULT_SEED = 42
 
-_TOP_K_LIMIT = 100_000
-_BITS_PER_PASS = 16
+_SORTABLE_TICKETS = 100_000
+_BITS_PER_PASS = 12
 
 
 def draw(
-    rows: DataFrame, id_column: str, size: int, seed: int = DEFAULT_SEED, *, top_k_limit: int = _TOP_K_LIMIT
+    rows: DataFrame, id_column: str, size: int, seed: int = DEFAULT_SEED, *, sortable: int = _SORTABLE_TICKETS
 ) -> DataFrame:
     """Exactly ``size`` rows, or all if there are fewer; ``id_column`` is a unique whole number.
 
@@ -23,18 +23,17 @@ def draw(
     if size <= 0:
         return rows.limit(0)
     ticket = F.xxhash64(F.lit(seed), F.col(id_column).cast("bigint"))
-    last_winner = _nth_smallest(rows.select(ticket.alias("ticket")), size, top_k_limit)
+    last_winner = _nth_smallest(rows.select(ticket.alias("ticket")), size, sortable)
     return rows if last_winner is None else rows.where(ticket <= last_winner)
 
 
-def _nth_smallest(tickets: DataFrame, rank: int, top_k_limit: int) -> int | None:
-    """Narrow down by histograms of the leading bits until a small top-k settles it.
+def _nth_smallest(tickets: DataFrame, rank: int, sortable: int) -> int | None:
+    """The ticket at ``rank``, counted from 1; None if there are not that many.
 
-    None means that every ticket wins. A histogram has at most ``2 ** _BITS_PER_PASS`` rows.
+    Histograms of ever more leading bits, each of at most ``2 ** _BITS_PER_PASS`` rows, narrow the
+    tickets down until no more than ``sortable`` are left. A trillion rows take two histograms.
     """
-    shift = 64
-    while rank > top_k_limit and shift > 0:
-        shift -= _BITS_PER_PASS
+    for shift in range(64 - _BITS_PER_PASS, 0, -_BITS_PER_PASS):
         prefix = F.shiftright("ticket", shift)
         for value, count in sorted(tickets.groupBy(prefix).count().collect()):
             if rank <= count:
@@ -43,4 +42,6 @@ def _nth_smallest(tickets: DataFrame, rank: int, top_k_limit: int) -> int | None
             rank -= count
         else:
             return None
-    return tickets.orderBy("ticket").limit(rank).agg(F.max("ticket")).first()[0]
+        if count <= sortable:
+            break
+    return tickets.orderBy("ticket").limit(rank).agg(F.max("ticket")).collect()[0][0]

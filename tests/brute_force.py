@@ -14,12 +14,14 @@ LINK = re.compile(rf"https?://|www\.|[a-z0-9.-]+\.(?:{TOP_LEVEL_DOMAINS})", re.I
 
 # Made up for the tests: scraps of dirty text, chosen to meet at awkward boundaries.
 SCRAPS = [
-    *"alpha beta gamma delta omega kappa sigma theta lambda zeta iota rho tau the and buy FREE click lol it's ab a".split(),
-    *"http:// HTTPS:// www. WWW. .com .co .IT a.b example.org -.io x-y # @ #buy @dm$ $btc _ ' '' 7 2025 aaaaa AAaaa".split(),
+    *"alpha beta gamma delta omega kappa sigma theta lambda zeta iota rho tau".split(),
+    *"the and buy FREE click lol it's ab a".split(),
+    *"http:// HTTPS:// www. WWW. .com .co .IT a.b example.org -.io x-y".split(),
+    *"# @ #buy @dm$ $btc _ ' '' 7 2025 aaaaa AAaaa".split(),
     *". . , , ; | / ! ? ... - : \\ \" * {} ${x}".split(),
-    *"ß ẞ İ ı ſ K é é ﬁ ™ № ½ … Ｆｕｌｌ 𝐁𝐨𝐥𝐝 ㎒ ． ， ＃ привет 日本 #日本 🔥 ​ ﻿  ".split(),
+    *"ß ẞ İ ı ſ K é e\u0301 ﬁ ™ № ½ … Ｆｕｌｌ 𝐁𝐨𝐥𝐝 ㎒ ． ， ＃ привет 日本 #日本 🔥 \u200b \ufeff \ue000 \ue005".split(),
     *[" "] * 30,
-    *"\t\n\r\x0b\x1c\x1f\x85\xa0  　\x00",
+    *"\t\n\r\x0b\x1c\x1f\x85\xa0\u2003\u2028\u3000\x00",
 ]
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -13,6 +14,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -98,6 +100,16 @@ def assert_same(actual: DataFrame | list[Record], expected: DataFrame | list[Rec
             assert agree, f"{name}: {row} != {other}"
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().treeString(True, False, 10_000, False, False)
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    sizes = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
+    return max(sizes.values()) / sizes.total()
+
+
 class SqlEngine:
     """DuckDB with the tables of a data folder as views; ``filters`` restrict some of them."""
 

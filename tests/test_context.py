@@ -41,7 +41,9 @@ def test_the_stored_tables_describe_authors_and_clusters_in_full(spark, small_da
     save_context(rebuilt, str(tmp_path))
     stored, engine = load_context(spark, str(tmp_path)), SqlEngine(small_data)
     activity = engine.rows("author_activity_stats")
-    spread = engine.select("SELECT * FROM narrative_cluster_stats SEMI JOIN coordinated_clusters USING (narrative_signature)")
+    spread = engine.select(
+        "SELECT * FROM narrative_cluster_stats SEMI JOIN coordinated_clusters USING (narrative_signature)"
+    )
     assert_same(stored.authors.select(*activity[0]), activity)
     assert_same(stored.clusters.select(*spread[0]), spread)
 
@@ -86,7 +88,9 @@ def test_an_interrupted_merge_can_be_run_again(spark, posts, lexicon, rebuilt, t
     write_table = refresh.write_table
 
     def fail_while_writing(rows, folder, name):
-        return write_table(rows.selectExpr("int(raise_error('made-up power cut'))") if name in torn else rows, folder, name)
+        return write_table(
+            rows.selectExpr("int(raise_error('made-up power cut'))") if name in torn else rows, folder, name
+        )
 
     merge_into_context(posts.where("hash(post_id) < 0"), lexicon, str(tmp_path))
     with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
@@ -123,7 +127,9 @@ def test_author_changes(spark, before_and_after):
             "previous_risk": earlier.get(row["author_hash"], {}).get("author_risk"),
             "author_risk": row["author_risk"],
         }
-        for row in after.select("SELECT * FROM author_risk_scores JOIN author_activity_stats USING (author_hash, post_count)")
+        for row in after.select(
+            "SELECT * FROM author_risk_scores JOIN author_activity_stats USING (author_hash, post_count)"
+        )
     ]
     assert_same(context_queries.refresh_author_context(spark, data_dir), expected)
 
@@ -132,8 +138,12 @@ def test_cluster_changes(spark, before_and_after):
     data_dir, before, after = before_and_after
     changes = context_queries.refresh_cluster_context(spark, data_dir)
     state = "SELECT narrative_signature, cluster_size AS size, coordination_risk AS risk FROM coordinated_clusters"
-    previous = changes.where("change_type != 'inserted'").select("narrative_signature", "previous_size", "previous_risk")
-    current = changes.where("change_type != 'deleted'").select("narrative_signature", "cluster_size", "coordination_risk")
+    previous = changes.where("change_type != 'inserted'").select(
+        "narrative_signature", "previous_size", "previous_risk"
+    )
+    current = changes.where("change_type != 'deleted'").select(
+        "narrative_signature", "cluster_size", "coordination_risk"
+    )
     assert_same(previous.toDF("narrative_signature", "size", "risk"), before.select(state))
     assert_same(current.toDF("narrative_signature", "size", "risk"), after.select(state))
     rows = records(changes)

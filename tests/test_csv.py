@@ -21,8 +21,32 @@ BOTH_READERS = pytest.mark.parametrize("limit", [WHOLE_FILE_BYTES, 0], ids=["who
 
 def awkward_rows(count, width, seed):
     generator = random.Random(seed)
-    pieces = ['"', '""', '",', ',"', ",", ";", "|", "\t", "\n", "\n\n", "\r\n", "\r", "\\", '\\"', " ", "#", "null", "007", "çay", "🔥"]
-    return [["".join(generator.choices(pieces, k=generator.choice([0, 1, 3, 12]))) for _ in range(width)] for _ in range(count)]
+    pieces = [
+        '"',
+        '""',
+        '",',
+        ',"',
+        ",",
+        ";",
+        "|",
+        "\t",
+        "\n",
+        "\n\n",
+        "\r\n",
+        "\r",
+        "\\",
+        '\\"',
+        " ",
+        "#",
+        "null",
+        "007",
+        "çay",
+        "🔥",
+    ]
+    return [
+        ["".join(generator.choices(pieces, k=generator.choice([0, 1, 3, 12]))) for _ in range(width)]
+        for _ in range(count)
+    ]
 
 
 def as_csv(rows, separator=",", line_end="\r\n", quoting=csv.QUOTE_MINIMAL):
@@ -44,10 +68,12 @@ def read(spark, tmp_path, content, **options):
 
 
 @BOTH_READERS
-@pytest.mark.parametrize(("separator", "line_end", "quoting"), [(",", "\n", csv.QUOTE_MINIMAL), ("|", "\r\n", csv.QUOTE_ALL)])
+@pytest.mark.parametrize(
+    ("separator", "line_end", "quoting"), [(",", "\n", csv.QUOTE_MINIMAL), ("|", "\r\n", csv.QUOTE_ALL)]
+)
 def test_every_cell_survives(spark, tmp_path, limit, separator, line_end, quoting):
     header, rows = ["a.b", "", "a.b"], [*awkward_rows(300, 3, seed=1), ["many\n" * 500, "x", "lines"]]
-    content = "﻿" + as_csv([header, *rows], separator, line_end, quoting)
+    content = "\ufeff" + as_csv([header, *rows], separator, line_end, quoting)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         sheet = read(spark, tmp_path, content, separator="auto", whole_file_bytes=limit)
     assert sheet.column_names == header
@@ -67,11 +93,27 @@ def test_written_parts_read_back_in_order(spark, tmp_path, limit, without_broadc
 def test_untidy_files(spark, tmp_path, limit):
     content = 'id,text\n1,a 12" record\n\n   \n2\r\n,\n3,"end"'
     cells = cells_of(read(spark, tmp_path, content, whole_file_bytes=limit))
-    assert [[cell.strip() for cell in row] for row in cells] == [["1", 'a 12" record'], ["2", ""], ["", ""], ["3", "end"]]
+    assert [[cell.strip() for cell in row] for row in cells] == [
+        ["1", 'a 12" record'], ["2", ""], ["", ""], ["3", "end"]
+    ]
     with pytest.raises(PySparkException, match="more than 2 fields"):
         read(spark, tmp_path, "id,text\n1,unquoted, comma\n", whole_file_bytes=limit)
 
 
+@BOTH_READERS
+@pytest.mark.parametrize("ends", [("\r", "\r", "\r"), ("\r\n", "\n", "\n"), ("\n", "\r\n", "\r\n")], ids=ascii)
+def test_old_and_mixed_line_ends(spark, tmp_path, limit, ends):
+    sheet = read(spark, tmp_path, 'id,text{}1,"a\x00b"{}2,c{}'.format(*ends), whole_file_bytes=limit)
+    assert sheet.column_names == ["id", "text"]
+    assert [[cell.strip() for cell in row] for row in cells_of(sheet)] == [["1", "a\x00b"], ["2", "c"]]
+
+
+@BOTH_READERS
+def test_text_after_a_closing_quote_is_refused(spark, tmp_path, limit):
+    with pytest.raises(Exception, match="(?i)quot"):
+        read(spark, tmp_path, 'id,text\n1,a\n2,b\n3,"closed" early\n4,"d"\n', whole_file_bytes=limit)
+
+
 def test_splitting_refuses_broken_quoting(spark, tmp_path):
     with pytest.raises(PySparkException, match="Broken quoting in record 2"):
         read(spark, tmp_path, 'id,text\n1,"never closed\n2,b\n', whole_file_bytes=0)
@@ -105,20 +147,31 @@ def test_choosing_the_texts_of_a_sheet(spark):
 
 def parsed(spark, files):
     plain = {"file_name": "upload.csv", "sep": ",", "no_header": False, "all_cells": False}
-    return uploads.parse_uploads(frame(spark, [plain | {"file_id": number} | file for number, file in enumerate(files)], UPLOADS_SCHEMA))
+    return uploads.parse_uploads(
+        frame(spark, [plain | {"file_id": number} | file for number, file in enumerate(files)], UPLOADS_SCHEMA)
+    )
 
 
 def test_uploads_agree_with_a_strict_csv_parser(spark):
     generator = random.Random(4)
     pieces = ['"', '"', '""', ",", ";", "\t", "|", "\n", "\r", "\r\n", " ", "\xa0", "a", "bc", "\\"]
     files = [
-        {"sep": generator.choice(",;\t|"), "no_header": True, "csv_text": "".join(generator.choices(pieces, k=generator.randrange(14)))}
+        {
+            "sep": generator.choice(",;\t|"),
+            "no_header": True,
+            "csv_text": "".join(generator.choices(pieces, k=generator.randrange(14))),
+        }
         for _ in range(4000)
     ]
-    files.append({"sep": ";", "no_header": True, "csv_text": as_csv([*awkward_rows(500, 4, seed=5), ['x"' * 100_000]], ";")})
+    files.append(
+        {"sep": ";", "no_header": True, "csv_text": as_csv([*awkward_rows(500, 4, seed=5), ['x"' * 100_000]], ";")}
+    )
     result = parsed(spark, files)
     statuses = keyed(result.select("file_id", "status"), "file_id")
-    cells = {(row["file_id"], row["source_row"], row["column_no"]): row["cell"] for row in records(uploads.upload_cells(result))}
+    cells = {
+        (row["file_id"], row["source_row"], row["column_no"]): row["cell"]
+        for row in records(uploads.upload_cells(result))
+    }
 
     expected_cells = {}
     for number, file in enumerate(files):
@@ -131,13 +184,15 @@ def test_uploads_agree_with_a_strict_csv_parser(spark):
             status = "bad_quoting"
         assert statuses[number]["status"] == status, file
         for line, row in enumerate(rows if status == "ok" else [], start=1):
-            expected_cells |= {(number, line, column + 1): "".join(row[column : column + 1]) for column in range(len(rows[0]))}
+            expected_cells |= {
+                (number, line, column + 1): "".join(row[column : column + 1]) for column in range(len(rows[0]))
+            }
     assert cells == expected_cells
 
 
 def test_upload_layouts_and_rejections(spark):
     files = [
-        {"csv_text": "﻿Note;note;ID\na;b;c", "sep": "auto", "text_column": "note"},
+        {"csv_text": "\ufeffNote;note;ID\na;b;c", "sep": "auto", "text_column": "note"},
         {"csv_text": "a|b,c\n1,2", "sep": "auto"},
         {"csv_text": "title,body\n1,2", "text_column": "story"},
         {"csv_text": "four words right here"},
@@ -149,7 +204,11 @@ def test_upload_layouts_and_rejections(spark):
     found = keyed(result, "file_id")
     assert [found[0][name] for name in ("separator", "text_col", "id_col")] == [";", 2, 3]
     assert (found[1]["separator"], found[1]["read_mode"]) == (",", "all_cells")
-    assert [(found[number]["has_header"], found[number]["rows_read"]) for number in (3, 4, 5)] == [(True, 0), (False, 2), (None, None)]
+    assert [(found[number]["has_header"], found[number]["rows_read"]) for number in (3, 4, 5)] == [
+        (True, 0), (False, 2), (None, None)
+    ]
     rejected = keyed(uploads.rejections(result), "file_id")
-    assert {number: row["status"] for number, row in rejected.items()} == {2: "missing_column", 5: "empty", 6: "bad_quoting"}
+    assert {number: row["status"] for number, row in rejected.items()} == {
+        2: "missing_column", 5: "empty", 6: "bad_quoting"
+    }
     assert rejected[2]["reason"] == 'No column "story"; the file has: title, body'

@@ -21,7 +21,7 @@ from lurescope.reports import segments, timeline
 from lurescope.sources.context_store import load_context
 from lurescope.sources.sinks import write_csv, write_json
 from lurescope.sources.tables import read_posts
-from tests.helpers import START, SqlEngine, assert_same, frame, keyed, records
+from tests.helpers import START, SqlEngine, assert_same, frame, keyed
 
 REPORTS = [
     "risk_map",
@@ -57,7 +57,11 @@ def command(spark, *arguments):
 
 
 def csv_rows(folder):
-    return [row for part in sorted(folder.glob("*.csv")) for row in csv.DictReader(io.StringIO(part.read_bytes().decode(), newline=""))]
+    return [
+        row
+        for part in sorted(folder.glob("*.csv"))
+        for row in csv.DictReader(io.StringIO(part.read_bytes().decode(), newline=""))
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -67,7 +71,8 @@ def full_run(spark, small_data, tmp_path_factory):
     arguments = ["run", inputs.table_path(small_data, "posts"), folder, "--rules", small_data]
     sampled = command(spark, *arguments, "--sample-size", 40, "--skip-full-author-counts")
     assert (sampled["scored_posts"], sampled["model_trained"], sampled["readiness_total"]) == (40, False, 0)
-    return folder, command(spark, *arguments, "--scenarios", inputs.table_path(small_data, "readiness_cases"))
+    scenarios = inputs.table_path(small_data, "readiness_cases")
+    return folder, command(spark, *arguments, "--scenarios", scenarios, "--csv-reports")
 
 
 @pytest.mark.parametrize("report", REPORTS)
@@ -86,6 +91,7 @@ def test_the_summary_agrees_with_the_tables(spark, full_run):
     counts = sorted(pq.read_table(folder / "risk_map")["suspicious_posts"].to_pylist(), reverse=True)
     assert [row["suspicious_posts"] for row in summary["risk_map"]] == counts[:10]
     assert summary["suspicious_posts"] == sum(counts)
+    assert [int(row["suspicious_posts"]) for row in csv_rows(folder / "csv" / "risk_map")] == counts
 
 
 def test_the_export_is_in_order_of_risk(full_run):
@@ -102,8 +108,12 @@ def test_scoring_a_csv_file_writes_the_whole_bundle(spark, full_run, tmp_path):
     submission = csv_rows(tmp_path / "submission")
     assert [list(row.values()) for row in submission[1:]] == [["", LURE, "0.72"], ["9", "", "0.92"]]
     assert list(submission[0]) == ["test_id", "text", "label"] and submission[0]["test_id"] == "007"
-    assert [summary[name] for name in ("rows_read", "texts_scored", "high_count", "risk_score_median")] == [3, 3, 2, 0.72]
-    assert summary["top_reason_codes"]["WALLET_VERIFICATION_BAIT"] == summary["psychological_triggers"]["urgency_bait"] == 1
+    assert [
+        summary[name] for name in ("rows_read", "texts_scored", "high_count", "risk_score_median")
+    ] == [3, 3, 2, 0.72]
+    assert summary["top_reason_codes"][
+        "WALLET_VERIFICATION_BAIT"
+    ] == summary["psychological_triggers"]["urgency_bait"] == 1
     assert {row["metric"]: row["value"] for row in csv_rows(tmp_path / "summary_metrics")}["risk_score_max"] == "0.92"
     assert [row["source_row"] for row in csv_rows(tmp_path / "top_examples")] == ["3", "2", "1"]
     assert pq.read_table(tmp_path / "details")["nlp_model_used"].to_pylist() == [True, True, False]
@@ -111,9 +121,13 @@ def test_scoring_a_csv_file_writes_the_whole_bundle(spark, full_run, tmp_path):
 
 def test_a_file_without_ids_is_answered_by_row_number(spark, tmp_path):
     (tmp_path / "in.csv").write_text(f'{CHAT},"{LURE}"\n,\n,{CHAT}\n')
-    summary = command(spark, "score-csv", tmp_path / "in.csv", tmp_path, tmp_path / "none", "--no-header", "--language", "en")
+    summary = command(
+        spark, "score-csv", tmp_path / "in.csv", tmp_path, tmp_path / "none", "--no-header", "--language", "en"
+    )
     assert [row["test_id"] for row in csv_rows(tmp_path / "submission")] == ["1", "1", "3"]
-    assert (summary["rows_read"], summary["evidence_metadata_supported_count"], summary["nlp_text_risk_mean"]) == (3, 3, None)
+    assert (
+        summary["rows_read"], summary["evidence_metadata_supported_count"], summary["nlp_text_risk_mean"]
+    ) == (3, 3, None)
 
 
 def test_scoring_one_text(spark, tmp_path):
@@ -122,15 +136,28 @@ def test_scoring_one_text(spark, tmp_path):
 
 
 def test_uploads_are_either_answered_in_order_or_rejected(spark, small_data, full_run, tmp_path):
-    command(spark, "score-uploads", inputs.table_path(small_data, "upload_files"), tmp_path, full_run[0], "--rules", small_data)
-    answers = [(row["file_id"], row["source_row"], row["column_no"]) for row in pq.read_table(tmp_path / "submissions").to_pylist()]
+    command(
+        spark,
+        "score-uploads",
+        inputs.table_path(small_data, "upload_files"),
+        tmp_path,
+        full_run[0],
+        "--rules",
+        small_data,
+    )
+    answers = [
+        (row["file_id"], row["source_row"], row["column_no"])
+        for row in pq.read_table(tmp_path / "submissions").to_pylist()
+    ]
     assert answers and answers == sorted(answers)
     rejected = SqlEngine(small_data).select("SELECT file_id, status FROM stream_uploaded_files WHERE status != 'ok'")
     assert_same(spark.read.parquet(f"{tmp_path}/rejections").select("file_id", "status"), rejected)
 
 
 def test_a_full_run_is_all_that_the_alert_stream_needs(spark, small_data, full_run, tmp_path):
-    command(spark, "stream", "burst-alerts", inputs.table_path(small_data, "live_posts"), tmp_path, "--context", full_run[0])
+    command(
+        spark, "stream", "burst-alerts", inputs.table_path(small_data, "live_posts"), tmp_path, "--context", full_run[0]
+    )
     assert not spark.read.parquet(f"{tmp_path}/hours").isEmpty()
 
 
@@ -156,7 +183,10 @@ def test_publishing_replaces_whole_days_and_resumes(spark, small_data, tmp_path)
 def test_posts_may_lack_ids_and_columns(spark, tmp_path):
     for name, texts in {"b": ["third"], "a": ["first", "second"]}.items():
         dates = pa.array([START] * len(texts), pa.timestamp("us", "UTC"))
-        pq.write_table(pa.table({"original_text": texts, "sentiment": ["high"] * len(texts), "date": dates}), tmp_path / f"{name}.parquet")
+        pq.write_table(
+            pa.table({"original_text": texts, "sentiment": ["high"] * len(texts), "date": dates}),
+            tmp_path / f"{name}.parquet",
+        )
     posts = keyed(read_posts(spark, str(tmp_path)), "post_id")
     assert {number: row["original_text"] for number, row in posts.items()} == {1: "first", 2: "second", 3: "third"}
     assert [posts[1][name] for name in ("sentiment", "url", "date")] == [None, None, "2025-03-04 00:00:00"]
@@ -167,12 +197,22 @@ def test_posts_may_lack_ids_and_columns(spark, tmp_path):
 
 def test_json_has_no_nan(spark, tmp_path):
     write_json(frame(spark, [(float("nan"), float("-inf"), 0.5)], "a double, b double, c double"), str(tmp_path), "out")
-    assert json.loads("".join(part.read_text() for part in tmp_path.glob("out/*.json"))) == {"a": None, "b": None, "c": 0.5}
+    assert json.loads("".join(part.read_text() for part in tmp_path.glob("out/*.json"))) == {
+        "a": None, "b": None, "c": 0.5
+    }
 
 
 def test_the_heatmap_matrix_takes_any_platform_name(spark, tmp_path):
-    posts = [("en", "a.example", "t", "High", 0.7), ("en", "a.example", "u", "Review", 0.5), ("", "language", "t", "High", 0.7)]
-    scored = frame(spark, posts, "language string, platform_domain string, primary_theme string, risk_band string, risk_score double")
+    posts = [
+        ("en", "a.example", "t", "High", 0.7),
+        ("en", "a.example", "u", "Review", 0.5),
+        ("", "language", "t", "High", 0.7),
+    ]
+    scored = frame(
+        spark,
+        posts,
+        "language string, platform_domain string, primary_theme string, risk_band string, risk_score double",
+    )
     write_csv(segments.heatmap_matrix(segments.risk_heatmap(segments.segment_tallies(scored))), str(tmp_path), "matrix")
     assert csv_rows(tmp_path / "matrix") == [
         {"language / platform": "", "a.example": "0", "language": "1"},
@@ -182,8 +222,15 @@ def test_the_heatmap_matrix_takes_any_platform_name(spark, tmp_path):
 
 def test_a_burst_needs_two_deviations_and_a_hundred_posts(spark):
     def labels(*hours):
-        table = frame(spark, [(number, *hour) for number, hour in enumerate(hours)], "hour_start int, posts int, suspicious_posts int, high_posts int")
-        return [(round(row.burst_score, 6), row.burst_label) for row in sorted(timeline.campaign_burst_hours(table).collect())]
+        table = frame(
+            spark,
+            [(number, *hour) for number, hour in enumerate(hours)],
+            "hour_start int, posts int, suspicious_posts int, high_posts int",
+        )
+        return [
+            (round(row.burst_score, 6), row.burst_label)
+            for row in sorted(timeline.campaign_burst_hours(table).collect())
+        ]
 
     usual = [(100, 10, 0)] * 4
     assert labels(*usual, (100, 50, 0)) == [(0, "Normal")] * 4 + [(2, "Campaign Burst")]
@@ -192,7 +239,9 @@ def test_a_burst_needs_two_deviations_and_a_hundred_posts(spark):
 
 def test_json_predictions_agree_with_the_flat_scores(spark, small_data):
     expected = keyed(SqlEngine(small_data).rows("stream_score_messages"), "message_id")
-    documents = {row.message_id: json.loads(row.prediction) for row in live.live_prediction_records(spark, small_data).collect()}
+    documents = {
+        row.message_id: json.loads(row.prediction) for row in live.live_prediction_records(spark, small_data).collect()
+    }
     assert set(documents) == set(expected)
     for message, document in documents.items():
         assert ";".join(document["top_reasons"]) == expected[message]["top_reasons"]

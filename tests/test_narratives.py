@@ -28,9 +28,13 @@ def tangle(spark, rules, tmp_path_factory):
             told = {"english_keywords": ",".join(terms)} if number % 3 == 0 else {"original_text": " ".join(terms)}
             date = at(hours=6 * (first_slot + generator.randrange(slots))) if generator.random() < 0.95 else None
             author = generator.choice([None, " ", *[f"user{generator.randrange(900)}"] * 10])
-            posts.append(told | {"author_hash": author, "date": date, "url": generator.choice(["a.example", "b.example", None])})
+            posts.append(
+                told | {"author_hash": author, "date": date, "url": generator.choice(["a.example", "b.example", None])}
+            )
     table = posts_frame(spark, posts)
-    return post_facts(table, rules.lexicon), SqlEngine(write_data_folder(tmp_path_factory.mktemp("tangle"), rules, posts=table))
+    return post_facts(table, rules.lexicon), SqlEngine(
+        write_data_folder(tmp_path_factory.mktemp("tangle"), rules, posts=table)
+    )
 
 
 def test_families_miss_no_link(tangle):

@@ -10,12 +10,14 @@ import math
 import pytest
 
 from lurescope.operators import authors, clusters
-from lurescope.operators.context import ScoringContext, post_facts
+from lurescope.operators.context import post_facts
 from lurescope.operators.history import score_history
 from lurescope.operators.live import score_messages
 from lurescope.operators.verdict import with_verdict
+from lurescope.reports.evidence import readiness_check
 from lurescope.reports.predictions import prediction_records
 from lurescope.rulebook import LurePattern, RuleBook
+from lurescope.sources.rules import standard_scenarios
 from lurescope.sources.tables import MESSAGES_SCHEMA
 from tests.helpers import at, frame, keyed, posts_frame, records
 
@@ -36,7 +38,12 @@ def history(spark, rules):
     posts = [
         {"original_text": NOTICE, "english_keywords": "library, hours", "sentiment": 0.1, "author_hash": "reader"},
         *wave(PROMOTION, PROMOTION_KEYWORDS, "seller", ["a.example", "a.example", "b.example", "c.example"]),
-        *wave("Thanks, awesome photo!", "thanks, awesome, photo", "friend", ["a.example", "b.example", "c.example", "d.example"]),
+        *wave(
+            "Thanks, awesome photo!",
+            "thanks, awesome, photo",
+            "friend",
+            ["a.example", "b.example", "c.example", "d.example"],
+        ),
         {},
     ]
     return score_history(posts_frame(spark, posts), rules)
@@ -44,15 +51,25 @@ def history(spark, rules):
 
 MESSAGES = {
     "empty": ({}, "High", "EMPTY_TEXT"),
-    "known promotion": ({"text": PROMOTION, "english_keywords": PROMOTION_KEYWORDS}, "High", "COORDINATED_NARRATIVE_CLUSTER"),
+    "known promotion": (
+        {"text": PROMOTION, "english_keywords": PROMOTION_KEYWORDS}, "High", "COORDINATED_NARRATIVE_CLUSTER"
+    ),
     "notice": ({"text": NOTICE}, "Low", "LOW_CONTENT_RISK"),
     "short reply": ({"text": "ok"}, "Low", "SHORT_TEXT_LOW_EVIDENCE"),
     "emoji": ({"text": "🎈🎈🎈"}, "Low", "SHORT_TEXT_LOW_EVIDENCE"),
     "bare link": ({"text": "https://offers.example.com"}, "Low", "URL_ONLY_OR_LINK_ONLY"),
     "held key": ({"text": "z" * 30}, "Review", "REPEATED_CHARACTER_RUN"),
-    "turkish lure": ({"text": "Ayda 9000 TL ek gelir için kripto kanalımıza hemen katıl!"}, "High", "FINANCIAL_OR_CRYPTO_BAIT"),
-    "phishing": ({"text": "We noticed a copyright problem, so your account gets closed soon."}, "High", "PHISHING_URGENCY_THREAT"),
-    "mobilising": ({"text": "Gizli belgeler ortada, bizi susturamazsınız, hemen okuyun"}, "High", "COORDINATED_AMPLIFICATION_LANGUAGE"),
+    "turkish lure": (
+        {"text": "Ayda 9000 TL ek gelir için kripto kanalımıza hemen katıl!"}, "High", "FINANCIAL_OR_CRYPTO_BAIT"
+    ),
+    "phishing": (
+        {"text": "We noticed a copyright problem, so your account gets closed soon."}, "High", "PHISHING_URGENCY_THREAT"
+    ),
+    "mobilising": (
+        {"text": "Gizli belgeler ortada, bizi susturamazsınız, hemen okuyun"},
+        "High",
+        "COORDINATED_AMPLIFICATION_LANGUAGE",
+    ),
     "stranger": ({"text": NOTICE, "author_hash": "nobody"}, "Low", "AUTHOR_NOT_SEEN_IN_CONTEXT"),
     "blank keywords": ({"text": NOTICE, "english_keywords": " "}, "Low", "NARRATIVE_NOT_SEEN_IN_CONTEXT"),
     "one-post author": ({"author_hash": "reader"}, "Review", "EMPTY_TEXT"),
@@ -61,7 +78,9 @@ MESSAGES = {
 
 @pytest.fixture(scope="module")
 def messages(spark):
-    return frame(spark, [{"message_id": number, **case[0]} for number, case in enumerate(MESSAGES.values())], MESSAGES_SCHEMA)
+    return frame(
+        spark, [{"message_id": number, **case[0]} for number, case in enumerate(MESSAGES.values())], MESSAGES_SCHEMA
+    )
 
 
 @pytest.fixture(scope="module")
@@ -77,13 +96,17 @@ def test_a_campaign_is_coordinated_but_a_shared_greeting_is_not(history):
     for number in range(2, 6):
         assert posts[number]["coordination_risk"] == pytest.approx(0.40 + 0.35 * 3 / 4 + 0.15 * 2 / 3 + 0.10)
         assert posts[number]["label"] == "Manipulative"
-    assert [(posts[number]["coordination_risk"], posts[number]["cluster_size"]) for number in range(6, 10)] == [(0, None)] * 4
+    assert [
+        (posts[number]["coordination_risk"], posts[number]["cluster_size"]) for number in range(6, 10)
+    ] == [(0, None)] * 4
 
 
 def test_a_post_with_nothing_in_it_is_an_anomaly(history):
     post = keyed(history.posts, "post_id")[10]
     assert (post["risk_score"], post["reason_codes"]) == (0.92, "EMPTY_TEXT")
-    assert (post["language"], post["platform_domain"], post["author_hash"], post["date_ts"]) == ("unknown", "unknown", "", None)
+    assert (post["language"], post["platform_domain"], post["author_hash"], post["date_ts"]) == (
+        "unknown", "unknown", "", None
+    )
 
 
 @pytest.mark.parametrize("name", MESSAGES)
@@ -101,6 +124,11 @@ def test_live_evidence(verdicts):
     assert verdicts["mobilising"]["risk_score"] == 0.66
 
 
+def test_the_built_in_rules_pass_their_readiness_check(spark, rules, history):
+    outcomes = records(readiness_check(standard_scenarios(spark), rules, history.context))
+    assert [outcome["passed"] for outcome in outcomes] == [True] * 10
+
+
 def test_prediction_records_carry_their_measurements(messages, rules, history, verdicts):
     nested = keyed(prediction_records(messages, rules, history.context), "message_id")
     for number, flat in enumerate(verdicts.values()):
@@ -127,7 +155,9 @@ def test_strong_evidence_sets_floors(spark):
 
 def test_burst_pairs_include_exactly_five_minutes_and_cross_slots(spark, rules):
     seconds = [299, 299, 301, 601, 901.001, 5000]
-    posts = [{"author_hash": "a", "date": at(second)} for second in seconds] + [{"author_hash": "a"}, {"author_hash": " "}, {}]
+    posts = [{"author_hash": "a", "date": at(second)} for second in seconds] + [
+        {"author_hash": "a"}, {"author_hash": " "}, {}
+    ]
     profiles = keyed(authors.author_profiles(post_facts(posts_frame(spark, posts), rules.lexicon)), "author_hash")
     assert set(profiles) == {"a", " "}
     assert [profiles["a"][name] for name in ("post_count", "burst_pairs", "median_gap_seconds")] == [7, 3, 300]
@@ -135,8 +165,12 @@ def test_burst_pairs_include_exactly_five_minutes_and_cross_slots(spark, rules):
 
 
 def test_a_sample_is_judged_by_whole_table_volume(spark, rules):
-    sample = posts_frame(spark, [{"author_hash": name, "original_text": name} for name in ("busy", "b", "c", "d", "unlisted")])
-    counts = frame(spark, [("busy", 500), ("b", 1), ("c", 1), ("d", 4)], "author_hash string, author_post_count_full bigint")
+    sample = posts_frame(
+        spark, [{"author_hash": name, "original_text": name} for name in ("busy", "b", "c", "d", "unlisted")]
+    )
+    counts = frame(
+        spark, [("busy", 500), ("b", 1), ("c", 1), ("d", 4)], "author_hash string, author_post_count_full bigint"
+    )
     posts = keyed(score_history(sample, rules, full_author_counts=counts).posts, "author_hash")
     assert posts["busy"]["author_risk"] == pytest.approx(0.35 * 0.6)
     assert posts["busy"]["risk_score"] == pytest.approx((0.35 * posts["busy"]["content_risk"] + 0.30 * 0.21) / 0.65)
@@ -147,7 +181,10 @@ def test_a_sample_is_judged_by_whole_table_volume(spark, rules):
 def test_the_edges_of_coordination(spark, rules):
     def story(keywords, names, last_date):
         dates = [at(), None, None, last_date] if last_date else [None] * 4
-        return [{"english_keywords": keywords, "author_hash": name, "date": date} for name, date in zip(names, dates, strict=False)]
+        return [
+            {"english_keywords": keywords, "author_hash": name, "date": date}
+            for name, date in zip(names, dates, strict=False)
+        ]
 
     posts = [
         *story("exactly, three days", "abca", at(hours=72)),
@@ -158,7 +195,9 @@ def test_the_edges_of_coordination(spark, rules):
         *story("only, three posts", "abc", at()),
     ]
     found = keyed(clusters.find_clusters(post_facts(posts_frame(spark, posts), rules.lexicon)), "narrative_signature")
-    assert {name: row["window_hours"] for name, row in found.items()} == {"kw:exactly|three days": 72, "kw:undated|wholly": 0}
+    assert {name: row["window_hours"] for name, row in found.items()} == {
+        "kw:exactly|three days": 72, "kw:undated|wholly": 0
+    }
 
 
 def test_cluster_scores(spark):
@@ -168,17 +207,21 @@ def test_cluster_scores(spark):
         (4, 3, 2, 3, 71.81777777777778, 0.657958984375, 0.5973974609375),
         (37, 19, 1, 2, 49.3275, 0.797687645919229, 0.7892191147980726),
     ]
-    schema = "cluster_size int, authors int, platforms int, signature_term_count int, window_hours double, risk double, confidence double"
+    schema = (
+        "cluster_size int, authors int, platforms int, signature_term_count int, window_hours double, "
+        "risk double, confidence double"
+    )
     for row in records(clusters.score_clusters(frame(spark, known, schema), large_size=1)):
-        assert (row["coordination_risk"], row["cluster_confidence_score"]) == pytest.approx((row["risk"], row["confidence"]), abs=1e-14)
+        assert (row["coordination_risk"], row["cluster_confidence_score"]) == pytest.approx(
+            (row["risk"], row["confidence"]), abs=1e-14
+        )
     [among_giants] = records(clusters.score_clusters(frame(spark, known[:1], schema), large_size=80))
     assert among_giants["size_signal"] == pytest.approx(math.log(3) / math.log(27))
 
 
 def test_a_rule_book_may_be_empty(spark, history, messages):
     bare = RuleBook(history.rules.lexicon._replace(call_to_action=(), stopword=(), weak=()), (), ())
-    context = ScoringContext(history.context.authors, history.context.clusters)
-    scored = keyed(prediction_records(messages, bare, context), "message_id")
+    scored = keyed(prediction_records(messages, bare, history.context), "message_id")
     assert scored[list(MESSAGES).index("phishing")]["risk_band"] == "Low"
 
 

@@ -56,15 +56,25 @@ def history(spark, small_data):
 
 
 JOBS = {
-    "stream_score_messages": ("live_posts", lambda spark, folder, past: MessageVerdicts(spark, folder, past.rules, past.context)),
-    "stream_hourly_risk": ("live_posts", lambda spark, folder, past: HourlyRisk(spark, folder, past.rules, past.context)),
+    "stream_score_messages": (
+        "live_posts", lambda spark, folder, past: MessageVerdicts(spark, folder, past.rules, past.context)
+    ),
+    "stream_hourly_risk": (
+        "live_posts", lambda spark, folder, past: HourlyRisk(spark, folder, past.rules, past.context)
+    ),
     "stream_burst_alerts": (
         "live_posts",
-        lambda spark, folder, past: BurstAlerts(spark, folder, past.rules, past.context, burst_baseline(hourly_risk(past.posts))),
+        lambda spark, folder, past: BurstAlerts(
+            spark, folder, past.rules, past.context, burst_baseline(hourly_risk(past.posts))
+        ),
     ),
     "stream_author_bursts": ("posts", lambda spark, folder, past: AuthorBursts(spark, folder)),
-    "stream_narrative_windows": ("posts", lambda spark, folder, past: NarrativeWindows(spark, folder, past.rules.lexicon)),
-    "stream_uploaded_files": ("upload_files", lambda spark, folder, past: UploadDesk(spark, folder, past.rules, past.context)),
+    "stream_narrative_windows": (
+        "posts", lambda spark, folder, past: NarrativeWindows(spark, folder, past.rules.lexicon)
+    ),
+    "stream_uploaded_files": (
+        "upload_files", lambda spark, folder, past: UploadDesk(spark, folder, past.rules, past.context)
+    ),
 }
 
 
@@ -105,7 +115,9 @@ def test_a_late_post_joins_two_sessions_even_if_the_rewrite_is_torn(spark, tmp_p
         inbox.deliver(posts(0), job)
 
     [session] = records(inbox.resume(job))
-    assert (session["session_start"], session["session_end"]) == (START - timedelta(seconds=400), START + timedelta(seconds=310))
+    assert (session["session_start"], session["session_end"]) == (
+        START - timedelta(seconds=400), START + timedelta(seconds=310)
+    )
     assert (session["posts"], session["burst_pairs"]) == (5, 4)
     assert spark.read.parquet(f"{tmp_path}/job/sessions").count() == 1
 
@@ -116,7 +128,9 @@ def test_an_alert_is_raised_once_and_only_when_its_hour_has_closed(spark, rules,
         rows = [{"message_id": number, "received_at": received, "date": at(hours=posted_hour)} for number in ids]
         return frame(spark, rows, MESSAGES_SCHEMA).toArrow()
 
-    baseline = burst_baseline(frame(spark, [(100, 5, 1), (100, 9, 3)], "posts int, suspicious_posts int, high_posts int"))
+    baseline = burst_baseline(
+        frame(spark, [(100, 5, 1), (100, 9, 3)], "posts int, suspicious_posts int, high_posts int")
+    )
     inbox = Inbox(tmp_path)
     job = BurstAlerts(spark, str(tmp_path / "job"), rules, load_context(spark, str(tmp_path / "none")), baseline)
 

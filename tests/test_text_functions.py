@@ -50,7 +50,9 @@ def test_text_forms(measured):
 def test_signatures(measured, rules):
     for row in measured:
         by_text = brute_force.signature(brute_force.words(row["original_text"]), rules.lexicon.stopword, 10)
-        by_keywords = brute_force.signature(brute_force.keyword_entries(row["english_keywords"]), rules.lexicon.stopword, 8)
+        by_keywords = brute_force.signature(
+            brute_force.keyword_entries(row["english_keywords"]), rules.lexicon.stopword, 8
+        )
         terms = list(filter(None, (by_keywords or by_text).split("|")))
         assert (row["text_signature"], row["keyword_signature"]) == (by_text, by_keywords)
         assert row["narrative_signature"] == (f"kw:{by_keywords}" if by_keywords else by_text and f"tx:{by_text}")
@@ -64,7 +66,9 @@ def test_token_statistics(measured, rules):
         assert (row["word_count"], row["unique_word_count"]) == (len(tokens), len(set(tokens)))
         assert row["repetition_ratio"] == pytest.approx(1 - len(set(tokens)) / len(tokens) if tokens else 0)
         assert row["max_token_share"] == (max(map(tokens.count, tokens)) / len(tokens) if tokens else 0)
-        assert row["call_to_action_count"] == sum(token.strip("#@$") in rules.lexicon.call_to_action for token in tokens)
+        assert row["call_to_action_count"] == sum(
+            token.strip("#@$") in rules.lexicon.call_to_action for token in tokens
+        )
 
 
 def test_shape_and_links(measured):
@@ -74,9 +78,13 @@ def test_shape_and_links(measured):
         assert (row["char_len"], row["stripped_char_len"]) == (len(text), len(text.strip()))
         assert row["punctuation_count"] == text.count("!") + text.count("?")
         assert (row["uppercase_ratio"], row["digit_ratio"]) == (capitals / max(letters, 1), digits / max(len(text), 1))
-        assert row["repeated_char_run"] == any(char * 5 in text for char in set(text) if char.isascii() and char.isalnum())
+        assert row["repeated_char_run"] == any(
+            char * 5 in text for char in set(text) if char.isascii() and char.isalnum()
+        )
         assert row["url_count"] == len(brute_force.LINK.findall(text))
-        assert (row["hashtag_count"], row["mention_count"]) == (len(re.findall(r"#\w", text)), len(re.findall(r"@\w", text)))
+        assert (row["hashtag_count"], row["mention_count"]) == (
+            len(re.findall(r"#\w", text)), len(re.findall(r"@\w", text))
+        )
 
 
 def test_ngram_ids(measured, rules):
@@ -87,8 +95,14 @@ def test_ngram_ids(measured, rules):
 
 
 def test_lure_hits_are_those_of_a_plain_search(spark, rules):
-    phrases = [phrase for pattern in rules.patterns for phrase in re.findall(r"(?<=[(|])[\w ']+(?=[|)])", pattern.pattern_regex)]
-    styled = [f"{one.upper()}, {other}x\n{other.title()}" for one, other in zip(phrases, reversed(phrases), strict=True)]
+    phrases = [
+        phrase
+        for pattern in rules.patterns
+        for phrase in re.findall(r"(?<=[(|])[\w ']+(?=[|)])", pattern.pattern_regex)
+    ]
+    styled = [
+        f"{one.upper()}, {other}x\n{other.title()}" for one, other in zip(phrases, reversed(phrases), strict=True)
+    ]
     texts = [None, "", "ｗａｌｌｅｔ", "𝐖𝐀𝐋𝐋𝐄𝐓", "account\nclosed", "account now closed", "made $1,200", *phrases, *styled]
     posts = posts_frame(spark, [{"original_text": text} for text in texts])
     for row in records(measure_posts(posts, rules)):
@@ -104,7 +118,9 @@ def test_hostile_texts_take_neither_quadratic_time_nor_deep_stacks(spark, rules)
     texts.append(" ".join(f"word{number % 50_000}" for number in range(150_000)))
     posts = posts_frame(spark, [{"original_text": text, "english_keywords": text} for text in texts]).repartition(7)
     started = time.monotonic()
-    measures = measure_posts(posts, rules).select("text_signature", "keyword_signature", "max_token_share", "url_count", "lure_hits")
+    measures = measure_posts(posts, rules).select(
+        "text_signature", "keyword_signature", "max_token_share", "url_count", "lure_hits"
+    )
     assert len(records(measures)) == len(texts)
     assert time.monotonic() - started < 90
 
@@ -132,7 +148,9 @@ def test_dates_are_read_as_utc_or_not_at_all(spark):
         "2025-03-09T02:30:00": datetime(2025, 3, 9, 2, 30),
         "2025-03-04": datetime(2025, 3, 4),
     }
-    unreadable = [None, "", "2025", "2025-03", "12:30:00", "now", "2025-3-4", "2025-02-30T00:00:00Z", "2025-03-04 10:00:00 PST"]
+    unreadable = [
+        None, "", "2025", "2025-03", "12:30:00", "now", "2025-3-4", "2025-02-30T00:00:00Z", "2025-03-04 10:00:00 PST"
+    ]
     assert applied(spark, parse_instant, [*readable, *unreadable]) == [*readable.values(), *[None] * len(unreadable)]
 
 
@@ -144,9 +162,11 @@ def test_hours_and_days_are_utc(spark):
 
 
 def test_preview_and_column_key(spark):
-    texts = [None, " a \n b ", "0123456789", "0123456789x"]
+    texts = [None, " a \n\u2003b ", "0123456789", "0123456789x"]
     assert applied(spark, lambda text: preview(text, 10), texts) == ["", "a b", "0123456789", "0123456..."]
-    assert applied(spark, column_key, [" User-ID ", "DİL", "Gönderi  Metni", "???"]) == ["user_id", "dil", "gonderi_metni", ""]
+    assert applied(spark, column_key, [" User-ID ", "DİL", "Gönderi  Metni", "???"]) == [
+        "user_id", "dil", "gonderi_metni", ""
+    ]
 
 
 def test_float_noise_moves_no_score_across_a_boundary(spark):

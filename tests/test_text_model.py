@@ -67,7 +67,9 @@ def expected_weights(labels, features):
 
 
 def test_features(spark, data_dir, features):
-    expected = [{"post_id": post, "feature_ids": sorted(ids), "feature_count": len(ids)} for post, ids in features.items()]
+    expected = [
+        {"post_id": post, "feature_ids": sorted(ids), "feature_count": len(ids)} for post, ids in features.items()
+    ]
     assert_same(queries.hashed_ngram_features(spark, data_dir), expected)
 
 
@@ -89,7 +91,14 @@ def test_scores(spark, data_dir, lexicon, expected_weights):
         ids = brute_force.feature_ids(row["text"], lexicon.stopword)
         weight = mean(weights.get(feature, 0.0) for feature in ids) if ids else None
         risk = 1 / (1 + math.exp(-weight)) if ids else None
-        expected.append({"message_id": row["message_id"], "feature_count": len(ids), "mean_weight": weight, "nlp_raw_text_risk": risk})
+        expected.append(
+            {
+                "message_id": row["message_id"],
+                "feature_count": len(ids),
+                "mean_weight": weight,
+                "nlp_raw_text_risk": risk,
+            }
+        )
     assert_same(queries.text_model_scores(spark, data_dir), expected)
 
 
@@ -97,7 +106,9 @@ def test_the_model_ranks_posts_it_has_not_seen(posts, labels, lexicon):
     model = train_model(labels.where("hash(post_id) < 0"), posts, lexicon).model
     held_out = with_text_forms(posts.join(labels.where("hash(post_id) >= 0"), "post_id"))
     scores = model_scores(held_out, ["post_id", "pseudo_label"], model, lexicon).collect()
-    positive, negative = ([row.mean_weight for row in scores if row.pseudo_label == name] for name in ("positive", "negative"))
+    positive, negative = (
+        [row.mean_weight for row in scores if row.pseudo_label == name] for name in ("positive", "negative")
+    )
     assert mean(high > low for high in positive for low in negative) > 0.9
 
 
@@ -105,7 +116,9 @@ def test_a_refused_training_retires_the_earlier_model(spark, posts, labels, lexi
     save_training(train_model(labels, posts, lexicon, max_docs_per_class=50), str(tmp_path))
     assert load_model(spark, str(tmp_path)).scale == 1.0
     [metadata] = records(save_training(train_model(labels, posts, lexicon, max_docs_per_class=49), str(tmp_path)))
-    assert (metadata["trained"], metadata["train_docs_per_class"], metadata["positive_doc_features"]) == (False, 49, None)
+    assert (
+        metadata["trained"], metadata["train_docs_per_class"], metadata["positive_doc_features"]
+    ) == (False, 49, None)
     assert load_model(spark, str(tmp_path)) is None
 
 
@@ -113,9 +126,16 @@ def test_a_refused_training_retires_the_earlier_model(spark, posts, labels, lexi
 def test_the_model_raises_only_what_the_rules_already_doubt(spark, rules, tmp_path, opinion, floor):
     calm = "a quiet walk along the river before dinner"
     texts = {"calm": calm, "excited": calm + "!", "no words": "🎈"}
-    weights = [(feature, math.log(opinion / (1 - opinion))) for feature in brute_force.feature_ids(calm, rules.lexicon.stopword)]
-    context = replace(load_context(spark, str(tmp_path)), model=TextModel(frame(spark, weights, "feature_id int, weight double")))
-    scored = keyed(score_messages(frame(spark, texts.items(), "message_id string, text string"), rules, context), "message_id")
+    weights = [
+        (feature, math.log(opinion / (1 - opinion)))
+        for feature in brute_force.feature_ids(calm, rules.lexicon.stopword)
+    ]
+    context = replace(
+        load_context(spark, str(tmp_path)), model=TextModel(frame(spark, weights, "feature_id int, weight double"))
+    )
+    scored = keyed(
+        score_messages(frame(spark, texts.items(), "message_id string, text string"), rules, context), "message_id"
+    )
 
     assert (scored["calm"]["nlp_raw_text_risk"], scored["calm"]["nlp_text_risk"]) == (pytest.approx(opinion), None)
     assert scored["calm"]["risk_score"] == scored["calm"]["rule_content_risk"]
