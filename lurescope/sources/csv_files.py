@@ -86,11 +86,12 @@ def _find_header(spark: SparkSession, path: str, csv_format: _Format, no_header:
 
 
 def _reader(spark: SparkSession, csv_format: _Format) -> DataFrameReader:
-    # Naming the line end stops the parser from rewriting line breaks inside quotes.
+    # Left to its defaults, the parser rewrites line breaks inside quotes and takes NUL for an escape.
     return spark.read.options(
         sep=csv_format.separator,
         lineSep=csv_format.line_end,
         multiLine=True,
+        charToEscapeQuoteEscaping='"',
         unescapedQuoteHandling="RAISE_ERROR",
         **CSV_DIALECT,
     )

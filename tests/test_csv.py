@@ -21,28 +21,7 @@ BOTH_READERS = pytest.mark.parametrize("limit", [WHOLE_FILE_BYTES, 0], ids=["who
 
 def awkward_rows(count, width, seed):
     generator = random.Random(seed)
-    pieces = [
-        '"',
-        '""',
-        '",',
-        ',"',
-        ",",
-        ";",
-        "|",
-        "\t",
-        "\n",
-        "\n\n",
-        "\r\n",
-        "\r",
-        "\\",
-        '\\"',
-        " ",
-        "#",
-        "null",
-        "007",
-        "çay",
-        "🔥",
-    ]
+    pieces = ['""', '",', ',"', "\n\n", "\r\n", '\\"', "null", "007", "çay", *'",;|\t\n\r\\ #\x00🔥']
     return [
         ["".join(generator.choices(pieces, k=generator.choice([0, 1, 3, 12]))) for _ in range(width)]
         for _ in range(count)
