@@ -22,14 +22,14 @@ _SHORTHANDS = {
 }
 
 
-def completed(select: str) -> str:
-    """Put a WITH clause before ``select`` that defines every relation it needs."""
+def completed(select: str, **further: str) -> str:
+    """Put a WITH clause before ``select`` that defines every relation it needs, ``further`` ones too."""
     definitions: dict[str, str] = {}
     begun: set[str] = set()
 
     def define_sources(sql: str) -> None:
         for name in re.findall(r"(?:FROM|JOIN)\s+(\w+)", sql):
-            body = None if name in begun else _body(name)
+            body = None if name in begun else further.get(name) or _body(name)
             if body is not None:
                 begun.add(name)
                 define_sources(body)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from lurescope.functions.ngrams import HASH_DIM
 from lurescope.operators.context import ScoringContext
-from lurescope.operators.text_model import TextModel, Training
+from lurescope.operators.text_model import WEIGHTS_SCHEMA, TextModel, Training
 from lurescope.sources.sinks import read_table, write_table
+from lurescope.toolkit.files import exists
 from lurescope.toolkit.frames import empty_table
 from lurescope.toolkit.parallel import run_together
 
@@ -41,20 +42,17 @@ def load_context(spark: SparkSession, folder: str) -> ScoringContext:
         stored = read_table(spark, folder, name)
         return empty_table(spark, _ESSENTIALS[name]) if stored is None else stored
 
-    return ScoringContext(
-        *run_together(spark, lambda: table(AUTHORS), lambda: table(CLUSTERS), lambda: load_model(spark, folder))
-    )
+    authors, clusters = run_together(spark, lambda: table(AUTHORS), lambda: table(CLUSTERS))
+    return ScoringContext(authors, clusters, load_model(spark, folder))
 
 
 def save_training(training: Training, folder: str) -> DataFrame:
-    """Store the model, if one was trained, and in any case the metadata, which is returned.
-
-    The metadata is written last and decides whether there is a model, so weights that an earlier
-    run left behind are never used by mistake.
-    """
-    model = training.model
+    """Store the model and its metadata, which is returned. A refused training empties any earlier model."""
+    spark, model = training.summary.sparkSession, training.model
     if model is not None:
         write_table(model.weights, folder, MODEL_WEIGHTS)
+    elif exists(spark, f"{folder}/{MODEL_WEIGHTS}"):
+        write_table(empty_table(spark, WEIGHTS_SCHEMA), folder, MODEL_WEIGHTS)
     scale = F.lit(None if model is None else model.scale).cast("double")
     return write_table(training.summary.withColumn("scale", scale), folder, MODEL_METADATA)
 

@@ -1,4 +1,4 @@
-"""Left joins of many rows to per-key tables, safe when a few keys hold most of the rows."""
+"""Joins of rows to per-key tables that stay cheap and balanced whatever the sizes and the skew."""
 
 from __future__ import annotations
 
@@ -12,28 +12,30 @@ from pyspark.sql import functions as F
 from lurescope.toolkit.frames import literal_table
 from lurescope.toolkit.parallel import estimated_bytes
 
-# A hot key is cut into slices of at most this share of an average shuffle partition.
-_SLICE_SHARE = 0.25
+# A hot key is cut into slices so small that an average shuffle partition holds this many.
+_SLICES_PER_PARTITION = 4
+_SAMPLED_ROWS_PER_SLICE = 200
 
 
 def lookup(rows: DataFrame, ids: Sequence[str], **tables: DataFrame) -> DataFrame:
     """Add the columns of each table to ``rows``; they are null where a row's key is not listed.
 
-    Each keyword names a key column and gives a table with one row per key. A table under Spark's
-    broadcast limit is joined plainly, and Spark broadcasts it. For a larger one the hot keys of
-    ``rows`` are counted first: their rows are salted by ``ids``, which must tell rows apart, and
-    only their table rows are copied to each slice. Counting scans ``rows`` again, so pass a stored
-    table.
+    Each keyword names a key column and gives a table with one row per key. ``ids`` tell the rows
+    apart. ``rows`` may be scanned more than once and should be stored. How each join runs depends
+    on what is under Spark's broadcast limit:
+
+    - the table: Spark broadcasts it;
+    - only the rows' keys, as in a micro-batch: they filter the table, which is never shuffled whole;
+    - neither: both are shuffled, with the rows of hot keys spread over many tasks.
     """
     joined = rows
     for key, table in tables.items():
-        slices = None if _fits_broadcast(table) else _hot_key_slices(rows, key)
-        if slices is None:
+        if _fits_broadcast(table):
             joined = joined.join(table, key, "left")
+        elif _fits_broadcast(rows.select(key)):
+            joined = joined.join(table.join(rows.select(key), key, "left_semi"), key, "left")
         else:
-            salted = _with_slices(joined, key, slices).withColumn("_salt", F.pmod(F.hash(*ids), "_slices"))
-            copies = _with_slices(table, key, slices).withColumn("_salt", F.expr("explode(sequence(0, _slices - 1))"))
-            joined = salted.drop("_slices").join(copies.drop("_slices"), [key, "_salt"], "left").drop("_salt")
+            joined = _salted_join(joined, table, key, ids, _hot_key_slices(rows, key))
     return joined
 
 
@@ -44,27 +46,43 @@ def matching(rows: DataFrame, ids: Sequence[str], **tables: DataFrame) -> DataFr
     return lookup(rows, ids, **marked).where(" AND ".join(marks)).drop(*marks)
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    limit = _sql_settings(table).autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= max(limit, 0)
+def unlisted(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows whose unique ``key`` is not in the table. Few rows cost a scan of it, but no shuffle."""
+    keys = rows.select(key)
+    return rows.join(table.join(keys, key, "left_semi") if _fits_broadcast(keys) else table, key, "left_anti")
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, key: str, ids: Sequence[str], slices: dict[int, int]) -> DataFrame:
+    """Deal each hot key's rows out to its slices, and copy only that key's table row to each of them."""
+    if not slices:
+        return rows.join(table, key, "left")
+    listed = F.broadcast(literal_table(rows.sparkSession, slices.items(), "_key_hash bigint, _slices int"))
 
+    def with_slices(side: DataFrame) -> DataFrame:
+        hashed = side.withColumn("_key_hash", F.xxhash64(key))
+        return hashed.join(listed, "_key_hash", "left").drop("_key_hash").fillna({"_slices": 1})
 
-def _hot_key_slices(rows: DataFrame, key: str) -> DataFrame | None:
-    """The number of slices for each key that would overload a partition; None if there is no such key.
+    salted = with_slices(rows).withColumn("_salt", F.pmod(F.hash(*ids), "_slices")).drop("_slices")
+    copies = with_slices(table).withColumn("_salt", F.expr("explode(sequence(0, _slices - 1))")).drop("_slices")
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
-    At most ``partitions / _SLICE_SHARE`` keys can be that frequent, which bounds what is collected
-    and broadcast. Keys are listed by hash; a collision merely salts one key too many.
+
+def _hot_key_slices(rows: DataFrame, key: str) -> dict[int, int]:
+    """How many slices each key needs that has more than one slice's worth of rows, by key hash.
+
+    There are no more such keys than slices in all, a few per partition. They are found in a sample;
+    that, or a hash collision, can only change how evenly the join runs, never its result.
     """
-    partitions = _sql_settings(rows).numShufflePartitions()
-    slice_rows = max(rows.count() * _SLICE_SHARE / partitions, 1)
-    hot = rows.groupBy(F.xxhash64(key)).count().where(F.col("count") > slice_rows).collect()
-    slices = [(key_hash, math.ceil(count / slice_rows)) for key_hash, count in hot]
-    return literal_table(rows.sparkSession, slices, "_key_hash bigint, _slices int") if slices else None
+    all_slices = _sql_settings(rows).numShufflePartitions() * _SLICES_PER_PARTITION
+    slice_rows = max(rows.count() / all_slices, 1)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / slice_rows)
+    counts = rows.select(F.xxhash64(key).alias("key_hash")).sample(fraction, seed=0).groupBy("key_hash").count()
+    hot = counts.where(F.col("count") > slice_rows * fraction).orderBy(F.desc("count")).take(all_slices)
+    return {key_hash: math.ceil(count / (slice_rows * fraction)) for key_hash, count in hot}
 
 
-def _with_slices(rows: DataFrame, key: str, slices: DataFrame) -> DataFrame:
-    hashed = rows.withColumn("_key_hash", F.xxhash64(key))
-    return hashed.join(F.broadcast(slices), "_key_hash", "left").drop("_key_hash").fillna({"_slices": 1})
+def _fits_broadcast(table: DataFrame) -> bool:
+    return estimated_bytes(table) <= max(_sql_settings(table).autoBroadcastJoinThreshold(), 0)
 
 
 def _sql_settings(rows: DataFrame) -> JavaObject:

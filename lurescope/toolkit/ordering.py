@@ -63,8 +63,12 @@ def running(
 
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Number the rows of each group from 1; without keys, number the whole table."""
-    return running(rows, keys, order, sums={name: F.lit(1)})
+    """Number the rows of each group from 1; without keys, number the whole table with a single shuffle."""
+    if keys:
+        return running(rows, keys, order, sums={name: F.lit(1)})
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = ordered.withColumns({"_file": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
+    return numbered_across_files(stage(placed), name)
 
 
 def numbered_across_files(rows: DataFrame, name: str) -> DataFrame:

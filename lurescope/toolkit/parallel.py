@@ -26,7 +26,8 @@ def spread(rows: DataFrame, *ids: str) -> DataFrame:
     Text features cost far more than a shuffle of so little data. Larger inputs are left as they are.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(rows)
+    # The planner multiplies the sizes of joined tables, so their sum is often the better estimate.
+    size = min(estimated_bytes(rows), _scanned_bytes(rows))
     if not _MIN_TASK_BYTES < size < cores * _ROW_GROUP_BYTES:
         return rows
     return rows.repartition(min(cores, size // _MIN_TASK_BYTES + 1), *ids)
@@ -37,3 +38,8 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]
+
+
+def _scanned_bytes(rows: DataFrame) -> int:
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(scans.apply(position).stats().sizeInBytes()) for position in range(scans.size()))
