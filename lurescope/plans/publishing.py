@@ -30,5 +30,8 @@ def publish_by_day(
         rows = rows.where(F.col("post_day").isin(list(days)))
     if resume:
         rows = rows.where(~F.col("post_day").isin(table.days()))
+    elif days is not None:
+        for day_without_posts in set(days).intersection(table.days()).difference(table.days_of(rows)):
+            table.empty_day(day_without_posts)
     table.replace_days(rows)
     return table.read()

@@ -179,6 +179,9 @@ def test_publishing_replaces_whole_days_and_resumes(spark, small_data, tmp_path)
     assert_same(timeline.risk_by_period(publish_by_day(scored, str(tmp_path), days=[day]), "post_day"), expected)
     assert {folder for folder, _ in files().items() ^ finished.items()} == {f"post_day={day}"}
 
+    corrected = publish_by_day(scored.where("date_ts IS NOT NULL"), str(tmp_path), days=["undated"])
+    assert corrected.count() == sum(row["posts"] for row in expected if row["post_day"] != "undated")
+
 
 def test_posts_may_lack_ids_and_columns(spark, tmp_path):
     for name, texts in {"b": ["third"], "a": ["first", "second"]}.items():
