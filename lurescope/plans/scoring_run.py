@@ -21,7 +21,7 @@ from lurescope.sources.tables import SCENARIOS_SCHEMA, read_posts
 from lurescope.toolkit.frames import empty_table, side_by_side
 from lurescope.toolkit.parallel import run_together
 from lurescope.toolkit.sampling import DEFAULT_SEED, draw
-from lurescope.toolkit.scratch import scratch_scope
+from lurescope.toolkit.scratch import scratch_scope, stage
 
 SCORED_POSTS = "scored_posts"
 RUN_SUMMARY = "run_summary"
@@ -55,15 +55,15 @@ def run_full_scoring(
     afterwards serve as the context of batch and stream jobs, and a rerun replaces its outputs.
     Returns the summary as read back from the folder.
     """
-    keep = (*examples.EXPORT_COLUMNS, *contributions.CONTENT_COLUMNS, "psychological_triggers")
+    keep = (*contributions.CONTENT_COLUMNS, "psychological_triggers")
     cases = empty_table(spark, SCENARIOS_SCHEMA) if scenarios is None else scenarios
     with scratch_scope(spark):
-        history = _score(read_posts(spark, posts_path), rules, keep, sample_size, use_full_author_counts).stored()
+        history = _score(read_posts(spark, posts_path), rules, sample_size, use_full_author_counts, keep=keep).stored()
         model_metadata, reports, *_ = run_together(
             spark,
             lambda: train_and_store_model(history, output_folder),
             lambda: _write_reports(history, cases, output_folder),
-            lambda: write_table(examples.analyst_export(history.posts), output_folder, SCORED_POSTS),
+            lambda: write_table(examples.analyst_export(history), output_folder, SCORED_POSTS),
             lambda: save_context(history.context, output_folder),
         )
         if csv_reports:
@@ -90,8 +90,8 @@ def run_sampled_scoring(
     posts = read_posts(spark, posts_path)
     volumes = ("author_post_count AS author_post_count_sample", "author_post_count_full")
     with scratch_scope(spark):
-        history = _score(posts, rules, examples.EXPORT_COLUMNS, sample_size, use_full_author_counts, seed)
-        export = examples.analyst_export(history.posts, *volumes)
+        history = _score(posts, rules, sample_size, use_full_author_counts, seed=seed)
+        export = examples.analyst_export(history, *volumes)
         stored, _ = run_together(
             spark,
             lambda: write_table(export, output_folder, SCORED_POSTS),
@@ -108,15 +108,16 @@ def train_and_store_model(history: ScoredHistory, folder: str) -> DataFrame:
 def _score(
     posts: DataFrame,
     rules: RuleBook,
-    keep: Sequence[str],
     sample_size: int | None,
     use_full_author_counts: bool,
+    *,
+    keep: Sequence[str] = (),
     seed: int = DEFAULT_SEED,
 ) -> ScoredHistory:
     if sample_size is None:
         return score_history(posts, rules, keep=keep, for_analysts=True)
     full_counts = raw_author_counts(posts) if use_full_author_counts else None
-    sample = draw(posts, "post_id", sample_size, seed)
+    sample = stage(draw(posts, "post_id", sample_size, seed).hint("rebalance"))
     return score_history(sample, rules, keep=keep, full_author_counts=full_counts, for_analysts=True)
 
 

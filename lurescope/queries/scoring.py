@@ -9,7 +9,7 @@ from lurescope.operators.verdict import SCORE_COLUMNS
 from lurescope.plans.publishing import publish_by_day
 from lurescope.plans.scoring_run import SCORED_POSTS, run_full_scoring, run_sampled_scoring
 from lurescope.queries import inputs
-from lurescope.reports.examples import EXPORT_COLUMNS, analyst_export
+from lurescope.reports.examples import analyst_export
 from lurescope.reports.timeline import risk_by_period
 from lurescope.sources.rules import read_rules
 from lurescope.sources.sinks import write_table
@@ -43,8 +43,7 @@ def score_long_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_scored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the analyst's table of all posts, riskiest first, and read it back."""
-    scored = inputs.history(spark, data_dir, *EXPORT_COLUMNS).posts
-    return write_table(analyst_export(scored), scratch_path(spark), SCORED_POSTS)
+    return write_table(analyst_export(inputs.history(spark, data_dir)), scratch_path(spark), SCORED_POSTS)
 
 
 def publish_daily_scores(spark: SparkSession, data_dir: str) -> DataFrame:

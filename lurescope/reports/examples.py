@@ -18,9 +18,6 @@ from lurescope.toolkit.frames import literal_table, union_all
 from lurescope.toolkit.ordering import numbered, top
 from lurescope.toolkit.scratch import stage
 
-# What ``score_history`` has to keep for ``analyst_export``.
-EXPORT_COLUMNS = ("date", "english_keywords", "original_text_preview")
-
 _READABLE = "stripped_char_len >= 35 AND has_text_signature"
 _CASE_PREVIEW_LENGTH = 420
 _FINANCIAL_REASONS = ("FINANCIAL_OR_CRYPTO_BAIT", "TRADING_BOT_BAIT", "MARKET_MANIPULATION_BAIT")
@@ -28,9 +25,10 @@ _FINANCIAL_REASONS = ("FINANCIAL_OR_CRYPTO_BAIT", "TRADING_BOT_BAIT", "MARKET_MA
 _PRESSURE_REASONS = ("SOCIAL_PROOF_TRIGGER", "AUTHORITY_IMPERSONATION", "LOSS_AVERSION_TRIGGER", "FOMO_TRIGGER")
 
 
-def analyst_export(scored: DataFrame, *extra_columns: str) -> DataFrame:
+def analyst_export(history: ScoredHistory, *extra_columns: str) -> DataFrame:
     """All scored posts, riskiest first, with their reasons, cluster facts and the start of their text."""
-    return scored.selectExpr(
+    texts = clean_attributes(history.source).select("post_id", "date", "english_keywords", "original_text_preview")
+    export = history.posts.join(texts, "post_id").selectExpr(
         "post_id",
         "risk_score",
         "risk_band",
@@ -56,7 +54,8 @@ def analyst_export(scored: DataFrame, *extra_columns: str) -> DataFrame:
         "english_keywords",
         "original_text_preview",
         *extra_columns,
-    ).orderBy(by_score("risk_score"), "post_id")
+    )
+    return export.orderBy(by_score("risk_score"), "post_id")
 
 
 def top_clusters(clusters: DataFrame, posts: DataFrame, limit: int = 100) -> DataFrame:

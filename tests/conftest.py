@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextvars import Context
+from functools import cache, partial
 from pathlib import Path
+from threading import Lock
 
 import pytest
 from pyspark.sql import SparkSession
 
+from lurescope.queries import inputs
 from lurescope.rulebook import RuleBook
 from lurescope.session import build_session
 from lurescope.sources.rules import standard_rules
@@ -24,8 +28,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # On test-sized data the optimizing compiler costs more time than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
@@ -59,3 +61,23 @@ def without_broadcast(spark: SparkSession) -> Iterator[None]:
     large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with settings(spark, large):
         yield
+
+
+@pytest.fixture(scope="session", autouse=True)
+def shared_inputs() -> Iterator[None]:
+    """Most queries start by scoring the same posts; do that once per data folder."""
+    with pytest.MonkeyPatch.context() as patch:
+        for step in ("facts", "history", "store_context"):
+            patch.setattr(inputs, step, _computed_once(getattr(inputs, step)))
+        yield
+
+
+def _computed_once(function: Callable) -> Callable:
+    """Remember a function's results. It runs outside any scratch scope, so that they stay readable."""
+    remembered, lock = cache(partial(Context().run, function)), Lock()
+
+    def call(*arguments, **options):
+        with lock:
+            return remembered(*arguments, **options)
+
+    return call

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -13,6 +14,7 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -130,6 +132,15 @@ class SqlEngine:
         return self.select(f"SELECT * FROM {relation}")
 
 
+def started_together(request: pytest.FixtureRequest, work: Callable[[str], Any]) -> Iterator[dict[str, Future]]:
+    """For a fixture: start ``work(name)`` for each selected test that uses it, as small jobs leave most cores idle."""
+    users = [item for item in request.session.items if item.module is request.module]
+    names = [item.callspec.params["name"] for item in users if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(work, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -83,7 +83,7 @@ def test_overlapping_and_repeated_deliveries_equal_a_rebuild(spark, posts, lexic
     assert set(tmp_path.rglob("*")) == files
 
 
-@pytest.mark.parametrize("torn", [{f"{refresh.LEDGER}/1"}, {AUTHORS, refresh.NARRATIVES}, {CLUSTERS}], ids=str)
+@pytest.mark.parametrize("torn", [[f"{refresh.LEDGER}/1"], [AUTHORS, refresh.NARRATIVES], [CLUSTERS]], ids="+".join)
 def test_an_interrupted_merge_can_be_run_again(spark, posts, lexicon, rebuilt, tmp_path, monkeypatch, torn):
     write_table = refresh.write_table
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from datetime import UTC, timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -19,7 +20,7 @@ from lurescope.sources.tables import MESSAGES_SCHEMA, read_feed
 from lurescope.streaming.messages import BurstAlerts, HourlyRisk, MessageVerdicts
 from lurescope.streaming.posts import AuthorBursts, NarrativeWindows
 from lurescope.streaming.uploads import UploadDesk
-from tests.helpers import START, SqlEngine, assert_same, at, frame, posts_frame, records
+from tests.helpers import START, SqlEngine, assert_same, at, frame, posts_frame, records, started_together
 
 
 class Inbox:
@@ -50,53 +51,60 @@ def failing_after_its_work(job):
     return job
 
 
-@pytest.fixture(scope="module")
-def history(spark, small_data):
-    return inputs.history(spark, small_data)
-
-
-JOBS = {
-    "stream_score_messages": (
-        "live_posts", lambda spark, folder, past: MessageVerdicts(spark, folder, past.rules, past.context)
-    ),
-    "stream_hourly_risk": (
-        "live_posts", lambda spark, folder, past: HourlyRisk(spark, folder, past.rules, past.context)
-    ),
-    "stream_burst_alerts": (
-        "live_posts",
-        lambda spark, folder, past: BurstAlerts(
-            spark, folder, past.rules, past.context, burst_baseline(hourly_risk(past.posts))
-        ),
-    ),
-    "stream_author_bursts": ("posts", lambda spark, folder, past: AuthorBursts(spark, folder)),
-    "stream_narrative_windows": (
-        "posts", lambda spark, folder, past: NarrativeWindows(spark, folder, past.rules.lexicon)
-    ),
-    "stream_uploaded_files": (
-        "upload_files", lambda spark, folder, past: UploadDesk(spark, folder, past.rules, past.context)
-    ),
+FEEDS = {
+    "stream_burst_alerts": "live_posts",
+    "stream_uploaded_files": "upload_files",
+    "stream_hourly_risk": "live_posts",
+    "stream_score_messages": "live_posts",
+    "stream_narrative_windows": "posts",
+    "stream_author_bursts": "posts",
 }
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_shuffled_split_and_interrupted_input_gives_the_batch_answer(spark, small_data, history, tmp_path, name):
-    table, make_job = JOBS[name]
-    rows = pq.read_table(inputs.table_path(small_data, table))
+def new_job(name, spark, folder, history):
+    scoring = (spark, folder, history.rules, history.context)
+    jobs = {
+        "stream_burst_alerts": lambda: BurstAlerts(*scoring, burst_baseline(hourly_risk(history.posts))),
+        "stream_uploaded_files": lambda: UploadDesk(*scoring),
+        "stream_hourly_risk": lambda: HourlyRisk(*scoring),
+        "stream_score_messages": lambda: MessageVerdicts(*scoring),
+        "stream_narrative_windows": lambda: NarrativeWindows(spark, folder, history.rules.lexicon),
+        "stream_author_bursts": lambda: AuthorBursts(spark, folder),
+    }
+    return jobs[name]()
+
+
+def three_deliveries(rows: pa.Table) -> list[pa.Table]:
+    """The rows shuffled and split; messages also come again in later deliveries."""
     order = random.Random(6).sample(range(len(rows)), len(rows))
     first, second, third = (order[start::3] for start in range(3))
-    if table == "live_posts":
+    if "message_id" in rows.column_names:
         second, third = second + first[:9], third + first[5:15] + second[:9] * 3
-    inbox = Inbox(tmp_path)
+    return [rows.take(positions) for positions in (first, second, third)]
 
-    def job():
-        return make_job(spark, str(tmp_path / "job"), history)
 
-    assert inbox.resume(job()).isEmpty()
-    inbox.deliver(rows.take(first), job())
-    with pytest.raises(StreamingQueryException, match="power cut"):
-        inbox.deliver(rows.take(second), failing_after_its_work(job()))
-    inbox.deliver(rows.take(third), job())
-    assert_same(inbox.deliver(rows.slice(0, 0), job()), SqlEngine(small_data).rows(name))
+@pytest.fixture(scope="module")
+def rough_runs(request, spark, small_data, tmp_path_factory):
+    """Each job's result after a run with no input, three deliveries, a crash and an empty delivery."""
+    history = inputs.history(spark, small_data)
+    folders = {name: tmp_path_factory.mktemp(name) for name in FEEDS}
+
+    def run(name):
+        first, second, third = three_deliveries(pq.read_table(inputs.table_path(small_data, FEEDS[name])))
+        inbox, job = Inbox(folders[name]), partial(new_job, name, spark, str(folders[name] / "job"), history)
+        assert inbox.resume(job()).isEmpty()
+        inbox.deliver(first, job())
+        with pytest.raises(StreamingQueryException, match="power cut"):
+            inbox.deliver(second, failing_after_its_work(job()))
+        inbox.deliver(third, job())
+        return inbox.deliver(third.slice(0, 0), job())
+
+    yield from started_together(request, run)
+
+
+@pytest.mark.parametrize("name", FEEDS)
+def test_shuffled_split_and_interrupted_input_gives_the_batch_answer(rough_runs, small_data, name):
+    assert_same(rough_runs[name].result(), SqlEngine(small_data).rows(name))
 
 
 def test_a_late_post_joins_two_sessions_even_if_the_rewrite_is_torn(spark, tmp_path, monkeypatch):
