@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lurescope.functions.arrays import let
 from lurescope.functions.characters import occurrences
+from lurescope.functions.text import trim
 
 # In the order in which ties are settled when the separator has to be guessed.
 SEPARATORS = (",", ";", "\t", "|")
@@ -50,7 +51,15 @@ def split_fields(record: Column, separator: Column) -> Column:
         return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
     pattern = _by_separator(separator, lambda mark, field: rf"\G[{mark}]({field})")
-    return F.transform(F.regexp_extract_all(F.concat(separator, record), pattern, 1), value)
+    with_quotes = F.transform(F.regexp_extract_all(F.concat(separator, record), pattern, 1), value)
+    # Java splits at a single escaped character without running a regex.
+    plain = F.split(F.rtrim(record, F.lit("\r\n")), F.concat(F.lit("\\"), separator))
+    return F.when(record.contains('"'), with_quotes).otherwise(plain)
+
+
+def is_filled(fields: Column) -> Column:
+    """Whether a record is more than a blank line."""
+    return (F.size(fields) > 1) | (trim(F.get(fields, 0)) != "")
 
 
 def _by_separator(separator: Column, pattern: Callable[[str, str], str]) -> Column:

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lurescope.functions.delimited import AUTO, BYTE_ORDER_MARK, guess_separator, split_fields, split_records
+from lurescope.functions.delimited import AUTO, BYTE_ORDER_MARK, guess_separator, is_filled, split_fields, split_records
 from lurescope.functions.formula import derive, four_decimals, summarize
-from lurescope.functions.text import trim
 from lurescope.operators.context import ScoringContext
 from lurescope.operators.layout import MISSING_COLUMN, ROLE_NAMES, reads_like_data, texts_to_score, with_roles
 from lurescope.operators.live import METADATA, score_messages
@@ -107,7 +106,7 @@ def _parsing_steps() -> Steps:
         {"content": F.regexp_replace(F.coalesce("csv_text", F.lit("")), f"^{BYTE_ORDER_MARK}", "")},
         {"separator": F.when(F.col("sep") == AUTO, guess_separator("content")).otherwise(F.col("sep"))},
         {"raw_records": split_records("content", separator)},
-        {"records": F.filter(fields, lambda record: (F.size(record) > 1) | (trim(F.get(record, 0)) != ""))},
+        {"records": F.filter(fields, is_filled)},
         {
             "status": F.expr(
                 """CASE

@@ -7,8 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from lurescope.functions.delimited import AUTO, SEPARATORS, guess_separator, split_fields, split_records
-from lurescope.functions.text import trim
+from lurescope.functions.delimited import AUTO, SEPARATORS, guess_separator, is_filled, split_fields, split_records
 from lurescope.operators.batch import Sheet
 from lurescope.operators.layout import reads_like_data
 from lurescope.sources.csv_splitting import read_records_in_parallel
@@ -114,7 +113,8 @@ def _read_split_files(spark: SparkSession, path: str, csv_format: _Format, heade
     records = stage(_checked(parsed, header))
     place = ["_file", "_position"]
     if header.is_in_file:
-        records = records.join(records.groupBy("_file").agg(F.min("_position").alias("_position")), place, "left_anti")
+        headers = stage(records.groupBy("_file").agg(F.min("_position").alias("_position")))
+        records = records.join(headers, place, "left_anti")
     return numbered(records, [], place, "source_row").drop(*place)
 
 
@@ -122,5 +122,6 @@ def _checked(records: DataFrame, header: _Header) -> DataFrame:
     """Skip blank records, and fail on those that are wider than the header."""
     width = len(header.names)
     too_wide = F.raise_error(F.format_string(f"A record of %s has more than {width} fields", "_file"))
-    filled = records.where((F.size("cells") > 1) | (trim(F.get("cells", 0)) != ""))
+    # A filter would be pushed below the splitting of the record, and repeat it.
+    filled = records.withColumn("cells", F.explode(F.filter(F.array("cells"), is_filled)))
     return filled.withColumn("cells", F.when(F.size("cells") > width, too_wide).otherwise(F.col("cells")))

@@ -28,11 +28,11 @@ def read_records_in_parallel(spark: SparkSession, path: str, separator: str, lin
 
     position = F.expr("records_before + if(starts_inside, records_from_inside, records_from_outside) AS _position")
     records = summarize(
-        lines.join(_block_starts(lines), _BLOCK),
+        lines.join(stage(_block_starts(lines)), _BLOCK),
         ["_file", position],
         record="array_join(sort_array(collect_list(struct(block, line_id, line))).line, '')",
     )
-    is_well_formed = split_records("record", F.lit(separator)) == F.array("record")
+    is_well_formed = ~F.col("record").contains('"') | (split_records("record", F.lit(separator)) == F.array("record"))
     broken = F.raise_error(F.format_string("Broken quoting in record %s of %s", F.col("_position") + 1, "_file"))
     cells = F.when(is_well_formed, split_fields(F.col("record"), F.lit(separator))).otherwise(broken)
     return records.select("_file", "_position", cells.alias("cells"))
@@ -42,13 +42,14 @@ def _read_lines(spark: SparkSession, path: str, separator: str, line_break: str)
     """Each line, and whether it ends inside quotes when entered ``from_outside`` or ``from_inside``."""
     closed_field = f'(?:"{QUOTED_CONTENT}"|(?!"))[^{separator}]*+[{separator}]'
     ends_inside = rf'^(?:{closed_field})*+"{QUOTED_CONTENT}\z'
+    has_quote = F.col("value").contains('"')
     return spark.read.text(path, lineSep=line_break).select(
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line_id"),
         F.concat("value", F.lit(line_break)).alias("line"),
-        F.col("value").rlike(ends_inside).alias("from_outside"),
-        F.concat(F.lit('"'), "value").rlike(ends_inside).alias("from_inside"),
+        (has_quote & F.col("value").rlike(ends_inside)).alias("from_outside"),
+        (~has_quote | F.concat(F.lit('"'), "value").rlike(ends_inside)).alias("from_inside"),
     )
 
 
