@@ -25,15 +25,15 @@ def lookup(rows: DataFrame, ids: Sequence[str], **tables: DataFrame) -> DataFram
     on what is under Spark's broadcast limit:
 
     - the table: Spark broadcasts it;
-    - only the rows' keys, as in a micro-batch: they filter the table, which is never shuffled whole;
+    - only the rows, as in a micro-batch: their keys filter the table, which is never shuffled whole;
     - neither: both are shuffled, with the rows of hot keys spread over many tasks.
     """
     joined = rows
     for key, table in tables.items():
         if _fits_broadcast(table):
             joined = joined.join(table, key, "left")
-        elif _fits_broadcast(rows.select(key)):
-            joined = joined.join(table.join(rows.select(key), key, "left_semi"), key, "left")
+        elif _fits_broadcast(rows):
+            joined = joined.join(table.join(rows.select(key).distinct(), key, "left_semi"), key, "left")
         else:
             joined = _salted_join(joined, table, key, ids, _hot_key_slices(rows, key))
     return joined

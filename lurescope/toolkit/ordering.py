@@ -58,8 +58,11 @@ def running(
     before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
     results = {name: F.sum(value).over(so_far) + F.coalesce(carried[name], F.lit(0)) for name, value in sums.items()}
     results |= {name: F.greatest(F.max(column).over(before), carried[name]) for name, column in earlier_max.items()}
+    # Hashing could send several chunks of a hot group to the same task, so each chunk gets its own.
+    tasks = max(len(chunked.inputFiles()), rows.sparkSession.sparkContext.defaultParallelism)
+    by_chunk = chunked.repartitionById(tasks, "_chunk")
     # Only a chunk's first group can have begun earlier, so there is at most one carry per chunk.
-    return chunked.join(F.broadcast(carries), piece, "left").withColumns(results).select(*rows.columns, *results)
+    return by_chunk.join(F.broadcast(carries), piece, "left").withColumns(results).select(*rows.columns, *results)
 
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
