@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lurescope.functions.formula import summarize
+from lurescope.functions.formula import derive, summarize
 from lurescope.functions.times import DAY, HOUR, SECOND, floor_instant, shift_instant, utc_day
 from lurescope.operators.authors import BURST_SECONDS, merge_sessions, posting_spans
 from lurescope.operators.clusters import MIN_AUTHORS, MIN_POSTS, WINDOW_HOURS, known_author
@@ -24,6 +24,7 @@ from lurescope.toolkit.scratch import stage
 
 SLIDE_HOURS = 6
 
+_SESSIONS_SCHEMA = "author_hash string, session_start timestamp, session_end timestamp, posts bigint"
 _STORY_COLUMNS = ("author_hash", "date_ts", "platform_domain", "narrative_signature", "signature_term_count", "is_weak")
 _CELL = ("narrative_signature", "slot", "author", "platform_domain")
 _CELLS_SCHEMA = (
@@ -39,40 +40,61 @@ _WINDOWS_SCHEMA = (
 class AuthorBursts(StreamJob):
     """Detect runs of rapid posting. A late post may extend a session, or join two into one.
 
-    ``sessions`` also holds lone posts, which a later one may yet turn into a burst. A session is filed
-    under the day it ends on, so new posts can only affect the days from their own onwards.
+    Most posts stand alone, and a later one may yet turn them into a burst. They are only ever
+    appended, to ``spans``, so that the table that gets rewritten, ``sessions``, stays small. A session
+    is filed under the day it ends on, so new posts can only affect the days from their own onwards.
     """
 
     FEED_SCHEMA = POSTS_SCHEMA
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        schema = "author_hash string, session_start timestamp, session_end timestamp, posts bigint"
-        self._sessions = RevisedTable(self, "sessions", schema)
+        self._spans = Journal(self, "spans", _SESSIONS_SCHEMA)
+        self._sessions = RevisedTable(self, "sessions", _SESSIONS_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._sessions.revise(batch_id, lambda: self._merged(batch))
+        spans = stage(posting_spans(clean_attributes(batch)))
+        run_together(
+            self.spark,
+            lambda: self._spans.append(_filed(spans), batch_id),
+            lambda: self._sessions.revise(batch_id, lambda: self._merged(spans, batch_id)),
+        )
 
     def result(self) -> DataFrame:
-        return self._sessions.table.read().where("posts > 1").drop("day").withColumn("burst_pairs", F.expr("posts - 1"))
+        return self._sessions.table.read().drop("day").withColumn("burst_pairs", F.expr("posts - 1"))
 
-    def _merged(self, batch: DataFrame) -> tuple[list[str], DataFrame]:
+    def _merged(self, new_spans: DataFrame, batch_id: int) -> tuple[list[str], DataFrame]:
         table = self._sessions.table
-        spans = posting_spans(clean_attributes(batch))
-        if not table.days():
-            return [], merge_sessions(spans).withColumn("day", utc_day("session_end"))
-
-        spans = stage(spans)
-        earliest_reach = utc_day(shift_instant(F.min("session_start"), -BURST_SECONDS * SECOND))
-        first_day = spans.select(earliest_reach).collect()[0][0]
-        reachable = table.read([day for day in table.days() if first_day is not None and day >= first_day])
-        before = stage(matching(reachable, ["session_start"], author_hash=spans.select("author_hash").distinct()))
-        after = stage(merge_sessions(before.drop("day").unionByName(spans)).withColumn("day", utc_day("session_end")))
-
-        superseded = before.join(after, after.columns, "left_anti")
-        new = after.join(before, after.columns, "left_anti")
-        days = table.days_of(superseded.unionByName(new))
-        return days, table.read(days).join(superseded, after.columns, "left_anti").unionByName(new)
+        if batch_id == 0:
+            return [], _filed(merge_sessions(new_spans).where("posts > 1"))
+
+        stored, earlier_spans = self._neighbourhood(new_spans, batch_id)
+        # An earlier span is either counted in a stored session already, or it is a lone post.
+        uncounted = earlier_spans.withColumn("posts", F.lit(0))
+        before = derive(merge_sessions(stored.unionByName(uncounted)), {"posts": "greatest(posts, 1)"})
+        after = stage(merge_sessions(before.unionByName(new_spans)).where("posts > 1"))
+
+        superseded = stored.join(after, after.columns, "left_anti")
+        added = after.join(stored, after.columns, "left_anti")
+        days = table.days_of(_filed(superseded.unionByName(added)))
+        return days, table.read(days).join(superseded, after.columns, "left_anti").unionByName(_filed(added))
+
+    def _neighbourhood(self, new_spans: DataFrame, batch_id: int) -> list[DataFrame]:
+        """The stored sessions and the earlier spans of the same authors that the new spans may reach."""
+        gap = BURST_SECONDS * SECOND
+        reach = F.array(utc_day(shift_instant("session_start", -gap)), utc_day(shift_instant("session_end", gap)))
+        span_days = self._spans.table.days_of(new_spans.select(F.explode(reach).alias("day")))
+        session_days = [day for day in self._sessions.table.days() if span_days and day >= span_days[0]]
+        authors = new_spans.select("author_hash").distinct()
+
+        def of_these_authors(rows: DataFrame) -> DataFrame:
+            return stage(matching(rows, ["session_start"], author_hash=authors))
+
+        return run_together(
+            self.spark,
+            lambda: of_these_authors(self._sessions.table.read(session_days).drop("day")),
+            lambda: of_these_authors(self._spans.read(span_days, apart_from=batch_id)),
+        )
 
 
 class NarrativeWindows(StreamJob):
@@ -107,7 +129,9 @@ class NarrativeWindows(StreamJob):
     def _recounted(self, new_cells: DataFrame, batch_id: int) -> tuple[Collection[str], DataFrame]:
         """Count again the touched narratives' windows that start on a day within reach of a new post."""
         window_days, cell_days = _days_in_reach(new_cells)
-        earlier_cells = self._cells.read(cell_days, apart_from=batch_id)
+        touched = new_cells.select("narrative_signature").distinct()
+        nearby_cells = self._cells.read(cell_days, apart_from=batch_id)
+        earlier_cells = stage(matching(nearby_cells, _CELL, narrative_signature=touched))
         cells = union_all([new_cells.withColumn("is_new", F.lit(True)), earlier_cells])
         # Two different authors are a cheap sign that there may be enough of them.
         may_qualify = f"any(is_new) AND sum(posts) >= {MIN_POSTS} AND min(author) < max(author)"
@@ -119,6 +143,10 @@ class NarrativeWindows(StreamJob):
         return window_days, untouched.unionByName(in_reach)
 
 
+def _filed(sessions: DataFrame) -> DataFrame:
+    return sessions.withColumn("day", utc_day("session_end"))
+
+
 def _days_in_reach(cells: DataFrame) -> tuple[set[str], set[str]]:
     """The days on which a window over these cells can start, and the days that such windows cover."""
     reach = WINDOW_HOURS // 24

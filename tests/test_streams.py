@@ -20,7 +20,17 @@ from lurescope.sources.tables import MESSAGES_SCHEMA, read_feed
 from lurescope.streaming.messages import BurstAlerts, HourlyRisk, MessageVerdicts
 from lurescope.streaming.posts import AuthorBursts, NarrativeWindows
 from lurescope.streaming.uploads import UploadDesk
-from tests.helpers import START, SqlEngine, assert_same, at, frame, posts_frame, records, started_together
+from tests.helpers import (
+    START,
+    SqlEngine,
+    assert_same,
+    at,
+    frame,
+    posts_frame,
+    records,
+    started_together,
+    write_data_folder,
+)
 
 
 class Inbox:
@@ -130,6 +140,16 @@ def test_a_late_post_joins_two_sessions_even_if_the_rewrite_is_torn(spark, tmp_p
     assert spark.read.parquet(f"{tmp_path}/job/sessions").count() == 1
 
 
+def test_sessions_around_midnight_come_out_the_same_in_any_order(spark, rules, tmp_path):
+    generator = random.Random(7)
+    seconds = (86_400 * generator.randrange(3) + 150 * generator.randrange(-12, 12) for _ in range(600))
+    posts = posts_frame(spark, [{"author_hash": f"u{generator.randrange(25)}", "date": at(time)} for time in seconds])
+    inbox, job = Inbox(tmp_path), AuthorBursts(spark, str(tmp_path / "job"))
+    for delivery in three_deliveries(posts.toArrow()):
+        inbox.deliver(delivery, job)
+    assert_same(job.result(), SqlEngine(write_data_folder(tmp_path, rules, posts=posts)).rows("stream_author_bursts"))
+
+
 def test_an_alert_is_raised_once_and_only_when_its_hour_has_closed(spark, rules, tmp_path):
     def empty_messages(ids, posted_hour, received_hour):
         received = START.replace(tzinfo=UTC) + timedelta(hours=received_hour)
