@@ -121,7 +121,11 @@ def test_a_late_post_joins_two_sessions_even_if_the_rewrite_is_torn(spark, tmp_p
     def posts(*seconds):
         return posts_frame(spark, [{"author_hash": "a", "date": at(second)} for second in seconds]).toArrow()
 
+    replace_days = DayTable.replace_days
+
     def lose_the_days(table, rows, *sub_partitions):
+        if not table.path.endswith("/sessions"):
+            return replace_days(table, rows, *sub_partitions)
         for day in table.days():
             table.empty_day(day)
         raise OSError("made-up power cut")
