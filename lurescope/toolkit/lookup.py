@@ -5,12 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lurescope.toolkit.frames import literal_table
-from lurescope.toolkit.parallel import estimated_bytes
+from lurescope.toolkit.parallel import estimated_bytes, sql_settings
 
 # A hot key is cut into slices so small that an average shuffle partition holds this many.
 _SLICES_PER_PARTITION = 4
@@ -73,7 +72,7 @@ def _hot_key_slices(rows: DataFrame, key: str) -> dict[int, int]:
     There are no more such keys than slices in all, a few per partition. They are found in a sample;
     that, or a hash collision, can only change how evenly the join runs, never its result.
     """
-    all_slices = _sql_settings(rows).numShufflePartitions() * _SLICES_PER_PARTITION
+    all_slices = sql_settings(rows).numShufflePartitions() * _SLICES_PER_PARTITION
     slice_rows = max(rows.count() / all_slices, 1)
     fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / slice_rows)
     counts = rows.select(F.xxhash64(key).alias("key_hash")).sample(fraction, seed=0).groupBy("key_hash").count()
@@ -82,9 +81,4 @@ def _hot_key_slices(rows: DataFrame, key: str) -> dict[int, int]:
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
-    return estimated_bytes(table) <= max(_sql_settings(table).autoBroadcastJoinThreshold(), 0)
-
-
-def _sql_settings(rows: DataFrame) -> JavaObject:
-    """The session's settings as Spark has parsed them, with units and fallbacks resolved."""
-    return rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(table) <= max(sql_settings(table).autoBroadcastJoinThreshold(), 0)

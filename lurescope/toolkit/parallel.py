@@ -7,10 +7,10 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-_ROW_GROUP_BYTES = 128 * 2**20
 _MIN_TASK_BYTES = 64 * 2**10
 _MAX_CONCURRENT_JOBS = 8
 
@@ -20,6 +20,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def sql_settings(rows: DataFrame) -> JavaObject:
+    """The session's settings as Spark has parsed them, with units and fallbacks resolved."""
+    return rows.sparkSession._jsparkSession.sessionState().conf()
+
+
 def spread(rows: DataFrame, *ids: str) -> DataFrame:
     """Give every core a share of an input that is too small to be split by its files.
 
@@ -28,7 +33,7 @@ def spread(rows: DataFrame, *ids: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     # The planner multiplies the sizes of joined tables, so their sum is often the better estimate.
     size = min(estimated_bytes(rows), _scanned_bytes(rows))
-    if not _MIN_TASK_BYTES < size < cores * _ROW_GROUP_BYTES:
+    if not _MIN_TASK_BYTES < size < cores * sql_settings(rows).filesMaxPartitionBytes():
         return rows
     return rows.repartition(min(cores, size // _MIN_TASK_BYTES + 1), *ids)
 
