@@ -1,7 +1,8 @@
 """Splitting CSV content that is held in a column, where each row may have its own separator.
 
-Spark's CSV reader takes one set of options per job and repairs broken quoting silently. Uploads
-differ from row to row and must be rejected when their quoting is broken, hence these expressions.
+Spark's CSV reader takes one set of options per job and repairs broken quoting silently. Broken files
+must be rejected, hence these expressions, which are the one grammar of uploads and files alike. A
+separator is either a fixed character, or a column that holds one of ``SEPARATORS``.
 All repetitions are possessive, so matching takes linear time and no stack.
 """
 
@@ -13,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lurescope.functions.arrays import let
-from lurescope.functions.characters import occurrences
+from lurescope.functions.characters import WHITE_SPACE, occurrences
 from lurescope.functions.text import trim
 
 # In the order in which ties are settled when the separator has to be guessed.
@@ -21,7 +22,7 @@ SEPARATORS = (",", ";", "\t", "|")
 AUTO = "auto"
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-QUOTED_CONTENT = '(?:[^"]++|"")*+'
+_QUOTED_CONTENT = '(?:[^"]++|"")*+'
 
 
 def guess_separator(content: Column | str) -> Column:
@@ -34,7 +35,24 @@ def guess_separator(content: Column | str) -> Column:
     return F.element_at(F.array(*map(F.lit, SEPARATORS)), winner.cast("int"))
 
 
-def split_records(content: Column | str, separator: Column) -> Column:
+def split_lines(content: Column) -> Column:
+    """The lines of content that ends in a line break, each with its own, whether quoted or not."""
+    return F.regexp_extract_all(content, F.lit(r"[^\r\n]*+(?:\r\n|[\r\n])"), 0)
+
+
+def ends_inside_quotes(record_start: Column, separator: str) -> Column:
+    """Whether the first line of a record leaves a quoted field open."""
+    mark = _escaped(separator)
+    closed_field = f'(?:"{_QUOTED_CONTENT}"|(?!"))[^{mark}]*+[{mark}]'
+    return record_start.rlike(rf'^(?:{closed_field})*+"{_QUOTED_CONTENT}\z')
+
+
+def is_blank_line(line: Column, separator: str) -> Column:
+    """Whether a line is a whole record that is not ``is_filled``; cheaper than splitting it."""
+    return line.rlike(rf'^(?:[{WHITE_SPACE.replace(separator, "")}]*+|"[{WHITE_SPACE}]*+"[\r\n]*+)\z')
+
+
+def split_records(content: Column | str, separator: Column | str) -> Column:
     """The well-formed records at the start of the content, each with its line end.
 
     Splitting stops at broken quoting, in which case the records are shorter than the content.
@@ -43,7 +61,7 @@ def split_records(content: Column | str, separator: Column) -> Column:
     return F.regexp_extract_all(content, pattern, 0)
 
 
-def split_fields(record: Column, separator: Column) -> Column:
+def split_fields(record: Column, separator: Column | str) -> Column:
     """The values of a well-formed record: enclosing quotes removed, doubled quotes made single."""
 
     def value(field: Column) -> Column:
@@ -51,9 +69,10 @@ def split_fields(record: Column, separator: Column) -> Column:
         return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
     pattern = _by_separator(separator, lambda mark, field: rf"\G[{mark}]({field})")
-    with_quotes = F.transform(F.regexp_extract_all(F.concat(separator, record), pattern, 1), value)
+    with_quotes = F.transform(F.regexp_extract_all(F.concat(F.lit(separator), record), pattern, 1), value)
     # Java splits at a single escaped character without running a regex.
-    plain = F.split(F.rtrim(record, F.lit("\r\n")), F.concat(F.lit("\\"), separator))
+    escape = "" if isinstance(separator, str) and separator.isalnum() else "\\"
+    plain = F.split(F.rtrim(record, F.lit("\r\n")), F.concat(F.lit(escape), F.lit(separator)))
     return F.when(record.contains('"'), with_quotes).otherwise(plain)
 
 
@@ -62,7 +81,16 @@ def is_filled(fields: Column) -> Column:
     return (F.size(fields) > 1) | (trim(F.get(fields, 0)) != "")
 
 
-def _by_separator(separator: Column, pattern: Callable[[str, str], str]) -> Column:
-    """Choose the pattern that is built from the row's separator and the shape of one field."""
-    patterns = {mark: pattern(mark, rf'(?:"{QUOTED_CONTENT}"|(?!")[^{mark}\r\n]*+)') for mark in SEPARATORS}
-    return F.create_map(*(F.lit(text) for entry in patterns.items() for text in entry))[separator]
+def _by_separator(separator: Column | str, pattern: Callable[[str, str], str]) -> Column:
+    """The pattern that is built from the row's separator and the shape of one field."""
+
+    def built(mark: str) -> Column:
+        return F.lit(pattern(mark, rf'(?:"{_QUOTED_CONTENT}"|(?!")[^{mark}\r\n]*+)'))
+
+    if isinstance(separator, str):
+        return built(_escaped(separator))
+    return F.map_from_arrays(F.array(*map(F.lit, SEPARATORS)), F.array(*map(built, SEPARATORS)))[separator]
+
+
+def _escaped(character: str) -> str:
+    return rf"\x{{{ord(character):x}}}"

@@ -46,11 +46,13 @@ def score_csv_file(
     options: BatchOptions = BatchOptions(),
     separator: str = ",",
     no_header: bool = False,
+    csv_details: bool = False,
 ) -> BatchResult:
     """Score a CSV file against the stored context, and write the submission and its analysis bundle.
 
     The folder receives ``submission`` (CSV), ``scores``, ``details`` and ``breakdowns`` (Parquet),
-    ``top_examples`` and ``summary_metrics`` (CSV), and ``summary`` (JSON).
+    ``top_examples`` and ``summary_metrics`` (CSV), and ``summary`` (JSON). ``csv_details`` adds the
+    details in input order as ``csv/details``.
     """
     with scratch_scope(spark):
         sheet, context = run_together(
@@ -63,12 +65,14 @@ def score_csv_file(
         rows_read = summarize(sheet.records, [], rows_read="count(*)")
         stored_details, figures, breakdowns, *_ = run_together(
             spark,
-            lambda: write_table(details.orderBy(*CELL_IDS), output_folder, "details"),
+            lambda: write_table(details, output_folder, "details"),
             lambda: stage(side_by_side(rows_read, batch.batch_summary(details), batch.evidence_summary(details))),
             lambda: write_table(batch.batch_breakdowns(details, rules), output_folder, "breakdowns"),
             lambda: write_csv(batch.submission(details), output_folder, "submission"),
             lambda: write_csv(batch.batch_top_examples(details), output_folder, "top_examples"),
         )
+        if csv_details:
+            write_csv(stored_details.orderBy(*CELL_IDS), f"{output_folder}/csv", "details")
         counts = summarize(
             breakdowns, [], top_reason_codes=_counts_of("reason"), psychological_triggers=_counts_of("trigger")
         )

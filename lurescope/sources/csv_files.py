@@ -2,32 +2,21 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
 
-from lurescope.functions.delimited import AUTO, SEPARATORS, guess_separator, is_filled, split_fields, split_records
+from lurescope.functions.delimited import AUTO, SEPARATORS, guess_separator
+from lurescope.functions.formula import summarize
+from lurescope.functions.text import trim
 from lurescope.operators.batch import Sheet
 from lurescope.operators.layout import reads_like_data
-from lurescope.sources.csv_splitting import read_records_in_parallel
-from lurescope.sources.sinks import CSV_DIALECT
-from lurescope.toolkit.frames import empty_table
-from lurescope.toolkit.ordering import numbered, numbered_across_files
+from lurescope.sources.csv_splitting import read_records
+from lurescope.toolkit.frames import empty_table, literal_table
 from lurescope.toolkit.parallel import run_together
-from lurescope.toolkit.scratch import stage
 
-WHOLE_FILE_BYTES = 128 * 2**20
-
-
-class _Format(NamedTuple):
-    separator: str
-    line_end: str
-
-
-class _Header(NamedTuple):
-    names: list[str]
-    is_in_file: bool
+MAX_RECORD_BYTES = 128 * 2**20
 
 
 def read_sheet(
@@ -36,92 +25,45 @@ def read_sheet(
     *,
     separator: str = ",",
     no_header: bool = False,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    max_record_bytes: int = MAX_RECORD_BYTES,
 ) -> Sheet:
     """Read UTF-8 CSV. The parts of a folder are taken in name order, and each has the header.
 
-    ``separator`` is a comma, semicolon, tab or pipe, or ``auto``. A first line that is a lone
-    sentence is read as data even without ``no_header``. Blank lines are skipped and short records
-    padded; a record with too many fields fails the read, as its cells cannot be told apart.
-
-    Quoted line breaks keep Spark's CSV reader from splitting a file, so it gets only files of up
-    to ``whole_file_bytes``. Larger ones are split by ``csv_splitting``.
+    ``separator`` is any one character but a quote or line break, or ``auto``. A first line that is a
+    lone sentence is read as data even without ``no_header``. Files of every size follow the grammar
+    of ``functions.delimited``: a record ends at CR, LF or both, blank records are skipped, and short
+    ones padded. Broken quoting, a record with too many fields, or one whose lines add up to over
+    ``max_record_bytes`` raises ``ValueError``; no row is ever dropped silently.
     """
-    if separator not in (*SEPARATORS, AUTO):
-        raise ValueError(f"The separator must be one of {(*SEPARATORS, AUTO)}, not {separator!r}")
-    csv_format, largest_file = run_together(
+    if separator == AUTO:
+        first_line = spark.read.text(path).where(trim("value") != "").select(guess_separator("value")).first()
+        separator = first_line[0] if first_line else SEPARATORS[0]
+    if len(separator) != 1 or separator in '"\r\n':
+        raise ValueError(f"The separator must be {AUTO!r} or one character but a quote or line break: {separator!r}")
+
+    records = read_records(spark, path, separator, max_record_bytes)
+    leading = records.where("_position = 1").orderBy("_file")
+    measures = {"width": "max(size(cells))", "broken": "min(_position) FILTER (WHERE cells IS NULL)"}
+    first, files = run_together(
         spark,
-        lambda: _find_format(spark, path, separator),
-        lambda: spark.read.format("binaryFile").load(path).agg(F.max("length")).collect()[0][0],
+        leading.select("cells", reads_like_data(F.col("cells")).alias("is_sentence")).first,
+        lambda: sorted(summarize(records, ["_file"], records="count(*)", **measures).collect()),
     )
-    header = None if csv_format is None else _find_header(spark, path, csv_format, no_header)
-    if header is None:
+    if first is None:
         return Sheet([], empty_table(spark, "source_row bigint, cells array<string>"))
-    read = _read_whole_files if largest_file <= whole_file_bytes else _read_split_files
-    return Sheet(header.names, read(spark, path, csv_format, header))
-
-
-def _find_format(spark: SparkSession, path: str, separator: str) -> _Format | None:
-    """Look at the first line; None if there is none."""
-    first_record = F.get(split_records(F.concat("value", F.lit("\n")), F.col("separator")), 0)
-    first_line = (
-        spark.read.text(path, lineSep="\n")
-        .withColumn("separator", guess_separator("value") if separator == AUTO else F.lit(separator))
-        .select("separator", F.regexp_extract(first_record, r"(\r\n|\r|\n)\z", 1).alias("line_end"))
-        .first()
-    )
-    return None if first_line is None else _Format(first_line.separator, first_line.line_end or "\n")
-
-
-def _find_header(spark: SparkSession, path: str, csv_format: _Format, no_header: bool) -> _Header | None:
-    """Look at the first two records; None if there is none. Without a header, columns are numbered."""
-    records = _reader(spark, csv_format).csv(path).select(F.array("*").alias("cells"))
-    head = records.withColumn("is_sentence", reads_like_data(F.col("cells"))).take(2)
-    if not head:
-        return None
-    if no_header or (len(head) > 1 and head[0].is_sentence):
-        return _Header([str(position) for position in range(len(head[0].cells))], is_in_file=False)
-    return _Header([name or "" for name in head[0].cells], is_in_file=True)
-
-
-def _reader(spark: SparkSession, csv_format: _Format) -> DataFrameReader:
-    # Left to its defaults, the parser rewrites line breaks inside quotes and takes NUL for an escape.
-    return spark.read.options(
-        sep=csv_format.separator,
-        lineSep=csv_format.line_end,
-        multiLine=True,
-        charToEscapeQuoteEscaping='"',
-        unescapedQuoteHandling="RAISE_ERROR",
-        **CSV_DIALECT,
-    )
-
-
-def _read_whole_files(spark: SparkSession, path: str, csv_format: _Format, header: _Header) -> DataFrame:
-    """One task reads each file from start to end, so its rows can be numbered without a shuffle."""
-    columns = [f"cell_{position}" for position in range(len(header.names))]
-    schema = ", ".join(f"{column} string" for column in [*columns, "misfit"])
-    parsed = _reader(spark, csv_format).csv(path, schema, header=header.is_in_file, columnNameOfCorruptRecord="misfit")
-    # Spark hands over a record of another width as text, which is split again to see if it is short or long.
-    misfit_cells = split_fields(F.btrim("misfit", F.lit("\r\n")), F.lit(csv_format.separator))
-    cells = F.coalesce(misfit_cells, F.array(*columns))
-    records = _checked(parsed.select(F.col("_metadata.file_path").alias("_file"), cells.alias("cells")), header)
-    return numbered_across_files(stage(records.withColumn("_position", F.monotonically_increasing_id())), "source_row")
-
-
-def _read_split_files(spark: SparkSession, path: str, csv_format: _Format, header: _Header) -> DataFrame:
-    parsed = read_records_in_parallel(spark, path, csv_format.separator, line_break=csv_format.line_end[-1])
-    records = stage(_checked(parsed, header))
-    place = ["_file", "_position"]
-    if header.is_in_file:
-        headers = stage(records.groupBy("_file").agg(F.min("_position").alias("_position")))
-        records = records.join(headers, place, "left_anti")
-    return numbered(records, [], place, "source_row").drop(*place)
-
-
-def _checked(records: DataFrame, header: _Header) -> DataFrame:
-    """Skip blank records, and fail on those that are wider than the header."""
-    width = len(header.names)
-    too_wide = F.raise_error(F.format_string(f"A record of %s has more than {width} fields", "_file"))
-    # A filter would be pushed below the splitting of the record, and repeat it.
-    filled = records.withColumn("cells", F.explode(F.filter(F.array("cells"), is_filled)))
-    return filled.withColumn("cells", F.when(F.size("cells") > width, too_wide).otherwise(F.col("cells")))
+    _refuse_faults(files, first.cells)
+
+    header_rows = 0 if no_header or (first.is_sentence and sum(file.records for file in files) > 1) else 1
+    shifts = accumulate((file.records - header_rows for file in files), initial=-header_rows)
+    by_file = literal_table(spark, zip((file[0] for file in files), shifts, strict=False), "_file string, shift bigint")
+    data = records.where(F.col("_position") > header_rows).join(F.broadcast(by_file), "_file")
+    names = first.cells if header_rows else [str(position) for position in range(len(first.cells))]
+    return Sheet(names, data.selectExpr("_position + shift AS source_row", "cells"))
+
+
+def _refuse_faults(files: list[Row], first_cells: list[str] | None) -> None:
+    for file in files:
+        if file.broken:
+            raise ValueError(f"Broken quoting in record {file.broken} of {file['_file']}")
+        if file.width > len(first_cells):
+            raise ValueError(f"A record of {file['_file']} has more than {len(first_cells)} fields")

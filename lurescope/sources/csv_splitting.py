@@ -1,93 +1,159 @@
-"""Reading one huge CSV file with many tasks, although its quoted fields hold line breaks.
+"""Reading CSV files of any size with many tasks, although their quoted fields hold line breaks.
 
-A task that starts in the middle of a file cannot know whether it is inside quotes. So the file is
-read as plain lines, and each line is asked twice whether it would end inside quotes: if it began
-outside them, and if it began inside. Chaining those answers within each block, and then over the
-blocks, tells every line its true state, and thereby the record it belongs to.
+A task that starts in the middle of a file cannot know whether it is inside quotes. So it follows its
+block's lines under both assumptions, counting the records as it goes. Chaining the blocks' outcomes
+then tells which assumption was right for each, and thereby which record every line belongs to. Only
+the lines of records that span several are shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+import sys
+from collections.abc import Iterator
+from itertools import groupby, pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lurescope.functions.delimited import QUOTED_CONTENT, split_fields, split_records
+from lurescope.functions import delimited
+from lurescope.functions.characters import WHITE_SPACE
 from lurescope.functions.formula import summarize
+from lurescope.toolkit.files import read_head
+from lurescope.toolkit.frames import literal_table
+from lurescope.toolkit.ordering import numbered
 from lurescope.toolkit.scratch import stage
 
+# The function that follows the lines travels with the tasks, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _BLOCK = ["_file", "block"]
-_STARTS = {"from_outside": False, "from_inside": True}
+_ASSUMPTIONS = {"if_outside": False, "if_inside": True}
+_LINE_STATE = "struct<continues: boolean, ends_inside: boolean, records: bigint>"
+_PROBED_BYTES = 2**20
 
 
-def read_records_in_parallel(spark: SparkSession, path: str, separator: str, line_break: str) -> DataFrame:
-    """The ``cells`` of each record, with its ``_file`` and its ``_position`` in that file."""
-    in_block = Window.partitionBy(*_BLOCK).orderBy("line_id")
-    earlier_lines = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    records_ended = {f"records_{start}": F.count_if(~F.col(start)).over(earlier_lines) for start in _STARTS}
-    lines = stage(_chained(_read_lines(spark, path, separator, line_break), in_block).withColumns(records_ended))
+def read_records(spark: SparkSession, path: str, separator: str, max_record_bytes: int) -> DataFrame:
+    """The stored records that are not blank: ``_file``, ``_position`` in it from 1, and ``cells``.
 
-    position = F.expr("records_before + if(starts_inside, records_from_inside, records_from_outside) AS _position")
-    records = summarize(
-        lines.join(stage(_block_starts(lines)), _BLOCK),
-        ["_file", position],
-        record="array_join(sort_array(collect_list(struct(block, line_id, line))).line, '')",
+    ``cells`` is null where text follows a closing quote. A quote that is never closed, or not within
+    ``max_record_bytes``, is an error.
+    """
+    states = ", ".join(f"{assumption} {_LINE_STATE}" for assumption in _ASSUMPTIONS)
+    schema = f"_file string, block bigint, line_id bigint, line string, is_blank boolean, {states}"
+    lines = stage(_read_lines(spark, path, separator).mapInArrow(_follow_lines, schema))
+    placed = (
+        lines.join(F.broadcast(_block_starts(lines)), _BLOCK)
+        .withColumn("state", F.expr("if(starts_inside, if_inside, if_outside)"))
+        .withColumn("_position", F.expr("records_before + state.records"))
     )
-    is_well_formed = ~F.col("record").contains('"') | (split_records("record", F.lit(separator)) == F.array("record"))
-    broken = F.raise_error(F.format_string("Broken quoting in record %s of %s", F.col("_position") + 1, "_file"))
-    cells = F.when(is_well_formed, split_fields(F.col("record"), F.lit(separator))).otherwise(broken)
-    return records.select("_file", "_position", cells.alias("cells"))
-
-
-def _read_lines(spark: SparkSession, path: str, separator: str, line_break: str) -> DataFrame:
-    """Each line, and whether it ends inside quotes when entered ``from_outside`` or ``from_inside``."""
-    closed_field = f'(?:"{QUOTED_CONTENT}"|(?!"))[^{separator}]*+[{separator}]'
-    ends_inside = rf'^(?:{closed_field})*+"{QUOTED_CONTENT}\z'
-    has_quote = F.col("value").contains('"')
-    return spark.read.text(path, lineSep=line_break).select(
+    is_fragment = F.expr("state.continues OR state.ends_inside")
+    fragments = placed.where(is_fragment)
+    may_be_blank = _vet_fragments(fragments, max_record_bytes)
+
+    assembled = "array_join(sort_array(collect_list(struct(block, line_id, line))).line, '')"
+    whole_lines = placed.where(~is_fragment & ~F.col("is_blank")).select("_file", "_position", "line")
+    records = whole_lines.union(summarize(fragments, ["_file", "_position"], line=assembled))
+    record = F.col("line")
+    is_well_formed = ~record.contains('"') | (delimited.split_records(record, separator) == F.array(record))
+    cells = F.when(is_well_formed, delimited.split_fields(record, separator))
+    parsed = stage(records.select("_file", "_position", cells.alias("cells")))
+    if not may_be_blank:
+        return parsed
+    filled = parsed.where(F.col("cells").isNull() | delimited.is_filled(F.col("cells")))
+    return stage(numbered(filled, ["_file"], ["_position"], "place").selectExpr("_file", "place AS _position", "cells"))
+
+
+def _read_lines(spark: SparkSession, path: str, separator: str) -> DataFrame:
+    """Each line with its end, and whether it ends inside quotes when entered from outside or inside them."""
+    # Spark cuts a file at one kind of break only. Which one decides how evenly tasks share it, not what is read.
+    head = b"".join(read_head(spark, file, _PROBED_BYTES) for file in spark.read.text(path).inputFiles()[:1])
+    usual, other = "\r\n" if head.count(b"\r") > 2 * head.count(b"\n") else "\n\r"
+    piece = F.concat("value", F.lit(usual))
+    lines = F.when(piece.contains(other), delimited.split_lines(piece)).otherwise(F.array(piece))
+    located = spark.read.text(path, lineSep=usual).select(
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_id"),
-        F.concat("value", F.lit(line_break)).alias("line"),
-        (has_quote & F.col("value").rlike(ends_inside)).alias("from_outside"),
-        (~has_quote | F.concat(F.lit('"'), "value").rlike(ends_inside)).alias("from_inside"),
+        F.explode(lines).alias("line"),
     )
+    line = F.col("line")
+    return located.withColumns(
+        {
+            "line_id": F.monotonically_increasing_id(),
+            "is_blank": delimited.is_blank_line(line, separator),
+            "from_outside": line.contains('"') & delimited.ends_inside_quotes(line, separator),
+            "from_inside": ~line.contains('"') | delimited.ends_inside_quotes(F.concat(F.lit('"'), line), separator),
+        }
+    )
+
 
+def _follow_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each line's state under both assumptions about the start of its block."""
+    reached = {}
+    for lines in (part for batch in batches for part in _by_block(batch)):
+        flags = (lines[name].to_numpy(zero_copy_only=False) for name in ("from_outside", "from_inside", "is_blank"))
+        from_outside, from_inside, is_blank = flags
+        followed = lines.select([*_BLOCK, "line_id", "line", "is_blank"])
+        for assumption, starts_inside in _ASSUMPTIONS.items():
+            track = (assumption, *(lines[name][0].as_py() for name in _BLOCK))
+            inside, records_before = reached.get(track, (starts_inside, 0))
+            ends_inside = _states_after(inside, from_outside, from_inside)
+            continues = np.concatenate([[inside], ends_inside[:-1]])
+            records = records_before + np.cumsum(~continues & ~is_blank)
+            reached[track] = ends_inside[-1], records[-1]
+            state = pa.record_batch({"continues": continues, "ends_inside": ends_inside, "records": records})
+            followed = followed.append_column(assumption, state.to_struct_array())
+        yield followed
 
-def _chained(pieces: DataFrame, order: WindowSpec) -> DataFrame:
-    """Turn each piece's two answers into those of the whole stretch up to and including it.
 
-    A piece keeps the state, flips it, or forces it whatever it was. The state after a stretch is
+def _by_block(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    changes = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in _BLOCK))
+    return (batch[start:stop] for start, stop in pairwise([0, *(np.flatnonzero(changes) + 1), len(batch)]))
+
+
+def _states_after(inside: bool, from_outside: np.ndarray, from_inside: np.ndarray) -> np.ndarray:
+    """Whether each line ends inside quotes.
+
+    A line keeps the state, flips it, or forces it whatever it was. The state after a line is
     therefore the last forced one, or the initial one, flipped once per flip since.
     """
-    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    flipped = F.count_if(F.expr("from_outside AND NOT from_inside")).over(so_far) % 2 == 1
-    forces = F.expr("if(from_outside = from_inside, from_outside != flipped, NULL)")
-    states = {start: F.coalesce("forced", F.lit(initial)) != F.col("flipped") for start, initial in _STARTS.items()}
-    return (
-        pieces.withColumn("flipped", flipped)
-        .withColumn("forced", F.last(forces, ignorenulls=True).over(so_far))
-        .withColumns(states)
-        .drop("flipped", "forced")
-    )
+    flipped = np.logical_xor.accumulate(from_outside & ~from_inside)
+    last_forced = np.maximum.accumulate(np.where(from_outside == from_inside, np.arange(len(flipped)), -1))
+    return np.where(last_forced < 0, inside, (from_outside ^ flipped)[last_forced]) ^ flipped
 
 
 def _block_starts(lines: DataFrame) -> DataFrame:
-    """Per block: whether it starts inside quotes, and how many records of its file end before it."""
-    in_file = Window.partitionBy("_file").orderBy("block")
-    blocks = summarize(
-        lines,
-        _BLOCK,
-        **{start: f"max_by({start}, line_id)" for start in _STARTS},
-        **{f"ended_{start}": f"count_if(NOT {start})" for start in _STARTS},
+    """Per block: whether it starts inside quotes, and how many records of its file begin before it.
+
+    There is one row per file split, so the list is no longer than the one Spark has planned the scan with.
+    """
+    outcomes = summarize(lines, _BLOCK, **{name: f"max_by({name}, line_id)" for name in _ASSUMPTIONS})
+    starts = []
+    for file, blocks in groupby(sorted(outcomes.collect()), lambda block: block["_file"]):
+        inside, records = False, 0
+        for block in blocks:
+            starts.append((file, block.block, inside, records))
+            outcome = block.if_inside if inside else block.if_outside
+            inside, records = outcome.ends_inside, records + outcome.records
+        if inside:
+            raise ValueError(f"Broken quoting in record {records} of {file}: the quote is never closed")
+    return literal_table(
+        lines.sparkSession, starts, "_file string, block bigint, starts_inside boolean, records_before bigint"
     )
-    ended = F.expr("if(starts_inside, ended_from_inside, ended_from_outside)")
-    # An unclosed quote would make one record of the rest of the file; fail before that is gathered.
-    is_unclosed = F.col("from_outside") & F.lead("block").over(in_file).isNull()
-    unclosed = F.raise_error(F.format_string("Broken quoting in record %s of %s", F.col("records") + 1, "_file"))
-    return (
-        _chained(blocks, in_file)
-        .withColumn("starts_inside", F.lag("from_outside", default=False).over(in_file))
-        .withColumn("records", F.sum(ended).over(in_file))
-        .withColumn("records_before", F.when(is_unclosed, unclosed).otherwise(F.col("records") - ended))
-        .select(*_BLOCK, "starts_inside", "records_before")
+
+
+def _vet_fragments(fragments: DataFrame, max_record_bytes: int) -> bool:
+    """Refuse oversized records before they are gathered. Returns whether any holds only quotes and white space."""
+    records = fragments.groupBy("_file", "_position").agg(
+        F.sum(F.octet_length("line")).alias("size"),
+        F.every(F.btrim("line", F.lit(f'"{WHITE_SPACE}')) == "").alias("is_hollow"),
     )
+    first_oversized = F.min(F.when(F.col("size") > max_record_bytes, F.struct("_file", "_position")))
+    oversized, any_hollow = records.agg(first_oversized, F.some("is_hollow")).collect()[0]
+    if oversized:
+        file, position = oversized
+        raise ValueError(f"Record {position} of {file} spans over {max_record_bytes} bytes; is its quoting broken?")
+    return bool(any_hollow)

@@ -30,6 +30,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def read_head(spark: SparkSession, uri: str, length: int) -> bytes:
+    """The first bytes of a file that ``inputFiles`` lists, decompressed if its name calls for that."""
+    hadoop, configuration = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    location = hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    codec = hadoop.io.compress.CompressionCodecFactory(configuration).getCodec(location)
+    raw = location.getFileSystem(configuration).open(location)
+    with closing(raw if codec is None else codec.createInputStream(raw)) as stream:
+        return bytes(stream.readNBytes(length))
+
+
 def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
     """Keep a few values, such as how far a job has come, in a small JSON file."""
     file_system, location = hadoop_path(spark, path)

@@ -1,22 +1,26 @@
-"""Reading CSV: large files by both readers, and uploads. The broken files are made up for the tests."""
+"""Reading CSV: files in one block or many, and uploads. The broken files are made up for the tests."""
 
 from __future__ import annotations
 
 import csv
+import gzip
 import io
 import random
 
 import pytest
-from pyspark.errors import PySparkException
 
 from lurescope.operators import uploads
 from lurescope.operators.batch import BatchOptions, Sheet, sheet_texts
-from lurescope.sources.csv_files import WHOLE_FILE_BYTES, read_sheet
+from lurescope.sources.csv_files import read_sheet
 from lurescope.sources.sinks import write_csv
 from lurescope.sources.tables import UPLOADS_SCHEMA
 from tests.helpers import frame, keyed, records, settings
 
-BOTH_READERS = pytest.mark.parametrize("limit", [WHOLE_FILE_BYTES, 0], ids=["whole files", "split files"])
+
+@pytest.fixture(params=["128m", "700"], ids=["one block", "many blocks"])
+def block_size(request, spark):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+        yield
 
 
 def awkward_rows(count, width, seed):
@@ -46,56 +50,102 @@ def read(spark, tmp_path, content, **options):
     return read_sheet(spark, str(path), **options)
 
 
-@BOTH_READERS
 @pytest.mark.parametrize(
     ("separator", "line_end", "quoting"), [(",", "\n", csv.QUOTE_MINIMAL), ("|", "\r\n", csv.QUOTE_ALL)]
 )
-def test_every_cell_survives(spark, tmp_path, limit, separator, line_end, quoting):
+def test_every_cell_survives(spark, tmp_path, block_size, separator, line_end, quoting):
     header, rows = ["a.b", "", "a.b"], [*awkward_rows(300, 3, seed=1), ["many\n" * 500, "x", "lines"]]
     content = "\ufeff" + as_csv([header, *rows], separator, line_end, quoting)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        sheet = read(spark, tmp_path, content, separator="auto", whole_file_bytes=limit)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
+        sheet = read(spark, tmp_path, content, separator="auto")
     assert sheet.column_names == header
     assert cells_of(sheet) == rows
 
 
-@BOTH_READERS
-def test_written_parts_read_back_in_order(spark, tmp_path, limit, without_broadcast):
+def test_written_parts_read_back_in_order(spark, tmp_path, block_size, without_broadcast):
     rows = awkward_rows(300, 2, seed=2)
     table = frame(spark, [(number, *row) for number, row in enumerate(rows)], "line int, left string, right string")
     path = write_csv(table.orderBy("line").drop("line"), str(tmp_path), "parts")
     assert len(list(tmp_path.glob("parts/*.csv"))) > 1
-    assert cells_of(read_sheet(spark, path, whole_file_bytes=limit)) == rows
+    assert cells_of(read_sheet(spark, path)) == rows
 
 
-@BOTH_READERS
-def test_untidy_files(spark, tmp_path, limit):
+def test_untidy_files(spark, tmp_path):
     content = 'id,text\n1,a 12" record\n\n   \n2\r\n,\n3,"end"'
-    cells = cells_of(read(spark, tmp_path, content, whole_file_bytes=limit))
+    cells = cells_of(read(spark, tmp_path, content))
     assert [[cell.strip() for cell in row] for row in cells] == [
         ["1", 'a 12" record'], ["2", ""], ["", ""], ["3", "end"]
     ]
-    with pytest.raises(PySparkException, match="more than 2 fields"):
-        read(spark, tmp_path, "id,text\n1,unquoted, comma\n", whole_file_bytes=limit)
+    with pytest.raises(ValueError, match="more than 2 fields"):
+        read(spark, tmp_path, "id,text\n1,unquoted, comma\n")
 
 
-@BOTH_READERS
 @pytest.mark.parametrize("ends", [("\r", "\r", "\r"), ("\r\n", "\n", "\n"), ("\n", "\r\n", "\r\n")], ids=ascii)
-def test_old_and_mixed_line_ends(spark, tmp_path, limit, ends):
-    sheet = read(spark, tmp_path, 'id,text{}1,"a\x00b"{}2,c{}'.format(*ends), whole_file_bytes=limit)
+def test_old_and_mixed_line_ends(spark, tmp_path, ends):
+    sheet = read(spark, tmp_path, 'id,text{}1,"a\x00b"{}2,c{}'.format(*ends))
     assert sheet.column_names == ["id", "text"]
     assert [[cell.strip() for cell in row] for row in cells_of(sheet)] == [["1", "a\x00b"], ["2", "c"]]
 
 
-@BOTH_READERS
-def test_text_after_a_closing_quote_is_refused(spark, tmp_path, limit):
-    with pytest.raises(Exception, match="(?i)quot"):
-        read(spark, tmp_path, 'id,text\n1,a\n2,b\n3,"closed" early\n4,"d"\n', whole_file_bytes=limit)
+def test_text_after_a_closing_quote_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="Broken quoting in record 4"):
+        read(spark, tmp_path, 'id,text\n1,a\n2,b\n3,"closed" early\n4,"d"\n')
+
+
+def test_a_quote_that_never_closes_is_refused(spark, tmp_path, block_size):
+    with pytest.raises(ValueError, match="Broken quoting in record 2"):
+        read(spark, tmp_path, 'id,text\n1,"never closed\n' + "2,b\n" * 1000)
+
+
+def test_a_stray_quote_cannot_gather_the_file_in_one_task(spark, tmp_path):
+    with pytest.raises(ValueError, match="Record 2 .* spans over 1000 bytes"):
+        read(spark, tmp_path, 'id,text\n1,"stray\n' + "2,b\n" * 1000 + '3,c"\n', max_record_bytes=1000)
+
+
+def strictly_parsed(content, separator=","):
+    lines = csv.reader(io.StringIO(content, newline=""), delimiter=separator, strict=True)
+    return [row for row in lines if len(row) > 1 or "".join(row).strip()]
+
+
+@pytest.mark.parametrize(
+    "content",
+    [
+        'id,text\r\n1,"a\nb"\n2,c\n3,"d\r\ne"\r\n',
+        "   \nid,text\r\n" + "1,a\n2,lone\r" * 500,
+        "id,text\r" + '1,a\r2,"b\rc"\r' * 200 + '3,"d\ne"\r\n" \n"\r4,f',
+    ],
+    ids=["line ends that vary", "blank first line and lone CRs", "mostly CR"],
+)
+def test_one_grammar_at_every_size(spark, tmp_path, block_size, content):
+    sheet = read(spark, tmp_path, content)
+    assert [sheet.column_names, *cells_of(sheet)] == strictly_parsed(content)
+
+
+@pytest.mark.parametrize("separator", ", ^\\d🔥", ids=ascii)
+def test_files_agree_with_a_strict_csv_parser(spark, tmp_path, separator):
+    generator = random.Random(separator)
+    pieces = ['"', '"', '""', separator, separator, "\n", "\r", "\r\n", " ", "\xa0", "a", "1", "\\"]
+    good, broken = separator * 15 + "\n", []
+    for _ in range(1500):
+        scrap = "".join(generator.choices(pieces, k=generator.randrange(14))) + "\n"
+        try:
+            strictly_parsed(scrap, separator)
+            good += scrap
+        except csv.Error:
+            broken.append(scrap)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "600"}):
+        cells = cells_of(read(spark, tmp_path, good, separator=separator, no_header=True))
+    assert cells == [(row + [""] * 16)[:16] for row in strictly_parsed(good, separator)]
+    with pytest.raises(ValueError, match="Broken quoting"):
+        read(spark, tmp_path, good + broken[0], separator=separator)
 
 
-def test_splitting_refuses_broken_quoting(spark, tmp_path):
-    with pytest.raises(PySparkException, match="Broken quoting in record 2"):
-        read(spark, tmp_path, 'id,text\n1,"never closed\n2,b\n', whole_file_bytes=0)
+def test_compressed_files_and_impossible_separators(spark, tmp_path):
+    (tmp_path / "two words.csv.gz").write_bytes(gzip.compress(b"id;text\r1;a\r"))
+    assert cells_of(read_sheet(spark, str(tmp_path), separator="auto")) == [["1", "a"]]
+    for separator in ("", ";;", '"', "\n"):
+        with pytest.raises(ValueError, match="separator must be"):
+            read_sheet(spark, str(tmp_path), separator=separator)
 
 
 def test_headers(spark, tmp_path):
@@ -155,9 +205,8 @@ def test_uploads_agree_with_a_strict_csv_parser(spark):
     expected_cells = {}
     for number, file in enumerate(files):
         try:
-            lines = csv.reader(io.StringIO(file["csv_text"], newline=""), delimiter=file["sep"], strict=True)
             csv.field_size_limit(10**6)
-            rows = [row for row in lines if len(row) > 1 or "".join(row).strip()]
+            rows = strictly_parsed(file["csv_text"], file["sep"])
             status = "empty" if not rows else "too_many_fields" if max(map(len, rows)) > len(rows[0]) else "ok"
         except csv.Error:
             status = "bad_quoting"
