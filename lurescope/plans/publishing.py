@@ -20,18 +20,19 @@ def publish_by_day(
 ) -> DataFrame:
     """Store the scores under each post's UTC day, or ``undated``, and return the whole stored table.
 
-    A day is always replaced as a whole and other days are left alone, so repeating a publication
-    cannot double a row. ``days`` limits it to some days. ``resume`` skips the days that a stopped
-    run has already stored; a day appears only once it is complete.
+    A day is always replaced as a whole, and emptied if it has lost all its posts, so repeating a
+    publication cannot double a row. ``days`` limits it to some days and leaves the others alone.
+    ``resume`` skips the days that a stopped run has already stored; a day appears only once complete.
     """
     rows = scored.select("post_id", *SCORE_COLUMNS, F.coalesce(utc_day("date_ts"), F.lit(UNDATED)).alias("post_day"))
     table = DayTable(scored.sparkSession, f"{output_folder}/{DAILY_SCORES}", rows.schema.toDDL(), "post_day")
+    stored_days = [day for day in table.days() if days is None or day in days]
     if days is not None:
         rows = rows.where(F.col("post_day").isin(list(days)))
     if resume:
-        rows = rows.where(~F.col("post_day").isin(table.days()))
-    elif days is not None:
-        for day_without_posts in set(days).intersection(table.days()).difference(table.days_of(rows)):
+        rows = rows.where(~F.col("post_day").isin(table.days_of(table.read(stored_days))))
+    elif stored_days:
+        for day_without_posts in set(stored_days).difference(table.days_of(rows)):
             table.empty_day(day_without_posts)
     table.replace_days(rows)
     return table.read()
