@@ -21,6 +21,7 @@ from lurescope.toolkit.frames import literal_table
 from lurescope.toolkit.lookup import lookup, matching
 from lurescope.toolkit.parallel import spread
 from lurescope.toolkit.scratch import stage
+from lurescope.toolkit.sieve import sifted
 
 _CORE_TERMS_PER_EXTRA = 3
 _MAX_TERMS = max(KEYWORD_TERMS, TEXT_TERMS)
@@ -54,13 +55,14 @@ def similar_narratives(narratives: DataFrame) -> DataFrame:
     within_reach = f"{_CORE_TERMS_PER_EXTRA} * (extras + hub_extras) <= core_terms"
     # Nearly every core belongs to one narrative alone. They are sorted out on fixed-width columns,
     # before any signature is shuffled.
-    shared = (
+    shared = stage(
         cores.groupBy("core", "core_terms")
         .agg(F.min("extras").alias("hub_extras"), F.count("*").alias("holders"))
         .where(f"holders > 1 AND {_CORE_TERMS_PER_EXTRA} * 2 * hub_extras <= core_terms")
+        .select("core", "hub_extras")
     )
     holder_ids = ["narrative_signature", "core"]
-    holders = stage(matching(cores, holder_ids, core=stage(shared.select("core", "hub_extras"))).where(within_reach))
+    holders = stage(matching(stage(sifted(cores, shared, "core")), holder_ids, core=shared).where(within_reach))
     hubs = holders.where("extras = hub_extras").groupBy("core").agg(F.min("narrative_signature").alias("hub"))
     return lookup(holders, holder_ids, core=hubs).select("narrative_signature", "hub")
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lurescope.toolkit.frames import literal_table
-from lurescope.toolkit.parallel import estimated_bytes, sql_settings
+from lurescope.toolkit.parallel import fits_broadcast, sql_settings
+from lurescope.toolkit.sieve import sifted
 
 # A hot key is cut into slices so small that an average shuffle partition holds this many.
 _SLICES_PER_PARTITION = 4
@@ -29,9 +30,9 @@ def lookup(rows: DataFrame, ids: Sequence[str], **tables: DataFrame) -> DataFram
     """
     joined = rows
     for key, table in tables.items():
-        if _fits_broadcast(table):
+        if fits_broadcast(table):
             joined = joined.join(table, key, "left")
-        elif _fits_broadcast(rows):
+        elif fits_broadcast(rows):
             joined = joined.join(table.join(rows.select(key).distinct(), key, "left_semi"), key, "left")
         else:
             joined = _salted_join(joined, table, key, ids, _hot_key_slices(rows, key))
@@ -46,9 +47,8 @@ def matching(rows: DataFrame, ids: Sequence[str], **tables: DataFrame) -> DataFr
 
 
 def unlisted(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The rows whose unique ``key`` is not in the table. Few rows cost a scan of it, but no shuffle."""
-    keys = rows.select(key)
-    return rows.join(table.join(keys, key, "left_semi") if _fits_broadcast(keys) else table, key, "left_anti")
+    """The rows whose unique ``key`` is not in the table, which is scanned but never shuffled whole."""
+    return rows.join(sifted(table.select(key), rows, key), key, "left_anti")
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, key: str, ids: Sequence[str], slices: dict[int, int]) -> DataFrame:
@@ -78,7 +78,3 @@ def _hot_key_slices(rows: DataFrame, key: str) -> dict[int, int]:
     counts = rows.select(F.xxhash64(key).alias("key_hash")).sample(fraction, seed=0).groupBy("key_hash").count()
     hot = counts.where(F.col("count") > slice_rows * fraction).orderBy(F.desc("count")).take(all_slices)
     return {key_hash: math.ceil(count / (slice_rows * fraction)) for key_hash, count in hot}
-
-
-def _fits_broadcast(table: DataFrame) -> bool:
-    return estimated_bytes(table) <= max(sql_settings(table).autoBroadcastJoinThreshold(), 0)

@@ -25,6 +25,11 @@ def sql_settings(rows: DataFrame) -> JavaObject:
     return rows.sparkSession._jsparkSession.sessionState().conf()
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark itself would broadcast the table in a join."""
+    return estimated_bytes(table) <= max(sql_settings(table).autoBroadcastJoinThreshold(), 0)
+
+
 def spread(rows: DataFrame, *ids: str) -> DataFrame:
     """Give every core a share of an input that is too small to be split by its files.
 
