@@ -15,7 +15,7 @@ from lurescope.functions.formula import Signal, at_least, clip01, derive, ratio,
 from lurescope.functions.reasons import codes_where
 from lurescope.functions.sketches import estimated_distinct
 from lurescope.functions.times import SECOND, elapsed, floor_instant
-from lurescope.toolkit.ordering import running
+from lurescope.toolkit.ordering import numbered, running
 from lurescope.toolkit.scratch import stage
 
 BURST_SECONDS = 300
@@ -30,6 +30,13 @@ VARIETIES = {
     "text_signatures": "text_signature",
     "keyword_signatures": "keyword_signature",
 }
+# What is counted per author over a whole table, and the sample's count that stands in for it.
+FULL_COUNTS = {
+    "author_post_count_full": "post_count",
+    "author_url_nunique_full": "platforms",
+    "author_theme_nunique_full": "themes",
+    "author_language_nunique_full": "languages",
+}
 SCORED_VARIETIES = ("themes", "text_signatures", "keyword_signatures")
 AUTHOR_FACTS = ("post_id", "author_hash", "date_ts", *VARIETIES.values())
 
@@ -40,6 +47,8 @@ PARTS = {
     "author_low_theme_diversity_risk": Signal(0.15, "1 - themes / post_count"),
 }
 _FEW_POSTS_DAMPING = 0.6
+# Spark's exact median holds all of a group's values at once, so it gets only authors up to this size.
+_MEDIAN_POSTS = 50_000
 
 _REASONS = {
     "HIGH_AUTHOR_VOLUME": at_least("author_volume_risk", 0.6),
@@ -67,6 +76,25 @@ def post_gaps(posts: DataFrame) -> DataFrame:
     return derive(gaps, {"is_burst": f"coalesce(gap_seconds <= {BURST_SECONDS}, false)"})
 
 
+def median_gaps(posts: DataFrame, max_posts: int = _MEDIAN_POSTS) -> DataFrame:
+    """The exact ``median_gap_seconds`` of the authors of stored posts; null or no row without any gap.
+
+    Authors of over ``max_posts`` posts never meet in one task: their timelines, and then their gaps,
+    are ranked in chunks, and only the one or two middle gaps are aggregated.
+    """
+    dated = authored(posts).where("date_ts IS NOT NULL").select("post_id", "author_hash", "date_ts")
+    prolific = summarize(dated, ["author_hash"], gaps="count(*) - 1").where(F.col("gaps") >= max_posts)
+    if prolific.isEmpty():
+        return _plain_median_gaps(dated)
+    prolific = stage(prolific)
+    gaps = post_gaps(dated.join(prolific, "author_hash", "left_semi")).where("post_no > 1")
+    stored = stage(gaps.select("author_hash", "gap_seconds", "post_id"))
+    ranked = numbered(stored, ["author_hash"], ["gap_seconds", "post_id"], "rank").join(prolific, "author_hash")
+    middles = ranked.where("2 * rank BETWEEN gaps AND gaps + 2")
+    others = _plain_median_gaps(dated.join(prolific, "author_hash", "left_anti"))
+    return others.union(summarize(middles, ["author_hash"], median_gap_seconds="avg(gap_seconds)"))
+
+
 def posting_spans(posts: DataFrame) -> DataFrame:
     """Condense dated posts to one row per author and five-minute slot.
 
@@ -123,10 +151,7 @@ def author_activity(posts: DataFrame, varieties: Sequence[str] = SCORED_VARIETIE
 
 def author_profiles(posts: DataFrame) -> DataFrame:
     """The activity with what only analysts read: every variety, and the exact median gap."""
-    # Spark's median keeps one counter per distinct gap. An author's gaps add up to their time span,
-    # so the number of distinct ones is bounded by the span's square root, not by the posts.
-    medians = post_gaps(posts).groupBy("author_hash").agg(F.median("gap_seconds").alias("median_gap_seconds"))
-    activity = author_activity(posts, tuple(VARIETIES)).join(medians, "author_hash", "left")
+    activity = author_activity(posts, tuple(VARIETIES)).join(median_gaps(posts), "author_hash", "left")
     return activity.select("author_hash", "post_count", *VARIETIES, "median_gap_seconds", "burst_pairs")
 
 
@@ -147,12 +172,12 @@ def score_authors(activity: DataFrame, full_counts: DataFrame | None = None, *,
     """Add the four parts, ``author_risk`` and ``author_reasons`` to each author's activity.
 
     Volume is judged between the 75th and 95th percentile (``q75``, ``q95``) of these authors. When
-    the activity stems from a sample, ``full_counts`` supplies their volume in the whole table.
+    the activity stems from a sample, ``full_counts`` adds their ``raw_author_counts`` in the whole table.
     """
     if full_counts is None:
         sized = activity.withColumn("author_post_count_full", F.col("post_count"))
     else:
-        joined = activity.join(full_counts.select("author_hash", "author_post_count_full"), "author_hash", "left")
+        joined = activity.join(full_counts, "author_hash", "left")
         sized = joined.withColumn("author_post_count_full", F.coalesce("author_post_count_full", "post_count"))
     authors = stage(sized)
 
@@ -172,6 +197,12 @@ def score_authors(activity: DataFrame, full_counts: DataFrame | None = None, *,
     ).drop("usual_posts", "extreme_posts")
 
 
+def _plain_median_gaps(dated: DataFrame) -> DataFrame:
+    previous = F.lag("date_ts").over(Window.partitionBy("author_hash").orderBy("date_ts"))
+    gaps = dated.withColumn("gap_seconds", elapsed(previous, "date_ts", SECOND))
+    return summarize(gaps, ["author_hash"], median_gap_seconds="median(gap_seconds)")
+
+
 def _continues_session() -> Column:
     """Whether a span starts within the burst gap of the end of an earlier span of its author."""
     earlier = Window.partitionBy("author_hash").orderBy("session_start").rowsBetween(Window.unboundedPreceding, -1)

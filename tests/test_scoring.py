@@ -6,6 +6,9 @@ All posts, scams and account names here are made up for the tests.
 from __future__ import annotations
 
 import math
+import random
+from itertools import accumulate
+from statistics import median
 
 import pytest
 
@@ -164,6 +167,15 @@ def test_burst_pairs_include_exactly_five_minutes_and_cross_slots(spark, rules):
     assert [profiles[" "][name] for name in ("post_count", "burst_pairs", "median_gap_seconds")] == [1, 0, None]
 
 
+def test_the_median_gap_of_prolific_authors_is_exact(spark, rules, without_broadcast):
+    chance = random.Random(3)
+    distinct = chance.sample(range(10**5), 2001)
+    gaps = {"odd": distinct, "even": [7] * 99 + distinct[:401], "few": [1, 4]}
+    posts = [{"author_hash": name, "date": at(time)} for name in gaps for time in accumulate(gaps[name], initial=0)]
+    facts = post_facts(posts_frame(spark, [*posts[::-1], {"author_hash": "odd"}]), rules.lexicon)
+    assert dict(authors.median_gaps(facts, max_posts=100).collect()) == {name: median(gaps[name]) for name in gaps}
+
+
 def test_a_sample_is_judged_by_whole_table_volume(spark, rules):
     sample = posts_frame(
         spark, [{"author_hash": name, "original_text": name} for name in ("busy", "b", "c", "d", "unlisted")]
