@@ -45,6 +45,11 @@ def floor_instant(instant: Column | str, step: int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(step)))
 
 
+def hour_number(instant: Column | str) -> Column:
+    """The whole hours from the start of 1970 to the instant."""
+    return (F.unix_micros(floor_instant(instant, HOUR)) / HOUR).cast("bigint")
+
+
 def shift_instant(instant: Column | str, micros: Column | int) -> Column:
     """The instant moved by an exact duration."""
     return F.timestamp_micros(F.unix_micros(instant) + micros)

@@ -6,6 +6,8 @@ user names is ever touched.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,12 +41,12 @@ def finite(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.expr(f"if(abs({name}) < double('inf'), {name}, NULL)") for name in doubles})
 
 
-def replace_partitions(rows: DataFrame, path: str, *partition_columns: str) -> None:
+def replace_partitions(rows: DataFrame, path: str, *partition_columns: str, sort_by: Sequence[str] = ()) -> None:
     """Replace the partitions that ``rows`` fall into, and no others.
 
     Rebalancing gathers a small partition in one file and splits a large one over many tasks.
     """
-    balanced = rows.hint("rebalance", *partition_columns)
+    balanced = rows.hint("rebalance", *partition_columns).sortWithinPartitions(*partition_columns, *sort_by)
     _replacing(balanced).option("partitionOverwriteMode", "dynamic").partitionBy(*partition_columns).parquet(path)
 
 

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurescope.functions.formula import derive, summarize
-from lurescope.functions.times import DAY, HOUR, SECOND, floor_instant, shift_instant, utc_day
+from lurescope.functions.times import DAY, HOUR, SECOND, elapsed, floor_instant, hour_number, shift_instant, utc_day
 from lurescope.operators.authors import BURST_SECONDS, merge_sessions, posting_spans
 from lurescope.operators.clusters import MIN_AUTHORS, MIN_POSTS, WINDOW_HOURS, known_author
 from lurescope.operators.context import post_facts
@@ -16,14 +14,17 @@ from lurescope.operators.flare_ups import dated_stories
 from lurescope.operators.prepare import clean_attributes
 from lurescope.rulebook import Lexicon
 from lurescope.sources.tables import POSTS_SCHEMA
-from lurescope.streaming.base import Journal, RevisedTable, StreamJob
+from lurescope.streaming.base import StreamJob
+from lurescope.streaming.state import Journal, Memo, RevisedTable
 from lurescope.toolkit.frames import union_all
 from lurescope.toolkit.lookup import matching
 from lurescope.toolkit.parallel import run_together
 from lurescope.toolkit.scratch import stage
+from lurescope.toolkit.sieve import sifted
 
 SLIDE_HOURS = 6
 
+_NARRATIVE_SHELVES = 256
 _SESSIONS_SCHEMA = "author_hash string, session_start timestamp, session_end timestamp, posts bigint"
 _STORY_COLUMNS = ("author_hash", "date_ts", "platform_domain", "narrative_signature", "signature_term_count", "is_weak")
 _CELL = ("narrative_signature", "slot", "author", "platform_domain")
@@ -42,7 +43,7 @@ class AuthorBursts(StreamJob):
 
     Most posts stand alone, and a later one may yet turn them into a burst. They are only ever
     appended, to ``spans``, so that the table that gets rewritten, ``sessions``, stays small. A session
-    is filed under the day it ends on, so new posts can only affect the days from their own onwards.
+    is filed under the day it ends on, so a post affects only the days that the longest session could span.
     """
 
     FEED_SCHEMA = POSTS_SCHEMA
@@ -51,12 +52,13 @@ class AuthorBursts(StreamJob):
         super().__init__(spark, folder)
         self._spans = Journal(self, "spans", _SESSIONS_SCHEMA)
         self._sessions = RevisedTable(self, "sessions", _SESSIONS_SCHEMA)
+        self._longest_days = Memo(self, "longest_session")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spans = stage(posting_spans(clean_attributes(batch)))
         run_together(
             self.spark,
-            lambda: self._spans.append(_filed(spans), batch_id),
+            lambda: self._spans.append(_filed(spans).withColumn("shelf", hour_number("session_end")), batch_id),
             lambda: self._sessions.revise(batch_id, lambda: self._merged(spans, batch_id)),
         )
 
@@ -64,36 +66,45 @@ class AuthorBursts(StreamJob):
         return self._sessions.table.read().drop("day").withColumn("burst_pairs", F.expr("posts - 1"))
 
     def _merged(self, new_spans: DataFrame, batch_id: int) -> tuple[list[str], DataFrame]:
-        table = self._sessions.table
+        table, longest_days = self._sessions.table, self._longest_days.before(batch_id, 0)
+
+        def sessions_of(spans: DataFrame) -> DataFrame:
+            sessions = stage(merge_sessions(spans).where("posts > 1"))
+            length = F.zeroifnull(F.max(F.ceil(elapsed("session_start", "session_end", DAY))))
+            self._longest_days.leave(batch_id, max(longest_days, sessions.select(length).first()[0]))
+            return sessions
+
         if batch_id == 0:
-            return [], _filed(merge_sessions(new_spans).where("posts > 1"))
+            return [], _filed(sessions_of(new_spans))
 
-        stored, earlier_spans = self._neighbourhood(new_spans, batch_id)
+        stored, earlier_spans = self._neighbourhood(new_spans, longest_days, batch_id)
         # An earlier span is either counted in a stored session already, or it is a lone post.
         uncounted = earlier_spans.withColumn("posts", F.lit(0))
         before = derive(merge_sessions(stored.unionByName(uncounted)), {"posts": "greatest(posts, 1)"})
-        after = stage(merge_sessions(before.unionByName(new_spans)).where("posts > 1"))
+        after = sessions_of(before.unionByName(new_spans))
 
         superseded = stored.join(after, after.columns, "left_anti")
         added = after.join(stored, after.columns, "left_anti")
         days = table.days_of(_filed(superseded.unionByName(added)))
         return days, table.read(days).join(superseded, after.columns, "left_anti").unionByName(_filed(added))
 
-    def _neighbourhood(self, new_spans: DataFrame, batch_id: int) -> list[DataFrame]:
+    def _neighbourhood(self, new_spans: DataFrame, longest_days: int, batch_id: int) -> list[DataFrame]:
         """The stored sessions and the earlier spans of the same authors that the new spans may reach."""
         gap = BURST_SECONDS * SECOND
-        reach = F.array(utc_day(shift_instant("session_start", -gap)), utc_day(shift_instant("session_end", gap)))
-        span_days = self._spans.table.days_of(new_spans.select(F.explode(reach).alias("day")))
-        session_days = [day for day in self._sessions.table.days() if span_days and day >= span_days[0]]
+        reach = F.explode(F.array(shift_instant("session_start", -gap), shift_instant("session_end", gap)))
+        instants = new_spans.select(reach.alias("instant"))
+        places = instants.select(utc_day("instant").alias("day"), hour_number("instant").alias("shelf"))
+        midnights = instants.select(floor_instant("instant", DAY).alias("midnight")).distinct()
+        session_days = self._sessions.table.days_of(midnights.select(_days_around("midnight", 0, longest_days)))
         authors = new_spans.select("author_hash").distinct()
 
         def of_these_authors(rows: DataFrame) -> DataFrame:
-            return stage(matching(rows, ["session_start"], author_hash=authors))
+            return stage(sifted(rows, authors, "author_hash").join(authors, "author_hash", "left_semi"))
 
         return run_together(
             self.spark,
             lambda: of_these_authors(self._sessions.table.read(session_days).drop("day")),
-            lambda: of_these_authors(self._spans.read(span_days, apart_from=batch_id)),
+            lambda: of_these_authors(self._spans.earlier(batch_id, places)),
         )
 
 
@@ -119,44 +130,46 @@ class NarrativeWindows(StreamJob):
         cells = stage(summarize(slotted, _CELL, posts="count(*)", first_seen="min(date_ts)", last_seen="max(date_ts)"))
         run_together(
             self.spark,
-            lambda: self._cells.append(cells.withColumn("day", utc_day("slot")), batch_id),
+            lambda: self._cells.append(cells.select("*", utc_day("slot").alias("day"), _narrative_shelf()), batch_id),
             lambda: self._windows.revise(batch_id, lambda: self._recounted(cells, batch_id)),
         )
 
     def result(self) -> DataFrame:
         return self._windows.table.read().drop("day")
 
-    def _recounted(self, new_cells: DataFrame, batch_id: int) -> tuple[Collection[str], DataFrame]:
-        """Count again the touched narratives' windows that start on a day within reach of a new post."""
-        window_days, cell_days = _days_in_reach(new_cells)
-        touched = new_cells.select("narrative_signature").distinct()
-        nearby_cells = self._cells.read(cell_days, apart_from=batch_id)
-        earlier_cells = stage(matching(nearby_cells, _CELL, narrative_signature=touched))
+    def _recounted(self, new_cells: DataFrame, batch_id: int) -> tuple[list[str], DataFrame]:
+        """Count again the windows that hold a new post. Counts only grow, so no window ever stops qualifying."""
+        reach = WINDOW_HOURS // 24
+        slots = new_cells.select("slot", _narrative_shelf()).distinct()
+        nearby_cells = self._cells.earlier(batch_id, slots.select("shelf", _days_around("slot", reach, reach)))
+        earlier_cells = stage(sifted(nearby_cells, new_cells, "narrative_signature"))
         cells = union_all([new_cells.withColumn("is_new", F.lit(True)), earlier_cells])
         # Two different authors are a cheap sign that there may be enough of them.
         may_qualify = f"any(is_new) AND sum(posts) >= {MIN_POSTS} AND min(author) < max(author)"
         narratives = stage(summarize(cells, ["narrative_signature"], recount=may_qualify).where("recount"))
 
-        recounted = _qualifying_windows(matching(cells, _CELL, narrative_signature=narratives))
-        in_reach = recounted.withColumn("day", utc_day("window_start")).where(F.col("day").isin(window_days))
-        untouched = self._windows.table.read(window_days).join(narratives, "narrative_signature", "left_anti")
-        return window_days, untouched.unionByName(in_reach)
+        recounted = _grown_windows(matching(cells, _CELL, narrative_signature=narratives))
+        changed = stage(recounted.withColumn("day", utc_day("window_start")))
+        days = self._windows.table.days_of(changed)
+        untouched = self._windows.table.read(days).join(changed, ["window_start", "narrative_signature"], "left_anti")
+        return days, untouched.unionByName(changed)
 
 
 def _filed(sessions: DataFrame) -> DataFrame:
     return sessions.withColumn("day", utc_day("session_end"))
 
 
-def _days_in_reach(cells: DataFrame) -> tuple[set[str], set[str]]:
-    """The days on which a window over these cells can start, and the days that such windows cover."""
-    reach = WINDOW_HOURS // 24
-    offsets = cells.select("slot").distinct().selectExpr("slot", f"explode(sequence(-{reach}, {reach})) AS offset")
-    day = utc_day(shift_instant("slot", F.col("offset") * DAY))
-    nearby = offsets.select(day, F.col("offset") <= 0).distinct().collect()
-    return {day for day, starts_window in nearby if starts_window}, {day for day, _ in nearby}
+def _narrative_shelf() -> Column:
+    return F.pmod(F.xxhash64("narrative_signature"), F.lit(_NARRATIVE_SHELVES)).alias("shelf")
+
+
+def _days_around(instant: str, days_before: int, days_after: int) -> Column:
+    """One row for each ``day`` of a stretch around the instant."""
+    offsets = F.sequence(F.lit(-days_before), F.lit(days_after))
+    return F.explode(F.transform(offsets, lambda offset: utc_day(shift_instant(instant, offset * DAY)))).alias("day")
 
 
-def _qualifying_windows(cells: DataFrame) -> DataFrame:
+def _grown_windows(cells: DataFrame) -> DataFrame:
     sliding = F.window("slot", f"{WINDOW_HOURS} hours", f"{SLIDE_HOURS} hours")
     windows = summarize(
         cells.withColumn("window_start", sliding.start),
@@ -166,5 +179,6 @@ def _qualifying_windows(cells: DataFrame) -> DataFrame:
         platforms="count(DISTINCT platform_domain)",
         first_seen="min(first_seen)",
         last_seen="max(last_seen)",
+        has_grown="any(is_new)",
     )
-    return windows.where(f"posts >= {MIN_POSTS} AND authors >= {MIN_AUTHORS}")
+    return windows.where(f"has_grown AND posts >= {MIN_POSTS} AND authors >= {MIN_AUTHORS}").drop("has_grown")

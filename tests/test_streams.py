@@ -6,11 +6,14 @@ import random
 from datetime import UTC, timedelta
 from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lurescope.queries import inputs
 from lurescope.reports.timeline import burst_baseline, hourly_risk
@@ -19,6 +22,7 @@ from lurescope.sources.day_tables import DayTable
 from lurescope.sources.tables import MESSAGES_SCHEMA, read_feed
 from lurescope.streaming.messages import BurstAlerts, HourlyRisk, MessageVerdicts
 from lurescope.streaming.posts import AuthorBursts, NarrativeWindows
+from lurescope.streaming.state import Journal
 from lurescope.streaming.uploads import UploadDesk
 from tests.helpers import (
     START,
@@ -154,22 +158,54 @@ def test_sessions_around_midnight_come_out_the_same_in_any_order(spark, rules, t
     assert_same(job.result(), SqlEngine(write_data_folder(tmp_path, rules, posts=posts)).rows("stream_author_bursts"))
 
 
-def test_an_alert_is_raised_once_and_only_when_its_hour_has_closed(spark, rules, tmp_path):
-    def empty_messages(ids, posted_hour, received_hour):
-        received = START.replace(tzinfo=UTC) + timedelta(hours=received_hour)
-        rows = [{"message_id": number, "received_at": received, "date": at(hours=posted_hour)} for number in ids]
-        return frame(spark, rows, MESSAGES_SCHEMA).toArrow()
+def test_a_journal_is_read_from_few_files_however_many_batches_wrote_it(spark, tmp_path):
+    journal = Journal(SimpleNamespace(spark=spark, folder=str(tmp_path)), "ids", "id bigint")
+
+    def rows(*placed):
+        return frame(spark, placed, "id bigint, shelf bigint, day string")
+
+    for batch_id in range(34):
+        delivery = rows((batch_id, batch_id % 2, "today"), *[(-1, 0, "long ago")] * (batch_id == 3))
+        for _attempt in range(2 if batch_id in (7, 15) else 1):
+            journal.append(delivery, batch_id)
+        if batch_id in (7, 30, 33):
+            earlier = journal.earlier(batch_id + 1, rows((None, 0, "today")))
+            assert sorted(row.id for row in earlier.collect()) == list(range(0, batch_id + 1, 2))
+            assert len(earlier.inputFiles()) == (batch_id + 1).bit_count()
+    assert len(list(tmp_path.glob("ids/day=today/*"))) <= 6
+    with pytest.raises(RuntimeError, match="does not fit"):
+        journal.append(rows(), 99)
+
+
+def messages(ids, posted_hour, received_hour, text=None):
+    """Messages of one hour; without a text, each scores High."""
+    received = START.replace(tzinfo=UTC) + timedelta(hours=received_hour)
+    rows = [{"message_id": n, "received_at": received, "date": at(hours=posted_hour), "text": text} for n in ids]
+    return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(MESSAGES_SCHEMA)))
 
-    baseline = burst_baseline(
-        frame(spark, [(100, 5, 1), (100, 9, 3)], "posts int, suspicious_posts int, high_posts int")
-    )
-    inbox = Inbox(tmp_path)
-    job = BurstAlerts(spark, str(tmp_path / "job"), rules, load_context(spark, str(tmp_path / "none")), baseline)
 
-    inbox.deliver(empty_messages(range(100), posted_hour=0, received_hour=3), job)
+def alert_job(spark, rules, folder):
+    hours = frame(spark, [(100, 5, 1), (100, 9, 3)], "posts int, suspicious_posts int, high_posts int")
+    context = load_context(spark, str(folder / "none"))
+    return BurstAlerts(spark, str(folder / "job"), rules, context, burst_baseline(hours))
+
+
+def test_a_feed_out_of_order_cannot_leave_a_false_alert_unnoticed(spark, rules, tmp_path, caplog):
+    inbox, job = Inbox(tmp_path), alert_job(spark, rules, tmp_path)
+    inbox.deliver(pa.concat_tables([messages(range(100), 0, 1), messages([100], 5, 5)]), job)
+    assert job.alerts().select("posts", "withdrawn").collect() == [(100, False)]
+    inbox.deliver(messages(range(200, 5_100), 0, 2, "The ferry leaves a little later in winter."), job)
+    assert job.alerts().select("posts", "withdrawn").collect() == [(100, True)]
+    assert job.corrections().select("posts", "is_alert").collect() == [(5_000, False)]
+    assert "out of order" in caplog.text
+
+
+def test_an_alert_is_raised_once_and_only_when_its_hour_has_closed(spark, rules, tmp_path):
+    inbox, job = Inbox(tmp_path), alert_job(spark, rules, tmp_path)
+    inbox.deliver(messages(range(100), posted_hour=0, received_hour=3), job)
     assert job.alerts().isEmpty()
-    inbox.deliver(empty_messages(range(100, 200), posted_hour=2, received_hour=3.1), job)
-    hours = inbox.deliver(empty_messages([200], posted_hour=0, received_hour=4), job)
+    inbox.deliver(messages(range(100, 200), posted_hour=2, received_hour=3.1), job)
+    hours = inbox.deliver(messages([200], posted_hour=0, received_hour=4), job)
     assert [(row["hour_start"], row["posts"]) for row in records(job.alerts())] == [(START, 100)]
     assert sorted((row.posts, row.late_posts) for row in hours.collect()) == [(100, 0), (100, 1)]
 
