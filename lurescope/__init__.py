@@ -5,8 +5,11 @@ from lurescope.operators.context import ScoringContext, build_context
 from lurescope.operators.history import ScoredHistory, score_history
 from lurescope.operators.live import score_messages
 from lurescope.plans.batch_run import score_csv_file, score_upload_table
+from lurescope.plans.csv_bundle import write_csv_bundle
 from lurescope.plans.publishing import publish_by_day
+from lurescope.plans.readiness import check_stored_model
 from lurescope.plans.refresh import merge_into_context
+from lurescope.plans.rescoring import merge_and_rescore, read_band_changes
 from lurescope.plans.scoring_run import run_full_scoring, run_sampled_scoring
 from lurescope.rulebook import RuleBook
 from lurescope.session import build_session
@@ -22,9 +25,12 @@ __all__ = [
     "Sheet",
     "build_context",
     "build_session",
+    "check_stored_model",
     "load_context",
+    "merge_and_rescore",
     "merge_into_context",
     "publish_by_day",
+    "read_band_changes",
     "read_posts",
     "read_rules",
     "run_full_scoring",
@@ -36,4 +42,5 @@ __all__ = [
     "score_sheet",
     "score_upload_table",
     "standard_rules",
+    "write_csv_bundle",
 ]

@@ -8,12 +8,17 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lurescope.functions.ngrams import WHOLE_TEXT, FeatureSpans
 from lurescope.operators.batch import BatchOptions
 from lurescope.operators.history import score_history
 from lurescope.operators.live import METADATA
+from lurescope.operators.text_model import DEFAULT_DOCS_PER_CLASS, TrainingOptions
 from lurescope.plans.batch_run import score_csv_file, score_upload_table
+from lurescope.plans.csv_bundle import write_csv_bundle
 from lurescope.plans.publishing import publish_by_day
+from lurescope.plans.readiness import check_stored_model
 from lurescope.plans.refresh import merge_into_context
+from lurescope.plans.rescoring import merge_and_rescore
 from lurescope.plans.scoring_run import run_full_scoring
 from lurescope.reports.predictions import prediction_records
 from lurescope.reports.profile import dataset_profile
@@ -53,6 +58,7 @@ def _run(spark: SparkSession, rules: RuleBook, options: argparse.Namespace) -> D
         scenarios = spark.read.parquet(options.scenarios)
     else:
         scenarios = standard_scenarios(spark) if options.rules is None else None
+    spans = WHOLE_TEXT if options.whole_text else FeatureSpans()
     return run_full_scoring(
         spark,
         options.posts,
@@ -61,6 +67,7 @@ def _run(spark: SparkSession, rules: RuleBook, options: argparse.Namespace) -> D
         scenarios=scenarios,
         sample_size=options.sample_size,
         use_full_author_counts=not options.skip_full_author_counts,
+        training=TrainingOptions(options.max_docs_per_class, spans=spans),
         csv_reports=options.csv_reports,
     )
 
@@ -70,6 +77,27 @@ def _refresh(spark: SparkSession, rules: RuleBook, options: argparse.Namespace)
     merge_into_context(tables.read_posts(spark, options.posts, assign_ids=False), rules.lexicon, options.context)
 
 
+def _rescore(spark: SparkSession, rules: RuleBook, options: argparse.Namespace) -> None:
+    """Merge newly collected posts into a run's context and scores, and log the changes of band."""
+    posts = tables.read_posts(spark, options.posts, assign_ids=False)
+    merge_and_rescore(posts, rules, options.output, load_no=options.load_no)
+
+
+def _check(spark: SparkSession, rules: RuleBook, options: argparse.Namespace) -> DataFrame:
+    """Score the readiness scenarios with a run's stored context and text model, and list those that fail."""
+    scenarios = spark.read.parquet(options.scenarios) if options.scenarios else standard_scenarios(spark)
+    return check_stored_model(scenarios, rules, options.context).selectExpr(
+        "count(*) AS scenarios",
+        "sort_array(collect_list(category) FILTER (WHERE NOT rule_passed)) AS failed_by_rules",
+        "sort_array(collect_list(category) FILTER (WHERE NOT passed)) AS failed_with_model",
+    )
+
+
+def _bundle(spark: SparkSession, rules: RuleBook, options: argparse.Namespace) -> None:
+    """Score a history and a CSV file, and write the results and chart tables as CSV with a manifest."""
+    write_csv_bundle(tables.read_posts(spark, options.posts), options.csv, options.output, rules, separator=options.sep)
+
+
 def _publish(spark: SparkSession, rules: RuleBook, options: argparse.Namespace) -> None:
     """Score a history and publish it as a table split by day."""
     history = score_history(tables.read_posts(spark, options.posts), rules)
@@ -96,6 +124,7 @@ def _score_csv(spark: SparkSession, rules: RuleBook, options: argparse.Namespace
         options=BatchOptions(options.text_column, options.all_cells, defaults),
         separator=options.sep,
         no_header=options.no_header,
+        csv_details=options.csv_details,
     ).summary
 
 
@@ -150,7 +179,18 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--scenarios", help="a Parquet table of cases for the readiness check")
     run.add_argument("--sample-size", type=int, help="score only this many randomly drawn posts")
     run.add_argument("--skip-full-author-counts", action="store_true", help="judge author volume by the sample alone")
-    run.add_argument("--csv-reports", action="store_true", help="also write the reports as CSV")
+    run.add_argument("--csv-reports", action="store_true", help="also write the scores and reports as CSV")
+    run.add_argument("--whole-text", action="store_true", help="let the text model read whole texts, not their start")
+    run.add_argument(
+        "--max-docs-per-class", type=int, default=DEFAULT_DOCS_PER_CLASS, help="the most training posts of each class"
+    )
+
+    rescore = command("rescore", _rescore, "posts", "output")
+    rescore.add_argument("--load-no", type=int, help="the number of this load in the log; default: the next")
+    check = command("check", _check, "context")
+    check.add_argument("--scenarios", help="a Parquet table of cases; default: the built-in ones")
+    bundle = command("bundle", _bundle, "posts", "csv", "output")
+    bundle.add_argument("--sep", default=",", help="the field separator of the CSV file, or 'auto'")
 
     publish = command("publish", _publish, "posts", "output")
     publish.add_argument("--days", nargs="+", help="publish only these days (YYYY-MM-DD or 'undated')")
@@ -161,6 +201,7 @@ def _parser() -> argparse.ArgumentParser:
     score_csv.add_argument("--text-column", help="the column to score, if its name does not give it away")
     score_csv.add_argument("--all-cells", action="store_true", help="score every cell that is not an id or metadata")
     score_csv.add_argument("--no-header", action="store_true", help="the first line is data")
+    score_csv.add_argument("--csv-details", action="store_true", help="also write the detailed predictions as CSV")
     score_csv.add_argument("--sep", default=",", help="the field separator, or 'auto'")
     for subparser in (score_text, score_csv):
         for field in METADATA:

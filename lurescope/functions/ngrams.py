@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,36 +18,45 @@ from lurescope.functions.arrays import let, udf_argument
 # These define the feature space; a stored model is only valid with the values it was trained with.
 HASH_DIM = 2**17
 MIN_WORD_LENGTH = 2
-_WORD_SPAN = 120
-_CHARACTER_SPAN = 600
 _CHARACTER_GRAM_SIZES = (3, 4, 5)
 
 # Few enough for a row number and a feature id to share 32 bits, and for the arrays to stay small.
 _ROWS_PER_SLICE = 512
 
 
+class FeatureSpans(NamedTuple):
+    """How many leading words, and how many characters of them, yield features. None means the whole text."""
+
+    word_span: int | None = 120
+    character_span: int | None = 600
+
+
+WHOLE_TEXT = FeatureSpans(None, None)
+
+
 def feature_id(feature: Column | str) -> Column:
     """The slot of a feature in the hashed feature space."""
     return (F.crc32(feature) % HASH_DIM).cast("int")
 
 
-def word_gram_ids(words: Column | str) -> Column:
-    """The ids of the leading words and of their neighbouring pairs."""
+def word_gram_ids(words: Column | str, span: int | None) -> Column:
+    """The ids of the first ``span`` words, or of all, and of their neighbouring pairs."""
 
     def ids_of(leading: Column) -> Column:
         singles = F.transform(leading, lambda word: feature_id(F.concat(F.lit("w:"), word)))
         pairs = F.transform(
-            F.slice(leading, 2, _WORD_SPAN),
+            F.slice(leading, 2, F.size(leading)),
             lambda word, before: feature_id(F.concat(F.lit("wb:"), F.get(leading, before), F.lit("_"), word)),
         )
         return F.concat(singles, pairs)
 
-    return let(F.slice(words, 1, _WORD_SPAN), ids_of)
+    return let(words if span is None else F.slice(words, 1, span), ids_of)
 
 
-def character_line(words: Column | str) -> Column:
+def character_line(words: Column | str, span: int | None) -> Column:
     """The stretch of text that character n-grams are taken from."""
-    return F.substring(F.array_join(words, " "), 1, _CHARACTER_SPAN)
+    line = F.array_join(words, " ")
+    return line if span is None else F.substring(line, 1, span)
 
 
 def all_feature_ids(word_ids: str, line: str) -> Column:

@@ -15,6 +15,7 @@ from lurescope.operators.prepare import complete_columns
 from lurescope.toolkit.lookup import matching
 from lurescope.toolkit.parallel import run_together
 from lurescope.toolkit.scratch import stage
+from lurescope.toolkit.sieve import sifted
 
 # What it takes for a narrative to count as coordinated.
 MIN_POSTS = 4
@@ -142,13 +143,12 @@ def example_text() -> Column:
 
 
 def with_example_text(groups: DataFrame, posts: DataFrame) -> DataFrame:
-    """Add the example text of each group's ``first_post_id``, from raw posts or ones that have it.
+    """Add the example text of each stored group's ``first_post_id``.
 
-    Fetching it afterwards keeps the texts out of the aggregation and its shuffles.
+    Fetching it afterwards keeps the texts out of the aggregation, and the unwanted ones out of any shuffle.
     """
-    example = "example_text" if "example_text" in posts.columns else example_text()
-    examples = complete_columns(posts).select(F.col("post_id").alias("first_post_id"), example)
-    return groups.join(examples, "first_post_id")
+    texts = complete_columns(posts).select(F.col("post_id").alias("first_post_id"), "original_text")
+    return groups.join(sifted(texts, groups, "first_post_id").select("first_post_id", example_text()), "first_post_id")
 
 
 def _as_sizes(posts: DataFrame) -> DataFrame:

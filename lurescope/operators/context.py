@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from lurescope.operators.authors import author_activity, author_profiles, score_authors
+from lurescope.functions.formula import derive
+from lurescope.operators.authors import FULL_COUNTS, author_activity, author_profiles, score_authors
 from lurescope.operators.clusters import VARIETIES, find_clusters, with_example_text
 from lurescope.operators.prepare import prepare_posts
 from lurescope.operators.text_model import TextModel
@@ -29,15 +30,27 @@ FACT_COLUMNS = (
     "signature_term_count",
     "is_weak",
 )
+# What else it takes to show a post or to score its content, and what that scoring adds.
+SOURCE_COLUMNS = ("original_text", "english_keywords", "sentiment", "url", "date")
+CONTENT_COLUMNS = ("stripped_char_len", "content_risk", "content_reasons")
 
 
 @dataclass(frozen=True)
 class ScoringContext:
-    """Scored authors and coordinated clusters, one row per key, and perhaps a text model."""
+    """Scored authors and coordinated clusters, one row per key, and perhaps a text model.
+
+    ``facts`` are the analysed posts of a whole history. Stored with the context, they let later posts be merged in.
+    """
 
     authors: DataFrame
     clusters: DataFrame
     model: TextModel | None = None
+    facts: DataFrame | None = None
+
+    def as_sampled(self) -> ScoringContext:
+        """A sample's context: nothing can be merged into it, and its counts stand in for missing whole-table ones."""
+        stand_ins = {name: own for name, own in FULL_COUNTS.items() if name not in self.authors.columns}
+        return replace(self, authors=derive(self.authors, stand_ins), facts=None)
 
 
 def post_facts(posts: DataFrame, lexicon: Lexicon, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
@@ -45,25 +58,30 @@ def post_facts(posts: DataFrame, lexicon: Lexicon, columns: Sequence[str] = FACT
     return stage(prepare_posts(spread(posts, "post_id"), lexicon).select(*columns))
 
 
-def build_context(posts: DataFrame, lexicon: Lexicon, *, for_analysts: bool = True) -> ScoringContext:
+def build_context(
+    posts: DataFrame, lexicon: Lexicon, *, for_analysts: bool = True, full_author_counts: DataFrame | None = None
+) -> ScoringContext:
     """Score the authors and find the clusters of a history; its content need not be scored for that.
 
-    ``for_analysts=False`` leaves out what no score depends on, such as median gaps and example texts.
+    ``for_analysts=False`` leaves out what no score depends on: median gaps, example texts, and the
+    facts that a merge needs. ``full_author_counts`` is for a history that is a sample.
     """
-    return context_from_facts(post_facts(posts, lexicon), posts, for_analysts=for_analysts)
+    facts = post_facts(posts, lexicon, [*FACT_COLUMNS, *(SOURCE_COLUMNS if for_analysts else ())])
+    return context_from_facts(facts, for_analysts=for_analysts, full_author_counts=full_author_counts)
 
 
 def context_from_facts(
-    facts: DataFrame, posts: DataFrame, *, for_analysts: bool, full_author_counts: DataFrame | None = None
+    facts: DataFrame, *, for_analysts: bool, full_author_counts: DataFrame | None = None
 ) -> ScoringContext:
-    """``build_context`` for raw ``posts`` whose ``FACT_COLUMNS`` are already stored."""
+    """``build_context`` from stored ``FACT_COLUMNS`` and, for analysts, ``SOURCE_COLUMNS``."""
 
     def author_scores() -> DataFrame:
         return score_authors(author_profiles(facts) if for_analysts else author_activity(facts), full_author_counts)
 
     def clusters() -> DataFrame:
         if for_analysts:
-            return stage(with_example_text(find_clusters(facts, tuple(VARIETIES)), posts))
+            return stage(with_example_text(find_clusters(facts, tuple(VARIETIES)), facts))
         return find_clusters(facts)
 
-    return ScoringContext(*run_together(facts.sparkSession, author_scores, clusters))
+    tables = run_together(facts.sparkSession, author_scores, clusters)
+    return ScoringContext(*tables, facts=facts if for_analysts and full_author_counts is None else None)

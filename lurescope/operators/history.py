@@ -11,7 +11,14 @@ from lurescope.functions.formula import at_least, derive
 from lurescope.functions.reasons import codes_where, has_any_reason, leading_reasons
 from lurescope.operators import authors
 from lurescope.operators.content import assess_content
-from lurescope.operators.context import FACT_COLUMNS, ScoringContext, context_from_facts
+from lurescope.operators.context import (
+    CONTENT_COLUMNS,
+    FACT_COLUMNS,
+    SOURCE_COLUMNS,
+    ScoringContext,
+    context_from_facts,
+)
+from lurescope.operators.prepare import text_preview
 from lurescope.operators.verdict import with_verdict
 from lurescope.rulebook import RuleBook
 from lurescope.toolkit.lookup import lookup
@@ -25,7 +32,7 @@ _LOW_OVERALL_RISK = 0.35
 
 @dataclass(frozen=True)
 class ScoredHistory:
-    """The outcome of scoring. ``posts`` holds no texts; reports fetch the few they show from ``source``."""
+    """The outcome of scoring. ``posts`` holds no whole texts; reports fetch the few they show from ``source``."""
 
     source: DataFrame
     posts: DataFrame
@@ -52,13 +59,18 @@ def score_history(
     columns to carry through it. ``full_author_counts`` is for scoring a sample, and
     ``for_analysts`` adds to the context what no score depends on, as in ``build_context``.
     """
-    columns = dict.fromkeys([*FACT_COLUMNS, "stripped_char_len", "content_risk", "content_reasons", *keep])
-    facts = stage(assess_content(spread(posts, "post_id"), rules).select(*columns))
-    context = context_from_facts(facts, posts, for_analysts=for_analysts, full_author_counts=full_author_counts)
-    return ScoredHistory(posts, _judge(facts, context, rules), context, rules)
+    judged = dict.fromkeys([*FACT_COLUMNS, *CONTENT_COLUMNS, *keep])
+    stored = judged | dict.fromkeys(SOURCE_COLUMNS if for_analysts else ())
+    facts = stage(assess_content(spread(posts, "post_id"), rules).select(*stored))
+    context = context_from_facts(facts, for_analysts=for_analysts, full_author_counts=full_author_counts)
+    scored = judge_posts(facts.select(*judged), context, rules)
+    return ScoredHistory(facts if for_analysts else posts, scored, context, rules)
 
 
-def _judge(facts: DataFrame, context: ScoringContext, rules: RuleBook) -> DataFrame:
+def judge_posts(facts: DataFrame, context: ScoringContext, rules: RuleBook) -> DataFrame:
+    """Give stored, assessed posts their verdict by a context. Of an ``original_text`` only the preview is kept."""
+    if "original_text" in facts.columns:
+        facts = facts.withColumn("original_text_preview", text_preview("original_text")).drop("original_text")
     evidence = lookup(
         derive(facts, {"has_text_signature": "text_signature != ''"}).drop("text_signature", "keyword_signature"),
         ["post_id"],

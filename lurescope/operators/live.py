@@ -11,7 +11,7 @@ from lurescope.functions.reasons import codes_where, leading_reasons
 from lurescope.operators.content import assess_content
 from lurescope.operators.context import ScoringContext
 from lurescope.operators.prepare import complete_columns
-from lurescope.operators.text_model import model_scores
+from lurescope.operators.text_model import SUPPORT_THRESHOLD, model_scores
 from lurescope.operators.verdict import with_verdict
 from lurescope.rulebook import RuleBook
 from lurescope.toolkit.lookup import lookup
@@ -33,7 +33,7 @@ _MODEL_MAY_SUPPORT = any_of(
     "link_signal_density > 0",
     "scam_signal_count > 0",
 )
-_MODEL_SUPPORTS = at_least("nlp_text_risk", 0.70)
+_MODEL_SUPPORTS = at_least("nlp_text_risk", SUPPORT_THRESHOLD)
 _MODEL_FLOORS = (
     Floor(0.72, at_least("nlp_text_risk", 0.90)),
     Floor(0.66, at_least("nlp_text_risk", 0.80)),

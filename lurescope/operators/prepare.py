@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurescope.functions import signatures
@@ -51,6 +51,11 @@ def clean_attributes(posts: DataFrame) -> DataFrame:
     return with_steps(complete_columns(posts), _attribute_steps)
 
 
+def text_preview(text: Column | str) -> Column:
+    """The start of an untrimmed text, as exports show it."""
+    return F.substring(text, 1, _PREVIEW_LENGTH)
+
+
 def with_text_forms(posts: DataFrame) -> DataFrame:
     """Add the forms of ``original_text`` that later steps read.
 
@@ -71,7 +76,7 @@ def _attribute_steps() -> Steps:
         "language": F.coalesce(F.lower("language"), F.lit("unknown")),
         "platform_domain": platform_domain(trim("url")),
         "date_ts": parse_instant("date"),
-        "original_text_preview": F.substring(filled["original_text"], 1, _PREVIEW_LENGTH),
+        "original_text_preview": text_preview(filled["original_text"]),
     }
     return [filled | derived]
 

@@ -8,9 +8,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from lurescope.functions import ngrams
 from lurescope.functions.formula import at_least, at_most, derive, sigmoid
-from lurescope.functions.ngrams import HASH_DIM, MIN_WORD_LENGTH, all_feature_ids, character_line, word_gram_ids
+from lurescope.functions.ngrams import HASH_DIM, FeatureSpans
 from lurescope.functions.reasons import has_any_reason
 from lurescope.functions.signatures import content_words
 from lurescope.operators.prepare import complete_columns, with_text_forms
@@ -20,12 +22,15 @@ from lurescope.toolkit.frames import Steps, empty_table, union_all, with_steps
 from lurescope.toolkit.parallel import run_together, spread
 from lurescope.toolkit.sampling import DEFAULT_SEED, draw
 from lurescope.toolkit.scratch import stage
+from lurescope.toolkit.sieve import sifted
 
 MIN_DOCS_PER_CLASS = 50
-MAX_DOCS_PER_CLASS = 40_000
+DEFAULT_DOCS_PER_CLASS = 40_000
+# From this risk on, the model's opinion supports the rules.
+SUPPORT_THRESHOLD = 0.70
 WEIGHTS_SCHEMA = "feature_id int, positive_docs bigint, negative_docs bigint, docs_per_class bigint, weight double"
+CLASSES = ("positive", "negative")
 
-_CLASSES = ("positive", "negative")
 _SMOOTHING = 0.5
 _MAX_WEIGHT = 5.0
 _MIN_TEXT_LENGTH = 35
@@ -38,6 +43,16 @@ class TextModel:
 
     weights: DataFrame
     scale: float = 1.0
+    spans: FeatureSpans = FeatureSpans()
+
+
+@dataclass(frozen=True)
+class TrainingOptions:
+    """The most posts of each class to learn from, how they are drawn, and how much of each text counts."""
+
+    max_docs_per_class: int = DEFAULT_DOCS_PER_CLASS
+    seed: int = DEFAULT_SEED
+    spans: FeatureSpans = FeatureSpans()
 
 
 @dataclass(frozen=True)
@@ -48,7 +63,7 @@ class Training:
     model: TextModel | None
 
 
-def pseudo_labels(scored_posts: DataFrame) -> DataFrame:
+def pseudo_labels(scored_posts: DataFrame, *keep: str) -> DataFrame:
     """The posts with real text that the rules find clearly manipulative or clearly harmless."""
     positive = f"{at_least('risk_score', HIGH_THRESHOLD)} AND has_strong_reason"
     negative = f"{at_most('risk_score', _HARMLESS_RISK)} AND {has_any_reason('reason_codes', ['LOW_CONTENT_RISK'])}"
@@ -58,53 +73,50 @@ def pseudo_labels(scored_posts: DataFrame) -> DataFrame:
             "post_id",
             f"CASE WHEN {positive} THEN 'positive' WHEN {negative} THEN 'negative' END AS pseudo_label",
             "risk_score",
+            *keep,
         )
         .where("pseudo_label IS NOT NULL")
     )
 
 
-def with_feature_ids(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+def with_feature_ids(texts: DataFrame, lexicon: Lexicon, spans: FeatureSpans = FeatureSpans()) -> DataFrame:
     """Add ``feature_ids`` and ``feature_count`` to rows that have ``words``."""
-    return with_steps(texts, _feature_steps, lexicon.stopword)
+    return with_steps(texts, _feature_steps, lexicon.stopword, spans)
 
 
 def train_model(
-    labels: DataFrame,
-    posts: DataFrame,
-    lexicon: Lexicon,
-    *,
-    max_docs_per_class: int = MAX_DOCS_PER_CLASS,
-    seed: int = DEFAULT_SEED,
+    labels: DataFrame, posts: DataFrame, lexicon: Lexicon, options: TrainingOptions = TrainingOptions()
 ) -> Training:
     """Learn in which class each feature is commoner, from an equal number of posts of both.
 
-    Only ids are drawn. There are never more than ``MAX_DOCS_PER_CLASS`` of each class, so they are
-    broadcast to fetch their texts from ``posts``.
+    Only ids are drawn; the texts of the others are dropped before any is shuffled.
     """
     spark = labels.sparkSession
     labels = stage(labels.select("post_id", "pseudo_label"))
-    candidates = dict.fromkeys(_CLASSES, 0) | dict(labels.groupBy("pseudo_label").count().collect())
-    docs_per_class = min(*candidates.values(), max_docs_per_class, MAX_DOCS_PER_CLASS)
+    candidates = dict.fromkeys(CLASSES, 0) | dict(labels.groupBy("pseudo_label").count().collect())
+    docs_per_class = min(*candidates.values(), options.max_docs_per_class)
     trained = docs_per_class >= MIN_DOCS_PER_CLASS
 
     if trained:
-        classes = [labels.where(F.col("pseudo_label") == name) for name in _CLASSES]
-        draws = [partial(draw, members, "post_id", docs_per_class, seed) for members in classes]
+        classes = [labels.where(F.col("pseudo_label") == name) for name in CLASSES]
+        draws = [partial(draw, members, "post_id", docs_per_class, options.seed) for members in classes]
         drawn = union_all(run_together(spark, *draws))
         texts = complete_columns(posts).select("post_id", "original_text")
-        documents = stage(texts.join(F.broadcast(drawn), "post_id"))
-        weights = stage(_log_odds(spread(documents, "post_id"), lexicon, docs_per_class))
+        documents = with_text_forms(spread(stage(sifted(texts, drawn, "post_id").join(drawn, "post_id")), "post_id"))
+        featured = with_feature_ids(documents, lexicon, options.spans)
+        learned = log_odds(derive(featured, {"docs_per_class": f"{docs_per_class}L"}), "docs_per_class")
+        weights = stage(learned.select(*StructType.fromDDL(WEIGHTS_SCHEMA).names))
     else:
         weights = empty_table(spark, WEIGHTS_SCHEMA)
 
     summary = weights.selectExpr(
-        *(f"{candidates[name]}L AS {name}_candidates" for name in _CLASSES),
+        *(f"{candidates[name]}L AS {name}_candidates" for name in CLASSES),
         f"{docs_per_class}L AS train_docs_per_class",
         f"{trained} AS trained",
         f"{HASH_DIM} AS hash_dim",
-        *(f"sum({name}_docs) AS {name}_doc_features" for name in _CLASSES),
+        *(f"sum({name}_docs) AS {name}_doc_features" for name in CLASSES),
     )
-    return Training(summary, TextModel(weights) if trained else None)
+    return Training(summary, TextModel(weights, spans=options.spans) if trained else None)
 
 
 def model_scores(texts: DataFrame, ids: Sequence[str], model: TextModel | None, lexicon: Lexicon) -> DataFrame:
@@ -113,42 +125,49 @@ def model_scores(texts: DataFrame, ids: Sequence[str], model: TextModel | None,
     Both are null without features or without a model. A text's features never leave its task: they
     meet the broadcast weights, bounded by ``HASH_DIM``, and are summed before the shuffle.
     """
-    featured = with_feature_ids(texts, lexicon)
+    featured = with_feature_ids(texts, lexicon, FeatureSpans() if model is None else model.spans)
     if model is None:
         return featured.selectExpr(
             *ids, "feature_count", "double(NULL) AS mean_weight", "double(NULL) AS nlp_raw_text_risk"
         )
+    return apply_weights(featured, ids, model.weights.select("feature_id", "weight"), model.scale)
+
+
+def apply_weights(featured: DataFrame, ids: Sequence[str], weights: DataFrame, scale: float = 1.0) -> DataFrame:
+    """Score rows that have ``feature_ids``. Any of the ``ids`` that ``weights`` has too choose among several models."""
     totals = (
         featured.select(*ids, F.explode_outer("feature_ids").alias("feature_id"))
-        .join(F.broadcast(model.weights.select("feature_id", "weight")), "feature_id", "left")
+        .join(F.broadcast(weights), weights.drop("weight").columns, "left")
         .groupBy(*ids)
         .agg(F.expr("int(count(feature_id)) AS feature_count"), F.expr("coalesce(sum(weight), 0) AS total_weight"))
     )
     return derive(
         totals,
         {"mean_weight": "try_divide(total_weight, feature_count)"},
-        {"nlp_raw_text_risk": sigmoid(f"{model.scale}D * mean_weight")},
+        {"nlp_raw_text_risk": sigmoid(f"{scale}D * mean_weight")},
     ).drop("total_weight")
 
 
-def _log_odds(documents: DataFrame, lexicon: Lexicon, docs_per_class: int) -> DataFrame:
+def log_odds(featured: DataFrame, *model_keys: str) -> DataFrame:
+    """Each feature's posts per ``pseudo_label`` and its ``weight``, for every value of the ``model_keys``."""
     odds = f"(positive_docs + {_SMOOTHING}D) / (negative_docs + {_SMOOTHING}D)"
     counts = (
-        with_feature_ids(with_text_forms(documents), lexicon)
         # A plain explode would make Spark compute the ids twice more, to skip empty lists early.
-        .select("pseudo_label", F.explode_outer("feature_ids").alias("feature_id"))
+        featured.select(*model_keys, "pseudo_label", F.explode_outer("feature_ids").alias("feature_id"))
         .where("feature_id IS NOT NULL")
-        .groupBy("feature_id")
-        .agg(*(F.expr(f"count_if(pseudo_label = '{name}') AS {name}_docs") for name in _CLASSES))
+        .groupBy(*model_keys, "feature_id")
+        .agg(*(F.expr(f"count_if(pseudo_label = '{name}') AS {name}_docs") for name in CLASSES))
     )
-    weight = f"least({_MAX_WEIGHT}D, greatest(-{_MAX_WEIGHT}D, ln({odds})))"
-    return derive(counts, {"docs_per_class": f"{docs_per_class}L", "weight": weight})
+    return derive(counts, {"weight": f"least({_MAX_WEIGHT}D, greatest(-{_MAX_WEIGHT}D, ln({odds})))"})
 
 
-def _feature_steps(stopwords: tuple[str, ...]) -> Steps:
+def _feature_steps(stopwords: tuple[str, ...], spans: FeatureSpans) -> Steps:
     return [
-        {"model_words": content_words("words", stopwords, MIN_WORD_LENGTH)},
-        {"word_ids": word_gram_ids("model_words"), "character_line": character_line("model_words")},
-        {"feature_ids": all_feature_ids("word_ids", "character_line")},
+        {"model_words": content_words("words", stopwords, ngrams.MIN_WORD_LENGTH)},
+        {
+            "word_ids": ngrams.word_gram_ids("model_words", spans.word_span),
+            "character_line": ngrams.character_line("model_words", spans.character_span),
+        },
+        {"feature_ids": ngrams.all_feature_ids("word_ids", "character_line")},
         {"feature_count": F.size("feature_ids")},
     ]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 from lurescope.functions.formula import by_score, quoted, summarize
 from lurescope.operators.authors import raw_author_counts
 from lurescope.operators.history import ScoredHistory, score_history
-from lurescope.operators.text_model import pseudo_labels, train_model
+from lurescope.operators.text_model import TrainingOptions, pseudo_labels, train_model
 from lurescope.operators.verdict import HIGH_THRESHOLD, REVIEW_THRESHOLD
 from lurescope.reports import contributions, evidence, examples, segments, timeline
 from lurescope.rulebook import RuleBook
 from lurescope.sources.context_store import BASELINE, save_context, save_training
+from lurescope.sources.ledger import Ledger
 from lurescope.sources.sinks import finite, write_csv, write_json, write_table
 from lurescope.sources.tables import SCENARIOS_SCHEMA, read_posts
 from lurescope.toolkit.frames import empty_table, side_by_side
@@ -46,27 +48,32 @@ def run_full_scoring(
     scenarios: DataFrame | None = None,
     sample_size: int | None = None,
     use_full_author_counts: bool = True,
+    training: TrainingOptions = TrainingOptions(),
     csv_reports: bool = False,
 ) -> DataFrame:
     """Score the posts, train the text model, and write the context, all reports and a JSON summary.
 
     Every post is scored unless ``sample_size`` is given. ``scenarios`` are the cases of the readiness
-    check. Reports are Parquet tables, with copies under ``csv/`` if asked for. The folder can
-    afterwards serve as the context of batch and stream jobs, and a rerun replaces its outputs.
-    Returns the summary as read back from the folder.
+    check. The scores and reports are Parquet tables, with copies under ``csv/`` if asked for. The
+    folder can afterwards serve as the context of batch and stream jobs and, unless the run was on a
+    sample, take later posts. A rerun replaces its outputs. Returns the summary as read back.
     """
-    keep = (*contributions.CONTENT_COLUMNS, "psychological_triggers")
+    keep = (*contributions.CONTENT_COLUMNS, *examples.EXPORT_COLUMNS, "psychological_triggers")
     cases = empty_table(spark, SCENARIOS_SCHEMA) if scenarios is None else scenarios
     with scratch_scope(spark):
         history = _score(read_posts(spark, posts_path), rules, sample_size, use_full_author_counts, keep=keep).stored()
+        export = examples.analyst_export(history.posts)
         model_metadata, reports, *_ = run_together(
             spark,
-            lambda: train_and_store_model(history, output_folder),
+            lambda: train_and_store_model(history, output_folder, training),
             lambda: _write_reports(history, cases, output_folder),
-            lambda: write_table(examples.analyst_export(history), output_folder, SCORED_POSTS),
+            lambda: write_table(export, output_folder, SCORED_POSTS),
             lambda: save_context(history.context, output_folder),
         )
+        if sample_size is None:
+            Ledger(spark, output_folder).certify(SCORED_POSTS)
         if csv_reports:
+            write_csv(export, f"{output_folder}/csv", SCORED_POSTS)
             _copy_as_csv(spark, reports, f"{output_folder}/csv")
         summary = _summary(history, reports, model_metadata, posts_path, sample_size)
         return write_json(summary, output_folder, RUN_SUMMARY)
@@ -90,8 +97,8 @@ def run_sampled_scoring(
     posts = read_posts(spark, posts_path)
     volumes = ("author_post_count AS author_post_count_sample", "author_post_count_full")
     with scratch_scope(spark):
-        history = _score(posts, rules, sample_size, use_full_author_counts, seed=seed)
-        export = examples.analyst_export(history, *volumes)
+        history = _score(posts, rules, sample_size, use_full_author_counts, keep=examples.EXPORT_COLUMNS, seed=seed)
+        export = examples.analyst_export(history.posts, *volumes)
         stored, _ = run_together(
             spark,
             lambda: write_table(export, output_folder, SCORED_POSTS),
@@ -100,9 +107,12 @@ def run_sampled_scoring(
         return stored
 
 
-def train_and_store_model(history: ScoredHistory, folder: str) -> DataFrame:
+def train_and_store_model(
+    history: ScoredHistory, folder: str, options: TrainingOptions = TrainingOptions()
+) -> DataFrame:
     """Train the text model on a scored history, store it, and return the stored metadata."""
-    return save_training(train_model(pseudo_labels(history.posts), history.source, history.rules.lexicon), folder)
+    training = train_model(pseudo_labels(history.posts), history.source, history.rules.lexicon, options)
+    return save_training(training, folder)
 
 
 def _score(
@@ -118,7 +128,8 @@ def _score(
         return score_history(posts, rules, keep=keep, for_analysts=True)
     full_counts = raw_author_counts(posts) if use_full_author_counts else None
     sample = stage(draw(posts, "post_id", sample_size, seed).hint("rebalance"))
-    return score_history(sample, rules, keep=keep, full_author_counts=full_counts, for_analysts=True)
+    history = score_history(sample, rules, keep=keep, full_author_counts=full_counts, for_analysts=True)
+    return replace(history, context=history.context.as_sampled())
 
 
 def _write_reports(history: ScoredHistory, scenarios: DataFrame, folder: str) -> dict[str, DataFrame]:
@@ -149,6 +160,8 @@ def _write_reports(history: ScoredHistory, scenarios: DataFrame, folder: str) ->
         scored.sparkSession,
         folder,
         evidence_scorecard=lambda: evidence.evidence_scorecard(history, tallies, first["readiness_check"]),
+        dashboard_leaders=lambda: segments.dashboard_leaders(tallies, history.context.authors),
+        risk_heatmap=lambda: segments.risk_heatmap(tallies),
         risk_map=lambda: segments.risk_map(tallies),
         language_risk_share=lambda: segments.language_risk_share(tallies),
         platform_risk_index=lambda: segments.platform_risk_index(tallies),
@@ -205,7 +218,7 @@ def _first_rows(ordered: DataFrame, name: str) -> DataFrame:
 def _in_reading_order(name: str, report: DataFrame) -> DataFrame:
     """Sort a report by its places, by what ranks its rows, or else by its leading column."""
     if "place" in report.columns:
-        return report.orderBy("place")
+        return report.orderBy(*(column for column in ("board", "place") if column in report.columns))
     ranking = {
         "risk_map": ("suspicious_posts", "avg_risk"),
         "language_risk_share": ("manipulative_posts", "manipulative_rate"),

@@ -6,13 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurescope.functions.times import parse_instant
+from lurescope.operators.authors import FULL_COUNTS, raw_author_counts
+from lurescope.operators.context import build_context
+from lurescope.plans.readiness import check_stored_model
 from lurescope.plans.refresh import merge_into_context
+from lurescope.plans.scoring_run import train_and_store_model
 from lurescope.queries import inputs
+from lurescope.queries.authors import author_risk_scores
+from lurescope.queries.scoring import sample_posts
 from lurescope.reports import evidence
-from lurescope.sources.context_store import AUTHORS, CLUSTERS, load_context
+from lurescope.sources.context_store import AUTHORS, CLUSTERS, load_context, save_context
 from lurescope.sources.rules import read_lexicon
 from lurescope.sources.sinks import read_table
-from lurescope.toolkit.scratch import scratch_path, stage
+from lurescope.toolkit.parallel import run_together
+from lurescope.toolkit.scratch import scratch_path, scratch_scope, stage
 
 DEFAULT_CUT_OFF = "2025-03-12T00:00:00Z"
 
@@ -32,6 +39,36 @@ def readiness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return evidence.readiness_check(inputs.table(spark, data_dir, "readiness_cases"), rules, context)
 
 
+def readiness_check_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the context and text model of all posts, and show where the model changes a scenario's outcome."""
+    folder = scratch_path(spark)
+    with scratch_scope(spark):
+        history = inputs.history(spark, data_dir)
+        run_together(
+            spark, lambda: train_and_store_model(history, folder), lambda: save_context(history.context, folder)
+        )
+    return check_stored_model(inputs.table(spark, data_dir, "readiness_cases"), history.rules, folder)
+
+
+def audit_sampled_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a quick run's stored context knows of each author, and their risk had all posts been used."""
+    folder = scratch_path(spark)
+
+    def store_sampled_context() -> None:
+        full_counts = raw_author_counts(inputs.table(spark, data_dir, "posts"))
+        with scratch_scope(spark):
+            sample = sample_posts(spark, data_dir)
+            context = build_context(sample, read_lexicon(spark, data_dir), full_author_counts=full_counts)
+            save_context(context.as_sampled(), folder)
+
+    whole, _ = run_together(spark, lambda: author_risk_scores(spark, data_dir), store_sampled_context)
+    compared = load_context(spark, folder).authors.join(
+        whole.selectExpr("author_hash", "author_risk AS whole_table_risk"), "author_hash"
+    )
+    sampled = ("post_count AS author_post_count_sample", "platforms", "themes", "languages")
+    return compared.selectExpr("author_hash", *sampled, *FULL_COUNTS, "author_risk", "whole_table_risk")
+
+
 def refresh_author_context(spark: SparkSession, data_dir: str, cut_off: str = DEFAULT_CUT_OFF) -> DataFrame:
     """How each author's risk moves when the posts from ``cut_off`` on are merged into the context."""
     before, after = _before_and_after(spark, data_dir, AUTHORS, cut_off)

@@ -11,6 +11,7 @@ from lurescope.operators.flare_ups import flare_ups
 from lurescope.operators.networks import author_networks
 from lurescope.queries import inputs
 from lurescope.reports import examples
+from lurescope.toolkit.scratch import stage
 
 _NARRATIVE_FACTS = tuple(name for name in FACT_COLUMNS if name not in ("text_signature", "keyword_signature"))
 _SPREAD = ("narrative_signature", "cluster_size", "authors", "platforms")
@@ -18,7 +19,7 @@ _SPREAD = ("narrative_signature", "cluster_size", "authors", "platforms")
 
 def narrative_cluster_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far and how fast each narrative spread, with an example of it."""
-    profiles = narrative_profiles(inputs.facts(spark, data_dir, _NARRATIVE_FACTS))
+    profiles = stage(narrative_profiles(inputs.facts(spark, data_dir, _NARRATIVE_FACTS)))
     return with_example_text(profiles, inputs.table(spark, data_dir, "posts")).select(
         *_SPREAD,
         "languages",

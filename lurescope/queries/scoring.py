@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lurescope.functions.times import parse_instant
 from lurescope.operators.history import score_history
 from lurescope.operators.verdict import SCORE_COLUMNS
 from lurescope.plans.publishing import publish_by_day
+from lurescope.plans.rescoring import merge_and_rescore, read_band_changes
 from lurescope.plans.scoring_run import SCORED_POSTS, run_full_scoring, run_sampled_scoring
 from lurescope.queries import inputs
-from lurescope.reports.examples import analyst_export
+from lurescope.reports.examples import EXPORT_COLUMNS, analyst_export
 from lurescope.reports.timeline import risk_by_period
 from lurescope.sources.rules import read_rules
 from lurescope.sources.sinks import write_table
@@ -17,6 +22,7 @@ from lurescope.toolkit.sampling import draw
 from lurescope.toolkit.scratch import scratch_path
 
 SAMPLE_PERCENT = 4
+LOAD_CUT_OFFS = ("2025-03-15T12:00:00Z", "2025-03-16T12:00:00Z")
 
 
 def score_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +49,8 @@ def score_long_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_scored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the analyst's table of all posts, riskiest first, and read it back."""
-    return write_table(analyst_export(inputs.history(spark, data_dir)), scratch_path(spark), SCORED_POSTS)
+    scored = inputs.history(spark, data_dir, *EXPORT_COLUMNS).posts
+    return write_table(analyst_export(scored), scratch_path(spark), SCORED_POSTS)
 
 
 def publish_daily_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +71,17 @@ def full_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.select(*volumes, "authors", "clusters", "burst_hours", "model_trained", "readiness_passed")
 
 
+def nightly_rescore(spark: SparkSession, data_dir: str, cut_offs: Sequence[str] = LOAD_CUT_OFFS) -> DataFrame:
+    """Merge the posts in loads that end at the ``cut_offs``, undated ones last, and return the log of band changes."""
+    posts, rules, folder = inputs.table(spark, data_dir, "posts"), read_rules(spark, data_dir), scratch_path(spark)
+    instant = parse_instant("date")
+    first_fitting = (F.when(instant < F.lit(end).cast("timestamp"), number) for number, end in enumerate(cut_offs))
+    load = F.coalesce(*first_fitting, F.lit(len(cut_offs)))
+    for load_no in range(len(cut_offs) + 1):
+        merge_and_rescore(posts.where(load == load_no), rules, folder, load_no=load_no)
+    return read_band_changes(spark, folder)
+
+
 def sample_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable, uniform sample of ``SAMPLE_PERCENT`` of the posts."""
     posts = inputs.table(spark, data_dir, "posts")

@@ -1,10 +1,13 @@
-"""Queries that train the text model on the posts and apply it."""
+"""Queries that learn from the wording of the posts: the text model, and phrases for new rules."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lurescope.functions.ngrams import FeatureSpans
 from lurescope.operators import text_model
+from lurescope.operators.cross_validation import cross_validate
+from lurescope.operators.phrases import PHRASE_COLUMNS, unlisted_phrases
 from lurescope.operators.prepare import with_text_forms
 from lurescope.plans.scoring_run import train_and_store_model
 from lurescope.queries import inputs
@@ -37,7 +40,7 @@ def train_text_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the model was trained on, or that there were too few confident posts."""
-    return _train(spark, data_dir, scratch_path(spark)).drop("scale")
+    return _train(spark, data_dir, scratch_path(spark)).drop("scale", *FeatureSpans._fields)
 
 
 def text_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +52,18 @@ def text_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_model.model_scores(texts, ["message_id"], load_model(spark, folder), read_lexicon(spark, data_dir))
 
 
+def cross_validate_text_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the model agrees with the rules' confident verdicts on narratives it has not seen, in five folds."""
+    history = inputs.history(spark, data_dir)
+    return cross_validate(history.posts, history.source, history.rules.lexicon)
+
+
+def discover_lure_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases that several authors use in suspicious or coordinated posts that no pattern matches."""
+    history = inputs.history(spark, data_dir, *PHRASE_COLUMNS)
+    return unlisted_phrases(history.posts, history.rules.lexicon)
+
+
 def _train(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     with scratch_scope(spark):
         return train_and_store_model(inputs.history(spark, data_dir), folder)

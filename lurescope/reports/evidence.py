@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ HISTOGRAM_BINS = 40
 
 _TOP_REASONS = 14
 _SCENARIO_PREVIEW_LENGTH = 180
+_SCENARIO = ("case_no", "category", "expected_behavior")
 _HAS_TEXT = "stripped_char_len > 0"
 _FUNNEL = {
     "all": "true",
@@ -127,13 +130,10 @@ def live_replay_band_shift(scored: DataFrame) -> DataFrame:
 
 
 def readiness_check(scenarios: DataFrame, rules: RuleBook, context: ScoringContext) -> DataFrame:
-    """Score hand-written scenarios as bare texts, and report which land in the band expected of them."""
-    described = ["case_no", "category", "expected_behavior"]
-    bare = scenarios.select(*described, "text")
-    scored = score_messages(bare, rules, context, ids=["case_no"], keep=bare.columns)
-    return scored.selectExpr(
-        *described,
-        f"expected_behavior = if({IS_SUSPICIOUS}, 'Review/High', 'Low') AS passed",
+    """Score hand-written scenarios as bare texts by the rules alone, and report which land in their expected band."""
+    return _scored_scenarios(scenarios, rules, replace(context, model=None)).selectExpr(
+        *_SCENARIO,
+        "passed",
         "risk_score",
         "risk_band",
         "evidence_level",
@@ -143,6 +143,25 @@ def readiness_check(scenarios: DataFrame, rules: RuleBook, context: ScoringConte
     )
 
 
+def model_readiness(scenarios: DataFrame, by_rules: DataFrame, rules: RuleBook, context: ScoringContext) -> DataFrame:
+    """Score the scenarios with the context's text model, if it has one, beside their ``readiness_check``."""
+    without_model = by_rules.selectExpr("case_no", "risk_score AS rule_risk_score", "passed AS rule_passed")
+    compared = _scored_scenarios(scenarios, rules, context).join(without_model, "case_no")
+    return compared.selectExpr(
+        *_SCENARIO,
+        "rule_risk_score",
+        "rule_passed",
+        "nlp_raw_text_risk IS NOT NULL AS nlp_model_used",
+        "nlp_support_allowed",
+        "nlp_raw_text_risk",
+        "nlp_text_risk",
+        "risk_score",
+        "risk_band",
+        "top_reasons",
+        "passed",
+    )
+
+
 def evidence_scorecard(history: ScoredHistory, tallies: DataFrame, readiness: DataFrame) -> DataFrame:
     """A run's headline figures in one row. ``tallies`` are its stored ``segment_tallies``."""
     selectivity = summarize(
@@ -173,3 +192,9 @@ def evidence_scorecard(history: ScoredHistory, tallies: DataFrame, readiness: Da
     clusters = summarize(history.context.clusters, [], confident_clusters=f"count_if({IS_CONFIDENT})")
     scenarios = summarize(readiness, [], readiness_passed="count_if(passed)", readiness_total="count(*)")
     return side_by_side(selectivity, platform, segment, clusters, scenarios)
+
+
+def _scored_scenarios(scenarios: DataFrame, rules: RuleBook, context: ScoringContext) -> DataFrame:
+    bare = scenarios.select(*_SCENARIO, "text")
+    scored = score_messages(bare, rules, context, ids=["case_no"], keep=bare.columns)
+    return derive(scored, {"passed": f"expected_behavior = if({IS_SUSPICIOUS}, 'Review/High', 'Low')"})

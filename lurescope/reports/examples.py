@@ -12,12 +12,15 @@ from lurescope.functions.times import SECOND, elapsed
 from lurescope.operators import authors
 from lurescope.operators.clusters import IS_CONFIDENT, IS_CREDIBLE, example_text, known_author
 from lurescope.operators.history import ScoredHistory
-from lurescope.operators.prepare import clean_attributes
+from lurescope.operators.prepare import complete_columns, text_preview
 from lurescope.operators.verdict import IS_HIGH, IS_REVIEW, IS_SUSPICIOUS
 from lurescope.toolkit.frames import literal_table, union_all
 from lurescope.toolkit.ordering import numbered, top
 from lurescope.toolkit.scratch import stage
 
+# What ``score_history`` has to keep for ``analyst_export``.
+EXPORT_COLUMNS = ("date", "english_keywords", "original_text")
+
 _READABLE = "stripped_char_len >= 35 AND has_text_signature"
 _CASE_PREVIEW_LENGTH = 420
 _FINANCIAL_REASONS = ("FINANCIAL_OR_CRYPTO_BAIT", "TRADING_BOT_BAIT", "MARKET_MANIPULATION_BAIT")
@@ -25,10 +28,9 @@ _FINANCIAL_REASONS = ("FINANCIAL_OR_CRYPTO_BAIT", "TRADING_BOT_BAIT", "MARKET_MA
 _PRESSURE_REASONS = ("SOCIAL_PROOF_TRIGGER", "AUTHORITY_IMPERSONATION", "LOSS_AVERSION_TRIGGER", "FOMO_TRIGGER")
 
 
-def analyst_export(history: ScoredHistory, *extra_columns: str) -> DataFrame:
+def analyst_export(scored: DataFrame, *extra_columns: str) -> DataFrame:
     """All scored posts, riskiest first, with their reasons, cluster facts and the start of their text."""
-    texts = clean_attributes(history.source).select("post_id", "date", "english_keywords", "original_text_preview")
-    export = history.posts.join(texts, "post_id").selectExpr(
+    export = scored.selectExpr(
         "post_id",
         "risk_score",
         "risk_band",
@@ -59,11 +61,13 @@ def analyst_export(history: ScoredHistory, *extra_columns: str) -> DataFrame:
 
 
 def top_clusters(clusters: DataFrame, posts: DataFrame, limit: int = 100) -> DataFrame:
-    """The coordinated narratives with the strongest evidence, each with an example from ``posts``."""
+    """The coordinated narratives with the strongest evidence, with their own example or one from ``posts``."""
     shown = ["place", "narrative_signature", "cluster_confidence_score", "coordination_risk", "cluster_size"]
     shown += ["authors", "platforms", "languages", "window_hours", "signature_term_count"]
-    best = _best_clusters(clusters, limit).selectExpr(*shown, "first_post_id AS post_id")
-    return _with_text(best, posts).select(*shown, example_text())
+    best = _best_clusters(clusters, limit)
+    if "example_text" in clusters.columns:
+        return best.select(*shown, "example_text")
+    return _with_text(best.selectExpr(*shown, "first_post_id AS post_id"), posts).select(*shown, example_text())
 
 
 def top_risk_authors(history: ScoredHistory, limit: int = 100) -> DataFrame:
@@ -129,8 +133,8 @@ def case_studies(history: ScoredHistory) -> DataFrame:
         "psychological": top(other_stories, [F.desc("pressure"), *by_risk], 1),
     }
     picks = union_all(pick.selectExpr(f"'{kind}' AS case_kind", *shown) for kind, pick in cases.items())
-    text_preview = preview("original_text", _CASE_PREVIEW_LENGTH).alias("text_preview")
-    return _with_text(picks, history.source).select(*picks.columns, text_preview)
+    shortened = preview("original_text", _CASE_PREVIEW_LENGTH).alias("text_preview")
+    return _with_text(picks, history.source).select(*picks.columns, shortened)
 
 
 def confident_cluster_posts(scored: DataFrame) -> DataFrame:
@@ -168,5 +172,8 @@ def _with_text(shortlist: DataFrame, posts: DataFrame) -> DataFrame:
     """Fetch the texts of a top-k list. Its ids reach the scan as a filter, which skips most of the table."""
     rows = shortlist.collect()
     wanted = posts.where(F.col("post_id").isin([row.post_id for row in rows]))
-    texts = clean_attributes(wanted).select("post_id", "original_text", "original_text_preview")
+    text = F.coalesce("original_text", F.lit(""))
+    texts = complete_columns(wanted).select(
+        "post_id", text.alias("original_text"), text_preview(text).alias("original_text_preview")
+    )
     return texts.join(F.broadcast(literal_table(posts.sparkSession, rows, shortlist.schema.toDDL())), "post_id")

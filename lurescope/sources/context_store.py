@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lurescope.functions.ngrams import HASH_DIM
+from lurescope.functions.ngrams import HASH_DIM, FeatureSpans
 from lurescope.operators.context import ScoringContext
 from lurescope.operators.text_model import WEIGHTS_SCHEMA, TextModel, Training
+from lurescope.sources.ledger import Ledger
 from lurescope.sources.sinks import read_table, write_table
 from lurescope.toolkit.files import exists
 from lurescope.toolkit.frames import empty_table
@@ -27,12 +28,19 @@ _ESSENTIALS = {
 
 
 def save_context(context: ScoringContext, folder: str) -> None:
-    """Store the author and cluster tables, replacing earlier ones."""
-    run_together(
-        context.authors.sparkSession,
+    """Replace the folder's author and cluster tables, and its ledger with the context's ``facts`` or with none."""
+    spark = context.authors.sparkSession
+    ledger = Ledger(spark, folder)
+    ledger.retire()
+    entry, *_ = run_together(
+        spark,
+        lambda: None if context.facts is None else ledger.write_entry(context.facts),
         lambda: write_table(context.authors, folder, AUTHORS),
         lambda: write_table(context.clusters, folder, CLUSTERS),
     )
+    if entry is not None:
+        ledger.commit_entry(entry)
+        ledger.certify(AUTHORS, CLUSTERS)
 
 
 def load_context(spark: SparkSession, folder: str) -> ScoringContext:
@@ -54,7 +62,9 @@ def save_training(training: Training, folder: str) -> DataFrame:
     elif exists(spark, f"{folder}/{MODEL_WEIGHTS}"):
         write_table(empty_table(spark, WEIGHTS_SCHEMA), folder, MODEL_WEIGHTS)
     scale = F.lit(None if model is None else model.scale).cast("double")
-    return write_table(training.summary.withColumn("scale", scale), folder, MODEL_METADATA)
+    spans = (FeatureSpans() if model is None else model.spans)._asdict()
+    settings = {"scale": scale} | {name: F.lit(span).cast("int") for name, span in spans.items()}
+    return write_table(training.summary.withColumns(settings), folder, MODEL_METADATA)
 
 
 def load_model(spark: SparkSession, folder: str) -> TextModel | None:
@@ -66,7 +76,8 @@ def load_model(spark: SparkSession, folder: str) -> TextModel | None:
     if metadata.hash_dim != HASH_DIM:
         raise ValueError(f"The model in {folder} has {metadata.hash_dim} feature slots, not {HASH_DIM}; train it again")
     weights = read_table(spark, folder, MODEL_WEIGHTS)
-    return None if weights is None else TextModel(weights, metadata.scale)
+    spans = FeatureSpans(**{name: metadata[name] for name in FeatureSpans._fields if name in stored.columns})
+    return None if weights is None else TextModel(weights, metadata.scale, spans)
 
 
 def load_baseline(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,6 +42,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the data folders of each size."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from lurescope.queries.sql import completed
 from lurescope.rulebook import LureGroup, RuleBook
+from lurescope.sources import ledger
 from lurescope.sources.tables import POSTS_SCHEMA
 
 Record = dict[str, Any]
@@ -152,3 +153,17 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def torn_writes(tables: Sequence[str]) -> Iterator[None]:
+    """Expect the block to fail, because a merge dies while it writes any of these tables."""
+    write_table = ledger.write_table
+
+    def write_or_die(rows: DataFrame, folder: str, name: str) -> DataFrame:
+        doomed = rows.sparkSession.sql("SELECT int(raise_error('made-up power cut'))")
+        return write_table(doomed if name in tables else rows, folder, name)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="power cut"):
+        patch.setattr(ledger, "write_table", write_or_die)
+        yield

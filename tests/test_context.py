@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import pytest
 
+from lurescope.operators.authors import FULL_COUNTS
 from lurescope.operators.context import build_context
 from lurescope.operators.live import score_messages
-from lurescope.plans import refresh
-from lurescope.plans.refresh import merge_into_context
+from lurescope.plans.refresh import NARRATIVE_VERSIONS, merge_into_context
+from lurescope.plans.scoring_run import run_sampled_scoring
 from lurescope.queries import context as context_queries
-from lurescope.queries import inputs
+from lurescope.queries import inputs, scoring
 from lurescope.sources.context_store import AUTHORS, CLUSTERS, load_context, save_context
+from lurescope.sources.ledger import LEDGER
 from lurescope.sources.rules import read_lexicon
 from lurescope.sources.tables import MESSAGES_SCHEMA
-from tests.helpers import SqlEngine, assert_same, frame, keyed, posts_frame, records
+from tests.helpers import SqlEngine, assert_same, frame, keyed, posts_frame, records, torn_writes
 
 
 @pytest.fixture(scope="module")
@@ -83,27 +85,49 @@ def test_overlapping_and_repeated_deliveries_equal_a_rebuild(spark, posts, lexic
     assert set(tmp_path.rglob("*")) == files
 
 
-@pytest.mark.parametrize("torn", [[f"{refresh.LEDGER}/1"], [AUTHORS, refresh.NARRATIVES], [CLUSTERS]], ids="+".join)
-def test_an_interrupted_merge_can_be_run_again(spark, posts, lexicon, rebuilt, tmp_path, monkeypatch, torn):
-    write_table = refresh.write_table
-
-    def fail_while_writing(rows, folder, name):
-        return write_table(
-            rows.selectExpr("int(raise_error('made-up power cut'))") if name in torn else rows, folder, name
-        )
-
+@pytest.mark.parametrize("torn", [[f"{LEDGER}/1"], [AUTHORS, *NARRATIVE_VERSIONS], [CLUSTERS]], ids="+".join)
+def test_an_interrupted_merge_can_be_run_again(spark, posts, lexicon, rebuilt, tmp_path, torn):
     merge_into_context(posts.where("hash(post_id) < 0"), lexicon, str(tmp_path))
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
-        patch.setattr(refresh, "write_table", fail_while_writing)
+    with torn_writes(torn):
         merge_into_context(posts.where("hash(post_id) >= 0"), lexicon, str(tmp_path))
     merge_into_context(posts.where("hash(post_id) >= 0"), lexicon, str(tmp_path))
     assert_context(spark, tmp_path, rebuilt)
 
 
-def test_a_context_without_a_ledger_is_not_overwritten(posts, lexicon, rebuilt, tmp_path):
+def test_a_merge_continues_the_last_full_build_and_forgets_merges_before_it(spark, posts, lexicon, rebuilt, tmp_path):
+    for number in (1, 2):
+        stray = posts_frame(spark, [{"post_id": -number, "author_hash": "not in the rebuilt history"}])
+        merge_into_context(stray, lexicon, str(tmp_path))
+    save_context(build_context(posts.where("hash(post_id) < 0"), lexicon), str(tmp_path))
+    merge_into_context(posts.where("hash(post_id) >= 0"), lexicon, str(tmp_path))
+    assert_context(spark, tmp_path, rebuilt)
+
+
+def test_a_sampled_context_takes_no_merge(spark, small_data, rules, posts, rebuilt, tmp_path):
     save_context(rebuilt, str(tmp_path))
-    with pytest.raises(ValueError, match="no ledger"):
-        merge_into_context(posts, lexicon, str(tmp_path))
+    posts_path = inputs.table_path(small_data, "posts")
+    run_sampled_scoring(spark, posts_path, str(tmp_path), rules, 50, use_full_author_counts=False)
+    with pytest.raises(ValueError, match="no ledger .* built from a sample"):
+        merge_into_context(posts, rules.lexicon, str(tmp_path))
+    stored = load_context(spark, str(tmp_path)).authors
+    assert_same(stored.select(*FULL_COUNTS), stored.select(*FULL_COUNTS.values()).toDF(*FULL_COUNTS))
+
+
+def test_the_audit_sets_the_sample_beside_the_whole_table(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    run = keyed(scoring.sampled_scoring_run(spark, data_dir), "post_id")
+    sample, whole = SqlEngine(data_dir, posts=f"post_id IN {tuple(run)}"), SqlEngine(data_dir)
+    a_post = keyed(sample.select("SELECT author_hash, min(post_id) AS post_id FROM posts GROUP BY 1"), "author_hash")
+    counts, risks = (keyed(whole.rows(name), "author_hash") for name in ("author_full_stats", "author_risk_scores"))
+    sampled = "author_hash, post_count AS author_post_count_sample, platforms, themes, languages"
+    expected = [
+        row
+        | {name: counts[author][name] for name in FULL_COUNTS}
+        | {"author_risk": run[a_post[author]["post_id"]]["author_risk"]}
+        | {"whole_table_risk": risks[author]["author_risk"]}
+        for author, row in keyed(sample.select(f"SELECT {sampled} FROM author_activity_stats"), "author_hash").items()
+    ]
+    assert_same(context_queries.audit_sampled_context(spark, data_dir), expected)
 
 
 @pytest.fixture(scope="module")

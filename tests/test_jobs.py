@@ -15,13 +15,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from lurescope.cli import main
+from lurescope.operators.history import score_history
 from lurescope.plans.publishing import publish_by_day
 from lurescope.queries import inputs, live
 from lurescope.reports import segments, timeline
 from lurescope.sources.context_store import load_context
 from lurescope.sources.sinks import write_csv, write_json
 from lurescope.sources.tables import read_posts
-from tests.helpers import START, SqlEngine, assert_same, frame, keyed
+from tests.helpers import START, SqlEngine, assert_same, at, frame, keyed, posts_frame
 
 REPORTS = [
     "risk_map",
@@ -44,6 +45,8 @@ REPORTS = [
     "risk_funnel",
     "risk_histogram",
     "trigger_coverage",
+    "risk_heatmap",
+    "dashboard_leaders",
 ]
 LURE = "Verify your wallet right now, or lose access!"
 CHAT = "The ferry leaves a little later during the winter months."
@@ -99,11 +102,45 @@ def test_the_export_is_in_order_of_risk(full_run):
     rows = [row for part in sorted(folder.glob("scored_posts/*.parquet")) for row in pq.read_table(part).to_pylist()]
     order = [(-round(row["risk_score"], 9), row["post_id"]) for row in rows]
     assert order == sorted(order) and len(rows) == summary["scored_posts"]
+    copied = [(int(row["post_id"]), row["original_text_preview"]) for row in csv_rows(folder / "csv" / "scored_posts")]
+    assert copied == [(row["post_id"], row["original_text_preview"]) for row in rows]
+
+
+def test_checking_a_folder_without_a_model_goes_by_the_rules(spark, tmp_path):
+    outcome = command(spark, "check", tmp_path)
+    assert outcome["scenarios"] > 0 and outcome["failed_by_rules"] == outcome["failed_with_model"] == []
+    assert set(pq.read_table(tmp_path / "readiness_check_with_model")["nlp_model_used"].to_pylist()) == {False}
+
+
+def test_the_csv_bundle_and_its_manifest(spark, small_data, tmp_path):
+    engine, bundle = SqlEngine(small_data), tmp_path / "bundle"
+    sent = engine.select("SELECT * EXCLUDE (line_id) FROM batch_texts ORDER BY line_id")
+    with open(tmp_path / "in.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file, delimiter="~").writerows([sent[0], *(row.values() for row in sent)])
+    posts = inputs.table_path(small_data, "posts")
+    command(spark, "bundle", posts, tmp_path / "in.csv", bundle, "--sep", "~", "--rules", small_data)
+
+    def typed(cell, like):
+        return None if cell == "" else cell if isinstance(like, str) else json.loads(cell)
+
+    manifest = keyed(csv_rows(bundle / "manifest"), "table_name")
+    assert len(manifest) == 10
+    for name, entry in manifest.items():
+        expected = [{column: None if cell == "" else cell for column, cell in row.items()} for row in engine.rows(name)]
+        kinds = {column: cell for row in expected for column, cell in row.items() if cell is not None}
+        written = [{key: typed(cell, kinds.get(key)) for key, cell in row.items()} for row in csv_rows(bundle / name)]
+        assert_same(written, expected)
+        assert (entry["column_names"], int(entry["records"])) == (";".join(expected[0]), len(expected))
+
+    details, entry = csv_rows(bundle / "batch_prediction_details"), manifest["batch_prediction_details"]
+    assert [int(row["source_row"]) for row in details] == list(range(1, len(sent) + 1))
+    assert float(entry["number_total"]) == pytest.approx(sum(float(row["risk_score"]) for row in details))
+    assert int(entry["text_length"]) == sum(len(row["original_text"]) for row in details)
 
 
 def test_scoring_a_csv_file_writes_the_whole_bundle(spark, full_run, tmp_path):
     (tmp_path / "in.csv").write_text(f'test_id;text\n007;{CHAT}\n;" {LURE}\n"\n9;\n')
-    summary = command(spark, "score-csv", tmp_path / "in.csv", tmp_path, full_run[0], "--sep", ";")
+    summary = command(spark, "score-csv", tmp_path / "in.csv", tmp_path, full_run[0], "--sep", ";", "--csv-details")
 
     submission = csv_rows(tmp_path / "submission")
     assert [list(row.values()) for row in submission[1:]] == [["", LURE, "0.72"], ["9", "", "0.92"]]
@@ -116,7 +153,9 @@ def test_scoring_a_csv_file_writes_the_whole_bundle(spark, full_run, tmp_path):
     ] == summary["psychological_triggers"]["urgency_bait"] == 1
     assert {row["metric"]: row["value"] for row in csv_rows(tmp_path / "summary_metrics")}["risk_score_max"] == "0.92"
     assert [row["source_row"] for row in csv_rows(tmp_path / "top_examples")] == ["3", "2", "1"]
-    assert pq.read_table(tmp_path / "details")["nlp_model_used"].to_pylist() == [True, True, False]
+    details = pq.read_table(tmp_path / "details").sort_by("source_row")
+    assert details["nlp_model_used"].to_pylist() == [True, True, False]
+    assert [row["original_text"] for row in csv_rows(tmp_path / "csv" / "details")] == [CHAT, LURE, ""]
 
 
 def test_a_file_without_ids_is_answered_by_row_number(spark, tmp_path):
@@ -183,6 +222,15 @@ def test_publishing_replaces_whole_days_and_resumes(spark, small_data, tmp_path)
     assert corrected.count() == sum(row["posts"] for row in expected if row["post_day"] != "undated")
 
 
+def test_a_post_that_moves_to_another_day_is_stored_once(spark, rules, tmp_path):
+    def publish(second_date):
+        scored = score_history(posts_frame(spark, [{"date": at()}, {"date": second_date}]), rules).posts
+        return sorted(publish_by_day(scored, str(tmp_path)).select("post_id", "post_day").collect())
+
+    assert publish(None) == [(1, "2025-03-04"), (2, "undated")]
+    assert publish(at(60)) == [(1, "2025-03-04"), (2, "2025-03-04")]
+
+
 def test_posts_may_lack_ids_and_columns(spark, tmp_path):
     for name, texts in {"b": ["third"], "a": ["first", "second"]}.items():
         dates = pa.array([START] * len(texts), pa.timestamp("us", "UTC"))

@@ -9,13 +9,17 @@ import sys
 import pyarrow.parquet as pq
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lurescope.functions.lures import matching_patterns
 from lurescope.functions.ngrams import all_feature_ids
 from lurescope.operators.content import assess_content
+from lurescope.operators.families import similar_narratives
 from lurescope.operators.history import score_history
+from lurescope.plans.scoring_run import SCORED_POSTS, run_full_scoring
 from lurescope.queries import authors, inputs, narratives, reports, scoring, texts
+from lurescope.sources.rules import read_rules
 from tests.helpers import SqlEngine, assert_same, at, largest_task_share, physical_plan, posts_frame, write_data_folder
 
 
@@ -73,6 +77,37 @@ def test_a_third_of_all_posts_from_one_account_and_one_story(spark, rules, tmp_p
     assert not re.search("CartesianProduct|NestedLoopJoin", physical_plan(scored))
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of everything that gets written as Parquet, by path."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def record_and_write(writer, path):
+        plans[path] = physical_plan(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans
+
+
+def test_a_large_run_scans_its_source_once_and_exports_without_a_join(
+    spark, small_data, tmp_path, without_broadcast, written_plans
+):
+    run_full_scoring(spark, inputs.table_path(small_data, "posts"), str(tmp_path), read_rules(spark, small_data))
+    assert sum(plan.count("/posts.parquet") for plan in written_plans.values()) == 1
+    assert "Join" not in written_plans[f"{tmp_path}/{SCORED_POSTS}"]
+    for table, relation in ((SCORED_POSTS, "export_scored_posts"), ("top_clusters", "top_clusters")):
+        assert_same(spark.read.parquet(f"{tmp_path}/{table}"), SqlEngine(small_data).rows(relation))
+
+
+def test_the_cores_of_narratives_are_listed_only_twice(spark, small_data, without_broadcast):
+    evaluations = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda signature: evaluations.add(1) or signature).asNondeterministic()
+    stored = inputs.facts(spark, small_data).where("NOT is_weak").select("narrative_signature").distinct()
+    similar_narratives(stored.withColumn("narrative_signature", counted("narrative_signature"))).count()
+    assert evaluations.value == 2 * stored.count()
+
+
 @pytest.mark.parametrize(
     "query", [scoring.full_scoring_run, narratives.narrative_families, reports.segment_rollup, reports.risk_heatmap]
 )

@@ -3,16 +3,26 @@
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
 from dataclasses import replace
 from statistics import mean
 
 import pytest
 
+from lurescope.functions.ngrams import WHOLE_TEXT
+from lurescope.operators.cross_validation import cross_validate
 from lurescope.operators.live import score_messages
 from lurescope.operators.prepare import with_text_forms
-from lurescope.operators.text_model import TextModel, model_scores, train_model
-from lurescope.queries import inputs
+from lurescope.operators.text_model import (
+    CLASSES,
+    DEFAULT_DOCS_PER_CLASS,
+    TextModel,
+    TrainingOptions,
+    model_scores,
+    train_model,
+)
+from lurescope.queries import context, inputs
 from lurescope.queries import text_model as queries
 from lurescope.sources.context_store import load_context, load_model, save_training
 from lurescope.sources.rules import read_lexicon
@@ -112,16 +122,92 @@ def test_the_model_ranks_posts_it_has_not_seen(posts, labels, lexicon):
     assert mean(high > low for high in positive for low in negative) > 0.9
 
 
+def test_cross_validation(spark, data_dir, features):
+    def crc(value):
+        return zlib.crc32(str(value).encode())
+
+    candidates = SqlEngine(data_dir).select("SELECT * FROM pseudo_labels JOIN narrative_signatures USING (post_id)")
+    candidates.sort(key=lambda row: (crc(row["post_id"]), row["post_id"]))
+    folds = {row["post_id"]: crc(row["narrative_signature"]) % 5 for row in candidates}
+    classes = [[row["post_id"] for row in candidates if row["pseudo_label"] == name] for name in CLASSES]
+    for fold, *found in queries.cross_validate_text_model(spark, data_dir).collect():
+        others = [[post for post in members if folds[post] != fold] for members in classes]
+        drawn = min(map(len, others))
+        good, bad = (Counter(feature for post in members[:drawn] for feature in features[post]) for members in others)
+        weights = {key: max(-5, min(5, math.log((good[key] + 0.5) / (bad[key] + 0.5)))) for key in good | bad}
+        risks = {
+            post: 1 / (1 + math.exp(-sum(weights.get(key, 0) for key in features[post]) / len(features[post])))
+            for post in folds
+            if folds[post] == fold
+        }
+        tested = [[risks[post] for post in members if post in risks] for members in classes]
+        auc = mean((high > low) + (high == low) / 2 for high in tested[0] for low in tested[1])
+        hits = [sum(risk >= 0.7 for risk in members) for members in tested]
+        assert found == pytest.approx([drawn, *map(len, tested), *hits, *map(mean, tested), auc])
+
+
+def test_folds_that_cannot_be_trained_are_still_listed(spark, small_data):
+    history = inputs.history(spark, small_data)
+    folds = cross_validate(history.posts, history.source, history.rules.lexicon, 3, TrainingOptions(10)).collect()
+    assert sorted((*row[:2], *row[4:]) for row in folds) == [(fold, 10, *[None] * 5) for fold in range(3)]
+
+
+def test_readiness_with_the_stored_model(spark, data_dir, lexicon, expected_weights):
+    weights = {row["feature_id"]: row["weight"] for row in expected_weights}
+    cases = SqlEngine(data_dir).select("SELECT c.*, text FROM readiness_check c JOIN readiness_cases USING (case_no)")
+    checked = keyed(context.readiness_check_with_model(spark, data_dir), "case_no")
+    assert len(checked) == len(cases)
+    for case in cases:
+        row, ids = checked[case["case_no"]], brute_force.feature_ids(case["text"], lexicon.stopword)
+        opinion = 1 / (1 + math.exp(-mean(weights.get(feature, 0) for feature in ids))) if ids else None
+        floors = {0.7: 0.50, 0.8: 0.66, 0.9: 0.72}
+        reached = [floor for level, floor in floors.items() if (row["nlp_text_risk"] or 0) >= level]
+        assert (row["rule_risk_score"], row["rule_passed"]) == (pytest.approx(case["risk_score"]), case["passed"])
+        assert (row["nlp_raw_text_risk"], row["nlp_model_used"]) == (pytest.approx(opinion), bool(ids))
+        assert row["risk_score"] == max([row["rule_risk_score"], *reached])
+        assert row["passed"] == ((row["risk_band"] == "Low") == (case["expected_behavior"] == "Low"))
+
+
 def test_a_refused_training_retires_the_earlier_model(spark, posts, labels, lexicon, tmp_path):
-    save_training(train_model(labels, posts, lexicon, max_docs_per_class=50), str(tmp_path))
+    save_training(train_model(labels, posts, lexicon, TrainingOptions(50)), str(tmp_path))
     assert load_model(spark, str(tmp_path)).scale == 1.0
-    [metadata] = records(save_training(train_model(labels, posts, lexicon, max_docs_per_class=49), str(tmp_path)))
+    [metadata] = records(save_training(train_model(labels, posts, lexicon, TrainingOptions(49)), str(tmp_path)))
     assert (
         metadata["trained"], metadata["train_docs_per_class"], metadata["positive_doc_features"]
     ) == (False, 49, None)
     assert load_model(spark, str(tmp_path)) is None
 
 
+def alternating_posts(spark, count, lead_in=""):
+    """Labelled posts that differ only in their last word."""
+    return spark.range(count).selectExpr(
+        "id AS post_id",
+        "if(id % 2 = 0, 'positive', 'negative') AS pseudo_label",
+        f"concat('{lead_in}', if(id % 2 = 0, 'jackpot', 'harbour')) AS original_text",
+    )
+
+
+def test_a_class_bound_above_the_default_is_honoured(spark, lexicon):
+    wanted = DEFAULT_DOCS_PER_CLASS + 500
+    labelled = alternating_posts(spark, 2 * wanted + 100)
+    [summary] = records(train_model(labelled, labelled, lexicon, TrainingOptions(wanted)).summary)
+    assert summary["train_docs_per_class"] == wanted
+    assert summary["positive_doc_features"] == wanted * len(brute_force.feature_ids("jackpot", ()))
+
+
+def test_a_whole_text_model_is_stored_with_its_spans_and_reads_to_the_end(spark, lexicon, tmp_path):
+    labelled = alternating_posts(spark, 100, "filler " * 200)
+
+    def risks(model):
+        scores = model_scores(with_text_forms(labelled), ["post_id", "pseudo_label"], model, lexicon)
+        return {row.pseudo_label: row.nlp_raw_text_risk for row in scores.collect()}
+
+    assert risks(train_model(labelled, labelled, lexicon).model) == {"positive": 0.5, "negative": 0.5}
+    save_training(train_model(labelled, labelled, lexicon, TrainingOptions(spans=WHOLE_TEXT)), str(tmp_path))
+    whole = risks(load_model(spark, str(tmp_path)))
+    assert whole["positive"] > 0.9 > 0.1 > whole["negative"]
+
+
 @pytest.mark.parametrize(("opinion", "floor"), [(0.69, 0.0), (0.70, 0.50), (0.80, 0.66), (0.90, 0.72)])
 def test_the_model_raises_only_what_the_rules_already_doubt(spark, rules, tmp_path, opinion, floor):
     calm = "a quiet walk along the river before dinner"
@@ -130,11 +216,11 @@ def test_the_model_raises_only_what_the_rules_already_doubt(spark, rules, tmp_pa
         (feature, math.log(opinion / (1 - opinion)))
         for feature in brute_force.feature_ids(calm, rules.lexicon.stopword)
     ]
-    context = replace(
+    with_model = replace(
         load_context(spark, str(tmp_path)), model=TextModel(frame(spark, weights, "feature_id int, weight double"))
     )
     scored = keyed(
-        score_messages(frame(spark, texts.items(), "message_id string, text string"), rules, context), "message_id"
+        score_messages(frame(spark, texts.items(), "message_id string, text string"), rules, with_model), "message_id"
     )
 
     assert (scored["calm"]["nlp_raw_text_risk"], scored["calm"]["nlp_text_risk"]) == (pytest.approx(opinion), None)
