@@ -64,7 +64,9 @@ def _blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
     numbered = spread_texts(documents).sortWithinPartitions("doc_id", "text")
     rows = numbered.withColumns({"row": F.monotonically_increasing_id(), "normalised": normalised})
     facts = F.struct(
-        row_key().alias("row_key"), F.length("text").alias("code_points"), F.sha2("normalised", 256).alias("text_sha256")
+        row_key().alias("row_key"),
+        F.length("text").alias("code_points"),
+        F.sha2("normalised", 256).alias("text_sha256"),
     )
     starts = F.sequence(F.lit(1), F.greatest(F.length("normalised"), F.lit(1)), F.lit(block_bytes))
     contents = F.transform(starts, lambda start: F.substring("normalised", start, block_bytes))

@@ -41,7 +41,8 @@ def cheapest_flow(
         for pattern, size in sizes.items():
             network.push(pattern, size * (step + 1) // _PRICE_STEPS_PER_PASS - size * step // _PRICE_STEPS_PER_PASS)
     return {
-        pattern: {source: words for source in pattern if (words := network.inflow[source][pattern])} for pattern in sizes
+        pattern: {source: words for source in pattern if (words := network.inflow[source][pattern])}
+        for pattern in sizes
     }
 
 

@@ -27,6 +27,8 @@ from lurescope.llm.rows import row_key, spread_texts
 # From the digest of each known wording to the id of its licence.
 Catalog = Mapping[bytes, str]
 
+_CATALOG_SCHEMA = pa.schema({"digest": pa.binary(), "found": pa.string()})
+
 # Spellings that licences use interchangeably. Those that differ only by spaces or hyphens need no entry.
 _EQUIVALENT_SPELLINGS = {
     "&": "and",
@@ -104,7 +106,7 @@ def scan_licenses(documents: DataFrame, catalog: Catalog) -> DataFrame:
     ``license_id`` that the entire text is, or null; and ``licenses``, the sorted ids of all that
     were found. Null and empty texts, and those that are only a copyright line, match nothing.
     """
-    known = pa.table({"digest": pa.array(catalog.keys(), pa.binary()), "found": pa.array(catalog.values(), pa.string())})
+    known = pa.table([list(catalog), list(catalog.values())], schema=_CATALOG_SCHEMA)
     hashed = spread_texts(documents).select(
         row_key().alias("row_key"), map_texts(_digests, "text", "array<binary>").alias("digests")
     )

@@ -51,7 +51,8 @@ def find_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORD
     of each component is kept, even among repeated rows: that with the smallest ``doc_id``, null
     last, which is also the ``component_id``.
     """
-    hashed = spread_texts(documents).select(row_key().alias("row_key"), fingerprint("text", shingle_words).alias("node"))
+    node = fingerprint("text", shingle_words).alias("node")
+    hashed = spread_texts(documents).select(row_key().alias("row_key"), node)
     rows = stage(hashed.withColumn("row", F.monotonically_increasing_id()))
     nodes = stage(rows.groupBy("node").agg(F.min(F.struct("row_key", "row")).alias("first")))
     links = hamming_links(nodes.select("node"), radius)

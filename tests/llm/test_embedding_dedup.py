@@ -46,7 +46,8 @@ def result_of(links):
 def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     random = np.random.default_rng(0)
     bases = unit_rows(random.normal(size=(1_200, 64)))
-    vectors = np.concatenate([bases, at_cosine(bases[:1_000], 0.9001, random), at_cosine(bases[1_000:], 0.8999, random)])
+    partners = [at_cosine(bases[:1_000], 0.9001, random), at_cosine(bases[1_000:], 0.8999, random)]
+    vectors = np.concatenate([bases, *partners])
     found = keyed(find_similar_vectors(table(spark, enumerate(vectors.tolist()))), "vec_id")
     assert sum(found[1_200 + row]["component_id"] == row for row in range(1_000)) >= 980
     assert all(found[row]["n_links"] <= (row % 1_200 < 1_000) for row in found)
@@ -84,7 +85,8 @@ def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     linked = [(7, [1.0, 0.0]), (7, [1.0, 0.0]), (None, [1.0, -0.0]), (3, [1e300, 1e299]), (9, [1e-300, 0.0])]
     alone = [*enumerate(unusable * 2, start=100), (1, [-1.0, 0.0]), (2, [1.0, 0.0, 0.0]), (None, [0.0, 1.0])]
-    expected = [(vec_id, 4, 3, vec_id == 3) for vec_id, _ in linked] + [(vec_id, 0, vec_id, True) for vec_id, _ in alone]
+    expected = [(vec_id, 4, 3, vec_id == 3) for vec_id, _ in linked]
+    expected += [(vec_id, 0, vec_id, True) for vec_id, _ in alone]
     assert tally(find_similar_vectors(table(spark, linked + alone)), "*") == Counter(expected)
 
 

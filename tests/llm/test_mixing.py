@@ -73,7 +73,7 @@ def test_odd_rows_and_a_source_of_nothing_but_repeats(spark):
     total = sum(len(words_of(text)) for _, text, _ in rows)
     mix = mix_sources(corpus(spark, rows, MEMBERS), F.col("member_of"), {"copies": 50, None: total - 50})
     choices = records(mix.choices)
-    assert Counter((row["doc_id"], row["size"]) for row in choices) == Counter((r[0], len(words_of(r[1]))) for r in rows)
+    assert tally(mix.choices, "doc_id", "size") == Counter((doc_id, len(words_of(text))) for doc_id, text, _ in rows)
     assert not any(row["taken_for"] for row in choices if not row["size"] or not row["sources"])
     assert tally(mix.documents, "doc_id")[(1,)] == 25
 

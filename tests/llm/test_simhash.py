@@ -56,7 +56,8 @@ def test_near_copies_and_odd_rows(spark, tiny_batches, without_broadcast):
     edited = [(number, f"{original} {prose(number + 10, number % 5)}") for number in range(40)]
     rows = [*ODD_ROWS, *edited, (50, original.upper()), (51, "two words"), (52, "TWO\nwords")]
     found = find_near_duplicates(corpus(spark, rows)).collect()
-    assert Counter((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found) == Counter(by_brute_force(rows))
+    unsigned = ((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found)
+    assert Counter(unsigned) == Counter(by_brute_force(rows))
     groups = close_groups({row.fingerprint % 2**64 for row in found}, 2)
     assert Counter(groups[row.fingerprint % 2**64] for row in found if row.kept) == Counter(set(groups.values()))
 

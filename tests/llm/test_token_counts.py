@@ -50,4 +50,4 @@ def test_odd_rows(spark, vocabulary, tiny_batches, rows):
 
 def test_the_query_counts_every_document(spark, small_data, vocabulary):
     rows = recipe.table(spark, small_data, "documents").select("doc_id", "text").collect()
-    assert tally(queries.unigram_token_counts(spark, small_data), "doc_id", "n_tokens") == by_tokenizer(vocabulary, rows)
+    assert tally(queries.unigram_token_counts(spark, small_data), "*") == by_tokenizer(vocabulary, rows)
