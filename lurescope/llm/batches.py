@@ -58,12 +58,14 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
         start = stop
 
 
-def map_texts(function: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str) -> Column:
-    """Apply ``function`` to a text column, a few megabytes at a time; it gets null as empty."""
+def map_texts(
+    function: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str, max_bytes: int = SLICE_BYTES
+) -> Column:
+    """Apply ``function`` to a text column, one slice at a time; it gets null as empty."""
 
     def in_slices(texts: pa.Array) -> pa.Array:
         texts = texts.fill_null("")
-        return pa.concat_arrays([function(texts[rows]) for rows in slices(texts)])
+        return pa.concat_arrays([function(texts[rows]) for rows in slices(texts, max_bytes)])
 
     return F.arrow_udf(in_slices, result_type)(text)
 

@@ -27,10 +27,12 @@ def forward_backward(scores: np.ndarray, bounds: np.ndarray, transitions: np.nda
     step_bounds = bounds_of(np.bincount(steps))
     places = step_bounds[steps] + np.argsort(np.argsort(-lengths))[chains]
     starts = step_bounds.tolist()
-    moves = [
-        (slice(before, before + stop - start), slice(start, stop))
-        for before, start, stop in zip(starts, starts[1:], starts[2:], strict=False)
-    ]
+    moves = range(1, len(starts) - 1)
+
+    def rows_of(step: int) -> tuple[slice, slice]:
+        """Where the chains that reach a step lie one step earlier, and at it."""
+        before, start, stop = starts[step - 1 : step + 2]
+        return slice(before, before + stop - start), slice(start, stop)
 
     passing = np.exp(transitions)
     summing = np.ones_like(passing)
@@ -38,10 +40,10 @@ def forward_backward(scores: np.ndarray, bounds: np.ndarray, transitions: np.nda
     forward[places] = np.exp(scores - scores.max(axis=1, keepdims=True))
     # Both messages include their own position's evidence, and are rescaled at each step against underflow.
     backward = forward.copy()
-    for earlier, later in moves:
+    for earlier, later in map(rows_of, moves):
         message = forward[earlier].dot(passing)
         forward[later] *= message / message.dot(summing)
-    for earlier, later in reversed(moves):
+    for earlier, later in map(rows_of, reversed(moves)):
         message = backward[later].dot(passing.T)
         backward[earlier] *= message / message.dot(summing)
 

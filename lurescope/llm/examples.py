@@ -40,13 +40,15 @@ def draw_examples(candidates: DataFrame, texts: DataFrame, bound: SampleBound, *
     """
     spark = texts.sparkSession
     with scratch_scope(spark):
-        entries = candidates.select("ticket", "label", "text_bytes").where("label IS NOT NULL").distinct()
-        chance = F.col("ticket") / 2.0**64 + 0.5
+        entries = stage(candidates.select("ticket", "label", "text_bytes").where("label IS NOT NULL").distinct())
         if balanced:
-            entries = stage(entries)
-            entries = lookup(entries, ["ticket"], label=stage(entries.groupBy("label").count()))
-            chance *= F.col("count")
-        drawn = entries.orderBy(chance, "ticket", "label").take(bound.documents)
+            counted = lookup(entries, ["ticket"], label=stage(entries.groupBy("label").count()))
+        else:
+            counted = entries.withColumn("count", F.lit(entries.count()))
+        expected_rank = (F.col("ticket") / 2.0**64 + 0.5) * F.col("count")
+        # Without this, every task would send in a full list of hopeless entries.
+        contenders = counted.where(expected_rank < 2 * bound.documents + 100)
+        drawn = contenders.orderBy(expected_rank, "ticket", "label").take(bound.documents)
 
     winners, room = [], bound.text_bytes
     for entry in drawn:

@@ -28,6 +28,8 @@ from lurescope.toolkit.parallel import run_together
 UNDETERMINED = "und"
 
 _PREDICTION = "struct<lang_pred: string, score: double, spans: array<struct<start: bigint, end: bigint, lang: string>>>"
+# Inference holds a few numbers per word and language, so the more languages, the less text at once.
+_BYTES_TIMES_LANGUAGES = 16 * 2**20
 _CHAINS_PER_STEP = 128
 _CHAIN_WORDS = 32
 
@@ -83,8 +85,10 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     to word ``end``, counting from 0 the words that hold a letter. A text without any, null included,
     is ``und`` with score 0, and so is every text for a model that has learned no language.
     """
-    prediction = map_texts(partial(_predict, model), "text", _PREDICTION)
-    if not model.languages:
+    if model.languages:
+        slice_bytes = _BYTES_TIMES_LANGUAGES // len(model.languages)
+        prediction = map_texts(partial(_predict, model), "text", _PREDICTION, slice_bytes)
+    else:
         prediction = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(_PREDICTION)
     return spread_texts(documents).select("doc_id", prediction.alias("found")).select("doc_id", "found.*")
 

@@ -63,7 +63,7 @@ _COPYRIGHT_LINE = re.compile(
     r"\n[^\w\n©(]*+(?:copyright[^\w\n©(]*+(?:\(c\)|©|\d{4}|yyyy|year\b)|©|\(c\) *+\d{4}).*+"
     r"(?:\n[^\w\n]*+all rights reserved[^\w\n]*+(?=\n|\Z))?"
 )
-_LIST_MARKER = re.compile(r"([.:;]\s\W*+)(?:\d{1,2}|[a-z])[.)](?=\s)")
+_LIST_MARKER = re.compile(r"([.:;]\s[^\w.:;]*+)(?:\d{1,2}|[a-z])[.)](?=\s)")
 _NOT_WORDING = re.compile(r"[^\w\n]+")
 
 

@@ -39,7 +39,7 @@ def take_rows(documents: DataFrame, key: Column, wanted: DataFrame) -> DataFrame
     Of rows that share a key, the one whose other columns sort first stands for all. The texts are
     shuffled once, after each task has dropped its own repeats.
     """
-    others = F.to_json(F.struct(*(name for name in documents.columns if name != "text")))
+    others = F.to_json(F.struct("*").dropFields("text"))
     keyed = documents.select(key.alias("row_key"), others.alias("others"), F.struct("*").alias("document"))
     place = F.row_number().over(Window.partitionBy("row_key").orderBy("others"))
     return keyed.withColumn("place", place).where("place = 1").join(wanted, "row_key").select("document.*")

@@ -11,7 +11,7 @@ import math
 import re
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 
 import ahocorasick
 import pyarrow as pa
@@ -25,7 +25,8 @@ SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 # How far below the worst piece unigram tokenizers score a character that is no piece.
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED_WORDS = 2**18
+_REMEMBERED_WORDS = 2**19
+_REMEMBERED_LENGTH = 32
 _WORD = re.compile(f"{SPACE_MARK}*[^{SPACE_MARK}]+|{SPACE_MARK}+")
 
 
@@ -75,14 +76,23 @@ class TokenCounter:
         self._automaton.make_automaton()
         # If no piece reaches into the next word, every path breaks between words, and words can be remembered.
         self._splits_at_words = SPACE_MARK in self._characters and all(map(_WORD.fullmatch, vocabulary.scores))
-        self._count_word = lru_cache(_REMEMBERED_WORDS)(self._viterbi)
+        self._known: dict[str, int] = {}
 
     def __call__(self, text: str) -> int:
         normalised = self._vocabulary.normalise(text)
         if self._splits_at_words:
-            return sum(map(self._count_word, _WORD.findall(normalised)))
+            known = self._known.get
+            return sum([known(word) or self._learn(word) for word in _WORD.findall(normalised)])
         return self._viterbi(normalised)
 
+    def _learn(self, word: str) -> int:
+        count = self._viterbi(word)
+        if len(self._known) >= _REMEMBERED_WORDS:
+            self._known.clear()
+        if len(word) <= _REMEMBERED_LENGTH:
+            self._known[word] = count
+        return count
+
     def _viterbi(self, text: str) -> int:
         """Entry ``i`` describes the best path through character ``i``; the last entry is the empty path."""
         best, counts = [-math.inf] * len(text) + [0.0], [0] * (len(text) + 1)

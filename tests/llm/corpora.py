@@ -14,8 +14,9 @@ from tests.helpers import frame, records
 
 Row = tuple[int | None, str | None]
 
-# Names that the operators use for their own columns.
+# A name that needs quoting, and those that the operators use for their own columns.
 CLASHING_COLUMNS = (
+    "meta.text",
     *("block", "content", "copies", "count", "digest", "document", "end", "hash", "kept", "label", "name", "node"),
     *("others", "place", "position", "row", "row_key", "score", "size", "sources", "start", "ticket", "vector"),
 )

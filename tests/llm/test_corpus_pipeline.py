@@ -29,7 +29,7 @@ def test_each_stage_drops_what_it_should_and_no_more(spark, tmp_path):
     labels = [(number, int(number in clean)) for number in [*range(30), *range(100, 115)]]
     *tables, sequences = run_on(spark, tmp_path, rows + rows[2:3], labels)
 
-    assert all(table.columns == list(corpus_pipeline.DOCUMENT_COLUMNS) for table in tables)
+    assert all(table.columns == corpus(spark, [], FIELDS).columns for table in tables)
     good, distinct, unlike, mixed = (Counter(row["doc_id"] for row in records(table)) for table in tables)
     assert good == Counter([*clean, *copies, 2])
     assert distinct == Counter([*clean, 201])

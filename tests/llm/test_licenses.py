@@ -40,6 +40,10 @@ def test_formatting_does_not_matter(variant):
     assert canonical(variant) == canonical(BSD)
 
 
+def test_endless_punctuation_takes_linear_time():
+    assert canonical(". " * 300_000 + "\n#" * 300_000) == ""
+
+
 def test_entire_texts_paragraphs_and_lines_are_looked_up(spark):
     header = textwrap.indent(KNOWN["MPL-2.0"]["texts"][0], "# ")
     cases = [
