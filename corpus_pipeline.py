@@ -1,42 +1,43 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
-last return the columns of ``documents`` and drop any others. Any value may be null, a null text
+last return the columns of ``documents``, extra ones included. Any value may be null, a null text
 counts as empty, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lurescope.llm import recipe
 from lurescope.llm.exact_dedup import drop_exact_duplicates
 from lurescope.llm.quality import drop_low_quality
 from lurescope.llm.simhash import drop_near_duplicates
+from lurescope.session import build_session
 from lurescope.sources.sinks import write_table
 from lurescope.toolkit.scratch import scratch_path, scratch_scope
 
-DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier rejects. Without any training label, all stay."""
-    return drop_low_quality(docs.select(*DOCUMENT_COLUMNS), recipe.quality_model(docs, sf_dir))
+    return drop_low_quality(docs, recipe.quality_model(docs, sf_dir))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group that is equal but for white space; repeated rows are such a group."""
-    return drop_exact_duplicates(docs.select(*DOCUMENT_COLUMNS))
+    return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the one row with the smallest id of each group that close SimHash fingerprints connect."""
-    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
+    return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop and repeat rows until the sources have their weights. Repeats keep their id; empty texts go."""
-    return recipe.mix_by_source(docs.select(*DOCUMENT_COLUMNS)).documents
+    return recipe.mix_by_source(docs).documents
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str, output_folder: str | None = None) -> D
         with scratch_scope(spark):
             docs = write_table(apply_stage(spark, docs, sf_dir), folder, name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder that receives each stage's table")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.data, options.output)
