@@ -133,41 +133,59 @@ def _score(
 
 
 def _write_reports(history: ScoredHistory, scenarios: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Write the reports that read the posts, then those that only read other reports."""
+    overviews, details = run_together(
+        history.posts.sparkSession,
+        lambda: _write_overviews(history, scenarios, folder),
+        lambda: _write_details(history, folder),
+    )
+    return overviews | details
+
+
+def _write_overviews(history: ScoredHistory, scenarios: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """Condense the posts by segment and by hour, then write the reports that need no more than that."""
+    scored = history.posts
+    condensed = _write_all(
+        scored.sparkSession,
+        folder,
+        readiness_check=lambda: evidence.readiness_check(scenarios, history.rules, history.context),
+        segment_tallies=lambda: segments.segment_tallies(scored),
+        hourly_risk=lambda: timeline.hourly_risk(scored),
+    )
+    readiness, tallies, hours = condensed.values()
+    return condensed | _write_all(
+        scored.sparkSession,
+        folder,
+        evidence_scorecard=lambda: evidence.evidence_scorecard(history, tallies, readiness),
+        dashboard_leaders=lambda: segments.dashboard_leaders(tallies, history.context.authors),
+        risk_heatmap=lambda: segments.risk_heatmap(tallies),
+        risk_map=lambda: segments.risk_map(tallies),
+        language_risk_share=lambda: segments.language_risk_share(tallies),
+        platform_risk_index=lambda: segments.platform_risk_index(tallies),
+        campaign_burst_hours=lambda: timeline.campaign_burst_hours(hours),
+        **{BASELINE: lambda: timeline.burst_baseline(hours)},
+    )
+
+
+def _write_details(history: ScoredHistory, folder: str) -> dict[str, DataFrame]:
+    """Write the reports that each read a few columns of all posts."""
     scored, rules = history.posts, history.rules
-    first = _write_all(
+    return _write_all(
         scored.sparkSession,
         folder,
         case_studies=lambda: examples.case_studies(history),
         top_risk_authors=lambda: examples.top_risk_authors(history),
-        readiness_check=lambda: evidence.readiness_check(scenarios, rules, history.context),
         risk_segments=lambda: segments.risk_segments(scored),
         presentation_examples=lambda: examples.presentation_examples(history),
         top_clusters=lambda: examples.top_clusters(history.context.clusters, history.source),
         content_contributions=lambda: contributions.content_contributions(scored),
         component_contributions=lambda: contributions.component_contributions(scored),
         components_by_band=lambda: contributions.components_by_band(scored),
-        segment_tallies=lambda: segments.segment_tallies(scored),
-        hourly_risk=lambda: timeline.hourly_risk(scored),
         risk_funnel=lambda: evidence.risk_funnel(scored),
         risk_histogram=lambda: evidence.risk_histogram(scored),
         reason_breakdown=lambda: evidence.reason_breakdown(scored),
         trigger_coverage=lambda: evidence.trigger_coverage(scored, rules),
         evidence_quality=lambda: evidence.evidence_quality(scored, rules),
     )
-    tallies, hours = first["segment_tallies"], first["hourly_risk"]
-    return first | _write_all(
-        scored.sparkSession,
-        folder,
-        evidence_scorecard=lambda: evidence.evidence_scorecard(history, tallies, first["readiness_check"]),
-        dashboard_leaders=lambda: segments.dashboard_leaders(tallies, history.context.authors),
-        risk_heatmap=lambda: segments.risk_heatmap(tallies),
-        risk_map=lambda: segments.risk_map(tallies),
-        language_risk_share=lambda: segments.language_risk_share(tallies),
-        platform_risk_index=lambda: segments.platform_risk_index(tallies),
-        campaign_burst_hours=lambda: timeline.campaign_burst_hours(hours),
-        **{BASELINE: lambda: timeline.burst_baseline(hours)},
-    )
 
 
 def _write_all(spark: SparkSession, folder: str, **reports: Callable[[], DataFrame]) -> dict[str, DataFrame]:
