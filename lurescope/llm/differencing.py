@@ -31,15 +31,14 @@ def balance(sizes: Sequence[int], window_count: int) -> list[Window]:
 def fit(sizes: Sequence[int], capacity: int, max_windows: float = math.inf) -> list[Window] | None:
     """Balance items no larger than ``capacity``, raising the window count until no window exceeds it.
 
-    None if that takes more than ``max_windows``.
+    It rises in proportion to the heaviest window's overload. None once it is above ``max_windows``.
     """
     window_count = math.ceil(sum(sizes) / capacity)
     while window_count <= max_windows:
         windows = balance(sizes, window_count)
-        excess = sum(max(load - capacity, 0) for load, _ in windows)
-        if not excess:
+        if not windows or windows[-1][0] <= capacity:
             return windows
-        window_count += math.ceil(excess / capacity)
+        window_count = math.ceil(window_count * windows[-1][0] / capacity)
     return None
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lurescope.llm.mixing import Mix, cyclic_weights, mix_sources
 from lurescope.llm.packing import PackingSettings, pack_documents
 from lurescope.llm.quality import QualityModel, fit_quality_model
-from lurescope.llm.tokenizing import Encoder, tokenizer_file
+from lurescope.llm.tokenizing import WordEncoder, tokenizer_file
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
@@ -44,7 +44,7 @@ def mix_by_source(documents: DataFrame) -> Mix:
 
 def training_sequences(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents as packed sequences of token ids."""
-    encoder = Encoder.from_file(tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), by_word=True)
+    encoder = WordEncoder.from_file(tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
     return pack_documents(documents, encoder, PackingSettings(end_id=END_OF_DOCUMENT_ID))
 
 

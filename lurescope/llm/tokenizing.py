@@ -6,16 +6,21 @@ import os
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from lurescope.llm.batches import as_list, bounds_of, split_words
+from lurescope.llm.batches import Words, as_list, bounds_of, split_words
 
 TOKEN_TYPE = np.dtype("<u4")
 
 _WORDS_PER_CALL = 1_000
+# Latin letters, but for the dotted capital I, whose lower case ends in a mark that joins punctuation.
+_PLAIN_WORD = "^([A-Za-zÀ-ÖØ-öø-įı-ſ]+)([.,;:!?]*)$"
+_PROBE = " Two  Words,\nand\tMORE?! Émile's 42"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -28,32 +33,44 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 @dataclass(frozen=True)
 class Encoder:
-    """A tokenizer that travels with the tasks, so only the submitting machine needs its file.
-
-    ``by_word`` encodes each distinct word of a batch once, which is several times as fast. It gives
-    the same ids for tokenizers that drop white space, and must be off for those that encode it.
-    """
+    """A tokenizer that travels with the tasks, so only the submitting machine needs its file."""
 
     tokenizer: Tokenizer
-    by_word: bool = False
 
     @classmethod
-    def from_file(cls, path: str, *, by_word: bool = False) -> Encoder:
+    def from_file(cls, path: str) -> Self:
         """Load a tokenizer, without any truncation or padding that its file asks for."""
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return cls(tokenizer, by_word)
+        return cls(tokenizer)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each whole text, with no special tokens added."""
-        if not self.by_word:
-            encodings = (self.tokenizer.encode(text, add_special_tokens=False) for text in as_list(texts))
-            return [np.array(encoding.ids, TOKEN_TYPE) for encoding in encodings]
+        encodings = (self.tokenizer.encode(text, add_special_tokens=False) for text in as_list(texts))
+        return [np.array(encoding.ids, TOKEN_TYPE) for encoding in encodings]
+
+
+@dataclass(frozen=True)
+class WordEncoder(Encoder):
+    """The same ids several times as fast, by encoding each distinct word of a batch only once.
+
+    It suits tokenizers that ignore case and white space and never join punctuation to letters.
+    """
+
+    def __post_init__(self) -> None:
+        probe = pa.array([_PROBE])
+        if not np.array_equal(self.encode(probe), super().encode(probe)):
+            raise ValueError("This tokenizer depends on case or white space; use Encoder instead")
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
         words = split_words(texts)
-        encoded = self._encode_words(words.distinct).take(words.ids)
-        ids, bounds = encoded.values.to_numpy(), encoded.offsets.to_numpy()[words.bounds]
-        return [ids[start:stop] for start, stop in pairwise(bounds)]
+        # "Word", "word," and "word." all come down to "word".
+        detached = pc.replace_substring_regex(pc.ascii_lower(words.distinct), _PLAIN_WORD, r"\1 \2")
+        parts = split_words(pc.if_else(pc.match_substring_regex(words.distinct, _PLAIN_WORD), detached, words.distinct))
+        encoded = _concatenated(words, _concatenated(parts, self._encode_words(parts.distinct)))
+        ids = encoded.values.to_numpy()
+        return [ids[start:stop] for start, stop in pairwise(encoded.offsets.to_numpy())]
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         ids, lengths = [np.empty(0, TOKEN_TYPE)], np.zeros(len(words), np.int64)
@@ -63,3 +80,9 @@ class Encoder:
             ids.append(np.array(encoding.ids, TOKEN_TYPE))
             lengths[start : start + len(some)] = np.bincount(encoding.word_ids, minlength=len(some))
         return pa.ListArray.from_arrays(bounds_of(lengths), np.concatenate(ids))
+
+
+def _concatenated(words: Words, ids_of_distinct: pa.ListArray) -> pa.ListArray:
+    """The ids of each text, from those of its words."""
+    in_order = ids_of_distinct.take(words.ids)
+    return pa.ListArray.from_arrays(in_order.offsets.take(words.bounds), in_order.values)

@@ -16,14 +16,14 @@ from hypothesis import strategies as st
 from lurescope.llm import queries, recipe
 from lurescope.llm.differencing import balance, fit
 from lurescope.llm.packing import PackingSettings, pack_documents, pieces_of, plan_sequences
-from lurescope.llm.tokenizing import Encoder, tokenizer_file
+from lurescope.llm.tokenizing import Encoder, WordEncoder, tokenizer_file
 from tests.helpers import physical_plan, records
 from tests.llm.corpora import ODD_ROWS, corpus, prose
 
 
 @pytest.fixture(scope="module")
 def encoder():
-    return Encoder.from_file(tokenizer_file(recipe.PACKING_TOKENIZER), by_word=True)
+    return WordEncoder.from_file(tokenizer_file(recipe.PACKING_TOKENIZER))
 
 
 def ids_of(encoder, text):
@@ -65,10 +65,20 @@ def test_encoding_by_word_gives_the_tokenizers_own_ids(encoder, texts):
     assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == [ids_of(encoder, text)[:-1] for text in texts]
 
 
-@pytest.mark.parametrize(("file", "by_word"), [(recipe.PACKING_TOKENIZER, True), ("byte_bpe_50k.json", False)])
-def test_sequences_unpack_to_the_documents(spark, tiny_batches, file, by_word):
+def test_every_latin_letter_survives_encoding_by_word(encoder):
+    text = " ".join(f"A{chr(code)}?. {chr(code)}Z <|ENDOFTEXT|>" for code in range(0x21, 0x250))
+    assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(encoder, text)[:-1]
+
+
+def test_a_tokenizer_that_encodes_spaces_cannot_go_by_word():
+    with pytest.raises(ValueError, match="case or white space"):
+        WordEncoder.from_file(tokenizer_file("byte_bpe_50k.json"))
+
+
+@pytest.mark.parametrize(("file", "kind"), [(recipe.PACKING_TOKENIZER, WordEncoder), ("byte_bpe_50k.json", Encoder)])
+def test_sequences_unpack_to_the_documents(spark, tiny_batches, file, kind):
     rows = [*ODD_ROWS, *((number, prose(number, number * 3)) for number in range(60))]
-    encoder = Encoder.from_file(tokenizer_file(file), by_word=by_word)
+    encoder = kind.from_file(tokenizer_file(file))
     packed = pack_documents(corpus(spark, rows), encoder, PackingSettings(2, pad_id=7, capacity=256, pool_sequences=32))
 
     found = Counter()
@@ -81,7 +91,8 @@ def test_sequences_unpack_to_the_documents(spark, tiny_batches, file, by_word):
     sequences = records(packed)
     assert len({sequence["sequence_id"] for sequence in sequences}) == len(sequences)
     for sequence in sequences:
-        assert np.frombuffer(sequence["token_ids"], "<u4")[sequence["n_tokens"] :].tolist() == [7] * sequence["n_padding"]
+        padding = np.frombuffer(sequence["token_ids"], "<u4")[sequence["n_tokens"] :]
+        assert padding.tolist() == [7] * sequence["n_padding"]
 
 
 @pytest.mark.parametrize(("rows", "padding"), [(0, []), (4, [0]), (5, [4091])])
