@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lurescope.functions.arrays import let
 from lurescope.llm.rows import WHITE_SPACE, row_key, spread_texts, take_rows
 from lurescope.toolkit.frames import union_all
 from lurescope.toolkit.lookup import lookup
@@ -69,7 +70,8 @@ def _blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
         F.sha2("normalised", 256).alias("text_sha256"),
     )
     starts = F.sequence(F.lit(1), F.greatest(F.length("normalised"), F.lit(1)), F.lit(block_bytes))
-    contents = F.transform(starts, lambda start: F.substring("normalised", start, block_bytes))
+    # Reading a binary column copies it, which must not happen once for every block.
+    contents = let("normalised", lambda whole: F.transform(starts, lambda at: F.substring(whole, at, block_bytes)))
     described = rows.select("row", "normalised", facts.alias("facts"), F.size(starts).alias("parts"))
     blocks = described.select("row", "parts", "facts", F.posexplode(contents).alias("position", "content"))
     return blocks.withColumn("facts", F.when(F.col("position") == 0, F.col("facts")))
