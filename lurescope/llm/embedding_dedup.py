@@ -99,6 +99,7 @@ def _search(nodes: DataFrame, population: int, threshold: float, settings: Fores
 
     in_cores = placed.where(F.col("core") != _NO_CORE)
     cores = in_cores.groupBy("core").agg(F.sum("weight").alias("core_weight"), F.min("node").alias("partner"))
+    # There are no more cores than pivot candidates.
     counted = in_cores.join(F.broadcast(cores), "core").selectExpr("node", "core_weight - weight AS links", "partner")
     return compared.unionByName(counted)
 
@@ -110,18 +111,22 @@ def _tiles(placed: DataFrame, block_size: int) -> DataFrame:
     other vectors, and the blocks of one core are not paired with each other.
     """
     entries = placed.select("*", F.inline("leaves")).drop("leaves")
-    blocks = F.expr(f"transform(sequence(0L, (count - 1) div {block_size}), number -> shiftleft(core, 32) + number)")
-    by_leaf = entries.groupBy("leaf", "core").count().groupBy("leaf")
-    sized = by_leaf.agg(F.sum("count").alias("size"), F.sort_array(F.flatten(F.collect_list(blocks))).alias("blocks"))
+    by_core = entries.groupBy("leaf", "core").count()
+    sized = by_core.groupBy("leaf").agg(
+        F.sum("count").alias("size"),
+        F.expr(f"map_from_entries(collect_list(struct(core, ceil(count / {block_size})))) AS block_counts"),
+    )
     crowded = stage(sized.where(F.col("size") > block_size).drop("size"))
-    own_blocks = F.expr("filter(blocks, other -> shiftright(other, 32) = core)")
-    partners = F.expr(f"filter(blocks, other -> core = {_NO_CORE} OR shiftright(other, 32) != core)")
+    own_block = F.expr("zeroifnull(shiftleft(core, 32) + pmod(hash(node), block_counts[core]))")
+    other_cores = f"filter(map_keys(block_counts), other -> other != core OR other = {_NO_CORE})"
+    its_blocks = "sequence(shiftleft(other, 32), shiftleft(other, 32) + block_counts[other] - 1)"
+    other_blocks = F.expr(f"coalesce(flatten(transform({other_cores}, other -> {its_blocks})), array(block))")
     return (
         lookup(entries, ["node"], leaf=crowded)
-        .withColumn("block", F.coalesce(F.get(own_blocks, F.pmod(F.hash("node"), F.array_size(own_blocks))), F.lit(0)))
-        .withColumn("other_block", F.explode(F.coalesce(partners, F.array("block"))))
+        .withColumn("block", own_block)
+        .withColumn("other_block", F.explode(other_blocks))
         .withColumns({"low_block": F.least("block", "other_block"), "high_block": F.greatest("block", "other_block")})
-        .drop("blocks", "other_block")
+        .drop("block_counts", "other_block")
     )
 
 

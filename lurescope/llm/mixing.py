@@ -33,7 +33,7 @@ _QUOTAS = pa.schema({"source": pa.string(), "source_size": pa.int64(), "target":
 class MixSettings:
     """The mix aims at ``share`` times the corpus's words and takes no document over ``max_repeats`` times.
 
-    The flow is solved in one process, so more than ``max_patterns`` membership patterns are an error.
+    The flow is solved in one process and then broadcast, so over ``max_patterns`` membership patterns are an error.
     """
 
     share: float = 1.0
