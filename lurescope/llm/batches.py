@@ -29,10 +29,13 @@ class Words(NamedTuple):
         return Words(self.distinct, self.ids[wanted], bounds_of(wanted)[self.bounds])
 
     def respelt(self, spellings: pa.Array) -> Words:
-        """Replace each distinct word by its new spelling, and drop those that become empty."""
+        """Replace each distinct word by its new spelling."""
         merged = spellings.dictionary_encode()
-        words = Words(merged.dictionary, merged.indices.to_numpy()[self.ids], self.bounds)
-        return words.only((pc.binary_length(spellings).to_numpy() > 0)[self.ids])
+        return Words(merged.dictionary, merged.indices.to_numpy()[self.ids], self.bounds)
+
+    def is_filled(self) -> np.ndarray:
+        """For each occurrence, whether it is more than the empty string."""
+        return self.ids != self.distinct.index("").as_py()
 
     def joined(self) -> pa.Array:
         """Each text's words with one space between them."""
@@ -45,7 +48,7 @@ def split_words(texts: pa.Array) -> Words:
     pieces = pc.ascii_split_whitespace(texts.cast(pa.string()))
     encoded = pieces.flatten().dictionary_encode()
     words = Words(encoded.dictionary, encoded.indices.to_numpy(), pieces.offsets.to_numpy())
-    return words.only(words.ids != words.distinct.index("").as_py())
+    return words.only(words.is_filled())
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lurescope.llm.batches import Words, grouped, map_texts, owners_of, slices, split_words
+from lurescope.llm.batches import Words, grouped, map_texts, owners_of, ranges, slices, split_words
 from lurescope.llm.crf import forward_backward
 from lurescope.llm.examples import Examples, SampleBound, draw_examples, with_tickets
 from lurescope.llm.rows import spread_texts, texts_of
@@ -82,8 +82,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` is the share of the words that are expected to be in ``lang_pred``, the language for
     which it is greatest; a tie goes to the first in sort order. A span runs from word ``start`` up
-    to word ``end``, counting from 0 the words that hold a letter. A text without any, null included,
-    is ``und`` with score 0, and so is every text for a model that has learned no language.
+    to word ``end``, counted from 0 between ASCII white space. Only words with a letter are evidence.
+    A text without any, null included, is ``und`` with score 0, as is every text if no language was learned.
     """
     if model.languages:
         slice_bytes = _BYTES_TIMES_LANGUAGES // len(model.languages)
@@ -93,11 +93,12 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return spread_texts(documents).select("doc_id", prediction.alias("found")).select("doc_id", "found.*")
 
 
-def _lettered_words(texts: pa.Array) -> Words:
-    """The words that hold a letter, in lower case and with nothing but letters and their marks."""
-    words = split_words(texts)
-    letters = pc.replace_substring_regex(words.distinct, r"^\PL+|[^\pL\pM]+", "")
-    return words.respelt(pc.utf8_lower(letters))
+def _lettered_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """The words that hold a letter, reduced to lower-case letters and their marks, and their places in their texts."""
+    raw = split_words(texts)
+    words = raw.respelt(pc.utf8_lower(pc.replace_substring_regex(raw.distinct, r"^\PL+|[^\pL\pM]+", "")))
+    has_letter, lengths = words.is_filled(), np.diff(words.bounds)
+    return words.only(has_letter), ranges(np.zeros_like(lengths), lengths)[has_letter]
 
 
 def _commonest_words(texts: DataFrame, limit: int) -> dict[str, list[str]]:
@@ -114,7 +115,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for label in batch["label"].unique():
             texts = batch["text"].filter(pc.equal(batch["label"], label))
             for rows in slices(texts):
-                words = _lettered_words(texts[rows])
+                words, _ = _lettered_words(texts[rows])
                 uses = np.bincount(words.ids, minlength=len(words.distinct))
                 counts = {"label": pa.repeat(label, len(uses)), "word": words.distinct, "uses": uses}
                 yield pa.record_batch(counts).filter(uses > 0)
@@ -130,7 +131,7 @@ def _features(words: pa.Array, model: LanguageModel) -> Iterator[Features]:
 
 
 def _predict(model: LanguageModel, texts: pa.Array) -> pa.Array:
-    words = _lettered_words(texts)
+    words, places = _lettered_words(texts)
     scores = word_totals(_features(words.distinct, model), model.weights, len(words.distinct))
     marginals = forward_backward(scores[words.ids], words.bounds, model.transitions).marginals
     owners, lengths = owners_of(words.bounds), np.diff(words.bounds)
@@ -141,8 +142,7 @@ def _predict(model: LanguageModel, texts: pa.Array) -> pa.Array:
     labels = marginals.argmax(axis=1)
     edges = np.flatnonzero(np.diff(owners * len(names) + labels, prepend=-1, append=-1))
     starts, ends = edges[:-1], edges[1:]
-    origins = words.bounds[owners[starts]]
-    fields = {"start": starts - origins, "end": ends - origins, "lang": names.take(labels[starts])}
+    fields = {"start": places[starts], "end": places[ends - 1] + 1, "lang": names.take(labels[starts])}
     columns = [winners, shares.max(axis=0).clip(0, 1), grouped(owners[starts], len(texts), **fields)]
     return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "spans"])
 
@@ -154,7 +154,7 @@ def _fit(examples: Examples, lexicons: dict[str, list[str]], settings: LanguageS
     weights, transitions = np.zeros((count, 2**settings.slot_bits + count)), np.zeros((count, count))
     listed = [pa.array(lexicons.get(language, []), pa.string()) for language in languages]
     model = LanguageModel(settings, languages, listed, weights, transitions)
-    words = _lettered_words(examples.texts)
+    words, _ = _lettered_words(examples.texts)
     if not len(words.ids):
         return model
 
