@@ -19,7 +19,7 @@ from lurescope.rulebook import RuleBook
 from lurescope.sources.context_store import BASELINE, save_context, save_training
 from lurescope.sources.ledger import Ledger
 from lurescope.sources.sinks import finite, write_csv, write_json, write_table
-from lurescope.sources.tables import SCENARIOS_SCHEMA, read_posts
+from lurescope.sources.tables import SCENARIOS_SCHEMA, has_own_ids, read_posts
 from lurescope.toolkit.frames import empty_table, side_by_side
 from lurescope.toolkit.parallel import run_together
 from lurescope.toolkit.sampling import DEFAULT_SEED, draw
@@ -56,21 +56,25 @@ def run_full_scoring(
     Every post is scored unless ``sample_size`` is given. ``scenarios`` are the cases of the readiness
     check. The scores and reports are Parquet tables, with copies under ``csv/`` if asked for. The
     folder can afterwards serve as the context of batch and stream jobs and, unless the run was on a
-    sample, take later posts. A rerun replaces its outputs. Returns the summary as read back.
+    sample or on posts without ids, take later posts. A rerun replaces its outputs. Returns the
+    summary as read back from the folder.
     """
     keep = (*contributions.CONTENT_COLUMNS, *examples.EXPORT_COLUMNS, "psychological_triggers")
     cases = empty_table(spark, SCENARIOS_SCHEMA) if scenarios is None else scenarios
     with scratch_scope(spark):
         history = _score(read_posts(spark, posts_path), rules, sample_size, use_full_author_counts, keep=keep).stored()
+        # Positions would collide with the ids of later posts, which a merge would then take for known ones.
+        takes_merges = sample_size is None and has_own_ids(spark, posts_path)
+        context = history.context if takes_merges else replace(history.context, facts=None)
         export = examples.analyst_export(history.posts)
         model_metadata, reports, *_ = run_together(
             spark,
             lambda: train_and_store_model(history, output_folder, training),
             lambda: _write_reports(history, cases, output_folder),
             lambda: write_table(export, output_folder, SCORED_POSTS),
-            lambda: save_context(history.context, output_folder),
+            lambda: save_context(context, output_folder),
         )
-        if sample_size is None:
+        if takes_merges:
             Ledger(spark, output_folder).certify(SCORED_POSTS)
         if csv_reports:
             write_csv(export, f"{output_folder}/csv", SCORED_POSTS)

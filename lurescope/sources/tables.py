@@ -37,6 +37,11 @@ def read_posts(spark: SparkSession, path: str, *, assign_ids: bool = True) -> Da
     return complete_columns(stored).select("post_id", *POST_COLUMNS)
 
 
+def has_own_ids(spark: SparkSession, path: str) -> bool:
+    """Whether Parquet posts bring their ``post_id``, rather than getting their position as one."""
+    return "post_id" in spark.read.parquet(path).columns
+
+
 def read_feed(spark: SparkSession, path: str, schema: str, *, files_per_batch: int | None = None) -> DataFrame:
     """Read a folder into which Parquet files keep arriving, or a single file, as a stream."""
     reader = spark.readStream.schema(schema)

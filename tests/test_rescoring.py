@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from lurescope.plans.refresh import merge_into_context
 from lurescope.plans.rescoring import BAND_CHANGES, merge_and_rescore, read_band_changes
 from lurescope.plans.scoring_run import SCORED_POSTS, run_full_scoring
@@ -44,6 +46,14 @@ def test_a_full_run_takes_refreshes_and_rescored_loads(spark, small_data, tmp_pa
     assert set(tmp_path.rglob("*")) == files
 
 
+def test_a_run_that_numbered_its_own_posts_takes_no_merge(spark, rules, tmp_path):
+    posts = posts_frame(spark, [{"original_text": "a note"}])
+    posts.drop("post_id").write.parquet(f"{tmp_path}/unnumbered")
+    run_full_scoring(spark, f"{tmp_path}/unnumbered", str(tmp_path), rules)
+    with pytest.raises(ValueError, match="posts without ids"):
+        merge_and_rescore(posts, rules, str(tmp_path))
+
+
 def test_interrupted_and_empty_loads_lose_and_double_nothing(spark, rules, tmp_path):
     # Made up for the test: a story that only becomes a campaign once enough accounts have told it.
     story = {"original_text": "The harbour bridge closes tomorrow", "english_keywords": "harbour, bridge", "date": at()}
