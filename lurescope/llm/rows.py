@@ -40,6 +40,8 @@ def take_rows(documents: DataFrame, key: Column, wanted: DataFrame) -> DataFrame
     shuffled once, after each task has dropped its own repeats.
     """
     others = F.to_json(F.struct("*").dropFields("text"))
-    keyed = documents.select(key.alias("row_key"), others.alias("others"), F.struct("*").alias("document"))
+    # Keys that differ even in nullability would be cast in the join, which then shuffles the texts again.
+    joinable = key.cast(wanted.schema["row_key"].dataType)
+    keyed = documents.select(joinable.alias("row_key"), others.alias("others"), F.struct("*").alias("document"))
     place = F.row_number().over(Window.partitionBy("row_key").orderBy("others"))
     return keyed.withColumn("place", place).where("place = 1").join(wanted, "row_key").select("document.*")

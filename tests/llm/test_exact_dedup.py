@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from collections import Counter, defaultdict
 from itertools import product
 
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lurescope.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates
+from tests.helpers import physical_plan
 from tests.llm.corpora import ODD_ROWS, corpus, nulls_last, tally, words_of
 
 COLUMNS = ("doc_id", "keep_id", "group_size", "kept", "text_sha256")
@@ -65,3 +67,8 @@ def test_dropping_leaves_one_whole_row_per_group(spark, rows, kept):
     left = drop_exact_duplicates(documents)
     assert left.columns == documents.columns
     assert tally(left, "doc_id", "text", "source") == Counter(kept)
+
+
+def test_dropping_shuffles_the_documents_only_once_more(spark, without_broadcast):
+    plan = physical_plan(drop_exact_duplicates(corpus(spark, [(1, "a"), (2, "a")])))
+    assert len(re.findall(r"Exchange hashpartitioning\((?:cast\()?row_key", plan)) == len(["documents", "kept keys"])
