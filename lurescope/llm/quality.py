@@ -29,6 +29,7 @@ from lurescope.llm.subwords import FeatureIndex, Features, Spellings, word_total
 DEFAULT_THRESHOLD = 0.3
 
 _OUTPUT_RATE = 0.02
+_TRAINING_SLICE_BYTES = 2**19
 
 
 @dataclass(frozen=True)
@@ -116,7 +117,7 @@ def _scores(settings: QualitySettings, log_odds: np.ndarray, bias: float, texts:
 def _bags(texts: pa.Array, settings: QualitySettings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each text: its distinct slots, and the share of its features that each has."""
     echo_slots = 2**settings.slot_bits + np.arange(settings.echo_distance, dtype=np.int32)
-    for rows in slices(texts):
+    for rows in slices(texts, _TRAINING_SLICE_BYTES):
         words = split_words(texts[rows])
         index = FeatureIndex(_features(words.distinct, settings), len(words.distinct))
         for (start, stop), echoes in zip(pairwise(words.bounds), _echoes(words, settings), strict=True):
