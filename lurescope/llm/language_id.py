@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lurescope.llm.batches import Words, grouped, map_texts, owners_of, ranges, slices, split_words
@@ -23,7 +23,9 @@ from lurescope.llm.crf import forward_backward
 from lurescope.llm.examples import Examples, SampleBound, draw_examples, with_tickets
 from lurescope.llm.rows import spread_texts, texts_of
 from lurescope.llm.subwords import FeatureIndex, Features, Spellings, word_totals
+from lurescope.toolkit.lookup import lookup
 from lurescope.toolkit.parallel import run_together
+from lurescope.toolkit.scratch import scratch_scope, stage
 
 UNDETERMINED = "und"
 
@@ -36,10 +38,14 @@ _CHAIN_WORDS = 32
 
 @dataclass(frozen=True)
 class LanguageSettings:
-    """The features and the training. ``run_words`` is the mean length of a spliced run of one document."""
+    """The features and the training.
+
+    A lexicon lists the words that make up at least one in ``lexicon_one_in`` of a language's words.
+    ``run_words`` is the mean length of a spliced run of one document.
+    """
 
     sample: SampleBound = SampleBound(documents=2_000, text_bytes=4 * 2**20)
-    lexicon_words: int = 500
+    lexicon_one_in: int = 10_000
     gram_sizes: tuple[int, ...] = (1, 2, 3)
     affix_sizes: tuple[int, ...] = (3, 4)
     slot_bits: int = 16
@@ -63,7 +69,7 @@ class LanguageModel:
 def fit_language_model(documents: DataFrame, settings: LanguageSettings = LanguageSettings()) -> LanguageModel:
     """Learn from the documents that have a ``lang`` and a letter in their text.
 
-    Each language's lexicon, its commonest words, is counted over all of them. The weights are fitted
+    Each language's lexicon of common words is counted over all of them. The weights are fitted
     on a sample within ``settings.sample``, in which rare languages have as much room as common ones.
     """
     label = F.col("lang").cast("string").alias("label")
@@ -72,7 +78,7 @@ def fit_language_model(documents: DataFrame, settings: LanguageSettings = Langua
     examples, lexicons = run_together(
         documents.sparkSession,
         lambda: draw_examples(texts, texts, settings.sample, balanced=True),
-        lambda: _commonest_words(spread_texts(labelled, label), settings.lexicon_words),
+        lambda: _common_words(spread_texts(labelled, label), settings.lexicon_one_in),
     )
     return _fit(examples, lexicons, settings)
 
@@ -101,13 +107,14 @@ def _lettered_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
     return words.only(has_letter), ranges(np.zeros_like(lengths), lengths)[has_letter]
 
 
-def _commonest_words(texts: DataFrame, limit: int) -> dict[str, list[str]]:
-    """Each label's ``limit`` commonest words. Tasks count and rank their own before anything is shuffled."""
-    partial_counts = texts.mapInArrow(_count_words, "label string, word string, uses bigint")
-    counts = partial_counts.groupBy("label", "word").agg(F.sum("uses").alias("uses"))
-    place = F.row_number().over(Window.partitionBy("label").orderBy(F.desc("uses"), "word"))
-    commonest = counts.withColumn("place", place).where(F.col("place") <= limit)
-    return dict(commonest.groupBy("label").agg(F.sort_array(F.collect_list("word"))).collect())
+def _common_words(texts: DataFrame, one_in: int) -> dict[str, list[str]]:
+    """Per label, the words that make up at least one in ``one_in`` of its words; there cannot be more than that."""
+    with scratch_scope(texts.sparkSession):
+        partial_counts = texts.mapInArrow(_count_words, "label string, word string, uses bigint")
+        counts = stage(partial_counts.groupBy("label", "word").agg(F.sum("uses").alias("uses")))
+        totals = stage(counts.groupBy("label").agg(F.sum("uses").alias("all_uses")))
+        common = lookup(counts, ["word"], label=totals).where(F.col("uses") * one_in >= F.col("all_uses"))
+        return dict(common.groupBy("label").agg(F.sort_array(F.collect_list("word"))).collect())
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
