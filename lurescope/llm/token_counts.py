@@ -7,13 +7,15 @@ There is no lattice, no backtracking and no shuffle.
 
 from __future__ import annotations
 
-import math
+import heapq
 import re
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from operator import itemgetter
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
@@ -74,8 +76,8 @@ class TokenCounter:
         for piece, score in vocabulary.scores.items():
             self._automaton.add_word(piece, (len(piece), score, 1))
         self._automaton.make_automaton()
-        # If no piece reaches into the next word, every path breaks between words, and words can be remembered.
-        self._splits_at_words = SPACE_MARK in self._characters and all(map(_WORD.fullmatch, vocabulary.scores))
+        self._ring_size = max(map(len, vocabulary.scores)) + 1
+        self._splits_at_words = _words_are_independent(vocabulary.scores)
         self._known: dict[str, int] = {}
 
     def __call__(self, text: str) -> int:
@@ -94,29 +96,31 @@ class TokenCounter:
         return count
 
     def _viterbi(self, text: str) -> int:
-        """Entry ``i`` describes the best path through character ``i``; the last entry is the empty path."""
-        best, counts = [-math.inf] * len(text) + [0.0], [0] * (len(text) + 1)
-        last_unknown = None
+        """Keep the best path through each of the last few characters, as far back as a piece can reach."""
+        ring_size = self._ring_size
+        paths = [(0.0, 0)] * ring_size
+        reached, leading, last_unknown = -1, 0.0, None
         for last, (length, score, tokens) in self._matches(text):
-            before = last - length
-            score += best[before]
-            if score > best[last]:
+            score_before, count_before = paths[(last - length) % ring_size]
+            score += score_before
+            if last > reached or score > leading:
                 if tokens is None:
-                    tokens, last_unknown = last_unknown != before, last
-                best[last], counts[last] = score, counts[before] + tokens
-        return counts[len(text) - 1]
+                    tokens, last_unknown = last_unknown != last - 1, last
+                reached, leading = last, score
+                paths[last % ring_size] = score, count_before + tokens
+        return paths[reached % ring_size][1]
 
     def _matches(self, text: str) -> Iterator[tuple[int, tuple[int, float, int | None]]]:
         """Pieces and unknown characters by their last position, longest first; ``None`` tokens fuse into runs."""
         found = self._automaton.iter(text)
         if self._characters.issuperset(text):
             return found
-        unknown = [
+        unknown = (
             (position, (1, self._unknown_score, len(character.encode()) if self._vocabulary.byte_fallback else None))
             for position, character in enumerate(text)
             if character not in self._characters
-        ]
-        return iter(sorted([*found, *unknown], key=lambda match: match[0]))
+        )
+        return heapq.merge(found, unknown, key=itemgetter(0))
 
 
 def count_tokens(documents: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
@@ -124,6 +128,17 @@ def count_tokens(documents: DataFrame, vocabulary: UnigramVocabulary) -> DataFra
     return spread_texts(documents).mapInArrow(partial(_count_partition, vocabulary), "doc_id bigint, n_tokens bigint")
 
 
+def _words_are_independent(scores: Mapping[str, float]) -> bool:
+    """Whether a word is split alike wherever it stands, so that its count can be remembered.
+
+    No piece may reach into the next word, and the score so far must not tip a tie by rounding.
+    Scores of single precision leave the sums 29 spare bits; finer ones leave none.
+    """
+    values = np.fromiter(scores.values(), np.float64)
+    is_single_precision = np.array_equal(values, values.astype(np.float32))
+    return is_single_precision and SPACE_MARK in scores and all(map(_WORD.fullmatch, scores))
+
+
 def _count_partition(vocabulary: UnigramVocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counter = TokenCounter(vocabulary)
     for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):

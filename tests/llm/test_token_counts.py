@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -43,6 +44,21 @@ def test_vocabularies_full_of_ties_and_gaps(scores, byte_fallback, text):
     assert by_tokenizer(vocabulary, [(1, text)]) == {(1, TokenCounter(vocabulary)(text)): 1}
 
 
+def test_rounding_tips_ties_as_it_does_in_the_tokenizer():
+    vocabulary, text = UnigramVocabulary({"▁": -0.7, "a": -0.1, "b": -0.2, "ab": -0.3}), "▁ab" * 200
+    assert by_tokenizer(vocabulary, [(1, text)]) == {(1, TokenCounter(vocabulary)(text)): 1}
+
+
+def test_a_text_without_spaces_needs_little_more_memory_than_itself():
+    count, text = TokenCounter(UnigramVocabulary({"▁": -1.0, "a": -1.0, "b": -1.0, "ab": -1.0})), "ab?" * 10_000
+    tracemalloc.start()
+    try:
+        assert count(text) == 20_000
+        assert tracemalloc.get_traced_memory()[1] < 16 * len(text)
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("rows", [[], ODD_ROWS])
 def test_odd_rows(spark, vocabulary, tiny_batches, rows):
     assert tally(count_tokens(corpus(spark, rows), vocabulary), "doc_id", "n_tokens") == by_tokenizer(vocabulary, rows)
