@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections import Counter, deque
-from collections.abc import Mapping
+from collections import Counter, defaultdict, deque
+from collections.abc import Iterator, Mapping
 from fractions import Fraction
+from itertools import pairwise
 
 Source = str | None
 # The sources that a document belongs to.
 Pattern = tuple[Source, ...]
+# The forward arcs of a path through the residual network.
+_Path = list[tuple[Pattern, Source]]
 
 # The cost of a word rises this many times in each pass over its pattern.
 _PRICE_STEPS_PER_PASS = 4
@@ -47,38 +50,62 @@ def cheapest_flow(
 
 
 class _Network:
-    """The residual network between patterns and sources."""
+    """The residual network between patterns and sources.
+
+    Paths are searched among the sources alone, which are far fewer than the patterns. One source
+    leads to another as long as some pattern that feeds the first belongs to the second too.
+    """
 
     def __init__(self, quotas: Mapping[Source, int]) -> None:
         self.inflow: dict[Source, Counter[Pattern]] = {source: Counter() for source in quotas}
         self._room = dict(quotas)
+        self._bridges: dict[Source, dict[Source, list[Pattern]]] = {source: defaultdict(list) for source in quotas}
         self._dead_ends: set[Source] = set()
 
     def push(self, pattern: Pattern, supply: int) -> None:
         """Send up to ``supply`` from the pattern, diverting earlier flow to other sources where that makes room."""
         while supply and (path := self._augmenting_path(pattern)):
             end = path[-1][1]
-            diverted = [(giver, source) for (_, source), (giver, _) in zip(path, path[1:], strict=False)]
+            diverted = [(giver, source) for (_, source), (giver, _) in pairwise(path)]
             amount = min(supply, self._room[end], *(self.inflow[source][giver] for giver, source in diverted))
             for giver, source in path:
-                self.inflow[source][giver] += amount
+                self._feed(giver, source, amount)
             for giver, source in diverted:
                 self.inflow[source][giver] -= amount
             self._room[end] -= amount
             supply -= amount
 
-    def _augmenting_path(self, pattern: Pattern) -> list[tuple[Pattern, Source]]:
-        """The forward arcs of a shortest path to a source that has room; none if there is no such path."""
-        paths = {source: [(pattern, source)] for source in pattern if source not in self._dead_ends}
-        queue = deque(paths)
-        while queue:
-            source = queue.popleft()
-            if self._room[source]:
-                return paths[source]
-            for giver, words in self.inflow[source].items():
-                for other in giver if words else ():
-                    if other not in paths and other not in self._dead_ends:
-                        paths[other] = [*paths[source], (giver, other)]
-                        queue.append(other)
-        self._dead_ends.update(paths)
+    def _feed(self, giver: Pattern, source: Source, amount: int) -> None:
+        if not self.inflow[source][giver]:
+            for other in giver:
+                if other != source:
+                    self._bridges[source][other].append(giver)
+        self.inflow[source][giver] += amount
+
+    def _augmenting_path(self, pattern: Pattern) -> _Path:
+        """A shortest path to a source that has room; an empty one if there is no such path."""
+        reached = []
+        for path in self._shortest_paths(pattern):
+            reached.append(path[-1][1])
+            if self._room[reached[-1]]:
+                return path
+        self._dead_ends.update(reached)
         return []
+
+    def _shortest_paths(self, pattern: Pattern) -> Iterator[_Path]:
+        """One path to each source that the pattern can reach, the nearest first."""
+        queue = deque([(pattern, source)] for source in pattern if source not in self._dead_ends)
+        yield from queue
+        seen = set(pattern)
+        while queue:
+            path = queue.popleft()
+            source = path[-1][1]
+            for other, givers in self._bridges[source].items():
+                if other in seen or other in self._dead_ends:
+                    continue
+                while givers and not self.inflow[source][givers[-1]]:
+                    givers.pop()
+                if givers:
+                    seen.add(other)
+                    queue.append([*path, (givers[-1], other)])
+                    yield queue[-1]

@@ -50,6 +50,19 @@ def test_no_other_flow_is_larger_or_as_large_and_cheaper(seed):
     assert merit([flow[pattern].get(source, 0) for pattern, source in arcs]) == best
 
 
+def test_among_thousands_of_patterns_no_word_could_come_from_a_cheaper_one():
+    chance, sources = random.Random(0), [f"s{number:02}" for number in range(40)]
+    sizes = {tuple(sorted(chance.sample(sources, chance.randint(1, 5)))): 4 for _ in range(6_000)}
+    quotas = {source: 3 * len(sizes) * (1 + number % 4) ** 2 // 40 // 5 for number, source in enumerate(sources)}
+    flow = cheapest_flow(sizes, quotas, max_passes=3)
+    given = {pattern: sum(words.values()) for pattern, words in flow.items()}
+    assert max(given.values()) <= 12 and all(set(words) <= set(pattern) for pattern, words in flow.items())
+    for source, quota in quotas.items():
+        assert sum(words.get(source, 0) for words in flow.values()) == quota
+        dearest_used = max(given[pattern] for pattern, words in flow.items() if source in words)
+        assert dearest_used <= 1 + min(words for pattern, words in given.items() if source in pattern)
+
+
 def test_overlapping_sources_reach_their_weights_however_the_rows_lie(spark, without_broadcast):
     patterns = [["web"]] * 7 + [["web", "news"], ["news", "web", "news"], ["books"]]
     documents = corpus(spark, [(n, prose(n, 5 + n % 7), patterns[n % 10]) for n in range(1_000)], MEMBERS)
