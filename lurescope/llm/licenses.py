@@ -88,15 +88,16 @@ def read_catalog(folder: str) -> Catalog:
 
 
 def standard_catalog() -> Catalog:
-    """The built-in licence texts, with and without their titles, and the usual one-line notices."""
+    """The built-in licences: short ones with and without their titles, long ones by digest, and one-line notices."""
     known = tomllib.loads(resources.files(__package__).joinpath("known_licenses.toml").read_text(encoding="utf-8"))
-    wordings = []
+    wordings, digests = [], {}
     for license_id, entry in known["licenses"].items():
         names = entry.get("names", [])
         notices = product(known["subjects"], known["verbs"], ["", "the"], names)
         texts = product(["", *names, *(f"the {name}" for name in names)], entry.get("texts", []))
         wordings += [(license_id, "\n".join(parts)) for parts in (*notices, *texts, (known["tag"], license_id))]
-    return build_catalog(wordings)
+        digests |= dict.fromkeys(map(bytes.fromhex, entry.get("digests", [])), license_id)
+    return {**digests, **build_catalog(wordings)}
 
 
 def scan_licenses(documents: DataFrame, catalog: Catalog) -> DataFrame:

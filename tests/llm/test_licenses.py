@@ -6,6 +6,7 @@ import textwrap
 import tomllib
 from collections import Counter
 from importlib import resources
+from pathlib import Path
 
 import pytest
 
@@ -16,6 +17,7 @@ from tests.llm.corpora import ODD_ROWS, corpus, prose, tally
 
 KNOWN = tomllib.loads(resources.files("lurescope.llm").joinpath("known_licenses.toml").read_text())["licenses"]
 MIT, BSD = KNOWN["MIT"]["texts"][0], KNOWN["BSD-3-Clause"]["texts"][0]
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
 
 def canonical(text):
@@ -64,6 +66,21 @@ def test_entire_texts_paragraphs_and_lines_are_looked_up(spark):
     ]
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the licence texts of a Debian system")
+def test_long_licences_are_known_by_their_digests(spark):
+    ids = {"Apache-2.0": "Apache-2.0", "GPL-3": "GPL-3.0-only", "LGPL-3": "LGPL-3.0-only", "MPL-2.0": "MPL-2.0"}
+    cases = []
+    for name, license_id in ids.items():
+        text = (SYSTEM_LICENSES / name).read_text()
+        # The copyright holder is made up for the test.
+        signed = "Copyright 2031 Nobody\n" + text.replace("[yyyy] [name of copyright owner]", "2031 Nobody")
+        respelt = textwrap.indent(text.upper().replace("LICENSE", "LICENCE"), "# ")
+        cases += [(variant, license_id) for variant in (text, signed, respelt, text.partition("END OF TERMS")[0])]
+        cases.append((text.replace(" not ", " ", 1), None))
+    scanned = scan_licenses(corpus(spark, [(number, case[0]) for number, case in enumerate(cases)]), standard_catalog())
+    assert tally(scanned, "doc_id", "license_id") == Counter(enumerate(license_id for _, license_id in cases))
+
+
 @pytest.mark.parametrize("rows", [[], ODD_ROWS])
 def test_odd_rows_match_nothing(spark, tiny_batches, rows):
     found = records(scan_licenses(corpus(spark, rows), standard_catalog()))
