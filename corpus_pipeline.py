@@ -17,8 +17,11 @@ from lurescope.llm.quality import drop_low_quality
 from lurescope.llm.simhash import drop_near_duplicates
 from lurescope.session import build_session
 from lurescope.sources.sinks import write_table
+from lurescope.toolkit.files import read_note, write_note
 from lurescope.toolkit.scratch import scratch_path, scratch_scope
 
+PROGRESS = "progress.json"
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier rejects. Without any training label, all stay."""
@@ -54,17 +57,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_folder: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_folder: str | None = None, *, resume: bool = False) -> DataFrame:
     """Apply the stages to the folder's ``documents`` and return the sequences.
 
     Each stage's result is written as Parquet under its name and read again, in ``output_folder`` or
     else in the shared checkpoint folder. Its working tables are freed before the next stage begins.
+
+    ``progress.json`` there lists the finished stages with their numbers of rows. With ``resume``, a
+    run goes on after the last of them; the input and the settings must not have changed meanwhile.
     """
     folder = output_folder or scratch_path(spark)
-    docs = recipe.table(spark, sf_dir, "documents")
-    for name, apply_stage in STAGES:
+    note = f"{folder}/{PROGRESS}"
+    progress = (read_note(spark, note) if resume else {}) or {"input": sf_dir, "rows": {}}
+    if progress["input"] != sf_dir:
+        raise ValueError(f"{folder} holds a run on {progress['input']}, which cannot be resumed on {sf_dir}")
+    write_note(spark, note, progress)
+
+    finished = list(progress["rows"])
+    docs = spark.read.parquet(f"{folder}/{finished[-1]}") if finished else recipe.table(spark, sf_dir, "documents")
+    for name, apply_stage in STAGES[len(finished) :]:
         with scratch_scope(spark):
             docs = write_table(apply_stage(spark, docs, sf_dir), folder, name)
+        progress["rows"][name] = docs.count()
+        write_note(spark, note, progress)
     return docs
 
 
@@ -72,5 +87,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="the folder that holds documents.parquet and labels.parquet")
     parser.add_argument("output", help="the folder that receives each stage's table")
+    parser.add_argument("--resume", action="store_true", help="skip the stages that an interrupted run has finished")
     options = parser.parse_args()
-    run(build_session("corpus-pipeline"), options.data, options.output)
+    run(build_session("corpus-pipeline"), options.data, options.output, resume=options.resume)
