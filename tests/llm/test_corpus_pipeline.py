@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
+from functools import partial
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -47,3 +50,29 @@ def test_odd_rows_pass_through_all_stages(spark, tmp_path):
 
 def test_an_empty_corpus(spark, tmp_path):
     assert all(table.isEmpty() for table in run_on(spark, tmp_path, [], []))
+
+
+def test_an_interrupted_run_goes_on_after_its_own_last_stage(spark, tmp_path, monkeypatch):
+    started, failing = [], set()
+
+    def drop_one(name, spark, docs, sf_dir):
+        started.append(name)
+        if name in failing:
+            raise OSError("made-up power cut")
+        return docs.where(F.col("text") != name)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, partial(drop_one, name)) for name in "ab"])
+    documents = frame(spark, enumerate("abc"), "doc_id bigint, text string")
+    documents.coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    run = partial(corpus_pipeline.run, spark, output_folder=str(tmp_path / "stages"))
+    run(str(tmp_path), resume=True)
+    failing.add("b")
+    with pytest.raises(OSError, match="power cut"):
+        run(str(tmp_path))
+    failing.clear()
+
+    assert run(str(tmp_path), resume=True).collect() == [(2, "c")]
+    assert started == ["a", "b", "a", "b", "b"]
+    assert json.loads((tmp_path / "stages" / corpus_pipeline.PROGRESS).read_text())["rows"] == {"a": 2, "b": 1}
+    with pytest.raises(ValueError, match="cannot be resumed"):
+        run(str(tmp_path / "other"), resume=True)
