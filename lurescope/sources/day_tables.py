@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lurescope.sources.sinks import replace_partitions, write_table
-from lurescope.toolkit.files import list_names
+from lurescope.toolkit.files import exists, list_names
 from lurescope.toolkit.frames import empty_table
 
 
@@ -30,11 +30,22 @@ class DayTable:
         """The days that ``rows`` fall on; the calendar bounds their number."""
         return sorted(day for (day,) in rows.select(self.day_column).distinct().collect())
 
+    def stored_partitions(self, rows: DataFrame, *sub_partitions: str) -> list[str]:
+        """The existing folders that ``rows`` fall into, such as ``day=2025-03-04/hour=7``; no others are looked at."""
+        columns = (self.day_column, *sub_partitions)
+        places = rows.select(*columns).distinct().collect()
+        return self._existing("/".join(f"{column}={place[column]}" for column in columns) for place in places)
+
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some days, without listing the files of any other day."""
-        folders = [f"{self.path}/{self.day_column}={day}" for day in self.days() if days is None or day in days]
-        if not folders:
+        wanted = self.days() if days is None else set(days)
+        return self.read_partitions(self._existing(f"{self.day_column}={day}" for day in wanted))
+
+    def read_partitions(self, partitions: Collection[str]) -> DataFrame:
+        """The rows of some ``stored_partitions``."""
+        if not partitions:
             return empty_table(self.spark, self.schema)
+        folders = (f"{self.path}/{partition}" for partition in partitions)
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
 
     def replace_days(self, rows: DataFrame, *sub_partitions: str) -> None:
@@ -43,4 +54,12 @@ class DayTable:
 
     def empty_day(self, day: str) -> None:
         """Replace a day with no rows."""
-        write_table(empty_table(self.spark, self.schema).drop(self.day_column), self.path, f"{self.day_column}={day}")
+        self.empty_partition(f"{self.day_column}={day}")
+
+    def empty_partition(self, partition: str) -> None:
+        """Replace one of the ``stored_partitions`` with no rows."""
+        columns = (level.partition("=")[0] for level in partition.split("/"))
+        write_table(empty_table(self.spark, self.schema).drop(*columns), self.path, partition)
+
+    def _existing(self, partitions: Iterable[str]) -> list[str]:
+        return sorted(partition for partition in partitions if exists(self.spark, f"{self.path}/{partition}"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,12 +40,34 @@ _WINDOWS_SCHEMA = (
 )
 
 
+class _Extent(NamedTuple):
+    """The length of the longest session so far, and the number of the last hour in which any has ended."""
+
+    longest_hours: int = 0
+    last_hour: int | None = None
+
+    def including(self, sessions: DataFrame) -> _Extent:
+        """The extent once these sessions are stored too."""
+        longest = F.greatest(F.max(F.ceil(elapsed("session_start", "session_end", HOUR))), F.lit(self.longest_hours))
+        last = F.greatest(F.max(hour_number("session_end")), F.lit(self.last_hour))
+        return _Extent(*sessions.select(longest, last).first())
+
+    def possible_ends(self, instants: DataFrame) -> DataFrame:
+        """A ``session_end`` in each hour in which a stored session that reaches an ``instant``'s hour could end."""
+        first = F.col("first")
+        last = F.least(first + self.longest_hours, F.lit(self.last_hour))
+        starts = instants.select(hour_number("instant").alias("first")).where(first <= last).distinct()
+        hours = starts.select(F.explode(F.sequence(first, last)).alias("hour"))
+        return hours.select(F.timestamp_micros(F.col("hour") * HOUR).alias("session_end"))
+
+
 class AuthorBursts(StreamJob):
     """Detect runs of rapid posting. A late post may extend a session, or join two into one.
 
     Most posts stand alone, and a later one may yet turn them into a burst. They are only ever
     appended, to ``spans``, so that the table that gets rewritten, ``sessions``, stays small. A session
-    is filed under the day it ends on, so a post affects only the days that the longest session could span.
+    is filed under the hour it ends in. A post is thus looked up only in the hours that the longest session
+    could span, and only the hours in which a session has changed are rewritten.
     """
 
     FEED_SCHEMA = POSTS_SCHEMA
@@ -51,33 +75,32 @@ class AuthorBursts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._spans = Journal(self, "spans", _SESSIONS_SCHEMA)
-        self._sessions = RevisedTable(self, "sessions", _SESSIONS_SCHEMA)
-        self._longest_days = Memo(self, "longest_session")
+        self._sessions = RevisedTable(self, "sessions", _SESSIONS_SCHEMA, "hour")
+        self._extent = Memo(self, "session_extent")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spans = stage(posting_spans(clean_attributes(batch)))
         run_together(
             self.spark,
-            lambda: self._spans.append(_filed(spans).withColumn("shelf", hour_number("session_end")), batch_id),
+            lambda: self._spans.append(spans.withColumns(_hour_shelf("session_end")), batch_id),
             lambda: self._sessions.revise(batch_id, lambda: self._merged(spans, batch_id)),
         )
 
     def result(self) -> DataFrame:
-        return self._sessions.table.read().drop("day").withColumn("burst_pairs", F.expr("posts - 1"))
+        return self._sessions.table.read().drop("day", "hour").withColumn("burst_pairs", F.expr("posts - 1"))
 
     def _merged(self, new_spans: DataFrame, batch_id: int) -> tuple[list[str], DataFrame]:
-        table, longest_days = self._sessions.table, self._longest_days.before(batch_id, 0)
+        extent = _Extent(*self._extent.before(batch_id, _Extent()))
 
         def sessions_of(spans: DataFrame) -> DataFrame:
             sessions = stage(merge_sessions(spans).where("posts > 1"))
-            length = F.zeroifnull(F.max(F.ceil(elapsed("session_start", "session_end", DAY))))
-            self._longest_days.leave(batch_id, max(longest_days, sessions.select(length).first()[0]))
+            self._extent.leave(batch_id, extent.including(sessions))
             return sessions
 
         if batch_id == 0:
             return [], _filed(sessions_of(new_spans))
 
-        stored, earlier_spans = self._neighbourhood(new_spans, longest_days, batch_id)
+        stored, earlier_spans = self._neighbourhood(new_spans, extent, batch_id)
         # An earlier span is either counted in a stored session already, or it is a lone post.
         uncounted = earlier_spans.withColumn("posts", F.lit(0))
         before = derive(merge_sessions(stored.unionByName(uncounted)), {"posts": "greatest(posts, 1)"})
@@ -85,17 +108,15 @@ class AuthorBursts(StreamJob):
 
         superseded = stored.join(after, after.columns, "left_anti")
         added = after.join(stored, after.columns, "left_anti")
-        days = table.days_of(_filed(superseded.unionByName(added)))
-        return days, table.read(days).join(superseded, after.columns, "left_anti").unionByName(_filed(added))
+        hours, filed = self._sessions.around(_filed(superseded.unionByName(added)))
+        return hours, filed.join(superseded, after.columns, "left_anti").unionByName(_filed(added))
 
-    def _neighbourhood(self, new_spans: DataFrame, longest_days: int, batch_id: int) -> list[DataFrame]:
+    def _neighbourhood(self, new_spans: DataFrame, extent: _Extent, batch_id: int) -> list[DataFrame]:
         """The stored sessions and the earlier spans of the same authors that the new spans may reach."""
         gap = BURST_SECONDS * SECOND
         reach = F.explode(F.array(shift_instant("session_start", -gap), shift_instant("session_end", gap)))
-        instants = new_spans.select(reach.alias("instant"))
-        places = instants.select(utc_day("instant").alias("day"), hour_number("instant").alias("shelf"))
-        midnights = instants.select(floor_instant("instant", DAY).alias("midnight")).distinct()
-        session_days = self._sessions.table.days_of(midnights.select(_days_around("midnight", 0, longest_days)))
+        places = new_spans.select(reach.alias("instant")).withColumns(_hour_shelf("instant"))
+        _, nearby_sessions = self._sessions.around(_filed(extent.possible_ends(places)))
         authors = new_spans.select("author_hash").distinct()
 
         def of_these_authors(rows: DataFrame) -> DataFrame:
@@ -103,7 +124,7 @@ class AuthorBursts(StreamJob):
 
         return run_together(
             self.spark,
-            lambda: of_these_authors(self._sessions.table.read(session_days).drop("day")),
+            lambda: of_these_authors(nearby_sessions.drop("day", "hour")),
             lambda: of_these_authors(self._spans.earlier(batch_id, places)),
         )
 
@@ -150,13 +171,17 @@ class NarrativeWindows(StreamJob):
 
         recounted = _grown_windows(matching(cells, _CELL, narrative_signature=narratives))
         changed = stage(recounted.withColumn("day", utc_day("window_start")))
-        days = self._windows.table.days_of(changed)
-        untouched = self._windows.table.read(days).join(changed, ["window_start", "narrative_signature"], "left_anti")
+        days, stored = self._windows.around(changed)
+        untouched = stored.join(changed, ["window_start", "narrative_signature"], "left_anti")
         return days, untouched.unionByName(changed)
 
 
 def _filed(sessions: DataFrame) -> DataFrame:
-    return sessions.withColumn("day", utc_day("session_end"))
+    return sessions.withColumns({"day": utc_day("session_end"), "hour": F.pmod(hour_number("session_end"), F.lit(24))})
+
+
+def _hour_shelf(instant: str) -> dict[str, Column]:
+    return {"day": utc_day(instant), "shelf": hour_number(instant)}
 
 
 def _narrative_shelf() -> Column:

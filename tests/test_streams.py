@@ -130,8 +130,8 @@ def test_a_late_post_joins_two_sessions_even_if_the_rewrite_is_torn(spark, tmp_p
     def lose_the_days(table, rows, *sub_partitions):
         if not table.path.endswith("/sessions"):
             return replace_days(table, rows, *sub_partitions)
-        for day in table.days():
-            table.empty_day(day)
+        for hour in Path(table.path).glob("day=*/hour=*"):
+            table.empty_partition(str(hour.relative_to(table.path)))
         raise OSError("made-up power cut")
 
     inbox, job = Inbox(tmp_path), AuthorBursts(spark, str(tmp_path / "job"))
@@ -148,6 +148,19 @@ def test_a_late_post_joins_two_sessions_even_if_the_rewrite_is_torn(spark, tmp_p
     assert spark.read.parquet(f"{tmp_path}/job/sessions").count() == 1
 
 
+def test_a_late_post_rewrites_only_the_hour_in_which_its_long_session_ends(spark, tmp_path):
+    def posts(**seconds_by_author):
+        rows = [{"author_hash": name, "date": at(time)} for name, times in seconds_by_author.items() for time in times]
+        return posts_frame(spark, rows)
+
+    job = AuthorBursts(spark, str(tmp_path))
+    job.process(posts(tireless=range(0, 3 * 3_600 + 1, 300), brief=[0, 1, 3_600, 3_601, 20_000, 20_001]), 0)
+    files = set(tmp_path.glob("sessions/*/*/*.parquet"))
+    job.process(posts(tireless=[-300]), 1)
+    assert {file.parent.name for file in files ^ set(tmp_path.glob("sessions/*/*/*.parquet"))} == {"hour=3"}
+    assert sorted(job.result().select("author_hash", "posts").collect()) == [("brief", 2)] * 3 + [("tireless", 38)]
+
+
 def test_sessions_around_midnight_come_out_the_same_in_any_order(spark, rules, tmp_path):
     generator = random.Random(7)
     seconds = (86_400 * generator.randrange(3) + 150 * generator.randrange(-12, 12) for _ in range(600))
