@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future
 from dataclasses import replace
 from functools import partial
 
@@ -21,13 +22,14 @@ from lurescope.sources.ledger import Ledger
 from lurescope.sources.sinks import finite, write_csv, write_json, write_table
 from lurescope.sources.tables import SCENARIOS_SCHEMA, has_own_ids, read_posts
 from lurescope.toolkit.frames import empty_table, side_by_side
-from lurescope.toolkit.parallel import run_together
+from lurescope.toolkit.parallel import run_together, side_jobs
 from lurescope.toolkit.sampling import DEFAULT_SEED, draw
 from lurescope.toolkit.scratch import scratch_scope, stage
 
 SCORED_POSTS = "scored_posts"
 RUN_SUMMARY = "run_summary"
 
+_READINESS = "readiness_check"
 _SUMMARY_ROWS = 10
 _SUMMARIZED_REPORTS = (
     "risk_map",
@@ -62,24 +64,28 @@ def run_full_scoring(
     keep = (*contributions.CONTENT_COLUMNS, *examples.EXPORT_COLUMNS, "psychological_triggers")
     cases = empty_table(spark, SCENARIOS_SCHEMA) if scenarios is None else scenarios
     with scratch_scope(spark):
-        history = _score(read_posts(spark, posts_path), rules, sample_size, use_full_author_counts, keep=keep).stored()
+        analysed = _score(read_posts(spark, posts_path), rules, sample_size, use_full_author_counts, keep=keep)
         # Positions would collide with the ids of later posts, which a merge would then take for known ones.
         takes_merges = sample_size is None and has_own_ids(spark, posts_path)
-        context = history.context if takes_merges else replace(history.context, facts=None)
-        export = examples.analyst_export(history.posts)
-        model_metadata, reports, *_ = run_together(
-            spark,
-            lambda: train_and_store_model(history, output_folder, training),
-            lambda: _write_reports(history, cases, output_folder),
-            lambda: write_table(export, output_folder, SCORED_POSTS),
-            lambda: save_context(context, output_folder),
-        )
+        context = analysed.context if takes_merges else replace(analysed.context, facts=None)
+        with side_jobs(spark) as start:
+            # These two need only the context, so they do not wait for the posts' verdicts.
+            check = partial(evidence.readiness_check, cases, rules, context)
+            readiness = start(lambda: write_table(check(), output_folder, _READINESS))
+            start(lambda: save_context(context, output_folder))
+            history = analysed.stored()
+            export = examples.analyst_export(history.posts)
+            model_metadata = start(lambda: train_and_store_model(history, output_folder, training))
+            start(lambda: write_table(export, output_folder, SCORED_POSTS))
+            details = start(lambda: _write_details(history, output_folder))
+            overviews = _write_overviews(history, readiness, output_folder)
+        reports = {_READINESS: readiness.result(), **overviews, **details.result()}
         if takes_merges:
             Ledger(spark, output_folder).certify(SCORED_POSTS)
         if csv_reports:
             write_csv(export, f"{output_folder}/csv", SCORED_POSTS)
             _copy_as_csv(spark, reports, f"{output_folder}/csv")
-        summary = _summary(history, reports, model_metadata, posts_path, sample_size)
+        summary = _summary(history, reports, model_metadata.result(), posts_path, sample_size)
         return write_json(summary, output_folder, RUN_SUMMARY)
 
 
@@ -136,30 +142,20 @@ def _score(
     return replace(history, context=history.context.as_sampled())
 
 
-def _write_reports(history: ScoredHistory, scenarios: DataFrame, folder: str) -> dict[str, DataFrame]:
-    overviews, details = run_together(
-        history.posts.sparkSession,
-        lambda: _write_overviews(history, scenarios, folder),
-        lambda: _write_details(history, folder),
-    )
-    return overviews | details
-
-
-def _write_overviews(history: ScoredHistory, scenarios: DataFrame, folder: str) -> dict[str, DataFrame]:
+def _write_overviews(history: ScoredHistory, readiness: Future[DataFrame], folder: str) -> dict[str, DataFrame]:
     """Condense the posts by segment and by hour, then write the reports that need no more than that."""
     scored = history.posts
     condensed = _write_all(
         scored.sparkSession,
         folder,
-        readiness_check=lambda: evidence.readiness_check(scenarios, history.rules, history.context),
         segment_tallies=lambda: segments.segment_tallies(scored),
         hourly_risk=lambda: timeline.hourly_risk(scored),
     )
-    readiness, tallies, hours = condensed.values()
+    tallies, hours = condensed.values()
     return condensed | _write_all(
         scored.sparkSession,
         folder,
-        evidence_scorecard=lambda: evidence.evidence_scorecard(history, tallies, readiness),
+        evidence_scorecard=lambda: evidence.evidence_scorecard(history, tallies, readiness.result()),
         dashboard_leaders=lambda: segments.dashboard_leaders(tallies, history.context.authors),
         risk_heatmap=lambda: segments.risk_heatmap(tallies),
         risk_map=lambda: segments.risk_map(tallies),

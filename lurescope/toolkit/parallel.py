@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -43,11 +44,27 @@ def spread(rows: DataFrame, *ids: str) -> DataFrame:
     return rows.repartition(min(cores, size // _MIN_TASK_BYTES + 1), *ids)
 
 
+@contextmanager
+def side_jobs(spark: SparkSession) -> Iterator[Callable[[Callable[[], Any]], Future]]:
+    """Give a function that starts a Spark action beside the block. The block waits for all, and fails if any does."""
+    started: list[Future] = []
+    with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
+
+        def start(job: Callable[[], Any]) -> Future:
+            future = pool.submit(copy_context().run, inheritable_thread_target(spark)(job))
+            started.append(future)
+            return future
+
+        yield start
+    for future in started:
+        future.result()
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
-        return [future.result() for future in futures]
+    with side_jobs(spark) as start:
+        futures = list(map(start, jobs))
+    return [future.result() for future in futures]
 
 
 def _scanned_bytes(rows: DataFrame) -> int:
