@@ -14,6 +14,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column operator triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every sort and aggregate clears a whole page, by default up to 64 MB. A task can still address 32 GB.
+    "spark.buffer.pageSize": "4m",
+    # The jobs add no code to a session, so tasks need no class loader for each session and stream.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
