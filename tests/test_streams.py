@@ -197,6 +197,23 @@ def messages(ids, posted_hour, received_hour, text=None):
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(MESSAGES_SCHEMA)))
 
 
+def test_a_long_running_stream_reads_few_files_and_still_knows_every_copy(spark, rules, tmp_path, monkeypatch):
+    files_read, earlier = [], Journal.earlier
+
+    def counting_files(journal, batch_id, places):
+        rows = earlier(journal, batch_id, places)
+        files_read.append(len(rows.inputFiles()))
+        return rows
+
+    monkeypatch.setattr(Journal, "earlier", counting_files)
+    inbox = Inbox(tmp_path)
+    for number in range(31):
+        pq.write_table(messages([number, number // 2], 0, 1), inbox.folder / f"{number}.parquet")
+    job = MessageVerdicts(spark, str(tmp_path / "job"), rules, load_context(spark, str(tmp_path / "none")))
+    assert sorted(row.message_id for row in inbox.resume(job).collect()) == list(range(31))
+    assert len(files_read) == 30 and max(files_read) <= 4
+
+
 def alert_job(spark, rules, folder):
     hours = frame(spark, [(100, 5, 1), (100, 9, 3)], "posts int, suspicious_posts int, high_posts int")
     context = load_context(spark, str(folder / "none"))
