@@ -97,10 +97,12 @@ def train_model(
     docs_per_class = min(*candidates.values(), options.max_docs_per_class)
     trained = docs_per_class >= MIN_DOCS_PER_CLASS
 
+    def draw_class(name: str) -> DataFrame:
+        members = labels.where(F.col("pseudo_label") == name)
+        return draw(members, "post_id", docs_per_class, options.seed, population=candidates[name])
+
     if trained:
-        classes = [labels.where(F.col("pseudo_label") == name) for name in CLASSES]
-        draws = [partial(draw, members, "post_id", docs_per_class, options.seed) for members in classes]
-        drawn = union_all(run_together(spark, *draws))
+        drawn = union_all(run_together(spark, *(partial(draw_class, name) for name in CLASSES)))
         texts = complete_columns(posts).select("post_id", "original_text")
         documents = with_text_forms(spread(stage(sifted(texts, drawn, "post_id").join(drawn, "post_id")), "post_id"))
         featured = with_feature_ids(documents, lexicon, options.spans)

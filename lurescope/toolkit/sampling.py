@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,28 +14,39 @@ _BITS_PER_PASS = 12
 
 
 def draw(
-    rows: DataFrame, id_column: str, size: int, seed: int = DEFAULT_SEED, *, sortable: int = _SORTABLE_TICKETS
+    rows: DataFrame,
+    id_column: str,
+    size: int,
+    seed: int = DEFAULT_SEED,
+    *,
+    population: float = math.inf,
+    sortable: int = _SORTABLE_TICKETS,
 ) -> DataFrame:
     """Exactly ``size`` rows, or all if there are fewer; ``id_column`` is a unique whole number.
 
     Each row gets a lottery ticket, a seeded one-to-one hash of its id, and the lowest tickets win.
     The draw thus depends on the ids alone, not on partitioning. Only tickets are aggregated to find
-    the last winner; the sample itself is a filter, so no row is shuffled.
+    the last winner; the sample itself is a filter, so no row is shuffled. A caller that has counted
+    the rows gives their number as ``population``, which saves passes and leaves the sample the same.
     """
     if size <= 0:
         return rows.limit(0)
+    if size >= population:
+        return rows
     ticket = F.xxhash64(F.lit(seed), F.col(id_column).cast("bigint"))
-    last_winner = _nth_smallest(rows.select(ticket.alias("ticket")), size, sortable)
+    last_winner = _nth_smallest(rows.select(ticket.alias("ticket")), size, population, sortable)
     return rows if last_winner is None else rows.where(ticket <= last_winner)
 
 
-def _nth_smallest(tickets: DataFrame, rank: int, sortable: int) -> int | None:
-    """The ticket at ``rank``, counted from 1; None if there are not that many.
+def _nth_smallest(tickets: DataFrame, rank: int, count: float, sortable: int) -> int | None:
+    """The ticket at ``rank``, counted from 1, among at most ``count``; None if there are not that many.
 
     Histograms of ever more leading bits, each of at most ``2 ** _BITS_PER_PASS`` rows, narrow the
     tickets down until no more than ``sortable`` are left. A trillion rows take two histograms.
     """
     for shift in range(64 - _BITS_PER_PASS, 0, -_BITS_PER_PASS):
+        if count <= sortable:
+            break
         prefix = F.shiftright("ticket", shift)
         for value, count in sorted(tickets.groupBy(prefix).count().collect()):
             if rank <= count:
@@ -42,6 +55,4 @@ def _nth_smallest(tickets: DataFrame, rank: int, sortable: int) -> int | None:
             rank -= count
         else:
             return None
-        if count <= sortable:
-            break
     return tickets.orderBy("ticket").limit(rank).agg(F.max("ticket")).collect()[0][0]
