@@ -9,6 +9,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from threading import Event
 from typing import Any
 
 import duckdb
@@ -167,3 +168,37 @@ def torn_writes(tables: Sequence[str]) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="power cut"):
         patch.setattr(ledger, "write_table", write_or_die)
         yield
+
+
+@contextmanager
+def lost_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Make Spark forget all shuffle output, as the loss of executors does, once in every job that is caught part done.
+
+    Some tasks of a stage then keep what they made of the first shuffle, and the rest read one that was
+    computed again. The block fails unless that happened at least once.
+    """
+    context = spark.sparkContext
+    status, outputs = context.statusTracker(), context._jsc.sc().env().mapOutputTracker()
+    struck_jobs, repeated_stages, finished = set(), set(), Event()
+
+    def strike() -> None:
+        while not finished.wait(0.02):
+            jobs = set(status.getActiveJobsIds())
+            stages = list(filter(None, map(status.getStageInfo, status.getActiveStageIds())))
+            repeated_stages.update(stage.stageId for stage in stages if stage.currentAttemptId)
+            if jobs - struck_jobs and any(0 < stage.numCompletedTasks < stage.numTasks / 2 for stage in stages):
+                struck_jobs.update(jobs)
+                outputs.removeOutputsOnExecutor(context.getConf().get("spark.executor.id"))
+
+    in_waves = {
+        "spark.sql.shuffle.partitions": str(3 * context.defaultParallelism),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, in_waves), ThreadPoolExecutor(1) as pool:
+        striking = pool.submit(strike)
+        try:
+            yield
+        finally:
+            finished.set()
+    striking.result()
+    assert repeated_stages, "no stage had to be run again"
