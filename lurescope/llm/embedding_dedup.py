@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lurescope.llm.arguments import require_between
 from lurescope.llm.batches import grouped
 from lurescope.llm.spill_forest import ForestSettings, SpillForest, unit_rows
 from lurescope.toolkit.components import connected_components
@@ -52,6 +53,7 @@ def find_similar_vectors(
     bounds how many are missed. Repeated rows link to each other. A vector that is null, empty or
     zero, or holds a null or non-finite value, links to nothing; nor do vectors of unequal length.
     """
+    require_between(-1, 1, threshold=threshold)
     usable = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
     rows = embeddings.selectExpr("CAST(vec_id AS bigint)", f"if({usable}, embedding, NULL) AS vector")
     digest = F.struct(F.xxhash64("vector").alias("high"), F.xxhash64(F.lit(1), "vector").alias("low")).alias("digest")

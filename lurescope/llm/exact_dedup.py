@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lurescope.functions.arrays import let
+from lurescope.llm.arguments import require_positive
 from lurescope.llm.rows import WHITE_SPACE, row_key, spread_texts, take_rows
 from lurescope.toolkit.frames import union_all
 from lurescope.toolkit.lookup import lookup
@@ -36,6 +37,7 @@ def find_exact_duplicates(documents: DataFrame, block_bytes: int = BLOCK_BYTES)
     kept, even among repeated rows: the one with the most code points, then the smallest ``doc_id``,
     null last. Null, empty and blank texts form one group.
     """
+    require_positive(block_bytes=block_bytes)
     identified = stage(_identities(_blocks(documents, block_bytes)))
     rank = F.struct((-F.col("code_points")).alias("brevity"), "row_key", "row")
     groups = identified.groupBy("identity").agg(F.count("*").alias("group_size"), F.min(rank).alias("best"))

@@ -8,6 +8,7 @@ Places on the tape come from a distributed running sum, so one source may hold m
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lurescope.llm.arguments import require_below, require_positive
 from lurescope.llm.flow import Pattern, Source, capped_shares, cheapest_flow
 from lurescope.llm.rows import row_key, spread_texts, take_rows, word_count
 from lurescope.toolkit.ordering import running
@@ -41,6 +43,10 @@ class MixSettings:
     seed: int = 42
     max_patterns: int = 200_000
 
+    def __post_init__(self) -> None:
+        require_positive(max_repeats=self.max_repeats)
+        require_below(math.inf, share=self.share)
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -111,6 +117,7 @@ def _plan(sizes: dict[Pattern, int], weights: Weights, settings: MixSettings) ->
         source_sizes.update(dict.fromkeys(pattern, size))
     sources = sorted(source_sizes, key=lambda source: (source is None, source))
     given = weights(sources) if callable(weights) else weights
+    require_below(math.inf, **{f"The weight of {source!r}": weight for source, weight in given.items()})
     targets = capped_shares(
         settings.share * sum(sizes.values()),
         {source: given.get(source, 0) for source in sources},

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from lurescope.llm.arguments import require_below, require_positive
 from lurescope.llm.batches import slices
 from lurescope.llm.differencing import fit
 from lurescope.llm.rows import texts_of
@@ -58,6 +59,11 @@ class PackingSettings:
     pool_sequences: int = 512
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        require_positive(capacity=self.capacity, pool_sequences=self.pool_sequences)
+        require_below(1, max_padding=self.max_padding)
+        require_below(2**32, end_id=self.end_id, pad_id=self.pad_id)
+
 
 class Piece(NamedTuple):
     """``length`` ids from ``start`` on, of a pool's document number ``document``."""

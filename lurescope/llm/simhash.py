@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lurescope.llm.arguments import require_below, require_positive
 from lurescope.llm.batches import as_list, map_texts
 from lurescope.llm.rows import row_key, spread_texts, take_rows
 from lurescope.toolkit.components import connected_components
@@ -41,6 +42,7 @@ def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Colum
     A-Z are lower-cased and words split at ASCII white space. A text with fewer words than a shingle
     has one shingle of them all; one without words, null included, has fingerprint 0.
     """
+    require_positive(shingle_words=shingle_words)
     return map_texts(partial(_fingerprints, shingle_words), text, "bigint")
 
 
@@ -51,6 +53,7 @@ def find_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORD
     of each component is kept, even among repeated rows: that with the smallest ``doc_id``, null
     last, which is also the ``component_id``.
     """
+    require_below(BUCKET_LIMIT.bit_length(), radius=radius)
     node = fingerprint("text", shingle_words).alias("node")
     hashed = spread_texts(documents).select(row_key().alias("row_key"), node)
     rows = stage(hashed.withColumn("row", F.monotonically_increasing_id()))

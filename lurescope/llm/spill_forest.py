@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+from lurescope.llm.arguments import require_below, require_between, require_positive
 from lurescope.llm.batches import scramble
 
 _LEAF = -1
@@ -38,6 +39,11 @@ class ForestSettings:
     block_size: int = 1024
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        require_positive(leaf_size=self.leaf_size, recall=self.recall, block_size=self.block_size)
+        require_between(0, 1, recall=self.recall)
+        require_below(math.inf, spill=self.spill)
+
 
 class Placement(NamedTuple):
     """Vector number ``rows[i]`` lies in leaf ``leaves[i]``."""

@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lurescope.llm.arguments import require_positive
 from lurescope.llm.batches import Words, as_list, grouped, ranges, split_words
 from lurescope.llm.rows import texts_of
 
@@ -56,6 +57,7 @@ def remove_repeated_passages(
     Per row: ``doc_id``, ``n_words``, ``n_removed``, the maximal ``removed`` intervals from word
     ``start`` up to word ``end``, and ``kept_text``, the other words joined by single spaces.
     """
+    require_positive(window_words=window_words, block_bytes=block_bytes)
     bucket_count = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = _in_blocks(texts_of(documents), block_bytes, bucket_count)
     hash_block = partial(_distinct_hashes, window_words, bucket_count)
