@@ -78,6 +78,19 @@ def as_list(values: pa.Array) -> list:
     return values.to_numpy(zero_copy_only=False).tolist()
 
 
+def utf8_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts that are not null, end to end, and the ``bounds_of`` their lengths."""
+    binary = texts.cast(pa.large_binary())
+    _, offsets, data = binary.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[binary.offset : binary.offset + len(binary) + 1]
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def code_points_of(texts: pa.Array) -> np.ndarray:
+    """The code points of texts that are not null, end to end."""
+    return np.frombuffer(str(utf8_of(texts)[0], "utf-8").encode("utf-32-le"), "<u4")
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where runs of these lengths begin when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -11,11 +11,16 @@ from lurescope.llm.exact_dedup import find_exact_duplicates
 from lurescope.llm.language_id import fit_language_model, identify_languages
 from lurescope.llm.licenses import scan_licenses, standard_catalog
 from lurescope.llm.packing import pieces_of
+from lurescope.llm.piece_codec import decoded, encode_documents
+from lurescope.llm.piece_model import PieceModel
 from lurescope.llm.quality import classify_quality
 from lurescope.llm.simhash import find_near_duplicates
 from lurescope.llm.substring_dedup import remove_repeated_passages
 from lurescope.llm.token_counts import UnigramVocabulary, count_tokens
 from lurescope.llm.tokenizing import tokenizer_file
+from lurescope.llm.vector_codes import compress_vectors, fit_codebooks
+from lurescope.toolkit.lookup import lookup
+from lurescope.toolkit.scratch import stage
 
 EXACT_DUPLICATE_GROUPS_SQL = r"""
 WITH normalised AS (
@@ -53,6 +58,43 @@ SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_remo
 FROM texts LEFT JOIN kept USING (text_no)
 """
 
+VECTOR_CODES_SQL = """
+WITH RECURSIVE vectors AS MATERIALIZED (
+    SELECT vec_id, label, [floor(x::DOUBLE * 4096)::BIGINT FOR x IN embedding] AS vector,
+           row_number() OVER (ORDER BY vec_id NULLS LAST, vector) - 1 AS vector_no
+    FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), components AS MATERIALIZED (
+    SELECT vector_no, unnest(range(len(vector))) AS dimension, unnest(vector) AS value, len(vector) // 8 AS width
+    FROM vectors
+), codebooks(step, dimension, entry, centre) AS (
+    SELECT 0, dimension, vector_no, value FROM components WHERE vector_no < 16
+    UNION ALL
+    SELECT step + 1, dimension, entry, coalesce(mean, centre)
+    FROM codebooks LEFT JOIN (
+        SELECT dimension, entry, floor(sum(value) / count(*))::BIGINT AS mean
+        FROM components JOIN (
+            SELECT vector_no, dimension // width AS part, entry, sum((value - centre) * (value - centre)) AS distance
+            FROM components JOIN codebooks USING (dimension) GROUP BY 1, 2, 3
+            QUALIFY row_number() OVER (PARTITION BY vector_no, part ORDER BY distance, entry) = 1
+        ) USING (vector_no)
+        WHERE part = dimension // width GROUP BY 1, 2
+    ) USING (dimension, entry)
+    WHERE step < 6
+), nearest AS (
+    SELECT vector_no, dimension // width AS part, entry, sum((value - centre) * (value - centre)) AS distance
+    FROM components JOIN codebooks USING (dimension) WHERE step = 6 GROUP BY 1, 2, 3
+    QUALIFY row_number() OVER (PARTITION BY vector_no, part ORDER BY distance, entry) = 1
+), codes AS (
+    SELECT vector_no, string_agg(printf('%02x', entry), '' ORDER BY part) AS code, sum(distance)::BIGINT AS error
+    FROM nearest GROUP BY vector_no
+)
+SELECT vec_id, code, error, (sum(error) OVER (PARTITION BY label))::BIGINT AS label_error, (
+    SELECT sha256(string_agg(centre, ',' ORDER BY dimension // width, entry, dimension))
+    FROM codebooks JOIN components USING (dimension) WHERE step = 6 AND vector_no = 0
+) AS codebooks_sha256
+FROM vectors JOIN codes USING (vector_no)
+"""
+
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences, with a checksum of its ids."""
@@ -113,3 +155,30 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     mix = recipe.mix_by_source(recipe.table(spark, data_dir, "documents"))
     with_quotas = mix.choices.join(F.broadcast(mix.quotas), F.col("sources")[0].eqNullSafe(F.col("source")))
     return with_quotas.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's code in hexadecimal and its error, beside the total error of its label."""
+    embeddings = recipe.table(spark, data_dir, "embeddings")
+    codebooks = fit_codebooks(embeddings)
+    # Inside a struct, a null label is a join key like any other.
+    codes = stage(compress_vectors(embeddings, codebooks, F.struct("label").alias("label")))
+    by_label = stage(codes.groupBy("label").agg(F.try_sum("error").alias("label_error")))
+    return lookup(codes, ["vec_id"], label=by_label).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of SentencePiece ids, with digests of the ids and of the text that they decode to."""
+    model = PieceModel.from_file(tokenizer_file(recipe.PIECE_MODEL))
+    return encode_documents(recipe.table(spark, data_dir, "documents"), model).select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(decoded("token_ids", model), 256).alias("decoded_sha256"),
+    )

@@ -12,6 +12,7 @@ from lurescope.llm.tokenizing import WordEncoder, tokenizer_file
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
+PIECE_MODEL = "piece_bpe_32k.model"
 END_OF_DOCUMENT_ID = 2
 SOURCE_WEIGHTS = (1, 2, 3)
 

@@ -13,8 +13,9 @@ from tests.helpers import SqlEngine, assert_same, records
     [
         (queries.exact_duplicate_groups, queries.EXACT_DUPLICATE_GROUPS_SQL),
         (queries.repeated_passage_removals, queries.REPEATED_PASSAGE_REMOVALS_SQL),
+        (queries.vector_codes, queries.VECTOR_CODES_SQL),
     ],
-    ids=["exact duplicates", "repeated passages"],
+    ids=["exact duplicates", "repeated passages", "vector codes"],
 )
 def test_query_matches_its_sql(spark, data_root, query, statement):
     data_dir = str(data_root / "sf0.01")
