@@ -25,10 +25,12 @@ class Sheet:
     """A sender's table: ``records`` holds ``source_row``, from 1, and the string array ``cells``.
 
     The names are kept apart from the DataFrame because they may be empty, repeated or full of dots.
+    ``lacking`` names, by column number from 1, a file of the table that does not have that column.
     """
 
     column_names: Sequence[str]
     records: DataFrame
+    lacking: Mapping[int, str] = field(default_factory=dict)
 
     @classmethod
     def from_table(cls, table: DataFrame, order_by: str) -> Sheet:
@@ -63,6 +65,9 @@ def sheet_texts(sheet: Sheet, options: BatchOptions = BatchOptions()) -> DataFra
     layout = with_roles(description).collect()[0]
     if layout.read_mode == MISSING_COLUMN:
         raise ValueError(f'No column "{options.text_column}"; the file has: {", ".join(sheet.column_names)}')
+    # Its rows would otherwise be scored as empty texts, which are High.
+    if layout.text_col in sheet.lacking:
+        raise ValueError(f'{sheet.lacking[layout.text_col]} has no column "{sheet.column_names[layout.text_col - 1]}"')
 
     defaults = ", ".join(f"{quoted(options.defaults.get(name) or '')} AS {name}" for name in METADATA)
     described = derive(

@@ -46,6 +46,7 @@ def score_csv_file(
     options: BatchOptions = BatchOptions(),
     separator: str = ",",
     no_header: bool = False,
+    header_once: bool = False,
     csv_details: bool = False,
 ) -> BatchResult:
     """Score a CSV file against the stored context, and write the submission and its analysis bundle.
@@ -57,7 +58,7 @@ def score_csv_file(
     with scratch_scope(spark):
         sheet, context = run_together(
             spark,
-            lambda: read_sheet(spark, csv_path, separator=separator, no_header=no_header),
+            lambda: read_sheet(spark, csv_path, separator=separator, no_header=no_header, header_once=header_once),
             lambda: load_context(spark, context_folder),
         )
         scores = write_table(score_sheet(sheet, rules, context, options), output_folder, "scores")

@@ -2,32 +2,44 @@
 
 from __future__ import annotations
 
-from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lurescope.functions.delimited import AUTO, SEPARATORS, guess_separator
 from lurescope.functions.formula import summarize
-from lurescope.functions.text import trim
+from lurescope.functions.text import column_key, trim
 from lurescope.operators.batch import Sheet
 from lurescope.operators.layout import reads_like_data
+from lurescope.sources.csv_headers import Heading, SheetColumns
 from lurescope.sources.csv_splitting import read_records
 from lurescope.toolkit.frames import empty_table, literal_table
-from lurescope.toolkit.parallel import run_together
 
 MAX_RECORD_BYTES = 128 * 2**20
 
 
+class _Layout(NamedTuple):
+    """Whether a part begins with a header, and the sheet's column for each of its fields."""
+
+    header_rows: int
+    columns: list[int]
+
+
 def read_sheet(
     spark: SparkSession,
     path: str,
     *,
     separator: str = ",",
     no_header: bool = False,
+    header_once: bool = False,
     max_record_bytes: int = MAX_RECORD_BYTES,
 ) -> Sheet:
-    """Read UTF-8 CSV. The parts of a folder are taken in name order, and each has the header.
+    """Read UTF-8 CSV. The parts of a folder are taken in name order.
+
+    Each part's columns are aligned by its own header, whatever their order and spelling, and the
+    cells of a column that it lacks are null. A part that begins with anything else is refused. For a
+    file that was cut into pieces, ``header_once`` says that later parts need not repeat the header.
 
     ``separator`` is any one character but a quote or line break, or ``auto``. A first line that is a
     lone sentence is read as data even without ``no_header``. Files of every size follow the grammar
@@ -42,28 +54,74 @@ def read_sheet(
         raise ValueError(f"The separator must be {AUTO!r} or one character but a quote or line break: {separator!r}")
 
     records = read_records(spark, path, separator, max_record_bytes)
-    leading = records.where("_position = 1").orderBy("_file")
-    measures = {"width": "max(size(cells))", "broken": "min(_position) FILTER (WHERE cells IS NULL)"}
-    first, files = run_together(
-        spark,
-        leading.select("cells", reads_like_data(F.col("cells")).alias("is_sentence")).first,
-        lambda: sorted(summarize(records, ["_file"], records="count(*)", **measures).collect()),
-    )
-    if first is None:
+    parts = _describe_parts(records)
+    if not parts:
         return Sheet([], empty_table(spark, "source_row bigint, cells array<string>"))
-    _refuse_faults(files, first.cells)
-
-    header_rows = 0 if no_header or (first.is_sentence and sum(file.records for file in files) > 1) else 1
-    shifts = accumulate((file.records - header_rows for file in files), initial=-header_rows)
-    by_file = literal_table(spark, zip((file[0] for file in files), shifts, strict=False), "_file string, shift bigint")
-    data = records.where(F.col("_position") > header_rows).join(F.broadcast(by_file), "_file")
-    names = first.cells if header_rows else [str(position) for position in range(len(first.cells))]
-    return Sheet(names, data.selectExpr("_position + shift AS source_row", "cells"))
-
-
-def _refuse_faults(files: list[Row], first_cells: list[str] | None) -> None:
-    for file in files:
-        if file.broken:
-            raise ValueError(f"Broken quoting in record {file.broken} of {file['_file']}")
-        if file.width > len(first_cells):
-            raise ValueError(f"A record of {file['_file']} has more than {len(first_cells)} fields")
+    if broken := next((part for part in parts if part.broken), None):
+        raise ValueError(f"Broken quoting in record {broken.broken} of {broken.file}")
+
+    if no_header or (parts[0].is_sentence and sum(part.records for part in parts) > 1):
+        names = [str(position) for position in range(len(parts[0].opening))]
+        layouts = [_Layout(0, list(range(len(names))))] * len(parts)
+    else:
+        names, layouts = _reconcile(parts, header_once)
+    lacking = {}
+    for part, layout in zip(parts, layouts, strict=True):
+        if part.width > len(layout.columns):
+            raise ValueError(f"A record of {part.file} has more than {len(layout.columns)} fields")
+        lacking |= {column + 1: part.file for column in set(range(len(names))).difference(layout.columns)}
+    return Sheet(names, _aligned(records, parts, layouts), lacking)
+
+
+def _describe_parts(records: DataFrame) -> list[Row]:
+    """One row for each file that has records, so the list is no longer than Spark's own listing."""
+    parts = summarize(
+        records,
+        [F.col("_file").alias("file")],
+        records="count(*)",
+        width="max(size(cells))",
+        broken="min(_position) FILTER (WHERE cells IS NULL)",
+    )
+    openings = records.where("_position = 1").select(
+        F.col("_file").alias("file"),
+        F.col("cells").alias("opening"),
+        F.transform("cells", column_key).alias("opening_keys"),
+        reads_like_data(F.col("cells")).alias("is_sentence"),
+    )
+    return sorted(parts.join(openings, "file").collect())
+
+
+def _reconcile(parts: list[Row], header_once: bool) -> tuple[list[str], list[_Layout]]:
+    """The names of the sheet's columns, and each part's layout."""
+    openings = [list(map(Heading, part.opening, part.opening_keys)) for part in parts]
+    if header_once:
+        in_order = list(range(len(openings[0])))
+        for part, opening in zip(parts, openings, strict=True):
+            if opening != openings[0] and len(opening) > 1 and SheetColumns(openings[0]).place(opening):
+                raise ValueError(f"{part.file} has a header of its own, so it is no piece of {parts[0].file}")
+        return parts[0].opening, [_Layout(int(opening == openings[0]), in_order) for opening in openings]
+
+    sheet, layouts = SheetColumns(openings[0]), []
+    for part, opening in zip(parts, openings, strict=True):
+        if (columns := sheet.place(opening)) is None:
+            raise ValueError(
+                f"{part.file} does not begin with a header that fits the columns {', '.join(parts[0].opening)}. "
+                "If only the first part has a header, say so with header_once."
+            )
+        layouts.append(_Layout(1, columns))
+    return [heading.name for heading in sheet.headings], layouts
+
+
+def _aligned(records: DataFrame, parts: list[Row], layouts: list[_Layout]) -> DataFrame:
+    """The data records, numbered through all parts, with their cells in the sheet's order."""
+    plans, rows_before = [], 0
+    for part, (header_rows, columns) in zip(parts, layouts, strict=True):
+        fields = [columns.index(column) if column in columns else None for column in range(max(columns) + 1)]
+        is_in_order = columns == list(range(len(columns)))
+        plans.append((part.file, header_rows, rows_before - header_rows, None if is_in_order else fields))
+        rows_before += part.records - header_rows
+    schema = "_file string, header_rows int, shift bigint, fields array<int>"
+    placed = records.join(F.broadcast(literal_table(records.sparkSession, plans, schema)), "_file")
+    return placed.where("_position > header_rows").selectExpr(
+        "_position + shift AS source_row", "coalesce(transform(fields, field -> get(cells, field)), cells) AS cells"
+    )

@@ -70,6 +70,61 @@ def test_written_parts_read_back_in_order(spark, tmp_path, block_size, without_b
     assert cells_of(read_sheet(spark, path)) == rows
 
 
+def read_parts(spark, tmp_path, *contents, **options):
+    for number, content in enumerate(contents):
+        (tmp_path / f"part{number}.csv").write_bytes(content.encode())
+    return read_sheet(spark, str(tmp_path), **options)
+
+
+def test_parts_are_aligned_by_their_own_headers(spark, tmp_path, block_size):
+    sheet = read_parts(
+        spark,
+        tmp_path,
+        "id,text\n1,a\n",
+        "text,id\n" + '"b\nb",2\n' * 200 + "short\n",
+        "",
+        "\ufeff Text ,ID,lang\nc,3,tr\n",
+        "lang,text\n",
+        "\nlanguage,message,test_id\nde,d,4\n",
+        "text\ne\n",
+    )
+    assert sheet.column_names == ["id", "text", "lang"]
+    assert cells_of(sheet) == [
+        ["1", "a", ""], *[["2", "b\nb", ""]] * 200, ["", "short", ""], ["3", "c", "tr"], ["4", "d", "de"], ["", "e", ""]
+    ]
+    assert keyed(sheet_texts(sheet), "source_row")[204]["language"] == "de"
+
+
+def test_repeated_and_similar_names_keep_their_own_columns(spark, tmp_path):
+    sheet = read_parts(spark, tmp_path, "note,note,text,Text,本文,題\n1,2,3,4,5,6\n", "題,Text,note,本文,text,note\n6,4,1,5,3,2\n")
+    assert cells_of(sheet) == [list("123456")] * 2
+
+
+@pytest.mark.parametrize(
+    ("second", "complaint"),
+    [
+        ("2,b\n3,c\n", "part1.csv does not begin with a header"),
+        ("2,text\n3,c\n", "part1.csv does not begin with a header"),
+        ("id;text\n2;b\n", "part1.csv does not begin with a header"),
+        ("price,stock\n2,3\n", "part1.csv does not begin with a header"),
+        ("text\n2,b\n", "part1.csv has more than 1 fields"),
+        ("id\n2\n", 'part1.csv has no column "text"'),
+    ],
+)
+def test_a_part_that_does_not_fit_is_refused(spark, tmp_path, second, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        sheet_texts(read_parts(spark, tmp_path, "id,text\n1,a\n", second))
+
+
+def test_pieces_of_one_file_need_no_header_of_their_own(spark, tmp_path):
+    pieces = ["id,text\n1,a\n", "2,b\n3,c\n", "id,text\n4,d\n", "5,text\n"]
+    assert cells_of(read_parts(spark, tmp_path, *pieces, header_once=True)) == [
+        ["1", "a"], ["2", "b"], ["3", "c"], ["4", "d"], ["5", "text"]
+    ]
+    with pytest.raises(ValueError, match="part4.csv has a header of its own"):
+        read_parts(spark, tmp_path, *pieces, "text,id\nf,6\n", header_once=True)
+
+
 def test_untidy_files(spark, tmp_path):
     content = 'id,text\n1,a 12" record\n\n   \n2\r\n,\n3,"end"'
     cells = cells_of(read(spark, tmp_path, content))
