@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from lurescope.operators.batch import CELL_IDS, Sheet, score_sheet
 from lurescope.operators.history import ScoredHistory, score_history
 from lurescope.reports import batch, contributions, evidence, examples, segments
+from lurescope.reports.tallies import SharedPass
 from lurescope.rulebook import RuleBook
 from lurescope.sources.csv_files import read_sheet
 from lurescope.sources.sinks import CSV_DIALECT, write_csv
 from lurescope.toolkit.frames import literal_table
 from lurescope.toolkit.parallel import run_together
-from lurescope.toolkit.scratch import scratch_scope, stage
+from lurescope.toolkit.scratch import scratch_scope
 
 MANIFEST = "manifest"
 
@@ -60,7 +61,15 @@ def write_csv_bundle(
 
 def _tables(history: ScoredHistory, sheet: Sheet) -> dict[str, Callable[[], DataFrame]]:
     scored, rules = history.posts, history.rules
-    tallies = stage(segments.segment_tallies(scored))
+    counted = SharedPass(
+        scored,
+        segments.SEGMENT_TALLY,
+        evidence.BACKING_TALLY,
+        evidence.TRIGGER_TALLY,
+        evidence.histogram_tally(),
+        contributions.COMPONENT_TALLY,
+    )
+    tallies = segments.segment_tallies(counted)
 
     def details() -> DataFrame:
         return batch.prediction_details(score_sheet(sheet, rules, history.context)).orderBy(*CELL_IDS).drop("column_no")
@@ -70,12 +79,12 @@ def _tables(history: ScoredHistory, sheet: Sheet) -> dict[str, Callable[[], Data
         "batch_prediction_details": details,
         "risk_heatmap": lambda: segments.risk_heatmap(tallies),
         "dashboard_leaders": lambda: segments.dashboard_leaders(tallies, history.context.authors),
-        "risk_histogram": lambda: evidence.risk_histogram(scored).orderBy("bin_no"),
-        "risk_funnel": lambda: evidence.risk_funnel(scored),
-        "reason_breakdown": lambda: evidence.reason_breakdown(scored),
-        "trigger_coverage": lambda: evidence.trigger_coverage(scored, rules).orderBy("trigger_rank"),
-        "evidence_quality": lambda: evidence.evidence_quality(scored, rules),
-        "components_by_band": lambda: contributions.components_by_band(scored),
+        "risk_histogram": lambda: evidence.risk_histogram(counted).orderBy("bin_no"),
+        "risk_funnel": lambda: evidence.risk_funnel(counted),
+        "reason_breakdown": lambda: evidence.reason_breakdown(counted),
+        "trigger_coverage": lambda: evidence.trigger_coverage(counted, rules).orderBy("trigger_rank"),
+        "evidence_quality": lambda: evidence.evidence_quality(counted, rules),
+        "components_by_band": lambda: contributions.components_by_band(counted),
     }
 
 

@@ -6,47 +6,58 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from lurescope.functions.formula import derive, floor_lifts, ratio, summarize
+from lurescope.functions.formula import floor_lifts, ratio, summarize
 from lurescope.operators import content, verdict
+from lurescope.reports.tallies import Scored, Tally, tallied
 
 # What ``score_history`` has to keep for ``content_contributions``.
 CONTENT_COLUMNS = ("base_risk", *(f"{name}_signal" for name in content.SIGNALS), *content.FLOORS)
 
 _NOTICEABLE = 1e-9
+# What each feature adds to a post's score, by the type of its contribution.
+_CONTENT_FEATURES = {
+    "weighted": {name: f"{signal.weight}D * {name}_signal" for name, signal in content.SIGNALS.items()},
+    "floor": floor_lifts("base_risk", content.FLOORS),
+}
+_COMPONENTS = {
+    "weighted": {part: f"{part}_share" for part in verdict.PART_WEIGHTS},
+    "floor": floor_lifts("mean_risk", verdict.FLOORS),
+}
 
 
-def content_contributions(scored: DataFrame) -> DataFrame:
+def _tally_by_band(features: Mapping[str, Mapping[str, str]]) -> Tally:
+    amounts = {name: formula for named in features.values() for name, formula in named.items()}
+    totals = {f"{name}_total": f"sum({name}_amount)" for name in amounts}
+    actives = {f"{name}_active": f"count_if({name}_amount > {_NOTICEABLE})" for name in amounts}
+    derived = {f"{name}_amount": formula for name, formula in amounts.items()}
+    return Tally(("risk_band",), {"posts": "count(*)"} | totals | actives, derived)
+
+
+CONTENT_TALLY = _tally_by_band(_CONTENT_FEATURES)
+COMPONENT_TALLY = _tally_by_band(_COMPONENTS)
+
+
+def content_contributions(scored: Scored) -> DataFrame:
     """How much each text signal and each rule floor adds to content risk."""
-    weighted = {name: f"{signal.weight}D * {name}_signal" for name, signal in content.SIGNALS.items()}
-    return _contributions(scored, weighted, floor_lifts("base_risk", content.FLOORS))
+    return _contributions(tallied(scored, CONTENT_TALLY), _CONTENT_FEATURES)
 
 
-def component_contributions(scored: DataFrame) -> DataFrame:
+def component_contributions(scored: Scored) -> DataFrame:
     """How much content, author and coordination evidence and the final floors add to the risk."""
-    weighted = {part: f"{part}_share" for part in verdict.PART_WEIGHTS}
-    return _contributions(scored, weighted, floor_lifts("mean_risk", verdict.FLOORS))
+    return _contributions(tallied(scored, COMPONENT_TALLY), _COMPONENTS)
 
 
-def components_by_band(scored: DataFrame) -> DataFrame:
+def components_by_band(scored: Scored) -> DataFrame:
     """The mean make-up of each band's risk."""
-    means = {f"mean_{part}": f"avg({part}_share)" for part in verdict.PART_WEIGHTS}
-    lifts = " + ".join(floor_lifts("mean_risk", verdict.FLOORS).values())
-    return summarize(scored, ["risk_band"], posts="count(*)", **means, mean_floors=f"avg({lifts})")
-
-
-def _contributions(scored: DataFrame, weighted: Mapping[str, str], floors: Mapping[str, str]) -> DataFrame:
-    """Sum all features per band in one pass; only those three rows are then turned into long form."""
-    kinds = dict.fromkeys(weighted, "weighted") | dict.fromkeys(floors, "floor")
-    amounts = derive(scored, {f"{name}_amount": formula for name, formula in {**weighted, **floors}.items()})
-    bands = summarize(
-        amounts,
-        ["risk_band"],
-        posts="count(*)",
-        **{f"{name}_total": f"sum({name}_amount)" for name in kinds},
-        **{f"{name}_active": f"count_if({name}_amount > {_NOTICEABLE})" for name in kinds},
-    )
-    features = ", ".join(f"'{name}', '{kind}', {name}_total, {name}_active" for name, kind in kinds.items())
-    long_form = f"stack({len(kinds)}, {features}) AS (feature, contribution_type, total, active)"
+    means = (f"{part}_total / posts AS mean_{part}" for part in verdict.PART_WEIGHTS)
+    floors = f"({' + '.join(f'{floor}_total' for floor in verdict.FLOORS)}) / posts AS mean_floors"
+    return tallied(scored, COMPONENT_TALLY).selectExpr("risk_band", "posts", *means, floors)
+
+
+def _contributions(bands: DataFrame, features: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    """Turn the sums of the three bands into one row per feature."""
+    rows = [f"'{name}', '{kind}', {name}_total, {name}_active" for kind, named in features.items() for name in named]
+    long_form = f"stack({len(rows)}, {', '.join(rows)}) AS (feature, contribution_type, total, active)"
 
     def mean(condition: str) -> str:
         return ratio(f"sum(if({condition}, total, 0))", f"sum(if({condition}, posts, 0))")

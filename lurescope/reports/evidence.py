@@ -15,6 +15,7 @@ from lurescope.operators.history import ScoredHistory
 from lurescope.operators.live import score_messages
 from lurescope.operators.verdict import BANDS, HIGH_THRESHOLD, IS_HIGH, IS_SUSPICIOUS, PART_WEIGHTS, with_verdict
 from lurescope.reports.segments import leading_segment, platform_risk_index
+from lurescope.reports.tallies import Scored, Tally, tallied
 from lurescope.rulebook import RuleBook
 from lurescope.toolkit.frames import literal_table, side_by_side
 from lurescope.toolkit.ordering import top
@@ -24,53 +25,68 @@ HISTOGRAM_BINS = 40
 _TOP_REASONS = 14
 _SCENARIO_PREVIEW_LENGTH = 180
 _SCENARIO = ("case_no", "category", "expected_behavior")
-_HAS_TEXT = "stripped_char_len > 0"
 _FUNNEL = {
     "all": "true",
     "suspicious": IS_SUSPICIOUS,
     "high": IS_HIGH,
     "high_strong": f"{IS_HIGH} AND has_strong_reason",
-    "high_strong_nonempty": f"{IS_HIGH} AND has_strong_reason AND {_HAS_TEXT}",
+    "high_strong_nonempty": f"{IS_HIGH} AND has_strong_reason AND has_text",
 }
+_POSTS = {"posts": "count(*)"}
+_BACKING = {
+    "has_text": "stripped_char_len > 0",
+    **{f"high_by_{part}": at_least(f"{part}_risk", HIGH_THRESHOLD) for part in PART_WEIGHTS},
+    "high_reasons": f"if({IS_HIGH}, reason_codes, '')",
+}
+
+BACKING_TALLY = Tally(("risk_band", "has_strong_reason", *_BACKING), _POSTS, _BACKING)
+TRIGGER_TALLY = Tally(("risk_band", "psychological_triggers"), _POSTS)
+
+
+def histogram_tally(bins: int = HISTOGRAM_BINS) -> Tally:
+    """What ``risk_histogram`` counts."""
+    return Tally(("bin_no",), _POSTS, {"bin_no": score_bin("risk_score", bins)})
 
 
-def risk_funnel(scored: DataFrame) -> DataFrame:
+def risk_funnel(scored: Scored) -> DataFrame:
     """How the data narrows from all posts to High posts with a strong reason and real text."""
-    counts = summarize(scored, [], **{f"{stage}_posts": f"count_if({test})" for stage, test in _FUNNEL.items()})
+    reached = {f"{stage}_posts": _posts_where(test) for stage, test in _FUNNEL.items()}
+    counts = summarize(tallied(scored, BACKING_TALLY), [], **reached)
     stages = ", ".join(f"{number}, '{stage}', {stage}_posts" for number, stage in enumerate(_FUNNEL, start=1))
     rows = counts.selectExpr(f"stack({len(_FUNNEL)}, {stages}) AS (stage_no, stage, posts)", "all_posts")
     return derive(rows, {"post_share": ratio("posts", "all_posts")}).drop("all_posts")
 
 
-def evidence_quality(scored: DataFrame, rules: RuleBook) -> DataFrame:
+def evidence_quality(scored: Scored, rules: RuleBook) -> DataFrame:
     """How many of the High posts each kind of evidence backs."""
     kinds = {
-        "non_empty": _HAS_TEXT,
+        "non_empty": "has_text",
         "strong_reason": "has_strong_reason",
-        **{part: at_least(f"{part}_risk", HIGH_THRESHOLD) for part in PART_WEIGHTS},
-        "psychological_trigger": has_any_reason("reason_codes", [group.reason_code for group in rules.triggers]),
+        **{part: f"high_by_{part}" for part in PART_WEIGHTS},
+        "psychological_trigger": has_any_reason("high_reasons", [group.reason_code for group in rules.triggers]),
     }
-    backed = {f"{kind}_posts": f"count_if({test})" for kind, test in kinds.items()}
-    counts = summarize(scored.where(IS_HIGH), [], all_posts="count(*)", **backed)
+    backed = {f"{kind}_posts": _posts_where(test) for kind, test in {"all": "true", **kinds}.items()}
+    counts = summarize(tallied(scored, BACKING_TALLY).where(IS_HIGH), [], **backed)
     pairs = ", ".join(f"'{kind}', {kind}_posts" for kind in kinds)
     rows = counts.selectExpr(f"stack({len(kinds)}, {pairs}) AS (evidence, high_posts)", "all_posts")
     return derive(rows, {"high_post_share": ratio("high_posts", "all_posts")}).drop("all_posts")
 
 
-def reason_breakdown(scored: DataFrame) -> DataFrame:
+def reason_breakdown(scored: Scored) -> DataFrame:
     """The codes that most often explain a High post; the two that merely report low risk are left out."""
-    codes = scored.where(IS_HIGH).selectExpr(f"explode_outer({split_reasons('reason_codes')}) AS reason_code")
+    codes = derive(tallied(scored, BACKING_TALLY), {"reason_code": f"explode({split_reasons('high_reasons')})"})
     telling = codes.where("reason_code NOT IN ('LOW_CONTENT_RISK', 'LOW_OVERALL_RISK')")
-    counts = summarize(telling, ["reason_code"], high_posts="count(*)")
+    counts = summarize(telling, ["reason_code"], high_posts="sum(posts)")
     return top(counts, [F.desc("high_posts"), "reason_code"], _TOP_REASONS).select("place", *counts.columns)
 
 
-def trigger_coverage(scored: DataFrame, rules: RuleBook) -> DataFrame:
+def trigger_coverage(scored: Scored, rules: RuleBook) -> DataFrame:
     """How many suspicious posts use each psychological trigger; needs ``psychological_triggers`` kept."""
-    used = scored.where(IS_SUSPICIOUS).selectExpr(f"explode({split_reasons('psychological_triggers')}) AS group_name")
+    suspicious = tallied(scored, TRIGGER_TALLY).where(IS_SUSPICIOUS)
+    used = derive(suspicious, {"group_name": f"explode({split_reasons('psychological_triggers')})"})
     triggers = [(group.group_name, group.trigger_rank) for group in rules.triggers]
-    listed = literal_table(scored.sparkSession, triggers, "group_name string, trigger_rank int")
-    return listed.join(summarize(used, ["group_name"], suspicious_posts="count(*)"), "group_name", "left").fillna(0)
+    listed = literal_table(used.sparkSession, triggers, "group_name string, trigger_rank int")
+    return listed.join(summarize(used, ["group_name"], suspicious_posts="sum(posts)"), "group_name", "left").fillna(0)
 
 
 def pattern_hit_audit(scored: DataFrame, rules: RuleBook) -> DataFrame:
@@ -88,11 +104,11 @@ def pattern_hit_audit(scored: DataFrame, rules: RuleBook) -> DataFrame:
     return listed.join(outcomes, "pattern_id", "left").fillna(0, list(counts))
 
 
-def risk_histogram(scored: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
+def risk_histogram(scored: Scored, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """The distribution of risk scores over equal bins, empty ones included."""
-    counts = summarize(derive(scored, {"bin_no": score_bin("risk_score", bins)}), ["bin_no"], posts="count(*)")
+    counts = tallied(scored, histogram_tally(bins))
     edges = [(number, number / bins, (number + 1) / bins) for number in range(bins)]
-    listed = literal_table(scored.sparkSession, edges, "bin_no int, bin_low double, bin_high double")
+    listed = literal_table(counts.sparkSession, edges, "bin_no int, bin_low double, bin_high double")
     return listed.join(counts, "bin_no", "left").fillna(0)
 
 
@@ -162,19 +178,25 @@ def model_readiness(scenarios: DataFrame, by_rules: DataFrame, rules: RuleBook,
     )
 
 
-def evidence_scorecard(history: ScoredHistory, tallies: DataFrame, readiness: DataFrame) -> DataFrame:
-    """A run's headline figures in one row. ``tallies`` are its stored ``segment_tallies``."""
+def evidence_scorecard(
+    history: ScoredHistory, tallies: DataFrame, readiness: DataFrame, scored: Scored | None = None
+) -> DataFrame:
+    """A run's headline figures in one row. ``tallies`` are its stored ``segment_tallies``.
+
+    A shared pass, given as ``scored``, stands in for the history's posts.
+    """
+    posts = {stage: _posts_where(test) for stage, test in _FUNNEL.items()}
     selectivity = summarize(
-        history.posts,
+        tallied(history.posts if scored is None else scored, BACKING_TALLY),
         [],
-        scored_posts="count(*)",
-        suspicious_posts=f"count_if({IS_SUSPICIOUS})",
-        suspicious_share=ratio(f"count_if({IS_SUSPICIOUS})", "count(*)"),
-        high_posts=f"count_if({IS_HIGH})",
-        high_share=ratio(f"count_if({IS_HIGH})", "count(*)"),
-        high_non_empty_share=ratio(f"count_if({IS_HIGH} AND {_HAS_TEXT})", f"count_if({IS_HIGH})"),
-        high_strong_share=ratio(f"count_if({_FUNNEL['high_strong']})", f"count_if({IS_HIGH})"),
-        strong_high_posts=f"count_if({_FUNNEL['high_strong_nonempty']})",
+        scored_posts=posts["all"],
+        suspicious_posts=posts["suspicious"],
+        suspicious_share=ratio(posts["suspicious"], posts["all"]),
+        high_posts=posts["high"],
+        high_share=ratio(posts["high"], posts["all"]),
+        high_non_empty_share=ratio(_posts_where(f"{IS_HIGH} AND has_text"), posts["high"]),
+        high_strong_share=ratio(posts["high_strong"], posts["high"]),
+        strong_high_posts=posts["high_strong_nonempty"],
     )
     platform_order = [by_score("risk_index"), F.expr("high_posts + review_posts").desc(), "platform_domain"]
     platform = summarize(
@@ -194,6 +216,10 @@ def evidence_scorecard(history: ScoredHistory, tallies: DataFrame, readiness: Da
     return side_by_side(selectivity, platform, segment, clusters, scenarios)
 
 
+def _posts_where(condition: str) -> str:
+    return f"zeroifnull(sum(if({condition}, posts, 0)))"
+
+
 def _scored_scenarios(scenarios: DataFrame, rules: RuleBook, context: ScoringContext) -> DataFrame:
     bare = scenarios.select(*_SCENARIO, "text")
     scored = score_messages(bare, rules, context, ids=["case_no"], keep=bare.columns)

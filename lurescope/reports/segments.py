@@ -12,12 +12,16 @@ from lurescope.functions.formula import by_score, derive, summarize
 from lurescope.functions.sketches import estimated_distinct
 from lurescope.functions.text import trim
 from lurescope.operators.verdict import IS_HIGH, IS_REVIEW, IS_SUSPICIOUS
+from lurescope.reports.tallies import Scored, Tally, tallied
 from lurescope.toolkit.frames import union_all
 from lurescope.toolkit.ordering import numbered, top
 from lurescope.toolkit.scratch import stage
 
 SEGMENT = ("language", "platform_domain", "primary_theme")
 HEATMAP_SIZE = 12
+SEGMENT_TALLY = Tally(
+    (*SEGMENT, "risk_band"), {"tally": "count(*)", "risk_sum": "sum(risk_score)", "risk_max": "max(risk_score)"}
+)
 
 # A group is large enough to judge from a fixed minimum, or one post in this many if that is more.
 _POSTS_PER_REQUIRED_POST = 2000
@@ -34,11 +38,9 @@ _TOTALS = {
 _RATES = {"review_high_rate": "(high_posts + review_posts) / posts", "high_rate": "high_posts / posts"}
 
 
-def segment_tallies(scored: DataFrame) -> DataFrame:
+def segment_tallies(scored: Scored) -> DataFrame:
     """Count and sum the scores per language, platform, theme and band."""
-    return summarize(
-        scored, [*SEGMENT, "risk_band"], tally="count(*)", risk_sum="sum(risk_score)", risk_max="max(risk_score)"
-    )
+    return tallied(scored, SEGMENT_TALLY)
 
 
 def risk_map(tallies: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurescope.functions.formula import at_least, derive, summarize
-from lurescope.functions.times import HOUR, floor_instant
+from lurescope.functions.times import HOUR
 from lurescope.operators.verdict import IS_HIGH, IS_SUSPICIOUS
+from lurescope.reports.tallies import Scored, Tally, tallied
 
 BURST_LABEL = "Campaign Burst"
 # An hour is a burst when it lies two deviations above the usual level and is not just a few posts.
@@ -15,24 +16,26 @@ IS_BURST = f"{at_least('burst_score', 2)} AND posts >= 100"
 
 _SHARES = {"suspicious_share": "suspicious_posts / posts", "high_share": "high_posts / posts"}
 _NO_DEVIATION = 1e-12
+_TOTALS = {
+    "posts": "count(*)",
+    "suspicious_posts": f"count_if({IS_SUSPICIOUS})",
+    "high_posts": f"count_if({IS_HIGH})",
+    "avg_risk": "avg(risk_score)",
+    "suspicious_share": f"count_if({IS_SUSPICIOUS}) / count(*)",
+}
+_HOUR_START = f"timestamp_micros(unix_micros(date_ts) - pmod(unix_micros(date_ts), {HOUR}))"
+
+HOUR_TALLY = Tally(("hour_start",), _TOTALS, {"hour_start": _HOUR_START})
 
 
 def risk_by_period(scored: DataFrame, period: Column | str) -> DataFrame:
     """Volume, mean risk and suspicious share per period."""
-    totals = summarize(
-        scored,
-        [period],
-        posts="count(*)",
-        suspicious_posts=f"count_if({IS_SUSPICIOUS})",
-        high_posts=f"count_if({IS_HIGH})",
-        avg_risk="avg(risk_score)",
-    )
-    return derive(totals, {"suspicious_share": _SHARES["suspicious_share"]})
+    return summarize(scored, [period], **_TOTALS)
 
 
-def hourly_risk(scored: DataFrame) -> DataFrame:
+def hourly_risk(scored: Scored) -> DataFrame:
     """``risk_by_period`` for each UTC hour that has dated posts."""
-    return risk_by_period(scored.where("date_ts IS NOT NULL"), floor_instant("date_ts", HOUR).alias("hour_start"))
+    return tallied(scored, HOUR_TALLY).where("hour_start IS NOT NULL")
 
 
 def burst_baseline(hours: DataFrame) -> DataFrame:
