@@ -16,11 +16,20 @@ def sifted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     Keys too many to broadcast are hashed into a bitmap of 2 ** 27 bits, which is broadcast instead.
     It lets through one in a hundred of the other rows for every 1.3 million keys.
     """
+    return _through_sieve(rows, wanted, key, "left_semi")
+
+
+def sifted_out(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Exactly the rows that ``sifted`` leaves out, so none whose key is wanted."""
+    return _through_sieve(rows, wanted, key, "left_anti")
+
+
+def _through_sieve(rows: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFrame:
     keys = wanted.select(key)
     if fits_broadcast(keys):
-        return rows.join(keys, key, "left_semi")
+        return rows.join(keys, key, how)
     word = F.expr(f"pmod(shiftright(xxhash64({key}), 6), {_BITMAP_WORDS})")
     bit = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
     bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_marked = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(F.broadcast(bitmap), is_marked, "left_semi")
+    return rows.join(F.broadcast(bitmap), is_marked, how)
