@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lurescope.functions.ngrams import WHOLE_TEXT, FeatureSpans
+from lurescope.functions.times import SECOND
+from lurescope.operators.backtest import band_moves, compare_rule_books
 from lurescope.operators.batch import BatchOptions
 from lurescope.operators.history import score_history
 from lurescope.operators.live import METADATA
@@ -18,7 +21,8 @@ from lurescope.plans.csv_bundle import write_csv_bundle
 from lurescope.plans.publishing import publish_by_day
 from lurescope.plans.readiness import check_stored_model
 from lurescope.plans.refresh import merge_into_context
-from lurescope.plans.rescoring import merge_and_rescore
+from lurescope.plans.rescoring import export_current_scores, merge_and_rescore
+from lurescope.plans.retention import expire_posts
 from lurescope.plans.scoring_run import run_full_scoring
 from lurescope.reports.predictions import prediction_records
 from lurescope.reports.profile import dataset_profile
@@ -26,16 +30,21 @@ from lurescope.rulebook import RuleBook
 from lurescope.session import build_session
 from lurescope.sources import tables
 from lurescope.sources.context_store import load_baseline, load_context
+from lurescope.sources.releases import ALWAYS, Catalog
 from lurescope.sources.rules import read_rules, rules_from_toml, standard_rules, standard_scenarios
+from lurescope.sources.sinks import write_table
 from lurescope.streaming.messages import BurstAlerts, HourlyRisk, MessageVerdicts
-from lurescope.streaming.posts import AuthorBursts, NarrativeWindows
+from lurescope.streaming.narratives import NarrativeWindows
+from lurescope.streaming.posts import AuthorBursts
+from lurescope.streaming.releases import ReleasedVerdicts
 from lurescope.streaming.uploads import UploadDesk
 from lurescope.toolkit.frames import literal_table
+from lurescope.toolkit.scratch import scratch_scope
 
 Command = Callable[[SparkSession, RuleBook, argparse.Namespace], DataFrame | None]
 
 _CONTEXT_STREAMS = {"verdicts": MessageVerdicts, "hourly-risk": HourlyRisk, "uploads": UploadDesk}
-_STREAMS = (*_CONTEXT_STREAMS, "burst-alerts", "author-bursts", "narrative-windows")
+_STREAMS = (*_CONTEXT_STREAMS, "released-verdicts", "burst-alerts", "author-bursts", "narrative-windows")
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -83,6 +92,40 @@ def _rescore(spark: SparkSession, rules: RuleBook, options: argparse.Namespace)
     merge_and_rescore(posts, rules, options.output, load_no=options.load_no)
 
 
+def _export(spark: SparkSession, rules: RuleBook, options: argparse.Namespace) -> None:
+    """Rewrite a folder's scored_posts for all the posts that have been merged into it."""
+    export_current_scores(spark, options.output, rules)
+
+
+def _expire(spark: SparkSession, rules: RuleBook, options: argparse.Namespace) -> None:
+    """Remove for good the posts dated before an ISO 8601 instant, and judge the others without them."""
+    expire_posts(spark, options.output, options.before, rules)
+
+
+def _releases(spark: SparkSession, _rules: RuleBook, options: argparse.Namespace) -> DataFrame:
+    """List a folder's releases, after putting another one in force if asked to."""
+    catalog = Catalog(spark, options.context)
+    if options.switch_to is not None:
+        catalog.switch(options.switch_to, options.at)
+    timeline = {
+        "always" if since == ALWAYS else datetime.fromtimestamp(since / SECOND, UTC).isoformat(): number
+        for since, number in catalog.timeline.items()
+    }
+    overview = (catalog.in_force().number, catalog.numbers, timeline)
+    return literal_table(spark, [overview], "in_force int, loadable array<int>, timeline map<string, int>")
+
+
+def _backtest(spark: SparkSession, rules: RuleBook, options: argparse.Namespace) -> DataFrame:
+    """Score a history under the present and a candidate rule book, and write the verdicts that would move."""
+    posts, candidate = tables.read_posts(spark, options.posts), _load_rules(spark, options.candidate)
+    with scratch_scope(spark):
+        moved = write_table(compare_rule_books(posts, rules, candidate), options.output, "moved_verdicts")
+    return write_table(band_moves(moved), options.output, "band_moves").selectExpr(
+        "zeroifnull(sum(posts)) AS moved_posts",
+        "zeroifnull(sum(posts) FILTER (WHERE risk_band != previous_band)) AS posts_in_another_band",
+    )
+
+
 def _check(spark: SparkSession, rules: RuleBook, options: argparse.Namespace) -> DataFrame:
     """Score the readiness scenarios with a run's stored context and text model, and list those that fail."""
     scenarios = spark.read.parquet(options.scenarios) if options.scenarios else standard_scenarios(spark)
@@ -124,6 +167,7 @@ def _score_csv(spark: SparkSession, rules: RuleBook, options: argparse.Namespace
         options=BatchOptions(options.text_column, options.all_cells, defaults),
         separator=options.sep,
         no_header=options.no_header,
+        header_once=options.header_once,
         csv_details=options.csv_details,
     ).summary
 
@@ -143,10 +187,11 @@ def _stream(spark: SparkSession, rules: RuleBook, options: argparse.Namespace) -
     elif options.context is None:
         raise SystemExit(f"The {options.job} stream needs --context")
     elif options.job == "burst-alerts":
-        baseline = load_baseline(spark, options.context)
-        job = BurstAlerts(spark, options.output, rules, load_context(spark, options.context), baseline)
+        job = BurstAlerts(spark, options.output, rules, options.context, load_baseline(spark, options.context))
+    elif options.job == "released-verdicts":
+        job = ReleasedVerdicts(spark, options.output, rules, options.context, every_hours=options.release_hours)
     else:
-        job = _CONTEXT_STREAMS[options.job](spark, options.output, rules, load_context(spark, options.context))
+        job = _CONTEXT_STREAMS[options.job](spark, options.output, rules, options.context)
     feed = tables.read_feed(spark, options.feed, job.FEED_SCHEMA, files_per_batch=options.files_per_batch)
     job.start(feed, interval=options.interval).awaitTermination()
 
@@ -173,6 +218,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command("profile", _profile, "posts")
     command("refresh", _refresh, "posts", "context")
+    command("export", _export, "output")
+    command("expire", _expire, "before", "output")
+    command("backtest", _backtest, "posts", "candidate", "output")
     command("score-uploads", _score_uploads, "uploads", "output", "context")
 
     run = command("run", _run, "posts", "output")
@@ -187,6 +235,9 @@ def _parser() -> argparse.ArgumentParser:
 
     rescore = command("rescore", _rescore, "posts", "output")
     rescore.add_argument("--load-no", type=int, help="the number of this load in the log; default: the next")
+    releases = command("releases", _releases, "context")
+    releases.add_argument("--switch-to", type=int, help="the number of the release to put in force")
+    releases.add_argument("--at", help="the ISO 8601 instant from which that applies; default: at once")
     check = command("check", _check, "context")
     check.add_argument("--scenarios", help="a Parquet table of cases; default: the built-in ones")
     bundle = command("bundle", _bundle, "posts", "csv", "output")
@@ -201,6 +252,7 @@ def _parser() -> argparse.ArgumentParser:
     score_csv.add_argument("--text-column", help="the column to score, if its name does not give it away")
     score_csv.add_argument("--all-cells", action="store_true", help="score every cell that is not an id or metadata")
     score_csv.add_argument("--no-header", action="store_true", help="the first line is data")
+    score_csv.add_argument("--header-once", action="store_true", help="only the first part of a folder has the header")
     score_csv.add_argument("--csv-details", action="store_true", help="also write the detailed predictions as CSV")
     score_csv.add_argument("--sep", default=",", help="the field separator, or 'auto'")
     for subparser in (score_text, score_csv):
@@ -208,7 +260,8 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(f"--{field.replace('_', '-')}", help="for texts that have none of their own")
 
     stream = command("stream", _stream, "job", "feed", "output")
-    stream.add_argument("--context", help="the stored context, for the jobs that score")
+    stream.add_argument("--context", help="for the jobs that score: the folder whose release in force they use")
+    stream.add_argument("--release-hours", type=int, default=24, help="how often released-verdicts publishes a release")
     stream.add_argument("--interval", help="such as '1 minute'; default: stop when the input runs out")
     stream.add_argument("--files-per-batch", type=int, help="the most files that one micro-batch takes")
     return parser

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ SECOND = 1_000_000
 HOUR = 3600 * SECOND
 DAY = 24 * HOUR
 
+# A moment that a caller names: ISO 8601 text, a ``datetime``, or microseconds since 1970.
+Instant = str | datetime | int
+
 _DAY = r"\d{4}-\d\d-\d\d"
 _SECONDS = r":\d\d(?:\.\d+)?"
 _ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
@@ -20,6 +25,14 @@ _COMPLETE = rf"^{_DAY}[T ]\d\d:\d\d{_SECONDS}(?:{_ZONE})\z"
 _PARTIAL = rf"^({_DAY})(?:([T ]\d\d:\d\d)({_SECONDS})?({_ZONE})?)?\z"
 
 
+def to_micros(instant: Instant) -> int:
+    """An instant as microseconds since 1970; one without a zone is in UTC."""
+    if isinstance(instant, int):
+        return instant
+    moment = datetime.fromisoformat(instant) if isinstance(instant, str) else instant
+    return (moment - datetime(1970, 1, 1, tzinfo=moment.tzinfo and UTC)) // timedelta(microseconds=1)
+
+
 def parse_instant(date: Column | str) -> Column:
     """Read an ISO 8601 date with optional time, fraction and zone; null for anything else.
 

@@ -38,7 +38,6 @@ FULL_COUNTS = {
     "author_language_nunique_full": "languages",
 }
 SCORED_VARIETIES = ("themes", "text_signatures", "keyword_signatures")
-AUTHOR_FACTS = ("post_id", "author_hash", "date_ts", *VARIETIES.values())
 
 PARTS = {
     "author_volume_risk": Signal(0.35, "(author_post_count_full - usual_posts) / (extreme_posts - usual_posts)"),
@@ -180,10 +179,19 @@ def score_authors(activity: DataFrame, full_counts: DataFrame | None = None, *,
         joined = activity.join(full_counts, "author_hash", "left")
         sized = joined.withColumn("author_post_count_full", F.coalesce("author_post_count_full", "post_count"))
     authors = stage(sized)
+    percentile = "percentile" if exact else "percentile_approx"
+    return rate_authors(authors, *volume_percentiles(authors, f"{percentile}(author_post_count_full, {{}})"))
+
 
+def volume_percentiles(volumes: DataFrame, percentile: str) -> tuple[float, float]:
+    """The 75th and 95th percentile of post counts, by an aggregate formula with a gap for the shares."""
     # The exact percentile keeps one counter per distinct post count: under sqrt(2 * posts) of them.
-    percentile = "percentile" if exact else "percentile_approx"
-    q75, q95 = authors.selectExpr(f"{percentile}(author_post_count_full, array(0.75, 0.95))").collect()[0][0] or (0, 0)
+    q75, q95 = volumes.selectExpr(percentile.format("array(0.75, 0.95)")).collect()[0][0] or (0, 0)
+    return q75, q95
+
+
+def rate_authors(authors: DataFrame, q75: float, q95: float) -> DataFrame:
+    """``score_authors`` by given percentiles, for activity that has its ``author_post_count_full``."""
     risk = weighted_sum({name: part.weight for name, part in PARTS.items()})
     usual = max(q75, 1)
     return derive(

@@ -33,6 +33,8 @@ IS_CREDIBLE = at_least("cluster_confidence_score", 0.80)
 IS_CONFIDENT = f"{IS_CREDIBLE} AND {at_least('coordination_risk', 0.65)}"
 
 _PLAUSIBLE = f"cluster_size >= {MIN_POSTS} AND signature_term_count >= {MIN_TERMS} AND window_hours <= {WINDOW_HOURS}"
+IS_COORDINATED = f"{_PLAUSIBLE} AND authors >= {MIN_AUTHORS}"
+
 _EXAMPLE_LENGTH = 220
 
 _SIGNALS = {
@@ -66,13 +68,13 @@ def known_author() -> Column:
 
 def narrative_sizes(posts: DataFrame) -> DataFrame:
     """Size and time span of every narrative that is not weak; cheap, as nothing distinct is counted."""
-    return combine_sizes(_as_sizes(posts))
+    return combine_sizes(as_sizes(posts))
 
 
 def narrative_profiles(posts: DataFrame, varieties: Sequence[str] = tuple(VARIETIES)) -> DataFrame:
     """``narrative_sizes`` with the exact distinct counts named in ``varieties``."""
     counts = {name: f"count(DISTINCT {VARIETIES[name]})" for name in varieties}
-    return combine_sizes(_as_sizes(posts).withColumn("known_author", known_author()), **counts)
+    return combine_sizes(as_sizes(posts).withColumn("known_author", known_author()), **counts)
 
 
 def combine_sizes(sizes: DataFrame, **measures: str) -> DataFrame:
@@ -151,6 +153,7 @@ def with_example_text(groups: DataFrame, posts: DataFrame) -> DataFrame:
     return groups.join(sifted(texts, groups, "first_post_id").select("first_post_id", example_text()), "first_post_id")
 
 
-def _as_sizes(posts: DataFrame) -> DataFrame:
+def as_sizes(posts: DataFrame) -> DataFrame:
+    """Each post whose narrative is not weak, as a row for ``combine_sizes``."""
     alone = {"cluster_size": "1L", "first_seen": "date_ts", "last_seen": "date_ts", "first_post_id": "post_id"}
     return derive(posts.where("NOT is_weak"), alone)

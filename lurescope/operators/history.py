@@ -29,6 +29,10 @@ from lurescope.toolkit.scratch import stage
 _MIN_FULL_POSTS = 5
 _LOW_OVERALL_RISK = 0.35
 
+# All that a post's scores and reasons take from the context's row for its author, and for its narrative.
+AUTHOR_EVIDENCE = ("author_risk", "author_reasons", f"post_count >= {authors.MIN_POSTS} AS counts")
+CLUSTER_EVIDENCE = ("coordination_risk", "coordination_reasons")
+
 
 @dataclass(frozen=True)
 class ScoredHistory:
@@ -71,8 +75,15 @@ def judge_posts(facts: DataFrame, context: ScoringContext, rules: RuleBook) -> D
     """Give stored, assessed posts their verdict by a context. Of an ``original_text`` only the preview is kept."""
     if "original_text" in facts.columns:
         facts = facts.withColumn("original_text_preview", text_preview("original_text")).drop("original_text")
+    slim = derive(facts, {"has_text_signature": "text_signature != ''"}).drop("text_signature", "keyword_signature")
+    is_strong = has_any_reason("reason_codes", rules.strong_reasons)
+    return derive(weigh_evidence(slim, context), {"has_strong_reason": is_strong})
+
+
+def weigh_evidence(posts: DataFrame, context: ScoringContext) -> DataFrame:
+    """Add the scores and reason codes to stored posts that have their keys, content risk and content reasons."""
     evidence = lookup(
-        derive(facts, {"has_text_signature": "text_signature != ''"}).drop("text_signature", "keyword_signature"),
+        posts,
         ["post_id"],
         author_hash=context.authors.selectExpr(
             "author_hash", "post_count AS author_post_count", "author_post_count_full", "author_risk", "author_reasons"
@@ -104,8 +115,5 @@ def judge_posts(facts: DataFrame, context: ScoringContext, rules: RuleBook) -> D
     )
     low_despite_reasons = f"NOT {at_least('risk_score', _LOW_OVERALL_RISK)} AND content_reasons != 'LOW_CONTENT_RISK'"
     overall = codes_where({"LOW_OVERALL_RISK": low_despite_reasons})
-    return derive(
-        scored,
-        {"reason_codes": leading_reasons("content_reasons", "author_reasons", "coordination_reasons", overall)},
-        {"has_strong_reason": has_any_reason("reason_codes", rules.strong_reasons)},
-    )
+    reasons = leading_reasons("content_reasons", "author_reasons", "coordination_reasons", overall)
+    return derive(scored, {"reason_codes": reasons})

@@ -1,9 +1,9 @@
 """Keeping a full run's scores current load by load, with a log of every change of band.
 
-New posts change what is known of authors and narratives, and so the scores of earlier posts. Those
-are judged again from the ledger, which holds their content scores, without analysing any text twice.
-A load's log is written before the scores that it compares with are replaced, and both are noted in
-the ledger, so a repeated or interrupted merge loses and doubles nothing.
+New posts change what is known of authors and narratives, and so the scores of earlier posts. A merge
+lists the authors and clusters whose evidence has changed, and only their posts are judged again. The
+score table holds all that this takes, so no earlier text is read and no two large tables are joined.
+The ledger, context, scores and log of a load are one release: they appear together or not at all.
 """
 
 from __future__ import annotations
@@ -11,87 +11,129 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from lurescope.functions.formula import derive
 from lurescope.operators.content import assess_content
 from lurescope.operators.context import CONTENT_COLUMNS, FACT_COLUMNS
-from lurescope.operators.history import judge_posts
-from lurescope.plans.refresh import open_for_merging, record_new_posts, update_context
+from lurescope.operators.history import ScoredHistory, judge_posts, weigh_evidence
+from lurescope.plans.refresh import CHANGED_AUTHORS, CHANGED_CLUSTERS, KEEPS_SCORES, record_new_posts, update_context
 from lurescope.plans.scoring_run import SCORED_POSTS
 from lurescope.reports.examples import EXPORT_COLUMNS, analyst_export
 from lurescope.rulebook import RuleBook
-from lurescope.sources.context_store import load_context
-from lurescope.sources.ledger import Ledger
-from lurescope.sources.sinks import read_table
-from lurescope.toolkit.frames import empty_table, union_all
+from lurescope.sources import ledger
+from lurescope.sources.context_store import context_of
+from lurescope.sources.layers import GrowingTable, KeyedTable
+from lurescope.sources.releases import Catalog, Draft, Release, drafting
+from lurescope.sources.sinks import write_table
+from lurescope.toolkit.frames import union_all
+from lurescope.toolkit.parallel import run_together
 from lurescope.toolkit.scratch import scratch_scope, stage
 
-BAND_CHANGES = "band_changes"
-
-_PREVIOUS_SCHEMA = "post_id bigint, previous_risk double, previous_band string"
-_LOG_SCHEMA = (
-    "post_id bigint, load_no int, previous_risk double, previous_band string, risk_score double, risk_band string"
+SCORES = KeyedTable(
+    "current_scores",
+    "post_id bigint, date_ts timestamp, author_hash string, narrative_signature string, content_reasons string, "
+    "content_risk double, author_risk double, coordination_risk double, risk_score double, organic_score double, "
+    "risk_band string, label string, reason_codes string",
+    "post_id",
+)
+BAND_CHANGES = GrowingTable(
+    "band_changes",
+    "post_id bigint, load_no int, previous_risk double, previous_band string, risk_score double, risk_band string",
 )
 
+# The columns of a score that no later post can change.
+_OWN = ("post_id", "date_ts", "author_hash", "narrative_signature", "content_reasons", "content_risk")
+_VERDICT = "struct(author_risk, coordination_risk, risk_score, risk_band, reason_codes)"
+
 
 def merge_and_rescore(posts: DataFrame, rules: RuleBook, folder: str, *, load_no: int | None = None) -> None:
     """Merge one load of posts into the folder of a full run or an earlier merge, or start one there.
 
-    Afterwards the context and ``scored_posts`` are those of all posts so far; the reports and the
-    text model are left as they were. The log gets the new posts and the earlier ones that changed
-    band, under ``load_no``. By default that counts the loads that brought posts, from 0 for the build.
+    Afterwards the context and ``read_scores`` are those of all posts so far; the reports and the text
+    model are left as they were. The log gets the new posts and the earlier ones that changed band,
+    under ``load_no``. By default that counts the loads that brought posts, from 0 for the build. The
+    posts of a full run or a plain refresh enter the log, under their own load, when they are first scored here.
     """
-    ledger = open_for_merging(posts.sparkSession, folder)
-    with scratch_scope(posts.sparkSession):
-        _catch_up(ledger, rules)
-        record_new_posts(ledger, posts, partial(assess_content, rules=rules), load_no)
-        _catch_up(ledger, rules)
+    spark = posts.sparkSession
+    with scratch_scope(spark):
+        with drafting(spark, folder) as draft:
+            catch_up(draft, rules)
+        with drafting(spark, folder) as draft:
+            record_new_posts(draft, posts, partial(assess_content, rules=rules), load_no)
+            catch_up(draft, rules)
+
+
+def read_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each post once, with its scores and reasons after the last ``merge_and_rescore`` or expiry."""
+    release = Catalog(spark, folder).in_force()
+    if not SCORES.is_in(release):
+        raise FileNotFoundError(f"{folder} has had no load rescored; a full run's own scores are in {SCORED_POSTS}")
+    return SCORES.read(release)
 
 
 def read_band_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The log since the last full run: a row for each post's arrival, and one for each later change of its band."""
-    ledger = Ledger(spark, folder)
-    parts = [f"{BAND_CHANGES}/{entry}" for entry in range(len(ledger))]
-    written = [f"{folder}/{part}" for part in parts if ledger.reflected_in(part)]
-    return spark.read.schema(_LOG_SCHEMA).parquet(*written) if written else empty_table(spark, _LOG_SCHEMA)
-
-
-def _catch_up(ledger: Ledger, rules: RuleBook) -> None:
-    """Do whatever the ledger's last entry still lacks: context, log and scores."""
-    scored_entries = ledger.reflected_in(SCORED_POSTS)
-    stored = read_table(ledger.spark, ledger.folder, SCORED_POSTS) if scored_entries else None
-    if stored is not None:
-        # A full run writes no log, so its posts are entered before their scores are first replaced.
-        _log_once(ledger, scored_entries - 1, None, stored)
-    if scored_entries < len(ledger):
-        update_context(ledger)
-        scores = _rescored(ledger, rules)
-        _log_once(ledger, len(ledger) - 1, stored, scores)
-        ledger.store(analyst_export(scores), SCORED_POSTS)
-
-
-def _log_once(ledger: Ledger, entry: int, before: DataFrame | None, after: DataFrame) -> None:
-    part = f"{BAND_CHANGES}/{entry}"
-    if not ledger.reflected_in(part):
-        ledger.store(_changes(before, after, ledger.entries[entry].load_no), part)
-
-
-def _rescored(ledger: Ledger, rules: RuleBook) -> DataFrame:
-    """All posts judged by the stored context. Those that a plain refresh has recorded lack a content score."""
-    columns = [*FACT_COLUMNS, *CONTENT_COLUMNS, *EXPORT_COLUMNS]
-    parts = []
-    if assessed := [number for number, entry in enumerate(ledger.entries) if entry.assessed]:
-        parts.append(ledger.facts(assessed).select(*columns))
-    if others := [number for number, entry in enumerate(ledger.entries) if not entry.assessed]:
-        parts.append(stage(assess_content(ledger.facts(others), rules).select(*columns)))
-    return stage(judge_posts(union_all(parts), load_context(ledger.spark, ledger.folder), rules))
-
-
-def _changes(before: DataFrame | None, after: DataFrame, load_no: int) -> DataFrame:
-    if before is None:
-        previous = empty_table(after.sparkSession, _PREVIOUS_SCHEMA)
-    else:
-        previous = before.selectExpr("post_id", "risk_score AS previous_risk", "risk_band AS previous_band")
-    changed = after.join(previous, "post_id", "left").where("NOT risk_band <=> previous_band")
-    return changed.selectExpr(
-        "post_id", f"int({load_no}) AS load_no", "previous_risk", "previous_band", "risk_score", "risk_band"
+    return BAND_CHANGES.read(Catalog(spark, folder).in_force())
+
+
+def export_current_scores(spark: SparkSession, folder: str, rules: RuleBook) -> DataFrame:
+    """Rewrite the analyst's table ``scored_posts`` for all posts so far. Unlike a load, this sorts the whole history."""
+    with scratch_scope(spark):
+        history = stored_history(Catalog(spark, folder).in_force(), rules)
+        return write_table(analyst_export(history.posts), folder, SCORED_POSTS)
+
+
+def stored_history(release: Release, rules: RuleBook) -> ScoredHistory:
+    """All posts of a release's ledger, judged by its context, as the reports take them."""
+    if ledger.LEDGER not in release.parts:
+        raise FileNotFoundError(f"{release.folder} keeps no posts; a full run on all posts, or a merge, stores them")
+    facts, context = _assessed(release.scan(ledger.LEDGER), rules), context_of(release)
+    judged = judge_posts(facts.select(*FACT_COLUMNS, *CONTENT_COLUMNS, *EXPORT_COLUMNS), context, rules)
+    return ScoredHistory(facts, judged, context, rules).stored()
+
+
+def catch_up(draft: Draft, rules: RuleBook) -> None:
+    """Bring the context, the scores and the log up to the ledger's last delivery."""
+    arrivals = ledger.unread_deliveries(draft, SCORES.name)
+    if arrivals is None:
+        return
+    arrivals, _ = run_together(draft.spark, lambda: _assessed(arrivals, rules), lambda: update_context(draft))
+    affected = SCORES.search(draft, CHANGED_AUTHORS.read(draft), CHANGED_CLUSTERS.read(draft))
+    earlier = affected.selectExpr(*_OWN, f"int({ledger.last_load(draft)}) AS load_no", f"{_VERDICT} AS previous")
+    judged = weigh_evidence(stage(union_all([earlier, arrivals.select(*_OWN, "load_no")])), context_of(draft))
+    outcome = derive(judged, {"previous_risk": "previous.risk_score", "previous_band": "previous.risk_band"})
+    columns = dict.fromkeys([*_columns(SCORES), *_columns(BAND_CHANGES)])
+    changed = stage(outcome.where(f"NOT previous <=> {_VERDICT}").select(*columns))
+    in_other_band = changed.where("NOT risk_band <=> previous_band")
+    run_together(
+        draft.spark,
+        lambda: SCORES.add(draft, changed.select(*_columns(SCORES))),
+        lambda: BAND_CHANGES.add(draft, in_other_band.select(*_columns(BAND_CHANGES))),
     )
+    _mark_as_judged(draft)
+    ledger.mark_as_read(draft, SCORES.name)
+
+
+def rejudge(draft: Draft, scores: DataFrame) -> None:
+    """Replace the score table with these stored rows of it, all judged again by the draft's context."""
+    draft.put(SCORES.name, weigh_evidence(scores.select(*_OWN), context_of(draft)).select(*_columns(SCORES)))
+    _mark_as_judged(draft)
+
+
+def _mark_as_judged(draft: Draft) -> None:
+    draft.drop(CHANGED_AUTHORS.name, CHANGED_CLUSTERS.name)
+    draft.notes[KEEPS_SCORES] = True
+
+
+def _assessed(facts: DataFrame, rules: RuleBook) -> DataFrame:
+    """Ledger rows with their content scores; a plain refresh records posts without any."""
+    lacking = facts.where("content_risk IS NULL")
+    if lacking.isEmpty():
+        return facts
+    completed = stage(assess_content(lacking.drop(*CONTENT_COLUMNS), rules).select(*facts.columns))
+    return facts.where("content_risk IS NOT NULL").unionByName(completed)
+
+
+def _columns(table: GrowingTable) -> list[str]:
+    return StructType.fromDDL(table.schema).names

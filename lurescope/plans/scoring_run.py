@@ -16,11 +16,13 @@ from lurescope.operators.history import ScoredHistory, score_history
 from lurescope.operators.text_model import TrainingOptions, pseudo_labels, train_model
 from lurescope.operators.verdict import HIGH_THRESHOLD, REVIEW_THRESHOLD
 from lurescope.reports import contributions, evidence, examples, segments, timeline
+from lurescope.reports.tallies import SharedPass
 from lurescope.rulebook import RuleBook
-from lurescope.sources.context_store import BASELINE, save_context, save_training
-from lurescope.sources.ledger import Ledger
-from lurescope.sources.sinks import finite, write_csv, write_json, write_table
+from lurescope.sources.context_store import BASELINE, put_context, put_training, save_context
+from lurescope.sources.releases import Draft, drafting
+from lurescope.sources.sinks import finite, is_complete, write_csv, write_json, write_table
 from lurescope.sources.tables import SCENARIOS_SCHEMA, has_own_ids, read_posts
+from lurescope.toolkit.files import exists
 from lurescope.toolkit.frames import empty_table, side_by_side
 from lurescope.toolkit.parallel import run_together, side_jobs
 from lurescope.toolkit.sampling import DEFAULT_SEED, draw
@@ -39,6 +41,15 @@ _SUMMARIZED_REPORTS = (
     "top_clusters",
     "top_risk_authors",
 )
+_SHARED_TALLIES = (
+    segments.SEGMENT_TALLY,
+    timeline.HOUR_TALLY,
+    evidence.BACKING_TALLY,
+    evidence.TRIGGER_TALLY,
+    evidence.histogram_tally(),
+    contributions.CONTENT_TALLY,
+    contributions.COMPONENT_TALLY,
+)
 
 
 def run_full_scoring(
@@ -58,8 +69,9 @@ def run_full_scoring(
     Every post is scored unless ``sample_size`` is given. ``scenarios`` are the cases of the readiness
     check. The scores and reports are Parquet tables, with copies under ``csv/`` if asked for. The
     folder can afterwards serve as the context of batch and stream jobs and, unless the run was on a
-    sample or on posts without ids, take later posts. A rerun replaces its outputs. Returns the
-    summary as read back from the folder.
+    sample or on posts without ids, take later posts. A rerun replaces its outputs; jobs that are
+    using the folder get the new context and model together, once the reports are written. Returns
+    the summary as read back from the folder.
     """
     keep = (*contributions.CONTENT_COLUMNS, *examples.EXPORT_COLUMNS, "psychological_triggers")
     cases = empty_table(spark, SCENARIOS_SCHEMA) if scenarios is None else scenarios
@@ -68,20 +80,19 @@ def run_full_scoring(
         # Positions would collide with the ids of later posts, which a merge would then take for known ones.
         takes_merges = sample_size is None and has_own_ids(spark, posts_path)
         context = analysed.context if takes_merges else replace(analysed.context, facts=None)
-        with side_jobs(spark) as start:
+        with drafting(spark, output_folder) as draft, side_jobs(spark) as start:
             # These two need only the context, so they do not wait for the posts' verdicts.
             check = partial(evidence.readiness_check, cases, rules, context)
             readiness = start(lambda: write_table(check(), output_folder, _READINESS))
-            start(lambda: save_context(context, output_folder))
+            start(lambda: put_context(draft, context))
             history = analysed.stored()
             export = examples.analyst_export(history.posts)
-            model_metadata = start(lambda: train_and_store_model(history, output_folder, training))
+            model_metadata = start(lambda: train_into(draft, history, training))
             start(lambda: write_table(export, output_folder, SCORED_POSTS))
-            details = start(lambda: _write_details(history, output_folder))
+            ranking = start(lambda: write_table(segments.risk_segments(history.posts), output_folder, "risk_segments"))
+            quotations = start(lambda: _write_quotations(history, output_folder))
             overviews = _write_overviews(history, readiness, output_folder)
-        reports = {_READINESS: readiness.result(), **overviews, **details.result()}
-        if takes_merges:
-            Ledger(spark, output_folder).certify(SCORED_POSTS)
+        reports = {_READINESS: readiness.result(), "risk_segments": ranking.result()} | overviews | quotations.result()
         if csv_reports:
             write_csv(export, f"{output_folder}/csv", SCORED_POSTS)
             _copy_as_csv(spark, reports, f"{output_folder}/csv")
@@ -117,12 +128,35 @@ def run_sampled_scoring(
         return stored
 
 
-def train_and_store_model(
-    history: ScoredHistory, folder: str, options: TrainingOptions = TrainingOptions()
-) -> DataFrame:
-    """Train the text model on a scored history, store it, and return the stored metadata."""
+def train_into(draft: Draft, history: ScoredHistory, options: TrainingOptions = TrainingOptions()) -> DataFrame:
+    """Train the text model on a scored history, put it in a draft, and return its stored metadata."""
     training = train_model(pseudo_labels(history.posts), history.source, history.rules.lexicon, options)
-    return save_training(training, folder)
+    return put_training(draft, training)
+
+
+def store_context_and_model(history: ScoredHistory, folder: str, options: TrainingOptions = TrainingOptions()) -> None:
+    """Publish a history's context and a text model trained on it as one release."""
+    with drafting(history.posts.sparkSession, folder) as draft:
+        context, model = partial(put_context, draft, history.context), partial(train_into, draft, history, options)
+        run_together(draft.spark, context, model)
+
+
+def rewrite_quotations(history: ScoredHistory, folder: str) -> None:
+    """Write again, from another history, those outputs of a full run that show single posts, texts or authors."""
+    spark, export = history.posts.sparkSession, examples.analyst_export(history.posts)
+    reports, _ = run_together(
+        spark, lambda: _write_quotations(history, folder), lambda: write_table(export, folder, SCORED_POSTS)
+    )
+    leaders = segments.dashboard_leaders(stage(segments.segment_tallies(history.posts)), history.context.authors)
+    reports |= _write_all(spark, folder, dashboard_leaders=lambda: leaders)
+    if exists(spark, f"{folder}/csv/{SCORED_POSTS}"):
+        write_csv(export, f"{folder}/csv", SCORED_POSTS)
+        _copy_as_csv(spark, reports, f"{folder}/csv")
+    if is_complete(spark, folder, RUN_SUMMARY):
+        shown = [name for name in _SUMMARIZED_REPORTS if name in reports]
+        figures = stage(spark.read.json(f"{folder}/{RUN_SUMMARY}").drop(*shown))
+        heads = (_first_rows(_in_reading_order(name, reports[name]), name) for name in shown)
+        write_json(side_by_side(figures, *heads), folder, RUN_SUMMARY)
 
 
 def _score(
@@ -143,48 +177,43 @@ def _score(
 
 
 def _write_overviews(history: ScoredHistory, readiness: Future[DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Condense the posts by segment and by hour, then write the reports that need no more than that."""
-    scored = history.posts
-    condensed = _write_all(
-        scored.sparkSession,
-        folder,
-        segment_tallies=lambda: segments.segment_tallies(scored),
-        hourly_risk=lambda: timeline.hourly_risk(scored),
-    )
-    tallies, hours = condensed.values()
-    return condensed | _write_all(
-        scored.sparkSession,
+    """Write all the reports that only count and sum, from a single pass over the posts."""
+    spark, rules = history.posts.sparkSession, history.rules
+    scored = SharedPass(history.posts, *_SHARED_TALLIES)
+    tallies, hours = segments.segment_tallies(scored), timeline.hourly_risk(scored)
+    return _write_all(
+        spark,
         folder,
-        evidence_scorecard=lambda: evidence.evidence_scorecard(history, tallies, readiness.result()),
+        evidence_scorecard=lambda: evidence.evidence_scorecard(history, tallies, readiness.result(), scored),
         dashboard_leaders=lambda: segments.dashboard_leaders(tallies, history.context.authors),
         risk_heatmap=lambda: segments.risk_heatmap(tallies),
         risk_map=lambda: segments.risk_map(tallies),
         language_risk_share=lambda: segments.language_risk_share(tallies),
         platform_risk_index=lambda: segments.platform_risk_index(tallies),
         campaign_burst_hours=lambda: timeline.campaign_burst_hours(hours),
+        content_contributions=lambda: contributions.content_contributions(scored),
+        component_contributions=lambda: contributions.component_contributions(scored),
+        components_by_band=lambda: contributions.components_by_band(scored),
+        risk_funnel=lambda: evidence.risk_funnel(scored),
+        risk_histogram=lambda: evidence.risk_histogram(scored),
+        reason_breakdown=lambda: evidence.reason_breakdown(scored),
+        trigger_coverage=lambda: evidence.trigger_coverage(scored, rules),
+        evidence_quality=lambda: evidence.evidence_quality(scored, rules),
+        segment_tallies=lambda: tallies,
+        hourly_risk=lambda: hours,
         **{BASELINE: lambda: timeline.burst_baseline(hours)},
     )
 
 
-def _write_details(history: ScoredHistory, folder: str) -> dict[str, DataFrame]:
-    """Write the reports that each read a few columns of all posts."""
-    scored, rules = history.posts, history.rules
+def _write_quotations(history: ScoredHistory, folder: str) -> dict[str, DataFrame]:
+    """Write the reports that pick single posts, authors or clusters, and quote a text for each."""
     return _write_all(
-        scored.sparkSession,
+        history.posts.sparkSession,
         folder,
         case_studies=lambda: examples.case_studies(history),
         top_risk_authors=lambda: examples.top_risk_authors(history),
-        risk_segments=lambda: segments.risk_segments(scored),
         presentation_examples=lambda: examples.presentation_examples(history),
         top_clusters=lambda: examples.top_clusters(history.context.clusters, history.source),
-        content_contributions=lambda: contributions.content_contributions(scored),
-        component_contributions=lambda: contributions.component_contributions(scored),
-        components_by_band=lambda: contributions.components_by_band(scored),
-        risk_funnel=lambda: evidence.risk_funnel(scored),
-        risk_histogram=lambda: evidence.risk_histogram(scored),
-        reason_breakdown=lambda: evidence.reason_breakdown(scored),
-        trigger_coverage=lambda: evidence.trigger_coverage(scored, rules),
-        evidence_quality=lambda: evidence.evidence_quality(scored, rules),
     )
 
 

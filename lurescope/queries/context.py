@@ -10,16 +10,17 @@ from lurescope.operators.authors import FULL_COUNTS, raw_author_counts
 from lurescope.operators.context import build_context
 from lurescope.plans.readiness import check_stored_model
 from lurescope.plans.refresh import merge_into_context
-from lurescope.plans.scoring_run import train_and_store_model
+from lurescope.plans.scoring_run import store_context_and_model
 from lurescope.queries import inputs
 from lurescope.queries.authors import author_risk_scores
 from lurescope.queries.scoring import sample_posts
 from lurescope.reports import evidence
-from lurescope.sources.context_store import AUTHORS, CLUSTERS, load_context, save_context
+from lurescope.sources.context_store import AUTHOR_TABLE, AUTHORS, CLUSTER_TABLE, CLUSTERS, load_context, save_context
+from lurescope.sources.layers import KeyedTable
+from lurescope.sources.releases import Catalog
 from lurescope.sources.rules import read_lexicon
-from lurescope.sources.sinks import read_table
 from lurescope.toolkit.parallel import run_together
-from lurescope.toolkit.scratch import scratch_path, scratch_scope, stage
+from lurescope.toolkit.scratch import scratch_path, scratch_scope
 
 DEFAULT_CUT_OFF = "2025-03-12T00:00:00Z"
 
@@ -44,9 +45,7 @@ def readiness_check_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark)
     with scratch_scope(spark):
         history = inputs.history(spark, data_dir)
-        run_together(
-            spark, lambda: train_and_store_model(history, folder), lambda: save_context(history.context, folder)
-        )
+        store_context_and_model(history, folder)
     return check_stored_model(inputs.table(spark, data_dir, "readiness_cases"), history.rules, folder)
 
 
@@ -71,7 +70,7 @@ def audit_sampled_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_author_context(spark: SparkSession, data_dir: str, cut_off: str = DEFAULT_CUT_OFF) -> DataFrame:
     """How each author's risk moves when the posts from ``cut_off`` on are merged into the context."""
-    before, after = _before_and_after(spark, data_dir, AUTHORS, cut_off)
+    before, after = _before_and_after(spark, data_dir, AUTHOR_TABLE, cut_off)
     previous = before.selectExpr("author_hash", "post_count AS previous_posts", "author_risk AS previous_risk")
     return after.join(previous, "author_hash", "left").selectExpr(
         "author_hash",
@@ -85,7 +84,7 @@ def refresh_author_context(spark: SparkSession, data_dir: str, cut_off: str = DE
 
 def refresh_cluster_context(spark: SparkSession, data_dir: str, cut_off: str = DEFAULT_CUT_OFF) -> DataFrame:
     """Which clusters appear, grow or lapse when the posts from ``cut_off`` on are merged into the context."""
-    before, after = _before_and_after(spark, data_dir, CLUSTERS, cut_off)
+    before, after = _before_and_after(spark, data_dir, CLUSTER_TABLE, cut_off)
     previous = before.selectExpr(
         "narrative_signature", "cluster_size AS previous_size", "coordination_risk AS previous_risk"
     )
@@ -100,11 +99,12 @@ def refresh_cluster_context(spark: SparkSession, data_dir: str, cut_off: str = D
     )
 
 
-def _before_and_after(spark: SparkSession, data_dir: str, table: str, cut_off: str) -> tuple[DataFrame, DataFrame]:
+def _before_and_after(spark: SparkSession, data_dir: str, table: KeyedTable, cut_off: str) -> list[DataFrame]:
     """A context table as stored from the posts dated before the cut-off, and after merging in the rest."""
     posts, lexicon, folder = inputs.table(spark, data_dir, "posts"), read_lexicon(spark, data_dir), scratch_path(spark)
     is_history = (parse_instant("date") < F.lit(cut_off).cast("timestamp")).eqNullSafe(True)
-    merge_into_context(posts.where(is_history), lexicon, folder, tables=[table])
-    before = stage(read_table(spark, folder, table))
-    merge_into_context(posts.where(~is_history), lexicon, folder, tables=[table])
-    return before, read_table(spark, folder, table)
+    versions = []
+    for delivery in (is_history, ~is_history):
+        merge_into_context(posts.where(delivery), lexicon, folder, tables=[table.name])
+        versions.append(table.read(Catalog(spark, folder).in_force()))
+    return versions

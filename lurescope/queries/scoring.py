@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurescope.functions.times import parse_instant
+from lurescope.operators.backtest import compare_rule_books
 from lurescope.operators.history import score_history
 from lurescope.operators.verdict import SCORE_COLUMNS
 from lurescope.plans.publishing import publish_by_day
-from lurescope.plans.rescoring import merge_and_rescore, read_band_changes
+from lurescope.plans.rescoring import merge_and_rescore, read_band_changes, read_scores
+from lurescope.plans.retention import expire_posts
 from lurescope.plans.scoring_run import SCORED_POSTS, run_full_scoring, run_sampled_scoring
 from lurescope.queries import inputs
 from lurescope.reports.examples import EXPORT_COLUMNS, analyst_export
@@ -19,10 +22,11 @@ from lurescope.reports.timeline import risk_by_period
 from lurescope.sources.rules import read_rules
 from lurescope.sources.sinks import write_table
 from lurescope.toolkit.sampling import draw
-from lurescope.toolkit.scratch import scratch_path
+from lurescope.toolkit.scratch import scratch_path, stage
 
 SAMPLE_PERCENT = 4
 LOAD_CUT_OFFS = ("2025-03-15T12:00:00Z", "2025-03-16T12:00:00Z")
+RETENTION_CUT_OFF = "2025-03-08T00:00:00Z"
 
 
 def score_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +86,30 @@ def nightly_rescore(spark: SparkSession, data_dir: str, cut_offs: Sequence[str]
     return read_band_changes(spark, folder)
 
 
+def expire_old_posts(spark: SparkSession, data_dir: str, cut_off: str = RETENTION_CUT_OFF) -> DataFrame:
+    """Store all scores, let the posts before ``cut_off`` expire, and show each post's verdict before and after."""
+    rules, folder = read_rules(spark, data_dir), scratch_path(spark)
+    merge_and_rescore(inputs.table(spark, data_dir, "posts"), rules, folder)
+    verdicts = ("post_id", "risk_score AS previous_risk", "risk_band AS previous_band")
+    before = stage(read_scores(spark, folder).selectExpr(*verdicts))
+    expire_posts(spark, folder, cut_off, rules)
+    scores = ("previous_risk", "previous_band", "author_risk", "coordination_risk", "risk_score", "risk_band")
+    compared = before.join(read_scores(spark, folder), "post_id", "left")
+    return compared.selectExpr("post_id", "risk_score IS NULL AS expired", *scores)
+
+
+def backtest_rule_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdicts that moved when the rule book gained its stopwords, weak terms and psychological triggers."""
+    rules = read_rules(spark, data_dir)
+    triggers = {group.group_name for group in rules.triggers}
+    older = replace(
+        rules,
+        lexicon=rules.lexicon._replace(stopword=(), weak=()),
+        patterns=tuple(pattern for pattern in rules.patterns if pattern.group_name not in triggers),
+    )
+    return compare_rule_books(inputs.table(spark, data_dir, "posts"), older, rules)
+
+
 def sample_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable, uniform sample of ``SAMPLE_PERCENT`` of the posts."""
     posts = inputs.table(spark, data_dir, "posts")

@@ -2,6 +2,7 @@
 
 Each ``<name>.sql`` is one SELECT that may read the data tables and the other files by their names.
 A file that reads ``SUBJECT`` is a template: ``<name>__<relation>`` applies it to that relation.
+``<name>_under_<variant>`` is that relation with every table replaced by ``<variant>_<table>.sql``, if there is one.
 ``TRIMMED(column)`` and ``FOLDED(column)`` are shorthands; the latter needs ``folding`` in the FROM.
 """
 
@@ -13,6 +14,7 @@ import unicodedata
 from functools import cache
 from importlib import resources
 
+_SOURCE = r"(?:FROM|JOIN)\s+(\w+)"
 _SHORTHANDS = {
     "TRIMMED": r"regexp_replace(coalesce({0}, ''), '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g')",
     "FOLDED": (
@@ -28,7 +30,7 @@ def completed(select: str, **further: str) -> str:
     begun: set[str] = set()
 
     def define_sources(sql: str) -> None:
-        for name in re.findall(r"(?:FROM|JOIN)\s+(\w+)", sql):
+        for name in re.findall(_SOURCE, sql):
             body = None if name in begun else further.get(name) or _body(name)
             if body is not None:
                 begun.add(name)
@@ -44,11 +46,21 @@ def completed(select: str, **further: str) -> str:
 def _body(name: str) -> str | None:
     if name == "folding":
         return _folding()
+    relation, _, variant = name.partition("_under_")
+    if variant:
+        return _body(f"{variant}_{relation}") or _reading_variant(_body(relation), variant)
     template, _, subject = name.partition("__")
     file = resources.files(__package__).joinpath(f"{template}.sql")
     return file.read_text(encoding="utf-8").replace("SUBJECT", subject) if file.is_file() else None
 
 
+def _reading_variant(body: str, variant: str) -> str:
+    def source(read: re.Match) -> str:
+        return f"{read[0]}_under_{variant}" if _body(read[1]) or _body(f"{variant}_{read[1]}") else read[0]
+
+    return re.sub(_SOURCE, source, body)
+
+
 @cache
 def _folding() -> str:
     """DuckDB has neither case folding nor NFKD, so it is given what each character folds to."""

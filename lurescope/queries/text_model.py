@@ -9,9 +9,10 @@ from lurescope.operators import text_model
 from lurescope.operators.cross_validation import cross_validate
 from lurescope.operators.phrases import PHRASE_COLUMNS, unlisted_phrases
 from lurescope.operators.prepare import with_text_forms
-from lurescope.plans.scoring_run import train_and_store_model
+from lurescope.plans.scoring_run import train_into
 from lurescope.queries import inputs
 from lurescope.sources.context_store import load_model
+from lurescope.sources.releases import drafting
 from lurescope.sources.rules import read_lexicon
 from lurescope.toolkit.frames import empty_table
 from lurescope.toolkit.parallel import spread
@@ -65,5 +66,5 @@ def discover_lure_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    with scratch_scope(spark):
-        return train_and_store_model(inputs.history(spark, data_dir), folder)
+    with scratch_scope(spark), drafting(spark, folder) as draft:
+        return train_into(draft, inputs.history(spark, data_dir))

@@ -1,4 +1,4 @@
-"""The stored scoring context: author and cluster tables and the text model, in one folder."""
+"""The stored scoring context: author and cluster tables and the text model, in the releases of one folder."""
 
 from __future__ import annotations
 
@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from lurescope.functions.ngrams import HASH_DIM, FeatureSpans
 from lurescope.operators.context import ScoringContext
-from lurescope.operators.text_model import WEIGHTS_SCHEMA, TextModel, Training
-from lurescope.sources.ledger import Ledger
-from lurescope.sources.sinks import read_table, write_table
+from lurescope.operators.increments import AUTHOR_PROFILE, NARRATIVE_PROFILE
+from lurescope.operators.text_model import TextModel, Training
+from lurescope.sources.layers import KeyedTable
+from lurescope.sources.ledger import record_delivery
+from lurescope.sources.releases import Catalog, Draft, Release, drafting
+from lurescope.sources.sinks import read_table
 from lurescope.toolkit.files import exists
-from lurescope.toolkit.frames import empty_table
 from lurescope.toolkit.parallel import run_together
 
 AUTHORS = "author_stats"
@@ -20,64 +22,83 @@ BASELINE = "burst_baseline"
 MODEL_WEIGHTS = "text_model"
 MODEL_METADATA = "text_model_metadata"
 
-# What stands in for a table that is not there: no rows, and the columns that its readers rely on.
-_ESSENTIALS = {
-    AUTHORS: "author_hash string, post_count bigint, author_risk double, author_reasons string",
-    CLUSTERS: "narrative_signature string, cluster_size bigint, coordination_risk double, coordination_reasons string",
-}
+AUTHOR_TABLE = KeyedTable(
+    AUTHORS,
+    f"{AUTHOR_PROFILE}, author_post_count_full bigint, author_risk double, author_reasons string",
+    "author_hash",
+)
+CLUSTER_TABLE = KeyedTable(
+    CLUSTERS,
+    f"{NARRATIVE_PROFILE}, coordination_risk double, cluster_confidence_score double, coordination_reasons string",
+    "narrative_signature",
+)
 
 
 def save_context(context: ScoringContext, folder: str) -> None:
-    """Replace the folder's author and cluster tables, and its ledger with the context's ``facts`` or with none."""
-    spark = context.authors.sparkSession
-    ledger = Ledger(spark, folder)
-    ledger.retire()
-    entry, *_ = run_together(
-        spark,
-        lambda: None if context.facts is None else ledger.write_entry(context.facts),
-        lambda: write_table(context.authors, folder, AUTHORS),
-        lambda: write_table(context.clusters, folder, CLUSTERS),
+    """Publish a context as the folder's next release, as ``put_context`` describes."""
+    with drafting(context.authors.sparkSession, folder) as draft:
+        put_context(draft, context)
+
+
+def put_context(draft: Draft, context: ScoringContext) -> None:
+    """Replace everything but the text model with the context's authors, clusters and, if it has them, ``facts``."""
+    draft.drop(*(set(draft.parts) - {MODEL_WEIGHTS, MODEL_METADATA}))
+    for note in set(draft.notes) - {MODEL_WEIGHTS}:
+        del draft.notes[note]
+    run_together(
+        draft.spark,
+        lambda: None if context.facts is None else record_delivery(draft, context.facts),
+        lambda: draft.put(AUTHORS, context.authors),
+        lambda: draft.put(CLUSTERS, context.clusters),
     )
-    if entry is not None:
-        ledger.commit_entry(entry)
-        ledger.certify(AUTHORS, CLUSTERS)
 
 
-def load_context(spark: SparkSession, folder: str) -> ScoringContext:
-    """Load what the folder has. Missing tables load as empty, which leaves scoring to the content."""
+def load_context(spark: SparkSession, folder: str, release_no: int | None = None) -> ScoringContext:
+    """Load the release in force, or an earlier one by its number. No Spark job runs.
 
-    def table(name: str) -> DataFrame:
-        stored = read_table(spark, folder, name)
-        return empty_table(spark, _ESSENTIALS[name]) if stored is None else stored
+    Missing tables load as empty, which leaves scoring to the content. A folder whose first context
+    was begun but never published is an error. The result stays readable while its release is kept.
+    """
+    catalog = Catalog(spark, folder)
+    if not catalog.numbers and any(exists(spark, f"{folder}/{table}") for table in (AUTHORS, CLUSTERS)):
+        raise RuntimeError(f"The context in {folder} is incomplete; finish or repeat the job that writes it")
+    return context_of(catalog.in_force() if release_no is None else catalog.release(release_no))
 
-    authors, clusters = run_together(spark, lambda: table(AUTHORS), lambda: table(CLUSTERS))
-    return ScoringContext(authors, clusters, load_model(spark, folder))
+
+def context_of(release: Release) -> ScoringContext:
+    """The authors, clusters and text model of one release."""
+    return ScoringContext(AUTHOR_TABLE.read(release), CLUSTER_TABLE.read(release), _model_of(release))
+
+
+def current_context(spark: SparkSession, source: ScoringContext | str) -> ScoringContext:
+    """A fixed context as it is, or the one that is now in force in a folder."""
+    return load_context(spark, source) if isinstance(source, str) else source
 
 
 def save_training(training: Training, folder: str) -> DataFrame:
-    """Store the model and its metadata, which is returned. A refused training empties any earlier model."""
-    spark, model = training.summary.sparkSession, training.model
-    if model is not None:
-        write_table(model.weights, folder, MODEL_WEIGHTS)
-    elif exists(spark, f"{folder}/{MODEL_WEIGHTS}"):
-        write_table(empty_table(spark, WEIGHTS_SCHEMA), folder, MODEL_WEIGHTS)
-    scale = F.lit(None if model is None else model.scale).cast("double")
+    """Publish a release with another text model, and return the model's stored metadata."""
+    with drafting(training.summary.sparkSession, folder) as draft:
+        return put_training(draft, training)
+
+
+def put_training(draft: Draft, training: Training) -> DataFrame:
+    """Replace the model and its metadata, which is returned. After a refused training there is no model."""
+    model = training.model
     spans = (FeatureSpans() if model is None else model.spans)._asdict()
+    if model is None:
+        draft.drop(MODEL_WEIGHTS)
+        draft.notes.pop(MODEL_WEIGHTS, None)
+    else:
+        draft.put(MODEL_WEIGHTS, model.weights)
+        draft.notes[MODEL_WEIGHTS] = {"hash_dim": HASH_DIM, "scale": model.scale, "spans": spans}
+    scale = F.lit(None if model is None else model.scale).cast("double")
     settings = {"scale": scale} | {name: F.lit(span).cast("int") for name, span in spans.items()}
-    return write_table(training.summary.withColumns(settings), folder, MODEL_METADATA)
+    return draft.put(MODEL_METADATA, training.summary.withColumns(settings))
 
 
 def load_model(spark: SparkSession, folder: str) -> TextModel | None:
-    """The stored text model; None if there is none or the last training was refused."""
-    stored = read_table(spark, folder, MODEL_METADATA)
-    metadata = None if stored is None else stored.collect()[0]
-    if metadata is None or not metadata.trained:
-        return None
-    if metadata.hash_dim != HASH_DIM:
-        raise ValueError(f"The model in {folder} has {metadata.hash_dim} feature slots, not {HASH_DIM}; train it again")
-    weights = read_table(spark, folder, MODEL_WEIGHTS)
-    spans = FeatureSpans(**{name: metadata[name] for name in FeatureSpans._fields if name in stored.columns})
-    return None if weights is None else TextModel(weights, metadata.scale, spans)
+    """The text model in force; None if there is none or the last training was refused."""
+    return _model_of(Catalog(spark, folder).in_force())
 
 
 def load_baseline(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,3 +107,12 @@ def load_baseline(spark: SparkSession, folder: str) -> DataFrame:
     if baseline is None:
         raise FileNotFoundError(f"{folder} has no {BASELINE}; a full scoring run writes one")
     return baseline
+
+
+def _model_of(release: Release) -> TextModel | None:
+    settings = release.notes.get(MODEL_WEIGHTS)
+    if settings is None:
+        return None
+    if settings["hash_dim"] != HASH_DIM:
+        raise ValueError(f"The model in {release.folder} does not have {HASH_DIM} feature slots; train it again")
+    return TextModel(release.scan(MODEL_WEIGHTS), settings["scale"], FeatureSpans(**settings["spans"]))

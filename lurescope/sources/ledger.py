@@ -1,94 +1,58 @@
-"""The analysed posts behind a stored context, one entry per delivery.
+"""The analysed posts behind a stored context, with one part for each delivery.
 
-Distinct counts and medians cannot be added up, so a context can be brought up to date only together
-with the posts it was built from. A full build writes entry 0 and thereby starts a new *generation*;
-each merge adds an entry. Entries and tables get a note of their generation once they are complete,
-so whatever is half-written, or left from an earlier build, counts as absent.
+Tables that are derived from the ledger note in their release how far they have followed it. An
+update reads only the deliveries since then; earlier ones are read again only when posts expire.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterable
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from lurescope.functions.formula import derive
 from lurescope.operators.context import CONTENT_COLUMNS, FACT_COLUMNS, SOURCE_COLUMNS
-from lurescope.sources.sinks import is_complete, write_table
-from lurescope.toolkit.files import read_note, write_note
+from lurescope.operators.prepare import complete_columns
+from lurescope.sources.releases import Draft, Release
 
 LEDGER = "post_ledger"
 
-_NOTE = "_merged.json"
-
-
-class Entry(NamedTuple):
-    """The number of a delivery, and whether its posts' content was scored as well as prepared."""
-
-    load_no: int
-    assessed: bool
-
-
-class Ledger:
-    """The ledger of one folder, with the ``entries`` of its current generation."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
-        self.folder = folder
-        self.entries: list[Entry] = []
-        self._generation = read_note(spark, f"{folder}/{LEDGER}/0/{_NOTE}").get("generation")
-        while note := self._note(f"{LEDGER}/{len(self)}"):
-            self.entries.append(Entry(note["load_no"], note["assessed"]))
-
-    def __len__(self) -> int:
-        return len(self.entries)
-
-    def facts(self, entries: Iterable[int] | None = None) -> DataFrame:
-        """The posts of some entries, or of all."""
-        entries = range(len(self)) if entries is None else entries
-        return self.spark.read.parquet(*(f"{self.folder}/{LEDGER}/{entry}" for entry in entries))
-
-    def retire(self) -> None:
-        """End the generation, before the tables are replaced by some that do not stem from it."""
-        if self.entries:
-            self._write_note(f"{LEDGER}/0", {})
-        self._generation, self.entries = None, []
-
-    def write_entry(self, facts: DataFrame, load_no: int | None = None) -> Entry:
-        """Write the posts of the next entry, which counts only after ``commit_entry``."""
-        assessed = set(CONTENT_COLUMNS) <= set(facts.columns)
-        recorded = facts.select(*FACT_COLUMNS, *SOURCE_COLUMNS, *(CONTENT_COLUMNS if assessed else ()))
-        write_table(recorded, self.folder, f"{LEDGER}/{len(self)}")
-        following = self.entries[-1].load_no + 1 if self.entries else 0
-        return Entry(following if load_no is None else load_no, assessed)
-
-    def commit_entry(self, entry: Entry) -> None:
-        """Make a written entry count."""
-        self._generation = self._generation if self.entries else uuid.uuid4().hex
-        self._write_note(f"{LEDGER}/{len(self)}", {"generation": self._generation, **entry._asdict()})
-        self.entries.append(entry)
-
-    def reflected_in(self, table: str) -> int:
-        """How many entries a table of the folder stems from; 0 if it is absent, torn or of another generation."""
-        return self._note(table).get("entries", 0)
-
-    def certify(self, *tables: str) -> None:
-        """Note that these complete tables reflect all entries."""
-        for table in tables:
-            self._write_note(table, {"generation": self._generation, "entries": len(self)})
-
-    def store(self, rows: DataFrame, table: str) -> DataFrame:
-        """Replace a table with rows that reflect all entries and no longer read from it."""
-        self._write_note(table, {})
-        written = write_table(rows, self.folder, table)
-        self.certify(table)
-        return written
-
-    def _note(self, name: str) -> dict:
-        note = read_note(self.spark, f"{self.folder}/{name}/{_NOTE}")
-        is_current = self._generation is not None and note.get("generation") == self._generation
-        return note if is_current and is_complete(self.spark, self.folder, name) else {}
-
-    def _write_note(self, name: str, note: dict) -> None:
-        write_note(self.spark, f"{self.folder}/{name}/{_NOTE}", note)
+_CONTENT_TYPES = dict(zip(CONTENT_COLUMNS, ("int", "double", "string"), strict=True))
+
+
+def record_delivery(draft: Draft, facts: DataFrame, load_no: int | None = None) -> None:
+    """Add prepared posts under ``load_no``, by default the next. Their content columns are null if not assessed."""
+    draft.notes["load_no"] = last_load(draft) + 1 if load_no is None else load_no
+    recorded = complete_columns(facts, _CONTENT_TYPES).select(*FACT_COLUMNS, *SOURCE_COLUMNS, *CONTENT_COLUMNS)
+    numbered = derive(recorded, {"post_id": "bigint(post_id)", "load_no": f"int({last_load(draft)})"})
+    draft.put(LEDGER, numbered, draft.parts.get(LEDGER, []))
+
+
+def last_load(release: Release) -> int:
+    """The number of the latest delivery; -1 before the first."""
+    return release.notes.get("load_no", -1)
+
+
+def follows(release: Release, table: str) -> bool:
+    """Whether a table can be updated from deliveries, rather than having to be derived from all of them."""
+    return _mark(table) in release.notes
+
+
+def unread_deliveries(release: Release, table: str) -> DataFrame | None:
+    """The posts that a table does not reflect yet; None if it is up to date."""
+    if LEDGER not in release.parts:
+        return None
+    unread = [part for part in release.parts[LEDGER] if part.added_in > release.notes.get(_mark(table), -1)]
+    return release.scan(LEDGER, unread) if unread or not follows(release, table) else None
+
+
+def mark_as_read(draft: Draft, table: str) -> None:
+    """Note that a table reflects all deliveries, that of this draft included."""
+    draft.notes[_mark(table)] = draft.number
+
+
+def mark_as_unread(draft: Draft, table: str) -> None:
+    """Note that a table has to be derived from all deliveries again."""
+    draft.notes.pop(_mark(table), None)
+
+
+def _mark(table: str) -> str:
+    return f"{table}_follows_ledger_to"

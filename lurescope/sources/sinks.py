@@ -41,13 +41,17 @@ def finite(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.expr(f"if(abs({name}) < double('inf'), {name}, NULL)") for name in doubles})
 
 
-def replace_partitions(rows: DataFrame, path: str, *partition_columns: str, sort_by: Sequence[str] = ()) -> None:
+def replace_partitions(
+    rows: DataFrame, path: str, *partition_columns: str, sort_by: Sequence[str] = (), group_bytes: int | None = None
+) -> None:
     """Replace the partitions that ``rows`` fall into, and no others.
 
-    Rebalancing gathers a small partition in one file and splits a large one over many tasks.
+    Rebalancing gathers a small partition in one file and splits a large one over many tasks. With
+    row groups of only ``group_bytes``, a scan for a few values of ``sort_by`` can skip most of a file.
     """
     balanced = rows.hint("rebalance", *partition_columns).sortWithinPartitions(*partition_columns, *sort_by)
-    _replacing(balanced).option("partitionOverwriteMode", "dynamic").partitionBy(*partition_columns).parquet(path)
+    options = {"partitionOverwriteMode": "dynamic"} | ({"parquet.block.size": group_bytes} if group_bytes else {})
+    _replacing(balanced).options(**options).partitionBy(*partition_columns).parquet(path)
 
 
 def is_complete(spark: SparkSession, folder: str, name: str) -> bool:

@@ -1,4 +1,4 @@
-"""Jobs that watch collected posts for bursts and coordinated pushes as they stream in."""
+"""Watching collected posts for bursts of rapid posting as they stream in."""
 
 from __future__ import annotations
 
@@ -7,37 +7,18 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lurescope.functions.formula import derive, summarize
-from lurescope.functions.times import DAY, HOUR, SECOND, elapsed, floor_instant, hour_number, shift_instant, utc_day
+from lurescope.functions.formula import derive
+from lurescope.functions.times import HOUR, SECOND, elapsed, hour_number, shift_instant, utc_day
 from lurescope.operators.authors import BURST_SECONDS, merge_sessions, posting_spans
-from lurescope.operators.clusters import MIN_AUTHORS, MIN_POSTS, WINDOW_HOURS, known_author
-from lurescope.operators.context import post_facts
-from lurescope.operators.flare_ups import dated_stories
 from lurescope.operators.prepare import clean_attributes
-from lurescope.rulebook import Lexicon
 from lurescope.sources.tables import POSTS_SCHEMA
 from lurescope.streaming.base import StreamJob
 from lurescope.streaming.state import Journal, Memo, RevisedTable
-from lurescope.toolkit.frames import union_all
-from lurescope.toolkit.lookup import matching
 from lurescope.toolkit.parallel import run_together
 from lurescope.toolkit.scratch import stage
 from lurescope.toolkit.sieve import sifted
 
-SLIDE_HOURS = 6
-
-_NARRATIVE_SHELVES = 256
 _SESSIONS_SCHEMA = "author_hash string, session_start timestamp, session_end timestamp, posts bigint"
-_STORY_COLUMNS = ("author_hash", "date_ts", "platform_domain", "narrative_signature", "signature_term_count", "is_weak")
-_CELL = ("narrative_signature", "slot", "author", "platform_domain")
-_CELLS_SCHEMA = (
-    "narrative_signature string, slot timestamp, author string, platform_domain string, posts bigint, "
-    "first_seen timestamp, last_seen timestamp"
-)
-_WINDOWS_SCHEMA = (
-    "window_start timestamp, narrative_signature string, posts bigint, authors bigint, platforms bigint, "
-    "first_seen timestamp, last_seen timestamp"
-)
 
 
 class _Extent(NamedTuple):
@@ -129,81 +110,9 @@ class AuthorBursts(StreamJob):
         )
 
 
-class NarrativeWindows(StreamJob):
-    """Find narratives that several authors push within 72 hours, in windows that slide by six.
-
-    Distinct counts cannot be added up, so ``cells`` records who posted each narrative where in each
-    six-hour slot. The windows that a micro-batch touches are counted again from those cells, and the
-    qualifying ones are kept current in ``windows``.
-    """
-
-    FEED_SCHEMA = POSTS_SCHEMA
-
-    def __init__(self, spark: SparkSession, folder: str, lexicon: Lexicon) -> None:
-        super().__init__(spark, folder)
-        self.lexicon = lexicon
-        self._cells = Journal(self, "cells", _CELLS_SCHEMA)
-        self._windows = RevisedTable(self, "windows", _WINDOWS_SCHEMA)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        stories = dated_stories(post_facts(batch, self.lexicon, _STORY_COLUMNS))
-        slotted = stories.withColumns({"slot": floor_instant("date_ts", SLIDE_HOURS * HOUR), "author": known_author()})
-        cells = stage(summarize(slotted, _CELL, posts="count(*)", first_seen="min(date_ts)", last_seen="max(date_ts)"))
-        run_together(
-            self.spark,
-            lambda: self._cells.append(cells.select("*", utc_day("slot").alias("day"), _narrative_shelf()), batch_id),
-            lambda: self._windows.revise(batch_id, lambda: self._recounted(cells, batch_id)),
-        )
-
-    def result(self) -> DataFrame:
-        return self._windows.table.read().drop("day")
-
-    def _recounted(self, new_cells: DataFrame, batch_id: int) -> tuple[list[str], DataFrame]:
-        """Count again the windows that hold a new post. Counts only grow, so no window ever stops qualifying."""
-        reach = WINDOW_HOURS // 24
-        slots = new_cells.select("slot", _narrative_shelf()).distinct()
-        nearby_cells = self._cells.earlier(batch_id, slots.select("shelf", _days_around("slot", reach, reach)))
-        earlier_cells = stage(sifted(nearby_cells, new_cells, "narrative_signature"))
-        cells = union_all([new_cells.withColumn("is_new", F.lit(True)), earlier_cells])
-        # Two different authors are a cheap sign that there may be enough of them.
-        may_qualify = f"any(is_new) AND sum(posts) >= {MIN_POSTS} AND min(author) < max(author)"
-        narratives = stage(summarize(cells, ["narrative_signature"], recount=may_qualify).where("recount"))
-
-        recounted = _grown_windows(matching(cells, _CELL, narrative_signature=narratives))
-        changed = stage(recounted.withColumn("day", utc_day("window_start")))
-        days, stored = self._windows.around(changed)
-        untouched = stored.join(changed, ["window_start", "narrative_signature"], "left_anti")
-        return days, untouched.unionByName(changed)
-
-
 def _filed(sessions: DataFrame) -> DataFrame:
     return sessions.withColumns({"day": utc_day("session_end"), "hour": F.pmod(hour_number("session_end"), F.lit(24))})
 
 
 def _hour_shelf(instant: str) -> dict[str, Column]:
     return {"day": utc_day(instant), "shelf": hour_number(instant)}
-
-
-def _narrative_shelf() -> Column:
-    return F.pmod(F.xxhash64("narrative_signature"), F.lit(_NARRATIVE_SHELVES)).alias("shelf")
-
-
-def _days_around(instant: str, days_before: int, days_after: int) -> Column:
-    """One row for each ``day`` of a stretch around the instant."""
-    offsets = F.sequence(F.lit(-days_before), F.lit(days_after))
-    return F.explode(F.transform(offsets, lambda offset: utc_day(shift_instant(instant, offset * DAY)))).alias("day")
-
-
-def _grown_windows(cells: DataFrame) -> DataFrame:
-    sliding = F.window("slot", f"{WINDOW_HOURS} hours", f"{SLIDE_HOURS} hours")
-    windows = summarize(
-        cells.withColumn("window_start", sliding.start),
-        ["window_start", "narrative_signature"],
-        posts="sum(posts)",
-        authors="count(DISTINCT author)",
-        platforms="count(DISTINCT platform_domain)",
-        first_seen="min(first_seen)",
-        last_seen="max(last_seen)",
-        has_grown="any(is_new)",
-    )
-    return windows.where(f"has_grown AND posts >= {MIN_POSTS} AND authors >= {MIN_AUTHORS}").drop("has_grown")

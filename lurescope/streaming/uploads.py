@@ -7,46 +7,64 @@ from pyspark.sql import DataFrame, SparkSession
 from lurescope.operators.context import ScoringContext
 from lurescope.operators.uploads import TEXT_IDS, parse_uploads, rejections, score_uploads, upload_ledger
 from lurescope.rulebook import RuleBook
-from lurescope.sources.sinks import write_table
+from lurescope.sources.context_store import current_context
+from lurescope.sources.layers import GrowingTable
+from lurescope.sources.releases import Catalog, drafting
 from lurescope.sources.tables import UPLOADS_SCHEMA
 from lurescope.streaming.base import StreamJob
-from lurescope.toolkit.files import exists
-from lurescope.toolkit.frames import empty_table
 from lurescope.toolkit.parallel import run_together
+from lurescope.toolkit.scratch import stage
 
-_LEDGER_SCHEMA = (
+_SUBMISSIONS = GrowingTable("submissions", "file_id bigint")
+_REJECTIONS = GrowingTable("rejections", "file_id bigint, status string")
+_LEDGER = GrowingTable(
+    "ledger",
     "file_id bigint, status string, rows_read bigint, texts_scored bigint, review_count bigint, high_count bigint, "
-    "risk_score_mean double"
+    "risk_score_mean double",
 )
 
 
 class UploadDesk(StreamJob):
     """Write each upload's ``submissions`` or its entry in ``rejections``, and a ``ledger`` of all outcomes.
 
-    Every micro-batch owns one partition of each table, so a replay overwrites what it wrote before.
-    The ledger is written last: an upload that it lists is done.
+    Each micro-batch is one release of the three tables, so an upload is in all of them or in none,
+    and a replay doubles nothing. ``context`` is a fixed one, or a folder whose release in force is used.
     """
 
     FEED_SCHEMA = UPLOADS_SCHEMA
 
-    def __init__(self, spark: SparkSession, folder: str, rules: RuleBook, context: ScoringContext) -> None:
+    def __init__(self, spark: SparkSession, folder: str, rules: RuleBook, context: ScoringContext | str) -> None:
         super().__init__(spark, folder)
         self.rules = rules
         self.context = context
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        def record(rows: DataFrame, table: str) -> DataFrame:
-            return write_table(rows, f"{self.folder}/{table}", f"batch_id={batch_id}")
-
-        files = parse_uploads(batch)
-        submissions, _ = run_together(
-            self.spark,
-            lambda: record(score_uploads(files, self.rules, self.context).orderBy(*TEXT_IDS), "submissions"),
-            lambda: record(rejections(files), "rejections"),
-        )
-        record(upload_ledger(files, submissions), "ledger")
+        with drafting(self.spark, self.folder) as draft:
+            done = draft.notes.get("batch_id", -1)
+            if done == batch_id:
+                return
+            if done != batch_id - 1:
+                raise RuntimeError(f"{self.folder} does not fit the stream's checkpoint; start in a new folder")
+            files = parse_uploads(batch)
+            scored = stage(score_uploads(files, self.rules, current_context(self.spark, self.context)))
+            run_together(
+                self.spark,
+                lambda: _SUBMISSIONS.add(draft, scored, sort_by=TEXT_IDS),
+                lambda: _REJECTIONS.add(draft, rejections(files)),
+                lambda: _LEDGER.add(draft, upload_ledger(files, scored)),
+            )
+            draft.notes["batch_id"] = batch_id
 
     def result(self) -> DataFrame:
-        if not exists(self.spark, f"{self.folder}/ledger"):
-            return empty_table(self.spark, _LEDGER_SCHEMA)
-        return self.spark.read.schema(_LEDGER_SCHEMA).parquet(f"{self.folder}/ledger").drop("batch_id")
+        return self._read(_LEDGER)
+
+    def submissions(self) -> DataFrame:
+        """The scores of the accepted uploads; each stored file is sorted by upload and position."""
+        return self._read(_SUBMISSIONS)
+
+    def rejections(self) -> DataFrame:
+        """The uploads that could not be scored, and why."""
+        return self._read(_REJECTIONS)
+
+    def _read(self, table: GrowingTable) -> DataFrame:
+        return table.read(Catalog(self.spark, self.folder).in_force())

@@ -7,8 +7,12 @@ from contextlib import closing
 from typing import Any
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# How a file system that keeps checksums reports a file that is only partly written.
+_TORN_FILE_ERRORS = ("ChecksumException", "EOFException")
+
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``(FileSystem, Path)`` pair for a path."""
@@ -52,9 +56,36 @@ def read_note(spark: SparkSession, path: str) -> dict[str, Any]:
     file_system, location = hadoop_path(spark, path)
     if not file_system.exists(location):
         return {}
-    with closing(file_system.open(location)) as stream:
-        content = stream.readAllBytes()
     try:
-        return json.loads(content)
+        with closing(file_system.open(location)) as stream:
+            return json.loads(stream.readAllBytes())
     except json.JSONDecodeError:
         return {}
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() not in _TORN_FILE_ERRORS:
+            raise
+        return {}
+
+
+class Pointer:
+    """A small value that is replaced in one step, on any file system.
+
+    Two notes take turns at holding its numbered revisions. While one is being written, or after a
+    crash has cut it short, the other still holds the revision before.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark, self.folder = spark, folder
+
+    def revisions(self) -> dict[int, Any]:
+        """The values of the last two revisions that are whole."""
+        notes = (read_note(self.spark, f"{self.folder}/{turn}.json") for turn in range(2))
+        return {note["revision"]: note["value"] for note in notes if "revision" in note}
+
+    def latest(self) -> tuple[int, Any] | None:
+        """The last whole revision's number and value, if there is one."""
+        return max(self.revisions().items(), default=None)
+
+    def write(self, revision: int, value: Any) -> None:
+        """Store the revision after the latest, or the latest again. JSON has to be able to hold the value."""
+        write_note(self.spark, f"{self.folder}/{revision % 2}.json", {"revision": revision, "value": value})

@@ -2,29 +2,36 @@
 
 from __future__ import annotations
 
+import io
+import json
 import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
+from functools import reduce
 from pathlib import Path
-from threading import Event
+from types import ModuleType
 from typing import Any
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lurescope.cli import main
+from lurescope.plans.rescoring import read_scores
 from lurescope.queries.sql import completed
 from lurescope.rulebook import LureGroup, RuleBook
-from lurescope.sources import ledger
-from lurescope.sources.tables import POSTS_SCHEMA
+from lurescope.sources import releases
+from lurescope.sources.context_store import load_context
+from lurescope.sources.tables import POSTS_SCHEMA, read_feed
+from lurescope.streaming.base import StreamJob
 
 Record = dict[str, Any]
 
@@ -134,6 +141,65 @@ class SqlEngine:
         return self.select(f"SELECT * FROM {relation}")
 
 
+def assert_store(spark: SparkSession, folder: Path, engine: SqlEngine) -> None:
+    """The folder's scores and context are those that SQL derives from the engine's posts."""
+    context = load_context(spark, str(folder))
+    for stored, source in (
+        (read_scores(spark, str(folder)), "explained"),
+        (context.authors, "author_activity_stats JOIN author_risk_scores USING (author_hash, post_count)"),
+        (context.clusters, "narrative_cluster_stats JOIN coordinated_clusters USING (narrative_signature)"),
+    ):
+        expected = engine.select(f"SELECT * FROM {source}")
+        shared = [name for name in stored.columns if expected and name in expected[0]]
+        assert_same(stored.select(*shared or stored.columns), [{name: row[name] for name in shared} for row in expected])
+
+
+def newest_rows(spark: SparkSession, folder: Path, table: str) -> list[Record]:
+    """The rows that the release in force has written to a table."""
+    release = releases.Catalog(spark, str(folder)).in_force()
+    return records(release.scan(table, [part for part in release.parts[table] if part.added_in == release.number]))
+
+
+def command(spark: SparkSession, *arguments: object) -> Any:
+    """Run a command and return the summary that it prints, if any."""
+    with redirect_stdout(io.StringIO()) as printed:
+        main([str(argument) for argument in arguments], spark)
+    return json.loads(printed.getvalue() or "null")
+
+
+class Inbox:
+    """A folder that a test drops deliveries into, one file each."""
+
+    def __init__(self, folder: Path) -> None:
+        self.folder = folder / "inbox"
+        self.folder.mkdir()
+
+    def drop(self, rows: pa.Table) -> None:
+        """Add a file, which a running stream sees only once it is whole."""
+        pq.write_table(rows, self.folder / ".arriving")
+        (self.folder / ".arriving").rename(self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
+
+    def deliver(self, rows: pa.Table, job: StreamJob) -> DataFrame:
+        """Add a file, run the job until it has caught up, and return its result."""
+        self.drop(rows)
+        return self.resume(job)
+
+    def resume(self, job: StreamJob) -> DataFrame:
+        return job.catch_up(read_feed(job.spark, str(self.folder), job.FEED_SCHEMA, files_per_batch=1))
+
+
+def failing_after_its_work(job: StreamJob) -> StreamJob:
+    """The job, made to die when its output is written but Spark has not yet recorded the micro-batch."""
+    process = job.process
+
+    def process_and_fail(batch: DataFrame, batch_id: int) -> None:
+        process(batch, batch_id)
+        raise OSError("made-up power cut")
+
+    job.process = process_and_fail
+    return job
+
+
 def started_together(request: pytest.FixtureRequest, work: Callable[[str], Any]) -> Iterator[dict[str, Future]]:
     """For a fixture: start ``work(name)`` for each selected test that uses it, as small jobs leave most cores idle."""
     users = [item for item in request.session.items if item.module is request.module]
@@ -157,48 +223,53 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 @contextmanager
-def torn_writes(tables: Sequence[str]) -> Iterator[None]:
-    """Expect the block to fail, because a merge dies while it writes any of these tables."""
-    write_table = ledger.write_table
+def torn_writes(tables: Sequence[str], writer: ModuleType = releases) -> Iterator[None]:
+    """Expect the block to fail, because a module dies while it writes a part of any of these tables."""
+    write_table = writer.write_table
 
-    def write_or_die(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    def write_or_die(rows: DataFrame, folder: str, part: str) -> DataFrame:
         doomed = rows.sparkSession.sql("SELECT int(raise_error('made-up power cut'))")
-        return write_table(doomed if name in tables else rows, folder, name)
+        return write_table(doomed if part.rpartition("/")[0] in tables else rows, folder, part)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="power cut"):
-        patch.setattr(ledger, "write_table", write_or_die)
+        patch.setattr(writer, "write_table", write_or_die)
         yield
 
 
 @contextmanager
 def lost_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Make Spark forget all shuffle output, as the loss of executors does, once in every job that is caught part done.
+    """Make Spark forget all shuffle output, as the loss of executors does, halfway through every table it computes.
 
-    Some tasks of a stage then keep what they made of the first shuffle, and the rest read one that was
-    computed again. The block fails unless that happened at least once.
+    Every other task of the last stage runs first and keeps what it made of the first shuffle. The rest
+    read one that was computed again. The block fails unless that happened at least once.
     """
-    context = spark.sparkContext
-    status, outputs = context.statusTracker(), context._jsc.sc().env().mapOutputTracker()
-    struck_jobs, repeated_stages, finished = set(), set(), Event()
-
-    def strike() -> None:
-        while not finished.wait(0.02):
-            jobs = set(status.getActiveJobsIds())
-            stages = list(filter(None, map(status.getStageInfo, status.getActiveStageIds())))
-            repeated_stages.update(stage.stageId for stage in stages if stage.currentAttemptId)
-            if jobs - struck_jobs and any(0 < stage.numCompletedTasks < stage.numTasks / 2 for stage in stages):
-                struck_jobs.update(jobs)
-                outputs.removeOutputsOnExecutor(context.getConf().get("spark.executor.id"))
-
-    in_waves = {
-        "spark.sql.shuffle.partitions": str(3 * context.defaultParallelism),
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, in_waves), ThreadPoolExecutor(1) as pool:
-        striking = pool.submit(strike)
-        try:
+    context, frame_type = spark.sparkContext, type(spark.range(0))
+    outputs, repeated_shuffles = context._jsc.sc().env().mapOutputTracker(), []
+    write, collect = DataFrameWriter.parquet, frame_type.toArrow
+
+    def shuffles() -> set[int]:
+        return set(map(int, outputs.shuffleStatuses().keys().mkString(" ").split()))
+
+    def interrupted(rows: DataFrame) -> DataFrame:
+        def run(tasks: range) -> dict:
+            numbers = context._gateway.new_array(context._jvm.int, len(tasks))
+            numbers[:] = tasks
+            return dict(zip(tasks, last_stage.collectPartitions(numbers), strict=True))
+
+        earlier_shuffles = shuffles()
+        last_stage = rows.select("*")._jdf.toJavaRDD()
+        tasks = range(last_stage.getNumPartitions())
+        results = run(tasks[::2])
+        outputs.removeOutputsOnExecutor(context.getConf().get("spark.executor.id"))
+        results |= run(tasks[1::2])
+        repeated_shuffles.extend(filter(outputs.getNumAvailableOutputs, shuffles() - earlier_shuffles))
+        pieces = (context._jsc.parallelize(results[task], 1) for task in tasks)
+        whole = reduce(lambda first, second: first.union(second), pieces, context._jsc.emptyRDD())
+        return DataFrame(spark._jsparkSession.createDataFrame(whole, rows._jdf.schema()), spark)
+
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(DataFrameWriter, "parquet", lambda writer, path: write(interrupted(writer._df).write, path))
+            patch.setattr(frame_type, "toArrow", lambda rows: collect(interrupted(rows)))
             yield
-        finally:
-            finished.set()
-    striking.result()
-    assert repeated_stages, "no stage had to be run again"
+    assert repeated_shuffles, "no stage had to be run again"

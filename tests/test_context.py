@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from lurescope.operators.authors import FULL_COUNTS
 from lurescope.operators.context import build_context
 from lurescope.operators.live import score_messages
-from lurescope.plans.refresh import NARRATIVE_VERSIONS, merge_into_context
+from lurescope.plans.refresh import AUTHOR_GAPS, AUTHOR_MEMBERS, NARRATIVES, merge_into_context
 from lurescope.plans.scoring_run import run_sampled_scoring
 from lurescope.queries import context as context_queries
 from lurescope.queries import inputs, scoring
@@ -15,7 +17,7 @@ from lurescope.sources.context_store import AUTHORS, CLUSTERS, load_context, sav
 from lurescope.sources.ledger import LEDGER
 from lurescope.sources.rules import read_lexicon
 from lurescope.sources.tables import MESSAGES_SCHEMA
-from tests.helpers import SqlEngine, assert_same, frame, keyed, posts_frame, records, torn_writes
+from tests.helpers import SqlEngine, assert_same, at, frame, keyed, newest_rows, posts_frame, records, torn_writes
 
 
 @pytest.fixture(scope="module")
@@ -85,7 +87,51 @@ def test_overlapping_and_repeated_deliveries_equal_a_rebuild(spark, posts, lexic
     assert set(tmp_path.rglob("*")) == files
 
 
-@pytest.mark.parametrize("torn", [[f"{LEDGER}/1"], [AUTHORS, *NARRATIVE_VERSIONS], [CLUSTERS]], ids="+".join)
+def test_late_and_simultaneous_posts_merge_exactly_without_the_earlier_ones(spark, lexicon, tmp_path):
+    chance = random.Random(9)
+    seconds = [86_400 * chance.randrange(-2, 5) + chance.choice([-300, -0.001, 0, 1, 300, 301, 9_000]) for _ in range(500)]
+    rows = [
+        {
+            "author_hash": chance.choice(["hot", "", " ", f"u{chance.randrange(40)}", f"u{chance.randrange(40)}", "hot"]),
+            "date": chance.choice([at(second)] * 8 + [None, "1969-12-31T23:59:59Z"]),
+            "original_text": f" note {chance.randrange(900)} ",
+            "english_keywords": f"day{second // 172_800}, story{chance.randrange(25)}",
+            "url": f"site{chance.randrange(4)}.example",
+            "language": chance.choice(["en", "EN", "", None]),
+        }
+        for second in seconds
+    ]
+    posts = posts_frame(spark, rows)
+    for delivery in (3, 0, 2, 1):
+        merge_into_context(posts.where(f"post_id % 4 = {delivery}"), lexicon, str(tmp_path))
+        # All but the ids is struck from the ledger, so a merge that read earlier posts would go wrong.
+        ids = posts.where(f"post_id % 4 = {delivery}").select("post_id")
+        ids.write.parquet(str(max((tmp_path / LEDGER).iterdir())), mode="overwrite")
+    expected = build_context(posts, lexicon)
+    assert not expected.clusters.isEmpty()
+    assert_context(spark, tmp_path, expected)
+
+
+def test_a_merge_writes_only_the_rows_that_its_posts_touch(spark, lexicon, tmp_path):
+    rows = [
+        {"author_hash": f"u{number % 100}", "english_keywords": f"harbour, story{number // 4}", "date": at(number)}
+        for number in range(400)
+    ]
+    rows += [rows[0] | {"date": at(150)}, rows[4] | {"author_hash": "newcomer", "date": at(hours=80)}]
+    posts = posts_frame(spark, rows)
+    for delivery in ("post_id <= 400", "true"):
+        merge_into_context(posts.where(delivery), lexicon, str(tmp_path))
+    assert_context(spark, tmp_path, build_context(posts, lexicon))
+
+    assert set(keyed(newest_rows(spark, tmp_path, AUTHORS), "author_hash")) == {"u0", "newcomer"}
+    assert {row["gap"] / 1e6: row["n"] for row in newest_rows(spark, tmp_path, AUTHOR_GAPS.name)} == {100: -1, 50: 2}
+    assert len(newest_rows(spark, tmp_path, AUTHOR_MEMBERS.name)) == 5
+    for table, sizes in ((NARRATIVES.name, [5, 5]), (CLUSTERS, [5, None])):
+        written = keyed(newest_rows(spark, tmp_path, table), "narrative_signature")
+        assert [written[key]["cluster_size"] for key in sorted(written)] == sizes
+
+
+@pytest.mark.parametrize("torn", [[LEDGER], [AUTHORS, NARRATIVES.name], [CLUSTERS]], ids="+".join)
 def test_an_interrupted_merge_can_be_run_again(spark, posts, lexicon, rebuilt, tmp_path, torn):
     merge_into_context(posts.where("hash(post_id) < 0"), lexicon, str(tmp_path))
     with torn_writes(torn):

@@ -5,7 +5,6 @@ The scam texts here are made up for the tests.
 
 from __future__ import annotations
 
-import contextlib
 import csv
 import io
 import json
@@ -22,7 +21,7 @@ from lurescope.reports import segments, timeline
 from lurescope.sources.context_store import load_context
 from lurescope.sources.sinks import write_csv, write_json
 from lurescope.sources.tables import read_posts
-from tests.helpers import START, SqlEngine, assert_same, at, frame, keyed, posts_frame
+from tests.helpers import START, SqlEngine, assert_same, at, command, frame, keyed, posts_frame
 
 REPORTS = [
     "risk_map",
@@ -52,13 +51,6 @@ LURE = "Verify your wallet right now, or lose access!"
 CHAT = "The ferry leaves a little later during the winter months."
 
 
-def command(spark, *arguments):
-    """Run a command and return the summary that it prints, if any."""
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        main([str(argument) for argument in arguments], spark)
-    return json.loads(printed.getvalue() or "null")
-
-
 def csv_rows(folder):
     return [
         row
@@ -169,6 +161,15 @@ def test_a_file_without_ids_is_answered_by_row_number(spark, tmp_path):
     ) == (3, 3, None)
 
 
+def test_a_file_in_pieces_is_answered_row_for_row(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name, content in {"xaa": f"id,text\n01,{CHAT}\n", "xab": f'02,"{LURE}"\n03,\n'}.items():
+        (tmp_path / "in" / name).write_text(content)
+    command(spark, "score-csv", tmp_path / "in", tmp_path, tmp_path / "none", "--header-once")
+    answers = [(row["test_id"], row["text"]) for row in csv_rows(tmp_path / "submission")]
+    assert answers == [("01", CHAT), ("02", LURE), ("03", "")]
+
+
 def test_scoring_one_text(spark, tmp_path):
     verdict = command(spark, "score-text", LURE, tmp_path, "--author-hash", "someone")
     assert (verdict["label"], verdict["top_reasons"][-1]) == ("Manipulative", "AUTHOR_NOT_SEEN_IN_CONTEXT")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import subprocess
 import sys
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -19,8 +20,18 @@ from lurescope.operators.families import similar_narratives
 from lurescope.operators.history import score_history
 from lurescope.plans.scoring_run import SCORED_POSTS, run_full_scoring
 from lurescope.queries import authors, inputs, narratives, reports, scoring, texts
+from lurescope.reports.tallies import SharedPass, Tally, tallied
 from lurescope.sources.rules import read_rules
-from tests.helpers import SqlEngine, assert_same, at, largest_task_share, physical_plan, posts_frame, write_data_folder
+from tests.helpers import (
+    SqlEngine,
+    assert_same,
+    at,
+    largest_task_share,
+    physical_plan,
+    posts_frame,
+    settings,
+    write_data_folder,
+)
 
 
 @pytest.mark.parametrize(
@@ -100,6 +111,29 @@ def test_a_large_run_scans_its_source_once_and_exports_without_a_join(
         assert_same(spark.read.parquet(f"{tmp_path}/{table}"), SqlEngine(small_data).rows(relation))
 
 
+def test_the_reports_that_count_and_sum_share_one_scan(spark, small_data, tmp_path, written_plans):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        run_full_scoring(spark, inputs.table_path(small_data, "posts"), str(tmp_path), read_rules(spark, small_data))
+    [(totals, shared_pass)] = [item for item in written_plans.items() if "Expand" in item[1] and "bin_no" in item[1]]
+    [scored] = [path for path in written_plans if Path(path).name in shared_pass and not path.startswith(str(tmp_path))]
+    assert shared_pass.count("FileScan") == shared_pass.count("Exchange") == 1
+
+    reports = {Path(path).name: plan for path, plan in written_plans.items() if Path(path).parent == tmp_path}
+    assert [name for name, plan in reports.items() if Path(scored).name in plan] == [SCORED_POSTS]
+    assert len([name for name, plan in reports.items() if Path(totals).name in plan]) >= 17
+
+
+def test_a_shared_pass_tells_null_keys_from_absent_ones(spark):
+    rows = spark.range(9).selectExpr("id", "nullif(id % 2, 0) AS odd")
+    by_third = Tally(("third",), {"total": "sum(id)"}, {"third": "nullif(id % 3, 0)"})
+    tallies = [by_third, Tally(("odd", "third"), {"n": "count(*)"}, by_third.derived), Tally(("odd",), by_third.measures)]
+    shared = SharedPass(rows, *tallies)
+    for tally in tallies:
+        assert_same(tallied(shared, tally), tallied(rows, tally))
+    with pytest.raises(ValueError, match="agree on total"):
+        SharedPass(rows, by_third, Tally(("odd",), {"total": "max(id)"}))
+
+
 def test_the_cores_of_narratives_are_listed_only_twice(spark, small_data, without_broadcast):
     evaluations = spark.sparkContext.accumulator(0)
     counted = F.udf(lambda signature: evaluations.add(1) or signature).asNondeterministic()

@@ -4,12 +4,26 @@ from __future__ import annotations
 
 import pytest
 
+from lurescope.plans import rescoring
 from lurescope.plans.refresh import merge_into_context
-from lurescope.plans.rescoring import BAND_CHANGES, merge_and_rescore, read_band_changes
+from lurescope.plans.rescoring import BAND_CHANGES, SCORES, merge_and_rescore, read_band_changes, read_scores
 from lurescope.plans.scoring_run import SCORED_POSTS, run_full_scoring
 from lurescope.queries import inputs, scoring
+from lurescope.sources.releases import Catalog
 from lurescope.sources.rules import read_rules
-from tests.helpers import SqlEngine, assert_same, at, keyed, posts_frame, records, torn_writes
+from tests.helpers import (
+    SqlEngine,
+    assert_same,
+    assert_store,
+    at,
+    command,
+    keyed,
+    newest_rows,
+    posts_frame,
+    records,
+    torn_writes,
+    write_data_folder,
+)
 
 
 def test_the_log_follows_the_scores_of_all_posts_so_far(spark, data_root):
@@ -37,6 +51,8 @@ def test_a_full_run_takes_refreshes_and_rescored_loads(spark, small_data, tmp_pa
     run_full_scoring(spark, f"{tmp_path}/first", str(tmp_path), rules)
     merge_into_context(second, rules.lexicon, str(tmp_path))
     merge_and_rescore(third, rules, str(tmp_path))
+    assert_store(spark, tmp_path, SqlEngine(small_data))
+    command(spark, "export", tmp_path, "--rules", small_data)
     assert_same(spark.read.parquet(f"{tmp_path}/{SCORED_POSTS}"), SqlEngine(small_data).rows("export_scored_posts"))
     arrivals = read_band_changes(spark, str(tmp_path)).where("previous_band IS NULL").select("post_id", "load_no")
     assert_same(arrivals, posts.selectExpr("post_id", "pmod(hash(post_id), 3) AS load_no"))
@@ -60,7 +76,7 @@ def test_interrupted_and_empty_loads_lose_and_double_nothing(spark, rules, tmp_p
     posts = posts_frame(spark, [story | {"author_hash": name} for name in "abcde"])
     merge_and_rescore(posts.where("post_id <= 2"), rules, str(tmp_path))
     merge_and_rescore(posts.limit(0), rules, str(tmp_path), load_no=1)
-    for torn in (f"{BAND_CHANGES}/1", SCORED_POSTS):
+    for torn in (BAND_CHANGES.name, SCORES.name):
         with torn_writes([torn]):
             merge_and_rescore(posts, rules, str(tmp_path), load_no=2)
     merge_and_rescore(posts, rules, str(tmp_path), load_no=2)
@@ -72,4 +88,37 @@ def test_interrupted_and_empty_loads_lose_and_double_nothing(spark, rules, tmp_p
         *((2, post, "Low", "High") for post in early),
         *((2, post, None, "High") for post in late),
     ]
-    assert [row["risk_band"] for row in records(spark.read.parquet(f"{tmp_path}/{SCORED_POSTS}"))] == ["High"] * 5
+    assert [row["risk_band"] for row in records(read_scores(spark, str(tmp_path)))] == ["High"] * 5
+
+
+def test_a_night_judges_and_writes_only_the_posts_whose_evidence_changed(spark, rules, tmp_path, monkeypatch):
+    rows = [
+        {
+            "original_text": f"The harbour notice number {number} is posted",
+            "english_keywords": f"harbour, story{number // 4}",
+            "author_hash": f"u{number % 100}",
+            "date": at(number),
+        }
+        for number in range(400)
+    ]
+    # One more post by the first author, and one by nobody that dissolves the third story's cluster.
+    rows += [{"author_hash": "u0", "date": at(hours=9)}, rows[8] | {"author_hash": None, "date": at(hours=80)}]
+    posts, store = posts_frame(spark, rows), tmp_path / "store"
+    merge_and_rescore(posts.where("post_id <= 400"), rules, str(store))
+    posts.select("post_id").where("post_id <= 400").write.parquet(f"{store}/post_ledger/0", mode="overwrite")
+
+    judged, weigh_evidence = [], rescoring.weigh_evidence
+
+    def weigh_and_list(some_posts, context):
+        judged.extend(row.post_id for row in some_posts.collect())
+        return weigh_evidence(some_posts, context)
+
+    monkeypatch.setattr(rescoring, "weigh_evidence", weigh_and_list)
+    merge_and_rescore(posts, rules, str(store))
+    written = keyed(newest_rows(spark, store, SCORES.name), "post_id")
+    assert sorted(judged) == sorted(written) == [1, 9, 10, 11, 12, 101, 201, 301, 401, 402]
+    data_dir = write_data_folder(tmp_path, rules, posts=posts)
+    assert_store(spark, store, SqlEngine(data_dir))
+
+    Catalog(spark, str(store)).switch(0)
+    assert_store(spark, store, SqlEngine(data_dir, posts="post_id <= 400"))

@@ -19,16 +19,20 @@ from lurescope.queries import inputs
 from lurescope.reports.timeline import burst_baseline, hourly_risk
 from lurescope.sources.context_store import load_context
 from lurescope.sources.day_tables import DayTable
-from lurescope.sources.tables import MESSAGES_SCHEMA, read_feed
+from lurescope.sources.tables import MESSAGES_SCHEMA
+from lurescope.streaming import state
 from lurescope.streaming.messages import BurstAlerts, HourlyRisk, MessageVerdicts
-from lurescope.streaming.posts import AuthorBursts, NarrativeWindows
-from lurescope.streaming.state import Journal
+from lurescope.streaming.narratives import NarrativeWindows
+from lurescope.streaming.posts import AuthorBursts
+from lurescope.streaming.state import READER_GRACE, Journal, Memo, read_stream_output
 from lurescope.streaming.uploads import UploadDesk
 from tests.helpers import (
     START,
+    Inbox,
     SqlEngine,
     assert_same,
     at,
+    failing_after_its_work,
     frame,
     posts_frame,
     records,
@@ -37,34 +41,6 @@ from tests.helpers import (
 )
 
 
-class Inbox:
-    """A folder that a test drops deliveries into, one file each."""
-
-    def __init__(self, folder: Path) -> None:
-        self.folder = folder / "inbox"
-        self.folder.mkdir()
-
-    def deliver(self, rows: pa.Table, job):
-        """Add a file, run the job until it has caught up, and return its result."""
-        pq.write_table(rows, self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
-        return self.resume(job)
-
-    def resume(self, job):
-        return job.catch_up(read_feed(job.spark, str(self.folder), job.FEED_SCHEMA, files_per_batch=1))
-
-
-def failing_after_its_work(job):
-    """The job, made to die when its output is written but Spark has not yet recorded the micro-batch."""
-    process = job.process
-
-    def process_and_fail(batch, batch_id):
-        process(batch, batch_id)
-        raise OSError("made-up power cut")
-
-    job.process = process_and_fail
-    return job
-
-
 FEEDS = {
     "stream_burst_alerts": "live_posts",
     "stream_uploaded_files": "upload_files",
@@ -190,6 +166,71 @@ def test_a_journal_is_read_from_few_files_however_many_batches_wrote_it(spark, t
         journal.append(rows(), 99)
 
 
+def test_an_output_keeps_few_folders_over_a_hundred_batches_and_spares_its_readers(spark, tmp_path, monkeypatch):
+    output = Journal(SimpleNamespace(spark=spark, folder=str(tmp_path)), "verdicts", "id bigint", grace=READER_GRACE)
+    readers = {}
+    for batch_id in range(100):
+        delivery = spark.range(batch_id, batch_id + 1, 1, 1).selectExpr("id", "0L AS shelf", "'today' AS day")
+        if batch_id == 31:
+            with monkeypatch.context() as patch:
+                patch.setattr(Memo, "leave", lambda *_: None)
+                output.append(delivery, batch_id)
+            assert output.read().count() == 31
+        for _attempt in range(2):
+            output.append(delivery, batch_id)
+        readers[batch_id] = read_stream_output(spark, str(tmp_path), "verdicts")
+        if (read_at := batch_id - READER_GRACE - 1) in (14, 62):
+            assert sorted(row.id for row in readers[read_at].collect()) == list(range(read_at + 1))
+    assert sorted(row.id for row in readers[99].collect()) == list(range(100))
+    assert len(readers[99].inputFiles()) == 3 and len(list(tmp_path.glob("verdicts/*/*"))) <= 7 + READER_GRACE
+
+
+def test_late_posts_in_any_order_give_the_same_windows(spark, rules, tmp_path):
+    chance = random.Random(8)
+    rows = [
+        {
+            "english_keywords": f"story{chance.randrange(4)}, harbour",
+            "author_hash": chance.choice(["", " ", "hot", "hot", "hot", *"abcdef"]),
+            "url": f"site{chance.randrange(5)}.example",
+            "date": at(hours=3 * chance.randrange(100)),
+        }
+        for _ in range(160)
+    ]
+    posts, job = posts_frame(spark, rows), NarrativeWindows(spark, str(tmp_path / "job"), rules.lexicon)
+    for batch_id in range(4):
+        job.process(posts.where(f"post_id % 4 = {batch_id}"), batch_id)
+    expected = SqlEngine(write_data_folder(tmp_path, rules, posts=posts)).rows("stream_narrative_windows")
+    assert_same(read_stream_output(spark, job.folder, "windows"), expected)
+
+
+def test_the_bytes_of_a_micro_batch_follow_its_posts_and_not_the_state(spark, rules, tmp_path, monkeypatch):
+    # Vectored reads bypass the file system's counters.
+    session = spark.newSession()
+    session.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    monkeypatch.setattr(state, "ROW_GROUP_BYTES", 2**16)
+    counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
+
+    def posts(first, count):
+        # A third of the posts tell one story, each by another author.
+        story = "concat('harbour, story', if(id % 3 = 0, '', md5(string(id)))) AS english_keywords"
+        columns = ("id AS post_id", "string(id) AS author_hash", f"'{at()}' AS date")
+        return session.range(first, first + count).selectExpr(story, *columns)
+
+    def traffic():
+        return [counters.get("file").getLong(name) for name in ("bytesRead", "bytesWritten")]
+
+    costs = []
+    for history in (30_000, 300_000):
+        job = NarrativeWindows(session, str(tmp_path / str(history)), rules.lexicon)
+        job.process(posts(0, history), 0)
+        stored, before = sum(file.stat().st_size for file in Path(job.folder).rglob("*.parquet")), traffic()
+        job.process(posts(history, 9), 1)
+        costs.append([stored, *(now - then for now, then in zip(traffic(), before, strict=True))])
+        assert [row.authors for row in job.result().collect()] == [history // 3 + 3] * 12
+    more_stored, more_read, more_written = (large - small for small, large in zip(*costs, strict=True))
+    assert more_read < 0.1 * more_stored and more_written < 0.001 * more_stored, costs
+
+
 def messages(ids, posted_hour, received_hour, text=None):
     """Messages of one hour; without a text, each scores High."""
     received = START.replace(tzinfo=UTC) + timedelta(hours=received_hour)
@@ -212,6 +253,18 @@ def test_a_long_running_stream_reads_few_files_and_still_knows_every_copy(spark,
     job = MessageVerdicts(spark, str(tmp_path / "job"), rules, load_context(spark, str(tmp_path / "none")))
     assert sorted(row.message_id for row in inbox.resume(job).collect()) == list(range(31))
     assert len(files_read) == 30 and max(files_read) <= 4
+    assert len(list(tmp_path.glob("job/verdicts/*/*"))) <= 5 + READER_GRACE
+
+
+def test_uploads_are_listed_with_their_submissions_and_kept_in_few_parts(spark, small_data, rules, tmp_path):
+    folder = str(tmp_path)
+    uploads, desk = inputs.table(spark, small_data, "upload_files"), UploadDesk(spark, folder, rules, folder)
+    for batch_id in (0, 1, 1, 2, 3):
+        desk.process(uploads.where(f"pmod(hash(file_id), 4) = {batch_id}"), batch_id)
+    answered = desk.result().where("texts_scored > 0").selectExpr("file_id", "texts_scored AS count")
+    assert_same(desk.submissions().groupBy("file_id").count(), answered)
+    assert_same(*(rows.select("file_id", "status") for rows in (desk.rejections(), desk.result().where("status != 'ok'"))))
+    assert desk.result().count() == uploads.count() and len({Path(file).parent for file in answered.inputFiles()}) < 4
 
 
 def alert_job(spark, rules, folder):
