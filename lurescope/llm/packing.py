@@ -1,7 +1,8 @@
 """Packing tokenized documents into training sequences by multiway differencing.
 
-Each task tokenizes its own documents and balances them in pools of a few hundred sequences, which
-is enough to fill them well. Memory is bounded by a pool, and no token is ever shuffled.
+A seeded hash deals the documents into pools of a few hundred sequences, which is enough to fill them
+well and bounds a task's memory. The number of pools follows from the size of the texts alone, so the
+same rows give the same sequences on any cluster. The texts are shuffled once, and no token ever is.
 """
 
 from __future__ import annotations
@@ -10,12 +11,12 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
+from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -25,9 +26,11 @@ from lurescope.llm.batches import slices
 from lurescope.llm.differencing import fit
 from lurescope.llm.rows import texts_of
 from lurescope.llm.tokenizing import TOKEN_TYPE, Encoder
-from lurescope.toolkit.parallel import estimated_bytes, spread
+from lurescope.toolkit.parallel import sql_settings
+from lurescope.toolkit.scratch import stage
+from lurescope.toolkit.sieve import sifted, sifted_out
 
-_PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
+_PIECE_FIELDS = ("doc_id", "copy", "start", "length", "doc_tokens", "offset")
 _SEQUENCES = pa.schema(
     {
         "sequence_id": pa.int64(),
@@ -39,9 +42,10 @@ _SEQUENCES = pa.schema(
 )
 # The more text is encoded at once, the more of its words are repeats.
 _ENCODED_BYTES = 32 * 2**20
-# A task pads half a sequence on average for rounding alone, so none gets less input than this.
-_MIN_TASK_BYTES = 2 * 2**20
-_MAX_TASKS = 2**31 - 1
+_TASK_BYTES = 2 * _ENCODED_BYTES
+# Only for sizing the pools before anything is tokenized.
+_BYTES_PER_TOKEN = 3
+_COPIES_PER_TASK = 2**15
 
 
 @dataclass(frozen=True)
@@ -74,7 +78,9 @@ class Piece(NamedTuple):
 
 
 class _Document(NamedTuple):
+    pool: int
     doc_id: int | None
+    copy: int
     ids: np.ndarray
 
 
@@ -82,18 +88,22 @@ def pack_documents(documents: DataFrame, encoder: Encoder, settings: PackingSett
     """One row per sequence: ``sequence_id``, ``n_tokens``, ``n_padding``, ``token_ids`` and ``pieces``.
 
     ``token_ids`` holds little-endian unsigned 32-bit ids. It is padded to the capacity unless
-    ``n_tokens`` is a power of two. Each piece gives its ``doc_id``, its ``start`` in the document,
-    its ``length``, the document's ``doc_tokens`` and its ``offset`` in the sequence.
-
-    Every id of every row lies in exactly one piece: a null or empty text is just the end id, and a
-    repeated row is packed as often as it occurs. Sequence ids are unique but have gaps. They and the
-    packing depend on the seed and on which rows share a partition, not on the order of those rows.
+    ``n_tokens`` is a power of two. Each piece gives its ``doc_id`` and ``copy``, its ``start`` in the
+    document, its ``length``, the document's ``doc_tokens`` and its ``offset`` in the sequence.
+
+    Every id of every row lies in exactly one piece. A null or empty text is just the end id, and a
+    very long one is tokenized whole by one task and fills sequences of its own. A repeated row is
+    packed as often as it occurs; its copies are numbered from 0 and dealt out independently. Pieces
+    of equal length are balanced in the order of a seeded hash. Sequence ids are unique but have gaps.
+    The result depends on the rows and the settings, not on their order, files or the cluster.
     """
-    texts = texts_of(documents)
-    tasks = min(estimated_bytes(documents) // _MIN_TASK_BYTES + 1, _MAX_TASKS)
-    shuffled = F.xxhash64(F.lit(settings.seed), "doc_id", "text")
-    ordered = spread(texts, "doc_id", "text").coalesce(tasks).sortWithinPartitions(shuffled, "doc_id", "text")
-    return ordered.mapInArrow(partial(_pack_partition, encoder, settings), from_arrow_schema(_SEQUENCES))
+    texts, total_bytes = _numbered_copies(texts_of(documents))
+    pools = max(round(total_bytes / (settings.pool_sequences * settings.capacity * _BYTES_PER_TOKEN)), 1)
+    tasks = min(pools, max(total_bytes // _TASK_BYTES, documents.sparkSession.sparkContext.defaultParallelism))
+    ticket = F.xxhash64(F.lit(settings.seed), "row_hash", "copy")
+    dealt = texts.withColumn("pool", F.pmod(ticket, F.lit(pools))).repartitionById(tasks, F.col("pool").cast("int"))
+    ordered = dealt.sortWithinPartitions("pool", ticket, "doc_id", "text", "copy")
+    return ordered.mapInArrow(partial(_pack_pools, encoder, settings), from_arrow_schema(_SEQUENCES))
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
@@ -154,36 +164,50 @@ def _rejoined(pieces: list[Piece]) -> list[Piece]:
     return mended
 
 
-def _pack_partition(
+def _numbered_copies(texts: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with a ``row_hash`` and their ``copy``, and their size. Only repeated rows are shuffled for this."""
+    hashed = texts.withColumn("row_hash", F.xxhash64("doc_id", "text"))
+    sizes = stage(hashed.select("row_hash", (F.octet_length("text") + _BYTES_PER_TOKEN).alias("size")))
+    total_bytes = sizes.agg(F.sum("size")).first()[0] or 0
+    repeated = stage(sizes.groupBy("row_hash").count().where("count > 1"))
+    most_copies = repeated.agg(F.max("count")).first()[0]
+    originals = hashed.withColumn("copy", F.lit(0).cast("bigint"))
+    if most_copies is None:
+        return originals, total_bytes
+    counted = sifted(hashed, repeated, "row_hash").groupBy(*hashed.columns).count()
+    runs = counted.withColumn("first", F.expr(f"explode(sequence(0L, count - 1, {_COPIES_PER_TASK}))"))
+    if most_copies > _COPIES_PER_TASK:
+        tasks = most_copies // _COPIES_PER_TASK + sql_settings(texts).numShufflePartitions()
+        runs = runs.repartition(tasks, "row_hash", "first")
+    copy = F.expr(f"explode(sequence(first, least(first + {_COPIES_PER_TASK}, count) - 1)) AS copy")
+    return sifted_out(originals, repeated, "row_hash").unionByName(runs.select(*hashed.columns, copy)), total_bytes
+
+
+def _pack_pools(
     encoder: Encoder, settings: PackingSettings, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    sequence_ids = count(TaskContext.get().partitionId() << 32)
-    for pool in _pools(encoder, settings, batches):
+    for number, documents in groupby(_tokenized(encoder, settings, batches), attrgetter("pool")):
+        pool = list(documents)
         plan = plan_sequences([len(document.ids) for document in pool], settings.capacity, settings.max_padding)
-        rows = [{"sequence_id": next(sequence_ids), **_assemble(pieces, pool, settings)} for pieces in plan]
+        numbered = enumerate(plan, start=number << 32)
+        rows = [{"sequence_id": sequence_id, **_assemble(pieces, pool, settings)} for sequence_id, pieces in numbered]
         yield pa.RecordBatch.from_pylist(rows, _SEQUENCES)
 
 
-def _pools(encoder: Encoder, settings: PackingSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[list[_Document]]:
+def _tokenized(encoder: Encoder, settings: PackingSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[_Document]:
     end = np.array([settings.end_id], TOKEN_TYPE)
-    pool, tokens = [], 0
     for part in (batch[rows] for batch in batches for rows in slices(batch["text"], _ENCODED_BYTES)):
-        for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"]), strict=True):
-            pool.append(_Document(doc_id, np.concatenate([ids, end])))
-            tokens += len(ids) + 1
-            if tokens >= settings.pool_sequences * settings.capacity:
-                yield pool
-                pool, tokens = [], 0
-    if pool:
-        yield pool
+        facts = (part[name].to_pylist() for name in ("pool", "doc_id", "copy"))
+        for *identity, ids in zip(*facts, encoder.encode(part["text"]), strict=True):
+            yield _Document(*identity, np.concatenate([ids, end]))
 
 
 def _assemble(pieces: list[Piece], pool: list[_Document], settings: PackingSettings) -> dict:
     parts, described, offset = [], [], 0
     for document, start, length in pieces:
-        doc_id, ids = pool[document]
+        _, doc_id, copy, ids = pool[document]
         parts.append(ids[start : start + length])
-        described.append((doc_id, start, length, len(ids), offset))
+        described.append((doc_id, copy, start, length, len(ids), offset))
         offset += length
     padding = 0 if offset.bit_count() == 1 else settings.capacity - offset
     parts.append(np.full(padding, settings.pad_id, TOKEN_TYPE))

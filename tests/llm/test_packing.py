@@ -13,11 +13,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lurescope.llm import queries, recipe
+from lurescope.llm import packing, queries, recipe
 from lurescope.llm.differencing import balance, fit
 from lurescope.llm.packing import PackingSettings, pack_documents, pieces_of, plan_sequences
 from lurescope.llm.tokenizing import Encoder, WordEncoder, tokenizer_file
-from tests.helpers import physical_plan, records
+from tests.helpers import keyed, physical_plan, records
+from tests.helpers import settings as session_settings
 from tests.llm.corpora import ODD_ROWS, corpus, prose
 
 
@@ -35,6 +36,17 @@ def test_differencing_gives_the_textbook_partitions():
     assert [load for load, _ in balance([8, 7, 6, 5, 4], 3)] == [8, 11, 11]
 
 
+@pytest.mark.parametrize("window_count", [2, 3, 7, 40])
+def test_differencing_equals_merging_full_tuples(window_count):
+    sizes = random.Random(window_count).sample(range(1, 10**9), 90)
+    tuples = [[0] * (window_count - 1) + [size] for size in sizes]
+    while len(tuples) > 1:
+        tuples.sort(key=lambda loads: loads[-1] - loads[0])
+        tuples.append(sorted(map(sum, zip(tuples.pop(), reversed(tuples.pop()), strict=True))))
+    windows = balance(sizes, window_count)
+    assert [load for load, _ in windows] == [sum(sizes[item] for item in items) for _, items in windows] == tuples[0]
+
+
 def test_the_window_count_rises_until_all_fit():
     assert [load for load, _ in fit([8, 7, 6, 5, 4], capacity=16)] == [14, 16]
     assert [load for load, _ in fit([8, 7, 6, 5, 4], capacity=15)] == [8, 11, 11]
@@ -101,13 +113,31 @@ def test_only_a_power_of_two_goes_unpadded(spark, encoder, rows, padding):
     assert [sequence["n_padding"] for sequence in records(packed)] == padding
 
 
-def test_the_order_of_rows_does_not_matter_and_nothing_is_shuffled(spark, encoder):
-    rows = [(number, prose(number, 30)) for number in range(20)]
-    forward, backward = (
-        pack_documents(corpus(spark, order), encoder, PackingSettings(2, capacity=128)) for order in (rows, rows[::-1])
-    )
-    assert "Exchange" not in physical_plan(forward)
-    assert records(forward) == records(backward)
+def test_files_order_and_tasks_do_not_change_the_sequences(spark, encoder, tmp_path, monkeypatch):
+    rows = [(number, prose(number, 20 + number)) for number in range(120)] + ODD_ROWS[:-2]
+
+    def packed(name, documents):
+        documents.write.parquet(str(tmp_path / name))
+        small_pools = PackingSettings(2, capacity=128, pool_sequences=16)
+        return keyed(pack_documents(spark.read.parquet(str(tmp_path / name)), encoder, small_pools), "sequence_id")
+
+    in_one_file = packed("one", corpus(spark, rows).coalesce(1))
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 3)
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": "2k"}
+    with session_settings(spark, large | {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        assert packed("many", corpus(spark, rows[::-1]).repartition(7)) == in_one_file
+    assert len({sequence_id >> 32 for sequence_id in in_one_file}) > 8
+
+
+def test_the_copies_of_a_row_are_numbered_and_spread_over_the_pools(spark, encoder, monkeypatch):
+    monkeypatch.setattr(packing, "_COPIES_PER_TASK", 16)
+    rows = [(number, prose(number, 30)) for number in range(200)]
+    small_pools = PackingSettings(2, capacity=128, pool_sequences=16)
+    assert physical_plan(pack_documents(corpus(spark, rows), encoder, small_pools)).count("Exchange") == 1
+    pieces = pieces_of(pack_documents(corpus(spark, rows + rows[:1] * 99), encoder, small_pools))
+    copies = keyed(pieces.where("doc_id = 0 AND start = 0"), "copy")
+    assert sorted(copies) == list(range(100))
+    assert max(Counter(piece["sequence_id"] >> 32 for piece in copies.values()).values()) < 25
 
 
 def test_the_query_reports_gapless_pieces_with_their_checksums(spark, small_data, encoder):
