@@ -2,8 +2,8 @@
 
 Texts and known licences are reduced to one canonical form, hashed, and joined on the hash. That
 finds a licence however it is wrapped, commented, numbered or attributed, and never one whose
-wording was changed. Besides the entire text, each entire paragraph and line is looked up, because
-most documents carry a licence as a notice among other text.
+wording was changed. Most documents carry a licence among other text, so besides the entire text each
+line and each run of whole paragraphs is looked up, if it is exactly as long as some known wording.
 """
 
 from __future__ import annotations
@@ -12,10 +12,12 @@ import hashlib
 import re
 import tomllib
 import unicodedata
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
 from importlib import resources
-from itertools import groupby, product
+from itertools import accumulate, combinations, groupby, product
 from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,9 +25,18 @@ from pyspark.sql import functions as F
 
 from lurescope.llm.batches import as_list, map_texts
 from lurescope.llm.rows import row_key, spread_texts
+from lurescope.toolkit.lookup import lookup
 
-# From the digest of each known wording to the id of its licence.
-Catalog = Mapping[bytes, str]
+
+class Wording(NamedTuple):
+    """The length of a canonical text in code points, and its SHA-256."""
+
+    length: int
+    digest: bytes
+
+
+# From each known wording to the id of its licence.
+Catalog = Mapping[Wording, str]
 
 _CATALOG_SCHEMA = pa.schema({"digest": pa.binary(), "found": pa.string()})
 
@@ -58,28 +69,36 @@ _EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
     "\N{COPYRIGHT SIGN}": "(c)",
 }
-# A claim needs a sign or a year, unlike a wrapped line that merely starts with the word "copyright".
-_COPYRIGHT_LINE = re.compile(
-    r"\n[^\w\n©(]*+(?:copyright[^\w\n©(]*+(?:\(c\)|©|\d{4}|yyyy|year\b)|©|\(c\) *+\d{4}).*+"
-    r"(?:\n[^\w\n]*+all rights reserved[^\w\n]*+(?=\n|\Z))?"
+_DATED_CLAIM = r"copyright[^\w\n©(]*+(?:\(c\)|©|\d{4}|yyyy|year\b)|©|\(c\) *+\d{4}"
+# Without a sign or a year, a claim has to open a line and a sentence, and not be about copyright as such.
+_BARE_CLAIM = (
+    r"((?:[.\n]|licen[cs]e)\n[^\w\n\"“]*+|\n[^\w\n]++\n[^\w\n\"“]*+)"
+    r"copyright (?!(?:notice|holder|owner|law|licen[cs]e|statement|protection|and|or|in|on|of|for|to)s?\b)"
 )
+# Words that belong to terms and not to names, and so end a claim that has no full stop.
+_TERMS_BEGIN = (
+    r"\b(?:all rights|permissions?|redistributions?|licen[cs]ed|released|distributed|available|spdx|everyone|"
+    r"this|these|use|not|only|is|are)\b"
+)
+# A full stop ends the holder's name, unless it follows an initial or more of the name or its address follows.
+_HOLDER = rf"(?:(?!{_TERMS_BEGIN})(?:[^.\n]|\.(?=\S| (?:and |& |[<(\d]|http))|(?<= \w)\.))*+\.?"
+_RESERVATION = r"(?P<reservation>[^\w\n]*+\n?[^\w\n]*+all\s++rights\s++reserved\b)?"
+_CLAIMS = [re.compile(f"{opening}{_HOLDER}{_RESERVATION}") for opening in (f"()(?:{_DATED_CLAIM})", _BARE_CLAIM)]
+_CLAIM_SIGNS = ("copyright", "©", "(c)")
+_RESERVED = "allrightsreserved"
 _LIST_MARKER = re.compile(r"([.:;]\s[^\w.:;]*+)(?:\d{1,2}|[a-z])[.)](?=\s)")
 _NOT_WORDING = re.compile(r"[^\w\n]+")
 
 
 def canonical_lines(text: str) -> list[str]:
-    """Each line's letters and digits, without case, copyright lines, list markers or variant spellings."""
-    folded = "\n".join(["", *unicodedata.normalize("NFKC", text).casefold().splitlines()])
-    wording = _LIST_MARKER.sub(r"\1", _COPYRIGHT_LINE.sub("", folded))
-    for variant, spelling in _EQUIVALENT_SPELLINGS.items():
-        wording = wording.replace(variant, spelling)
-    return _NOT_WORDING.sub("", wording.replace(" ", "").replace("_", "")).split("\n")
+    """Each line's letters and digits, without case, copyright claims, list markers or variant spellings."""
+    return _canonical(text)[0]
 
 
 def build_catalog(wordings: Iterable[tuple[str, str]]) -> Catalog:
     """A catalog of ``(licence id, text)`` pairs. Of ids that share a wording, the first in sort order names it."""
     canonical = sorted(((license_id, "".join(canonical_lines(text))) for license_id, text in wordings), reverse=True)
-    return {_digest(wording): license_id for license_id, wording in canonical if wording}
+    return {Wording(len(wording), _digest(wording)): license_id for license_id, wording in canonical if wording}
 
 
 def read_catalog(folder: str) -> Catalog:
@@ -96,44 +115,71 @@ def standard_catalog() -> Catalog:
         notices = product(known["subjects"], known["verbs"], ["", "the"], names)
         texts = product(["", *names, *(f"the {name}" for name in names)], entry.get("texts", []))
         wordings += [(license_id, "\n".join(parts)) for parts in (*notices, *texts, (known["tag"], license_id))]
-        digests |= dict.fromkeys(map(bytes.fromhex, entry.get("digests", [])), license_id)
+        digests |= {Wording(length, bytes.fromhex(digest)): license_id for length, digest in entry.get("digests", [])}
     return {**digests, **build_catalog(wordings)}
 
 
 def scan_licenses(documents: DataFrame, catalog: Catalog) -> DataFrame:
-    """Look up each text, and each of its paragraphs and lines, in the catalog, which is broadcast.
+    """Look up each text, and its lines and runs of paragraphs, in the catalog.
 
     Per row, repeated ones too: ``doc_id``; the ``canonical_sha256`` of the entire text; the
     ``license_id`` that the entire text is, or null; and ``licenses``, the sorted ids of all that
-    were found. Null and empty texts, and those that are only a copyright line, match nothing.
+    were found. "All rights reserved" after a copyright claim counts only if nothing else is found,
+    as many free licences open with it. Null and empty texts, and those that are only a claim, match
+    nothing. A text of any length is read whole by one task, in time proportional to it.
     """
-    known = pa.table([list(catalog), list(catalog.values())], schema=_CATALOG_SCHEMA)
-    hashed = spread_texts(documents).select(
-        row_key().alias("row_key"), map_texts(_digests, "text", "array<binary>").alias("digests")
-    )
+    known = pa.table([[wording.digest for wording in catalog], list(catalog.values())], schema=_CATALOG_SCHEMA)
+    digests = map_texts(partial(_digests, frozenset(wording.length for wording in catalog)), "text", "array<binary>")
+    hashed = spread_texts(documents).select(row_key().alias("row_key"), digests.alias("digests"))
     units = hashed.select("row_key", F.posexplode_outer("digests").alias("unit", "digest"))
-    joined = units.join(F.broadcast(documents.sparkSession.createDataFrame(known)), "digest", "left")
+    joined = lookup(units, ["row_key"], digest=documents.sparkSession.createDataFrame(known))
     is_entire = F.col("unit") == 0
+    stated = F.collect_set(F.when(F.col("unit") != 1, F.col("found")))
     by_row = joined.where(is_entire | F.col("found").isNotNull()).groupBy("row_key")
     scanned = by_row.agg(
         F.lower(F.hex(F.max(F.when(is_entire, F.col("digest"))))).alias("canonical_sha256"),
         F.max(F.when(is_entire, F.col("found"))).alias("license_id"),
-        F.sort_array(F.collect_set("found")).alias("licenses"),
+        F.sort_array(F.when(F.size(stated) > 0, stated).otherwise(F.collect_set("found"))).alias("licenses"),
         F.count_if(is_entire).alias("copies"),
     )
     repeated = scanned.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
     return repeated.select("row_key.doc_id", "canonical_sha256", "license_id", "licenses")
 
 
-def _digests(texts: pa.Array) -> pa.Array:
-    return pa.array(map(_unit_digests, as_list(texts)), pa.list_(pa.binary()))
+def _canonical(text: str) -> tuple[list[str], bool]:
+    """``canonical_lines``, and whether a claim that was taken out has reserved all rights."""
+    wording = "\n".join(["", "", *unicodedata.normalize("NFKC", text).casefold().splitlines()])
+    reserves_rights = False
+    if any(sign in wording for sign in _CLAIM_SIGNS):
+        for claim in _CLAIMS:
+            reserves_rights |= any(found["reservation"] for found in claim.finditer(wording))
+            wording = claim.sub(r"\1", wording)
+    wording = _LIST_MARKER.sub(r"\1", wording)
+    for variant, spelling in _EQUIVALENT_SPELLINGS.items():
+        wording = wording.replace(variant, spelling)
+    return _NOT_WORDING.sub("", wording.replace(" ", "").replace("_", "")).split("\n"), reserves_rights
+
+
+def _digests(lengths: frozenset[int], texts: pa.Array) -> pa.Array:
+    return pa.array((_unit_digests(text, lengths) for text in as_list(texts)), pa.list_(pa.binary()))
+
+
+def _unit_digests(text: str, lengths: frozenset[int]) -> list[bytes | None]:
+    """The digest of the entire text, that of any claim's reservation, and those of its parts of a known length."""
+    lines, reserves_rights = _canonical(text)
+    entire, reservation = "".join(lines), _RESERVED * reserves_rights
+    breaks = list(accumulate((sum(map(len, run)) for filled, run in groupby(lines, bool) if filled), initial=0))
+    parts = {_digest(line) for line in lines if len(line) in lengths}
+    parts.update(_digest(entire[start:end]) for start, end in _stretches(breaks, lengths))
+    return [_digest(entire or reservation), _digest(reservation) if reservation else None, *parts]
 
 
-def _unit_digests(text: str) -> list[bytes]:
-    """The digest of the entire text, then those of its distinct paragraphs and lines."""
-    lines = canonical_lines(text)
-    paragraphs = ("".join(run) for _, run in groupby(lines, bool))
-    return list(map(_digest, dict.fromkeys(["".join(lines), *paragraphs, *lines])))
+def _stretches(breaks: list[int], lengths: frozenset[int]) -> Iterator[tuple[int, int]]:
+    """The pairs of breaks that lie one of the lengths apart."""
+    if len(breaks) < len(lengths):
+        return ((start, end) for start, end in combinations(breaks, 2) if end - start in lengths)
+    ends = set(breaks)
+    return ((start, start + length) for start in breaks for length in lengths if start + length in ends)
 
 
 def _digest(wording: str) -> bytes:

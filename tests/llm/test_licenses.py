@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import textwrap
 import tomllib
 from collections import Counter
@@ -11,12 +12,13 @@ from pathlib import Path
 import pytest
 
 from lurescope.llm import queries, recipe
-from lurescope.llm.licenses import canonical_lines, read_catalog, scan_licenses, standard_catalog
+from lurescope.llm.licenses import build_catalog, canonical_lines, read_catalog, scan_licenses, standard_catalog
 from tests.helpers import keyed, physical_plan, records
 from tests.llm.corpora import ODD_ROWS, corpus, prose, tally
 
 KNOWN = tomllib.loads(resources.files("lurescope.llm").joinpath("known_licenses.toml").read_text())["licenses"]
 MIT, BSD = KNOWN["MIT"]["texts"][0], KNOWN["BSD-3-Clause"]["texts"][0]
+RESERVED = "LicenseRef-All-Rights-Reserved"
 SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
 
@@ -52,7 +54,20 @@ def test_entire_texts_paragraphs_and_lines_are_looked_up(spark):
         (f"The MIT Licence (MIT)\n\nCopyright (c) 2031 Nobody\n\n{MIT}", "MIT", ["MIT"]),
         (MIT.replace("sublicense", "sub-licence"), "MIT", ["MIT"]),
         (MIT.replace("free of charge", "for a fee"), None, []),
-        (f"{MIT}\nThe Software shall not be used on Sundays.", None, []),
+        (f"{MIT.strip()}\nThe Software shall not be used on Sundays.", None, []),
+        (f"{MIT}\n\nimport os", None, ["MIT"]),
+        ("A paragraph.\n\n" * 300 + f"{BSD}\n\nimport os", None, ["BSD-3-Clause"]),
+        (f"Copyright (c) 2031 Nobody {' '.join(MIT.split())}", "MIT", ["MIT"]),
+        (f"MIT License Copyright 2031 N. O. Body, Inc. and others. {' '.join(MIT.split())}", "MIT", ["MIT"]),
+        (f"Copyright The Nobody Authors\n{MIT}", "MIT", ["MIT"]),
+        (textwrap.indent(f"MIT License\n\nCopyright Nobody\n\n{MIT}", "# ", lambda _: True), "MIT", ["MIT"]),
+        ("Copyright 2031 Nobody. Licensed under the MIT License.", "MIT", ["MIT"]),
+        (f"Copyright 2031 Nobody. Commercial use is forbidden.\n{MIT}", None, []),
+        (f"Copyright 2031 Nobody Inc. Commercial use is forbidden.\n\n{MIT}", None, ["MIT"]),
+        (f"Copyright 2031 Nobody, for private use only\n{MIT}", None, []),
+        ("Copyright (c) 2031 Nobody. All rights reserved.", RESERVED, [RESERVED]),
+        ("# Copyright (c) 2031 Nobody. All rights reserved.\nimport os", None, [RESERVED]),
+        (f"Copyright (c) 2031 Nobody. All rights reserved.\n\n{BSD}", "BSD-3-Clause", ["BSD-3-Clause"]),
         (f"{header}\n{prose(1, 20_000)}\n// SPDX-License-Identifier: ISC", None, ["ISC", "MPL-2.0"]),
         ("This is not released under the MIT License.", None, []),
         ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", ["CC-BY-NC-4.0"]),
@@ -81,6 +96,24 @@ def test_long_licences_are_known_by_their_digests(spark):
     assert tally(scanned, "doc_id", "license_id") == Counter(enumerate(license_id for _, license_id in cases))
 
 
+def test_the_join_finds_what_comparing_every_line_and_run_of_paragraphs_finds(spark, without_broadcast):
+    def letters(*parts):
+        return "".join(filter(str.isalnum, "".join(parts).lower()))
+
+    chance, paragraphs = random.Random(5), [prose(number, 3 + 2 * number) for number in range(6)]
+    known = {f"Ours-{number}": " ".join(paragraphs[number : number + 1 + number % 3]) for number in range(5)}
+    named, rows, expected = {letters(text): name for name, text in known.items()}, [], []
+    for doc_id in range(150):
+        chosen = [part for _ in range(chance.randint(1, 3)) for part in paragraphs[chance.randrange(6) :][: chance.randint(1, 3)]]
+        parts = [textwrap.indent(textwrap.fill(part.title(), chance.choice([30, 300])), "# ") for part in chosen]
+        rows.append((doc_id, "\n#\n".join(parts)))
+        runs = {letters(*parts[start:stop]) for stop in range(len(parts) + 1) for start in range(stop)}
+        units = runs | set(map(letters, rows[-1][1].splitlines()))
+        expected.append((named.get(letters(*parts)), sorted(named[unit] for unit in units & named.keys())))
+    scanned = keyed(scan_licenses(corpus(spark, rows), build_catalog(known.items())), "doc_id")
+    assert [(scanned[doc_id]["license_id"], scanned[doc_id]["licenses"]) for doc_id, _ in rows] == expected
+
+
 @pytest.mark.parametrize("rows", [[], ODD_ROWS])
 def test_odd_rows_match_nothing(spark, tiny_batches, rows):
     found = records(scan_licenses(corpus(spark, rows), standard_catalog()))
