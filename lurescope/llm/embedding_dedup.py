@@ -52,6 +52,7 @@ def find_similar_vectors(
     connected to, and ``kept``, whether it has that id. No link is false, and ``settings.recall``
     bounds how many are missed. Repeated rows link to each other. A vector that is null, empty or
     zero, or holds a null or non-finite value, links to nothing; nor do vectors of unequal length.
+    Vectors too many and too alike for ``settings.max_copies`` raise ``ValueError`` before any is routed.
     """
     require_between(-1, 1, threshold=threshold)
     usable = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
@@ -91,7 +92,8 @@ def _search(nodes: DataFrame, population: int, threshold: float, settings: Fores
     pivots = _pivots(sample, core_cosine, max(settings.leaf_size / 2 * len(sample) / population, 3))
     probes, fitted = np.split(sample, [math.ceil(len(sample) / 8)])
     loose = fitted[_cores(fitted, pivots, core_cosine) == _NO_CORE]
-    forest = SpillForest(loose, population * len(loose) / len(fitted), probes, threshold, settings)
+    outside_cores = population * len(loose) / len(fitted)
+    forest = SpillForest(loose, outside_cores, probes, threshold, settings.for_population(outside_cores))
 
     weighted = spread(nodes.select("node", "weight", "vector"), "node")
     schema = f"{weighted.schema.toDDL()}, core bigint, leaves array<struct<tree: bigint, leaf: bigint>>"
@@ -171,10 +173,14 @@ def _place(
 def _compare(tile: pa.Table, forest: SpillForest, threshold: float) -> pa.Table:
     """Verify the pairs of one or two blocks, leaving out those that are counted elsewhere."""
     vectors, cores, blocks = _unit_vectors(tile), tile["core"].to_numpy(), tile["block"].to_numpy()
-    links = np.triu(vectors @ vectors.T >= threshold, 1) & ((cores[:, None] != cores) | (cores == _NO_CORE))
+    alike = vectors @ vectors.T >= threshold
+    np.fill_diagonal(alike, False)
+    members, links = _only_linked(np.arange(len(tile)), alike)
+    cores, blocks = cores[members], blocks[members]
+    links = np.triu(links) & ((cores[:, None] != cores) | (cores == _NO_CORE))
     if tile["low_block"][0] != tile["high_block"][0]:
         links &= blocks[:, None] != blocks
-    members, links = _only_linked(np.arange(len(tile)), links | links.T)
+    members, links = _only_linked(members, links | links.T)
 
     own_tree, own_leaf = tile["tree"][0].as_py(), tile["leaf"][0].as_py()
     for tree in range(own_tree + 1):

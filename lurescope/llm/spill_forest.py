@@ -2,12 +2,15 @@
 
 Each node projects unit vectors on a random direction and splits them at the median; those within a
 margin of it spill into both children. A forest is fitted on a sample and can then route any vector.
+
+The margin narrows wherever over a quarter of a node would spill, so every split makes progress. A node
+is left whole only if it is small, or if its typical pair is a link and comparing all is thus no waste.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -18,9 +21,10 @@ from lurescope.llm.batches import scramble
 _LEAF = -1
 _DIRECTIONS = 1024
 _PROBE_PAIRS = 2_000
+_PROJECTED_AT_ONCE = 2048
 _MIN_SAMPLE_FOR_MEDIAN = 24
-# Vectors so close together that a larger share would spill are cheaper to compare than to split.
 _MAX_SPILL_SHARE = 0.25
+_FEW_LEAVES = 12
 
 
 @dataclass(frozen=True)
@@ -30,20 +34,29 @@ class ForestSettings:
     The margin is ``spill`` times the distance of a pair at the threshold. Trees are added until the
     share ``recall`` of such pairs meet in some leaf; closer pairs meet far more often. No task
     compares more than two blocks of about ``block_size`` vectors at once.
+
+    Where unrelated vectors are nearly as alike as linked ones, no index can tell them apart cheaply.
+    A forest that would put the average vector in over ``max_copies`` leaves is refused.
     """
 
     leaf_size: int = 256
     spill: float = 0.28
     recall: float = 0.99
     sample_size: int = 10_000
-    block_size: int = 1024
+    block_size: int = 2048
+    max_copies: float = 1024
     seed: int = 42
 
     def __post_init__(self) -> None:
         require_positive(leaf_size=self.leaf_size, recall=self.recall, block_size=self.block_size)
+        require_between(1, math.inf, max_copies=self.max_copies)
         require_between(0, 1, recall=self.recall)
         require_below(math.inf, spill=self.spill)
 
+    def for_population(self, population: float) -> ForestSettings:
+        """Let leaves grow up to a block before trees grow deeper, as each level adds to the copies that are shuffled."""
+        return replace(self, leaf_size=max(self.leaf_size, min(int(population) // _FEW_LEAVES, self.block_size)))
+
 
 class Placement(NamedTuple):
     """Vector number ``rows[i]`` lies in leaf ``leaves[i]``."""
@@ -57,6 +70,7 @@ class _Tree(NamedTuple):
 
     root: int
     centres: np.ndarray
+    margins: np.ndarray
     children: np.ndarray
 
 
@@ -64,6 +78,7 @@ class SpillForest:
     """Trees that cut ``population`` vectors like those of ``sample`` down to leaves.
 
     Recall is measured on pairs planted around ``probes``, which should not be in the sample.
+    ``copies`` is the mean number of leaves that a probe lies in.
     """
 
     def __init__(
@@ -72,12 +87,20 @@ class SpillForest:
         random = np.random.default_rng(settings.seed)
         self._directions = random.standard_normal((_DIRECTIONS, sample.shape[1]))
         self._margin = settings.spill * math.sqrt(2 - 2 * threshold)
-        self._leaf_size = settings.leaf_size
+        self._threshold, self._leaf_size = threshold, settings.leaf_size
         self._trees: list[_Tree] = []
         first, second = _planted_pairs(probes, threshold, random)
         met: set[int] = set()
+        self.copies = 0.0
         while len(met) < settings.recall * _PROBE_PAIRS:
             self._trees.append(self._grow(sample, population))
+            self.copies += len(self.route(probes[:64], len(self) - 1).rows) / len(probes[:64])
+            if self.copies > settings.max_copies:
+                raise ValueError(
+                    f"Unrelated vectors have a mean cosine of {_mean_cosine(sample):.2f}, so finding the links at "
+                    f"{threshold} among {population:,.0f} takes over {settings.max_copies} copies of each. Subtract "
+                    "their mean, raise the threshold or max_copies, or lower the recall."
+                )
             ends = [set(zip(*self.route(vectors, len(self) - 1), strict=True)) for vectors in (first, second)]
             met.update(pair for pair, _ in ends[0] & ends[1])
 
@@ -96,42 +119,43 @@ class SpillForest:
             if at_leaf.all():
                 return Placement(*map(np.concatenate, zip(*arrived, strict=True)))
             rows, nodes, paths = rows[~at_leaf], nodes[~at_leaf], paths[~at_leaf]
-            heights = np.einsum("ij,ij->i", vectors[rows] - tree.centres[nodes], self._directions[paths % _DIRECTIONS])
-            sides, movers = np.nonzero(self._sides(heights))
+            heights = np.empty(len(rows))
+            for some in (slice(start, start + _PROJECTED_AT_ONCE) for start in range(0, len(rows), _PROJECTED_AT_ONCE)):
+                offsets = vectors[rows[some]] - tree.centres[nodes[some]]
+                heights[some] = np.einsum("ij,ij->i", offsets, self._directions[paths[some] % _DIRECTIONS])
+            sides, movers = np.nonzero(_sides(heights, tree.margins[nodes]))
             rows, nodes, paths = rows[movers], tree.children[nodes[movers], sides], _child_paths(paths[movers], sides)
 
-    def _sides(self, heights: np.ndarray) -> np.ndarray:
-        return np.stack([heights <= self._margin, heights >= -self._margin])
-
     def _grow(self, sample: np.ndarray, population: float) -> _Tree:
-        centres, children = [], []
+        centres, margins, children = [], [], []
 
-        def add_split(centre: np.ndarray, left: int, right: int) -> int:
+        def add_split(centre: np.ndarray, margin: float, left: int, right: int) -> int:
             centres.append(centre)
+            margins.append(margin)
             children.append((left, right))
             return len(centres) - 1
 
         def grow(members: np.ndarray, path: np.ndarray) -> int:
             expected = population * len(members) / max(len(sample), 1)
-            if expected <= self._leaf_size:
+            if expected <= self._leaf_size or _mean_cosine(members) >= self._threshold:
                 return _LEAF
             centroid = members.mean(axis=0)
-            spill_share = self._sides((members[:64] - centroid) @ self._directions[:64].T).all(axis=0).mean()
-            if spill_share > _MAX_SPILL_SHARE:
-                return _LEAF
-            if len(members) < _MIN_SAMPLE_FOR_MEDIAN:
-                # Below the sample's resolution all splits pass through the centroid, so one node serves a whole level.
-                node = _LEAF
-                for _ in range(math.ceil(math.log(expected / self._leaf_size, 2 / (1 + spill_share)))):
-                    node = add_split(centroid, node, node)
-                return node
+            distances = np.abs((members[:64] - centroid) @ self._directions[:64].T)
+            margin = min(self._margin, np.quantile(distances, _MAX_SPILL_SHARE))
             heights = members @ self._directions[path[0] % _DIRECTIONS]
             median = np.argpartition(heights, len(members) // 2)[len(members) // 2]
-            sides = zip(self._sides(heights - heights[median]), _child_paths(path, np.arange(2))[:, None], strict=True)
-            return add_split(members[median].copy(), *(grow(members[side], child) for side, child in sides))
+            sides = _sides(heights - heights[median], margin)
+            if len(members) >= _MIN_SAMPLE_FOR_MEDIAN and not sides.all(axis=1).any():
+                halves = zip(sides, _child_paths(path, np.arange(2))[:, None], strict=True)
+                return add_split(members[median].copy(), margin, *(grow(members[side], to) for side, to in halves))
+            # Below the sample's resolution all splits pass through the centroid, so one node serves a whole level.
+            node, shrinkage = _LEAF, 2 / (1 + (distances < margin).mean())
+            for _ in range(math.ceil(math.log(expected / self._leaf_size, shrinkage))):
+                node = add_split(centroid, margin, node, node)
+            return node
 
         root = grow(sample, _root_path(len(self)))
-        return _Tree(root, np.array(centres, np.float32), np.array(children))
+        return _Tree(root, np.array(centres, np.float32), np.array(margins), np.array(children))
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -140,6 +164,16 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1)
 
 
+def _sides(heights: np.ndarray, margins: np.ndarray | float) -> np.ndarray:
+    return np.stack([heights <= margins, heights >= -margins])
+
+
+def _mean_cosine(vectors: np.ndarray) -> float:
+    """Over all pairs of these unit vectors; 1 if there is none."""
+    total, count = vectors.sum(axis=0), len(vectors)
+    return (total @ total - count) / (count * (count - 1)) if count > 1 else 1.0
+
+
 def _planted_pairs(probes: np.ndarray, cosine: float, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
     """Pairs at exactly this cosine, on opposite sides of a probe."""
     middles = probes[np.arange(_PROBE_PAIRS) % len(probes)]

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from lurescope.llm import embedding_dedup
+from lurescope.llm import embedding_dedup, queries
 from lurescope.llm.embedding_dedup import find_similar_vectors
 from lurescope.llm.spill_forest import ForestSettings, SpillForest, unit_rows
 from tests.helpers import frame, keyed
@@ -81,6 +81,39 @@ def test_leaves_stay_small_far_beyond_the_sample():
     assert len(set(rows)) == len(vectors) and np.average(sizes, weights=sizes) < 2 * 64
 
 
+def cone(count, mean_cosine, random, dimensions=256):
+    return at_cosine(np.eye(1, dimensions).repeat(count, axis=0), math.sqrt(mean_cosine), random)
+
+
+@pytest.mark.parametrize("mean_cosine", [0, 0.7, 0.85])
+def test_narrow_cones_are_split_and_growing_leaves_keep_the_copies_level(mean_cosine):
+    vectors, copies = cone(16_000, mean_cosine, np.random.default_rng(3)), []
+    for population in (4_000, 16_000):
+        settings = ForestSettings().for_population(population)
+        forest = SpillForest(vectors[:2_000], population, vectors[2_000:2_500], 0.9, settings)
+        leaves = np.concatenate([forest.route(vectors[:population], tree).leaves for tree in range(len(forest))])
+        assert np.unique(leaves, return_counts=True)[1].max() < 1.5 * settings.leaf_size
+        copies.append(len(leaves) / population)
+    assert copies[1] < 1.25 * copies[0]
+
+
+def test_a_search_that_would_come_near_all_pairs_is_refused():
+    vectors = cone(600, 0.85, np.random.default_rng(4), dimensions=64)
+    with pytest.raises(ValueError, match="mean cosine of 0.85"):
+        SpillForest(vectors[:500], 1e9, vectors[500:], 0.9, ForestSettings().for_population(1e9))
+
+
+@pytest.mark.parametrize("mean_cosine", [0, 0.7, 0.85])
+def test_the_query_finds_the_links_in_a_narrow_cone(spark, tmp_path, mean_cosine):
+    random = np.random.default_rng(5)
+    bases = cone(2_000, mean_cosine, random)
+    vectors = np.concatenate([bases, at_cosine(bases[:400], 0.905, random)])
+    table(spark, enumerate(vectors.tolist())).write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = keyed(queries.similar_vector_groups(spark, str(tmp_path)), "vec_id")
+    counted, true = np.array([found[row]["n_links"] for row in range(len(vectors))]), true_links(vectors).sum(axis=1) - 1
+    assert (counted <= true).all() and counted.sum() >= 0.95 * true.sum() >= 760
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     linked = [(7, [1.0, 0.0]), (7, [1.0, 0.0]), (None, [1.0, -0.0]), (3, [1e300, 1e299]), (9, [1e-300, 0.0])]
