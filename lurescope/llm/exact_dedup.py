@@ -53,8 +53,8 @@ def find_exact_duplicates(documents: DataFrame, block_bytes: int = BLOCK_BYTES)
 
 def drop_exact_duplicates(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The rows that ``find_exact_duplicates`` keeps, with all their columns."""
-    kept = find_exact_duplicates(documents, block_bytes).where("kept")
-    return take_rows(documents, row_key(), kept.select("row_key"))
+    decisions = find_exact_duplicates(documents, block_bytes)
+    return take_rows(documents, row_key(), decisions.selectExpr("row_key", "int(kept) AS times"))
 
 
 def _blocks(documents: DataFrame, block_bytes: int) -> DataFrame:

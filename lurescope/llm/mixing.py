@@ -12,6 +12,7 @@ import math
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate, cycle
 
 import pyarrow as pa
@@ -55,12 +56,17 @@ class Mix:
     ``choices`` has per input row: ``doc_id``, its ``sources``, its ``size`` in words, the source that
     each of its copies is ``taken_for``, and the words ``taken``. ``quotas`` has per ``source``: its
     ``source_size``, its ``target``, and the words ``routed`` to it, which are fewer only if it must
-    share its documents. ``documents`` has the input's rows, each as often as it is taken.
+    share its documents.
     """
 
     choices: DataFrame
     quotas: DataFrame
-    documents: DataFrame
+    _take: Callable[[], DataFrame]
+
+    @cached_property
+    def documents(self) -> DataFrame:
+        """The input's rows, each as often as it is taken."""
+        return self._take()
 
 
 def cyclic_weights(*weights: float) -> Weights:
@@ -99,7 +105,7 @@ def mix_sources(
     return Mix(
         chosen.select("row_key.doc_id", "sources", "size", "taken_for", taken),
         spark.createDataFrame(quotas),
-        take_rows(documents, row_key(pattern), chosen.select("row_key", F.explode("taken_for")).select("row_key")),
+        lambda: take_rows(documents, row_key(pattern), chosen.selectExpr("row_key", "size(taken_for) AS times")),
     )
 
 

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lurescope.toolkit.frames import union_all
 from lurescope.toolkit.parallel import spread
+from lurescope.toolkit.scratch import stage
+from lurescope.toolkit.sieve import sifted, sifted_out
 
 WHITE_SPACE = r"\x20\x09-\x0D"
 
@@ -33,15 +36,25 @@ def row_key(*further: Column | str) -> Column:
     return F.struct(doc_id.isNull().alias("lacks_id"), doc_id.alias("doc_id"), content.alias("content"))
 
 
-def take_rows(documents: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """The documents whose ``key`` is a ``row_key`` of ``wanted``, each as often as it is listed there.
+def take_rows(documents: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:
+    """The documents, each as many ``times`` as is decided; ``decisions`` has every row's ``key`` as ``row_key``.
 
-    Of rows that share a key, the one whose other columns sort first stands for all. The texts are
-    shuffled once, after each task has dropped its own repeats.
+    Of rows that share a key, the one whose other columns sort first stands for all. Rows that are
+    alone with their key and taken once are mostly not shuffled at all, and no text is shuffled twice.
     """
+    totals = decisions.groupBy("row_key").agg(F.count("*").alias("rows"), F.sum("times").alias("times"))
+    exceptions = stage(totals.where("rows > 1 OR times != 1"))
+    # Keys that differ even in nullability would be cast in a join, which then shuffles the texts again.
+    joinable = key.cast(exceptions.schema["row_key"].dataType)
     others = F.to_json(F.struct("*").dropFields("text"))
-    # Keys that differ even in nullability would be cast in the join, which then shuffles the texts again.
-    joinable = key.cast(wanted.schema["row_key"].dataType)
-    keyed = documents.select(joinable.alias("row_key"), others.alias("others"), F.struct("*").alias("document"))
-    place = F.row_number().over(Window.partitionBy("row_key").orderBy("others"))
-    return keyed.withColumn("place", place).where("place = 1").join(wanted, "row_key").select("document.*")
+    alone = documents.select(joinable.alias("row_key"), others.alias("others"), F.struct("*").alias("document"))
+
+    parts, shared_keys = [], exceptions.where("rows > 1")
+    if not shared_keys.isEmpty():
+        sharing, alone = sifted(alone, shared_keys, "row_key"), sifted_out(alone, shared_keys, "row_key")
+        place = F.row_number().over(Window.partitionBy("row_key").orderBy("others"))
+        parts.append(sharing.withColumn("place", place).where("place = 1").join(exceptions, "row_key", "left"))
+    parts.append(sifted(alone, exceptions, "row_key").join(exceptions, "row_key", "left"))
+    parts.append(sifted_out(alone, exceptions, "row_key"))
+    copies = F.explode(F.expr("array_repeat(true, int(coalesce(times, 1)))"))
+    return union_all(parts).select("document", copies).select("document.*")

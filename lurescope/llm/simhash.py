@@ -74,8 +74,8 @@ def find_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORD
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """The rows that ``find_near_duplicates`` keeps, with all their columns."""
-    kept = find_near_duplicates(documents, shingle_words, radius).where("kept")
-    return take_rows(documents, row_key(), kept.select("row_key"))
+    decisions = find_near_duplicates(documents, shingle_words, radius)
+    return take_rows(documents, row_key(), decisions.selectExpr("row_key", "int(kept) AS times"))
 
 
 def covering_masks(radius: int, seed: int) -> list[int]:
