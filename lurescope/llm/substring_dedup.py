@@ -7,16 +7,18 @@ their texts again and cut. No position and no document id is shuffled with a win
 
 A window's hash is 96 bits, from three prime moduli: 64 are compared and the rest choose the shuffle
 partition. A window is wrongly taken for repeated with a chance of about (windows in a partition)
-/ 2**64, which stays near 1e-12 at any scale as long as the partitions grow with the corpus.
+/ 2**64, which stays near 1e-12 at any scale, as the number of partitions follows the size of the corpus.
 """
 
 from __future__ import annotations
 
+import math
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +30,11 @@ from lurescope.llm.rows import texts_of
 WINDOW_WORDS = 35
 BLOCK_BYTES = 2 * 2**20
 
+# Tasks grow in number and in size alike, from the least to the most text that one should get.
+_TASK_BYTES = (2**18, 2**28)
+# A block sends one array to each task. To keep those from getting short it grows, up to eightfold, with their number.
+_BLOCK_BYTES_PER_TASK = 256
+_MAX_BLOCK_GROWTH = 8
 # The three largest primes below 2**32, each with the base of its polynomial.
 _MODULI_AND_BASES = ((4_294_967_291, 1_588_635_695), (4_294_967_279, 1_223_106_847), (4_294_967_231, 279_470_273))
 _RESULT = (
@@ -52,14 +59,13 @@ def remove_repeated_passages(
 
     Words are split at ASCII white space and compared unchanged. All occurrences of a repeated window
     go, within one document too, and repeated rows count as repeats of each other. A text shorter
-    than a window, null included, loses nothing.
+    than a window, null included, loses nothing. A very long one is hashed whole by one task.
 
     Per row: ``doc_id``, ``n_words``, ``n_removed``, the maximal ``removed`` intervals from word
     ``start`` up to word ``end``, and ``kept_text``, the other words joined by single spaces.
     """
     require_positive(window_words=window_words, block_bytes=block_bytes)
-    bucket_count = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = _in_blocks(texts_of(documents), block_bytes, bucket_count)
+    blocks, bucket_count = _in_blocks(texts_of(documents), block_bytes)
     hash_block = partial(_distinct_hashes, window_words, bucket_count)
     cut_block = partial(_cut, window_words, bucket_count)
     sent = blocks.groupBy("block").applyInArrow(
@@ -70,21 +76,30 @@ def remove_repeated_passages(
     )
     counted = windows.withColumn("holders", F.count("*").over(Window.partitionBy("hash", "bucket")))
     shared = counted.where("holders > 1").groupBy("holder", "bucket").agg(F.collect_list("hash").alias("hashes"))
-    paired = blocks.groupBy("block").cogroup(shared.groupBy("holder"))
+    paired = blocks.groupBy("block").cogroup(shared.repartition(bucket_count, "holder").groupBy("holder"))
     cut = paired.applyInArrow(lambda block, repeats: cut_block(block, repeats), _RESULT)
     return cut.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
 
 
-def _in_blocks(texts: DataFrame, block_bytes: int, partitions: int) -> DataFrame:
-    """Give each row a ``block`` that depends on its content alone, and its number of ``copies``."""
+def task_and_block_counts(total_bytes: int, block_bytes: int = BLOCK_BYTES, cores: int = 1) -> tuple[int, int]:
+    """How many tasks, and so buckets of hashes, a corpus of this size gets, and how many blocks."""
+    least, most = _TASK_BYTES
+    tasks = max(math.isqrt(total_bytes // least), total_bytes // most, 2 * cores)
+    grown = min(max(block_bytes, tasks * _BLOCK_BYTES_PER_TASK), block_bytes * _MAX_BLOCK_GROWTH)
+    return tasks, tasks * max(total_bytes // (grown * tasks), 1)
+
+
+def _in_blocks(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """Give each row a ``block`` by its content, and its number of ``copies``. Also returns the number of tasks."""
     row_hash = F.xxhash64("doc_id", "text")
     sizes = texts.select(row_hash.alias("row_hash"), F.octet_length("text").alias("size"))
     total_bytes, repeats = sizes.agg(F.sum("size"), F.count("*") - F.count_distinct("row_hash")).first()
     # Wholly repeated rows would pile up in one block; merging them is worth a shuffle only if there are any.
     counted = texts.groupBy("doc_id", "text").count() if repeats else texts.withColumn("count", F.lit(1).cast("bigint"))
-    block_count = max((total_bytes or 0) // block_bytes, partitions)
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    tasks, block_count = task_and_block_counts(total_bytes or 0, block_bytes, cores)
     placed = counted.withColumnRenamed("count", "copies").withColumn("block", F.pmod(row_hash, F.lit(block_count)))
-    return placed.repartition(partitions, "block")
+    return placed.repartition(tasks, "block"), tasks
 
 
 def _distinct_hashes(window_words: int, bucket_count: int, block: pa.Table) -> pa.Table:
@@ -122,11 +137,8 @@ def _is_repeated(windows: _Windows, shared: pa.Table) -> np.ndarray:
     """Whether each window occurs again in its own block, or is among those ``shared`` with other blocks."""
     is_repeated = ~windows.is_first
     is_repeated[:-1] |= ~windows.is_first[1:]
-    buckets = shared["bucket"].to_numpy()
-    firsts, ends = np.searchsorted(windows.buckets, [buckets, buckets + 1])
-    for first, end, hashes in zip(firsts, ends, as_list(shared["hashes"]), strict=True):
-        is_repeated[first + np.searchsorted(windows.hashes[first:end], hashes)] = True
-    return is_repeated
+    elsewhere = pc.is_in(windows.hashes, shared["hashes"].combine_chunks().flatten())
+    return is_repeated | elsewhere.to_numpy(zero_copy_only=False)
 
 
 def _intervals(is_removed: np.ndarray, bounds: np.ndarray) -> pa.ListArray:

@@ -8,7 +8,7 @@ from itertools import groupby
 import numpy as np
 import pytest
 
-from lurescope.llm.substring_dedup import remove_repeated_passages, rolling_hashes
+from lurescope.llm.substring_dedup import remove_repeated_passages, rolling_hashes, task_and_block_counts
 from tests.helpers import largest_task_share, records
 from tests.llm.corpora import ODD_ROWS, corpus, prose, words_of
 
@@ -70,3 +70,18 @@ def test_rolling_hashes_are_the_window_polynomials():
     values = np.random.default_rng(0).integers(2**32, size=300, dtype=np.uint32)
     direct = [sum(int(values[start + step]) * base**step for step in range(35)) % modulus for start in range(266)]
     assert rolling_hashes(values, 35, modulus, base).tolist() == direct
+
+
+@pytest.mark.parametrize("total_bytes", [0, 10**6, 10**9, 5 * 10**10, 10**14])
+def test_tasks_and_blocks_stay_bounded_at_any_size(total_bytes):
+    tasks, blocks = task_and_block_counts(total_bytes)
+    assert 1 <= tasks <= blocks and total_bytes / tasks < 270e6 and total_bytes / blocks < 18e6
+
+
+def test_passages_are_found_across_many_buckets(spark):
+    shared = prose(0, 60)
+    rows = [(number, f"{prose(number, 9_000)} {shared if number % 2 else ''} {number}") for number in range(1, 50)]
+    rows = [(number, text.replace(f" {shared}", f" #{number} {shared}")) for number, text in rows]
+    assert task_and_block_counts(sum(len(text) for _, text in rows))[0] > 2
+    removed = dict(remove_repeated_passages(corpus(spark, rows)).select("doc_id", "n_removed").collect())
+    assert removed == {number: 60 * (number % 2) for number, _ in rows}
