@@ -15,6 +15,8 @@ from lurescope.toolkit.files import exists
 
 # Standard CSV: quotes are doubled, backslashes are plain, and outer spaces belong to the value.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Every task that scans a file reads its whole footer, which grows with the number of row groups.
+_SHORT_FOOTER = {"parquet.statistics.truncate.length": 8, "parquet.size.statistics.enabled": False}
 
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -50,7 +52,9 @@ def replace_partitions(
     row groups of only ``group_bytes``, a scan for a few values of ``sort_by`` can skip most of a file.
     """
     balanced = rows.hint("rebalance", *partition_columns).sortWithinPartitions(*partition_columns, *sort_by)
-    options = {"partitionOverwriteMode": "dynamic"} | ({"parquet.block.size": group_bytes} if group_bytes else {})
+    options = {"partitionOverwriteMode": "dynamic"}
+    if group_bytes:
+        options |= {"parquet.block.size": group_bytes, **_SHORT_FOOTER}
     _replacing(balanced).options(**options).partitionBy(*partition_columns).parquet(path)
 
 

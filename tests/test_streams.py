@@ -207,7 +207,10 @@ def test_the_bytes_of_a_micro_batch_follow_its_posts_and_not_the_state(spark, ru
     # Vectored reads bypass the file system's counters.
     session = spark.newSession()
     session.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    # Row groups and read buffers are a sixteenth of their usual size, so that a small state stands for a large one.
     monkeypatch.setattr(state, "ROW_GROUP_BYTES", 2**16)
+    session.conf.set("io.file.buffer.size", 2**12)
+    session.conf.set("fs.file.impl.disable.cache", "true")
     counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
 
     def posts(first, count):
