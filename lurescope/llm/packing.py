@@ -42,7 +42,8 @@ _SEQUENCES = pa.schema(
 )
 # The more text is encoded at once, the more of its words are repeats.
 _ENCODED_BYTES = 32 * 2**20
-_TASK_BYTES = 2 * _ENCODED_BYTES
+# Tasks get whole pools, so they aim a little lower in order to encode all their text at once.
+_TASK_BYTES = 24 * 2**20
 # Only for sizing the pools before anything is tokenized.
 _BYTES_PER_TOKEN = 3
 _COPIES_PER_TASK = 2**15
