@@ -53,10 +53,15 @@ def split_words(texts: pa.Array) -> Words:
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of at most ``max_bytes``; a longer text is a run of its own."""
-    bounds = bounds_of(pc.binary_length(texts).to_numpy())
+    return runs_within(pc.binary_length(texts).to_numpy(), max_bytes)
+
+
+def runs_within(lengths: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut rows into runs whose lengths add up to at most ``limit``; a longer row is a run of its own."""
+    bounds = bounds_of(lengths)
     start = 0
-    while start < len(texts):
-        stop = max(int(np.searchsorted(bounds, bounds[start] + max_bytes, side="right")) - 1, start + 1)
+    while start < len(lengths):
+        stop = max(int(np.searchsorted(bounds, bounds[start] + limit, side="right")) - 1, start + 1)
         yield slice(start, stop)
         start = stop
 

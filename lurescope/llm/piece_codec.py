@@ -15,11 +15,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lurescope.llm.batches import as_list, bounds_of, code_points_of, map_texts, utf8_of
+from lurescope.llm.batches import as_list, bounds_of, code_points_of, map_texts, runs_within, utf8_of
 from lurescope.llm.pair_merging import ABSORBED
 from lurescope.llm.piece_model import SPACE_MARK, PieceModel
 from lurescope.llm.rows import spread_texts
 
+_DECODED_AT_ONCE = 2**20
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -49,7 +50,8 @@ def decoded(token_ids: Column | str, model: PieceModel) -> Column:
     """
 
     def decode(batch: pa.Array) -> pa.Array:
-        return decode_texts(model, batch)
+        runs = runs_within(batch.value_lengths().fill_null(0).to_numpy(), _DECODED_AT_ONCE)
+        return pa.concat_arrays([decode_texts(model, batch[rows]) for rows in runs])
 
     return F.arrow_udf(decode, "string")(token_ids)
 
