@@ -7,10 +7,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lurescope.llm import embedding_dedup, model_store, quality, recipe, simhash, substring_dedup
+from lurescope.llm import embedding_dedup, model_store, quality, recipe, simhash, substring_dedup, vector_codes
 from lurescope.llm.exact_dedup import drop_exact_duplicates
 from lurescope.llm.language_id import fit_language_model, identify_languages
 from lurescope.llm.licenses import read_catalog, scan_licenses, standard_catalog
+from lurescope.llm.piece_codec import decoded, encode_documents
+from lurescope.llm.piece_model import PieceModel
+from lurescope.llm.spelling import SpellingSettings, group_spelling_variants, word_occurrences
 from lurescope.llm.token_counts import UnigramVocabulary, count_tokens
 from lurescope.session import build_session
 from lurescope.sources.sinks import write_table
@@ -72,6 +75,35 @@ def _count_tokens(documents: DataFrame, options: Namespace) -> DataFrame:
     return count_tokens(documents, UnigramVocabulary.from_sentencepiece(options.vocabulary))
 
 
+def _fit_codebooks(embeddings: DataFrame, options: Namespace) -> None:
+    settings = vector_codes.CodeSettings(parts=options.parts, entries=options.entries, rounds=options.rounds)
+    codebooks = vector_codes.fit_codebooks(embeddings, settings)
+    model_store.save_codebooks(embeddings.sparkSession, codebooks, options.output)
+
+
+def _compress_vectors(embeddings: DataFrame, options: Namespace) -> DataFrame:
+    codebooks = model_store.load_codebooks(embeddings.sparkSession, options.models)
+    return vector_codes.compress_vectors(embeddings, codebooks)
+
+
+def _restore_vectors(codes: DataFrame, options: Namespace) -> DataFrame:
+    codebooks = model_store.load_codebooks(codes.sparkSession, options.models)
+    return codes.select("vec_id", vector_codes.restored("code", codebooks).alias("embedding"))
+
+
+def _spelling_variants(documents: DataFrame, options: Namespace) -> DataFrame:
+    settings = SpellingSettings(options.min_length, options.min_count, options.dominance)
+    return group_spelling_variants(word_occurrences(documents, settings), settings)
+
+
+def _encode(documents: DataFrame, options: Namespace) -> DataFrame:
+    return encode_documents(documents, PieceModel.from_file(options.vocabulary), add_begin=options.add_begin)
+
+
+def _decode(encoded: DataFrame, options: Namespace) -> DataFrame:
+    return encoded.select("doc_id", decoded("token_ids", PieceModel.from_file(options.vocabulary)).alias("text"))
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="python -m lurescope.llm", description=__doc__)
     commands = parser.add_subparsers(dest="name", required=True)
@@ -103,6 +135,23 @@ def _parser() -> ArgumentParser:
     command.add_argument("--catalog", help="a folder of <licence id>.txt files, in place of the built-in ones")
     command = add("count-tokens", _count_tokens, "count each document's unigram tokens")
     command.add_argument("--vocabulary", required=True, help="a SentencePiece model file")
+    command = add("encode", _encode, "give each document's SentencePiece ids, followed by the end id")
+    command.add_argument("--vocabulary", required=True, help="a SentencePiece BPE model file")
+    command.add_argument("--add-begin", action="store_true", help="also put the begin id first")
+    command = add("decode", _decode, "turn the result of encode back into texts")
+    command.add_argument("--vocabulary", required=True, help="a SentencePiece BPE model file")
+    command = add("spelling-variants", _spelling_variants, "group rare words under frequent ones one edit away")
+    command.add_argument("--min-length", type=int, default=SpellingSettings.min_length, help="the shortest word")
+    command.add_argument("--min-count", type=int, default=SpellingSettings.min_count, help="the fewest occurrences")
+    command.add_argument("--dominance", type=int, default=SpellingSettings.dominance, help="a form's least multiple")
+    command = add("fit-codebooks", _fit_codebooks, "learn codebooks from a table of embeddings and store them")
+    for setting, purpose in {"parts": "bytes per code", "entries": "choices per byte", "rounds": "passes"}.items():
+        default = getattr(vector_codes.CodeSettings, setting)
+        command.add_argument(f"--{setting}", type=int, default=default, help=purpose)
+    command = add("compress-vectors", _compress_vectors, "give each embedding's code and squared error")
+    command.add_argument("--models", required=True, help="the output folder of fit-codebooks")
+    command = add("restore-vectors", _restore_vectors, "turn codes back into approximate embeddings")
+    command.add_argument("--models", required=True, help="the output folder of fit-codebooks")
     add("mix", lambda documents, _: recipe.mix_by_source(documents).documents, "mix the sources as the pipeline does")
     add("pack", lambda documents, _: recipe.training_sequences(documents), "pack sequences as the pipeline does")
     return parser

@@ -35,7 +35,8 @@ def find_exact_duplicates(documents: DataFrame, block_bytes: int = BLOCK_BYTES)
     Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, the ``text_sha256`` of the normalised
     text, which plays no part in the grouping, and ``row_key``. Exactly one row of each group is
     kept, even among repeated rows: the one with the most code points, then the smallest ``doc_id``,
-    null last. Null, empty and blank texts form one group.
+    null last. Null, empty and blank texts form one group. A very long text is spread over the tasks
+    block by block, and each doubling of its length costs one more level.
     """
     require_positive(block_bytes=block_bytes)
     identified = stage(_identities(_blocks(documents, block_bytes)))

@@ -90,6 +90,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     which it is greatest; a tie goes to the first in sort order. A span runs from word ``start`` up
     to word ``end``, counted from 0 between ASCII white space. Only words with a letter are evidence.
     A text without any, null included, is ``und`` with score 0, as is every text if no language was learned.
+    A text of any length is one chain in one task, which takes time and memory in proportion to its words.
     """
     if model.languages:
         slice_bytes = _BYTES_TIMES_LANGUAGES // len(model.languages)

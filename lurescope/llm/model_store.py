@@ -19,10 +19,12 @@ from lurescope.llm.batches import as_list
 from lurescope.llm.examples import SampleBound
 from lurescope.llm.language_id import LanguageModel, LanguageSettings
 from lurescope.llm.quality import QualityModel, QualitySettings
+from lurescope.llm.vector_codes import Codebooks
 from lurescope.sources.sinks import read_table, write_table
 
 QUALITY_MODEL = "quality_model"
 LANGUAGE_MODEL = "language_model"
+CODEBOOKS = "codebooks"
 
 
 def save_quality_model(spark: SparkSession, model: QualityModel, folder: str) -> None:
@@ -51,6 +53,17 @@ def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
     return LanguageModel(LanguageSettings(**_settings(description)), list(description["lexicons"]), lexicons, **arrays)
 
 
+def save_codebooks(spark: SparkSession, codebooks: Codebooks, folder: str) -> None:
+    """Store the folder's ``codebooks``, without which vector codes cannot be restored."""
+    _save(spark, {"scale": codebooks.scale}, {"entries": codebooks.entries}, folder, CODEBOOKS)
+
+
+def load_codebooks(spark: SparkSession, folder: str) -> Codebooks:
+    """The folder's codebooks; missing or half-written ones are an error."""
+    description, arrays = _load(spark, folder, CODEBOOKS)
+    return Codebooks(**arrays, **description)
+
+
 def _save(spark: SparkSession, description: dict, arrays: dict[str, np.ndarray], folder: str, name: str) -> None:
     archive = io.BytesIO()
     np.savez(archive, **arrays)

@@ -77,7 +77,10 @@ def fit_quality_model(
 
 
 def classify_quality(documents: DataFrame, model: QualityModel, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Per row, repeated ones too: ``doc_id``, ``score``, and ``predicted``, which is 1 from ``threshold`` on."""
+    """Per row, repeated ones too: ``doc_id``, ``score``, and ``predicted``, which is 1 from ``threshold`` on.
+
+    A null or blank text is scored by the bias alone. A text of any length is scored whole by one task.
+    """
     scored = spread_texts(documents).select("doc_id", model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 

@@ -51,7 +51,7 @@ def find_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORD
 
     Per row: ``doc_id``, ``fingerprint``, ``component_id``, ``kept`` and ``row_key``. Exactly one row
     of each component is kept, even among repeated rows: that with the smallest ``doc_id``, null
-    last, which is also the ``component_id``.
+    last, which is also the ``component_id``. A text of any length is fingerprinted whole by one task.
     """
     require_below(BUCKET_LIMIT.bit_length(), radius=radius)
     node = fingerprint("text", shingle_words).alias("node")

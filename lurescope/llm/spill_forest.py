@@ -54,7 +54,7 @@ class ForestSettings:
         require_below(math.inf, spill=self.spill)
 
     def for_population(self, population: float) -> ForestSettings:
-        """Let leaves grow up to a block before trees grow deeper, as each level adds to the copies that are shuffled."""
+        """Let leaves grow up to a block before trees grow deeper, as each level adds copies to shuffle."""
         return replace(self, leaf_size=max(self.leaf_size, min(int(population) // _FEW_LEAVES, self.block_size)))
 
 

@@ -124,7 +124,10 @@ class TokenCounter:
 
 
 def count_tokens(documents: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
-    """Per row, repeated ones too: ``doc_id`` and the ``n_tokens`` of its whole text; 0 if null or empty."""
+    """Per row, repeated ones too: ``doc_id`` and the ``n_tokens`` of its whole text; 0 if null or empty.
+
+    Ties go as in ``TokenCounter``. A text of any length is counted by one task, which keeps only its last few paths.
+    """
     return spread_texts(documents).mapInArrow(partial(_count_partition, vocabulary), "doc_id bigint, n_tokens bigint")
 
 

@@ -110,7 +110,8 @@ def test_the_query_finds_the_links_in_a_narrow_cone(spark, tmp_path, mean_cosine
     vectors = np.concatenate([bases, at_cosine(bases[:400], 0.905, random)])
     table(spark, enumerate(vectors.tolist())).write.parquet(f"{tmp_path}/embeddings.parquet")
     found = keyed(queries.similar_vector_groups(spark, str(tmp_path)), "vec_id")
-    counted, true = np.array([found[row]["n_links"] for row in range(len(vectors))]), true_links(vectors).sum(axis=1) - 1
+    counted = np.array([found[row]["n_links"] for row in range(len(vectors))])
+    true = true_links(vectors).sum(axis=1) - 1
     assert (counted <= true).all() and counted.sum() >= 0.95 * true.sum() >= 760
 
 

@@ -104,7 +104,8 @@ def test_the_join_finds_what_comparing_every_line_and_run_of_paragraphs_finds(sp
     known = {f"Ours-{number}": " ".join(paragraphs[number : number + 1 + number % 3]) for number in range(5)}
     named, rows, expected = {letters(text): name for name, text in known.items()}, [], []
     for doc_id in range(150):
-        chosen = [part for _ in range(chance.randint(1, 3)) for part in paragraphs[chance.randrange(6) :][: chance.randint(1, 3)]]
+        firsts = chance.choices(range(6), k=chance.randint(1, 3))
+        chosen = [part for first in firsts for part in paragraphs[first : first + chance.randint(1, 3)]]
         parts = [textwrap.indent(textwrap.fill(part.title(), chance.choice([30, 300])), "# ") for part in chosen]
         rows.append((doc_id, "\n#\n".join(parts)))
         runs = {letters(*parts[start:stop]) for stop in range(len(parts) + 1) for start in range(stop)}

@@ -88,7 +88,8 @@ def test_long_words_get_the_ids_of_the_library(model, library, unit):
 @settings(max_examples=300, deadline=None)
 @given(st.data())
 def test_any_ids_decode_as_in_the_library(model, library, data):
-    telling = [0, 1, 2, *library.encode("  a"), library.piece_to_id("▁"), *model.byte_ids[list("▁ é𐍈".encode())].tolist()]
+    byte_ids = model.byte_ids[list("▁ é𐍈".encode())].tolist()
+    telling = [0, 1, 2, *library.encode("  a"), library.piece_to_id("▁"), *byte_ids]
     one_id = st.sampled_from(telling) | st.integers(0, 258) | st.integers(0, model.size - 1)
     lists = data.draw(st.lists(st.lists(one_id, max_size=12), min_size=1, max_size=5))
     assert decode_texts(model, pa.array(lists, pa.list_(pa.int32()))).to_pylist() == list(map(library.decode, lists))
@@ -107,7 +108,8 @@ def test_odd_rows(spark, model, library, tiny_batches, add_begin, add_end):
 def test_a_text_of_twenty_megabytes_comes_back_unchanged(spark, model):
     text = (prose(2, 30_000) + "\n") * 100 + "x" * 2**20 + " " * 2**20
     encoded = encode_documents(corpus(spark, [(1, text)]), model)
-    assert len(text) > 20e6 and sha256(records(encoded.select(decoded("token_ids", model).alias("t")))[0]["t"]) == sha256(text)
+    [found] = records(encoded.select(decoded("token_ids", model).alias("text")))
+    assert len(text) > 20e6 and sha256(found["text"]) == sha256(text)
 
 
 def test_no_rows_and_no_ids(spark, model, library):

@@ -20,7 +20,8 @@ def runs_of(text):
 
 
 def plain_variants(occurrences, settings=SpellingSettings()):
-    counts = {word: n for word, n in occurrences.items() if len(word) >= settings.min_length and n >= settings.min_count}
+    frequent = {word: n for word, n in occurrences.items() if n >= settings.min_count}
+    counts = {word: n for word, n in frequent.items() if len(word) >= settings.min_length}
     near, fillers = defaultdict(set), defaultdict(set)
     for word in counts:
         for at in range(len(word)):

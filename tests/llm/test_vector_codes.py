@@ -73,7 +73,7 @@ def test_vectors_that_cannot_be_encoded_stay_without_a_code(spark):
     codebooks = fit_codebooks(table, CodeSettings(rounds=1))
     codes = compress_vectors(table, codebooks)
     found = keyed(codes.withColumn("vector", restored("code", codebooks)), "vec_id")
-    assert all(found[vec_id] == {"vec_id": vec_id, "code": None, "error": None, "vector": None} for vec_id in range(1, 5))
+    assert all(list(found[vec_id].values()) == [vec_id, None, None, None] for vec_id in range(1, 5))
     assert all(found[vec_id]["vector"] == pytest.approx(vector, abs=0.5 / 4096) for vec_id, vector in fitting)
 
 
@@ -96,7 +96,8 @@ def test_the_error_is_the_distance_to_the_restored_vector(spark):
 def test_null_labels_are_totalled_together(spark, tmp_path, without_broadcast):
     vectors = [*np.random.default_rng(3).normal(size=(90, 8)).tolist(), *UNUSABLE]
     rows = [(number, vector, [None, None, 1, number][number % 4]) for number, vector in enumerate(vectors)]
-    frame(spark, rows, "vec_id bigint, embedding array<float>, label int").write.parquet(f"{tmp_path}/embeddings.parquet")
+    labelled = frame(spark, rows, "vec_id bigint, embedding array<float>, label int")
+    labelled.write.parquet(f"{tmp_path}/embeddings.parquet")
     expected = SqlEngine(str(tmp_path)).connection.sql(queries.VECTOR_CODES_SQL).to_arrow_table()
     assert_same(queries.vector_codes(spark, str(tmp_path)), records(expected))
 
