@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
 last return the columns of ``documents``, extra ones included. Any value may be null, a null text
-counts as empty, and an empty table gives an empty result.
+counts as empty, a text of any length is read whole, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -24,7 +24,10 @@ PROGRESS = "progress.json"
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects. Without any training label, all stay."""
+    """Drop the documents that the classifier rejects; one exactly at the threshold stays.
+
+    Repeated rows stay or go together. Without any training label, all stay.
+    """
     return drop_low_quality(docs, recipe.quality_model(docs, sf_dir))
 
 
@@ -44,7 +47,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per training sequence, with its token ids and the pieces of documents in it."""
+    """One row per training sequence, with its token ids and the pieces of documents in it.
+
+    Each repeat of a row is packed on its own, wherever a seeded hash sends it, under its ``copy`` number.
+    """
     return recipe.training_sequences(docs)
 
 
