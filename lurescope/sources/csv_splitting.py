@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
-from itertools import groupby, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 
 from lurescope.functions import delimited
 from lurescope.functions.characters import WHITE_SPACE
-from lurescope.functions.formula import summarize
+from lurescope.functions.formula import derive, summarize
 from lurescope.toolkit.files import read_head
-from lurescope.toolkit.frames import literal_table
 from lurescope.toolkit.ordering import numbered
 from lurescope.toolkit.scratch import stage
 
@@ -128,31 +127,34 @@ def _states_after(inside: bool, from_outside: np.ndarray, from_inside: np.ndarra
 def _block_starts(lines: DataFrame) -> DataFrame:
     """Per block: whether it starts inside quotes, and how many records of its file begin before it.
 
-    There is one row per file split, so the list is no longer than the one Spark has planned the scan with.
+    The blocks of a file are chained as ``_states_after`` chains lines. There is one row per file split,
+    so the table is no longer than the list that Spark has planned the scan with.
     """
     outcomes = summarize(lines, _BLOCK, **{name: f"max_by({name}, line_id)" for name in _ASSUMPTIONS})
-    starts = []
-    for file, blocks in groupby(sorted(outcomes.collect()), lambda block: block["_file"]):
-        inside, records = False, 0
-        for block in blocks:
-            starts.append((file, block.block, inside, records))
-            outcome = block.if_inside if inside else block.if_outside
-            inside, records = outcome.ends_inside, records + outcome.records
-        if inside:
-            raise ValueError(f"Broken quoting in record {records} of {file}: the quote is never closed")
-    return literal_table(
-        lines.sparkSession, starts, "_file string, block bigint, starts_inside boolean, records_before bigint"
+    in_file = "OVER (PARTITION BY _file ORDER BY block)"
+    forced = "if(if_outside.ends_inside = if_inside.ends_inside, if_outside.ends_inside != flipped, NULL)"
+    chained = derive(
+        outcomes,
+        {"flipped": f"count_if(if_outside.ends_inside AND NOT if_inside.ends_inside) {in_file} % 2 = 1"},
+        {"ends_inside": f"coalesce(last({forced}, true) {in_file}, false) != flipped"},
+        {"starts_inside": f"lag(ends_inside, 1, false) {in_file}"},
+        {"records": "if(starts_inside, if_inside, if_outside).records"},
     )
+    return stage(chained.selectExpr(*_BLOCK, "starts_inside", f"sum(records) {in_file} - records AS records_before"))
 
 
 def _vet_fragments(fragments: DataFrame, max_record_bytes: int) -> bool:
-    """Refuse oversized records before they are gathered. Returns whether any holds only quotes and white space."""
+    """Refuse endless and oversized records before they are gathered. Returns whether any is only quotes and spaces."""
     records = fragments.groupBy("_file", "_position").agg(
-        F.sum(F.octet_length("line")).alias("size"),
+        F.every("state.ends_inside").alias("is_endless"),
+        (F.sum(F.octet_length("line")) > max_record_bytes).alias("is_oversized"),
         F.every(F.btrim("line", F.lit(f'"{WHITE_SPACE}')) == "").alias("is_hollow"),
     )
-    first_oversized = F.min(F.when(F.col("size") > max_record_bytes, F.struct("_file", "_position")))
-    oversized, any_hollow = records.agg(first_oversized, F.some("is_hollow")).collect()[0]
+    firsts = (F.min(F.when(F.col(fault), F.struct("_file", "_position"))) for fault in ("is_endless", "is_oversized"))
+    endless, oversized, any_hollow = records.agg(*firsts, F.some("is_hollow")).collect()[0]
+    if endless:
+        file, position = endless
+        raise ValueError(f"Broken quoting in record {position} of {file}: the quote is never closed")
     if oversized:
         file, position = oversized
         raise ValueError(f"Record {position} of {file} spans over {max_record_bytes} bytes; is its quoting broken?")
