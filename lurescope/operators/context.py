@@ -47,6 +47,10 @@ class ScoringContext:
     model: TextModel | None = None
     facts: DataFrame | None = None
 
+    def about(self, posts: DataFrame) -> ScoringContext:
+        """A context that knows at least the authors and narratives of these stored posts, and is cheap to join."""
+        return self
+
     def as_sampled(self) -> ScoringContext:
         """A sample's context: nothing can be merged into it, and its counts stand in for missing whole-table ones."""
         stand_ins = {name: own for name, own in FULL_COUNTS.items() if name not in self.authors.columns}

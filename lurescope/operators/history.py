@@ -82,13 +82,14 @@ def judge_posts(facts: DataFrame, context: ScoringContext, rules: RuleBook) -> D
 
 def weigh_evidence(posts: DataFrame, context: ScoringContext) -> DataFrame:
     """Add the scores and reason codes to stored posts that have their keys, content risk and content reasons."""
+    known = context.about(posts)
     evidence = lookup(
         posts,
         ["post_id"],
-        author_hash=context.authors.selectExpr(
+        author_hash=known.authors.selectExpr(
             "author_hash", "post_count AS author_post_count", "author_post_count_full", "author_risk", "author_reasons"
         ),
-        narrative_signature=context.clusters.selectExpr(
+        narrative_signature=known.clusters.selectExpr(
             "narrative_signature",
             "coordination_risk",
             "coordination_reasons",

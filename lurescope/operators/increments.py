@@ -26,8 +26,8 @@ AUTHOR_PROFILE = (
 )
 NARRATIVE_PROFILE = (
     "narrative_signature string, cluster_size bigint, authors bigint, platforms bigint, languages bigint, "
-    "themes bigint, example_text string, first_seen timestamp, last_seen timestamp, signature_term_count int, "
-    "first_post_id bigint, window_hours double"
+    "themes bigint, first_seen timestamp, last_seen timestamp, signature_term_count int, first_post_id bigint, "
+    "window_hours double"
 )
 
 _MEMBER_BYTES = 16
@@ -86,11 +86,9 @@ def grown_authors(before: DataFrame, posts: DataFrame, new_members: DataFrame, g
 
 
 def grown_narratives(before: DataFrame, posts: DataFrame, new_members: DataFrame) -> DataFrame:
-    """The ``narrative_profiles`` of the narratives of new posts, each with the example text of its first post."""
-    alone = clusters.as_sizes(posts).select("*", clusters.example_text())
-    stacked = union_all([before, alone, _as_counts(new_members, clusters.VARIETIES)])
-    counts = {name: f"zeroifnull(sum({name}))" for name in clusters.VARIETIES}
-    return clusters.combine_sizes(stacked, **counts, example_text="min_by(example_text, first_post_id)")
+    """The ``narrative_profiles`` of the narratives of new posts."""
+    stacked = union_all([before, clusters.as_sizes(posts), _as_counts(new_members, clusters.VARIETIES)])
+    return clusters.combine_sizes(stacked, **{name: f"sum({name})" for name in clusters.VARIETIES})
 
 
 def size_changes(before: DataFrame, after: DataFrame, size: str) -> DataFrame:

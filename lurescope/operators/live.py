@@ -56,11 +56,12 @@ def score_messages(
     the narrative. Messages carry no sentiment, and a known author counts however few their posts.
     """
     texts = _assess_texts(messages, rules, context, ids, keep)
+    known = context.about(texts)
     evidence = lookup(
         texts,
         ids,
-        author_hash=context.authors.select("author_hash", "author_risk", "author_reasons"),
-        narrative_signature=context.clusters.select("narrative_signature", "coordination_risk", "coordination_reasons"),
+        author_hash=known.authors.select("author_hash", "author_risk", "author_reasons"),
+        narrative_signature=known.clusters.select("narrative_signature", "coordination_risk", "coordination_reasons"),
     )
     supported = derive(
         evidence,

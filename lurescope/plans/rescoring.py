@@ -78,7 +78,7 @@ def read_band_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_current_scores(spark: SparkSession, folder: str, rules: RuleBook) -> DataFrame:
-    """Rewrite the analyst's table ``scored_posts`` for all posts so far. Unlike a load, this sorts the whole history."""
+    """Rewrite the export ``scored_posts`` for all posts so far. Unlike a load, this sorts the whole history."""
     with scratch_scope(spark):
         history = stored_history(Catalog(spark, folder).in_force(), rules)
         return write_table(analyst_export(history.posts), folder, SCORED_POSTS)

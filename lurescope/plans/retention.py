@@ -20,10 +20,8 @@ from lurescope.plans.scoring_run import SCORED_POSTS, rewrite_quotations
 from lurescope.rulebook import RuleBook
 from lurescope.sources import ledger
 from lurescope.sources.ledger import LEDGER
-from lurescope.sources.releases import CATALOG, Catalog, Draft, Part
-from lurescope.sources.sinks import write_table
+from lurescope.sources.releases import ALWAYS, CATALOG, Draft, Part
 from lurescope.toolkit.files import exists, read_note, write_note
-from lurescope.toolkit.frames import empty_table
 from lurescope.toolkit.parallel import run_together
 from lurescope.toolkit.scratch import scratch_scope, stage
 
@@ -52,13 +50,15 @@ def expire_posts(spark: SparkSession, folder: str, cut_off: Instant, rules: Rule
         refresh.require_ledger(draft)
         if LEDGER not in draft.parts:
             raise FileNotFoundError(f"{folder} holds no posts that could expire")
-        first_kept = max(to_micros(cut_off), draft.notes.get(refresh.RETAINED_FROM, to_micros(cut_off)))
-        draft.notes[refresh.RETAINED_FROM] = first_kept
-        is_expired = F.col("date_ts") < F.timestamp_micros(F.lit(first_kept))
-        if affected := _deliveries_with(draft, is_expired):
-            _remove(draft, affected, is_expired, rules)
-            draft.notes[_EXPIRED_IN] = draft.number
-        draft.publish(withdraw_others=bool(affected))
+        first_kept = to_micros(cut_off)
+        if first_kept > draft.notes.get(refresh.RETAINED_FROM, ALWAYS):
+            draft.notes |= {refresh.RETAINED_FROM: first_kept, _EXPIRED_IN: draft.number}
+            is_expired = F.col("date_ts") < F.timestamp_micros(F.lit(first_kept))
+            if affected := _deliveries_with(draft, is_expired):
+                _remove(draft, affected, is_expired)
+            if SCORES.is_in(draft) or _is_full_run(spark, folder):
+                rescoring.catch_up(draft, rules)
+            draft.publish(withdraw_others=True)
         _replace_copies(spark, folder, rules)
 
 
@@ -70,7 +70,7 @@ def _deliveries_with(draft: Draft, is_expired: Column) -> list[Part]:
     return [part for part in parts if (part.slot,) in slots]
 
 
-def _remove(draft: Draft, affected: list[Part], is_expired: Column, rules: RuleBook) -> None:
+def _remove(draft: Draft, affected: list[Part], is_expired: Column) -> None:
     stays = ~is_expired.eqNullSafe(True)
 
     def thinned(part: Part) -> Part | None:
@@ -93,22 +93,18 @@ def _remove(draft: Draft, affected: list[Part], is_expired: Column, rules: RuleB
             lambda: rescoring.rejudge(draft, stage(SCORES.read(draft).where(stays))),
             lambda: draft.put(BAND_CHANGES.name, BAND_CHANGES.read(draft).join(expired, "post_id", "left_anti")),
         )
-    if SCORES.is_in(draft) or _is_full_run(draft.spark, draft.folder):
-        rescoring.catch_up(draft, rules)
 
 
 def _replace_copies(spark: SparkSession, folder: str, rules: RuleBook) -> None:
     """Finish the last expiry, unless a note says that this was done."""
-    catalog, note_path = Catalog(spark, folder), f"{folder}/{CATALOG}/expiry.json"
-    release = catalog.in_force()
-    if release.notes.get(_EXPIRED_IN) in (None, read_note(spark, note_path).get("finished")):
+    draft, note_path = Draft(spark, folder), f"{folder}/{CATALOG}/expiry.json"
+    if draft.notes.get(_EXPIRED_IN) in (None, read_note(spark, note_path).get("finished")):
         return
     if _is_full_run(spark, folder):
-        rewrite_quotations(rescoring.stored_history(release, rules), folder)
-    no_posts = empty_table(spark, "post_id bigint")
-    retired = catalog.retired_parts([LEDGER, *(table.name for table in _DERIVED_TABLES)])
-    run_together(spark, *(partial(write_table, no_posts, folder, part) for part in retired))
-    write_note(spark, note_path, {"finished": release.notes[_EXPIRED_IN]})
+        rewrite_quotations(rescoring.stored_history(draft, rules), folder)
+    tables = [LEDGER, *(table.name for table in _DERIVED_TABLES)]
+    run_together(spark, *(partial(draft.overwrite_retired_parts, table) for table in tables))
+    write_note(spark, note_path, {"finished": draft.notes[_EXPIRED_IN]})
 
 
 def _is_full_run(spark: SparkSession, folder: str) -> bool:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,11 +31,28 @@ AUTHOR_TABLE = KeyedTable(
 )
 CLUSTER_TABLE = KeyedTable(
     CLUSTERS,
-    f"{NARRATIVE_PROFILE}, coordination_risk double, cluster_confidence_score double, coordination_reasons string",
+    f"{NARRATIVE_PROFILE}, example_text string, coordination_risk double, cluster_confidence_score double, "
+    "coordination_reasons string",
     "narrative_signature",
 )
 
 
+@dataclass(frozen=True, kw_only=True)
+class StoredContext(ScoringContext):
+    """The context of a ``release``. Scoring reads that release, so use a plain context to score by altered tables."""
+
+    release: Release
+
+    def about(self, posts: DataFrame) -> ScoringContext:
+        """Pick the posts' keys from each part of a merged table, so that a micro-batch never shuffles all of it."""
+
+        def rows(table: KeyedTable, whole: DataFrame) -> DataFrame:
+            is_merged = len(self.release.parts.get(table.name, [])) > 1
+            return table.search(self.release, posts.select(table.key)) if is_merged else whole
+
+        return ScoringContext(rows(AUTHOR_TABLE, self.authors), rows(CLUSTER_TABLE, self.clusters), self.model)
+
+
 def save_context(context: ScoringContext, folder: str) -> None:
     """Publish a context as the folder's next release, as ``put_context`` describes."""
     with drafting(context.authors.sparkSession, folder) as draft:
@@ -53,7 +72,7 @@ def put_context(draft: Draft, context: ScoringContext) -> None:
     )
 
 
-def load_context(spark: SparkSession, folder: str, release_no: int | None = None) -> ScoringContext:
+def load_context(spark: SparkSession, folder: str, release_no: int | None = None) -> StoredContext:
     """Load the release in force, or an earlier one by its number. No Spark job runs.
 
     Missing tables load as empty, which leaves scoring to the content. A folder whose first context
@@ -65,9 +84,9 @@ def load_context(spark: SparkSession, folder: str, release_no: int | None = None
     return context_of(catalog.in_force() if release_no is None else catalog.release(release_no))
 
 
-def context_of(release: Release) -> ScoringContext:
+def context_of(release: Release) -> StoredContext:
     """The authors, clusters and text model of one release."""
-    return ScoringContext(AUTHOR_TABLE.read(release), CLUSTER_TABLE.read(release), _model_of(release))
+    return StoredContext(AUTHOR_TABLE.read(release), CLUSTER_TABLE.read(release), _model_of(release), release=release)
 
 
 def current_context(spark: SparkSession, source: ScoringContext | str) -> ScoringContext:

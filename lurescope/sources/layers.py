@@ -75,16 +75,10 @@ class KeyedTable(GrowingTable):
     key: str
 
     def read(self, release: Release) -> DataFrame:
-        """All current rows. The oldest part, which is by far the largest, is only filtered by the keys of the rest."""
-        if not self.is_in(release):
-            return empty_table(release.spark, self.schema)
-        oldest, *newer = release.parts[self.name]
-        base = release.scan(self.name, [oldest])
-        if not newer:
-            return base
-        changes = self._stacked(release, newer)
-        unchanged = base.join(changes.select(self.key), self.key, "left_anti").select(*base.columns)
-        return unchanged.unionByName(self._as_base(self._merged(changes)))
+        """All current rows. Merging several parts shuffles them, so for a few keys use ``find``."""
+        if len(release.parts.get(self.name, [])) == 1:
+            return release.scan(self.name)
+        return self._as_base(super().read(release))
 
     def find(self, release: Release, keys: DataFrame) -> DataFrame:
         """The current rows of the stored ``keys``; hardly any others are shuffled."""

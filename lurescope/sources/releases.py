@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import partial
 from itertools import count, takewhile
 from threading import Lock
 from typing import Any, NamedTuple
@@ -112,14 +113,6 @@ class Catalog:
         listed = {slot for content in self._contents.values() for slot, *_ in content["parts"].get(table, [])}
         return (slot for slot in count() if slot not in listed)
 
-    def retired_parts(self, tables: Iterable[str]) -> list[str]:
-        """The folders ``<table>/<slot>`` that are left from withdrawn releases and abandoned drafts."""
-        retired = []
-        for table in tables:
-            names = (f"{table}/{slot}" for slot in self.free_slots(table))
-            retired += takewhile(lambda name: exists(self.spark, f"{self.folder}/{name}"), names)
-        return retired
-
     def require_unchanged(self) -> None:
         """Fail if someone else has published or switched since this catalog was read."""
         if (self._pointer.latest() or (-1, {}))[0] != self._revision:
@@ -163,7 +156,7 @@ class Draft(Release):
         return Part(slot, estimated_bytes(write_table(rows, self.folder, f"{table}/{slot}")), self.number)
 
     def put(self, table: str, rows: DataFrame, after: Sequence[Part] = ()) -> DataFrame:
-        """Let a table consist of these rows, ``after`` any parts that stay and give it its schema. Returns them stored."""
+        """Let a table consist of these rows, ``after`` any parts that stay and set its schema. Returns them."""
         part = self.write_part(table, rows)
         self.parts[table] = [*after, part]
         if not after:
@@ -176,6 +169,12 @@ class Draft(Release):
             self.schemas.pop(table, None)
             self.parts.pop(table, None)
 
+    def overwrite_retired_parts(self, table: str) -> None:
+        """Reuse now, for no rows, the table's folders that are left from withdrawn releases and abandoned drafts."""
+        folders = (f"{self.folder}/{table}/{slot}" for slot in self._catalog.free_slots(table))
+        for _ in list(takewhile(partial(exists, self.spark), folders)):
+            self.write_part(table, empty_table(self.spark, "retired boolean"))
+
     def publish(self, *, withdraw_others: bool = False) -> None:
         """Make this the release in force, unless nothing has changed."""
         if (self.parts, self.notes) != (self._base.parts, self._base.notes):

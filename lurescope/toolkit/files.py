@@ -10,8 +10,8 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-# How a file system that keeps checksums reports a file that is only partly written.
-_TORN_FILE_ERRORS = ("ChecksumException", "EOFException")
+# How file systems report a file that is only partly written, or is being replaced.
+_TORN_FILE_ERRORS = ("ChecksumException", "EOFException", "FileNotFoundException")
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -12,7 +12,6 @@ from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from functools import reduce
 from pathlib import Path
-from types import ModuleType
 from typing import Any
 
 import duckdb
@@ -150,8 +149,8 @@ def assert_store(spark: SparkSession, folder: Path, engine: SqlEngine) -> None:
         (context.clusters, "narrative_cluster_stats JOIN coordinated_clusters USING (narrative_signature)"),
     ):
         expected = engine.select(f"SELECT * FROM {source}")
-        shared = [name for name in stored.columns if expected and name in expected[0]]
-        assert_same(stored.select(*shared or stored.columns), [{name: row[name] for name in shared} for row in expected])
+        shared = [name for name in stored.columns if not expected or name in expected[0]]
+        assert_same(stored.select(*shared), [{name: row[name] for name in shared} for row in expected])
 
 
 def newest_rows(spark: SparkSession, folder: Path, table: str) -> list[Record]:
@@ -223,16 +222,16 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 @contextmanager
-def torn_writes(tables: Sequence[str], writer: ModuleType = releases) -> Iterator[None]:
-    """Expect the block to fail, because a module dies while it writes a part of any of these tables."""
-    write_table = writer.write_table
+def torn_writes(tables: Sequence[str]) -> Iterator[None]:
+    """Expect the block to fail, because a job dies while it writes a part of any of these tables."""
+    write_table = releases.write_table
 
     def write_or_die(rows: DataFrame, folder: str, part: str) -> DataFrame:
         doomed = rows.sparkSession.sql("SELECT int(raise_error('made-up power cut'))")
         return write_table(doomed if part.rpartition("/")[0] in tables else rows, folder, part)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="power cut"):
-        patch.setattr(writer, "write_table", write_or_die)
+        patch.setattr(releases, "write_table", write_or_die)
         yield
 
 

@@ -89,10 +89,11 @@ def test_overlapping_and_repeated_deliveries_equal_a_rebuild(spark, posts, lexic
 
 def test_late_and_simultaneous_posts_merge_exactly_without_the_earlier_ones(spark, lexicon, tmp_path):
     chance = random.Random(9)
-    seconds = [86_400 * chance.randrange(-2, 5) + chance.choice([-300, -0.001, 0, 1, 300, 301, 9_000]) for _ in range(500)]
+    around_midnight = chance.choices([-300, -0.001, 0, 1, 300, 301, 9_000], k=500)
+    seconds = [86_400 * chance.randrange(-2, 5) + second for second in around_midnight]
     rows = [
         {
-            "author_hash": chance.choice(["hot", "", " ", f"u{chance.randrange(40)}", f"u{chance.randrange(40)}", "hot"]),
+            "author_hash": chance.choice(["", " ", *["hot", f"u{chance.randrange(40)}"] * 2]),
             "date": chance.choice([at(second)] * 8 + [None, "1969-12-31T23:59:59Z"]),
             "original_text": f" note {chance.randrange(900)} ",
             "english_keywords": f"day{second // 172_800}, story{chance.randrange(25)}",
@@ -140,6 +141,18 @@ def test_an_interrupted_merge_can_be_run_again(spark, posts, lexicon, rebuilt, t
     assert_context(spark, tmp_path, rebuilt)
 
 
+def test_a_first_merge_can_be_repeated_but_cannot_continue_an_unfinished_build(spark, lexicon, rebuilt, tmp_path):
+    one_post = posts_frame(spark, [{"author_hash": "a"}])
+    with torn_writes([AUTHORS]):
+        merge_into_context(one_post, lexicon, str(tmp_path / "merged"), tables=[AUTHORS])
+    merge_into_context(one_post, lexicon, str(tmp_path / "merged"), tables=[AUTHORS])
+    assert [row.post_count for row in load_context(spark, str(tmp_path / "merged")).authors.collect()] == [1]
+    with torn_writes([CLUSTERS]):
+        save_context(rebuilt, str(tmp_path / "built"))
+    with pytest.raises(ValueError, match="its build was interrupted"):
+        merge_into_context(one_post, lexicon, str(tmp_path / "built"))
+
+
 def test_a_merge_continues_the_last_full_build_and_forgets_merges_before_it(spark, posts, lexicon, rebuilt, tmp_path):
     for number in (1, 2):
         stray = posts_frame(spark, [{"post_id": -number, "author_hash": "not in the rebuilt history"}])

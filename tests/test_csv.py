@@ -96,8 +96,8 @@ def test_parts_are_aligned_by_their_own_headers(spark, tmp_path, block_size):
 
 
 def test_repeated_and_similar_names_keep_their_own_columns(spark, tmp_path):
-    sheet = read_parts(spark, tmp_path, "note,note,text,Text,本文,題\n1,2,3,4,5,6\n", "題,Text,note,本文,text,note\n6,4,1,5,3,2\n")
-    assert cells_of(sheet) == [list("123456")] * 2
+    parts = ("note,note,text,Text,本文,題\n1,2,3,4,5,6\n", "題,Text,note,本文,text,note\n6,4,1,5,3,2\n")
+    assert cells_of(read_parts(spark, tmp_path, *parts)) == [list("123456")] * 2
 
 
 @pytest.mark.parametrize(

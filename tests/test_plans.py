@@ -126,7 +126,8 @@ def test_the_reports_that_count_and_sum_share_one_scan(spark, small_data, tmp_pa
 def test_a_shared_pass_tells_null_keys_from_absent_ones(spark):
     rows = spark.range(9).selectExpr("id", "nullif(id % 2, 0) AS odd")
     by_third = Tally(("third",), {"total": "sum(id)"}, {"third": "nullif(id % 3, 0)"})
-    tallies = [by_third, Tally(("odd", "third"), {"n": "count(*)"}, by_third.derived), Tally(("odd",), by_third.measures)]
+    by_both = Tally(("odd", "third"), {"n": "count(*)"}, by_third.derived)
+    tallies = [by_third, by_both, Tally(("odd",), by_third.measures)]
     shared = SharedPass(rows, *tallies)
     for tally in tallies:
         assert_same(tallied(shared, tally), tallied(rows, tally))

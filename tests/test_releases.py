@@ -9,12 +9,13 @@ import pytest
 
 from lurescope.functions.ngrams import FeatureSpans
 from lurescope.operators.context import ScoringContext
+from lurescope.operators.live import score_messages
 from lurescope.operators.text_model import TextModel, Training
 from lurescope.sources import context_store
 from lurescope.sources.context_store import AUTHORS, CLUSTERS, MODEL_METADATA, MODEL_WEIGHTS, load_context
 from lurescope.sources.layers import CountedTable, GrowingTable, KeyedTable
 from lurescope.sources.releases import CATALOG, KEPT_RELEASES, Catalog, Draft, drafting
-from tests.helpers import command, frame, newest_rows, torn_writes
+from tests.helpers import command, frame, newest_rows, physical_plan, torn_writes
 
 
 def stamped(spark, stamp):
@@ -144,3 +145,15 @@ def test_small_changes_never_rewrite_a_large_table(spark, tmp_path):
         written.append(len(newest_rows(spark, tmp_path, "table")))
     assert sum(written[1:]) <= 4 * 160 and len(draft.parts["table"]) <= 5
     assert table.read(draft).count() == 50_000
+
+
+def test_scoring_picks_its_keys_from_the_parts_of_a_context_before_merging_them(spark, rules, tmp_path):
+    for risks in ({"a": 0.1, "b": 0.2}, {"a": 0.9}):
+        rows = [{"author_hash": author, "author_risk": risk} for author, risk in risks.items()]
+        with drafting(spark, str(tmp_path)) as draft:
+            context_store.AUTHOR_TABLE.add(draft, frame(spark, rows, context_store.AUTHOR_TABLE.schema))
+    messages = frame(spark, enumerate("abc"), "message_id bigint, author_hash string")
+    scored = score_messages(messages, rules, load_context(spark, str(tmp_path))).select("message_id", "author_risk")
+    plan = physical_plan(scored)
+    assert plan[plan.index("Exchange hashpartitioning") :].count("LeftSemi") == 2
+    assert sorted(scored.collect()) == [(0, 0.9), (1, 0.2), (2, None)]

@@ -7,13 +7,12 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
-from lurescope.plans import retention
 from lurescope.plans.refresh import merge_into_context
 from lurescope.plans.rescoring import SCORES, merge_and_rescore, read_band_changes, read_scores
 from lurescope.plans.retention import expire_posts
 from lurescope.sources.context_store import load_context
 from lurescope.sources.ledger import LEDGER
-from lurescope.sources.releases import Catalog
+from lurescope.sources.releases import Catalog, Draft
 from tests.helpers import SqlEngine, assert_same, assert_store, at, command, posts_frame, torn_writes, write_data_folder
 
 CUT_OFF = at(hours=100)
@@ -83,12 +82,16 @@ def test_expiring_in_steps_again_and_before_further_loads(spark, rules, data_dir
     assert_store(spark, store, SqlEngine(data_dir, posts=REMAINING))
 
 
-def test_an_interrupted_expiry_is_finished_by_the_next(spark, rules, data_dir, store):
+def test_an_interrupted_expiry_is_finished_by_the_next(spark, rules, data_dir, store, monkeypatch):
+    def die(*_):
+        raise OSError("made-up power cut")
+
     merge_into_context(posts_frame(spark, POSTS), rules.lexicon, str(store))
     with torn_writes([SCORES.name]):
         expire_posts(spark, str(store), CUT_OFF, rules)
     assert read_scores(spark, str(store)).count() == 15
-    with torn_writes([LEDGER], retention):
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Draft, "overwrite_retired_parts", die)
         expire_posts(spark, str(store), CUT_OFF, rules)
     expire_posts(spark, str(store), CUT_OFF, rules)
     assert_store(spark, store, SqlEngine(data_dir, posts=REMAINING))
@@ -104,7 +107,8 @@ def test_a_store_may_end_up_empty_and_fill_again(spark, rules, data_dir, store):
 
 def test_a_full_run_quotes_no_expired_post_afterwards(spark, data_dir, tmp_path):
     command(spark, "run", f"{data_dir}/posts.parquet", tmp_path, "--csv-reports")
-    assert {"run_summary", "case_studies", "scored_posts"} < {file.parent.name for file in files_with("bygone", tmp_path)}
+    quoting = {file.parent.name for file in files_with("bygone", tmp_path)}
+    assert {"run_summary", "case_studies", "scored_posts"} < quoting
     command(spark, "expire", CUT_OFF, tmp_path)
     remaining = SqlEngine(data_dir, posts=REMAINING)
     assert_store(spark, tmp_path, remaining)

@@ -266,7 +266,8 @@ def test_uploads_are_listed_with_their_submissions_and_kept_in_few_parts(spark,
         desk.process(uploads.where(f"pmod(hash(file_id), 4) = {batch_id}"), batch_id)
     answered = desk.result().where("texts_scored > 0").selectExpr("file_id", "texts_scored AS count")
     assert_same(desk.submissions().groupBy("file_id").count(), answered)
-    assert_same(*(rows.select("file_id", "status") for rows in (desk.rejections(), desk.result().where("status != 'ok'"))))
+    refused = desk.result().where("status != 'ok'").select("file_id", "status")
+    assert_same(desk.rejections().select(*refused.columns), refused)
     assert desk.result().count() == uploads.count() and len({Path(file).parent for file in answered.inputFiles()}) < 4
 
 
