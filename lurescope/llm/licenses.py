@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from lurescope.llm.batches import as_list, map_texts
 from lurescope.llm.rows import row_key, spread_texts
 from lurescope.toolkit.lookup import lookup
+from lurescope.toolkit.scratch import stage
 
 
 class Wording(NamedTuple):
@@ -39,6 +40,7 @@ class Wording(NamedTuple):
 Catalog = Mapping[Wording, str]
 
 _CATALOG_SCHEMA = pa.schema({"digest": pa.binary(), "found": pa.string()})
+_BROADCAST_WORDINGS = 100_000
 
 # Spellings that licences use interchangeably. Those that differ only by spaces or hyphens need no entry.
 _EQUIVALENT_SPELLINGS = {
@@ -132,7 +134,11 @@ def scan_licenses(documents: DataFrame, catalog: Catalog) -> DataFrame:
     digests = map_texts(partial(_digests, frozenset(wording.length for wording in catalog)), "text", "array<binary>")
     hashed = spread_texts(documents).select(row_key().alias("row_key"), digests.alias("digests"))
     units = hashed.select("row_key", F.posexplode_outer("digests").alias("unit", "digest"))
-    joined = lookup(units, ["row_key"], digest=documents.sparkSession.createDataFrame(known))
+    listed = documents.sparkSession.createDataFrame(known)
+    if len(catalog) <= _BROADCAST_WORDINGS:
+        joined = units.join(F.broadcast(listed), "digest", "left")
+    else:
+        joined = lookup(stage(units), ["row_key"], digest=listed)
     is_entire = F.col("unit") == 0
     stated = F.collect_set(F.when(F.col("unit") != 1, F.col("found")))
     by_row = joined.where(is_entire | F.col("found").isNotNull()).groupBy("row_key")

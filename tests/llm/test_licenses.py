@@ -11,7 +11,7 @@ from pathlib import Path
 
 import pytest
 
-from lurescope.llm import queries, recipe
+from lurescope.llm import licenses, queries, recipe
 from lurescope.llm.licenses import build_catalog, canonical_lines, read_catalog, scan_licenses, standard_catalog
 from tests.helpers import keyed, physical_plan, records
 from tests.llm.corpora import ODD_ROWS, corpus, prose, tally
@@ -96,10 +96,11 @@ def test_long_licences_are_known_by_their_digests(spark):
     assert tally(scanned, "doc_id", "license_id") == Counter(enumerate(license_id for _, license_id in cases))
 
 
-def test_the_join_finds_what_comparing_every_line_and_run_of_paragraphs_finds(spark, without_broadcast):
+def test_the_join_finds_what_comparing_every_line_and_run_of_paragraphs_finds(spark, without_broadcast, monkeypatch):
     def letters(*parts):
         return "".join(filter(str.isalnum, "".join(parts).lower()))
 
+    monkeypatch.setattr(licenses, "_BROADCAST_WORDINGS", 3)
     chance, paragraphs = random.Random(5), [prose(number, 3 + 2 * number) for number in range(6)]
     known = {f"Ours-{number}": " ".join(paragraphs[number : number + 1 + number % 3]) for number in range(5)}
     named, rows, expected = {letters(text): name for name, text in known.items()}, [], []
