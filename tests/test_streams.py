@@ -211,6 +211,8 @@ def test_the_bytes_of_a_micro_batch_follow_its_posts_and_not_the_state(spark, ru
     monkeypatch.setattr(state, "ROW_GROUP_BYTES", 2**16)
     session.conf.set("io.file.buffer.size", 2**12)
     session.conf.set("fs.file.impl.disable.cache", "true")
+    # As in a large table, each file is one task's, which reads its footer once.
+    session.conf.set("spark.sql.files.openCostInBytes", "128m")
     counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
 
     def posts(first, count):
