@@ -13,7 +13,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from lurescope.cli import main
 from lurescope.operators.history import score_history
 from lurescope.plans.publishing import publish_by_day
 from lurescope.queries import inputs, live
