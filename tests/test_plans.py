@@ -118,9 +118,9 @@ def test_the_reports_that_count_and_sum_share_one_scan(spark, small_data, tmp_pa
     [scored] = [path for path in written_plans if Path(path).name in shared_pass and not path.startswith(str(tmp_path))]
     assert shared_pass.count("FileScan") == shared_pass.count("Exchange") == 1
 
-    reports = {Path(path).name: plan for path, plan in written_plans.items() if Path(path).parent == tmp_path}
-    assert [name for name, plan in reports.items() if Path(scored).name in plan] == [SCORED_POSTS]
-    assert len([name for name, plan in reports.items() if Path(totals).name in plan]) >= 17
+    outputs = {Path(path).name: plan for path, plan in written_plans.items() if Path(path).parent == tmp_path}
+    assert [name for name, plan in outputs.items() if Path(scored).name in plan] == [SCORED_POSTS]
+    assert len([name for name, plan in outputs.items() if Path(totals).name in plan]) >= 17
 
 
 def test_a_shared_pass_tells_null_keys_from_absent_ones(spark):
