@@ -81,14 +81,10 @@ def _describe_parts(records: DataFrame) -> list[Row]:
         records="count(*)",
         width="max(size(cells))",
         broken="min(_position) FILTER (WHERE cells IS NULL)",
-    )
-    openings = records.where("_position = 1").select(
-        F.col("_file").alias("file"),
-        F.col("cells").alias("opening"),
-        F.transform("cells", column_key).alias("opening_keys"),
-        reads_like_data(F.col("cells")).alias("is_sentence"),
-    )
-    return sorted(parts.join(openings, "file").collect())
+        opening="collect_list(if(_position = 1, cells, NULL))",
+    ).withColumn("opening", F.get("opening", 0))
+    readings = {"opening_keys": F.transform("opening", column_key), "is_sentence": reads_like_data(F.col("opening"))}
+    return sorted(parts.withColumns(readings).collect())
 
 
 def _reconcile(parts: list[Row], header_once: bool) -> tuple[list[str], list[_Layout]]:
