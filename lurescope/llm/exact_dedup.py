@@ -3,11 +3,12 @@
 Texts are cut into blocks of a fixed size, and sorting gives equal blocks the same integer name.
 Adjacent pairs of names are then named in the same way, level by level, until a text has one name.
 Names come from comparing contents, so two texts share an identity only if they are equal. The texts
-cross one shuffle; all later levels move only integers.
+are normalised once and cross one shuffle; all later levels move only integers.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,14 +20,18 @@ from pyspark.sql import functions as F
 
 from lurescope.functions.arrays import let
 from lurescope.llm.arguments import require_positive
-from lurescope.llm.rows import WHITE_SPACE, row_key, spread_texts, take_rows
-from lurescope.toolkit.frames import union_all
+from lurescope.llm.rows import WHITE_SPACE, row_key, spread_texts, take_rows, texts_of
+from lurescope.toolkit.frames import literal_table, union_all
 from lurescope.toolkit.lookup import lookup
+from lurescope.toolkit.parallel import sql_settings
 from lurescope.toolkit.scratch import stage
 
 BLOCK_BYTES = 4096
 
 _NAME_BITS_PER_TASK = 36
+# The copies of a hot block are cut into slices so small that an average shuffle partition holds this many.
+_SLICES_PER_PARTITION = 4
+_SAMPLED_TEXTS_PER_SLICE = 25
 
 
 def find_exact_duplicates(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -39,7 +44,7 @@ def find_exact_duplicates(documents: DataFrame, block_bytes: int = BLOCK_BYTES)
     block by block, and each doubling of its length costs one more level.
     """
     require_positive(block_bytes=block_bytes)
-    identified = stage(_identities(_blocks(documents, block_bytes)))
+    identified = stage(_identities(dealt_blocks(documents, block_bytes)))
     rank = F.struct((-F.col("code_points")).alias("brevity"), "row_key", "row")
     groups = identified.groupBy("identity").agg(F.count("*").alias("group_size"), F.min(rank).alias("best"))
     return lookup(identified, ["row"], identity=groups).select(
@@ -58,14 +63,38 @@ def drop_exact_duplicates(documents: DataFrame, block_bytes: int = BLOCK_BYTES)
     return take_rows(documents, row_key(), decisions.selectExpr("row_key", "int(kept) AS times"))
 
 
-def _blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
+def dealt_blocks(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """All blocks, dealt to the tasks by their ``hash``. The copies of a hot one have a ``salt`` that spreads them."""
+    hashed = _blocks(spread_texts(documents), block_bytes).withColumn("hash", F.xxhash64("content"))
+    marked = hashed.join(F.broadcast(_hot_blocks(documents, block_bytes)), "hash", "left")
+    salted = marked.withColumn("salt", F.pmod(F.hash("row", "position"), F.col("slices")))
+    return salted.drop("slices").repartition("hash", "salt")
+
+
+def _hot_blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
+    """The ``hash`` of each block with more than one slice's worth of copies, and its number of ``slices``.
+
+    There are at most a few per shuffle partition. They are found in a sample of the texts, which can
+    only change how evenly the tasks share the blocks, never which blocks get the same name.
+    """
+    all_slices = sql_settings(documents).numShufflePartitions() * _SLICES_PER_PARTITION
+    fraction = min(1.0, all_slices * _SAMPLED_TEXTS_PER_SLICE / max(documents.count(), 1))
+    sample = _blocks(texts_of(documents).sample(fraction, seed=0), block_bytes)
+    counts = sample.select(F.xxhash64("content").alias("hash")).rollup("hash").count()
+    commonest = dict(counts.orderBy(F.desc("count")).take(all_slices + 1))
+    per_slice = max(commonest.pop(None, 0) / all_slices, 1)
+    hot = [(block, math.ceil(copies / per_slice)) for block, copies in commonest.items() if copies > per_slice]
+    return literal_table(documents.sparkSession, hot, "hash bigint, slices int")
+
+
+def _blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
     """The ``content`` at each ``position`` of the ``parts`` of each ``row``; an empty text has one empty block.
 
     Row numbers hold for one reading of the input only, so a row's ``facts`` travel with its first
     block. The sort lets a task that is run again hand out the same numbers.
     """
     normalised = F.regexp_replace("text", f"[{WHITE_SPACE}]+", "").cast("binary")
-    numbered = spread_texts(documents).sortWithinPartitions("doc_id", "text")
+    numbered = texts.sortWithinPartitions("doc_id", "text")
     rows = numbered.withColumns({"row": F.monotonically_increasing_id(), "normalised": normalised})
     facts = F.struct(
         row_key().alias("row_key"),
@@ -94,27 +123,30 @@ def _identities(blocks: DataFrame) -> DataFrame:
 
 
 def _adjacent_pairs(names: DataFrame) -> DataFrame:
-    """The next level's items: two neighbouring names each, or a last one that is left over."""
+    """The next level's items: two neighbouring names each, or a last one that is left over.
+
+    They are dealt to the tasks in sort ranges that include the row, which splits the copies of a hot pair.
+    """
     left, right = (F.max(F.when(F.col("position") % 2 == side, F.col("name"))) for side in (0, 1))
     pairs = names.groupBy("row", F.expr("(parts + 1) div 2 AS parts"), F.expr("position div 2 AS position"))
-    return pairs.agg(F.concat_ws(",", left, right).cast("binary").alias("content"))
+    items = pairs.agg(F.concat_ws(",", left, right).cast("binary").alias("content"))
+    hashed = items.withColumns({"hash": F.xxhash64("content"), "salt": F.lit(None).cast("int")})
+    return hashed.repartitionByRange("hash", "row", "position")
 
 
 def _named(items: DataFrame) -> DataFrame:
-    """Replace ``content`` by a ``name`` that is equal exactly where the contents are.
+    """Replace the ``content`` of dealt items by a ``name`` that is equal exactly where the contents are.
 
-    The sort ranges include the row, so the copies of a hot block are split over many tasks. Each
-    sorted batch is named on its own, and the runs that were cut at its edges are then reunited.
-    The hash only brings equal contents together and keeps the range boundaries short.
+    Each sorted batch is named on its own, and the runs that were cut at its edges or by a salt are
+    then reunited. The hash only brings equal contents together.
     """
-    hashed = items.withColumn("hash", F.xxhash64("content"))
-    ordered = hashed.repartitionByRange("hash", "row", "position").sortWithinPartitions("hash", "content")
-    named = stage(ordered.mapInArrow(_name_runs, f"{items.drop('content').schema.toDDL()}, name bigint, edge binary"))
+    places = items.drop("content", "hash", "salt")
+    ordered = items.sortWithinPartitions("hash", "content")
+    named = stage(ordered.mapInArrow(_name_runs, f"{places.schema.toDDL()}, name bigint, edge binary"))
     shared = F.min("name").over(Window.partitionBy("edge"))
     renamed = named.where("edge IS NOT NULL").select("name", shared.alias("shared")).where("name != shared")
-    return named.join(stage(renamed), "name", "left").select(
-        *items.drop("content").columns, F.coalesce("shared", "name").alias("name")
-    )
+    reunited = F.coalesce("shared", "name").alias("name")
+    return named.join(stage(renamed), "name", "left").select(*places.columns, reunited)
 
 
 def _name_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,5 +157,6 @@ def _name_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts_run = np.concatenate([[True], pc.not_equal(contents[1:], contents[:-1])])
         names = last_name + np.cumsum(starts_run)
         last_name = names[-1]
-        edges = pc.if_else(starts_run & np.isin(hashes, hashes[[0, -1]]), contents, None)
-        yield batch.drop_columns(["content", "hash"]).append_column("name", names).append_column("edge", edges)
+        may_go_on = np.isin(hashes, hashes[[0, -1]]) | batch["salt"].is_valid().to_numpy(zero_copy_only=False)
+        edges = pc.if_else(starts_run & may_go_on, contents, None)
+        yield batch.drop_columns(["content", "hash", "salt"]).append_column("name", names).append_column("edge", edges)

@@ -10,8 +10,8 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from lurescope.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates
-from tests.helpers import physical_plan
+from lurescope.llm.exact_dedup import dealt_blocks, drop_exact_duplicates, find_exact_duplicates
+from tests.helpers import largest_task_share, physical_plan
 from tests.llm.corpora import ODD_ROWS, corpus, nulls_last, tally, words_of
 
 COLUMNS = ("doc_id", "keep_id", "group_size", "kept", "text_sha256")
@@ -45,6 +45,13 @@ def test_runs_that_span_tasks_and_batches_get_one_name(spark, tiny_batches, with
     assert tally(found, *COLUMNS) == by_brute_force(look_alikes())
 
 
+def test_a_hot_block_is_spread_without_a_second_pass_over_all_texts(spark, without_broadcast):
+    rows = [(number, "the same" if number % 3 else f"text {number}") for number in range(6_000)]
+    blocks = dealt_blocks(corpus(spark, rows))
+    assert largest_task_share(blocks) < 0.35 and "rangepartitioning" not in physical_plan(blocks)
+    assert tally(find_exact_duplicates(corpus(spark, rows)), *COLUMNS) == by_brute_force(rows)
+
+
 def test_colliding_hashes_change_nothing(spark, tiny_batches, monkeypatch):
     real_hash = F.xxhash64
     monkeypatch.setattr(F, "xxhash64", lambda *columns: real_hash(*columns) % 2)
