@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lurescope.functions.formula import derive, quoted
@@ -55,16 +55,22 @@ class BatchOptions:
             raise ValueError(f"No such metadata: {', '.join(unknown)}; choose from {', '.join(METADATA)}")
 
 
-def sheet_texts(sheet: Sheet, options: BatchOptions = BatchOptions()) -> DataFrame:
-    """One row per text to score, with its place in the sheet, its id and its metadata."""
+def sheet_layout(spark: SparkSession, column_names: Sequence[str], options: BatchOptions = BatchOptions()) -> Row:
+    """The ``read_mode`` of a sheet with these columns, and the column number of each role."""
     description = literal_table(
-        sheet.records.sparkSession,
-        [(list(sheet.column_names), options.text_column, options.all_cells)],
+        spark,
+        [(list(column_names), options.text_column, options.all_cells)],
         "column_names array<string>, text_column string, all_cells boolean",
     )
     layout = with_roles(description).collect()[0]
     if layout.read_mode == MISSING_COLUMN:
-        raise ValueError(f'No column "{options.text_column}"; the file has: {", ".join(sheet.column_names)}')
+        raise ValueError(f'No column "{options.text_column}"; the file has: {", ".join(column_names)}')
+    return layout
+
+
+def sheet_texts(sheet: Sheet, options: BatchOptions = BatchOptions()) -> DataFrame:
+    """One row per text to score, with its place in the sheet, its id and its metadata."""
+    layout = sheet_layout(sheet.records.sparkSession, sheet.column_names, options)
     # Its rows would otherwise be scored as empty texts, which are High.
     if layout.text_col in sheet.lacking:
         raise ValueError(f'{sheet.lacking[layout.text_col]} has no column "{sheet.column_names[layout.text_col - 1]}"')

@@ -7,12 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from lurescope.functions.formula import quoted, summarize
-from lurescope.operators.batch import CELL_IDS, BatchOptions, score_sheet
+from lurescope.operators.batch import CELL_IDS, BatchOptions, score_sheet, sheet_layout
 from lurescope.operators.uploads import TEXT_IDS, parse_uploads, rejections, score_uploads
 from lurescope.reports import batch
 from lurescope.rulebook import RuleBook
 from lurescope.sources.context_store import load_context
-from lurescope.sources.csv_files import read_sheet
+from lurescope.sources.csv_files import read_folder
 from lurescope.sources.sinks import write_csv, write_json, write_table
 from lurescope.toolkit.frames import side_by_side
 from lurescope.toolkit.parallel import run_together
@@ -47,6 +47,7 @@ def score_csv_file(
     separator: str = ",",
     no_header: bool = False,
     header_once: bool = False,
+    max_bad_parts: int = 0,
     csv_details: bool = False,
 ) -> BatchResult:
     """Score a CSV file against the stored context, and write the submission and its analysis bundle.
@@ -54,13 +55,19 @@ def score_csv_file(
     The folder receives ``submission`` (CSV), ``scores``, ``details`` and ``breakdowns`` (Parquet),
     ``top_examples`` and ``summary_metrics`` (CSV), and ``summary`` (JSON). ``csv_details`` adds the
     details in input order as ``csv/details``.
+
+    The table ``parts`` says which rows came from which file. Up to ``max_bad_parts`` files that cannot
+    be read, or lack the text column, are set aside and listed there with their fault; more are an error.
     """
     with scratch_scope(spark):
-        sheet, context = run_together(
+        source, context = run_together(
             spark,
-            lambda: read_sheet(spark, csv_path, separator=separator, no_header=no_header, header_once=header_once),
+            lambda: read_folder(spark, csv_path, separator=separator, no_header=no_header, header_once=header_once),
             lambda: load_context(spark, context_folder),
         )
+        if max_bad_parts:
+            source = source.requiring(sheet_layout(spark, source.column_names, options).text_col)
+        sheet = source.sheet(max_bad_parts)
         scores = write_table(score_sheet(sheet, rules, context, options), output_folder, "scores")
         details = batch.prediction_details(scores)
         rows_read = summarize(sheet.records, [], rows_read="count(*)")
@@ -71,6 +78,7 @@ def score_csv_file(
             lambda: write_table(batch.batch_breakdowns(details, rules), output_folder, "breakdowns"),
             lambda: write_csv(batch.submission(details), output_folder, "submission"),
             lambda: write_csv(batch.batch_top_examples(details), output_folder, "top_examples"),
+            lambda: write_table(source.manifest(), output_folder, "parts"),
         )
         if csv_details:
             write_csv(stored_details.orderBy(*CELL_IDS), f"{output_folder}/csv", "details")

@@ -1,7 +1,14 @@
-"""Reading a CSV file, or a folder of its parts, with every cell as a string and every row numbered."""
+"""Reading a CSV file, or a folder of its parts, with every cell as a string and every row numbered.
+
+A part is read whole or not at all. One that cannot be read is an error, unless the caller allows for
+some bad parts; those are then set aside, and the manifest says why.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -14,19 +21,75 @@ from lurescope.operators.batch import Sheet
 from lurescope.operators.layout import reads_like_data
 from lurescope.sources.csv_headers import Heading, SheetColumns
 from lurescope.sources.csv_splitting import read_records
-from lurescope.toolkit.frames import empty_table, literal_table
+from lurescope.toolkit.frames import literal_table
 
 MAX_RECORD_BYTES = 128 * 2**20
 
 
-class _Layout(NamedTuple):
-    """Whether a part begins with a header, and the sheet's column for each of its fields."""
+class CsvPart(NamedTuple):
+    """A file's data ``rows``, the rows of its header and the sheet's column for each field; or else its ``fault``."""
+
+    file: str
+    rows: int = 0
+    header_rows: int = 0
+    columns: Sequence[int] = ()
+    fault: str | None = None
+
+
+@dataclass(frozen=True)
+class CsvFolder:
+    """The ``parts`` that are not blank, in name order, with their stored ``records`` and the columns of them all."""
+
+    column_names: list[str]
+    parts: list[CsvPart]
+    records: DataFrame
+
+    def requiring(self, column_no: int | None) -> CsvFolder:
+        """Count it as a fault if a part lacks this column, which is numbered from 1."""
+
+        def checked(part: CsvPart) -> CsvPart:
+            if part.fault or column_no is None or column_no - 1 in part.columns:
+                return part
+            return CsvPart(part.file, fault=f'{part.file} has no column "{self.column_names[column_no - 1]}"')
+
+        return replace(self, parts=list(map(checked, self.parts)))
+
+    def sheet(self, max_bad_parts: int = 0) -> Sheet:
+        """The rows of the parts without a fault. More than ``max_bad_parts`` others raise ``ValueError``."""
+        faults = [part.fault for part in self.parts if part.fault]
+        if len(faults) > max(max_bad_parts, 0):
+            raise ValueError(faults[0] if len(faults) == 1 else f"{len(faults)} bad parts. The first: {faults[0]}")
+        plans, lacking = [], {}
+        for (file, _, header_rows, columns, fault), rows_before in self._with_rows_before():
+            if not fault:
+                plans.append((file, header_rows, rows_before - header_rows, _fields_by_column(columns)))
+                lacking |= {column + 1: file for column in range(len(self.column_names)) if column not in columns}
+        schema = "_file string, header_rows int, shift bigint, fields array<int>"
+        placed = self.records.join(F.broadcast(literal_table(self.records.sparkSession, plans, schema)), "_file")
+        aligned = placed.where("_position > header_rows").selectExpr(
+            "_position + shift AS source_row", "coalesce(transform(fields, field -> get(cells, field)), cells) AS cells"
+        )
+        return Sheet(self.column_names, aligned, lacking)
+
+    def manifest(self) -> DataFrame:
+        """Per ``file``: the ``rows`` that it gives from ``first_row`` on and its ``column_names``, or its ``fault``."""
+        lines = []
+        for part, rows_before in self._with_rows_before():
+            names = [self.column_names[column] for column in part.columns]
+            lines.append((part.file, part.rows, rows_before + 1 if part.rows else None, names, part.fault))
+        schema = "file string, rows bigint, first_row bigint, column_names array<string>, fault string"
+        return literal_table(self.records.sparkSession, lines, schema)
+
+    def _with_rows_before(self) -> Iterator[tuple[CsvPart, int]]:
+        return zip(self.parts, accumulate((part.rows for part in self.parts), initial=0), strict=False)
+
 
-    header_rows: int
-    columns: list[int]
+def read_sheet(spark: SparkSession, path: str, **options: str | bool | int) -> Sheet:
+    """All rows of ``read_folder``. Any fault raises ``ValueError``, so no row is ever dropped silently."""
+    return read_folder(spark, path, **options).sheet()
 
 
-def read_sheet(
+def read_folder(
     spark: SparkSession,
     path: str,
     *,
@@ -34,18 +97,18 @@ def read_sheet(
     no_header: bool = False,
     header_once: bool = False,
     max_record_bytes: int = MAX_RECORD_BYTES,
-) -> Sheet:
-    """Read UTF-8 CSV. The parts of a folder are taken in name order.
+) -> CsvFolder:
+    """Read UTF-8 CSV: one file, or the parts that a folder or a pattern holds.
 
     Each part's columns are aligned by its own header, whatever their order and spelling, and the
-    cells of a column that it lacks are null. A part that begins with anything else is refused. For a
-    file that was cut into pieces, ``header_once`` says that later parts need not repeat the header.
+    cells of a column that it lacks are null. It is a fault to begin with anything else. For a file
+    that was cut into pieces, ``header_once`` says that later parts need not repeat the header.
 
     ``separator`` is any one character but a quote or line break, or ``auto``. A first line that is a
     lone sentence is read as data even without ``no_header``. Files of every size follow the grammar
     of ``functions.delimited``: a record ends at CR, LF or both, blank records are skipped, and short
-    ones padded. Broken quoting, a record with too many fields, or one whose lines add up to over
-    ``max_record_bytes`` raises ``ValueError``; no row is ever dropped silently.
+    ones padded. Broken quoting, a record with too many fields, and one whose lines add up to over
+    ``max_record_bytes`` are faults. If broken quoting hides the only header, that raises ``ValueError``.
     """
     if separator == AUTO:
         first_line = spark.read.text(path).where(trim("value") != "").select(guess_separator("value")).first()
@@ -53,71 +116,75 @@ def read_sheet(
     if len(separator) != 1 or separator in '"\r\n':
         raise ValueError(f"The separator must be {AUTO!r} or one character but a quote or line break: {separator!r}")
 
-    records = read_records(spark, path, separator, max_record_bytes)
-    parts = _describe_parts(records)
-    if not parts:
-        return Sheet([], empty_table(spark, "source_row bigint, cells array<string>"))
-    if broken := next((part for part in parts if part.broken), None):
-        raise ValueError(f"Broken quoting in record {broken.broken} of {broken.file}")
-
-    if no_header or (parts[0].is_sentence and sum(part.records for part in parts) > 1):
-        names = [str(position) for position in range(len(parts[0].opening))]
-        layouts = [_Layout(0, list(range(len(names))))] * len(parts)
+    records, faults = read_records(spark, path, separator, max_record_bytes)
+    described = _describe_files(records)
+    faults |= {file.path: f"Broken quoting in record {file.broken} of {file.path}" for file in described if file.broken}
+    files = [file for file in described if not file.broken]
+    if header_once and files and faults and min(faults) < files[0].path:
+        raise ValueError(faults[min(faults)])
+
+    if not files:
+        names, parts = [], []
+    elif no_header or (files[0].is_sentence and sum(file.records for file in files) > 1):
+        names = [str(position) for position in range(len(files[0].opening))]
+        parts = [_in_order(file, 0, len(names)) for file in files]
+    elif header_once:
+        names, parts = files[0].opening, [_as_piece(file, files[0]) for file in files]
     else:
-        names, layouts = _reconcile(parts, header_once)
-    lacking = {}
-    for part, layout in zip(parts, layouts, strict=True):
-        if part.width > len(layout.columns):
-            raise ValueError(f"A record of {part.file} has more than {len(layout.columns)} fields")
-        lacking |= {column + 1: part.file for column in set(range(len(names))).difference(layout.columns)}
-    return Sheet(names, _aligned(records, parts, layouts), lacking)
+        sheet = SheetColumns(_headings(files[0]))
+        parts = [_by_own_header(file, sheet) for file in files]
+        names = [heading.name for heading in sheet.headings]
+    return CsvFolder(names, sorted([*parts, *(CsvPart(file, fault=fault) for file, fault in faults.items())]), records)
 
 
-def _describe_parts(records: DataFrame) -> list[Row]:
+def _describe_files(records: DataFrame) -> list[Row]:
     """One row for each file that has records, so the list is no longer than Spark's own listing."""
-    parts = summarize(
+    files = summarize(
         records,
-        [F.col("_file").alias("file")],
+        [F.col("_file").alias("path")],
         records="count(*)",
         width="max(size(cells))",
         broken="min(_position) FILTER (WHERE cells IS NULL)",
         opening="collect_list(if(_position = 1, cells, NULL))",
     ).withColumn("opening", F.get("opening", 0))
     readings = {"opening_keys": F.transform("opening", column_key), "is_sentence": reads_like_data(F.col("opening"))}
-    return sorted(parts.withColumns(readings).collect())
-
-
-def _reconcile(parts: list[Row], header_once: bool) -> tuple[list[str], list[_Layout]]:
-    """The names of the sheet's columns, and each part's layout."""
-    openings = [list(map(Heading, part.opening, part.opening_keys)) for part in parts]
-    if header_once:
-        in_order = list(range(len(openings[0])))
-        for part, opening in zip(parts, openings, strict=True):
-            if opening != openings[0] and len(opening) > 1 and SheetColumns(openings[0]).place(opening):
-                raise ValueError(f"{part.file} has a header of its own, so it is no piece of {parts[0].file}")
-        return parts[0].opening, [_Layout(int(opening == openings[0]), in_order) for opening in openings]
-
-    sheet, layouts = SheetColumns(openings[0]), []
-    for part, opening in zip(parts, openings, strict=True):
-        if (columns := sheet.place(opening)) is None:
-            raise ValueError(
-                f"{part.file} does not begin with a header that fits the columns {', '.join(parts[0].opening)}. "
-                "If only the first part has a header, say so with header_once."
-            )
-        layouts.append(_Layout(1, columns))
-    return [heading.name for heading in sheet.headings], layouts
-
-
-def _aligned(records: DataFrame, parts: list[Row], layouts: list[_Layout]) -> DataFrame:
-    """The data records, numbered through all parts, with their cells in the sheet's order."""
-    plans, rows_before = [], 0
-    for part, (header_rows, columns) in zip(parts, layouts, strict=True):
-        fields = [columns.index(column) if column in columns else None for column in range(max(columns) + 1)]
-        is_in_order = columns == list(range(len(columns)))
-        plans.append((part.file, header_rows, rows_before - header_rows, None if is_in_order else fields))
-        rows_before += part.records - header_rows
-    schema = "_file string, header_rows int, shift bigint, fields array<int>"
-    placed = records.join(F.broadcast(literal_table(records.sparkSession, plans, schema)), "_file")
-    return placed.where("_position > header_rows").selectExpr(
-        "_position + shift AS source_row", "coalesce(transform(fields, field -> get(cells, field)), cells) AS cells"
+    return sorted(files.withColumns(readings).collect())
+
+
+def _headings(file: Row) -> list[Heading]:
+    return list(map(Heading, file.opening, file.opening_keys))
+
+
+def _in_order(file: Row, header_rows: int, width: int) -> CsvPart:
+    """A file whose fields are the first ``width`` columns."""
+    if file.width > width:
+        return CsvPart(file.path, fault=f"A record of {file.path} has more than {width} fields")
+    return CsvPart(file.path, file.records - header_rows, header_rows, range(width))
+
+
+def _as_piece(file: Row, first: Row) -> CsvPart:
+    repeats_header = file.opening == first.opening
+    if not repeats_header and len(file.opening) > 1 and SheetColumns(_headings(first)).place(_headings(file)):
+        return CsvPart(file.path, fault=f"{file.path} has a header of its own, so it is no piece of {first.path}")
+    return _in_order(file, int(repeats_header), len(first.opening))
+
+
+def _by_own_header(file: Row, sheet: SheetColumns) -> CsvPart:
+    part = _in_order(file, 1, len(file.opening))
+    if part.fault:
+        return part
+    if (columns := sheet.place(_headings(file))) is not None:
+        return part._replace(columns=columns)
+    known = ", ".join(heading.name for heading in sheet.headings)
+    return CsvPart(
+        file.path,
+        fault=f"{file.path} does not begin with a header that fits the columns {known}. "
+        "If only the first part has a header, say so with header_once.",
     )
+
+
+def _fields_by_column(columns: Sequence[int]) -> list[int | None] | None:
+    """For each of the sheet's columns, the part's field that holds it; None if they are in order already."""
+    if list(columns) == list(range(len(columns))):
+        return None
+    return [columns.index(column) if column in columns else None for column in range(max(columns) + 1)]

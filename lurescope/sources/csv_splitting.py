@@ -11,6 +11,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,11 +36,18 @@ _LINE_STATE = "struct<continues: boolean, ends_inside: boolean, records: bigint>
 _PROBED_BYTES = 2**20
 
 
-def read_records(spark: SparkSession, path: str, separator: str, max_record_bytes: int) -> DataFrame:
-    """The stored records that are not blank: ``_file``, ``_position`` in it from 1, and ``cells``.
+class Records(NamedTuple):
+    """The stored ``rows`` of some files, and for each file that could not be split, its fault."""
 
-    ``cells`` is null where text follows a closing quote. A quote that is never closed, or not within
-    ``max_record_bytes``, is an error.
+    rows: DataFrame
+    faults: dict[str, str]
+
+
+def read_records(spark: SparkSession, path: str, separator: str, max_record_bytes: int) -> Records:
+    """The records that are not blank: ``_file``, ``_position`` in it from 1, and ``cells``.
+
+    ``cells`` is null where text follows a closing quote. A file with a quote that is never closed, or
+    not within ``max_record_bytes``, has a fault and no rows.
     """
     states = ", ".join(f"{assumption} {_LINE_STATE}" for assumption in _ASSUMPTIONS)
     schema = f"_file string, block bigint, line_id bigint, line string, is_blank boolean, {states}"
@@ -50,20 +58,21 @@ def read_records(spark: SparkSession, path: str, separator: str, max_record_byte
         .withColumn("_position", F.expr("records_before + state.records"))
     )
     is_fragment = F.expr("state.continues OR state.ends_inside")
-    fragments = placed.where(is_fragment)
-    may_be_blank = _vet_fragments(fragments, max_record_bytes)
+    faults, may_be_blank = _vet_fragments(placed.where(is_fragment), max_record_bytes)
+    sound = placed.where(~F.col("_file").isin(*faults)) if faults else placed
 
     assembled = "array_join(sort_array(collect_list(struct(block, line_id, line))).line, '')"
-    whole_lines = placed.where(~is_fragment & ~F.col("is_blank")).select("_file", "_position", "line")
-    records = whole_lines.union(summarize(fragments, ["_file", "_position"], line=assembled))
+    whole_lines = sound.where(~is_fragment & ~F.col("is_blank")).select("_file", "_position", "line")
+    records = whole_lines.union(summarize(sound.where(is_fragment), ["_file", "_position"], line=assembled))
     record = F.col("line")
     is_well_formed = ~record.contains('"') | (delimited.split_records(record, separator) == F.array(record))
     cells = F.when(is_well_formed, delimited.split_fields(record, separator))
     parsed = stage(records.select("_file", "_position", cells.alias("cells")))
-    if not may_be_blank:
-        return parsed
-    filled = parsed.where(F.col("cells").isNull() | delimited.is_filled(F.col("cells")))
-    return stage(numbered(filled, ["_file"], ["_position"], "place").selectExpr("_file", "place AS _position", "cells"))
+    if may_be_blank:
+        filled = parsed.where(F.col("cells").isNull() | delimited.is_filled(F.col("cells")))
+        renumbered = numbered(filled, ["_file"], ["_position"], "place")
+        parsed = stage(renumbered.selectExpr("_file", "place AS _position", "cells"))
+    return Records(parsed, faults)
 
 
 def _read_lines(spark: SparkSession, path: str, separator: str) -> DataFrame:
@@ -143,19 +152,25 @@ def _block_starts(lines: DataFrame) -> DataFrame:
     return stage(chained.selectExpr(*_BLOCK, "starts_inside", f"sum(records) {in_file} - records AS records_before"))
 
 
-def _vet_fragments(fragments: DataFrame, max_record_bytes: int) -> bool:
-    """Refuse endless and oversized records before they are gathered. Returns whether any is only quotes and spaces."""
+def _vet_fragments(fragments: DataFrame, max_record_bytes: int) -> tuple[dict[str, str], bool]:
+    """Find endless and oversized records before they are gathered, and whether any is only quotes and spaces."""
     records = fragments.groupBy("_file", "_position").agg(
         F.every("state.ends_inside").alias("is_endless"),
         (F.sum(F.octet_length("line")) > max_record_bytes).alias("is_oversized"),
         F.every(F.btrim("line", F.lit(f'"{WHITE_SPACE}')) == "").alias("is_hollow"),
     )
-    firsts = (F.min(F.when(F.col(fault), F.struct("_file", "_position"))) for fault in ("is_endless", "is_oversized"))
-    endless, oversized, any_hollow = records.agg(*firsts, F.some("is_hollow")).collect()[0]
-    if endless:
-        file, position = endless
-        raise ValueError(f"Broken quoting in record {position} of {file}: the quote is never closed")
-    if oversized:
-        file, position = oversized
-        raise ValueError(f"Record {position} of {file} spans over {max_record_bytes} bytes; is its quoting broken?")
-    return bool(any_hollow)
+    files = summarize(
+        records.where("is_endless OR is_oversized OR is_hollow"),
+        ["_file"],
+        endless="min(_position) FILTER (WHERE is_endless)",
+        oversized="min(_position) FILTER (WHERE is_oversized)",
+    )
+    faults, any_hollow = {}, False
+    for file, endless, oversized in files.collect():
+        if endless:
+            faults[file] = f"Broken quoting in record {endless} of {file}: the quote is never closed"
+        elif oversized:
+            faults[file] = f"Record {oversized} of {file} spans over {max_record_bytes} bytes; is its quoting broken?"
+        else:
+            any_hollow = True
+    return faults, any_hollow
