@@ -2,8 +2,9 @@
 
 Only the deliveries that hold expired posts are rewritten, and no text is analysed again. The context
 is then derived anew from what remains, since an expired post must leave no trace in its state. All
-that is published as one release. Afterwards the job replaces the copies that lie outside it: the
-parts of earlier releases, and those outputs of a full run that quote posts.
+that is published as one release, which withdraws the earlier ones, and those outputs of a full run
+that quote posts are written again. The library deletes nothing that an earlier run has stored, so the
+job ends by listing the files that whoever owns the storage has to delete.
 """
 
 from __future__ import annotations
@@ -21,10 +22,14 @@ from lurescope.rulebook import RuleBook
 from lurescope.sources import ledger
 from lurescope.sources.ledger import LEDGER
 from lurescope.sources.releases import ALWAYS, CATALOG, Draft, Part
+from lurescope.sources.sinks import write_csv
 from lurescope.toolkit.files import exists, read_note, write_note
+from lurescope.toolkit.frames import empty_table
 from lurescope.toolkit.parallel import run_together
 from lurescope.toolkit.scratch import scratch_scope, stage
 
+FILES_TO_DELETE = "files_to_delete"
+
 _EXPIRED_IN = "expired_in"
 _DERIVED_TABLES = (
     *(table for tables in refresh.STATE.values() for table in tables),
@@ -42,8 +47,11 @@ def expire_posts(spark: SparkSession, folder: str, cut_off: Instant, rules: Rule
     and later merges ignore posts from before the cut-off. An expiry is no load, so it adds nothing to
     the log. The text model and the reports that only count posts are left as they were.
 
-    Earlier releases can no longer be loaded, and a job that is still reading one fails. An interrupted
-    expiry is finished by running it again, and a finished one then changes nothing.
+    Earlier releases can no longer be loaded. Their files still hold expired posts: those that this run
+    wrote are removed, and the CSV table ``files_to_delete`` gives the ``path`` of each of the others.
+    No file name is used twice, so that list stays safe to act on after further merges.
+
+    An interrupted expiry is finished by running it again, and a finished one then changes nothing.
     """
     with scratch_scope(spark):
         draft = Draft(spark, folder)
@@ -103,7 +111,9 @@ def _replace_copies(spark: SparkSession, folder: str, rules: RuleBook) -> None:
     if _is_full_run(spark, folder):
         rewrite_quotations(rescoring.stored_history(draft, rules), folder)
     tables = [LEDGER, *(table.name for table in _DERIVED_TABLES)]
-    run_together(spark, *(partial(draft.overwrite_retired_parts, table) for table in tables))
+    left = [part for table in tables for part in draft.discard_retired_parts(table)]
+    files = spark.read.format("binaryFile").load(left) if left else empty_table(spark, "path string")
+    write_csv(files.select("path"), folder, FILES_TO_DELETE)
     write_note(spark, note_path, {"finished": draft.notes[_EXPIRED_IN]})
 
 

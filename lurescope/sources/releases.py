@@ -11,14 +11,12 @@ The catalog also has a *timeline*, which says from which instant on each release
 from __future__ import annotations
 
 import uuid
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from functools import partial
-from itertools import count, takewhile
+from itertools import count
 from threading import Lock
 from typing import Any, NamedTuple
 
@@ -26,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lurescope.functions.times import Instant, to_micros
 from lurescope.sources.sinks import write_table
-from lurescope.toolkit.files import Pointer, exists, read_note, write_note
+from lurescope.toolkit.files import Pointer, hadoop_path, list_names, read_note, write_note
 from lurescope.toolkit.frames import empty_table
 from lurescope.toolkit.parallel import estimated_bytes
 
@@ -35,6 +33,9 @@ CATALOG = "releases"
 KEPT_RELEASES = 3
 ALWAYS = -(2**63)
 
+# In each part's folder, the note of the Spark application that wrote it.
+_ORIGIN = "_origin.json"
+
 
 class Part(NamedTuple):
     """The folder ``<table>/<slot>``, its size in bytes, and the release that first had its rows."""
@@ -108,10 +109,9 @@ class Catalog:
         self._contents = {number: content for number, content in self._contents.items() if number in kept}
         self._save()
 
-    def free_slots(self, table: str) -> Iterator[int]:
-        """In rising order, all the slots of a table that no kept release lists."""
-        listed = {slot for content in self._contents.values() for slot, *_ in content["parts"].get(table, [])}
-        return (slot for slot in count() if slot not in listed)
+    def listed_slots(self, table: str) -> set[int]:
+        """The slots of a table that some kept release lists."""
+        return {slot for content in self._contents.values() for slot, *_ in content["parts"].get(table, [])}
 
     def require_unchanged(self) -> None:
         """Fail if someone else has published or switched since this catalog was read."""
@@ -136,6 +136,8 @@ class Draft(Release):
     """The next release while it is being written. Threads may write different tables at the same time.
 
     A folder has one draft at a time: once another has begun to write, this one fails at its next step.
+    Its running writes cannot be stopped, so a draft declares each slot before it writes there, and
+    the one that displaces it leaves those slots alone.
     """
 
     def __init__(self, spark: SparkSession, folder: str, at: Instant | None = None) -> None:
@@ -143,17 +145,17 @@ class Draft(Release):
         self._base = self._catalog.in_force(at)
         number = max(self._catalog.numbers, default=-1) + 1
         super().__init__(spark, folder, number, *deepcopy((self._base.schemas, self._base.parts, self._base.notes)))
-        self._written: dict[str, set[int]] = defaultdict(set)
-        self._claim: dict[str, str] | None = None
+        self._claim: dict[str, Any] | None = None
+        self._claim_path = f"{folder}/{CATALOG}/writer.json"
+        self._origin = {"application": spark.sparkContext.applicationId}
         self._lock = Lock()
 
     def write_part(self, table: str, rows: DataFrame) -> Part:
         """Store rows as a part that is not listed yet."""
-        with self._lock:
-            self._require_sole_writer()
-            slot = next(slot for slot in self._catalog.free_slots(table) if slot not in self._written[table])
-            self._written[table].add(slot)
-        return Part(slot, estimated_bytes(write_table(rows, self.folder, f"{table}/{slot}")), self.number)
+        slot = self._take_slot(table)
+        stored = write_table(rows, self.folder, f"{table}/{slot}")
+        write_note(self.spark, f"{self.folder}/{table}/{slot}/{_ORIGIN}", self._origin)
+        return Part(slot, estimated_bytes(stored), self.number)
 
     def put(self, table: str, rows: DataFrame, after: Sequence[Part] = ()) -> DataFrame:
         """Let a table consist of these rows, ``after`` any parts that stay and set its schema. Returns them."""
@@ -169,11 +171,21 @@ class Draft(Release):
             self.schemas.pop(table, None)
             self.parts.pop(table, None)
 
-    def overwrite_retired_parts(self, table: str) -> None:
-        """Reuse now, for no rows, the table's folders that are left from withdrawn releases and abandoned drafts."""
-        folders = (f"{self.folder}/{table}/{slot}" for slot in self._catalog.free_slots(table))
-        for _ in list(takewhile(partial(exists, self.spark), folders)):
-            self.write_part(table, empty_table(self.spark, "retired boolean"))
+    def discard_retired_parts(self, table: str) -> list[str]:
+        """Remove the table's parts that this run wrote and no kept release lists.
+
+        What an earlier run wrote is never removed. The folders of those retired parts are returned.
+        """
+        self._require_sole_writer()
+        listed, left = self._catalog.listed_slots(table), []
+        slots = {int(name) for name in list_names(self.spark, f"{self.folder}/{table}") if name.isdecimal()}
+        for folder in (f"{self.folder}/{table}/{slot}" for slot in sorted(slots - listed)):
+            if read_note(self.spark, f"{folder}/{_ORIGIN}") == self._origin:
+                file_system, own_folder = hadoop_path(self.spark, folder)
+                file_system.delete(own_folder, True)
+            else:
+                left.append(folder)
+        return left
 
     def publish(self, *, withdraw_others: bool = False) -> None:
         """Make this the release in force, unless nothing has changed."""
@@ -181,13 +193,23 @@ class Draft(Release):
             self._require_sole_writer()
             self._catalog.publish(self, self._at, withdraw_others=withdraw_others)
 
+    def _take_slot(self, table: str) -> int:
+        with self._lock:
+            self._require_sole_writer()
+            taken, listed = self._claim["slots"].setdefault(table, []), self._catalog.listed_slots(table)
+            taken.append(next(slot for slot in count() if slot not in listed and slot not in taken))
+            write_note(self.spark, self._claim_path, self._claim)
+            return taken[-1]
+
     def _require_sole_writer(self) -> None:
         self._catalog.require_unchanged()
-        path = f"{self.folder}/{CATALOG}/writer.json"
+        found = read_note(self.spark, self._claim_path)
         if self._claim is None:
-            self._claim = {"writer": uuid.uuid4().hex}
-            write_note(self.spark, path, self._claim)
-        elif read_note(self.spark, path) != self._claim:
+            # A claim for the same number is that of a draft which was never published, and may still be writing.
+            busy_slots = found["slots"] if found.get("number") == self.number else {}
+            self._claim = {"writer": uuid.uuid4().hex, "number": self.number, "slots": busy_slots}
+            write_note(self.spark, self._claim_path, self._claim)
+        elif found != self._claim:
             raise RuntimeError(f"Another job has begun to write to {self.folder}; run one at a time")
 
 

@@ -11,7 +11,7 @@ from lurescope.functions.ngrams import FeatureSpans
 from lurescope.operators.context import ScoringContext
 from lurescope.operators.live import score_messages
 from lurescope.operators.text_model import TextModel, Training
-from lurescope.sources import context_store
+from lurescope.sources import context_store, releases
 from lurescope.sources.context_store import AUTHORS, CLUSTERS, MODEL_METADATA, MODEL_WEIGHTS, load_context
 from lurescope.sources.layers import CountedTable, GrowingTable, KeyedTable
 from lurescope.sources.releases import CATALOG, KEPT_RELEASES, Catalog, Draft, drafting
@@ -111,6 +111,21 @@ def test_a_second_writer_cannot_spoil_a_release(spark, tmp_path):
     assert stamps(load_context(spark, str(tmp_path))) == {1}
 
 
+def test_the_running_write_of_a_displaced_writer_lands_in_no_release(spark, tmp_path, monkeypatch):
+    publish(spark, tmp_path, 1)
+    write_table = releases.write_table
+
+    def write_after_another_publication(rows, folder, part):
+        monkeypatch.setattr(releases, "write_table", write_table)
+        publish(spark, tmp_path, 2)
+        return write_table(rows, folder, part)
+
+    monkeypatch.setattr(releases, "write_table", write_after_another_publication)
+    with pytest.raises(RuntimeError, match="has changed the releases"), drafting(spark, str(tmp_path)) as slow:
+        slow.put(AUTHORS, spark.range(9))
+    assert stamps(load_context(spark, str(tmp_path))) == {2}
+
+
 def test_layered_tables_follow_plain_collections(spark, tmp_path, without_broadcast):
     keyed, counted = KeyedTable("keyed", "key int, n bigint", "key"), CountedTable("counted", "key int, n bigint")
     growing = GrowingTable("growing", "key int, n bigint")

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import shutil
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkContext
 
 from lurescope.plans.refresh import merge_into_context
 from lurescope.plans.rescoring import SCORES, merge_and_rescore, read_band_changes, read_scores
-from lurescope.plans.retention import expire_posts
+from lurescope.plans.retention import FILES_TO_DELETE, expire_posts
 from lurescope.sources.context_store import load_context
 from lurescope.sources.ledger import LEDGER
 from lurescope.sources.releases import Catalog, Draft
@@ -91,13 +93,25 @@ def test_an_interrupted_expiry_is_finished_by_the_next(spark, rules, data_dir, s
         expire_posts(spark, str(store), CUT_OFF, rules)
     assert read_scores(spark, str(store)).count() == 15
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
-        patch.setattr(Draft, "overwrite_retired_parts", die)
+        patch.setattr(Draft, "discard_retired_parts", die)
         expire_posts(spark, str(store), CUT_OFF, rules)
     expire_posts(spark, str(store), CUT_OFF, rules)
     assert_store(spark, store, SqlEngine(data_dir, posts=REMAINING))
     assert files_with("bygone", store) == []
 
 
+def test_the_files_of_earlier_runs_are_listed_and_not_removed(spark, rules, data_dir, store, monkeypatch):
+    with_expired_posts = set(files_with("bygone", store))
+    monkeypatch.setattr(SparkContext, "applicationId", "a later run")
+    expire_posts(spark, str(store), CUT_OFF, rules)
+    assert with_expired_posts >= set(files_with("bygone", store)) != set()
+
+    for (path,) in spark.read.csv(f"{store}/{FILES_TO_DELETE}", header=True).collect():
+        Path(path.removeprefix("file:")).unlink()
+    assert files_with("bygone", store) == []
+    assert_store(spark, store, SqlEngine(data_dir, posts="post_id BETWEEN 9 AND 15"))
+
+
 def test_a_store_may_end_up_empty_and_fill_again(spark, rules, data_dir, store):
     expire_posts(spark, str(store), "2100-01-01", rules)
     assert_store(spark, store, SqlEngine(data_dir, posts="false"))
