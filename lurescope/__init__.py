@@ -10,6 +10,7 @@ from lurescope.plans.csv_bundle import write_csv_bundle
 from lurescope.plans.publishing import publish_by_day
 from lurescope.plans.readiness import check_stored_model
 from lurescope.plans.refresh import merge_into_context
+from lurescope.plans.release_review import compare_releases
 from lurescope.plans.rescoring import export_current_scores, merge_and_rescore, read_band_changes, read_scores
 from lurescope.plans.retention import expire_posts
 from lurescope.plans.scoring_run import run_full_scoring, run_sampled_scoring
@@ -31,6 +32,7 @@ __all__ = [
     "build_context",
     "build_session",
     "check_stored_model",
+    "compare_releases",
     "compare_rule_books",
     "expire_posts",
     "export_current_scores",

@@ -21,6 +21,7 @@ from lurescope.plans.csv_bundle import write_csv_bundle
 from lurescope.plans.publishing import publish_by_day
 from lurescope.plans.readiness import check_stored_model
 from lurescope.plans.refresh import merge_into_context
+from lurescope.plans.release_review import change_summary, compare_releases
 from lurescope.plans.rescoring import export_current_scores, merge_and_rescore
 from lurescope.plans.retention import expire_posts
 from lurescope.plans.scoring_run import run_full_scoring
@@ -98,7 +99,7 @@ def _export(spark: SparkSession, rules: RuleBook, options: argparse.Namespace) -
 
 
 def _expire(spark: SparkSession, rules: RuleBook, options: argparse.Namespace) -> None:
-    """Remove for good the posts dated before an ISO 8601 instant, and judge the others without them."""
+    """Take out the posts dated before an ISO 8601 instant, judge the others anew, and list the files to delete."""
     expire_posts(spark, options.output, options.before, rules)
 
 
@@ -115,6 +116,14 @@ def _releases(spark: SparkSession, _rules: RuleBook, options: argparse.Namespace
     return literal_table(spark, [overview], "in_force int, loadable array<int>, timeline map<string, int>")
 
 
+def _compare(spark: SparkSession, _rules: RuleBook, options: argparse.Namespace) -> DataFrame:
+    """Write the authors, clusters and model weights that differ between two releases, and sum them up."""
+    with scratch_scope(spark):
+        changes = compare_releases(spark, options.context, options.against, options.release)
+        stored = write_table(changes, options.output, "release_changes")
+    return change_summary(stored).selectExpr("sort_array(collect_list(struct(*))) AS changes")
+
+
 def _backtest(spark: SparkSession, rules: RuleBook, options: argparse.Namespace) -> DataFrame:
     """Score a history under the present and a candidate rule book, and write the verdicts that would move."""
     posts, candidate = tables.read_posts(spark, options.posts), _load_rules(spark, options.candidate)
@@ -168,6 +177,7 @@ def _score_csv(spark: SparkSession, rules: RuleBook, options: argparse.Namespace
         separator=options.sep,
         no_header=options.no_header,
         header_once=options.header_once,
+        max_bad_parts=options.max_bad_parts,
         csv_details=options.csv_details,
     ).summary
 
@@ -238,6 +248,9 @@ def _parser() -> argparse.ArgumentParser:
     releases = command("releases", _releases, "context")
     releases.add_argument("--switch-to", type=int, help="the number of the release to put in force")
     releases.add_argument("--at", help="the ISO 8601 instant from which that applies; default: at once")
+    compare = command("compare", _compare, "context", "output")
+    compare.add_argument("--against", type=int, required=True, help="the number of the release to compare with")
+    compare.add_argument("--release", type=int, help="the release whose changes to show; default: the one in force")
     check = command("check", _check, "context")
     check.add_argument("--scenarios", help="a Parquet table of cases; default: the built-in ones")
     bundle = command("bundle", _bundle, "posts", "csv", "output")
@@ -253,6 +266,7 @@ def _parser() -> argparse.ArgumentParser:
     score_csv.add_argument("--all-cells", action="store_true", help="score every cell that is not an id or metadata")
     score_csv.add_argument("--no-header", action="store_true", help="the first line is data")
     score_csv.add_argument("--header-once", action="store_true", help="only the first part of a folder has the header")
+    score_csv.add_argument("--max-bad-parts", type=int, default=0, help="set aside up to this many unreadable parts")
     score_csv.add_argument("--csv-details", action="store_true", help="also write the detailed predictions as CSV")
     score_csv.add_argument("--sep", default=",", help="the field separator, or 'auto'")
     for subparser in (score_text, score_csv):

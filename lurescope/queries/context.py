@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from lurescope.operators.authors import FULL_COUNTS, raw_author_counts
 from lurescope.operators.context import build_context
 from lurescope.plans.readiness import check_stored_model
 from lurescope.plans.refresh import merge_into_context
+from lurescope.plans.release_review import compare_releases
 from lurescope.plans.scoring_run import store_context_and_model
 from lurescope.queries import inputs
 from lurescope.queries.authors import author_risk_scores
@@ -17,7 +20,7 @@ from lurescope.queries.scoring import sample_posts
 from lurescope.reports import evidence
 from lurescope.sources.context_store import AUTHOR_TABLE, AUTHORS, CLUSTER_TABLE, CLUSTERS, load_context, save_context
 from lurescope.sources.layers import KeyedTable
-from lurescope.sources.releases import Catalog
+from lurescope.sources.releases import Catalog, Release
 from lurescope.sources.rules import read_lexicon
 from lurescope.toolkit.parallel import run_together
 from lurescope.toolkit.scratch import scratch_path, scratch_scope
@@ -99,12 +102,22 @@ def refresh_cluster_context(spark: SparkSession, data_dir: str, cut_off: str = D
     )
 
 
+def context_release_changes(spark: SparkSession, data_dir: str, cut_off: str = DEFAULT_CUT_OFF) -> DataFrame:
+    """The authors and clusters that differ between the release before the posts from ``cut_off`` on, and the next."""
+    before, after = _two_releases(spark, data_dir, [AUTHORS, CLUSTERS], cut_off)
+    return compare_releases(spark, after.folder, before.number, after.number)
+
+
 def _before_and_after(spark: SparkSession, data_dir: str, table: KeyedTable, cut_off: str) -> list[DataFrame]:
-    """A context table as stored from the posts dated before the cut-off, and after merging in the rest."""
+    return [table.read(release) for release in _two_releases(spark, data_dir, [table.name], cut_off)]
+
+
+def _two_releases(spark: SparkSession, data_dir: str, tables: Sequence[str], cut_off: str) -> list[Release]:
+    """Context tables as stored from the posts dated before the cut-off, and after merging in the rest."""
     posts, lexicon, folder = inputs.table(spark, data_dir, "posts"), read_lexicon(spark, data_dir), scratch_path(spark)
     is_history = (parse_instant("date") < F.lit(cut_off).cast("timestamp")).eqNullSafe(True)
-    versions = []
+    releases = []
     for delivery in (is_history, ~is_history):
-        merge_into_context(posts.where(delivery), lexicon, folder, tables=[table.name])
-        versions.append(table.read(Catalog(spark, folder).in_force()))
-    return versions
+        merge_into_context(posts.where(delivery), lexicon, folder, tables=tables)
+        releases.append(Catalog(spark, folder).in_force())
+    return releases

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import takewhile
+from operator import eq
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from lurescope.functions.formula import summarize
 from lurescope.sources.releases import Draft, Part, Release
 from lurescope.toolkit.frames import empty_table, union_all
+from lurescope.toolkit.scratch import stage
 from lurescope.toolkit.sieve import sifted
 
 
@@ -92,6 +95,16 @@ class KeyedTable(GrowingTable):
         stacked = self._stacked(release, release.parts.get(self.name, []))
         return self._as_base(self._merged(union_all(sifted(stacked, listed, *listed.columns) for listed in values)))
 
+    def versions(self, first: Release, second: Release) -> tuple[DataFrame, DataFrame]:
+        """Each release's rows for the keys on which the two can differ: those of the parts that they do not share."""
+        firsts, seconds = (release.parts.get(self.name, []) for release in (first, second))
+        shared = sum(takewhile(bool, map(eq, firsts, seconds)))
+        if not shared:
+            return self.read(first), self.read(second)
+        unshared = [first.scan(self.name, firsts[shared:]), second.scan(self.name, seconds[shared:])]
+        keys = stage(union_all(unshared).select(self.key).distinct())
+        return self.find(first, keys), self.find(second, keys)
+
     def upsert(self, draft: Draft, rows: DataFrame, removed: DataFrame) -> None:
         """Insert or replace rows, and remove those with the keys of ``removed``, which are others."""
         self.add(draft, union_all([rows, removed.selectExpr(self.key, "true AS _removed")]))
