@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lurescope.functions.formula import Floor, any_of, at_least, derive, raised
 from lurescope.functions.reasons import codes_where, leading_reasons
@@ -14,6 +15,7 @@ from lurescope.operators.prepare import complete_columns
 from lurescope.operators.text_model import SUPPORT_THRESHOLD, model_scores
 from lurescope.operators.verdict import with_verdict
 from lurescope.rulebook import RuleBook
+from lurescope.toolkit.frames import union_all
 from lurescope.toolkit.lookup import lookup
 from lurescope.toolkit.parallel import spread
 from lurescope.toolkit.scratch import stage
@@ -55,14 +57,42 @@ def score_messages(
     ``author_risk`` and ``coordination_risk`` are null when the context does not know the author or
     the narrative. Messages carry no sentiment, and a known author counts however few their posts.
     """
-    texts = _assess_texts(messages, rules, context, ids, keep)
-    known = context.about(texts)
-    evidence = lookup(
-        texts,
+    texts = _assess_texts(messages, rules, [context], ids, keep)
+    return _judged(_with_evidence(texts, rules, context, ids))
+
+
+def score_by_chosen_context(
+    messages: DataFrame,
+    rules: RuleBook,
+    contexts: Mapping[int | None, ScoringContext],
+    choice: str,
+    *,
+    ids: Sequence[str] = ("message_id",),
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """``score_messages``, each by the context that its column ``choice`` names. The texts are analysed in one pass."""
+    texts = _assess_texts(messages, rules, contexts.values(), ids, [choice, *keep])
+    shares = ((texts.where(F.col(choice).eqNullSafe(number)), context) for number, context in contexts.items())
+    return _judged(stage(union_all(_with_evidence(share, rules, context, ids) for share, context in shares)))
+
+
+def _with_evidence(texts: DataFrame, rules: RuleBook, context: ScoringContext, ids: Sequence[str]) -> DataFrame:
+    """Add what a context says about assessed texts: its model's opinion, and the risks of author and narrative."""
+    if context.model is None:
+        rated = derive(texts.drop("words"), {"nlp_raw_text_risk": "double(NULL)"})
+    else:
+        opinions = model_scores(texts, ids, context.model, rules.lexicon).select(*ids, "nlp_raw_text_risk")
+        rated = stage(texts.drop("words").join(opinions, list(ids)))
+    known = context.about(rated)
+    return lookup(
+        rated,
         ids,
         author_hash=known.authors.select("author_hash", "author_risk", "author_reasons"),
         narrative_signature=known.clusters.select("narrative_signature", "coordination_risk", "coordination_reasons"),
     )
+
+
+def _judged(evidence: DataFrame) -> DataFrame:
     supported = derive(
         evidence,
         {
@@ -85,9 +115,9 @@ def score_messages(
 
 
 def _assess_texts(
-    messages: DataFrame, rules: RuleBook, context: ScoringContext, ids: Sequence[str], keep: Sequence[str]
+    messages: DataFrame, rules: RuleBook, contexts: Iterable[ScoringContext], ids: Sequence[str], keep: Sequence[str]
 ) -> DataFrame:
-    """Everything that can be said without a lookup, as a narrow stored table."""
+    """Everything that can be said without a lookup, as a narrow stored table; with ``words`` if a model needs them."""
     as_posts = derive(
         complete_columns(spread(messages, *ids), dict.fromkeys(("text", *METADATA), "string")),
         {
@@ -103,10 +133,5 @@ def _assess_texts(
     }
     explanations = ["has_metadata", "content_reasons", "psychological_triggers", "trigger_matches"]
     columns = dict.fromkeys([*ids, "author_hash", "narrative_signature", *explanations, *findings, *keep])
-    assessed = derive(assess_content(as_posts, rules), findings)
-    if context.model is None:
-        return derive(stage(assessed.select(*columns)), {"nlp_raw_text_risk": "double(NULL)"})
-
-    texts = stage(assessed.select(*columns, "words"))
-    opinions = model_scores(texts, ids, context.model, rules.lexicon).select(*ids, "nlp_raw_text_risk")
-    return stage(texts.drop("words").join(opinions, list(ids)))
+    for_model = ["words"] if any(context.model is not None for context in contexts) else []
+    return stage(derive(assess_content(as_posts, rules), findings).select(*columns, *for_model))
