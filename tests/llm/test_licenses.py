@@ -47,12 +47,13 @@ def test_formatting_does_not_matter(variant):
 
 def test_a_claim_of_any_form_is_taken_out_and_nothing_else():
     # The copyright holders are made up for the test.
+    titles = ["", "Our Terms\n\n"]
     signs = ["Copyright", "Copyright (c)", "COPYRIGHT ©", "©", "(C)"]
     years = ["2031", "2029-2031", "2029, 2031"]
     holders = ["Nobody", "The Nobody Authors", "N. O. Body", "Nobody, Inc. and others", "Nobody <no@body.example>"]
     endings = [". ", "\n", ".\n\n", ". All rights reserved. ", "\nAll Rights Reserved.\n"]
     terms = ["Share it freely.", "Commercial use is forbidden.\nKeep this copyright notice."]
-    for title, sign, year, holder, ending, rest in product(["", "Our Terms\n\n"], signs, years, holders, endings, terms):
+    for title, sign, year, holder, ending, rest in product(titles, signs, years, holders, endings, terms):
         text = f"{title}{sign} {year} {holder}{ending}{rest}"
         assert canonical(text) == "".join(filter(str.isalnum, (title + rest).lower())), text
 
