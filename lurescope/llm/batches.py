@@ -73,11 +73,18 @@ def map_texts(
 
     def in_slices(texts: pa.Array) -> pa.Array:
         texts = texts.fill_null("")
-        return pa.concat_arrays([function(texts[rows]) for rows in slices(texts, max_bytes)])
+        results = pa.concat_arrays([function(texts[rows]) for rows in slices(texts, max_bytes)])
+        release_memory()
+        return results
 
     return F.arrow_udf(in_slices, result_type)(text)
 
 
+def release_memory() -> None:
+    """Give back what Arrow has freed. It would keep that from NumPy and from the worker's later tasks."""
+    pa.default_memory_pool().release_unused()
+
+
 def as_list(values: pa.Array) -> list:
     """Strings or bytes as Python objects; ten times as fast as ``to_pylist``."""
     return values.to_numpy(zero_copy_only=False).tolist()

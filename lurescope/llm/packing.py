@@ -47,6 +47,7 @@ _TASK_BYTES = 24 * 2**20
 # Only for sizing the pools before anything is tokenized.
 _BYTES_PER_TOKEN = 3
 _COPIES_PER_TASK = 2**15
+_SEQUENCES_PER_BATCH = 64
 
 
 @dataclass(frozen=True)
@@ -190,16 +191,17 @@ def _pack_pools(
     for number, documents in groupby(_tokenized(encoder, settings, batches), attrgetter("pool")):
         pool = list(documents)
         plan = plan_sequences([len(document.ids) for document in pool], settings.capacity, settings.max_padding)
-        numbered = enumerate(plan, start=number << 32)
-        rows = [{"sequence_id": sequence_id, **_assemble(pieces, pool, settings)} for sequence_id, pieces in numbered]
-        yield pa.RecordBatch.from_pylist(rows, _SEQUENCES)
+        for first in range(0, len(plan), _SEQUENCES_PER_BATCH):
+            some = enumerate(plan[first : first + _SEQUENCES_PER_BATCH], start=(number << 32) + first)
+            rows = [{"sequence_id": sequence_id, **_assemble(pieces, pool, settings)} for sequence_id, pieces in some]
+            yield pa.RecordBatch.from_pylist(rows, _SEQUENCES)
 
 
 def _tokenized(encoder: Encoder, settings: PackingSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[_Document]:
     end = np.array([settings.end_id], TOKEN_TYPE)
     for part in (batch[rows] for batch in batches for rows in slices(batch["text"], _ENCODED_BYTES)):
         facts = (part[name].to_pylist() for name in ("pool", "doc_id", "copy"))
-        for *identity, ids in zip(*facts, encoder.encode(part["text"]), strict=True):
+        for *identity, ids in zip(*facts, encoder.encode_lazily(part["text"]), strict=True):
             yield _Document(*identity, np.concatenate([ids, end]))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -13,11 +14,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from lurescope.llm.batches import Words, as_list, bounds_of, split_words
+from lurescope.llm.batches import Words, as_list, bounds_of, release_memory, runs_within, slices, split_words
 
 TOKEN_TYPE = np.dtype("<u4")
 
 _WORDS_PER_CALL = 1_000
+_SLICE_BYTES = 2 * 2**20
+_SLICE_WORDS = 2**18
 # Latin letters, but for the dotted capital I, whose lower case ends in a mark that joins punctuation.
 _PLAIN_WORD = "^([A-Za-zÀ-ÖØ-öø-įı-ſ]+)([.,;:!?]*)$"
 _PROBE = " Two  Words,\nand\tMORE?! Émile's 42"
@@ -47,8 +50,12 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each whole text, with no special tokens added."""
-        encodings = (self.tokenizer.encode(text, add_special_tokens=False) for text in as_list(texts))
-        return [np.array(encoding.ids, TOKEN_TYPE) for encoding in encodings]
+        return list(self.encode_lazily(texts))
+
+    def encode_lazily(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Like ``encode``, without ever holding the ids of all the texts."""
+        for text in as_list(texts):
+            yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_TYPE)
 
 
 @dataclass(frozen=True)
@@ -63,14 +70,13 @@ class WordEncoder(Encoder):
         if not np.array_equal(self.encode(probe), super().encode(probe)):
             raise ValueError("This tokenizer depends on case or white space; use Encoder instead")
 
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        words = split_words(texts)
-        # "Word", "word," and "word." all come down to "word".
-        detached = pc.replace_substring_regex(pc.ascii_lower(words.distinct), _PLAIN_WORD, r"\1 \2")
-        parts = split_words(pc.if_else(pc.match_substring_regex(words.distinct, _PLAIN_WORD), detached, words.distinct))
-        encoded = _concatenated(words, _concatenated(parts, self._encode_words(parts.distinct)))
-        ids = encoded.values.to_numpy()
-        return [ids[start:stop] for start, stop in pairwise(encoded.offsets.to_numpy())]
+    def encode_lazily(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        words = _split_in_slices(texts)
+        parts = _split_in_slices(words.distinct, _detached)
+        ids_of_words = pa.concat_arrays(_concatenated(parts, self._encode_words(parts.distinct)))
+        for some in _concatenated(words, ids_of_words):
+            ids = some.values.to_numpy()
+            yield from (ids[start:stop] for start, stop in pairwise(some.offsets.to_numpy()))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         ids, lengths = [np.empty(0, TOKEN_TYPE)], np.zeros(len(words), np.int64)
@@ -82,7 +88,26 @@ class WordEncoder(Encoder):
         return pa.ListArray.from_arrays(bounds_of(lengths), np.concatenate(ids))
 
 
-def _concatenated(words: Words, ids_of_distinct: pa.ListArray) -> pa.ListArray:
-    """The ids of each text, from those of its words."""
-    in_order = ids_of_distinct.take(words.ids)
-    return pa.ListArray.from_arrays(in_order.offsets.take(words.bounds), in_order.values)
+def _detached(words: pa.Array) -> pa.Array:
+    """Plain words in lower case and apart from their punctuation, so that "Word," and "word." share a part."""
+    detached = pc.replace_substring_regex(pc.ascii_lower(words), _PLAIN_WORD, r"\1 \2")
+    return pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), detached, words)
+
+
+def _split_in_slices(texts: pa.Array, prepare: Callable[[pa.Array], pa.Array] = lambda texts: texts) -> Words:
+    """``split_words`` of the prepared texts. Splitting takes several times their size, so it goes by slices."""
+    split = [split_words(prepare(texts[rows])) for rows in list(slices(texts, _SLICE_BYTES)) or [slice(0)]]
+    merged = pa.chunked_array([words.distinct for words in split], pa.string()).dictionary_encode().combine_chunks()
+    numbers = np.split(merged.indices.to_numpy(), bounds_of([len(words.distinct) for words in split])[1:-1])
+    release_memory()
+    ids = np.concatenate([number[words.ids] for words, number in zip(split, numbers, strict=True)])
+    return Words(merged.dictionary, ids, bounds_of(np.concatenate([np.diff(words.bounds) for words in split])))
+
+
+def _concatenated(words: Words, ids_of_distinct: pa.ListArray) -> Iterator[pa.ListArray]:
+    """The ids of each text, from those of its words, for a run of texts at a time."""
+    for rows in list(runs_within(np.diff(words.bounds), _SLICE_WORDS)) or [slice(0, 0)]:
+        bounds = words.bounds[rows.start : rows.stop + 1]
+        in_order = ids_of_distinct.take(words.ids[bounds[0] : bounds[-1]])
+        release_memory()
+        yield pa.ListArray.from_arrays(in_order.offsets.take(bounds - bounds[0]), in_order.values)
