@@ -67,7 +67,7 @@ class WordEncoder(Encoder):
 
     def __post_init__(self) -> None:
         probe = pa.array([_PROBE])
-        if not np.array_equal(self.encode(probe), super().encode(probe)):
+        if not np.array_equal(self.encode(probe), list(super().encode_lazily(probe))):
             raise ValueError("This tokenizer depends on case or white space; use Encoder instead")
 
     def encode_lazily(self, texts: pa.Array) -> Iterator[np.ndarray]:
