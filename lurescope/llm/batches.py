@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 4 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words(NamedTuple):
@@ -81,8 +84,41 @@ def map_texts(
 
 
 def release_memory() -> None:
-    """Give back what Arrow has freed. It would keep that from NumPy and from the worker's later tasks."""
+    """Give freed memory back. Arrow and the C library would each keep their own from the other, for good."""
     pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """From now on, hand texts to Python about a slice at a time, unless the session sets a limit of its own.
+
+    A batch is copied several times outside the executor's heap, and by default may have 64 MB.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
+def regrouped(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of up to ``max_bytes`` of ``text``, however they came; a longer text is alone."""
+    held, held_bytes = [], 0
+
+    def drained() -> pa.RecordBatch:
+        whole = pa.concat_batches(held)
+        held.clear()
+        release_memory()
+        return whole
+
+    for batch in batches:
+        for rows in slices(batch["text"], min(max_bytes, SLICE_BYTES)):
+            size = pc.sum(pc.binary_length(batch["text"][rows])).as_py()
+            if held and held_bytes + size > max_bytes:
+                held_bytes = 0
+                yield drained()
+            held.append(batch[rows])
+            held_bytes += size
+    if held:
+        yield drained()
 
 
 def as_list(values: pa.Array) -> list:

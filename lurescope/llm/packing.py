@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lurescope.llm.arguments import require_below, require_positive
-from lurescope.llm.batches import slices
+from lurescope.llm.batches import regrouped
 from lurescope.llm.differencing import fit
 from lurescope.llm.rows import texts_of
 from lurescope.llm.tokenizing import TOKEN_TYPE, Encoder
@@ -199,7 +199,7 @@ def _pack_pools(
 
 def _tokenized(encoder: Encoder, settings: PackingSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[_Document]:
     end = np.array([settings.end_id], TOKEN_TYPE)
-    for part in (batch[rows] for batch in batches for rows in slices(batch["text"], _ENCODED_BYTES)):
+    for part in regrouped(batches, _ENCODED_BYTES):
         facts = (part[name].to_pylist() for name in ("pool", "doc_id", "copy"))
         for *identity, ids in zip(*facts, encoder.encode_lazily(part["text"]), strict=True):
             yield _Document(*identity, np.concatenate([ids, end]))

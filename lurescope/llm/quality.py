@@ -29,6 +29,8 @@ from lurescope.llm.subwords import FeatureIndex, Features, Spellings, word_total
 DEFAULT_THRESHOLD = 0.3
 
 _OUTPUT_RATE = 0.02
+# Hashing holds about fifty bytes for each character of a slice's distinct words.
+_SCORING_SLICE_BYTES = 2**20
 _TRAINING_SLICE_BYTES = 2**19
 
 
@@ -60,7 +62,8 @@ class QualityModel:
         """The probability of label 1 for each whole text. A null or blank text is scored by the bias alone."""
         # Averaging and the output layer are both linear, so tasks need one number per slot, not a vector.
         log_odds = self.embeddings @ (self.output[:, 1] - self.output[:, 0])
-        return map_texts(partial(_scores, self.settings, log_odds, self.bias[1] - self.bias[0]), text, "double")
+        scores = partial(_scores, self.settings, log_odds, self.bias[1] - self.bias[0])
+        return map_texts(scores, text, "double", _SCORING_SLICE_BYTES)
 
 
 def fit_quality_model(

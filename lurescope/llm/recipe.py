@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lurescope.llm.batches import prefer_small_batches
 from lurescope.llm.mixing import Mix, cyclic_weights, mix_sources
 from lurescope.llm.packing import PackingSettings, pack_documents
 from lurescope.llm.quality import QualityModel, fit_quality_model
@@ -33,7 +34,8 @@ def held_out_from_languages() -> Column:
 
 
 def quality_model(documents: DataFrame, data_dir: str) -> QualityModel:
-    """The classifier that these documents and the data folder's training labels teach."""
+    """The classifier that these documents and the data folder's training labels teach. Asks for small batches."""
+    prefer_small_batches(documents.sparkSession)
     labels = table(documents.sparkSession, data_dir, "labels")
     return fit_quality_model(documents, labels.where(~held_out_from_quality()))
 
@@ -44,7 +46,8 @@ def mix_by_source(documents: DataFrame) -> Mix:
 
 
 def training_sequences(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The documents as packed sequences of token ids."""
+    """The documents as packed sequences of token ids. Asks the session for small batches."""
+    prefer_small_batches(documents.sparkSession)
     encoder = WordEncoder.from_file(tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
     return pack_documents(documents, encoder, PackingSettings(end_id=END_OF_DOCUMENT_ID))
 
