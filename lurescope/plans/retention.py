@@ -96,9 +96,10 @@ def _remove(draft: Draft, affected: list[Part], is_expired: Column) -> None:
         ledger.mark_as_unread(draft, table)
     refresh.update_context(draft)
     if SCORES.is_in(draft):
+        scores, is_merged = SCORES.read(draft).where(stays), len(draft.parts[SCORES.name]) > 1
         run_together(
             draft.spark,
-            lambda: rescoring.rejudge(draft, stage(SCORES.read(draft).where(stays))),
+            lambda: rescoring.rejudge(draft, stage(scores) if is_merged else scores),
             lambda: draft.put(BAND_CHANGES.name, BAND_CHANGES.read(draft).join(expired, "post_id", "left_anti")),
         )
 
