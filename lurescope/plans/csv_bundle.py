@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lurescope.operators.batch import CELL_IDS, Sheet, score_sheet
 from lurescope.operators.history import ScoredHistory, score_history
@@ -91,12 +92,22 @@ def _tables(history: ScoredHistory, sheet: Sheet) -> dict[str, Callable[[], Data
 def _write_and_total(build: Callable[[], DataFrame], folder: str, name: str) -> tuple:
     """Write one table, and return its row of the manifest."""
     rows = build()
+    condense = partial(_control_cells, rows.columns, *_CONTROL_COLUMNS[name])
     with scratch_scope(rows.sparkSession):
-        sheet = read_sheet(rows.sparkSession, write_csv(rows, folder, name))
-        number, text = (
-            f"cells[{sheet.column_names.index(column)}]" if column else "''" for column in _CONTROL_COLUMNS[name]
+        sheet = read_sheet(rows.sparkSession, write_csv(rows, folder, name), condense=condense)
+        number, length = (
+            f"cells[{sheet.column_names.index(column)}]" if column else "'0'" for column in _CONTROL_COLUMNS[name]
         )
         totals = sheet.records.selectExpr(
-            "count(*)", f"zeroifnull(sum(double(nullif({number}, ''))))", f"zeroifnull(sum(length({text})))"
+            "count(*)", f"zeroifnull(sum(double(nullif({number}, ''))))", f"zeroifnull(sum(bigint({length})))"
         )
         return name, ";".join(sheet.column_names), *totals.collect()[0]
+
+
+def _control_cells(header: list[str], number: str, text: str | None, cells: Column) -> Column:
+    """Keep a header whole, and of any other record only its number and the length of its text."""
+    kept = {number: F.get(cells, header.index(number))}
+    if text:
+        kept[text] = F.length(F.get(cells, header.index(text))).cast("string")
+    controls = F.array(*(kept.get(column, F.lit(None)) for column in header))
+    return F.when((cells == F.lit(header)) | (F.size(cells) != len(header)), cells).otherwise(controls)

@@ -20,7 +20,7 @@ from lurescope.functions.text import column_key, trim
 from lurescope.operators.batch import Sheet
 from lurescope.operators.layout import reads_like_data
 from lurescope.sources.csv_headers import Heading, SheetColumns
-from lurescope.sources.csv_splitting import read_records
+from lurescope.sources.csv_splitting import Condenser, read_records
 from lurescope.toolkit.frames import literal_table
 
 MAX_RECORD_BYTES = 128 * 2**20
@@ -84,7 +84,7 @@ class CsvFolder:
         return zip(self.parts, accumulate((part.rows for part in self.parts), initial=0), strict=False)
 
 
-def read_sheet(spark: SparkSession, path: str, **options: str | bool | int) -> Sheet:
+def read_sheet(spark: SparkSession, path: str, **options: str | bool | int | Condenser) -> Sheet:
     """All rows of ``read_folder``. Any fault raises ``ValueError``, so no row is ever dropped silently."""
     return read_folder(spark, path, **options).sheet()
 
@@ -97,6 +97,7 @@ def read_folder(
     no_header: bool = False,
     header_once: bool = False,
     max_record_bytes: int = MAX_RECORD_BYTES,
+    condense: Condenser | None = None,
 ) -> CsvFolder:
     """Read UTF-8 CSV: one file, or the parts that a folder or a pattern holds.
 
@@ -109,6 +110,9 @@ def read_folder(
     of ``functions.delimited``: a record ends at CR, LF or both, blank records are skipped, and short
     ones padded. Broken quoting, a record with too many fields, and one whose lines add up to over
     ``max_record_bytes`` are faults. If broken quoting hides the only header, that raises ``ValueError``.
+
+    A caller that needs little of each record can keep the rest from being stored: ``condense`` turns
+    the cells of every record that has several, headers included, into as many shorter ones.
     """
     if separator == AUTO:
         first_line = spark.read.text(path).where(trim("value") != "").select(guess_separator("value")).first()
@@ -116,7 +120,7 @@ def read_folder(
     if len(separator) != 1 or separator in '"\r\n':
         raise ValueError(f"The separator must be {AUTO!r} or one character but a quote or line break: {separator!r}")
 
-    records, faults = read_records(spark, path, separator, max_record_bytes)
+    records, faults = read_records(spark, path, separator, max_record_bytes, condense)
     described = _describe_files(records)
     faults |= {file.path: f"Broken quoting in record {file.broken} of {file.path}" for file in described if file.broken}
     files = [file for file in described if not file.broken]

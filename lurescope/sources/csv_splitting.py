@@ -9,7 +9,7 @@ the lines of records that span several are shuffled.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -17,12 +17,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurescope.functions import delimited
+from lurescope.functions.arrays import let
 from lurescope.functions.characters import WHITE_SPACE
-from lurescope.functions.formula import derive, summarize
+from lurescope.functions.formula import any_of, derive, summarize
 from lurescope.toolkit.files import read_head
 from lurescope.toolkit.ordering import numbered
 from lurescope.toolkit.scratch import stage
@@ -35,6 +36,8 @@ _ASSUMPTIONS = {"if_outside": False, "if_inside": True}
 _LINE_STATE = "struct<continues: boolean, ends_inside: boolean, records: bigint>"
 _PROBED_BYTES = 2**20
 
+Condenser = Callable[[Column], Column]
+
 
 class Records(NamedTuple):
     """The stored ``rows`` of some files, and for each file that could not be split, its fault."""
@@ -43,15 +46,21 @@ class Records(NamedTuple):
     faults: dict[str, str]
 
 
-def read_records(spark: SparkSession, path: str, separator: str, max_record_bytes: int) -> Records:
+def read_records(
+    spark: SparkSession, path: str, separator: str, max_record_bytes: int, condense: Condenser | None = None
+) -> Records:
     """The records that are not blank: ``_file``, ``_position`` in it from 1, and ``cells``.
 
     ``cells`` is null where text follows a closing quote. A file with a quote that is never closed, or
-    not within ``max_record_bytes``, has a fault and no rows.
+    not within ``max_record_bytes``, has a fault and no rows. ``condense`` is that of ``read_folder``.
     """
     states = ", ".join(f"{assumption} {_LINE_STATE}" for assumption in _ASSUMPTIONS)
     schema = f"_file string, block bigint, line_id bigint, line string, is_blank boolean, {states}"
-    lines = stage(_read_lines(spark, path, separator).mapInArrow(_follow_lines, schema))
+    followed = _read_lines(spark, path, separator).mapInArrow(_follow_lines, schema)
+    # A line that is a whole record under both assumptions is split at once, so that it is stored only once.
+    has_to_wait = F.expr(any_of("is_blank", *(f"{name}.continues OR {name}.ends_inside" for name in _ASSUMPTIONS)))
+    line, cells = F.col("line"), _cells(F.col("line"), separator, condense)
+    lines = stage(followed.withColumns({"cells": F.when(~has_to_wait, cells), "line": F.when(has_to_wait, line)}))
     placed = (
         lines.join(F.broadcast(_block_starts(lines)), _BLOCK)
         .withColumn("state", F.expr("if(starts_inside, if_inside, if_outside)"))
@@ -62,12 +71,10 @@ def read_records(spark: SparkSession, path: str, separator: str, max_record_byte
     sound = placed.where(~F.col("_file").isin(*faults)) if faults else placed
 
     assembled = "array_join(sort_array(collect_list(struct(block, line_id, line))).line, '')"
-    whole_lines = sound.where(~is_fragment & ~F.col("is_blank")).select("_file", "_position", "line")
+    whole_lines = sound.where(line.isNotNull() & ~is_fragment & ~F.col("is_blank")).select("_file", "_position", "line")
     records = whole_lines.union(summarize(sound.where(is_fragment), ["_file", "_position"], line=assembled))
-    record = F.col("line")
-    is_well_formed = ~record.contains('"') | (delimited.split_records(record, separator) == F.array(record))
-    cells = F.when(is_well_formed, delimited.split_fields(record, separator))
-    parsed = stage(records.select("_file", "_position", cells.alias("cells")))
+    split_early = sound.where(line.isNull()).select("_file", "_position", "cells")
+    parsed = split_early.union(stage(records.select("_file", "_position", cells.alias("cells"))))
     if may_be_blank:
         filled = parsed.where(F.col("cells").isNull() | delimited.is_filled(F.col("cells")))
         renumbered = numbered(filled, ["_file"], ["_position"], "place")
@@ -75,6 +82,14 @@ def read_records(spark: SparkSession, path: str, separator: str, max_record_byte
     return Records(parsed, faults)
 
 
+def _cells(record: Column, separator: str, condense: Condenser | None) -> Column:
+    is_well_formed = ~record.contains('"') | (delimited.split_records(record, separator) == F.array(record))
+    fields = delimited.split_fields(record, separator)
+    if condense is not None:
+        fields = let(fields, lambda whole: F.when(F.size(whole) > 1, condense(whole)).otherwise(whole))
+    return F.when(is_well_formed, fields)
+
+
 def _read_lines(spark: SparkSession, path: str, separator: str) -> DataFrame:
     """Each line with its end, and whether it ends inside quotes when entered from outside or inside them."""
     # Spark cuts a file at one kind of break only. Which one decides how evenly tasks share it, not what is read.
