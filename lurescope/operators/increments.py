@@ -200,7 +200,7 @@ def _gather(posts: DataFrame, key: str, varieties: Mapping[str, str], **measures
     # Sets that were begun before the shuffle would take more room than their rows.
     groups = stage(summarize(derive(split.ordinary, values).repartition(key), [key], **measures, **sets))
     hot_members = members(split.hot, key, varieties)
-    stored_members = stage(hot_members) if split.any_hot else hot_members
+    stored_members = stage(hot_members) if split.any_hot else hot_members.limit(0)
     return Arrivals(key, varieties, groups, split.hot_keys, split.hot, stored_members)
 
 
