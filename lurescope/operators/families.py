@@ -19,13 +19,14 @@ from lurescope.operators.clusters import known_author
 from lurescope.toolkit.components import connected_components
 from lurescope.toolkit.frames import literal_table
 from lurescope.toolkit.lookup import lookup, matching
-from lurescope.toolkit.parallel import spread
 from lurescope.toolkit.scratch import stage
 from lurescope.toolkit.sieve import sifted
 
 _CORE_TERMS_PER_EXTRA = 3
 _MAX_TERMS = max(KEYWORD_TERMS, TEXT_TERMS)
 _MAX_EXTRAS = _MAX_TERMS // (_CORE_TERMS_PER_EXTRA + 1)
+# A narrative has up to 56 cores, so their number and not their bytes has to size the tasks.
+_NARRATIVES_PER_TASK = 25_000
 
 
 def narrative_families(posts: DataFrame) -> DataFrame:
@@ -51,12 +52,14 @@ def similar_narratives(narratives: DataFrame) -> DataFrame:
     Within a core, everyone is linked to its hub, the narrative with the fewest extra terms. If two
     narratives are close enough to each other through that core, both are close enough to the hub.
     """
-    cores = _cores(spread(narratives, "narrative_signature"))
+    tasks = max(narratives.count() // _NARRATIVES_PER_TASK + 1, narratives.sparkSession.sparkContext.defaultParallelism)
+    cores = _cores(narratives.repartition(tasks, "narrative_signature"))
     within_reach = f"{_CORE_TERMS_PER_EXTRA} * (extras + hub_extras) <= core_terms"
     # Nearly every core belongs to one narrative alone. They are sorted out on fixed-width columns,
-    # before any signature is shuffled.
+    # before any signature is shuffled. Counting before the shuffle would fill memory and save nothing.
     shared = stage(
-        cores.groupBy("core", "core_terms")
+        cores.repartition(tasks, "core")
+        .groupBy("core", "core_terms")
         .agg(F.min("extras").alias("hub_extras"), F.count("*").alias("holders"))
         .where(f"holders > 1 AND {_CORE_TERMS_PER_EXTRA} * 2 * hub_extras <= core_terms")
         .select("core", "hub_extras")
