@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 from typing import Self
@@ -12,7 +13,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from lurescope.llm.batches import Words, as_list, bounds_of, release_memory, runs_within, slices, split_words
 
@@ -22,7 +23,11 @@ _WORDS_PER_CALL = 1_000
 _SLICE_BYTES = 2 * 2**20
 _SLICE_WORDS = 2**18
 # Latin letters, but for the dotted capital I, whose lower case ends in a mark that joins punctuation.
-_PLAIN_WORD = "^([A-Za-zÀ-ÖØ-öø-įı-ſ]+)([.,;:!?]*)$"
+_PLAIN_WORD = "^([A-Za-zÀ-ÖØ-öø-įı-ſ]+)([!-&(-/:;=?@]*)$"
+# Words that no normalizer or splitter has anything left to do on.
+_SMALL_ASCII = "^[a-z]+$"
+_SMALL_LATIN = "^[a-zß-öø-ÿ]+$"
+_SMALL_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 _PROBE = " Two  Words,\nand\tMORE?! Émile's 42"
 
 
@@ -79,6 +84,37 @@ class WordEncoder(Encoder):
             yield from (ids[start:stop] for start, stop in pairwise(some.offsets.to_numpy()))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Words of small letters go straight to the model, since the steps before it cost more than it does."""
+        shortcuts = self._shortcuts()
+        routes = np.full(len(words), len(shortcuts), np.int8)
+        for route, pattern in reversed(list(enumerate(shortcuts))):
+            routes[pc.match_substring_regex(words, pattern).to_numpy(zero_copy_only=False)] = route
+        encoders = enumerate([*shortcuts.values(), self._encode_in_full])
+        ids = pa.concat_arrays([encode(words.filter(routes == route)) for route, encode in encoders])
+        return ids.take(np.argsort(np.argsort(routes, kind="stable"), kind="stable"))
+
+    def _shortcuts(self) -> dict[str, Callable[[pa.Array], pa.ListArray]]:
+        """Encoders by the pattern of their words. None unless the model marks word ends and gives the same ids."""
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        if not suffix or any(token.content.isalpha() for token in self.tokenizer.get_added_tokens_decoder().values()):
+            return {}
+        vocabulary = self.tokenizer.get_vocab()
+        ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        spaces = pre_tokenizers.WhitespaceSplit()
+        as_bytes = pre_tokenizers.Sequence([spaces, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        samples = pa.array([*_SMALL_LETTERS, _SMALL_LETTERS * 3, "unbelievably" * 20, "the"])
+        shortcuts = {}
+        for pattern, splitter in ((_SMALL_ASCII, spaces), (_SMALL_LATIN, as_bytes)):
+            bare = Tokenizer(self.tokenizer.model)
+            bare.pre_tokenizer = splitter
+            encode = partial(_encode_marked, bare, ends_word)
+            probe = samples.filter(pc.match_substring_regex(samples, pattern))
+            if encode(probe).equals(self._encode_in_full(probe)):
+                shortcuts[pattern] = encode
+        return shortcuts
+
+    def _encode_in_full(self, words: pa.Array) -> pa.ListArray:
         ids, lengths = [np.empty(0, TOKEN_TYPE)], np.zeros(len(words), np.int64)
         for start in range(0, len(words), _WORDS_PER_CALL):
             some = as_list(words[start : start + _WORDS_PER_CALL])
@@ -88,6 +124,17 @@ class WordEncoder(Encoder):
         return pa.ListArray.from_arrays(bounds_of(lengths), np.concatenate(ids))
 
 
+def _encode_marked(tokenizer: Tokenizer, ends_word: np.ndarray, words: pa.Array) -> pa.ListArray:
+    """Encode words as running text, without offsets, and cut the ids after each one that ends a word."""
+    runs = [np.empty(0, TOKEN_TYPE)]
+    for start in range(0, len(words), _WORDS_PER_CALL):
+        text = " ".join(as_list(words[start : start + _WORDS_PER_CALL]))
+        [encoding] = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        runs.append(np.array(encoding.ids, TOKEN_TYPE))
+    ids = np.concatenate(runs)
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.flatnonzero(ends_word[ids]) + 1]), ids)
+
+
 def _detached(words: pa.Array) -> pa.Array:
     """Plain words in lower case and apart from their punctuation, so that "Word," and "word." share a part."""
     detached = pc.replace_substring_regex(pc.ascii_lower(words), _PLAIN_WORD, r"\1 \2")

@@ -42,3 +42,20 @@ def test_the_ids_of_a_large_batch_are_never_held_at_once(encoder):
     for ids in encoder.encode_lazily(texts):
         held, total = max(held, pa.total_allocated_bytes() - before), total + ids.nbytes
     assert held < total / 2
+
+
+def test_plain_words_skip_the_steps_before_the_model(encoder, monkeypatch):
+    encode_in_full, seen = WordEncoder._encode_in_full, []
+
+    def encode_and_list(self, words):
+        seen.append(set(words.to_pylist()))
+        return encode_in_full(self, words)
+
+    monkeypatch.setattr(WordEncoder, "_encode_in_full", encode_and_list)
+    assert_own_ids(encoder, ["Harbour%%% straße, été 42 it's"])
+    assert seen[-1] == {"", "%%%", ",", "42", "it's"}
+
+
+def test_every_latin_letter_before_every_sign(encoder):
+    letters, signs = map(chr, range(0x41, 0x180)), list(map(chr, range(0x21, 0x7F)))
+    assert_own_ids(encoder, [" ".join(f"{letter}a{letter}{sign}{sign}" for sign in signs) for letter in letters])
