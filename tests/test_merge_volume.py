@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from lurescope.operators import increments
 from lurescope.operators.context import build_context
 from lurescope.plans.refresh import merge_into_context
+from lurescope.sources.context_store import AUTHORS
 from lurescope.toolkit import skew
+from lurescope.toolkit.lookup import unlisted
 from lurescope.toolkit.scratch import CODEC_SETTING, stage
+from tests.helpers import at, posts_frame
 from tests.test_context import assert_context
 from tests.volumes import flooded_posts, recorded_writes
 
@@ -18,6 +22,36 @@ def test_a_first_merge_shuffles_no_members(spark, rules, tmp_path):
     assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
 
 
+def test_a_first_merge_shuffles_no_instants_to_count_gaps(spark, rules, tmp_path, monkeypatch):
+    shuffled, gap_changes = [], increments.gap_changes
+
+    def count_and_compare(new_instants, known_instants):
+        shuffled.append(new_instants.count())
+        return gap_changes(new_instants, known_instants)
+
+    monkeypatch.setattr(increments, "gap_changes", count_and_compare)
+    merge_into_context(stage(flooded_posts(spark)), rules.lexicon, str(tmp_path), tables=[AUTHORS])
+    assert shuffled == [0]
+
+
+def test_only_the_members_of_known_keys_are_looked_up(spark, rules, tmp_path, monkeypatch):
+    # Made up for the test: the second delivery has one known author and story, and one new of each.
+    told = [("old", "harbour, fire"), ("old", "harbour, fire"), ("new", "bridge, toll"), ("new", "bridge, toll")]
+    rows = [{"author_hash": author, "english_keywords": story, "date": at()} for author, story in told]
+    posts, looked_up = stage(posts_frame(spark, rows)), set()
+    merge_into_context(posts.where("post_id = 1"), rules.lexicon, str(tmp_path))
+
+    def record_and_look_up(wanted, table, key):
+        if key == "member":
+            looked_up.update(row[0] for row in wanted.collect())
+        return unlisted(wanted, table, key)
+
+    monkeypatch.setattr("lurescope.plans.refresh.unlisted", record_and_look_up)
+    merge_into_context(posts, rules.lexicon, str(tmp_path))
+    assert looked_up == {"old", "kw:fire|harbour"}
+    assert_context(spark, tmp_path, build_context(posts, rules.lexicon))
+
+
 def test_hot_keys_merge_exactly_beside_ordinary_ones(spark, rules, tmp_path, without_broadcast, monkeypatch):
     posts = stage(flooded_posts(spark))
     expected = build_context(posts, rules.lexicon)
