@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from lurescope.operators import increments
-from lurescope.operators.context import build_context
+from lurescope.operators import authors, increments
+from lurescope.operators.context import build_context, post_facts
 from lurescope.plans.refresh import merge_into_context
 from lurescope.sources.context_store import AUTHORS
+from lurescope.sources.ledger import LEDGER
 from lurescope.toolkit import skew
 from lurescope.toolkit.lookup import unlisted
 from lurescope.toolkit.scratch import CODEC_SETTING, stage
-from tests.helpers import at, posts_frame
+from tests.helpers import assert_same, at, physical_plan, posts_frame
 from tests.test_context import assert_context
 from tests.volumes import flooded_posts, recorded_writes
 
@@ -52,6 +53,21 @@ def test_only_the_members_of_known_keys_are_looked_up(spark, rules, tmp_path, mo
     assert_context(spark, tmp_path, build_context(posts, rules.lexicon))
 
 
+def test_a_delivery_without_known_posts_is_written_only_to_the_ledger(spark, rules, tmp_path):
+    posts = stage(flooded_posts(spark))
+    merge_into_context(posts.where("post_id % 2 = 0"), rules.lexicon, str(tmp_path), tables=[])
+    with recorded_writes() as writes:
+        merge_into_context(posts.where("post_id % 2 = 1"), rules.lexicon, str(tmp_path), tables=[])
+    assert [write.path for write in writes if "original_text" in write.rows.columns] == [f"{tmp_path}/{LEDGER}/1"]
+
+
+def test_members_are_listed_key_by_key_in_one_scan(spark, rules):
+    facts = post_facts(flooded_posts(spark), rules.lexicon)
+    listed = increments.gather_authors(facts).members()
+    assert physical_plan(listed).count("FileScan") == 1
+    assert_same(listed, increments.members(authors.authored(facts), "author_hash", authors.VARIETIES))
+
+
 def test_hot_keys_merge_exactly_beside_ordinary_ones(spark, rules, tmp_path, without_broadcast, monkeypatch):
     posts = stage(flooded_posts(spark))
     expected = build_context(posts, rules.lexicon)
