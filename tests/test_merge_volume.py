@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from lurescope.operators import authors, increments
 from lurescope.operators.context import build_context, post_facts
-from lurescope.plans.refresh import merge_into_context
-from lurescope.sources.context_store import AUTHORS
+from lurescope.plans.refresh import NARRATIVE_EXAMPLES, merge_into_context
+from lurescope.sources.context_store import AUTHORS, CLUSTERS
 from lurescope.sources.ledger import LEDGER
 from lurescope.toolkit import skew
 from lurescope.toolkit.lookup import unlisted
@@ -68,6 +68,14 @@ def test_members_are_listed_key_by_key_in_one_scan(spark, rules):
     assert_same(listed, increments.members(authors.authored(facts), "author_hash", authors.VARIETIES))
 
 
+def test_example_texts_are_stored_without_a_shuffle(spark, rules, tmp_path, without_broadcast):
+    posts = stage(flooded_posts(spark))
+    with recorded_writes() as writes:
+        merge_into_context(posts, rules.lexicon, str(tmp_path), tables=[CLUSTERS])
+    [plan] = [write.plan for write in writes if NARRATIVE_EXAMPLES.name in write.path]
+    assert "hashpartitioning(first_post_id" not in plan
+
+
 def test_hot_keys_merge_exactly_beside_ordinary_ones(spark, rules, tmp_path, without_broadcast, monkeypatch):
     posts = stage(flooded_posts(spark))
     expected = build_context(posts, rules.lexicon)
